@@ -1,0 +1,139 @@
+"""Paths on any Hadoop file system, typed tables, and working space in the cluster's shared folder."""
+
+import json
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_COMPLETE = "_COMPLETE"
+
+
+class MissingInputError(FileNotFoundError):
+    """A table or file that a job needs does not exist."""
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def require(spark: SparkSession, path: str, what: str) -> str:
+    """The path if it exists; otherwise stop with an error that names what is missing."""
+    if not exists(spark, path):
+        raise MissingInputError(f"The {what} is missing: {path}")
+    return path
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
+def write_marker(spark: SparkSession, folder: str, name: str, content: dict[str, Any] | None = None) -> None:
+    """Record that a piece of work is complete, in a small JSON file that appears all at once."""
+    file_system, draft = _locate(spark, f"{folder}/.{name}-{uuid.uuid4().hex}")
+    _, marker = _locate(spark, f"{folder}/{name}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(json.dumps(content or {}).encode())
+    finally:
+        stream.close()
+    if file_system.exists(marker) or not file_system.rename(draft, marker):
+        raise FileExistsError(f"Another run has already completed {folder}/{name}")
+
+
+def read_marker(spark: SparkSession, folder: str, name: str) -> dict[str, Any]:
+    """The content of a marker made by `write_marker`."""
+    file_system, location = _locate(spark, f"{folder}/{name}")
+    stream = file_system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Declare a written folder finished. The mark lies inside, so replacing the folder withdraws it."""
+    write_marker(spark, folder, _COMPLETE)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has been declared finished since it was last written."""
+    return exists(spark, f"{folder}/{_COMPLETE}")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach, named by `spark.checkpoint.dir`.
+
+    Only a local session may do without the setting; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wayfare-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """Where a job writes: the folder asked for, else a new one in the shared folder."""
+    return out_dir or f"{shared_folder(spark)}/wayfare-output/{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared folder, which is removed when the application ends."""
+    folder = f"{shared_folder(spark)}/wayfare-scratch/{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def schema_text(frame: DataFrame) -> str:
+    """A frame's columns and types as DDL, all nullable."""
+    return ", ".join(f"{name} {data_type}" for name, data_type in frame.dtypes)
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, which the optimizer removes from any plan."""
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS row) WHERE false")
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """A typed table; giving its schema saves a look at the files."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
+
+
+def read_table_if_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A typed table that has no rows until something is first written to it."""
+    return read_table(spark, path, schema) if exists(spark, path) else empty_table(spark, schema)
+
+
+def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace a typed table with the frame and return the table as stored."""
+    frame.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    return read_table(frame.sparkSession, path, frame.schema)
+
+
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute a frame once and cut its lineage, as a table in the shared folder.
+
+    The table outlives any executor, and its readers get column pruning and a true size.
+    """
+    return write_table(frame, f"{scratch_folder(frame.sparkSession)}/rows", partition_by)
