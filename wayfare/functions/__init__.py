@@ -1,5 +1,6 @@
-"""Column expressions.
+"""Column expressions as Spark SQL text.
 
-Every function takes column names or SQL expressions as text and returns a built-in Spark
-expression, so the work stays in generated JVM code.
+Every function takes column names or expressions and returns an expression of built-in functions,
+so they nest in one another and in `selectExpr`, `where` and `F.expr`. Text reaches the JVM in one
+call, whereas a `Column` costs several for each of its operators.
 """

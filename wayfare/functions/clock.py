@@ -6,15 +6,12 @@ shifts times around a daylight-saving change. Nothing here depends on that zone.
 
 from datetime import datetime
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from wayfare.functions.text import cast_matching
 
 BUCKET_MINUTES = 5
 BUCKET_SECONDS = 60 * BUCKET_MINUTES
 
-# Timetable codes for the three kinds of day.
+# Timetable codes for the three kinds of day, and the hour at which the timetable begins.
 MONDAY_TO_THURSDAY, FRIDAY, WEEKEND = 1, 5, 6
 FIRST_SERVICE_HOUR = 5
 
@@ -23,71 +20,66 @@ _TIMESTAMP_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]
 
 
 def timestamp_literal(moment: datetime) -> str:
-    """SQL text for a wall-clock time."""
+    """A given wall-clock time."""
     return f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'"
 
 
-def seconds_between(start: str, end: str) -> Column:
+def seconds_between(start: str, end: str) -> str:
     """Whole seconds from `start` to `end`."""
-    return F.expr(f"CAST(({end}) - ({start}) AS BIGINT)")
+    return f"bigint(({end}) - ({start}))"
 
 
-def epoch_seconds(ts: str) -> Column:
+def epoch_seconds(ts: str) -> str:
     """Seconds since 1970-01-01 00:00:00 on the same clock."""
     return seconds_between(_EPOCH, ts)
 
 
-def period_no(ts: str, seconds: int) -> Column:
+def period_no(ts: str, seconds: int) -> str:
     """The number of the period of that length in which the time lies, counted from 1970."""
-    return F.expr(f"floor(CAST(({ts}) - {_EPOCH} AS BIGINT) / {seconds})")
+    return f"floor({epoch_seconds(ts)} / {seconds})"
 
 
-def period_start(number: str, seconds: int) -> Column:
+def period_start(number: str, seconds: int) -> str:
     """The time at which a period numbered by `period_no` begins."""
-    return F.expr(f"{_EPOCH} + INTERVAL {seconds} SECOND * ({number})")
+    return f"({_EPOCH} + INTERVAL {seconds} SECOND * ({number}))"
 
 
-def time_bucket(ts: str, minutes: int = BUCKET_MINUTES) -> Column:
+def time_bucket(ts: str, minutes: int = BUCKET_MINUTES) -> str:
     """The time floored to a multiple of `minutes`."""
-    seconds = 60 * minutes
-    return period_start(f"floor(CAST(({ts}) - {_EPOCH} AS BIGINT) / {seconds})", seconds)
+    return period_start(period_no(ts, 60 * minutes), 60 * minutes)
 
 
-def hour_start(ts: str) -> Column:
+def hour_start(ts: str) -> str:
     """The time floored to the hour."""
     return time_bucket(ts, 60)
 
 
-def add_minutes(ts: str, minutes: str) -> Column:
+def add_minutes(ts: str, minutes: str) -> str:
     """The time with its seconds dropped, plus a number of minutes."""
-    return period_start(f"floor(CAST(({ts}) - {_EPOCH} AS BIGINT) / 60) + ({minutes})", 60)
+    return period_start(f"{period_no(ts, 60)} + ({minutes})", 60)
 
 
-def is_weekend(ts: str) -> Column:
+def is_weekend(ts: str) -> str:
     """True on Saturday and Sunday."""
-    return F.expr(f"weekday({ts}) >= 5")
+    return f"(weekday({ts}) >= 5)"
 
 
-def day_class(ts: str) -> Column:
+def day_class(ts: str) -> str:
     """The timetable's kind of day: 1 Monday to Thursday, 5 Friday, 6 weekend."""
-    return F.expr(
-        f"CASE WHEN weekday({ts}) < 4 THEN {MONDAY_TO_THURSDAY} "
-        f"WHEN weekday({ts}) = 4 THEN {FRIDAY} WHEN weekday({ts}) > 4 THEN {WEEKEND} END"
-    )
+    week = [MONDAY_TO_THURSDAY] * 4 + [FRIDAY] + [WEEKEND] * 2
+    return f"get(array({', '.join(map(str, week))}), weekday({ts}))"
 
 
-def service_slot(ts: str) -> Column:
+def service_slot(ts: str) -> str:
     """The timetable's half hour as `HH00` or `HH30`; earlier hours count as the first hour of service."""
-    return F.expr(
-        f"lpad(string(100 * greatest(hour({ts}), {FIRST_SERVICE_HOUR}) + 30 * (minute({ts}) div 30)), 4, '0')"
-    )
+    return f"lpad(string(100 * greatest(hour({ts}), {FIRST_SERVICE_HOUR}) + 30 * (minute({ts}) div 30)), 4, '0')"
 
 
-def parse_ts(text: str) -> Column:
+def parse_ts(text: str) -> str:
     """A real moment written exactly as `yyyy-MM-dd HH:mm:ss`, else null."""
     return cast_matching(text, _TIMESTAMP_PATTERN, "TIMESTAMP_NTZ")
 
 
-def format_ts(ts: str, separator: str = " ") -> Column:
+def format_ts(ts: str, separator: str = " ") -> str:
     """The time as `yyyy-MM-dd`, the separator and `HH:mm:ss`."""
-    return F.expr(f"replace(CAST({ts} AS STRING), ' ', '{separator}')")
+    return f"replace(string({ts}), ' ', '{separator}')"

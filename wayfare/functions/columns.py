@@ -1,23 +1,25 @@
 """Short ways to name expressions and to give a row the first reason that applies to it."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def as_column(expression: str | Column) -> Column:
-    """A column from SQL text; columns pass through."""
-    return F.expr(expression) if isinstance(expression, str) else expression
+def aliased(**expressions: str) -> list[str]:
+    """One named expression per keyword, for `selectExpr`; later ones may use earlier ones."""
+    return [f"{expression} AS `{name}`" for name, expression in expressions.items()]
 
 
-def named(**expressions: str | Column) -> list[Column]:
-    """One aliased column per keyword, for `select` and `agg`."""
-    return [
-        F.expr(f"{expression} AS `{name}`") if isinstance(expression, str) else expression.alias(name)
-        for name, expression in expressions.items()
-    ]
+def named(**expressions: str) -> list[Column]:
+    """One named column per keyword, for `groupBy` and `agg`."""
+    return [F.expr(expression) for expression in aliased(**expressions)]
 
 
-def first_reason(otherwise: str | None = None, **conditions: str | Column) -> Column:
+def derive(frame: DataFrame, /, **expressions: str) -> DataFrame:
+    """The frame with one column added or replaced per keyword; made for `DataFrame.transform`."""
+    return frame.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+
+
+def first_reason(otherwise: str | None = None, **conditions: str) -> str:
     """The name of the first condition that is true, else `otherwise`."""
-    reasons = [F.when(as_column(condition), reason) for reason, condition in conditions.items()]
-    return F.coalesce(*reasons, F.lit(otherwise))
+    cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in conditions.items())
+    return f"CASE {cases} ELSE '{otherwise}' END" if otherwise else f"CASE {cases} END"

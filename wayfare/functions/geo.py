@@ -1,8 +1,5 @@
 """The taxi grid, compass codes and distances on the globe."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The published grid: cells of 300 units from 120 E, 30 N, at 10,000 units per degree.
 ORIGIN_LON, ORIGIN_LAT = 120, 30
 UNITS_PER_DEGREE = 10_000
@@ -16,48 +13,63 @@ MOVE_CODES = (
     (5, 4, 3),
 )
 
+# The globe is 12,000 cells wide and 6,000 high, so ids with these steps never collide.
+CELL_ID_EAST = 2**13
+CELL_ID_RANGE = 2**27
+
 EARTH_RADIUS_KM = 6371
 
 
-def grid_cell(degrees: str, origin: int) -> Column:
+def grid_cell(degrees: str, origin: int) -> str:
     """The index of the cell that holds a longitude or latitude.
 
     Cell borders are defined in 32-bit floats with truncation toward zero, so cell 0 is twice as
     wide as the others. Wider arithmetic would move positions near a border to the next cell.
     """
-    return F.expr(f"int(int((float({degrees}) - {origin}F) * {UNITS_PER_DEGREE}F) div {CELL_UNITS})")
+    return f"int(int((float({degrees}) - {origin}F) * {UNITS_PER_DEGREE}F) div {CELL_UNITS})"
 
 
-def cell_centre(index: str, origin: int) -> Column:
+def cell_centre(index: str, origin: int) -> str:
     """The longitude or latitude by which a cell is published."""
-    return F.expr(f"{origin} + ({CELL_UNITS} * {index} + {CELL_UNITS // 2}) / {UNITS_PER_DEGREE}")
+    return f"({origin} + ({CELL_UNITS} * ({index}) + {CELL_UNITS // 2}) / {UNITS_PER_DEGREE})"
 
 
-def cell_of_centre(degrees: str, origin: int) -> Column:
+def cell_of_centre(degrees: str, origin: int) -> str:
     """The index of the cell that is published under a longitude or latitude; undoes `cell_centre`."""
-    return F.expr(f"int(round((({degrees} - {origin}) * {UNITS_PER_DEGREE} - {CELL_UNITS // 2}) / {CELL_UNITS}))")
+    return f"int(round(((({degrees}) - {origin}) * {UNITS_PER_DEGREE} - {CELL_UNITS // 2}) / {CELL_UNITS}))"
+
+
+def cell_id(cell_x: str, cell_y: str) -> str:
+    """One number for a cell, which sorts by x and then y."""
+    return f"({CELL_ID_EAST}L * ({cell_x}) + ({cell_y}))"
+
+
+def cell_of_id(number: str) -> tuple[str, str]:
+    """The x and y of a `cell_id`."""
+    cell_x = f"int(rint(({number}) / {CELL_ID_EAST}))"
+    return cell_x, f"int(({number}) - {CELL_ID_EAST} * {cell_x})"
 
 
-def move_direction(east: str, north: str) -> Column:
+def move_direction(east: str, north: str) -> str:
     """The compass code of a move by so many cells east and north."""
     codes = ", ".join(str(code) for row in MOVE_CODES for code in row)
-    return F.expr(f"get(array({codes}), int(3 * signum({east}) + signum({north}) + 4))")
+    return f"get(array({codes}), int(3 * signum({east}) + signum({north}) + 4))"
 
 
-def great_circle_km(lon: str, lat: str, other_lon: str, other_lat: str) -> Column:
-    """The distance between two positions on a sphere, by the haversine formula."""
+def great_circle_km(lon: str, lat: str, other_lon: str, other_lat: str) -> str:
+    """The distance between two positions on a sphere, by the haversine formula. Takes column names."""
     haversine = (
         f"pow(sin(radians({other_lat} - {lat}) / 2), 2) "
         f"+ cos(radians({lat})) * cos(radians({other_lat})) * pow(sin(radians({other_lon} - {lon}) / 2), 2)"
     )
     known = f"{lon} + {lat} + {other_lon} + {other_lat} IS NOT NULL"
-    return F.expr(f"IF({known}, 2 * {EARTH_RADIUS_KM} * asin(sqrt(least({haversine}, 1D))), NULL)")
+    return f"IF({known}, 2 * {EARTH_RADIUS_KM} * asin(sqrt(least({haversine}, 1D))), NULL)"
 
 
-def globe_position(lon: str, lat: str) -> dict[str, Column]:
+def globe_position(lon: str, lat: str) -> dict[str, str]:
     """`x`, `y` and `z` in km from the centre of the earth, free of seams at the poles and date line."""
     return {
-        "x": F.expr(f"{EARTH_RADIUS_KM} * cos(radians({lat})) * cos(radians({lon}))"),
-        "y": F.expr(f"{EARTH_RADIUS_KM} * cos(radians({lat})) * sin(radians({lon}))"),
-        "z": F.expr(f"{EARTH_RADIUS_KM} * sin(radians({lat}))"),
+        "x": f"{EARTH_RADIUS_KM} * cos(radians({lat})) * cos(radians({lon}))",
+        "y": f"{EARTH_RADIUS_KM} * cos(radians({lat})) * sin(radians({lon}))",
+        "z": f"{EARTH_RADIUS_KM} * sin(radians({lat}))",
     }

@@ -6,9 +6,6 @@ A gate reports `1号线A`; its key is `1A`; its bare name is `A`; its id is four
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The word for "line" between the line number and the name of a station.
 LINE_WORD = "号线"
 
@@ -18,56 +15,55 @@ RING_SEAMS = (("0426", "0401"),)
 UP, DOWN = 0, 1
 
 
-def station_key(station: str) -> Column:
+def station_key(station: str) -> str:
     """The key of a station as a gate reports it: no spaces and no word for "line"."""
-    return F.expr(f"replace(replace({station}, ' ', ''), '{LINE_WORD}', '')")
+    return f"replace(replace({station}, ' ', ''), '{LINE_WORD}', '')"
 
 
-def station_name(key: str) -> Column:
+def station_name(key: str) -> str:
     """A key without its line number, which is the same for all lines of an interchange."""
-    return F.expr(f"trim(LEADING '0123456789' FROM {key})")
+    return f"trim(LEADING '0123456789' FROM {key})"
 
 
-def pad_station_id(station_id: str | Column) -> Column:
+def pad_station_id(station_id: str) -> str:
     """An id of three or four digits as four digits."""
-    return F.lpad(station_id, 4, "0")
+    return f"lpad({station_id}, 4, '0')"
 
 
-def line_of(station_id: str) -> Column:
+def line_of(station_id: str) -> str:
     """The line of a four-digit id, as a number."""
-    return F.expr(f"int(substring({station_id}, 1, 2))")
+    return f"int(substring({station_id}, 1, 2))"
 
 
-def same_line(one_id: str, other_id: str) -> Column:
+def same_line(one_id: str, other_id: str) -> str:
     """Whether two ids lie on one line; false if either is null."""
-    return F.expr(f"(substring({one_id}, 1, 2) = substring({other_id}, 1, 2)) IS TRUE")
+    return f"((substring({one_id}, 1, 2) = substring({other_id}, 1, 2)) IS TRUE)"
 
 
-def display_name(station_id: str, key: str) -> Column:
+def display_name(station_id: str, key: str) -> str:
     """The name under which a station is published: the line of its id and the name in the key."""
-    return F.concat(line_of(station_id).cast("string"), F.lit(LINE_WORD), station_name(key))
+    return f"concat(string({line_of(station_id)}), '{LINE_WORD}', {station_name(key)})"
 
 
-def path_endpoints(ids: str) -> tuple[Column, Column]:
+def path_endpoints(ids: str) -> tuple[str, str]:
     """The ids at which a path enters and leaves the metro.
 
     A rider does not change lines just to walk out, so a transfer at the end is left off.
     """
     last, second_last = f"try_element_at({ids}, -1)", f"try_element_at({ids}, -2)"
-    exit_id = F.when(same_line(last, second_last), F.expr(last)).otherwise(F.expr(f"coalesce({second_last}, {last})"))
-    return F.expr(f"get({ids}, 0)"), exit_id
+    return f"get({ids}, 0)", f"IF({same_line(last, second_last)}, {last}, coalesce({second_last}, {last}))"
 
 
-def travel_direction(from_id: str, to_id: str, ring_seams: Sequence[tuple[str, str]] = RING_SEAMS) -> Column:
+def travel_direction(from_id: str, to_id: str, ring_seams: Sequence[tuple[str, str]] = RING_SEAMS) -> str:
     """0 (up) towards a greater id, else 1 (down); across the seam of a ring it is the reverse."""
     seams = "".join(
         f"WHEN {from_id} = '{before}' AND {to_id} = '{after}' THEN {UP} "
         f"WHEN {from_id} = '{after}' AND {to_id} = '{before}' THEN {DOWN} "
         for before, after in ring_seams
     )
-    return F.expr(f"CASE {seams}WHEN {to_id} > {from_id} THEN {UP} ELSE {DOWN} END")
+    return f"CASE {seams}WHEN {to_id} > {from_id} THEN {UP} ELSE {DOWN} END"
 
 
-def expected_wait(headway_minutes: str) -> Column:
+def expected_wait(headway_minutes: str) -> str:
     """Half the time between trains, in minutes, rounded up."""
-    return F.expr(f"int(({headway_minutes} + 1) div 2)")
+    return f"int((({headway_minutes}) + 1) div 2)"

@@ -1,29 +1,26 @@
 """Strict reading of comma-separated text in which quotes and spaces are ordinary characters."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 def _whole_match(text: str, pattern: str) -> str:
     # `$` would also match before a final line terminator; `\z` does not.
     return rf"({text}) RLIKE r'\A(?:{pattern})\z'"
 
 
-def differs_from(text: str, pattern: str) -> Column:
+def differs_from(text: str, pattern: str) -> str:
     """True unless the whole text matches the regular expression; a null differs."""
-    return F.expr(f"({_whole_match(text, pattern)}) IS NOT TRUE")
+    return f"(({_whole_match(text, pattern)}) IS NOT TRUE)"
 
 
-def cast_matching(text: str, pattern: str, data_type: str) -> Column:
+def cast_matching(text: str, pattern: str, data_type: str) -> str:
     """The text as `data_type` if all of it matches the pattern and it can be cast, else null."""
-    return F.expr(f"IF({_whole_match(text, pattern)}, try_cast({text} AS {data_type}), NULL)")
+    return f"IF({_whole_match(text, pattern)}, try_cast({text} AS {data_type}), NULL)"
 
 
-def without_carriage_return(text: str) -> Column:
+def without_carriage_return(text: str) -> str:
     """The text without one carriage return at its end."""
-    return F.expr(rf"IF(endswith({text}, '\r'), substring({text}, 1, length({text}) - 1), {text})")
+    return rf"IF(endswith({text}, '\r'), substring({text}, 1, length({text}) - 1), {text})"
 
 
-def without_trailing_commas(text: str) -> Column:
+def without_trailing_commas(text: str) -> str:
     """The text without the empty fields at its end."""
-    return F.expr(f"trim(TRAILING ',' FROM {text})")
+    return f"trim(TRAILING ',' FROM {text})"

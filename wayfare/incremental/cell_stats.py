@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.functions.columns import named
+from wayfare.functions.columns import derive, named
 from wayfare.incremental.late_rows import DELIVERY_ORDER
 from wayfare.operators.taxi.segments import (
     CELL_STATS_SCHEMA,
@@ -87,8 +87,8 @@ class CellStatsStore:
             new_pings.groupBy(*_TAXI_DAY)
             .agg(*named(has_new="true"))
             .join(self._states.read(before=version), _TAXI_DAY, "full")
-            .withColumn("is_open", F.expr(f"max(has_new) OVER ({by_taxi}) IS NOT NULL"))
-            .withColumn("next_is_open", F.expr(f"lead(is_open) OVER ({by_taxi})"))
+            .transform(derive, is_open=f"max(has_new) OVER ({by_taxi}) IS NOT NULL")
+            .transform(derive, next_is_open=f"lead(is_open) OVER ({by_taxi})")
             .where("is_open OR next_is_open")
         )
         return days.where("is_open").select(*_TAXI_DAY), days.where("NOT is_open").select(*self._states.columns)

@@ -8,9 +8,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wayfare.functions.columns import named
+from wayfare.functions.columns import derive, named
 from wayfare.sources.storage import schema_text
 from wayfare.sources.upsert_table import AppendLog
 
@@ -49,4 +48,4 @@ class LateFeed:
             .agg(*named(seq="min(seq)", is_known="bool_or(is_known)"))
             .where("NOT is_known")
         )
-        return self._log.write(delivery, unseen).withColumn("delivery", F.expr(f"{delivery}L"))
+        return self._log.write(delivery, unseen).transform(derive, delivery=f"{delivery}L")

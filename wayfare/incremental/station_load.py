@@ -3,8 +3,8 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from wayfare.functions.columns import derive
 from wayfare.operators.metro.counts import LOAD_COUNTS, LOAD_KEY, LOAD_SCHEMA, merge_load
 from wayfare.sources.keyed_text import LOAD, parse_load_text, read_text
 from wayfare.sources.sinks import quarantine
@@ -14,17 +14,17 @@ from wayfare.sources.upsert_table import UpsertTable
 
 def added_load(table: UpsertTable, counts: DataFrame) -> DataFrame:
     """The changes that add counts, which may be negative, to a stored load table; emptied rows go."""
-    stored = table.read().withColumn("touched", F.lit(0))
+    stored = table.read().transform(derive, touched="0")
     return (
-        merge_load(stored, counts.select(*table.columns).withColumn("touched", F.lit(1)))
+        merge_load(stored, counts.select(*table.columns).transform(derive, touched="1"))
         .where("touched > 0")
-        .withColumn("removed", F.expr(" AND ".join(f"{name} = 0" for name in LOAD_COUNTS)))
+        .transform(derive, removed=" AND ".join(f"{name} = 0" for name in LOAD_COUNTS))
     )
 
 
 def write_partial_loads(load: DataFrame, path: str, name_column: str) -> dict[str, str]:
     """Write one text table per value of a column, in a single job, and return their folders by name."""
-    lines = load.select(name_column, LOAD.line()).hint("rebalance", name_column)
+    lines = load.selectExpr(name_column, LOAD.line()).hint("rebalance", name_column)
     lines.write.mode("overwrite").partitionBy(name_column).text(path)
     return {folder.partition("=")[2]: f"{path}/{folder}" for folder in list_names(load.sparkSession, path)}
 
@@ -50,6 +50,6 @@ class LoadStore:
             return
         version = self.table.next_version()
         counts, rejects = parse_load_text(read_text(self._spark, *(partials[name] for name in names)))
-        changes = added_load(self.table, counts.withColumn("partials", F.lit(1)))
+        changes = added_load(self.table, derive(counts, partials="1"))
         quarantine(rejects, self._folder, f"partial_loads/version={version}")
-        self.table.commit(version, changes.withColumn("partials", F.expr("int(partials)")), {"partials": names})
+        self.table.commit(version, derive(changes, partials="int(partials)"), {"partials": names})

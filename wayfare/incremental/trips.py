@@ -1,9 +1,8 @@
 """A stored trips table that late card files can repair."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wayfare.functions.columns import named
+from wayfare.functions.columns import derive, named
 from wayfare.incremental.late_rows import DELIVERY_ORDER, LateFeed
 from wayfare.operators.metro.trips import TRIP_SCHEMA, pair_trips, trip_changes
 from wayfare.operators.ordered import in_order
@@ -12,7 +11,7 @@ from wayfare.sources.upsert_table import UpsertTable
 
 def as_upserts(changes: DataFrame) -> DataFrame:
     """The weighted rows of `trip_changes` as one change per stored trip."""
-    return changes.where("NOT is_replaced").withColumn("removed", F.expr("weight < 0"))
+    return changes.where("NOT is_replaced").transform(derive, removed="weight < 0")
 
 
 class TripStore:
@@ -27,7 +26,7 @@ class TripStore:
     def load(self) -> None:
         """Store the trips of the loaded taps, unless that has been done."""
         if not self.table.versions():
-            self.table.commit(0, pair_trips(self._taps.loaded).withColumn("delivery", F.expr("0L")))
+            self.table.commit(0, pair_trips(self._taps.loaded).transform(derive, delivery="0L"))
 
     def merge(self, late_taps: DataFrame) -> None:
         """Take in late gate taps. Only their cards are paired again, and only changed trips are written."""
@@ -35,16 +34,20 @@ class TripStore:
         delivery = self.table.next_version()
         cards = self._taps.accept(delivery, late_taps).select("card_id").distinct()
         taps = self._taps.rows(before=delivery + 1).join(cards, "card_id", "left_semi")
-        marked = taps.withColumn("is_new", F.expr(f"delivery = {delivery}"))
-        self.table.commit(delivery, as_upserts(trip_changes(in_order(marked, ["card_id"], DELIVERY_ORDER, costly=True))))
+        marked = derive(taps, is_new=f"delivery = {delivery}")
+        self.table.commit(
+            delivery, as_upserts(trip_changes(in_order(marked, ["card_id"], DELIVERY_ORDER, costly=True)))
+        )
 
     def net_change(self) -> DataFrame:
         """The trips that are stored more or less often now than before any late tap."""
         return (
             self.table.read(before=1)
-            .withColumn("is_current", F.lit(False))
-            .unionByName(self.table.read().withColumn("is_current", F.lit(True)))
-            .join(self._taps.rows(self.table.next_version()).where("delivery > 0").select("card_id").distinct(), "card_id")
+            .transform(derive, is_current="false")
+            .unionByName(self.table.read().transform(derive, is_current="true"))
+            .join(
+                self._taps.rows(self.table.next_version()).where("delivery > 0").select("card_id").distinct(), "card_id"
+            )
             .groupBy("card_id", "in_ts", "out_ts", "origin", "dest")
             .agg(*named(trips_before="count_if(NOT is_current)", trips_after="count_if(is_current)"))
             .where("trips_before != trips_after")

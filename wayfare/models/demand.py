@@ -5,10 +5,9 @@ from datetime import datetime
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wayfare.functions.clock import is_weekend, timestamp_literal
-from wayfare.functions.columns import named
+from wayfare.functions.columns import aliased, derive, named
 from wayfare.operators.taxi.pings import CELL
 from wayfare.sources.storage import materialize
 
@@ -24,7 +23,7 @@ def _hourly_series(rows: DataFrame, place: Sequence[str], cutoff: datetime, **me
     `hour_no` counts from the cutoff, so it is negative in training. Missing hours are 0.
     """
     hourly = materialize(
-        rows.withColumn("hour_no", F.expr(f"floor(bigint(bucket_ts - {timestamp_literal(cutoff)}) / 3600)"))
+        derive(rows, hour_no=f"floor(bigint(bucket_ts - {timestamp_literal(cutoff)}) / 3600)")
         .where(f"hour_no >= -{TRAINING_HOURS} AND hour_no < {FORECAST_HOURS}")
         .groupBy(*place, "hour_no")
         .agg(*named(**measures))
@@ -33,12 +32,12 @@ def _hourly_series(rows: DataFrame, place: Sequence[str], cutoff: datetime, **me
         hourly.where("hour_no < 0 AND demand > 0")
         .groupBy(*place)
         .agg(*named(baseline=f"sum(demand) / {TRAINING_HOURS}"))
-        .withColumn("hour_no", F.expr(f"explode(sequence(-{TRAINING_HOURS}L, {FORECAST_HOURS - 1}))"))
+        .transform(derive, hour_no=f"explode(sequence(-{TRAINING_HOURS}L, {FORECAST_HOURS - 1}))")
         .join(hourly, [*place, "hour_no"], "left")
         .fillna(0, list(measures))
-        .select(
+        .selectExpr(
             "*",
-            *named(
+            *aliased(
                 hour_ts=f"{timestamp_literal(cutoff)} + INTERVAL 1 HOUR * hour_no",
                 hour_of_day="hour(hour_ts)",
                 weekend=is_weekend("hour_ts"),
@@ -102,9 +101,9 @@ def backtest_cell_pickups(segments: DataFrame, cutoff: datetime) -> DataFrame:
             # A training hour is left out of its own usual level, or the fit would trust that too much.
             f"(sum(known) {same_hour} - known) / (sum(is_known) {same_hour} - is_known) AS usual_demand",
         )
-        .withColumn("city_supply", F.expr("baseline * avg(recent_supply) OVER (PARTITION BY hour_no)"))
-        .withColumn("city_demand", F.expr("baseline * avg(recent_demand) OVER (PARTITION BY hour_no)"))
-        .withColumn("city_usual", F.expr("baseline * avg(usual_demand) OVER (PARTITION BY hour_no)"))
+        .transform(derive, city_supply="baseline * avg(recent_supply) OVER (PARTITION BY hour_no)")
+        .transform(derive, city_demand="baseline * avg(recent_demand) OVER (PARTITION BY hour_no)")
+        .transform(derive, city_usual="baseline * avg(usual_demand) OVER (PARTITION BY hour_no)")
     )
     blend = _least_squares(
         features.where(f"hour_no < 0 AND hour_no > -{TRAINING_HOURS}"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.clock import timestamp_literal
-from wayfare.functions.columns import named
+from wayfare.functions.columns import derive, named
 from wayfare.operators.sizing import broadcast_if_small
 from wayfare.sources.storage import materialize
 
@@ -59,7 +59,8 @@ def backtest_destinations(routed_trips: DataFrame, stations: DataFrame, cutoff:
     past = trips.where("is_past")
     votes = past.selectExpr(
         "card_id",
-        "stack(2, place, afternoon, exit_id, 3, exit_place, NOT afternoon, entry_id, 2) AS (place, afternoon, exit_id, weight)",
+        "stack(2, place, afternoon, exit_id, 3, exit_place, NOT afternoon, entry_id, 2)"
+        " AS (place, afternoon, exit_id, weight)",
     ).join(past.select("exit_id").distinct(), "exit_id", "left_semi")
     predicted = trips.where("is_future").withColumn("predicted_exit_id", F.lit(None).cast("string"))
     for context in _CONTEXTS:
@@ -68,7 +69,6 @@ def backtest_destinations(routed_trips: DataFrame, stations: DataFrame, cutoff:
             .withColumn("predicted_exit_id", F.coalesce("predicted_exit_id", "favourite"))
             .drop("favourite")
         )
-    busiest = _favourite_exits(past.withColumn("weight", F.lit(1)), ()).first().favourite
-    return predicted.select(
-        "trip_id", "entry_id", "exit_id", *named(predicted_exit_id=F.coalesce("predicted_exit_id", F.lit(busiest)))
-    )
+    busiest = _favourite_exits(derive(past, weight="1"), ()).first().favourite
+    prediction = F.coalesce("predicted_exit_id", F.lit(busiest)).alias("predicted_exit_id")
+    return predicted.select("trip_id", "entry_id", "exit_id", prediction)

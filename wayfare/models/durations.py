@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.clock import is_weekend, timestamp_literal
-from wayfare.functions.columns import named
+from wayfare.functions.columns import aliased, derive, named
 from wayfare.functions.geo import great_circle_km
 from wayfare.operators.bus.links import STREET
 from wayfare.operators.quantiles import duration_histogram, median
@@ -40,28 +40,30 @@ class MedianFactors:
 
         `rows` is read once per factor, so it should be a stored table.
         """
-        overall = cls(log_guess)._unexplained(rows.withColumn("everywhere", F.lit(0)), seconds, ["everywhere"], 0).first()
+        overall = cls(log_guess)._unexplained(derive(rows, everywhere="0"), seconds, ["everywhere"], 0).first()
         model = cls(f"{log_guess} + {overall.log_factor if overall else 0}D")
         for columns, doubt in groupings:
-            model = replace(model, factors=(*model.factors, materialize(model._unexplained(rows, seconds, columns, doubt))))
+            model = replace(
+                model, factors=(*model.factors, materialize(model._unexplained(rows, seconds, columns, doubt)))
+            )
         return model
 
     def _unexplained(self, rows: DataFrame, seconds: str, columns: Sequence[str], doubt: float) -> DataFrame:
-        ratio = F.expr(f"bigint(rint({_STEPS_PER_UNIT} * ln(greatest({seconds}, 1) / predicted_seconds)))")
-        belief = F.expr(f"sum(frequency) / (sum(frequency) + {doubt}D) / {_STEPS_PER_UNIT}")
+        ratio = f"bigint(rint({_STEPS_PER_UNIT} * ln(greatest({seconds}, 1) / predicted_seconds)))"
+        belief = f"sum(frequency) / (sum(frequency) + {doubt}D)"
         return (
-            duration_histogram(self.predict(rows).withColumn("ratio", ratio), columns, "ratio")
+            duration_histogram(derive(self.predict(rows), ratio=ratio), columns, "ratio")
             .groupBy(*columns)
-            .agg(*named(log_factor=median("ratio") * belief))
+            .agg(*named(log_factor=f"{belief} * {median('ratio')} / {_STEPS_PER_UNIT}"))
         )
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_seconds`. A group that was never seen has the factor 1."""
-        rows = rows.withColumn("predicted_seconds", F.expr(self.log_guess))
+        rows = derive(rows, predicted_seconds=self.log_guess)
         for factor in self.factors:
             rows = (
                 rows.join(factor, factor.columns[:-1], "left")
-                .withColumn("predicted_seconds", F.expr("predicted_seconds + nvl(log_factor, 0)"))
+                .transform(derive, predicted_seconds="predicted_seconds + nvl(log_factor, 0)")
                 .drop("log_factor")
             )
         return rows.withColumn("predicted_seconds", F.exp("predicted_seconds"))
@@ -71,12 +73,12 @@ def backtest_link_times(links: DataFrame, cutoff: datetime) -> DataFrame:
     """Predict the links that depart from the cutoff on, by street, hour and line, from those that arrived before."""
     split = timestamp_literal(cutoff)
     links = materialize(
-        links.select(
+        links.selectExpr(
             "link_id",
             "line_id",
             "link_seconds",
             *STREET,
-            *named(
+            *aliased(
                 weekend=is_weekend("depart_ts"),
                 hour_of_day="hour(depart_ts)",
                 is_past=f"depart_ts + INTERVAL 1 SECOND * link_seconds < {split}",
@@ -95,13 +97,13 @@ def backtest_ride_times(rides: DataFrame, cutoff: datetime) -> DataFrame:
     east_km = great_circle_km("pickup_lon", "pickup_lat", "dropoff_lon", "pickup_lat")
     north_km = great_circle_km("dropoff_lon", "pickup_lat", "dropoff_lon", "dropoff_lat")
     rides = materialize(
-        rides.select(
+        rides.selectExpr(
             "ride_id",
             "ride_seconds",
             "from_x",
             "from_y",
-            *named(
-                street_km=east_km + north_km + 0.1,
+            *aliased(
+                street_km=f"{east_km} + {north_km} + 0.1",
                 distance_band="floor(log2(street_km))",
                 weekend=is_weekend("pickup_ts"),
                 hour_of_day="hour(pickup_ts)",

@@ -4,10 +4,9 @@ import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wayfare.functions.clock import seconds_between
-from wayfare.functions.columns import named
+from wayfare.functions.columns import derive, named
 from wayfare.operators.metro.routes import RouteMap
 from wayfare.operators.metro.timelines import path_nodes
 from wayfare.sources.storage import materialize
@@ -19,17 +18,17 @@ _MAX_STEPS = 10**8
 def _observed_paths(routed_trips: DataFrame, route_map: RouteMap, run_times: DataFrame, max_seconds: int) -> DataFrame:
     """One row per path that was travelled: its `trips`, its `steps` and its mean `excess` over the schedule."""
     durations = (
-        routed_trips.withColumn("seconds", seconds_between("in_ts", "out_ts"))
+        derive(routed_trips, seconds=seconds_between("in_ts", "out_ts"))
         .where(f"seconds <= {max_seconds}")
         .groupBy("path_id")
         .agg(*named(trips="count(*)", mean_seconds="avg(seconds)"))
     )
     step = "struct(least(previous_id, station_id) || greatest(previous_id, station_id) AS ids, scheduled_seconds)"
-    scheduled = f"60 * CASE WHEN pos = 0 THEN 0 WHEN by_train THEN nvl(run_minutes, 0) ELSE {route_map.transfer_minutes} END"
+    scheduled = f"60 * CASE WHEN pos = 0 THEN 0 WHEN by_train THEN run_minutes ELSE {route_map.transfer_minutes} END"
     return (
         path_nodes(route_map, run_times)
         .join(durations, "path_id")
-        .withColumn("scheduled_seconds", F.expr(scheduled))
+        .transform(derive, scheduled_seconds=scheduled)
         .groupBy("path_id", "trips")
         .agg(
             *named(
@@ -61,7 +60,12 @@ def fit_hop_times(
         encoder = CountVectorizer(inputCol="ids", outputCol="features", vocabSize=_MAX_STEPS).fit(rows)
         # MLlib averages the squared errors and divides its penalty by the label's standard deviation.
         regression = LinearRegression(
-            labelCol="excess", weightCol="trips", regParam=penalty * spread / trips, standardization=False, tol=1e-12, maxIter=1000
+            labelCol="excess",
+            weightCol="trips",
+            regParam=penalty * spread / trips,
+            standardization=False,
+            tol=1e-12,
+            maxIter=1000,
         ).fit(encoder.transform(rows))
         ids, corrections, overhead = encoder.vocabulary, regression.coefficients.toArray(), regression.intercept
     fitted = pa.table({"ids": pa.array(ids, pa.string()), "correction": pa.array(corrections, pa.float64())})

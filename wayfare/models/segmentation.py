@@ -7,10 +7,10 @@ not by the number of rows. Lloyd's iterations over all rows then finish the job.
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.functions.columns import named
+from wayfare.functions.columns import aliased, derive
 from wayfare.sources.storage import materialize
 
 # Five shares fall into fewer than 40,000 boxes of this grid.
@@ -23,11 +23,13 @@ _SETTLED = 0.002
 _UNITS = 2**24
 
 
-def _box_means(rows: DataFrame, shares: Sequence[str], boxes: list[Column]) -> tuple[np.ndarray, ...]:
+def _box_means(rows: DataFrame, shares: Sequence[str], boxes: list[str]) -> tuple[np.ndarray, ...]:
     """Per box that holds rows, in order: its coordinates, its number of rows and their mean shares."""
     sums = [F.expr(f"sum(bigint({share} * {_UNITS}))") for share in shares]
-    table = np.array(sorted(rows.groupBy(*boxes).agg(F.count("*"), *sums).collect()), float)
-    keys, sizes, totals = np.split(table.reshape(-1, len(boxes) + 1 + len(shares)), [len(boxes), len(boxes) + 1], axis=1)
+    table = np.array(sorted(rows.groupBy(*map(F.expr, boxes)).agg(F.count("*"), *sums).collect()), float)
+    keys, sizes, totals = np.split(
+        table.reshape(-1, len(boxes) + 1 + len(shares)), [len(boxes), len(boxes) + 1], axis=1
+    )
     return keys.astype(int), sizes[:, 0], totals / sizes / _UNITS
 
 
@@ -56,25 +58,25 @@ def _settled_centres(points: np.ndarray, weights: np.ndarray, segments: int, see
     return centres
 
 
-def _nearest(shares: Sequence[str], centres: np.ndarray) -> Column:
+def _nearest(shares: Sequence[str], centres: np.ndarray) -> str:
     distances = [" + ".join(f"pow({s} - {at}D, 2)" for s, at in zip(shares, centre)) for centre in centres.tolist()]
     options = ", ".join(f"struct({distance} AS distance, {no} AS no)" for no, distance in enumerate(distances))
-    return F.expr(f"array_min(array({options})).no")
+    return f"array_min(array({options})).no"
 
 
 def segment_by_shares(rows: DataFrame, shares: Sequence[str], segments: int = 5) -> DataFrame:
     """Add `segment_no`, from 0, so that rows with similar shares have the same one."""
     rows = materialize(rows)
-    _, weights, points = _box_means(rows, shares, [F.expr(f"floor({share} * {_GRID_STEPS})") for share in shares])
+    _, weights, points = _box_means(rows, shares, [f"floor({share} * {_GRID_STEPS})" for share in shares])
     if not len(points):
-        return rows.withColumn("segment_no", F.lit(0))
+        return derive(rows, segment_no="0")
     starts = (_settled_centres(points, weights, segments, seed) for seed in range(_STARTS))
     centres = min(starts, key=lambda start: weights @ _squared_distances(points, start).min(axis=1))
-    centres, earlier = np.array(sorted(centres.tolist(), reverse=True)), F.lit(-1)
+    centres, earlier = np.array(sorted(centres.tolist(), reverse=True)), "-1"
     for _ in range(_MAX_ITERATIONS):
         segment = _nearest(shares, centres)
-        labels, weights, points = _box_means(rows, shares, named(segment_no=segment, earlier_no=earlier))
+        labels, weights, points = _box_means(rows, shares, aliased(segment_no=segment, earlier_no=earlier))
         if weights[labels[:, 0] != labels[:, 1]].sum() <= _SETTLED * weights.sum():
             break
         centres, earlier = _recentred(centres, points, weights, labels[:, 0]), segment
-    return rows.withColumn("segment_no", segment)
+    return derive(rows, segment_no=segment)

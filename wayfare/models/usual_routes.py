@@ -8,9 +8,8 @@ the root mean square distance between the smoothed tracks. They are plain sums o
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wayfare.functions.columns import first_reason, named
+from wayfare.functions.columns import aliased, derive, first_reason, named
 from wayfare.functions.geo import EARTH_RADIUS_KM
 from wayfare.operators.ordered import running_sum
 from wayfare.operators.taxi.market import CELL_PAIR
@@ -38,8 +37,8 @@ def ride_shapes(usable_pings: DataFrame) -> DataFrame:
         for name, degrees in offsets.items():
             shape[name] = f"IF(is_tracked, radians({degrees}) * {shrink} * {EARTH_RADIUS_KM} / ride_km, NULL)"
     steps = with_steps(usable_pings).scan(odometer=running_sum("driven_km"))
-    return summarise_rides(steps, **sums).select(
-        "ride_id", "taxi_id", *CELL_PAIR, "ride_km", *named(is_tracked="jumps = 0 AND ride_km > 0", **shape)
+    return summarise_rides(steps, **sums).selectExpr(
+        "ride_id", "taxi_id", *CELL_PAIR, "ride_km", *aliased(is_tracked="jumps = 0 AND ride_km > 0", **shape)
     )
 
 
@@ -63,11 +62,11 @@ def learn_routes(shapes: DataFrame, tolerance: float, min_rides: int, min_share:
     is_near = f"cluster IS NULL AND {_distance_to('centre')} <= {tolerance}"
     mean_of_near = ", ".join(f"try_divide(sum(pull * {name}) {pair}, sum(pull) {pair}) AS {name}" for name in _SHAPE)
     for cluster in range(int(1 / min_share)):
-        boxes = boxes.withColumn("centre", F.expr(f"max(IF(cluster IS NULL, struct(rides, {', '.join(_SHAPE)}), NULL)) {pair}"))
+        boxes = derive(boxes, centre=f"max(IF(cluster IS NULL, struct(rides, {', '.join(_SHAPE)}), NULL)) {pair}")
         for _ in range(_MEAN_SHIFTS):
-            boxes = boxes.withColumn("pull", F.expr(f"IF({is_near}, rides, 0)"))
-            boxes = boxes.withColumn("centre", F.expr(f"struct({mean_of_near})"))
-        boxes = boxes.withColumn("cluster", F.expr(f"IF({is_near}, {cluster}, cluster)"))
+            boxes = derive(boxes, pull=f"IF({is_near}, rides, 0)")
+            boxes = derive(boxes, centre=f"struct({mean_of_near})")
+        boxes = derive(boxes, cluster=f"IF({is_near}, {cluster}, cluster)")
     return (
         boxes.groupBy(*CELL_PAIR, "cluster")
         .agg(
@@ -77,7 +76,7 @@ def learn_routes(shapes: DataFrame, tolerance: float, min_rides: int, min_share:
                 **{name: f"sum(rides * {name}) / sum(rides)" for name in _SHAPE},
             )
         )
-        .withColumn("route_share", F.expr(f"route_rides / sum(route_rides) {pair}"))
+        .transform(derive, route_share=f"route_rides / sum(route_rides) {pair}")
         .where(f"cluster IS NOT NULL AND route_rides >= {min_rides} AND route_share >= {min_share}")
         .groupBy(*CELL_PAIR)
         .agg(
@@ -103,10 +102,13 @@ def match_usual_routes(
     routes = learn_routes(shapes.where("is_tracked"), tolerance, min_rides, min_share)
     option = f"struct({_distance_to('route')} AS deviation, place + 1 AS route_no, route.route_share, route.usual_km)"
     verdict = first_reason(
-        "usual", bad_track="NOT is_tracked", no_usual_route="routes IS NULL", off_route=f"nearest.deviation > {tolerance}"
+        "usual",
+        bad_track="NOT is_tracked",
+        no_usual_route="routes IS NULL",
+        off_route=f"nearest.deviation > {tolerance}",
     )
     return (
         shapes.join(routes, list(CELL_PAIR), "left")
-        .withColumn("nearest", F.expr(f"IF(is_tracked, array_min(transform(routes, (route, place) -> {option})), NULL)"))
-        .select("ride_id", "taxi_id", *CELL_PAIR, "ride_km", *named(verdict=verdict), "nearest.*")
+        .transform(derive, nearest=f"IF(is_tracked, array_min(transform(routes, (route, place) -> {option})), NULL)")
+        .selectExpr("ride_id", "taxi_id", *CELL_PAIR, "ride_km", *aliased(verdict=verdict), "nearest.*")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wayfare.functions.clock import hour_start
-from wayfare.functions.columns import named
+from wayfare.functions.columns import derive, named
 from wayfare.operators.quantiles import duration_histogram, median
 
 
@@ -11,11 +11,13 @@ def hourly_activity(throughput: DataFrame, links: DataFrame, segments: DataFrame
     """One row per hour in which any mode was active; each mode is summed up before they are joined."""
     hour = named(hour_ts=hour_start("bucket_ts"))
     metro = throughput.groupBy(*hour).agg(*named(metro_entries="sum(entries)", metro_exits="sum(exits)"))
-    departures = links.withColumn("hour_ts", hour_start("depart_ts"))
+    departures = derive(links, hour_ts=hour_start("depart_ts"))
     bus = (
         duration_histogram(departures, ["hour_ts"], "link_seconds", distinct="struct(line_id, vehicle_id)")
         .groupBy("hour_ts")
-        .agg(*named(bus_links="sum(frequency)", buses="sum(distinct_count)", median_link_seconds=median("link_seconds")))
+        .agg(
+            *named(bus_links="sum(frequency)", buses="sum(distinct_count)", median_link_seconds=median("link_seconds"))
+        )
     )
     taxi = segments.groupBy(*hour).agg(
         *named(taxis="count(DISTINCT taxi_id)", taxi_pickups="sum(pickup)", taxi_speed="avg(speed)")

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.functions.columns import first_reason, named
+from wayfare.functions.columns import aliased, derive, first_reason, named
 from wayfare.functions.text import differs_from
 from wayfare.operators.checked import Checked, check
 from wayfare.operators.sizing import broadcast_if_small
@@ -20,15 +20,15 @@ ROUTE_KEY = ("line_id", "direction")
 STOP_KEY = (*ROUTE_KEY, "stop_name")
 
 
-def encoded_words() -> dict[str, Column]:
+def encoded_words() -> dict[str, str]:
     """`is_arrival` and `direction` from an event's two words; null for any other word."""
     return {
-        "is_arrival": F.expr(f"CASE event_word WHEN '{ARRIVING}' THEN true WHEN '{LEAVING}' THEN false END"),
-        "direction": F.expr(f"CASE direction_word WHEN '{GOING_UP}' THEN 1 WHEN '{GOING_DOWN}' THEN 2 END"),
+        "is_arrival": f"CASE event_word WHEN '{ARRIVING}' THEN true WHEN '{LEAVING}' THEN false END",
+        "direction": f"CASE direction_word WHEN '{GOING_UP}' THEN 1 WHEN '{GOING_DOWN}' THEN 2 END",
     }
 
 
-def event_faults() -> dict[str, str | Column]:
+def event_faults() -> dict[str, str]:
     """What can be wrong with the line, the encoded words and the time of an event, in order."""
     return {
         "bad_line": differs_from("line_id", "[0-9]+"),
@@ -41,7 +41,7 @@ def event_faults() -> dict[str, str | Column]:
 def validate_bus_events(events: DataFrame) -> Checked:
     """The valid events with their words encoded, and the invalid ones as they came."""
     words = encoded_words()
-    valid, rejects = check(events.withColumns(words), no_id="vehicle_id IS NULL", **event_faults())
+    valid, rejects = check(derive(events, **words), no_id="vehicle_id IS NULL", **event_faults())
     return Checked(valid.drop("event_word", "direction_word"), rejects.drop(*words))
 
 
@@ -64,7 +64,9 @@ def unknown_stops(events: DataFrame, route_stops: DataFrame) -> DataFrame:
     """The stops that buses report but their route lacks, with the likely `reason` and their use."""
     routes = route_stops.selectExpr(*ROUTE_KEY, "true AS has_route").distinct()
     way_back = route_stops.selectExpr("line_id", "3 - direction AS direction", "stop_name", "true AS on_way_back")
-    use = {"event_count": "count(*)", "vehicles": "count(DISTINCT vehicle_id)", "first_ts": "min(ts)", "last_ts": "max(ts)"}
+    use = {
+        "event_count": "count(*)", "vehicles": "count(DISTINCT vehicle_id)", "first_ts": "min(ts)", "last_ts": "max(ts)"
+    }
     reason = first_reason("off_route", no_route="has_route IS NULL", other_direction="on_way_back")
     return (
         off_route(events.where("stop_name IS NOT NULL"), route_stops)
@@ -72,5 +74,5 @@ def unknown_stops(events: DataFrame, route_stops: DataFrame) -> DataFrame:
         .agg(*named(**use))
         .join(broadcast_if_small(routes), list(ROUTE_KEY), "left")
         .join(broadcast_if_small(way_back), list(STOP_KEY), "left")
-        .select(*STOP_KEY, *named(reason=reason), *use)
+        .selectExpr(*STOP_KEY, *aliased(reason=reason), *use)
     )

@@ -1,10 +1,9 @@
 """Links: the time a bus takes from leaving one stop to reaching the next."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wayfare.functions.clock import day_class, period_no, seconds_between
-from wayfare.functions.columns import first_reason, named
+from wayfare.functions.clock import day_class, period_no
+from wayfare.functions.columns import aliased, derive, first_reason, named
 from wayfare.operators.bus.events import BUS_KEY, off_route, validate_bus_events, with_stop_no
 from wayfare.operators.ordered import Ordered, in_order, latest, row_number
 from wayfare.operators.quantiles import duration_histogram, mean, median, quantile
@@ -80,7 +79,7 @@ def audit_events(raw_events: DataFrame, route_stops: DataFrame) -> DataFrame:
     valid, invalid = validate_bus_events(raw_events)
     placed = with_last_departure(in_order(with_stop_no(valid, route_stops), BUS_KEY))
     return (
-        placed.select("line_id", *named(outcome=first_reason("link", **_NO_LINK)))
+        placed.selectExpr("line_id", *aliased(outcome=first_reason("link", **_NO_LINK)))
         .unionByName(off_route(valid, route_stops).selectExpr("line_id", "'unknown_stop' AS outcome"))
         .unionByName(invalid.selectExpr("nvl(line_id, '') AS line_id", "'invalid' AS outcome"))
         .groupBy("line_id", "outcome")
@@ -91,7 +90,7 @@ def audit_events(raw_events: DataFrame, route_stops: DataFrame) -> DataFrame:
 def profile_links(links: DataFrame) -> DataFrame:
     """Mean, median and 90th percentile of each link's time, by kind of day and hour of departure."""
     keys = ["line_id", "direction", *STREET, "day_class", "hour_of_day", "from_no"]
-    timed = links.withColumns({"day_class": day_class("depart_ts"), "hour_of_day": F.hour("depart_ts")})
+    timed = derive(links, day_class=day_class("depart_ts"), hour_of_day="hour(depart_ts)")
     return (
         duration_histogram(timed, keys, "link_seconds")
         .groupBy(*keys)
@@ -118,21 +117,17 @@ def delay_incidents(links: DataFrame, min_links: int = 5, factor: float = 2, nea
     delayed = materialize(
         links.join(usual, list(STREET))
         .where(f"link_seconds > {factor} * usual_seconds")
-        .withColumn("period", period_no("depart_ts", near_seconds))
+        .transform(derive, period=period_no("depart_ts", near_seconds))
     )
-    is_shared = (
-        F.expr("buses > 1")
-        | (seconds_between("other_before", "depart_ts") <= near_seconds)
-        | (seconds_between("depart_ts", "other_after") <= near_seconds)
-    )
-    return delayed.join(_other_delayed_buses(delayed), [*STREET, "period"]).select(
+    nearest_other = "bigint(least(depart_ts - other_before, other_after - depart_ts))"
+    return delayed.join(_other_delayed_buses(delayed), [*STREET, "period"]).selectExpr(
         "link_id",
         "line_id",
         *STREET,
         "depart_ts",
         "link_seconds",
         "usual_seconds",
-        *named(is_shared=F.coalesce(is_shared, F.lit(False))),
+        *aliased(is_shared=f"(buses > 1 OR {nearest_other} <= {near_seconds}) IS TRUE"),
     )
 
 
@@ -146,7 +141,7 @@ def _other_delayed_buses(delayed: DataFrame) -> DataFrame:
         *named(earliest="min(depart_ts)", latest="max(depart_ts)")
     )
     periods = per_bus.groupBy(*STREET, "period").agg(*named(buses="count(*)", own_bus="min(bus)"))
-    adjacent = per_bus.selectExpr("*", "explode(array(-1, 1)) AS side").withColumn("period", F.expr("period - side"))
+    adjacent = per_bus.selectExpr("*", "explode(array(-1, 1)) AS side").transform(derive, period="period - side")
     return (
         periods.join(adjacent, [*STREET, "period"], "left")
         .groupBy(*STREET, "period", "buses")

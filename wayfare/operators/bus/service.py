@@ -4,9 +4,8 @@ All functions take the placed events of `events.with_stop_no`.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wayfare.functions.columns import named
+from wayfare.functions.columns import derive, named
 from wayfare.operators.bus.events import BUS_KEY, ROUTE_KEY, STOP_KEY
 from wayfare.operators.ordered import Ordered, in_order, latest, previous, row_number
 from wayfare.operators.quantiles import duration_histogram, median
@@ -78,7 +77,7 @@ def headway_regularity(visits: DataFrame, bunched_seconds: int = 60) -> DataFram
     return (
         visits.groupBy(*STOP_KEY, *named(service_date="date(visit_ts)"), "visit_ts")
         .agg(*named(buses="count(*)"))
-        .withColumn("gap", F.expr(gap))
+        .transform(derive, gap=gap)
         .groupBy(*stop_day)
         .agg(
             *named(
@@ -118,7 +117,7 @@ def missed_stops(placed_events: DataFrame, route_stops: DataFrame) -> DataFrame:
     return (
         _with_previous_event(placed_events)
         .rows.where(f"{_SAME_RUN} AND previous_no >= 1 AND stop_no >= previous_no + 2")
-        .withColumn("missed_no", F.expr("explode(sequence(previous_no + 1, stop_no - 1))"))
+        .transform(derive, missed_no="explode(sequence(previous_no + 1, stop_no - 1))")
         .selectExpr(
             "previous_seq AS after_seq",
             *BUS_KEY,

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from wayfare.functions.columns import first_reason
 
@@ -14,12 +14,11 @@ class Checked(NamedTuple):
     rejects: DataFrame
 
 
-def check(frame: DataFrame, **faults: str | Column) -> Checked:
+def check(frame: DataFrame, **faults: str) -> Checked:
     """Split a frame by named faults, which must never be null; a reject's reason is its first fault.
 
-    The good rows are filtered fault by fault, so that simple tests reach the file scan.
+    Both filters are plain conditions, so that simple tests reach the file scan.
     """
-    rows = frame
-    for fault in faults.values():
-        rows = rows.where(f"NOT ({fault})" if isinstance(fault, str) else ~fault)
-    return Checked(rows, frame.withColumn("reason", first_reason(**faults)).where("reason IS NOT NULL"))
+    is_faulty = " OR ".join(f"({fault})" for fault in faults.values())
+    rejects = frame.where(is_faulty).selectExpr("*", f"{first_reason(**faults)} AS reason")
+    return Checked(frame.where(f"NOT ({is_faulty})"), rejects)

@@ -1,0 +1,18 @@
+"""Cutting a graph into blocks of neighbouring nodes, each with few enough edges for one task."""
+
+from pyspark.sql import DataFrame
+
+from wayfare.functions.columns import derive, named
+from wayfare.operators.ordered import in_order, running_sum
+
+BLOCK_EDGES = 200_000
+
+
+def assign_blocks(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+    """Add to each edge the `block` of its `src`, where a block is a range of node ids.
+
+    A block has at most `block_edges` edges besides those of its first node. `edges` is read twice.
+    """
+    degrees = edges.groupBy("src").agg(*named(degree="count(*)", graph="0"))
+    counted = in_order(degrees, ["graph"], ["src"], costly=True).scan(edges_so_far=running_sum("degree")).rows
+    return edges.join(derive(counted, block=f"edges_so_far div {block_edges}").select("src", "block"), "src")

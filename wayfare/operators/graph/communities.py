@@ -1,95 +1,71 @@
-"""Communities of a weighted graph by greedy modularity, as joins and aggregations.
+"""Communities of a weighted graph by the Louvain method, block by block.
 
 Modularity is the share of weight that stays inside communities, minus the share that would if
-edges were drawn at random between the same nodes. Communities first merge while that pays; then
-single nodes move between them for as long as the modularity rises.
+edges were drawn at random between the same nodes. At each level, a task moves the nodes of one
+block between communities while that raises the modularity of the whole graph. Spark then contracts
+each community to a node and cuts the smaller graph into new blocks, so communities grow across the
+old borders. This ends with the first level at which nothing merges.
 """
 
+from collections import defaultdict
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wayfare.functions.columns import named
+from wayfare.functions.columns import derive, named
+from wayfare.operators.graph.blocks import BLOCK_EDGES, assign_blocks
+from wayfare.operators.graph.components import renamed
+from wayfare.session import ship_with_tasks
 from wayfare.sources.storage import materialize
 
-# Nodes stop moving once a sweep adds less modularity than this.
-_MIN_IMPROVEMENT = 0.002
-
-
-def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
-    """The `community` of each `node` of edges (`src`, `dst`, `weight`), whose direction is ignored.
-
-    A community is named by a node. A higher `resolution` gives smaller communities.
+ship_with_tasks(__name__)
+
+
+def _merge_block(ties: pa.Table, chance: float) -> pa.Table:
+    """The block's nodes that join a smaller node's community, which is named by its smallest node."""
+    nodes, src = np.unique(ties["src"], return_inverse=True)
+    dst, weight = np.asarray(ties["dst"]), np.asarray(ties["weight"], float)
+    degree = np.bincount(src, weight).tolist()
+    inner = np.isin(dst, nodes) & (dst != nodes[src])
+    neighbours = defaultdict(list)
+    for node, other, tie in zip(src[inner].tolist(), np.searchsorted(nodes, dst[inner]).tolist(), weight[inner]):
+        neighbours[node].append((other, tie))
+
+    community, volume, moved = list(range(len(nodes))), degree.copy(), True
+    while moved:
+        moved = False
+        for node in sorted(neighbours):
+            own = community[node]
+            volume[own] -= degree[node]
+            pulls = defaultdict(float, {own: 0.0})
+            for other, tie in neighbours[node]:
+                pulls[community[other]] += tie
+            *_, best = max((pull - chance * degree[node] * volume[to], to == own, to) for to, pull in pulls.items())
+            volume[best] += degree[node]
+            community[node], moved = best, moved or best != own
+
+    _, smallest, member_of = np.unique(community, return_index=True, return_inverse=True)
+    names = nodes[smallest][member_of]
+    return pa.table({"node": nodes[names != nodes], "community": names[names != nodes]})
+
+
+def find_communities(edges: DataFrame, resolution: float = 1.0, block_edges: int = BLOCK_EDGES) -> DataFrame:
+    """The `community` of each `node` of edges (`src`, `dst`, `weight`) between 64-bit ids, in either direction.
+
+    A higher `resolution` gives smaller communities. `edges` is read several times, so it should be
+    a stored table.
     """
-    ties = materialize(
-        edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
-        .groupBy("src", "dst")
-        .agg(*named(weight="sum(weight)"))
-        .selectExpr("*", "src AS src_community", "dst AS dst_community")
-    )
-    total = ties.agg(F.sum("weight")).first()[0]
-    if total:
-        chance = resolution / total
-        while not (merges := materialize(_merges(ties, chance))).isEmpty():
-            ties = _relabelled(ties, merges, "{}_community")
-        ties = _refined(ties, chance, total)
-    return ties.selectExpr("src AS node", "src_community AS community").distinct()
-
-
-def _relabelled(ties: DataFrame, moves: DataFrame, matched: str) -> DataFrame:
-    """The ties after each `mover`, found in the column `matched` of either end, has joined its `target`."""
-    for end in ("src", "dst"):
-        key, community = matched.format(end), f"{end}_community"
-        moved = ties.join(moves.toDF(key, "target"), key, "left")
-        ties = moved.withColumn(community, F.coalesce("target", community)).drop("target")
-    return materialize(ties)
-
-
-def _with_volumes(between: DataFrame, ties: DataFrame) -> DataFrame:
-    volumes = ties.groupBy("src_community").agg(*named(src_volume="double(sum(weight))"))
-    return between.join(volumes, "src_community").join(volumes.toDF("dst_community", "dst_volume"), "dst_community")
-
-
-def _merges(ties: DataFrame, chance: float) -> DataFrame:
-    """Each community joins the larger neighbour with which it gains most, unless that one is leaving too."""
-    between = ties.groupBy("src_community", "dst_community").agg(*named(weight="sum(weight)"))
-    proposals = (
-        _with_volumes(between, ties)
-        .withColumn("gain", F.expr(f"weight - {chance}D * src_volume * dst_volume"))
-        .where("gain > 0 AND (dst_volume > src_volume OR (dst_volume = src_volume AND dst_community > src_community))")
-        .groupBy(*named(mover="src_community"))
-        .agg(*named(target="max(struct(gain, dst_community)).dst_community"))
-    )
-    return proposals.join(proposals.selectExpr("mover AS target"), "target", "left_anti").select("mover", "target")
-
-
-def _moves(ties: DataFrame, chance: float) -> DataFrame:
-    """The community, its own included, to which each node is tied most beyond chance."""
-    pulls = (
-        ties.selectExpr("*", "stack(2, dst_community, IF(src = dst, 0L, weight), 0L, src_community, 0L, weight) AS (to, pull, own)")
-        .groupBy("src", "src_community", *named(dst_community="to"))
-        .agg(*named(pull="sum(pull)", own="sum(own)"))
-        .withColumn("degree", F.expr("sum(own) OVER (PARTITION BY src)"))
-    )
-    others = "dst_volume - IF(dst_community = src_community, degree, 0)"
-    return (
-        _with_volumes(pulls, ties)
-        .groupBy(*named(mover="src"))
-        .agg(*named(target=f"max(struct(pull - {chance}D * degree * ({others}), dst_community)).dst_community"))
-    )
-
-
-def _modularity(ties: DataFrame, chance: float, total: int) -> float:
-    inside = "sum(IF(src_community = dst_community, weight, 0))"
-    parts = ties.groupBy("src_community").agg(*named(excess=f"{inside} - {chance}D * pow(sum(weight), 2)"))
-    return parts.agg(F.sum("excess")).first()[0] / total
-
-
-def _refined(ties: DataFrame, chance: float, total: int) -> DataFrame:
-    """Let all nodes move at once, and keep a sweep only if the whole gained by it."""
-    modularity = _modularity(ties, chance, total)
+    ties = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
+    members = derive(ties.selectExpr("src AS node").distinct(), community="node")
+    chance = resolution / ties.selectExpr("nvl(sum(weight), 1)").first()[0]
     while True:
-        moved = _relabelled(ties, materialize(_moves(ties, chance)), "{}")
-        improvement = _modularity(moved, chance, total) - modularity
-        if improvement < _MIN_IMPROVEMENT:
-            return moved if improvement > 1e-12 else ties
-        ties, modularity = moved, modularity + improvement
+        blocks = assign_blocks(ties, block_edges).groupBy("block")
+        merges = materialize(
+            blocks.applyInArrow(lambda block: _merge_block(block, chance), "node long, community long")
+        )
+        if merges.isEmpty():
+            return members
+        members = renamed(members, "community", merges)
+        contracted = renamed(renamed(ties, "src", merges), "dst", merges)
+        ties = materialize(contracted.groupBy("src", "dst").agg(*named(weight="sum(weight)")))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.functions.columns import named
+from wayfare.functions.columns import aliased, named
 from wayfare.session import ship_with_tasks
 from wayfare.sources.storage import materialize
 
@@ -42,7 +42,8 @@ def _solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"node": nodes[by_draw], "component": nodes[by_draw][roots]})
 
 
-def _renamed(frame: DataFrame, column: str, names: DataFrame) -> DataFrame:
+def renamed(frame: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """Replace the ids in a column that `names`, a table of old and new id, lists."""
     return (
         frame.join(names.toDF(column, "new_name"), column, "left")
         .withColumn(column, F.coalesce("new_name", column))
@@ -62,16 +63,16 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             break
         names = materialize(
             edges.orderBy("src", "dst")
-            .select("src", "dst", *named(src_draw=f"xxhash64({seed}, src)", dst_draw=f"xxhash64({seed}, dst)"))
+            .selectExpr("src", "dst", *aliased(src_draw=f"xxhash64({seed}, src)", dst_draw=f"xxhash64({seed}, dst)"))
             .mapInArrow(_solve_batches, "node bigint, component bigint")
             .groupBy("node")
             .agg(*named(component=f"min_by(component, xxhash64({seed}, component))"))
         )
         renamings.append(names)
-        edges = _renamed(_renamed(edges, "src", names), "dst", names)
+        edges = renamed(renamed(edges, "src", names), "dst", names)
     labelled = nodes.withColumn("component", F.col("node"))
     for names in renamings:
-        labelled = _renamed(labelled, "component", names)
+        labelled = renamed(labelled, "component", names)
     return labelled
 
 

@@ -1,36 +1,59 @@
-"""Weighted PageRank by power iteration, with one aggregation per iteration."""
+"""Weighted PageRank by block Jacobi iteration.
 
+Each task iterates one block of nodes to rest, given the mass that flows in from the other blocks,
+and a shuffle then exchanges that mass. Most edges of a spatial graph stay inside a block, so this
+takes far fewer shuffles than the plain power iteration.
+"""
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wayfare.functions.columns import named
-from wayfare.operators.sizing import broadcast_if_few
+from wayfare.operators.graph.blocks import BLOCK_EDGES, assign_blocks
+from wayfare.session import ship_with_tasks
 from wayfare.sources.storage import materialize
 
-_ITERATIONS_PER_CHECKPOINT = 10
+ship_with_tasks(__name__)
+
+_SETTLED_SCHEMA = "node bigint, mass double, assumed double, inflow double"
+
+
+def _settle_block(edges: pa.Table, damping: float, tolerance: float) -> pa.Table:
+    """The resting `mass` of the block's nodes with the inflow `assumed` for it, and their `inflow` to others."""
+    nodes, ends = np.unique(np.concatenate([edges["src"], edges["dst"]]), return_inverse=True)
+    (src, dst), weight = ends.reshape(2, -1), np.asarray(edges["weight"], float)
+    outflow = np.bincount(src, weight, len(nodes))[src]
+    share = damping * np.divide(weight, outflow, out=np.zeros(len(src)), where=outflow > 0)
+    is_inside, assumed = np.zeros(len(nodes), bool), np.zeros(len(nodes))
+    is_inside[src], assumed[src] = True, edges["inflow"]
+    mass, earlier = 1 + assumed, np.zeros(len(nodes))
+    while np.abs(mass - earlier).sum() > tolerance * (1 - damping) * mass.sum():
+        earlier, mass = mass, 1 + assumed + np.bincount(dst, mass[src] * share, len(nodes))
+    return pa.table({"node": nodes, "mass": mass * is_inside, "assumed": assumed, "inflow": (mass - 1) * ~is_inside})
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """The `score` of each `node` of distinct weighted edges (`src`, `dst`, `weight`).
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, block_edges: int = BLOCK_EDGES
+) -> DataFrame:
+    """The `score` of each `node` of weighted edges (`src`, `dst`, `weight`) between 64-bit ids.
 
-    Scores add up to 1, and their errors to about `tolerance` at most. A walker at a dead end jumps
-    anywhere, which only scales all scores alike, so that mass is left out and restored at the end.
-    `edges` is read several times, so it should be a stored table.
+    Scores add up to 1, and their errors to about `tolerance`. A walker at a dead end jumps anywhere,
+    which only scales all scores alike, so that mass is left out and restored at the end. `edges` is
+    read several times, so it should be a stored table.
     """
-    outflow = edges.groupBy("src").agg(*named(outflow="sum(weight)"))
-    moves = edges.join(outflow, "src").selectExpr("src", "dst", f"{damping}D * weight / outflow AS share", "false AS stays")
-    nodes = edges.selectExpr("explode(array(src, dst)) AS src").distinct()
-    # An empty move from each node to itself keeps it in the result and hands on its earlier mass.
-    moves = materialize(moves.unionByName(nodes.selectExpr("src", "src AS dst", "0D AS share", "true AS stays")))
-    masses = moves.where("stays").selectExpr("src", f"{1 / (1 - damping)}D AS mass")
-    moves = broadcast_if_few(moves, moves.count())
+    # A weightless loop gives a node that nothing leaves its place in a block.
+    loops = edges.selectExpr("dst AS src", "dst", "0L AS weight").distinct()
+    blocked = materialize(assign_blocks(edges.unionByName(loops), block_edges))
+    fed = blocked.selectExpr("*", "0D AS inflow")
     while True:
-        for _ in range(_ITERATIONS_PER_CHECKPOINT):
-            masses = (
-                masses.join(moves, "src")
-                .groupBy(*named(src="dst"))
-                .agg(*named(mass="1 + sum(mass * share)", earlier="sum(IF(stays, mass, 0))"))
-            )
-        masses = materialize(masses)
-        total, change = masses.selectExpr("nvl(sum(mass), 1)", "nvl(sum(abs(mass - earlier)), 0)").first()
-        if change * damping / (1 - damping) <= tolerance * total:
-            return masses.selectExpr("src AS node", f"mass / {total}D AS score")
+        nodes = materialize(
+            fed.groupBy("block")
+            .applyInArrow(lambda block: _settle_block(block, damping, tolerance), _SETTLED_SCHEMA)
+            .groupBy("node")
+            .agg(*named(mass="sum(mass)", inflow="sum(inflow)", surprise="abs(sum(inflow - assumed))"))
+        )
+        total, surprise = nodes.selectExpr("nvl(sum(mass), 1)", "nvl(sum(surprise), 0)").first()
+        if surprise <= tolerance * (1 - damping) * total:
+            return nodes.selectExpr("node", f"mass / {total}D AS score")
+        fed = blocked.join(nodes.selectExpr("node AS src", "inflow"), "src")

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wayfare.functions.clock import time_bucket
 from wayfare.functions.columns import named
@@ -41,8 +40,12 @@ def count_throughput(routed_trips: DataFrame) -> DataFrame:
         .agg(*named(entries="count_if(is_entry)", total="count(*)"))
         .groupBy("station_id", "bucket_ts")
         .agg(
-            F.max(display_name("station_id", "tapped_key")).alias("display_name"),
-            *named(entries="sum(entries)", exits="sum(total - entries)", total="sum(total)"),
+            *named(
+                display_name=f"max({display_name('station_id', 'tapped_key')})",
+                entries="sum(entries)",
+                exits="sum(total - entries)",
+                total="sum(total)",
+            )
         )
     )
 

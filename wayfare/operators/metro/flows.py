@@ -1,7 +1,6 @@
 """How riders move through the metro: between stations, along the track and across interchanges."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wayfare.functions.clock import (
     BUCKET_SECONDS,
@@ -12,7 +11,7 @@ from wayfare.functions.clock import (
     period_start,
     seconds_between,
 )
-from wayfare.functions.columns import named
+from wayfare.functions.columns import aliased, derive, named
 from wayfare.functions.stations import line_of, station_key
 from wayfare.operators.metro.timelines import pool_boardings, station_passes
 from wayfare.operators.quantiles import duration_histogram, median
@@ -26,8 +25,10 @@ _SWEEPS_PER_CHECKPOINT = 5
 def od_matrix(routed_trips: DataFrame) -> DataFrame:
     """Trips, distinct cards and the median duration per pair of stations, kind of day and hour."""
     cell = ["entry_id", "exit_id", "day_class", "hour_of_day"]
-    trips = routed_trips.select(
-        "*", *named(day_class=day_class("in_ts"), hour_of_day="hour(in_ts)", seconds=seconds_between("in_ts", "out_ts"))
+    trips = routed_trips.selectExpr(
+        "*", *aliased(
+            day_class=day_class("in_ts"), hour_of_day="hour(in_ts)", seconds=seconds_between("in_ts", "out_ts")
+        )
     )
     return (
         duration_histogram(trips, cell, "seconds", distinct="card_id")
@@ -39,8 +40,8 @@ def od_matrix(routed_trips: DataFrame) -> DataFrame:
 def compare_with_timetable(boardings: DataFrame, timed_paths: DataFrame, slow_seconds: int = 600) -> DataFrame:
     """Per pair of stations, how much later than the modelled arrival riders tap out."""
     pair = ["entry_id", "exit_id"]
-    arrivals = station_passes(boardings, timed_paths.where("next_id IS NULL")).withColumn(
-        "excess", seconds_between("pass_ts", "out_ts")
+    arrivals = station_passes(boardings, timed_paths.where("next_id IS NULL")).transform(
+        derive, excess=seconds_between("pass_ts", "out_ts")
     )
     return (
         duration_histogram(arrivals, pair, "excess", minutes="sum(elapsed_fixed + elapsed_waits * wait_minutes)")
@@ -64,22 +65,22 @@ def hop_flows(boardings: DataFrame, timed_paths: DataFrame) -> DataFrame:
     return (
         hops.groupBy(*named(from_id="previous_id", to_id="station_id", hour_ts=left_in))
         .agg(*named(riders="sum(riders)"))
-        .select("from_id", "to_id", "hour_ts", *named(metro_line=line_of("from_id")), "riders")
-        .withColumn("is_peak_hop", F.expr("riders = max(riders) OVER (PARTITION BY metro_line, hour_ts)"))
+        .selectExpr("from_id", "to_id", "hour_ts", *aliased(metro_line=line_of("from_id")), "riders")
+        .transform(derive, is_peak_hop="riders = max(riders) OVER (PARTITION BY metro_line, hour_ts)")
     )
 
 
 def transfer_volumes(boardings: DataFrame, timed_paths: DataFrame) -> DataFrame:
     """Changes from one train to another, and the distinct cards making them, per platform pair and hour."""
-    alighting = F.expr("IF(by_train, struct(station_id, direction, elapsed_fixed, elapsed_waits), NULL)")
+    alighting = "IF(by_train, struct(station_id, direction, elapsed_fixed, elapsed_waits), NULL)"
     transfers = (
-        timed_paths.withColumn("alighted", F.last(alighting, True).over(Window.partitionBy("path_id").orderBy("pos")))
+        derive(timed_paths, alighted=f"last({alighting}, true) OVER (PARTITION BY path_id ORDER BY pos)")
         .where("starts_leg AND alighted IS NOT NULL")
         .selectExpr("path_id", "alighted", "station_id AS to_id", "direction AS to_direction")
     )
     return (
         boardings.join(transfers, "path_id")
-        .withColumn("ts", add_minutes("in_ts", "alighted.elapsed_fixed + alighted.elapsed_waits * wait_minutes"))
+        .transform(derive, ts=add_minutes("in_ts", "alighted.elapsed_fixed + alighted.elapsed_waits * wait_minutes"))
         .groupBy(
             *named(from_id="alighted.station_id", from_direction="alighted.direction"),
             "to_id",
@@ -96,7 +97,7 @@ def riders_inside(trips: DataFrame, max_trip_seconds: int = 24 * 3600, long_seco
     Trips that cover the same marks are counted together before the marks are listed.
     """
     spans = (
-        trips.select(*named(entered=epoch_seconds("in_ts"), left=epoch_seconds("out_ts")))
+        trips.selectExpr(*aliased(entered=epoch_seconds("in_ts"), left=epoch_seconds("out_ts")))
         .where(f"left - entered <= {max_trip_seconds}")
         .groupBy(
             *named(
@@ -109,7 +110,7 @@ def riders_inside(trips: DataFrame, max_trip_seconds: int = 24 * 3600, long_seco
     )
     return (
         spans.where("first_mark <= last_mark")
-        .withColumn("mark", F.expr("explode(sequence(first_mark, last_mark))"))
+        .transform(derive, mark="explode(sequence(first_mark, last_mark))")
         .groupBy(*named(mark_ts=period_start("mark", BUCKET_SECONDS)))
         .agg(*named(riders="sum(trips)", long_riders="sum(IF(mark >= first_long_mark, trips, 0))"))
     )
@@ -118,7 +119,7 @@ def riders_inside(trips: DataFrame, max_trip_seconds: int = 24 * 3600, long_seco
 def estimate_journey_times(routed_trips: DataFrame) -> DataFrame:
     """Estimated median and tail durations between lines, from summaries of bounded size."""
     return (
-        routed_trips.withColumn("seconds", seconds_between("in_ts", "out_ts"))
+        derive(routed_trips, seconds=seconds_between("in_ts", "out_ts"))
         .groupBy(*named(from_line=line_of("entry_id"), to_line=line_of("exit_id"), day_class=day_class("in_ts")))
         .agg(*named(trips="count(*)", at=f"percentile_approx(seconds, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"))
         .selectExpr("* EXCEPT (at)", "at[0] AS p50_seconds", "at[1] AS p90_seconds", "at[2] AS p99_seconds")
@@ -145,5 +146,5 @@ def balance_to_gates(routed_trips: DataFrame, gate_taps: DataFrame, sweeps: int
             matrix = materialize(matrix)
         for key, target in (("dest_key", "dest.exits"), ("origin_key", "origin.entries")):
             scaled = f"balanced_trips * {target} / sum(balanced_trips) OVER (PARTITION BY {key})"
-            matrix = matrix.withColumn("balanced_trips", F.expr(scaled))
+            matrix = derive(matrix, balanced_trips=scaled)
     return matrix.select("origin_key", "dest_key", "trips", "balanced_trips")

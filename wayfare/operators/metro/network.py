@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.functions.columns import named
+from wayfare.functions.columns import derive, named
 from wayfare.operators.graph.shortest_paths import shortest_paths
-from wayfare.operators.metro.routes import TRANSFER_MINUTES, hop_times
+from wayfare.operators.metro.routes import TRANSFER_MINUTES
 from wayfare.sources.storage import materialize
 
 # A minute costs more than any number of transfers that a route over four-digit ids can make, so
@@ -15,14 +15,16 @@ _MINUTE = 10_000
 
 def network_edges(stations: DataFrame, run_times: DataFrame, transfer_minutes: int = TRANSFER_MINUTES) -> DataFrame:
     """Rides, grouped by their line, and transfers between the lines of each interchange."""
-    rides = hop_times(stations, run_times).selectExpr(
-        "from_id AS src", "to_id AS dst", f"{_MINUTE}L * run_minutes AS cost", "metro_line AS edge_group"
+    starts = stations.selectExpr("station_id AS src", "metro_line AS from_line", "bare_name AS from_name")
+    ends = stations.selectExpr("station_id AS dst", "metro_line AS to_line", "bare_name AS to_name")
+    rides = (
+        run_times.join(starts, "from_name")
+        .join(ends, "to_name")
+        .where("from_line = to_line")
+        .selectExpr("src", "dst", f"{_MINUTE}L * run_minutes AS cost", "from_line AS edge_group")
     )
-    transfers = (
-        stations.selectExpr("bare_name", "station_id AS src", "metro_line AS from_line")
-        .join(stations.selectExpr("bare_name", "station_id AS dst", "metro_line AS to_line"), "bare_name")
-        .where("from_line != to_line")
-        .selectExpr("src", "dst", f"{_MINUTE * transfer_minutes + 1}L AS cost", "int(NULL) AS edge_group")
+    transfers = starts.join(ends, F.expr("from_name = to_name AND from_line != to_line")).selectExpr(
+        "src", "dst", f"{_MINUTE * transfer_minutes + 1}L AS cost", "int(NULL) AS edge_group"
     )
     return rides.unionByName(transfers)
 
@@ -47,8 +49,8 @@ def closure_impact(routed_trips: DataFrame, stations: DataFrame, edges: DataFram
     """Per line, the trips that would be cut off or delayed if its trains stopped but its stations stayed open."""
     lines = stations.select("metro_line").distinct()
     # A line is two digits, so there are at most a hundred.
-    closures = F.array(F.lit(None).cast("int"), *(F.lit(line) for (line,) in lines.collect()))
-    searches = stations.select(*named(source="station_id", closed_group=F.explode(closures)))
+    closures = ", ".join(["int(NULL)", *(str(row.metro_line) for row in lines.collect())])
+    searches = stations.selectExpr("station_id AS source", f"explode(array({closures})) AS closed_group")
     demand = (
         routed_trips.where("entry_id != exit_id")
         .groupBy(*named(source="entry_id", node="exit_id"))
@@ -59,7 +61,7 @@ def closure_impact(routed_trips: DataFrame, stations: DataFrame, edges: DataFram
         shortest_paths(edges, searches)
         .selectExpr("source", "node", "closed_group AS metro_line", f"cost div {_MINUTE} AS minutes")
         .join(demand, ["source", "node"])
-        .withColumn("extra", F.expr(f"minutes - {normal}"))
+        .transform(derive, extra=f"minutes - {normal}")
         .groupBy("metro_line")
         .agg(
             *named(
@@ -74,6 +76,6 @@ def closure_impact(routed_trips: DataFrame, stations: DataFrame, edges: DataFram
     return (
         lines.join(served, "metro_line", "left")
         .fillna(0)
-        .withColumn("served_trips", F.expr(f"{normally_served}L - served_trips"))
+        .transform(derive, served_trips=f"{normally_served}L - served_trips")
         .withColumnRenamed("served_trips", "cut_trips")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.clock import is_weekend
-from wayfare.functions.columns import first_reason, named
+from wayfare.functions.columns import derive, first_reason, named
 from wayfare.functions.stations import station_name
 from wayfare.operators.metro.trips import BUS, METRO, filter_mode
 from wayfare.operators.ordered import Ordered, in_order, latest, max_before, row_number
@@ -23,8 +23,8 @@ _LEGS_PER_PIECE = 10_000
 def infer_commutes(routed_trips: DataFrame, min_days: int = 3) -> DataFrame:
     """Each regular card's home and work: the most frequent ends of its first trip of a weekday."""
     first_trips = (
-        routed_trips.withColumns({"home_name": station_name("origin_key"), "work_name": station_name("dest_key")})
-        .where(~is_weekend("in_ts") & F.expr("home_name != work_name"))
+        derive(routed_trips, home_name=station_name("origin_key"), work_name=station_name("dest_key"))
+        .where(f"NOT {is_weekend('in_ts')} AND home_name != work_name")
         .groupBy("card_id", F.to_date("in_ts"))
         .agg(*named(trip="min(struct(in_ts, trip_id, home_name, work_name))"))
         .select("card_id", "trip.*")
@@ -56,7 +56,9 @@ def chain_journeys(trips: DataFrame, taps: DataFrame, transfer_seconds: int = TR
 
     A shared pass may never pause, so a journey's pattern is spelled in pieces that are then joined.
     """
-    metro_legs = trips.selectExpr("card_id", "trip_id AS leg_id", "in_ts AS start_ts", "out_ts AS end_ts", "'M' AS kind")
+    metro_legs = trips.selectExpr(
+        "card_id", "trip_id AS leg_id", "in_ts AS start_ts", "out_ts AS end_ts", "'M' AS kind"
+    )
     bus_legs = (
         filter_mode(taps, BUS)
         .where("card_id IS NOT NULL AND ts IS NOT NULL")
@@ -125,6 +127,8 @@ def new_feeders(taps: Ordered, transfer_seconds: int = TRANSFER_SECONDS) -> Data
 
 def travel_time_shares(trips: DataFrame) -> DataFrame:
     """Per card, its trips and the shares of them in each part of a weekday and at the weekend."""
-    part = first_reason(weekend=is_weekend("in_ts"), **{name: f"hour(in_ts) < {end}" for name, end in DAY_PARTS.items()})
+    part = first_reason(
+        weekend=is_weekend("in_ts"), **{name: f"hour(in_ts) < {end}" for name, end in DAY_PARTS.items()}
+    )
     shares = {share: f"count_if(part = '{share.removesuffix('_share')}') / count(*)" for share in TRAVEL_SHARES}
-    return trips.withColumn("part", part).groupBy("card_id").agg(*named(trips="count(*)", **shares))
+    return derive(trips, part=part).groupBy("card_id").agg(*named(trips="count(*)", **shares))

@@ -1,20 +1,21 @@
 """Looking up each trip's signposted path, and the wait for its first train.
 
-Every lookup has one row per key and is joined on the left, so no trip is multiplied or lost.
+Whatever depends only on the path is worked out once per path. Every lookup has one row per key and
+is joined on the left, so no trip is multiplied or lost.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wayfare.functions.clock import day_class, service_slot
-from wayfare.functions.columns import first_reason, named
+from wayfare.functions.columns import aliased, derive, first_reason, named
 from wayfare.functions.stations import (
     RING_SEAMS,
     UP,
     expected_wait,
+    pad_station_id,
     path_endpoints,
     same_line,
     station_key,
@@ -27,12 +28,14 @@ from wayfare.sources.storage import materialize
 
 TRANSFER_MINUTES = 3
 
+_TRIP_KEYS = {"origin_key": station_key("origin"), "dest_key": station_key("dest")}
+_ROUTE_COLUMNS = (*_TRIP_KEYS, "path_id", "entry_id", "exit_id")
 _ROUTE_FAULTS = {
     "same_key": "origin_key = dest_key",
     "unknown_station": "origin_known IS NULL OR dest_known IS NULL",
     "no_path": "path_id IS NULL",
 }
-_ROUTE_COLUMNS = ["origin_key", "dest_key", "path_id", "entry_id", "exit_id"]
+WAIT_COLUMNS = ("day_class", "service_slot", "direction", "section_code", "headway_minutes", "wait_minutes")
 
 
 @dataclass(frozen=True)
@@ -55,39 +58,36 @@ class Timetable:
 
 def with_known_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the keys of both ends, and `origin_known` and `dest_known`, which are null for unknown keys."""
-    keyed = trips.withColumns({"origin_key": station_key("origin"), "dest_key": station_key("dest")})
+    keyed = trips.selectExpr("*", *aliased(**_TRIP_KEYS))
     known = broadcast_if_small(stations.selectExpr("station_key", "true AS known").distinct())
     for end in ("origin", "dest"):
         keyed = keyed.join(known.toDF(f"{end}_key", f"{end}_known"), f"{end}_key", "left")
     return keyed
 
 
-def with_path(trips: DataFrame, route_map: RouteMap) -> DataFrame:
-    """Add what is known of the path from each trip's origin to its destination; never the way back."""
+def with_path(trips: DataFrame, stations: DataFrame, paths: DataFrame) -> DataFrame:
+    """Add what `paths` says about the way from each trip's origin to its destination; never the way back."""
+    lookup = broadcast_if_small(paths.drop("station_ids"))
+    return with_known_stations(trips, stations).join(lookup, list(_TRIP_KEYS), "left")
+
+
+def _with_endpoints(paths: DataFrame) -> DataFrame:
     entry_id, exit_id = path_endpoints("station_ids")
-    ends = route_map.paths.select(
-        "origin_key",
-        "dest_key",
-        "path_id",
-        *named(entry_id=entry_id, second_id="get(station_ids, 1)", exit_id=exit_id),
-    )
-    keyed = with_known_stations(trips, route_map.stations)
-    return keyed.join(broadcast_if_small(ends), ["origin_key", "dest_key"], "left")
+    return paths.selectExpr("*", *aliased(entry_id=entry_id, exit_id=exit_id))
 
 
 def route_trips(trips: DataFrame, route_map: RouteMap) -> Checked:
     """Trips with their keys, `path_id`, `entry_id` and `exit_id`, and those that have no route."""
-    routed, rejects = check(with_path(trips, route_map), **_ROUTE_FAULTS)
-    return Checked(routed.select(*trips.columns, *_ROUTE_COLUMNS), rejects.select(*trips.columns, "reason"))
+    routed, rejects = check(with_path(trips, route_map.stations, _with_endpoints(route_map.paths)), **_ROUTE_FAULTS)
+    return Checked(routed.selectExpr(*trips.columns, *_ROUTE_COLUMNS), rejects.selectExpr(*trips.columns, "reason"))
 
 
 def route_status(trips: DataFrame, route_map: RouteMap) -> DataFrame:
     """Every trip with the `status` of its routing; only `ok` trips have an entry and exit id."""
-    return with_path(trips, route_map).select(
+    return with_path(trips, route_map.stations, _with_endpoints(route_map.paths)).selectExpr(
         "trip_id",
-        "origin_key",
-        "dest_key",
-        *named(
+        *_TRIP_KEYS,
+        *aliased(
             status=first_reason("ok", **_ROUTE_FAULTS),
             entry_id="IF(status = 'ok', entry_id, NULL)",
             exit_id="IF(status = 'ok', exit_id, NULL)",
@@ -97,46 +97,57 @@ def route_status(trips: DataFrame, route_map: RouteMap) -> DataFrame:
 
 def paths_used_by(trips: DataFrame, paths: DataFrame) -> DataFrame:
     """The paths that at least one of the trips takes, as a stored table."""
-    used = trips.select(*named(origin_key=station_key("origin"), dest_key=station_key("dest"))).distinct()
-    return materialize(paths.join(used, ["origin_key", "dest_key"], "left_semi"))
+    used = trips.selectExpr(*aliased(**_TRIP_KEYS)).distinct()
+    return materialize(paths.join(used, list(_TRIP_KEYS), "left_semi"))
 
 
-def broken_paths(route_map: RouteMap) -> DataFrame:
-    """The `path_id` of every path that passes an id which is not a station."""
-    nodes = route_map.paths.selectExpr("path_id", "explode_outer(station_ids) AS station_id")
-    known = broadcast_if_small(route_map.stations.select("station_id"))
-    return nodes.join(known, "station_id", "left_anti").select("path_id").distinct()
+def with_section(boardings: DataFrame, sections: DataFrame) -> DataFrame:
+    """Add the `section_code` of the platform `boarding_id` and `direction`; later sections overrule earlier ones.
 
-
-def hop_times(stations: DataFrame, run_times: DataFrame) -> DataFrame:
-    """Run times, which are given between names, as `run_minutes` between the ids of each line."""
-    starts = stations.selectExpr("station_id AS from_id", "metro_line", "bare_name AS from_name")
-    ends = stations.selectExpr("station_id AS to_id", "metro_line", "bare_name AS to_name")
-    return (
-        run_times.join(broadcast_if_small(starts), "from_name")
-        .join(broadcast_if_small(ends), ["metro_line", "to_name"])
-        .select("from_id", "to_id", "metro_line", "run_minutes")
-    )
-
-
-def with_section(boardings: DataFrame, stations: DataFrame, sections: DataFrame) -> DataFrame:
-    """Add the `section_code` of the platform `boarding_id` and `direction`.
-
-    Id ranges are resolved once per platform, so trips need only an equality join.
+    A line has a hundred ids, so ranges are spelled out and the lookup is an equality join.
     """
     platforms = (
-        stations.join(sections, "metro_line")
-        .where("int(station_id) BETWEEN id_from AND id_to")
-        .groupBy(*named(boarding_id="station_id"), "direction")
+        sections.selectExpr("*", "explode(sequence(100L * metro_line, 100L * metro_line + 99)) AS id")
+        .where("metro_line BETWEEN 0 AND 99 AND id BETWEEN id_from AND id_to")
+        .groupBy(*named(boarding_id=pad_station_id("string(id)")), "direction")
         .agg(*named(section_code="max_by(section_code, row_no)"))
     )
     return boardings.join(broadcast_if_small(platforms), ["boarding_id", "direction"], "left")
 
 
 def with_headway(boardings: DataFrame, headways: DataFrame) -> DataFrame:
-    """Add the `day_class` and `service_slot` of `in_ts`, and the section's `headway_minutes` then."""
-    timed = boardings.withColumns({"day_class": day_class("in_ts"), "service_slot": service_slot("in_ts")})
-    return timed.join(broadcast_if_small(headways), ["day_class", "service_slot", "section_code"], "left")
+    """Add the `day_class` and `service_slot` of `in_ts`, the section's `headway_minutes` then, and the wait."""
+    return (
+        boardings.selectExpr("*", *aliased(day_class=day_class("in_ts"), service_slot=service_slot("in_ts")))
+        .join(broadcast_if_small(headways), ["day_class", "service_slot", "section_code"], "left")
+        .transform(derive, wait_minutes=expected_wait("coalesce(headway_minutes, 0)"))
+    )
+
+
+def _with_first_platform(route_map: RouteMap, sections: DataFrame) -> DataFrame:
+    """Paths with the `direction` and section in which they start, and any `obstacle` to following them."""
+    known_ids = route_map.stations.selectExpr("collect_list(station_id)").scalar()
+    obstacle = first_reason(
+        same_name=f"{station_name('origin_key')} = {station_name('dest_key')}",
+        short_path="size(station_ids) < 2",
+        unknown_station_on_path="size(array_except(station_ids, known_ids)) > 0",
+        no_section="boarding_id IS NOT NULL AND section_code IS NULL",
+    )
+    direction = travel_direction("entry_id", "second_id", route_map.ring_seams)
+    return (
+        _with_endpoints(route_map.paths)
+        .selectExpr(
+            "*",
+            *aliased(
+                second_id="get(station_ids, 1)",
+                boarding_id=f"IF({same_line('entry_id', 'second_id')}, entry_id, NULL)",
+                direction=f"IF(boarding_id IS NULL, {UP}, {direction})",
+            ),
+        )
+        .transform(with_section, sections)
+        .withColumn("known_ids", known_ids)
+        .selectExpr(*_ROUTE_COLUMNS, "direction", "section_code", f"{obstacle} AS obstacle")
+    )
 
 
 def board_trips(trips: DataFrame, route_map: RouteMap, timetable: Timetable) -> Checked:
@@ -145,27 +156,13 @@ def board_trips(trips: DataFrame, route_map: RouteMap, timetable: Timetable) ->
     A trip that begins by changing lines boards nothing at its first station: it counts as going up
     and does not wait. Trips between two lines of one interchange ride nowhere and are rejected.
     """
-    boards = same_line("entry_id", "second_id")
-    direction = travel_direction("entry_id", "second_id", route_map.ring_seams)
-    broken = broken_paths(route_map).withColumn("is_broken", F.lit(True))
-    boardings = (
-        with_path(trips, route_map)
-        .join(broadcast_if_small(broken), "path_id", "left")
-        .withColumns(
-            {"boarding_id": F.when(boards, F.expr("entry_id")), "direction": F.when(boards, direction).otherwise(UP)}
-        )
-        .transform(with_section, route_map.stations, timetable.sections)
-        .transform(with_headway, timetable.headways)
-        .withColumn("wait_minutes", expected_wait("coalesce(headway_minutes, 0)"))
+    paths = _with_first_platform(route_map, timetable.sections)
+    no_headway = first_reason(no_headway="section_code IS NOT NULL AND headway_minutes IS NULL")
+    judged = derive(
+        with_headway(with_path(trips, route_map.stations, paths), timetable.headways),
+        reason=f"coalesce({first_reason(**_ROUTE_FAULTS)}, obstacle, {no_headway})",
     )
-    boarded, rejects = check(
-        boardings,
-        **_ROUTE_FAULTS,
-        same_name=station_name("origin_key") == station_name("dest_key"),
-        short_path="second_id IS NULL",
-        unknown_station_on_path="is_broken IS NOT NULL",
-        no_section="boarding_id IS NOT NULL AND section_code IS NULL",
-        no_headway="boarding_id IS NOT NULL AND headway_minutes IS NULL",
+    return Checked(
+        judged.where("reason IS NULL").selectExpr(*trips.columns, *_ROUTE_COLUMNS, *WAIT_COLUMNS),
+        judged.where("reason IS NOT NULL").selectExpr(*trips.columns, "reason"),
     )
-    waits = ["day_class", "service_slot", "direction", "section_code", "headway_minutes", "wait_minutes"]
-    return Checked(boarded.select(*trips.columns, *_ROUTE_COLUMNS, *waits), rejects.select(*trips.columns, "reason"))

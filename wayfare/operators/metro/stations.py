@@ -4,11 +4,10 @@ Those tables have at most one row per station and five minutes, so the network a
 limit every window here, whatever the number of riders.
 """
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wayfare.functions.clock import epoch_seconds, hour_start, is_weekend
-from wayfare.functions.columns import named
+from wayfare.functions.columns import aliased, derive, named
 from wayfare.functions.stations import DOWN, UP
 from wayfare.sources.storage import materialize
 
@@ -19,10 +18,10 @@ _SKETCH_BITS = 14
 def peak_hours(throughput: DataFrame) -> DataFrame:
     """Each station's busiest sixty minutes of each day, the earliest if tied, and their share of the day."""
     day = ["station_id", "travel_date"]
-    next_hour = Window.partitionBy(*day).orderBy(epoch_seconds("bucket_ts")).rangeBetween(0, 3599)
+    next_hour = f"OVER (PARTITION BY {', '.join(day)} ORDER BY second RANGE BETWEEN CURRENT ROW AND 3599 FOLLOWING)"
     return (
-        throughput.withColumn("travel_date", F.to_date("bucket_ts"))
-        .withColumns({"hour_entries": F.sum("entries").over(next_hour), "hour_exits": F.sum("exits").over(next_hour)})
+        derive(throughput, travel_date="date(bucket_ts)", second=epoch_seconds("bucket_ts"))
+        .transform(derive, hour_entries=f"sum(entries) {next_hour}", hour_exits=f"sum(exits) {next_hour}")
         .groupBy(*day)
         .agg(
             *named(
@@ -68,10 +67,10 @@ def roll_up_throughput(throughput: DataFrame) -> DataFrame:
         throughput.selectExpr("*", units)
         .groupBy("unit_kind", "unit_id", "bucket_ts")
         .agg(*named(entries="sum(entries)", exits="sum(exits)"))
-        .withColumn("travel_period", F.expr("explode(array(string(date(bucket_ts)), 'all'))"))
+        .transform(derive, travel_period="explode(array(string(date(bucket_ts)), 'all'))")
         .groupBy("unit_kind", "unit_id", "travel_period")
         .agg(*named(entries="sum(entries)", exits="sum(exits)", peak_total="max(entries + exits)"))
-        .withColumn("network_share", F.expr(f"(entries + exits) / {network_total}"))
+        .transform(derive, network_share=f"(entries + exits) / {network_total}")
     )
 
 
@@ -91,20 +90,20 @@ def entry_anomalies(throughput: DataFrame, threshold: float = 3) -> DataFrame:
     every date on which the network had any, so closures are found as well as crowds.
     """
     hourly = materialize(hourly_entries(throughput))
-    dates = hourly.select(*named(travel_date="date(hour_ts)", weekend=is_weekend("hour_ts"))).distinct()
+    dates = hourly.selectExpr(*aliased(travel_date="date(hour_ts)", weekend=is_weekend("hour_ts"))).distinct()
     station_hours = (
         hourly.select("station_id")
         .distinct()
-        .withColumn("weekend", F.expr("explode(array(false, true))"))
+        .transform(derive, weekend="explode(array(false, true))")
         .join(dates, "weekend")
-        .withColumn("hour_of_day", F.expr("explode(sequence(0, 23))"))
-        .withColumn("hour_ts", F.expr("CAST(travel_date AS TIMESTAMP_NTZ) + INTERVAL 1 HOUR * hour_of_day"))
+        .transform(derive, hour_of_day="explode(sequence(0, 23))")
+        .transform(derive, hour_ts="CAST(travel_date AS TIMESTAMP_NTZ) + INTERVAL 1 HOUR * hour_of_day")
     )
     return (
         station_hours.join(hourly, ["station_id", "hour_ts"], "left")
         .fillna({"entries": 0})
-        .withColumn("usual_entries", F.expr("median(entries) OVER (PARTITION BY station_id, weekend, hour_of_day)"))
-        .withColumn("score", F.expr("(entries - usual_entries) / sqrt(usual_entries + 1)"))
+        .transform(derive, usual_entries="median(entries) OVER (PARTITION BY station_id, weekend, hour_of_day)")
+        .transform(derive, score="(entries - usual_entries) / sqrt(usual_entries + 1)")
         .where(f"abs(score) >= {threshold}")
         .select("station_id", "hour_ts", "entries", "usual_entries", "score")
     )
@@ -121,7 +120,7 @@ def sketch_daily_cards(routed_trips: DataFrame) -> DataFrame:
 def estimate_station_cards(sketches: DataFrame) -> DataFrame:
     """Distinct cards per station on each date and in the seven days up to it, from daily sketches alone."""
     return (
-        sketches.withColumn("days_later", F.expr("explode(sequence(0, 6))"))
+        derive(sketches, days_later="explode(sequence(0, 6))")
         .groupBy("station_id", *named(travel_date="date_add(travel_date, days_later)"))
         .agg(
             *named(

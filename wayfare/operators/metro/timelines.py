@@ -4,23 +4,23 @@ The only thing about a ride that depends on the trip is the wait for its first t
 is timed once, as fixed minutes plus a number of such waits, and trips are joined to that.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wayfare.functions.clock import (
     BUCKET_MINUTES,
     BUCKET_SECONDS,
     add_minutes,
+    format_ts,
     parse_ts,
     period_no,
     period_start,
     time_bucket,
 )
-from wayfare.functions.columns import named
+from wayfare.functions.columns import aliased, derive, named
 from wayfare.functions.stations import UP, same_line, travel_direction
 from wayfare.functions.text import differs_from
 from wayfare.operators.checked import Checked, check
-from wayfare.operators.metro.routes import RouteMap, hop_times
+from wayfare.operators.metro.routes import RouteMap
 from wayfare.operators.sizing import broadcast_if_small
 
 # A rider's state is the direction (0 up, 1 down), plus this while waiting for the first train.
@@ -33,9 +33,20 @@ _BETWEEN_POINTS = "->(?![^,]*+,[0-3](?:->|$))"
 # An allowance for how much larger all points of all paths are than the compressed path file.
 _TIMED_PATH_GROWTH = 200
 
+_ALONG_PATH = "OVER (PARTITION BY path_id ORDER BY pos ROWS UNBOUNDED PRECEDING)"
 
-def _along_path() -> WindowSpec:
-    return Window.partitionBy("path_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+def with_station(nodes: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add the `station_key` of each node, and the bare names `from_name` and `to_name` of the step to it."""
+    names = broadcast_if_small(stations.selectExpr("station_id", "station_key", "bare_name"))
+    arrived = nodes.join(names.toDF("station_id", "station_key", "to_name"), "station_id", "left")
+    return arrived.join(names.toDF("previous_id", "previous_key", "from_name"), "previous_id", "left")
+
+
+def with_run_time(nodes: DataFrame, run_times: DataFrame) -> DataFrame:
+    """Add the `run_minutes` between the two names, whatever the line; 0 where the file has none."""
+    joined = nodes.join(broadcast_if_small(run_times), ["from_name", "to_name"], "left")
+    return derive(joined, run_minutes="nvl(run_minutes, 0)")
 
 
 def path_nodes(route_map: RouteMap, run_times: DataFrame) -> DataFrame:
@@ -43,53 +54,45 @@ def path_nodes(route_map: RouteMap, run_times: DataFrame) -> DataFrame:
 
     `by_train` says that the station is reached along a line, and `starts_leg` that a ride begins there.
     """
-    hops = hop_times(route_map.stations, run_times).selectExpr(
-        "from_id AS previous_id", "to_id AS station_id", "run_minutes"
-    )
+    # Paths are few bytes but many nodes, so their number of partitions is not left to their size.
+    spread = route_map.paths.repartition(route_map.paths.sparkSession.sparkContext.defaultParallelism, "path_id")
     return (
-        route_map.paths.repartition(route_map.paths.sparkSession.sparkContext.defaultParallelism, "path_id")
-        .selectExpr("path_id", "station_ids", "posexplode_outer(station_ids) AS (pos, station_id)")
-        .select(
-            "path_id",
-            "pos",
-            "station_id",
-            *named(
+        spread.selectExpr("path_id", "station_ids", "posexplode_outer(station_ids) AS (pos, station_id)")
+        .selectExpr(
+            "* EXCEPT (station_ids)",
+            *aliased(
                 previous_id="get(station_ids, pos - 1)",
                 next_id="get(station_ids, pos + 1)",
                 by_train=same_line("previous_id", "station_id"),
-                starts_leg=F.expr("NOT by_train") & same_line("station_id", "next_id"),
+                starts_leg=f"NOT by_train AND {same_line('station_id', 'next_id')}",
             ),
         )
-        .join(broadcast_if_small(route_map.stations.select("station_id", "station_key")), "station_id", "left")
-        .join(broadcast_if_small(hops), ["previous_id", "station_id"], "left")
+        .transform(with_station, route_map.stations)
+        .transform(with_run_time, run_times)
+        .drop("previous_key", "from_name", "to_name")
     )
 
 
 def with_direction(nodes: DataFrame, route_map: RouteMap) -> DataFrame:
     """Add `direction`, which is set where a leg starts and holds until the next; before the first it is up."""
-    at_start = F.when(F.expr("starts_leg"), travel_direction("station_id", "next_id", route_map.ring_seams))
-    return nodes.withColumn("direction", F.coalesce(F.last(at_start, True).over(_along_path()), F.lit(UP)))
+    onward = travel_direction("station_id", "next_id", route_map.ring_seams)
+    return derive(
+        nodes, direction=f"last(CASE WHEN starts_leg THEN {onward} WHEN pos = 0 THEN {UP} END, true) {_ALONG_PATH}"
+    )
 
 
 def with_elapsed_time(nodes: DataFrame, transfer_minutes: int) -> DataFrame:
     """Add the time to each node from the one before (`step_*`) and from the gate (`elapsed_*`).
 
-    Each is `*_fixed` minutes plus `*_waits` times the trip's wait. A ride without a known run time
-    takes none, and a change of lines that starts no leg takes as long as the step before it.
+    Each is `*_fixed` minutes plus `*_waits` times the trip's wait. A change of lines that starts
+    no leg takes as long as the step before it.
     """
-    fixed = f"CASE WHEN pos = 0 THEN 0 WHEN by_train THEN nvl(run_minutes, 0) WHEN starts_leg THEN {transfer_minutes} END"
+    fixed = f"CASE WHEN pos = 0 THEN 0 WHEN by_train THEN run_minutes WHEN starts_leg THEN {transfer_minutes} END"
     waits = "CASE WHEN pos = 0 THEN 1 WHEN by_train OR starts_leg THEN 0 END"
-    return nodes.withColumns(
-        {
-            "step_fixed": F.last(F.expr(fixed), True).over(_along_path()),
-            "step_waits": F.last(F.expr(waits), True).over(_along_path()),
-        }
-    ).withColumns(
-        {
-            "elapsed_fixed": F.sum("step_fixed").over(_along_path()),
-            "elapsed_waits": F.sum("step_waits").over(_along_path()),
-        }
+    steps = derive(
+        nodes, step_fixed=f"last({fixed}, true) {_ALONG_PATH}", step_waits=f"last({waits}, true) {_ALONG_PATH}"
     )
+    return derive(steps, elapsed_fixed=f"sum(step_fixed) {_ALONG_PATH}", elapsed_waits=f"sum(step_waits) {_ALONG_PATH}")
 
 
 def time_paths(route_map: RouteMap, run_times: DataFrame) -> DataFrame:
@@ -113,11 +116,10 @@ def station_passes(boardings: DataFrame, timed_paths: DataFrame) -> DataFrame:
     return (
         boardings.drop("direction")
         .join(timed_paths, "path_id")
-        .withColumns(
-            {
-                "step_minutes": F.expr("step_fixed + step_waits * wait_minutes"),
-                "pass_ts": add_minutes("in_ts", "elapsed_fixed + elapsed_waits * wait_minutes"),
-            }
+        .transform(
+            derive,
+            step_minutes="step_fixed + step_waits * wait_minutes",
+            pass_ts=add_minutes("in_ts", "elapsed_fixed + elapsed_waits * wait_minutes"),
         )
     )
 
@@ -131,13 +133,12 @@ def expand_trips(boardings: DataFrame, timed_paths: DataFrame) -> DataFrame:
     buckets = {"pass_no": period_no("pass_ts", BUCKET_SECONDS), "gate_no": period_no("in_ts", BUCKET_SECONDS)}
     return (
         station_passes(boardings, timed_paths)
-        .withColumns(buckets)
-        .withColumn("bucket_no", F.expr("explode_outer(sequence(IF(pos = 0, gate_no, pass_no), pass_no))"))
-        .withColumns(
-            {
-                "bucket_ts": period_start("bucket_no", BUCKET_SECONDS),
-                "rider_state": F.expr(f"direction + IF(bucket_no < pass_no, {WAITING}, 0)"),
-            }
+        .transform(derive, **buckets)
+        .transform(derive, bucket_no="explode_outer(sequence(IF(pos = 0, gate_no, pass_no), pass_no))")
+        .transform(
+            derive,
+            bucket_ts=period_start("bucket_no", BUCKET_SECONDS),
+            rider_state=f"direction + IF(bucket_no < pass_no, {WAITING}, 0)",
         )
         .drop(*buckets, "bucket_no")
     )
@@ -152,8 +153,8 @@ def collect_timelines(boardings: DataFrame, timed_paths: DataFrame) -> DataFrame
     stops = timed_paths.groupBy("path_id").agg(*named(stops=f"sort_array(collect_list({stop}))"))
 
     def point(buckets_later: str, place: str, state: str) -> str:
-        time = f"string(gate_bucket + INTERVAL {BUCKET_MINUTES} MINUTE * ({buckets_later}))"
-        return f"concat(replace({time}, ' ', ','), ',', {place}, ',', {state})"
+        time = format_ts(f"gate_bucket + INTERVAL {BUCKET_MINUTES} MINUTE * ({buckets_later})", separator=",")
+        return f"concat({time}, ',', {place}, ',', {state})"
 
     def buckets_after(minutes: str) -> str:
         return f"int((into_bucket + {minutes}) div {BUCKET_MINUTES})"
@@ -162,9 +163,9 @@ def collect_timelines(boardings: DataFrame, timed_paths: DataFrame) -> DataFrame
     riding = point(buckets_after("s.elapsed_fixed + s.elapsed_waits * wait_minutes"), "s.place", "s.direction")
     return (
         boardings.join(broadcast_if_small(stops, _TIMED_PATH_GROWTH), "path_id")
-        .select(
+        .selectExpr(
             "*",
-            *named(
+            *aliased(
                 gate_bucket=time_bucket("in_ts"),
                 into_bucket=f"minute(in_ts) % {BUCKET_MINUTES}",
                 waits=buckets_after("wait_minutes"),
@@ -187,7 +188,7 @@ def explode_timelines(timelines: DataFrame) -> Checked:
         "trip_id", "card_id", f"posexplode_outer(split(timeline, '{_BETWEEN_POINTS}')) AS (place, point)"
     ).selectExpr("trip_id", "place + 1 AS point_no", "card_id", "point")
     readable, rejects = check(
-        points.withColumn("bucket_ts", parse_ts("replace(substring(point, 1, 19), ',', ' ')")),
+        derive(points, bucket_ts=parse_ts("replace(substring(point, 1, 19), ',', ' ')")),
         bad_fields=differs_from("point", "[^,]{10},[^,]{8},[0-9]{4},[^,]+,[0-3]"),
         bad_time="bucket_ts IS NULL",
     )

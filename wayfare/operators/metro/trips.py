@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.functions.columns import first_reason, named
+from wayfare.functions.columns import aliased, first_reason, named
 from wayfare.functions.stations import station_key
 from wayfare.operators.checked import Checked, check
 from wayfare.operators.ordered import TIME_ORDER, Ordered, following, in_order, latest_before, previous
@@ -22,7 +22,7 @@ TRIP_SCHEMA = "trip_id bigint, card_id string, in_ts timestamp_ntz, out_ts times
 
 def filter_mode(taps: DataFrame, mode: str = METRO) -> DataFrame:
     """The taps of one mode of travel."""
-    return taps.where(F.col("travel_mode") == mode)
+    return taps.where(F.expr("travel_mode") == mode)
 
 
 def validate_taps(taps: DataFrame) -> Checked:
@@ -89,8 +89,8 @@ def audit_pairing(taps: DataFrame) -> DataFrame:
         replaced_entry="fare_after = 0",
     )
     return (
-        neighbours.rows.select("station", *named(outcome=outcome))
-        .unionByName(unused.select("station", *named(outcome="reason")))
+        neighbours.rows.selectExpr("station", *aliased(outcome=outcome))
+        .unionByName(unused.selectExpr("station", *aliased(outcome="reason")))
         .groupBy(*named(station_key=station_key("station")), "outcome")
         .agg(*named(taps="count(*)"))
     )

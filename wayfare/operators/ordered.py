@@ -17,10 +17,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfare.functions.columns import named
+from wayfare.functions.columns import aliased, named
 from wayfare.operators.sizing import broadcast_if_few, source_bytes
 from wayfare.session import shuffle_partitions
 from wayfare.sources.storage import materialize
@@ -127,9 +127,9 @@ class Ordered:
         """The rows with all columns added so far."""
         return self.frame.drop(_SLICE) if self.hot_slices else self.frame
 
-    def derive(self, **expressions: str | Column) -> "Ordered":
+    def derive(self, **expressions: str) -> "Ordered":
         """Add columns computed from each row alone; later ones may use earlier ones."""
-        return replace(self, frame=self.frame.select("*", *named(**expressions)))
+        return replace(self, frame=self.frame.selectExpr("*", *aliased(**expressions)))
 
     def where(self, condition: str) -> "Ordered":
         """Keep some rows; later scans do not see the others."""
@@ -171,7 +171,7 @@ class Ordered:
             f"_carry_{name}": f"{scan.function.format(name)} OVER ({window} {scan.carry_frame})"
             for name, scan in scans.items()
         }
-        return materialize(summaries.select(*self.keys, _SLICE, "_head", "_tail", *named(**carried)))
+        return materialize(summaries.selectExpr(*self.keys, _SLICE, "_head", "_tail", *aliased(**carried)))
 
 
 def in_order(

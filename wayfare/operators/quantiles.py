@@ -3,13 +3,13 @@
 Rows are first counted per group and value, which spreads a hot group over the cluster. Only that
 histogram is ranked, and `median` or `quantile` then picks from it inside an ordinary `groupBy`:
 
-    duration_histogram(links, ["line_id"], "link_seconds").groupBy("line_id").agg(median("link_seconds"))
+    histogram = duration_histogram(links, ["line_id"], "link_seconds")
+    histogram.groupBy("line_id").agg(*named(usual_seconds=median("link_seconds")))
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wayfare.functions.columns import named
 from wayfare.operators.ordered import Ordered, in_order, key_total, running_sum
@@ -42,18 +42,18 @@ def rank_frequencies(counts: DataFrame, keys: Sequence[str], value: str) -> Data
     return _ranked(in_order(counts, keys, [value], costly=True))
 
 
-def median(value: str) -> Column:
+def median(value: str) -> str:
     """The exact median from a ranked histogram; of an even count, the mean of the middle two."""
     lower = f"min(IF(2 * cumulative >= group_size, {value}, NULL))"
     upper = f"min(IF(2 * cumulative > group_size, {value}, NULL))"
-    return F.expr(f"({lower} + {upper}) / 2")
+    return f"(({lower} + {upper}) / 2)"
 
 
-def quantile(value: str, percent: int) -> Column:
+def quantile(value: str, percent: int) -> str:
     """The smallest value in a ranked histogram that at least `percent` of the rows do not exceed."""
-    return F.expr(f"min(IF(100 * cumulative >= {percent} * group_size, {value}, NULL))")
+    return f"min(IF(100 * cumulative >= {percent} * group_size, {value}, NULL))"
 
 
-def mean(value: str) -> Column:
+def mean(value: str) -> str:
     """The mean of the rows that a histogram counts."""
-    return F.expr(f"try_divide(sum(double({value}) * frequency), sum(frequency))")
+    return f"try_divide(sum(double({value}) * frequency), sum(frequency))"

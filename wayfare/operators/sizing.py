@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 256 * 2**20
 BROADCAST_ROWS = 500_000
+TINY_BYTES = 256 * 2**10
 
 # An allowance for how much larger parsed rows are in memory than their compressed files.
 PARSED_GROWTH = 32
@@ -16,7 +17,7 @@ PARSED_GROWTH = 32
 
 def source_bytes(frame: DataFrame) -> int:
     """The size of everything that a frame reads, from the file listings; huge if it is unknown."""
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sources = frame._jdf.logicalPlan().collectLeaves()
     return sum(int(str(sources.apply(i).computeStats().sizeInBytes())) for i in range(sources.size()))
 
 
@@ -28,3 +29,8 @@ def broadcast_if_small(lookup: DataFrame, growth: int = PARSED_GROWTH) -> DataFr
 def broadcast_if_few(lookup: DataFrame, rows: int) -> DataFrame:
     """Hint a table of narrow rows for broadcast if their known number is small."""
     return F.broadcast(lookup) if rows <= BROADCAST_ROWS else lookup
+
+
+def unsplit_if_tiny(frame: DataFrame) -> DataFrame:
+    """Tell Spark that a file of a few kilobytes is one partition, so that grouping it needs no shuffle."""
+    return frame.coalesce(1) if source_bytes(frame) <= TINY_BYTES else frame

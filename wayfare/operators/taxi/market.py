@@ -1,10 +1,9 @@
 """Taxi supply and demand on the grid."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wayfare.functions.clock import BUCKET_SECONDS, day_class, epoch_seconds, hour_start, period_start
-from wayfare.functions.columns import named
+from wayfare.functions.columns import aliased, derive, named
 from wayfare.operators.quantiles import duration_histogram, median
 from wayfare.operators.taxi.pings import CELL, SILENCE_SECONDS
 
@@ -22,11 +21,11 @@ def taxis_at_marks(usable_pings: DataFrame) -> DataFrame:
     next_mark = "lead(first_mark) OVER (PARTITION BY taxi_id ORDER BY first_mark)"
     last_mark = f"least({next_mark} - 1, floor((ping.second + {SILENCE_SECONDS - 1}) / {BUCKET_SECONDS}))"
     return (
-        usable_pings.withColumn("second", epoch_seconds("ts"))
+        derive(usable_pings, second=epoch_seconds("ts"))
         .groupBy("taxi_id", *named(first_mark=f"ceil(second / {BUCKET_SECONDS})"))
         .agg(*named(ping="max(struct(second, seq, free_flag, cell_x, cell_y))"))
         .selectExpr("ping.*", "first_mark", f"{last_mark} AS last_mark")
-        .withColumn("mark", F.expr("explode_outer(sequence(first_mark, last_mark))"))
+        .transform(derive, mark="explode_outer(sequence(first_mark, last_mark))")
         .groupBy(*named(mark_ts=period_start("mark", BUCKET_SECONDS)), *CELL)
         .agg(*named(taxis="count(*)", free_taxis="count_if(free_flag = 1)", occupied_taxis="count_if(free_flag = 0)"))
     )
@@ -41,25 +40,25 @@ def supply_gaps(segments: DataFrame) -> DataFrame:
     scarcity = "PARTITION BY hour_ts ORDER BY pressure DESC, pickups DESC, cell_x, cell_y"
     return (
         visits.selectExpr("*", f"stack(9, {around}) AS (east, north)")
-        .withColumn("pickups", F.expr("IF(east = 0 AND north = 0, pickups, 0)"))
+        .transform(derive, pickups="IF(east = 0 AND north = 0, pickups, 0)")
         .where("was_vacant OR pickups > 0")
         .groupBy("hour_ts", *named(cell_x="cell_x + east", cell_y="cell_y + north"))
         .agg(*named(pickups="sum(pickups)", vacant_taxis="count(DISTINCT IF(was_vacant, taxi_id, NULL))"))
         .where("pickups > 0")
-        .withColumn("pressure", F.expr("pickups / greatest(vacant_taxis, 1)"))
-        .withColumn("gap_rank", F.expr(f"row_number() OVER ({scarcity})"))
+        .transform(derive, pressure="pickups / greatest(vacant_taxis, 1)")
+        .transform(derive, gap_rank=f"row_number() OVER ({scarcity})")
     )
 
 
 def ride_flows(rides: DataFrame) -> DataFrame:
     """Rides between cells by kind of day, with their duration, distance and share of their pickup cell."""
     keys = [*CELL_PAIR, "day_class"]
-    classed = rides.withColumn("day_class", day_class("pickup_ts"))
+    classed = derive(rides, day_class=day_class("pickup_ts"))
     return (
         duration_histogram(classed, keys, "ride_seconds", km="sum(ride_km)")
         .groupBy(*keys)
         .agg(*named(rides="sum(frequency)", median_seconds=median("ride_seconds"), mean_km="sum(km) / sum(frequency)"))
-        .withColumn("origin_share", F.expr("rides / sum(rides) OVER (PARTITION BY from_x, from_y, day_class)"))
+        .transform(derive, origin_share="rides / sum(rides) OVER (PARTITION BY from_x, from_y, day_class)")
     )
 
 
@@ -84,8 +83,8 @@ def estimate_heavy_flows(rides: DataFrame, min_share: float = 0.005) -> DataFram
     return (
         sketched.selectExpr("inline(pairs) AS (pair, approx_rides)", "all_rides")
         .where(f"approx_rides >= {min_share - slack} * all_rides")
-        .select(
-            *named(**{name: f"int(split_part(pair, ',', {place}))" for place, name in enumerate(CELL_PAIR, 1)}),
+        .selectExpr(
+            *aliased(**{name: f"int(split_part(pair, ',', {place}))" for place, name in enumerate(CELL_PAIR, 1)}),
             "approx_rides",
             "all_rides",
         )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.clock import epoch_seconds
-from wayfare.functions.columns import named
+from wayfare.functions.columns import aliased, derive, named
 from wayfare.functions.geo import globe_position, great_circle_km
 from wayfare.sources.storage import materialize
 
@@ -26,12 +26,12 @@ _SLACK_KM = 1e-9
 
 
 def _located(points: DataFrame) -> DataFrame:
-    return points.select("*", *named(second=epoch_seconds("ts"), **globe_position("lon", "lat"))).drop("ts")
+    return points.selectExpr("*", *aliased(second=epoch_seconds("ts"), **globe_position("lon", "lat"))).drop("ts")
 
 
 def _binned(points: DataFrame, radius_km: float, max_age: int) -> DataFrame:
     cubes = {f"cube_{axis}": f"floor({axis} / {2 * radius_km}D)" for axis in _AXES}
-    return points.select("*", *named(period=f"floor(second / {max_age + 1})", **cubes))
+    return points.selectExpr("*", *aliased(period=f"floor(second / {max_age + 1})", **cubes))
 
 
 def _searched_bins(pickups: DataFrame, radius_km: float, max_age: int) -> DataFrame:
@@ -61,22 +61,22 @@ def _possible_winners(vacant: DataFrame) -> DataFrame:
     return (
         vacant.groupBy("lon", "lat", "ts", "taxi_id")
         .agg(*named(seq="max(seq)"))
-        .withColumn("place", F.expr("row_number() OVER (PARTITION BY lon, lat, ts ORDER BY seq DESC)"))
+        .transform(derive, place="row_number() OVER (PARTITION BY lon, lat, ts ORDER BY seq DESC)")
         .where("place <= 2")
         .drop("place")
     )
 
 
 def _nearest_within(pickups: DataFrame, vacant: DataFrame, radius_km: float, max_age: int) -> DataFrame:
-    searching = _searched_bins(pickups, radius_km, max_age).select(
-        "ride_id", *_BIN, *named(**{f"pickup_{name}": name for name in pickups.columns if name != "ride_id"})
+    searching = _searched_bins(pickups, radius_km, max_age).selectExpr(
+        "ride_id", *_BIN, *aliased(**{f"pickup_{name}": name for name in pickups.columns if name != "ride_id"})
     )
     squared_chord = " + ".join(f"({axis} - pickup_{axis}) * ({axis} - pickup_{axis})" for axis in _AXES)
     return (
         searching.join(_binned(vacant, radius_km, max_age), _BIN)
         .where(f"pickup_second - second BETWEEN 0 AND {max_age}")
         .where(f"{squared_chord} <= {(radius_km + _SLACK_KM) ** 2}D AND taxi_id != pickup_taxi_id")
-        .withColumn("km", great_circle_km("pickup_lon", "pickup_lat", "lon", "lat"))
+        .transform(derive, km=great_circle_km("pickup_lon", "pickup_lat", "lon", "lat"))
         .groupBy("ride_id")
         .agg(*named(best="min(struct(km, pickup_second - second AS age, ~seq AS earliness, taxi_id))"))
         .where(f"best.km <= {radius_km}D")

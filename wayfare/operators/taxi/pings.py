@@ -1,9 +1,8 @@
 """Validating GPS pings and placing them on the grid. `free_flag` is 1 when vacant and 0 when occupied."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wayfare.functions.columns import named
+from wayfare.functions.columns import derive, named
 from wayfare.functions.geo import ORIGIN_LAT, ORIGIN_LON, grid_cell
 from wayfare.operators.checked import Checked, check
 from wayfare.operators.ordered import in_order, row_number
@@ -34,12 +33,8 @@ def validate_pings(pings: DataFrame) -> Checked:
     A missing `free_flag` is read as occupied.
     """
     usable, rejects = check(pings, **_UNTRACEABLE, **_UNPLACEABLE)
-    placed = usable.drop("heading").withColumns(
-        {
-            "free_flag": F.expr("nvl(free_flag, 0)"),
-            "cell_x": grid_cell("lon", ORIGIN_LON),
-            "cell_y": grid_cell("lat", ORIGIN_LAT),
-        }
+    placed = usable.drop("heading").transform(
+        derive, free_flag="nvl(free_flag, 0)", cell_x=grid_cell("lon", ORIGIN_LON), cell_y=grid_cell("lat", ORIGIN_LAT)
     )
     return Checked(placed, rejects)
 

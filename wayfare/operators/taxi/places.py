@@ -1,9 +1,9 @@
 """What rides say about places: hot spots, important cells, and regions that keep to themselves."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wayfare.functions.columns import named
+from wayfare.functions.columns import derive, named
+from wayfare.functions.geo import cell_id, cell_of_id
 from wayfare.operators.graph.communities import find_communities
 from wayfare.operators.graph.components import with_lattice_components
 from wayfare.operators.graph.pagerank import pagerank
@@ -22,7 +22,9 @@ def hotspot_zones(rides: DataFrame, squares_per_degree: int = 500) -> DataFrame:
     )
     pickups, used_squares = squares.selectExpr("nvl(sum(pickups), 0)", "greatest(count(*), 1)").first()
     east = 360 * squares_per_degree
-    dense = squares.where(f"pickups > {pickups // used_squares}").withColumn("node", F.expr(f"square_x * {east}L + square_y"))
+    dense = squares.where(f"pickups > {pickups // used_squares}").transform(
+        derive, node=f"square_x * {east}L + square_y"
+    )
     members = with_lattice_components(dense, [1, east - 1, east, east + 1])
     zones = members.groupBy("component").agg(
         *named(
@@ -36,8 +38,12 @@ def hotspot_zones(rides: DataFrame, squares_per_degree: int = 500) -> DataFrame:
 
 
 def _rides_between_cells(rides: DataFrame) -> DataFrame:
-    cells = {"src": "struct(from_x AS cell_x, from_y AS cell_y)", "dst": "struct(to_x AS cell_x, to_y AS cell_y)"}
-    return materialize(rides.groupBy(*named(**cells)).agg(*named(weight="count(*)")))
+    cells = named(src=cell_id("from_x", "from_y"), dst=cell_id("to_x", "to_y"))
+    return materialize(rides.groupBy(*cells).agg(*named(weight="count(*)")))
+
+
+def _as_cell(node: str, name: str) -> list[str]:
+    return [f"{index} AS {name}_{axis}" for index, axis in zip(cell_of_id(node), "xy")]
 
 
 def rank_cells(rides: DataFrame) -> DataFrame:
@@ -48,7 +54,7 @@ def rank_cells(rides: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(*named(rides_out="sum(leaving)", rides_in="sum(arriving)"))
     )
-    return traffic.join(pagerank(edges), "node").select("node.*", "rides_out", "rides_in", "score")
+    return traffic.join(pagerank(edges), "node").selectExpr(*_as_cell("node", "cell"), "rides_out", "rides_in", "score")
 
 
 def divide_into_regions(rides: DataFrame, resolution: float = 1.0) -> DataFrame:
@@ -56,9 +62,11 @@ def divide_into_regions(rides: DataFrame, resolution: float = 1.0) -> DataFrame:
 
     `ride_ends` counts the cell's pickups and drop-offs, and `inside_share` is the share of them
     whose other end lies in the region; `region_inside_share` is the same for the whole region.
+    Regions keep more of their rides than chance would, but a suburb may still send over half of
+    its own to the centre: demanding a majority of each region merges such a city into one.
     """
     edges = _rides_between_cells(rides)
-    communities = find_communities(edges.where("src != dst"), resolution)
+    communities = materialize(find_communities(edges.where("src != dst"), resolution))
     cells = materialize(
         edges.selectExpr("stack(2, src, dst, dst, src) AS (node, other)", "weight")
         .join(communities, "node", "left")
@@ -74,9 +82,8 @@ def divide_into_regions(rides: DataFrame, resolution: float = 1.0) -> DataFrame:
         )
     )
     return cells.join(regions, "region").selectExpr(
-        "node.*",
-        "hub.cell_x AS region_x",
-        "hub.cell_y AS region_y",
+        *_as_cell("node", "cell"),
+        *_as_cell("hub", "region"),
         "ride_ends",
         "inside / ride_ends AS inside_share",
         "region_cells",

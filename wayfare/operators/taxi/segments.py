@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.clock import BUCKET_MINUTES, time_bucket
-from wayfare.functions.columns import named
+from wayfare.functions.columns import aliased, derive, named
 from wayfare.functions.geo import ORIGIN_LAT, ORIGIN_LON, cell_centre, move_direction
 from wayfare.operators.ordered import TIME_ORDER, Ordered, first, following, in_order, latest, previous, running_sum
 from wayfare.operators.taxi.pings import CELL, MAX_SPEED, SILENCE_SECONDS, STANDING_SPEED
@@ -89,7 +89,9 @@ def mark_transitions(track: Ordered) -> Ordered:
     )
 
 
-def flag_pings(usable_pings: DataFrame, rules: TrackRules = DEFAULT_RULES, order: Sequence[str] = TIME_ORDER) -> Ordered:
+def flag_pings(
+    usable_pings: DataFrame, rules: TrackRules = DEFAULT_RULES, order: Sequence[str] = TIME_ORDER
+) -> Ordered:
     """Every track with its silences, parking, pickups and drop-offs marked, from one shuffle and sort."""
     return mark_transitions(mark_idle(mark_gaps(in_order(usable_pings, ["taxi_id"], order), rules), rules))
 
@@ -139,16 +141,16 @@ _SEGMENT_MEASURES = {
 
 
 def _closed_segments(measured: DataFrame, *more_columns: str) -> DataFrame:
-    return measured.where("segment_id IS NOT NULL").select(
+    return measured.where("segment_id IS NOT NULL").selectExpr(
         "segment_id",
         "taxi_id",
-        *named(bucket_ts=time_bucket("end_ts")),
+        *aliased(bucket_ts=time_bucket("end_ts")),
         "free_flag",
         "pickup",
         "dropoff",
         *CELL,
-        *named(
-            move_dir=F.when(F.expr("rolls_over"), ROLLOVER).otherwise(move_direction("east", "north")),
+        *aliased(
+            move_dir=f"IF(rolls_over, {ROLLOVER}, {move_direction('east', 'north')})",
             speed="try_divide(speed_sum, samples)",
         ),
         *more_columns,
@@ -170,8 +172,9 @@ def segments_and_states(
 ) -> tuple[DataFrame, DataFrame]:
     """The segments with the `day` on which they closed, and each taxi's state at the end of each `day`.
 
-    Pings come with their `day`. A state is the day's last ping with its `carried` struct, from which the track can be resumed.
-    Segments also keep the closing ping's columns of `order` that lie between `ts` and `seq`.
+    Pings come with their `day`. A state is the day's last ping with its `carried` struct, from
+    which the track can be resumed. Segments also keep the closing ping's columns of `order` that
+    lie between `ts` and `seq`.
     """
     tiebreakers = [name for name in order if name not in TIME_ORDER]
     ping = [*order, "free_flag", "speed", *CELL]
@@ -206,7 +209,7 @@ def segments_and_states(
 
 def with_cell_centres(cells: DataFrame) -> DataFrame:
     """Add `cell_lon` and `cell_lat`, by which cells are published."""
-    return cells.withColumns({"cell_lon": cell_centre("cell_x", ORIGIN_LON), "cell_lat": cell_centre("cell_y", ORIGIN_LAT)})
+    return derive(cells, cell_lon=cell_centre("cell_x", ORIGIN_LON), cell_lat=cell_centre("cell_y", ORIGIN_LAT))
 
 
 def cell_stats(segments: DataFrame) -> DataFrame:

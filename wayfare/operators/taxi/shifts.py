@@ -4,11 +4,10 @@ A shift is a stretch of a track without a long silence. A step leads from a ping
 in its shift; it is a jump if no taxi could have driven it.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wayfare.functions.clock import period_no
-from wayfare.functions.columns import named
+from wayfare.functions.columns import derive, named
 from wayfare.functions.geo import great_circle_km
 from wayfare.operators.ordered import Ordered, following, in_order, latest, previous
 from wayfare.operators.quantiles import duration_histogram, median
@@ -23,7 +22,7 @@ def _too_fast(km: str, seconds: str) -> str:
     return f"{km} * 3600 / greatest({seconds}, 1) > {MAX_SPEED}"
 
 
-def _km_between(one: str, other: str) -> Column:
+def _km_between(one: str, other: str) -> str:
     return great_circle_km(f"{one}lon", f"{one}lat", f"{other}lon", f"{other}lat")
 
 
@@ -44,7 +43,7 @@ def with_steps(usable_pings: DataFrame) -> Ordered:
             opens_shift=f"(gap_seconds < {SILENCE_SECONDS}) IS NOT TRUE",
             ends_shift=f"(bigint(next_ts - ts) < {SILENCE_SECONDS}) IS NOT TRUE",
             step_seconds="IF(opens_shift, NULL, gap_seconds)",
-            step_km=F.when(F.expr("NOT opens_shift"), _km_between("previous_", "")),
+            step_km=f"IF(opens_shift, NULL, {_km_between('previous_', '')})",
             is_jump=_too_fast("step_km", "step_seconds"),
             driven_km="IF(NOT is_jump, step_km, 0)",
         )
@@ -69,7 +68,7 @@ def split_shifts(usable_pings: DataFrame) -> DataFrame:
                 vacant_km=f"sum(IF({occupied}, 0, driven_km))",
             )
         )
-        .withColumn("utilisation", F.expr("try_divide(occupied_seconds, occupied_seconds + vacant_seconds)"))
+        .transform(derive, utilisation="try_divide(occupied_seconds, occupied_seconds + vacant_seconds)")
     )
 
 
@@ -186,7 +185,9 @@ def session_pieces(traceable: DataFrame) -> DataFrame:
     """Sum up a taxi's pings per period too short to hold a silence; each sum lies within one session."""
     return (
         traceable.groupBy("taxi_id", *named(period=period_no("ts", SILENCE_SECONDS)))
-        .agg(*named(start_ts="min(ts)", end_ts="max(ts)", pings="count(*)", unusable_pings=f"count_if({IS_UNPLACEABLE})"))
+        .agg(
+            *named(start_ts="min(ts)", end_ts="max(ts)", pings="count(*)", unusable_pings=f"count_if({IS_UNPLACEABLE})")
+        )
         .drop("period")
     )
 
@@ -199,8 +200,8 @@ def join_sessions(pieces: DataFrame) -> DataFrame:
     in_time = "PARTITION BY taxi_id ORDER BY start_ts"
     heard_until = f"max(end_ts) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        pieces.withColumn("continues", F.expr(f"bigint(start_ts - {heard_until}) < {SILENCE_SECONDS}"))
-        .withColumn("session_start", F.expr(f"max(IF(continues, NULL, start_ts)) OVER ({in_time})"))
+        derive(pieces, continues=f"bigint(start_ts - {heard_until}) < {SILENCE_SECONDS}")
+        .transform(derive, session_start=f"max(IF(continues, NULL, start_ts)) OVER ({in_time})")
         .groupBy("taxi_id", *named(start_ts="session_start"))
         .agg(*named(end_ts="max(end_ts)", pings="sum(pings)", unusable_pings="sum(unusable_pings)"))
     )

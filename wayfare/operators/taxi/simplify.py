@@ -110,7 +110,9 @@ def simplify_tracks(usable_pings: DataFrame, tolerance_metres: float = 50) -> Da
     pings = (
         with_steps(usable_pings)
         .scan(shift_id=SHIFT_ID, point_no=row_number())
-        .derive(is_anchor=f"opens_shift OR ends_shift OR free_flag != previous_free_flag OR point_no % {MAX_STRETCH} = 0")
+        .derive(
+            is_anchor=f"opens_shift OR ends_shift OR free_flag != previous_free_flag OR point_no % {MAX_STRETCH} = 0"
+        )
         .rows.select(*_COLUMNS, "point_no", "is_anchor")
     )
     thin = partial(_thin_batches, tolerance=tolerance_metres - _ROUNDING_METRES)

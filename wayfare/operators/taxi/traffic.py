@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.clock import BUCKET_MINUTES, BUCKET_SECONDS, day_class, period_no, period_start
-from wayfare.functions.columns import named
+from wayfare.functions.columns import derive, named
+from wayfare.functions.geo import CELL_ID_EAST, CELL_ID_RANGE, cell_id
 from wayfare.operators.graph.components import with_lattice_components
 from wayfare.operators.quantiles import quantile, rank_frequencies
 from wayfare.operators.taxi.pings import CELL, STANDING_SPEED
 from wayfare.sources.storage import materialize
 
-# Steps between the ids of neighbouring spots. The globe is 12,000 cells wide and 6,000 high.
-_NORTH, _EAST, _LATER = 1, 2**13, 2**27
-
 
 def congestion_index(samples: DataFrame, free_flow_percent: int = 85) -> DataFrame:
     """Per cell, kind of day and hour: the cell's free-flow speed over its mean speed then."""
@@ -26,7 +24,7 @@ def congestion_index(samples: DataFrame, free_flow_percent: int = 85) -> DataFra
         samples.groupBy(*CELL, *named(day_class=day_class("ts"), hour_of_day="hour(ts)"))
         .agg(*named(samples="count(*)", mean_speed="avg(speed)"))
         .join(free_flow, list(CELL))
-        .withColumn("congestion_index", F.expr("try_divide(free_flow_speed, mean_speed)"))
+        .transform(derive, congestion_index="try_divide(free_flow_speed, mean_speed)")
     )
 
 
@@ -45,10 +43,10 @@ def trace_jams(samples: DataFrame, jam_speed: float = 20) -> DataFrame:
         samples.groupBy(*named(bucket_no=period_no("ts", BUCKET_SECONDS)), *CELL)
         .agg(*named(samples="count(*)", slow=f"count_if(speed < {jam_speed})"))
         .where("2 * slow > samples")
-        .withColumn("node", F.expr(f"bucket_no * {_LATER} + cell_x * {_EAST} + cell_y * {_NORTH}"))
+        .transform(derive, node=f"bucket_no * {CELL_ID_RANGE} + {cell_id(*CELL)}")
     )
     return (
-        with_lattice_components(jammed, [_NORTH, _EAST, _LATER])
+        with_lattice_components(jammed, [1, CELL_ID_EAST, CELL_ID_RANGE])
         .groupBy("component")
         .agg(
             *named(

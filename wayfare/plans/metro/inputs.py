@@ -11,7 +11,9 @@ from wayfare.sources.storage import output_folder
 from wayfare.sources.tables import load_table
 
 
-def ingest_taps(spark: SparkSession, data_dir: str, out_dir: str | None = None, raw_dir: str | None = None) -> DataFrame:
+def ingest_taps(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, raw_dir: str | None = None
+) -> DataFrame:
     """Store card lines as a typed table and return the verdict on each.
 
     The lines are the GBK files in `raw_dir` if that is given, else the table `tap_log`.

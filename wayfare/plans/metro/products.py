@@ -96,7 +96,9 @@ def _trips_of_files(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFram
     return publish_trips(ingest(parse_taps(read_lines(spark, raw_dir)), out_dir, "tap_lines"), out_dir)
 
 
-def metro_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None, raw_dir: str | None = None) -> DataFrame:
+def metro_trips(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, raw_dir: str | None = None
+) -> DataFrame:
     """Pair each card's entries and exits into trips, from the GBK files in `raw_dir` or else the loaded taps."""
     out_dir = output_folder(spark, out_dir)
     if raw_dir:
@@ -132,7 +134,9 @@ def trip_presence(
 ) -> DataFrame:
     """Unpack saved timelines into one row per point; without `timelines_dir` they are made and saved first."""
     out_dir = output_folder(spark, out_dir)
-    timelines = read_saved_timelines(spark, timelines_dir) if timelines_dir else trip_timelines(spark, data_dir, out_dir)
+    timelines = read_saved_timelines(spark, timelines_dir) if timelines_dir else trip_timelines(
+        spark, data_dir, out_dir
+    )
     return accepted(explode_timelines(timelines), out_dir, "trip_presence")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.incremental.trips import TripStore
-from wayfare.operators.metro.routes import route_status
+from wayfare.operators.metro.routes import WAIT_COLUMNS, route_status
 from wayfare.operators.metro.timelines import station_passes
 from wayfare.operators.metro.trips import audit_pairing, validate_taps
 from wayfare.plans.metro.data import MetroData
@@ -27,9 +27,7 @@ def trip_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_boarding_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each trip's first direction, timetable section, headway and expected wait."""
-    return MetroData(spark, data_dir).boardings.select(
-        "trip_id", "day_class", "service_slot", "direction", "section_code", "headway_minutes", "wait_minutes"
-    )
+    return MetroData(spark, data_dir).boardings.select("trip_id", *WAIT_COLUMNS)
 
 
 def trip_station_passes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.functions.clock import time_bucket
-from wayfare.functions.columns import named
+from wayfare.functions.columns import aliased
 from wayfare.incremental.cell_stats import CellStatsStore
 from wayfare.incremental.late_rows import LateFeed
 from wayfare.operators.taxi.pings import CELL, number_tracks, traceable_pings, validate_pings
@@ -30,7 +30,9 @@ from wayfare.sources.tables import load_table
 _SEGMENTS_PER_STRETCH = 100_000
 
 
-def ingest_pings(spark: SparkSession, data_dir: str, out_dir: str | None = None, raw_dir: str | None = None) -> DataFrame:
+def ingest_pings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, raw_dir: str | None = None
+) -> DataFrame:
     """Store GPS lines as a typed table and return the verdict on each.
 
     The lines are the UTF-8 files in `raw_dir` if that is given, else the table `ping_log`.
@@ -70,8 +72,8 @@ def publish_cell_stats(segments: DataFrame, out_dir: str, rejects: DataFrame | N
 def taxi_ping_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Place the usable pings in their grid cell and five minutes, and set the others aside."""
     checked = validate_pings(load_table(spark, data_dir, "taxi_pings"))
-    return accepted(checked, output_folder(spark, out_dir), "taxi_ping_cells").select(
-        "seq", "taxi_id", "ts", "free_flag", "speed", *CELL, *named(bucket_ts=time_bucket("ts"))
+    return accepted(checked, output_folder(spark, out_dir), "taxi_ping_cells").selectExpr(
+        "seq", "taxi_id", "ts", "free_flag", "speed", *CELL, *aliased(bucket_ts=time_bucket("ts"))
     )
 
 
@@ -95,7 +97,9 @@ def taxi_cell_stats(
     """Sum up supply, demand, speed and flow per cell and five minutes, from saved segments or else the pings."""
     out_dir = output_folder(spark, out_dir)
     if segments_dir:
-        return publish_cell_stats(read_table(spark, require(spark, segments_dir, "segment table"), SEGMENT_SCHEMA), out_dir)
+        return publish_cell_stats(
+            read_table(spark, require(spark, segments_dir, "segment table"), SEGMENT_SCHEMA), out_dir
+        )
     usable, rejects = validate_pings(load_table(spark, data_dir, "taxi_pings"))
     return publish_cell_stats(cut_segments(usable), out_dir, rejects)
 
@@ -129,5 +133,5 @@ def cell_stats_late_backfill(
         lambda: store.update(0, loaded, loaded),
     )
     store.update(delivery, late, feed.rows(before=delivery + 1))
-    earlier = store.stats.read(before=1).select(*SPOT, *named(segments_before=" + ".join(DIRECTION_COUNTS)))
+    earlier = store.stats.read(before=1).selectExpr(*SPOT, *aliased(segments_before=" + ".join(DIRECTION_COUNTS)))
     return store.stats.read().join(earlier, list(SPOT), "left").fillna({"segments_before": 0})

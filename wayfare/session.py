@@ -1,6 +1,7 @@
 """Creating a session, changing its settings for a moment, and running actions side by side."""
 
 import sys
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,10 +15,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even if an aggregate on the same key follows it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams and daily runs repeat more distinct stages than the default hundred compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings that suit these jobs. Results do not depend on any of them."""
@@ -27,18 +32,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings inside the block and put the earlier values back afterwards."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    """Apply session settings inside a short block and put the earlier values back afterwards."""
+    with _SETTINGS_LOCK:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

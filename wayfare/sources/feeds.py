@@ -5,11 +5,10 @@ Each parser takes lines (`seq`, `file_name`, `raw_line`) and returns one row per
 rejected lines keep `file_name` and `raw_line` instead. No line can affect another.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wayfare.functions.clock import parse_ts
-from wayfare.functions.columns import first_reason, named
+from wayfare.functions.columns import aliased, derive, first_reason
 from wayfare.functions.text import cast_matching, without_trailing_commas
 from wayfare.operators.bus.events import encoded_words, event_faults
 from wayfare.operators.checked import Checked
@@ -24,19 +23,19 @@ _FLAG = "-?[0-9]{1,9}"
 _NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 
 
-def _read_fields(lines: DataFrame, encoding: str, **values: str | Column) -> DataFrame:
+def _read_fields(lines: DataFrame, encoding: str, **values: str) -> DataFrame:
     # Behind a generator the line is split once; filters are otherwise pushed down and split it anew.
-    fields = F.explode(F.array(F.split(without_trailing_commas("text"), ",")))
-    split = with_text(lines, encoding).select("seq", "file_name", "raw_line", fields.alias("fields"))
-    return split.select("*", *named(**values))
+    fields = f"explode(array(split({without_trailing_commas('text')}, ','))) AS fields"
+    split = with_text(lines, encoding).selectExpr("seq", "file_name", "raw_line", fields)
+    return split.selectExpr("*", *aliased(**values))
 
 
-def _with_verdict(values: DataFrame, columns: list[str], **faults: str | Column) -> DataFrame:
-    return values.withColumn("status", first_reason(OK, **faults)).select(
+def _with_verdict(values: DataFrame, columns: list[str], **faults: str) -> DataFrame:
+    return derive(values, status=first_reason(OK, **faults)).selectExpr(
         "seq",
         "status",
-        *named(**{name: f"IF(status = '{OK}', {name}, NULL)" for name in columns}),
-        *named(**{name: f"IF(status = '{OK}', NULL, {name})" for name in ("file_name", "raw_line")}),
+        *aliased(**{name: f"IF(status = '{OK}', {name}, NULL)" for name in columns}),
+        *aliased(**{name: f"IF(status = '{OK}', NULL, {name})" for name in ("file_name", "raw_line")}),
     )
 
 
@@ -74,7 +73,7 @@ def parse_bus_events(lines: DataFrame, encoding: str = UTF8) -> DataFrame:
         ts=parse_ts("get(fields, 6)"),
     )
     return _with_verdict(
-        values.withColumns(encoded_words()),
+        derive(values, **encoded_words()),
         ["vehicle_id", "line_id", "stop_name", "is_arrival", "direction", "ts"],
         bad_fields="size(fields) != 7",
         no_id="vehicle_id = ''",
@@ -88,7 +87,7 @@ def parse_pings(lines: DataFrame, encoding: str = UTF8) -> DataFrame:
         lines,
         encoding,
         taxi_id="get(fields, 0)",
-        free_flag=F.coalesce(cast_matching("get(fields, 2)", _FLAG, "INT"), F.lit(0)),
+        free_flag=f"nvl({cast_matching('get(fields, 2)', _FLAG, 'INT')}, 0)",
         ts=parse_ts("get(fields, 7)"),
         lon=cast_matching("get(fields, 8)", _NUMBER, "DOUBLE"),
         lat=cast_matching("get(fields, 9)", _NUMBER, "DOUBLE"),
@@ -108,7 +107,7 @@ def split_by_verdict(parsed: DataFrame) -> Checked:
     """Parsed lines as typed rows, and as rejected lines with their file and reason."""
     return Checked(
         parsed.where(f"status = '{OK}'").drop("status", "file_name", "raw_line"),
-        parsed.where(f"status != '{OK}'").select("seq", "file_name", "raw_line", *named(reason="status")),
+        parsed.where(f"status != '{OK}'").selectExpr("seq", "file_name", "raw_line", *aliased(reason="status")),
     )
 
 

@@ -7,11 +7,10 @@ quoting and no header.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from wayfare.functions.clock import parse_ts
-from wayfare.functions.columns import named
+from wayfare.functions.clock import format_ts, parse_ts
+from wayfare.functions.columns import aliased, derive
 from wayfare.functions.geo import ORIGIN_LAT, ORIGIN_LON, cell_of_centre
 from wayfare.operators.checked import Checked, check
 from wayfare.operators.metro.counts import LOAD_COUNTS
@@ -29,10 +28,10 @@ class Layout:
     value: Sequence[str]
     order: Sequence[str]
 
-    def line(self) -> Column:
+    def line(self) -> str:
         """A row as a line; a null is an empty field."""
         key, value = (", ".join(f"nvl(string({field}), '')" for field in side) for side in (self.key, self.value))
-        return F.expr(rf"concat(concat_ws(',', {key}), '\t', concat_ws(',', {value}))")
+        return rf"concat(concat_ws(',', {key}), '\t', concat_ws(',', {value}))"
 
 
 TRIPS = Layout(["card_id"], ["in_ts", "' ' || string(out_ts)", "' ' || origin", "'  ' || dest"], ["card_id", "in_ts"])
@@ -42,7 +41,7 @@ THROUGHPUT = Layout(
     ["station_id", "bucket_ts"], ["display_name", "entries", "exits", "total"], ["station_id", "bucket_ts"]
 )
 LOAD = Layout(
-    ["station_id", "station_key", "replace(string(bucket_ts), ' ', ',')"], LOAD_COUNTS, ["station_id", "bucket_ts"]
+    ["station_id", "station_key", format_ts("bucket_ts", ",")], LOAD_COUNTS, ["station_id", "bucket_ts"]
 )
 BUS_LINKS = Layout(
     ["line_id"],
@@ -65,7 +64,7 @@ CELL_STATS = Layout(
 def write_keyed_text(frame: DataFrame, path: str, layout: Layout, *, ordered: bool = True) -> None:
     """Replace `path` with one line per row. Text that only another job reads need not be `ordered`."""
     arranged = cluster_by_key(frame, layout.order) if ordered else frame
-    arranged.select(layout.line()).write.mode("overwrite").text(path)
+    arranged.selectExpr(layout.line()).write.mode("overwrite").text(path)
 
 
 def read_text(spark: SparkSession, *paths: str) -> DataFrame:
@@ -74,8 +73,8 @@ def read_text(spark: SparkSession, *paths: str) -> DataFrame:
     return lines.selectExpr("_metadata.file_path", "value AS text")
 
 
-def _typed(field: str, data_type: str) -> Column:
-    return parse_ts(field) if data_type == "timestamp_ntz" else F.expr(f"try_cast({field} AS {data_type})")
+def _typed(field: str, data_type: str) -> str:
+    return parse_ts(field) if data_type == "timestamp_ntz" else f"try_cast({field} AS {data_type})"
 
 
 def parse_keyed_text(lines: DataFrame, key: Mapping[str, str], value: Mapping[str, str]) -> Checked:
@@ -83,9 +82,9 @@ def parse_keyed_text(lines: DataFrame, key: Mapping[str, str], value: Mapping[st
 
     The value is what follows the last tab, so only the key may hold free text.
     """
-    sides = lines.select(
+    sides = lines.selectExpr(
         "*",
-        *named(
+        *aliased(
             tail=r"substring_index(text, '\t', -1)",
             key="split(left(text, length(text) - length(tail) - 1), ',')",
             value="split(tail, ',')",
@@ -97,9 +96,9 @@ def parse_keyed_text(lines: DataFrame, key: Mapping[str, str], value: Mapping[st
         for place, (name, data_type) in enumerate(types.items())
     }
     # Behind a generator each field is read once; filters are otherwise pushed down and read it anew.
-    parsed = F.struct(*named(fits=f"tail != text AND size(key) = {len(key)} AND size(value) = {len(value)}", **fields))
+    parsed = aliased(fits=f"tail != text AND size(key) = {len(key)} AND size(value) = {len(value)}", **fields)
     good, rejects = check(
-        sides.select(*lines.columns, F.inline(F.array(parsed))),
+        sides.selectExpr(*lines.columns, f"inline(array(struct({', '.join(parsed)})))"),
         bad_fields="NOT fits",
         bad_value=" OR ".join(f"{name} IS NULL" for name in fields),
     )
@@ -110,7 +109,7 @@ def parse_load_text(lines: DataFrame) -> Checked:
     """Station load from lines in the `LOAD` layout."""
     key = {"station_id": "string", "station_key": "string", "day": "string", "clock": "string"}
     fields, malformed = parse_keyed_text(lines, key, dict.fromkeys(LOAD_COUNTS, "bigint"))
-    load, untimed = check(fields.withColumn("bucket_ts", parse_ts("day || ' ' || clock")), bad_value="bucket_ts IS NULL")
+    load, untimed = check(derive(fields, bucket_ts=parse_ts("day || ' ' || clock")), bad_value="bucket_ts IS NULL")
     return Checked(load.drop("text", "day", "clock"), malformed.unionByName(untimed.select(*malformed.columns)))
 
 
@@ -127,23 +126,24 @@ def parse_segment_text(lines: DataFrame) -> Checked:
         "speed": "double",
     }
     fields, rejects = parse_keyed_text(lines, {"taxi_id": "string"}, value)
-    segments = fields.withColumns(
-        {
-            "cell_x": cell_of_centre("cell_lon", ORIGIN_LON),
-            "cell_y": cell_of_centre("cell_lat", ORIGIN_LAT),
-            "speed": F.expr("nanvl(speed, NULL)"),
-        }
+    segments = derive(
+        fields,
+        cell_x=cell_of_centre("cell_lon", ORIGIN_LON),
+        cell_y=cell_of_centre("cell_lat", ORIGIN_LAT),
+        speed="nanvl(speed, NULL)",
     )
     return Checked(segments.drop(*lines.columns, "cell_lon", "cell_lat"), rejects)
 
 
 def _read_card_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines split at their first tab into `card_id` and `rest`; both are empty without a tab."""
-    return with_text(read_lines(spark, path), UTF8).select(
+    return with_text(read_lines(spark, path), UTF8).selectExpr(
         "seq",
         "file_name",
         "text",
-        *named(tab=r"instr(text, '\t')", card_id="left(text, tab - 1)", rest="IF(tab > 0, substring(text, tab + 1), '')"),
+        *aliased(
+            tab=r"instr(text, '\t')", card_id="left(text, tab - 1)", rest="IF(tab > 0, substring(text, tab + 1), '')"
+        ),
     )
 
 
@@ -154,15 +154,14 @@ def read_timeline_text(spark: SparkSession, path: str) -> DataFrame:
 
 def read_trip_text(spark: SparkSession, path: str) -> Checked:
     """Trips from a folder that mixes `TRIPS` and `TRIPS_WITHOUT_EXIT`, numbered per card as `trip_no`."""
-    trips = _read_card_lines(spark, path).withColumn("fields", F.expr("explode(array(split(rest, ', *')))"))
+    trips = _read_card_lines(spark, path).transform(derive, fields="explode(array(split(rest, ', *')))")
     good, rejects = check(
-        trips.withColumns(
-            {
-                "in_ts": parse_ts("get(fields, 0)"),
-                "out_ts": parse_ts("IF(size(fields) = 4, fields[1], NULL)"),
-                "origin": F.expr("try_element_at(fields, -2)"),
-                "dest": F.expr("try_element_at(fields, -1)"),
-            }
+        derive(
+            trips,
+            in_ts=parse_ts("get(fields, 0)"),
+            out_ts=parse_ts("IF(size(fields) = 4, fields[1], NULL)"),
+            origin="try_element_at(fields, -2)",
+            dest="try_element_at(fields, -1)",
         ),
         bad_fields="size(fields) NOT IN (3, 4)",
         bad_time="in_ts IS NULL OR (size(fields) = 4 AND out_ts IS NULL)",

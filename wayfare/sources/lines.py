@@ -1,14 +1,16 @@
 """Raw files as tables of lines that remember their order."""
 
+from urllib.parse import unquote
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from wayfare.functions.columns import named
+from wayfare.functions.columns import aliased, derive
 from wayfare.functions.text import without_carriage_return
 from wayfare.operators.ordered import in_order, row_number
-from wayfare.operators.sizing import broadcast_if_few
+from wayfare.operators.sizing import broadcast_if_few, unsplit_if_tiny
 from wayfare.session import using_settings
 from wayfare.sources.storage import require
 
@@ -26,9 +28,9 @@ LENIENT_CODING = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.cod
 
 def locate_lines(text: DataFrame) -> DataFrame:
     """The bytes of each line of a batch or streaming text source, with the file and split it came from."""
-    return text.select(
-        *named(
-            file_name="_metadata.file_name",
+    return text.selectExpr(
+        *aliased(
+            file_name="url_decode(replace(_metadata.file_name, '+', '%2B'))",
             split_start="_metadata.file_block_start",
             raw_line="CAST(value AS BINARY)",
         )
@@ -45,9 +47,9 @@ def number_lines(located: DataFrame, file_names: list[str], first_file_no: int =
     listing = pa.table({"file_no": numbers, "file_name": pa.array(sorted(file_names), pa.string())})
     files = located.sparkSession.createDataFrame(listing)
     return (
-        located.withColumn("place", F.expr(f"2 * split_start + {_ROW_IN_TASK}"))
+        derive(located, place=f"2 * split_start + {_ROW_IN_TASK}")
         .join(broadcast_if_few(files, len(numbers)), "file_name")
-        .select(*named(seq=f"shiftleft(file_no, {_PLACE_BITS}) + place"), "file_name", "raw_line")
+        .selectExpr(*aliased(seq=f"shiftleft(file_no, {_PLACE_BITS}) + place"), "file_name", "raw_line")
     )
 
 
@@ -58,7 +60,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     byte of a line feed.
     """
     text = spark.read.text(require(spark, path, "input"), lineSep="\n")
-    file_names = [uri.rpartition("/")[2] for uri in text.inputFiles()]
+    file_names = [unquote(uri.rpartition("/")[2]) for uri in text.inputFiles()]
     if len(set(file_names)) < len(file_names):
         raise ValueError(f"Files are ordered by name, so no two may share one: {path}")
     return number_lines(locate_lines(text), file_names)
@@ -68,14 +70,13 @@ def with_text(lines: DataFrame, encoding: str) -> DataFrame:
     """Add `text`: the line, decoded if it is still bytes, without a carriage return at its end."""
     if isinstance(lines.schema["raw_line"].dataType, BinaryType):
         with using_settings(lines.sparkSession, LENIENT_CODING):
-            return lines.withColumn("text", F.decode("raw_line", encoding)).withColumn(
-                "text", without_carriage_return("text")
-            )
-    return lines.withColumn("text", without_carriage_return("raw_line"))
+            decoded = lines.withColumn("text", F.decode("raw_line", encoding))
+        return derive(decoded, text=without_carriage_return("text"))
+    return derive(lines, text=without_carriage_return("raw_line"))
 
 
 def read_side_file(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     """The decoded lines of a side file as `row_no`, counted from 1, and `raw_line`."""
     lines = with_text(read_lines(spark, require(spark, path, "side file")), encoding)
-    whole_file = in_order(lines.withColumn("path", F.lit(path)), ["path"], ["seq"])
-    return whole_file.scan(row_no=row_number()).rows.select("row_no", *named(raw_line="text"))
+    whole_file = in_order(derive(unsplit_if_tiny(lines), file_no="0"), ["file_no"], ["seq"])
+    return whole_file.scan(row_no=row_number()).rows.selectExpr("row_no", *aliased(raw_line="text"))

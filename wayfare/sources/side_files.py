@@ -8,15 +8,16 @@ Nothing is trimmed, and later lines correct earlier ones.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.functions.clock import FRIDAY, MONDAY_TO_THURSDAY, WEEKEND
-from wayfare.functions.columns import named
+from wayfare.functions.columns import aliased, derive, named
 from wayfare.functions.stations import line_of, pad_station_id, station_name
 from wayfare.functions.text import differs_from, without_trailing_commas
 from wayfare.operators.checked import Checked, check
 from wayfare.operators.metro.routes import RouteMap, Timetable
+from wayfare.operators.sizing import unsplit_if_tiny
 from wayfare.sources.lines import GBK, UTF8, read_side_file
 from wayfare.sources.tables import load_table
 
@@ -36,7 +37,7 @@ SLOTS_PER_DAY = 38
 def latest_by_key(rows: DataFrame, keys: Sequence[str], position: Sequence[str] = ("row_no",)) -> DataFrame:
     """For each key, the row that stands last in its file."""
     values = [*position, *(name for name in rows.columns if name not in (*keys, *position))]
-    return rows.groupBy(*keys).agg(F.max(F.struct(*values)).alias("latest")).select(*keys, "latest.*")
+    return rows.groupBy(*keys).agg(*named(latest=f"max(struct({', '.join(values)}))")).selectExpr(*keys, "latest.*")
 
 
 def parse_stations(lines: DataFrame) -> Checked:
@@ -44,13 +45,13 @@ def parse_stations(lines: DataFrame) -> Checked:
     good, rejects = check(
         lines.where("row_no != 1"), malformed_line=differs_from("raw_line", "(?s)[0-9]{3,4},[^,].*")
     )
-    listed = good.select(
+    listed = good.selectExpr(
         "row_no",
-        *named(station_id=pad_station_id(F.substring_index("raw_line", ",", 1)), name="split_part(raw_line, ',', 2)"),
+        *aliased(station_id=pad_station_id("split_part(raw_line, ',', 1)"), name="split_part(raw_line, ',', 2)"),
     )
-    stations = latest_by_key(listed, ["station_id"]).select(
+    stations = latest_by_key(listed, ["station_id"]).selectExpr(
         "station_id",
-        *named(
+        *aliased(
             metro_line=line_of("station_id"),
             station_key="concat(metro_line, name)",
             bare_name=station_name("station_key"),
@@ -65,21 +66,21 @@ def parse_paths(lines: DataFrame) -> Checked:
     `path_id`, the number of the line that gave the path, is a compact key for later joins.
     """
     good, rejects = check(
-        lines.withColumn("text", without_trailing_commas("raw_line")),
+        derive(lines, text=without_trailing_commas("raw_line")),
         malformed_line=differs_from("text", "[^-:]+-[^-:]+:[0-9]{3,4}(?:,[0-9]{3,4})*+"),
     )
-    listed = good.select(
+    listed = good.selectExpr(
         "row_no",
-        *named(
+        *aliased(
             origin_key="substring_index(text, '-', 1)",
             dest_key="substring_index(substring_index(text, ':', 1), '-', -1)",
             ids="substring_index(text, ':', -1)",
         ),
     )
-    paths = latest_by_key(listed, ["origin_key", "dest_key"]).select(
+    paths = latest_by_key(listed, ["origin_key", "dest_key"]).selectExpr(
         "origin_key",
         "dest_key",
-        *named(path_id="row_no", station_ids=F.transform(F.split("ids", ","), pad_station_id)),
+        *aliased(path_id="row_no", station_ids=f"transform(split(ids, ','), id -> {pad_station_id('id')})"),
     )
     return Checked(paths, rejects.drop("text"))
 
@@ -107,7 +108,7 @@ def parse_headways(lines: DataFrame, sections: DataFrame) -> Checked:
     columns = (
         sections.agg(*named(codes="sort_array(collect_set(section_code))"))
         .selectExpr("posexplode(codes) AS (place, section_code)")
-        .select("section_code", *named(cell_no="place + 1"))
+        .selectExpr("section_code", *aliased(cell_no="place + 1"))
     )
     cells = lines.selectExpr(
         "row_no",
@@ -119,11 +120,11 @@ def parse_headways(lines: DataFrame, sections: DataFrame) -> Checked:
         malformed_slot=differs_from("service_slot", "[0-9]{4}"),
         malformed_cell=differs_from("cell", "[0-9]{1,4}"),
     )
-    listed = good.join(columns, "cell_no").select(
+    listed = good.join(columns, "cell_no").selectExpr(
         "row_no",
         "service_slot",
         "section_code",
-        *named(
+        *aliased(
             day_class=(
                 f"CASE WHEN row_no <= {SLOTS_PER_DAY} THEN {MONDAY_TO_THURSDAY} "
                 f"WHEN row_no <= {2 * SLOTS_PER_DAY} THEN {FRIDAY} ELSE {WEEKEND} END"
@@ -140,22 +141,19 @@ def number_stops(listed: DataFrame) -> DataFrame:
     A counter starts at 0 on every line of the file. A name that is new to the route raises it and
     takes its value; a name seen before lowers it and keeps its first number.
     """
-    route = ["line_id", "direction"]
-    mentions = Window.partitionBy(*route, "stop_name").orderBy("row_no", "place")
-    along_line = Window.partitionBy(*route, "row_no").orderBy("place")
+    on_route = "PARTITION BY line_id, direction"
     return (
-        listed.repartition(*route)
-        .withColumn("mention", F.row_number().over(mentions))
-        .withColumn("stop_no", F.expr("sum(IF(mention = 1, 1, -1))").over(along_line).cast("int"))
-        .where("mention = 1")
-        .select(*route, "stop_name", "stop_no")
+        derive(listed, is_new=f"row_number() OVER ({on_route}, stop_name ORDER BY row_no, place) = 1")
+        .transform(derive, stop_no=f"int(sum(IF(is_new, 1, -1)) OVER ({on_route}, row_no ORDER BY place))")
+        .where("is_new")
+        .selectExpr("line_id", "direction", "stop_name", "stop_no")
     )
 
 
 def parse_route_stops(lines: DataFrame) -> Checked:
     """`line,direction:stop,stop,...`: one numbered row per line, direction and stop."""
     good, rejects = check(
-        lines.withColumn("text", without_trailing_commas("raw_line")),
+        derive(lines, text=without_trailing_commas("raw_line")),
         malformed_line=differs_from("text", "[^,:]+,[12]:[^:]+"),
     )
     listed = good.selectExpr(
@@ -181,7 +179,7 @@ class SideFiles:
 
     def _lines(self, table: str) -> DataFrame:
         if not self.raw:
-            return load_table(self.spark, self.folder, table)
+            return unsplit_if_tiny(load_table(self.spark, self.folder, table))
         file_name, encoding = RAW_FILES[table]
         return read_side_file(self.spark, f"{self.folder}/{file_name}", encoding)
 
@@ -195,7 +193,7 @@ class SideFiles:
         return parse_run_times(self._lines("metro_run_times"))
 
     def sections(self) -> DataFrame:
-        return load_table(self.spark, self.folder, "metro_sections")
+        return unsplit_if_tiny(load_table(self.spark, self.folder, "metro_sections"))
 
     def headways(self) -> Checked:
         return parse_headways(self._lines("metro_headways"), self.sections())

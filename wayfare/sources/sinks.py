@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wayfare.functions.columns import derive
 from wayfare.operators.checked import Checked
 from wayfare.session import run_together, shuffle_partitions
 from wayfare.sources.storage import write_table
@@ -74,9 +75,10 @@ def write_by_cell(series: DataFrame, path: str) -> None:
 
 def write_by_line(links: DataFrame, path: str) -> None:
     """Replace `path` with one CSV folder `line=<line_id>` per bus line, in `line_pos` order."""
-    _write_folders(cluster_by_key(links.withColumn("line", F.expr("line_id")), ["line"], ["line_pos"]), path, "line")
+    _write_folders(cluster_by_key(derive(links, line="line_id"), ["line"], ["line_pos"]), path, "line")
 
 
 def read_csv_folders(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read an export back. Every row holds its own key, so ids keep their leading zeros."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path, recursiveFileLookup=True)
+    # With a null marker that no line can hold, a bare empty field is null and a quoted one is empty text.
+    return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path, nullValue="\n", recursiveFileLookup=True)

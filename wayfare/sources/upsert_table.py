@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wayfare.functions.columns import named
+from wayfare.functions.columns import aliased, derive
 from wayfare.sources.storage import empty_table, list_names, read_marker, read_table, read_table_if_any, write_marker
 
 
@@ -118,7 +118,7 @@ class UpsertTable:
         )
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        flagged = rows.select(*self.columns, *named(removed="removed" if "removed" in rows.columns else "false"))
+        flagged = rows.selectExpr(*self.columns, *aliased(removed="removed" if "removed" in rows.columns else "false"))
         if self.dated_by:
             flagged = flagged.withColumn("key_day", F.to_date(self.dated_by))
         partition = "key_day" if self.dated_by else None
@@ -143,6 +143,6 @@ class UpsertTable:
         changes = latest = self._stored("changes", versions, days)
         if len(versions) > 1:
             age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY version DESC)"
-            latest = changes.withColumn("age", F.expr(age)).where("age = 1")
+            latest = derive(changes, age=age).where("age = 1")
         unchanged = base.join(changes, list(self.key), "left_anti").select(*base.columns)
         return unchanged.unionByName(latest.where("NOT removed").select(*base.columns))

@@ -9,9 +9,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wayfare.functions.columns import named
+from wayfare.functions.columns import derive, named
 from wayfare.operators.ordered import TIME_ORDER, Ordered, in_order
 from wayfare.sources.storage import materialize, read_table, schema_text, write_table
 from wayfare.sources.upsert_table import AppendLog, distinct_days, on_days
@@ -28,30 +27,39 @@ class FeedHistory:
     order: Sequence[str] = TIME_ORDER
 
     def add(self, version: int, rows: DataFrame) -> Ordered:
-        """Store a batch and return the days it reopens, each headed by the last leading row before it.
+        """Store a batch and return the rows of each key and `day` that it reopens; its own are `is_new`.
 
-        Rows of this batch are marked `is_new`.
+        A day is headed by the last leading row before it and, if that one is new, by the row it
+        has replaced in that role. Heads are only context, and their `ts` lies before their `day`.
         """
         log = AppendLog(self.spark, f"{self.path}/rows", schema_text(rows))
         key_day = [*self.key, "day"]
         values = [*self.order, *(name for name in rows.columns if name not in (*self.key, *self.order))]
-        reopened = self._reopened_days(version, log.write(version, rows), values)
-        stored = on_days(log.read(before=version + 1), distinct_days(reopened)).join(reopened, key_day, "left_semi")
-        heads = reopened.where("head IS NOT NULL").select(*key_day, "head.*")
-        marked = stored.unionByName(heads).withColumn("is_new", F.expr(f"version = {version}")).drop("version")
-        return in_order(marked, key_day, self.order, costly=True)
-
-    def _reopened_days(self, version: int, rows: DataFrame, values: list[str]) -> DataFrame:
+        stored = log.write(version, rows)
         last = f"max(struct({', '.join(values)}, {version}L AS version)) FILTER (WHERE {self.leads})"
-        touched = write_table(rows.groupBy(*self.key, "day").agg(*named(last=last)), f"{self.path}/days/version={version}")
+        touched = write_table(stored.groupBy(*key_day).agg(*named(last=last)), f"{self.path}/days/version={version}")
+        if version == 0:
+            return in_order(derive(stored, is_new="true"), self.key, self.order)
+
+        reopened = self._reopened_days(version, touched)
+        days = on_days(log.read(before=version + 1), distinct_days(reopened)).join(reopened, key_day, "left_semi")
+        headed = days.unionByName(reopened.selectExpr(*key_day, "inline(heads)"))
+        return in_order(derive(headed, is_new=f"version = {version}").drop("version"), key_day, self.order, costly=True)
+
+    def _reopened_days(self, version: int, touched: DataFrame) -> DataFrame:
         summaries = read_table(self.spark, f"{self.path}/days", f"{schema_text(touched)}, version bigint")
-        earlier_days = f"PARTITION BY {', '.join(self.key)} ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        key = ", ".join(self.key)
+        before = f"OVER (PARTITION BY {key} ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         return materialize(
             summaries.join(touched, list(self.key), "left_semi")
             .repartition(*self.key)
             .groupBy(*self.key, "day")
-            .agg(*named(last="max(last)", version="max(version)"))
-            .withColumn("head", F.expr(f"max(last) OVER ({earlier_days})"))
+            .agg(
+                *named(
+                    last="max(last)", old_last=f"max(last) FILTER (WHERE version < {version})", version="max(version)"
+                )
+            )
+            .transform(derive, head=f"max(last) {before}", old_head=f"max(old_last) {before}")
             .where(f"{version} IN (version, head.version)")
-            .select(*self.key, "day", "head")
+            .selectExpr(*self.key, "day", "array_compact(array_distinct(array(head, old_head))) AS heads")
         )

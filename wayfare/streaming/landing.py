@@ -4,6 +4,8 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfare.operators.sizing import source_bytes
+from wayfare.session import shuffle_partitions
 from wayfare.sources.lines import locate_lines
 from wayfare.sources.storage import is_complete, mark_complete
 from wayfare.sources.tables import SCHEMAS, load_table
@@ -11,6 +13,9 @@ from wayfare.streaming.live_table import LiveTable
 
 REPLAY_BATCHES = 3
 
+# Every state partition is saved after every batch, so a small feed gets few of them.
+_FEED_BYTES_PER_STATE_PARTITION = 2**20
+
 
 def landed_rows(spark: SparkSession, landing_dir: str, feed: str, max_files: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder or below it, as a stream with the declared schema of a feed."""
@@ -33,10 +38,11 @@ def replay(live: LiveTable, data_dir: str, feed: str, batches: int = REPLAY_BATC
     rows = load_table(spark, data_dir, feed)
     first, last = rows.selectExpr("nvl(min(seq), 0)", "nvl(max(seq), 0)").first()
     borders = sorted({first + (last + 1 - first) * part // batches for part in range(batches + 1)})
+    partitions = min(shuffle_partitions(spark), 2 + source_bytes(rows) // _FEED_BYTES_PER_STATE_PARTITION)
     for start, end in pairwise(borders):
         delivery = f"{landing_dir}/seq-{start}-to-{end - 1}"
         if not is_complete(spark, delivery):
             rows.where(f"seq BETWEEN {start} AND {end - 1}").write.parquet(delivery, mode="overwrite")
             mark_complete(spark, delivery)
-        live.start(landed_rows(spark, landing_dir, feed)).awaitTermination()
+        live.start(landed_rows(spark, landing_dir, feed), state_partitions=partitions).awaitTermination()
     return live.table.read()

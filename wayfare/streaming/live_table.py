@@ -1,7 +1,5 @@
 """The frame shared by all streaming jobs: a checkpointed query that commits each batch to a table once."""
 
-from abc import ABC
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +16,7 @@ _STATE_SETTINGS = {
 }
 
 
-class LiveTable(ABC):
+class LiveTable:
     """A stored `table` that follows a stream. Everything it needs to resume lies in `out_dir`.
 
     A batch's id is the version of its commit, so a batch that is replayed after a stop changes nothing.
@@ -41,8 +39,11 @@ class LiveTable(ABC):
         """Set a batch's bad rows aside, in place of any from an earlier attempt at it."""
         quarantine(rejects, self.out_dir, f"{name}/version={version}")
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job. It runs a batch `every` interval, or else stops once it has caught up."""
+    def start(self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Start or resume the job. It runs a batch `every` interval, or else stops once it has caught up.
+
+        `state_partitions` is fixed by the first start; it defaults to the session's shuffle partitions.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(stream)
@@ -52,6 +53,8 @@ class LiveTable(ABC):
             .foreachBatch(self._apply_once)
         )
         settings = {name: self.spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         with using_settings(self.spark, settings):
             return writer.start()
 

@@ -1,15 +1,17 @@
 """Live tables fed by card taps."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.functions.clock import time_bucket
-from wayfare.functions.columns import named
+from wayfare.functions.columns import derive, named
 from wayfare.functions.stations import station_key
 from wayfare.incremental.station_load import added_load
 from wayfare.incremental.trips import as_upserts
 from wayfare.operators.metro.counts import LOAD_KEY, LOAD_SCHEMA, count_load
 from wayfare.operators.metro.riders import FEEDER_ORDER, boardings_and_entries, new_feeders
-from wayfare.operators.metro.routes import RouteMap, Timetable, board_trips
+from wayfare.operators.metro.routes import board_trips
 from wayfare.operators.metro.timelines import expand_trips, pool_boardings, time_paths
 from wayfare.operators.metro.trips import TRIP_SCHEMA, trip_changes, validate_taps
 from wayfare.operators.sizing import broadcast_if_small
@@ -34,7 +36,9 @@ class LiveTaps(LiveTable):
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         super().__init__(spark, out_dir)
-        schema = "first_seq bigint, card_id string, ts timestamp_ntz, station string, travel_mode string, fare decimal(10,2)"
+        schema = (
+            "first_seq bigint, card_id string, ts timestamp_ntz, station string, travel_mode string, fare decimal(10,2)"
+        )
         self.table = UpsertTable(spark, f"{out_dir}/taps", schema, _TAP, dated_by="ts")
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -73,16 +77,17 @@ class LiveStationLoad(LiveTable):
     def __init__(self, spark: SparkSession, out_dir: str, side_files: SideFiles) -> None:
         super().__init__(spark, out_dir)
         self.table = UpsertTable(spark, f"{out_dir}/station_load", LOAD_SCHEMA, LOAD_KEY)
-        parsed = [side_files.stations(), side_files.paths(), side_files.headways(), side_files.run_times()]
-        stations, paths, headways, run_times = run_together(spark, *(lambda t=t: materialize(t.rows) for t in parsed))
-        self._route_map = RouteMap(stations, paths)
-        self._timetable = Timetable(side_files.sections(), headways)
+        route_map, run_times = side_files.route_map(), side_files.run_times().rows
+        self._timetable = side_files.timetable()
+        self._route_map = replace(route_map, paths=materialize(route_map.paths))
         self._timed_paths = materialize(time_paths(self._route_map, run_times))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         boardings = board_trips(_changed_trips(self, batch, version), self._route_map, self._timetable).rows
         pooled = pool_boardings(boardings, riders="sum(weight)").where("riders != 0")
-        self.table.commit(version, added_load(self.table, count_load(expand_trips(pooled, self._timed_paths), "riders")))
+        self.table.commit(
+            version, added_load(self.table, count_load(expand_trips(pooled, self._timed_paths), "riders"))
+        )
 
 
 def _changed_trips(live: LiveTable, batch: DataFrame, version: int) -> DataFrame:
@@ -91,7 +96,7 @@ def _changed_trips(live: LiveTable, batch: DataFrame, version: int) -> DataFrame
     reopened, _ = run_together(
         live.spark, lambda: history.add(version, taps), lambda: live.quarantine(rejects, "taps", version)
     )
-    return trip_changes(reopened)
+    return trip_changes(reopened).where("date(out_ts) = day")
 
 
 class LiveGateCounts(LiveTable):
@@ -106,7 +111,7 @@ class LiveGateCounts(LiveTable):
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
             validate_taps(stream)
-            .rows.withColumn("station_key", station_key("station"))
+            .rows.transform(derive, station_key=station_key("station"))
             .join(broadcast_if_small(self._known_keys), "station_key")
             .dropDuplicates(["card_id", "ts", "station", "fare"])
             .groupBy("station_key", *named(bucket_ts=time_bucket("ts")))

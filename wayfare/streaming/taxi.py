@@ -1,8 +1,8 @@
 """Live tables fed by taxi pings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from wayfare.functions.columns import derive
 from wayfare.incremental.cell_stats import CellStatsStore
 from wayfare.operators.taxi.pings import CELL, latest_positions, speed_samples, traceable_pings, validate_pings
 from wayfare.operators.taxi.segments import DEFAULT_RULES, TrackRules
@@ -20,7 +20,10 @@ class LiveCellStats(LiveTable):
 
     def __init__(self, spark: SparkSession, out_dir: str, rules: TrackRules = DEFAULT_RULES) -> None:
         super().__init__(spark, out_dir)
-        schema = "taxi_id string, ts timestamp_ntz, delivery bigint, seq bigint, free_flag int, speed double, cell_x int, cell_y int"
+        schema = (
+            "taxi_id string, ts timestamp_ntz, delivery bigint, seq bigint, "
+            "free_flag int, speed double, cell_x int, cell_y int"
+        )
         self._pings = AppendLog(spark, f"{out_dir}/history", schema)
         self._store = CellStatsStore(spark, out_dir, rules)
         self.table = self._store.stats
@@ -30,7 +33,7 @@ class LiveCellStats(LiveTable):
         # The whole stream is one delivery, because its `seq` is unique across batches.
         new_pings, _ = run_together(
             self.spark,
-            lambda: self._pings.write(version, usable.withColumn("delivery", F.expr("0L"))),
+            lambda: self._pings.write(version, derive(usable, delivery="0L")),
             lambda: self.quarantine(rejects, "pings", version),
         )
         self._store.update(version, new_pings, self._pings.read(before=version + 1))
@@ -56,7 +59,9 @@ class LiveCellSpeeds(LiveTable):
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         super().__init__(spark, out_dir)
-        schema = "cell_x int, cell_y int, start_ts timestamp_ntz, samples bigint, slow_samples bigint, mean_speed double"
+        schema = (
+            "cell_x int, cell_y int, start_ts timestamp_ntz, samples bigint, slow_samples bigint, mean_speed double"
+        )
         self.table = UpsertTable(spark, f"{out_dir}/cell_speeds", schema, [*CELL, "start_ts"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
