@@ -60,12 +60,14 @@ def test_pickup_forecasts_beat_the_flat_mean(result, city):
 
 @pytest.mark.parametrize("backtest, blind_until", [(backtest_station_entries, 48), (backtest_cell_pickups, 11)])
 def test_a_forecast_never_sees_its_own_hour_or_later(spark, backtest, blind_until):
-    schema = "station_id string, cell_x int, cell_y int, bucket_ts timestamp_ntz, entries int, pickup int"
+    schema = "station_id string, cell_x int, cell_y int, bucket_ts timestamp_ntz, entries int, pickup int, move_dir int"
 
     def forecast(surge):
         counts = [(cell, hour, (hour + cell) % 5 + surge * (hour >= 10)) for cell in (0, 1) for hour in range(-168, 48)]
         rows = [
-            (str(cell), cell, 0, BACKTEST_CUTOFF + timedelta(hours=hour, minutes=50), n, n) for cell, hour, n in counts
+            (
+                str(cell), cell, 0, BACKTEST_CUTOFF + timedelta(hours=hour, minutes=55), n, n, 8
+            ) for cell, hour, n in counts
         ]
         early = f"hour_ts < TIMESTAMP_NTZ '{BACKTEST_CUTOFF + timedelta(hours=blind_until)}'"
         return [row[-1] for row in rows_of(backtest(frame(spark, schema, rows), BACKTEST_CUTOFF).where(early))]

@@ -64,7 +64,7 @@ def test_every_scan_equals_a_loop_over_the_sorted_key(request, session, rows):
 def test_only_hot_keys_are_cut_and_no_slice_is_large(slicing_spark, rows):
     sliced = in_order(frame(slicing_spark, SCHEMA, rows), ["card"])
     sizes = Counter(rows_of(sliced.frame, "card", "_slice"))
-    assert {card for card, number in sizes if number is not None} == {"hot", "copies"}
+    assert {card for card, number in sizes if number} == {"hot", "copies"}
     assert max(sizes.values()) < len(rows) / 16
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from wayfare.cli import jobs
 from wayfare.operators import sizing
+from wayfare.operators.ordered import in_order, row_number
 from wayfare.plans.bus.data import BusData
 from wayfare.plans.metro.data import MetroData
 from wayfare.plans.taxi.data import TaxiData
@@ -38,6 +39,12 @@ def test_cutting_hot_keys_adds_no_shuffle_or_sort_of_the_rows(slicing_spark, tow
     assert "_slice" in text and shuffles(text) == ["taxi_id"] and text.count("Sort") == 1
 
 
+def test_the_plan_stays_small_when_a_key_is_cut_into_hundreds_of_slices(slicing_spark, town, plan):
+    with using_settings(slicing_spark, {"spark.sql.shuffle.partitions": "300"}):
+        tracks = in_order(TaxiData(slicing_spark, town).pings, ["taxi_id"]).scan(point_no=row_number())
+    assert tracks.hot_slices > 500 and len(plan(tracks.frame.where("_hot"))) < 20_000
+
+
 def test_the_mode_filter_reaches_the_scan_of_the_taps(spark, town, plan):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(travel_mode,地铁\)", plan(MetroData(spark, town).trips))
 

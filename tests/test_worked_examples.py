@@ -1,5 +1,6 @@
 """Small cases traced by hand, which also show how the operators are called."""
 
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 
@@ -103,12 +104,14 @@ def boarded(spark, trips, route_map):
     slots = [f"{hour:02d}{half},{gap}" for gap in (7, 4, 21) for hour in range(5, 24) for half in ("00", "30")]
     timetable = Timetable(sections, side_files.parse_headways(lines(spark, *slots), sections).rows)
     run_times = side_files.parse_run_times(lines(spark, "header", "all,A#B#2,B#X#4,X#C#2,Y#D#5")).rows
-    boardings, rejects = board_trips(trips, route_map, timetable)
-    return materialize(boardings), materialize(time_paths(route_map, run_times)), rejects
+    boardings, rejects = board_trips(trips, route_map, timetable, store=True)
+    return boardings, time_paths(route_map, run_times), rejects
 
 
-def test_timelines_follow_waits_rides_and_every_kind_of_transfer(boarded):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_timelines_follow_waits_rides_and_every_kind_of_transfer(boarded, broadcast):
     boardings, timed_paths, rejects = boarded
+    timed_paths = replace(timed_paths, is_small=broadcast)
     points = {}
     for point in sorted(explode_timelines(collect_timelines(boardings, timed_paths)).rows.collect()):
         points.setdefault(point.card_id, []).append(f"{point.bucket_ts:%H:%M} {point.station_key}:{point.rider_state}")

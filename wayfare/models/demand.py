@@ -6,9 +6,10 @@ from datetime import datetime
 import numpy as np
 from pyspark.sql import DataFrame
 
-from wayfare.functions.clock import is_weekend, timestamp_literal
+from wayfare.functions.clock import BUCKET_MINUTES, is_weekend, timestamp_literal
 from wayfare.functions.columns import aliased, derive, named
 from wayfare.operators.taxi.pings import CELL
+from wayfare.operators.taxi.segments import ROLLOVER
 from wayfare.sources.storage import materialize
 
 TRAINING_HOURS, FORECAST_HOURS = 168, 48
@@ -86,12 +87,13 @@ def backtest_cell_pickups(segments: DataFrame, cutoff: datetime) -> DataFrame:
     """Forecast each cell's pickups one hour ahead, for the two days from the cutoff.
 
     Pickups need taxis, so besides the cell's usual level the regression looks at the taxis that
-    were on the road in the quarter of an hour before, in the cell and in the whole city.
+    were still on the road when the hour before ended, in the cell and in the whole city.
     """
     cell = ", ".join(CELL)
     hour_before = f"OVER (PARTITION BY {cell} ORDER BY hour_no)"
     same_hour = f"OVER (PARTITION BY {cell}, hour_of_day)"
-    series = _hourly_series(segments, CELL, cutoff, demand="sum(pickup)", supply="count_if(minute(bucket_ts) >= 45)")
+    ends_hour = f"minute(bucket_ts) = {60 - BUCKET_MINUTES} AND move_dir = {ROLLOVER}"
+    series = _hourly_series(segments, CELL, cutoff, demand="sum(pickup)", supply=f"count_if({ends_hour})")
     features = materialize(
         series.selectExpr("*", "IF(hour_no < 0, demand, 0) AS known", "int(hour_no < 0) AS is_known")
         .selectExpr(

@@ -91,12 +91,14 @@ def learn_routes(shapes: DataFrame, tolerance: float, min_rides: int, min_share:
 
 
 def match_usual_routes(
-    usable_pings: DataFrame, tolerance: float = 0.1, min_rides: int = 3, min_share: float = 0.15
+    usable_pings: DataFrame, tolerance: float = 0.1, slack_km: float = 0.75, min_rides: int = 3, min_share: float = 0.15
 ) -> DataFrame:
     """Give each ride between two cells the usual route nearest to it, and a `verdict`.
 
-    The verdict is `usual`, `off_route` (farther than `tolerance` from every usual route),
-    `no_usual_route` (most rides of the pair agree on none) or `bad_track` (the GPS jumped).
+    The verdict is `usual`, `off_route`, `no_usual_route` (most rides of the pair agree on none) or
+    `bad_track` (the GPS jumped). A ride is off route if its `deviation` from every usual route is
+    above `tolerance` and amounts to more than `slack_km`, a quarter of a cell: less than that comes
+    from where in their cells the ride begins and ends.
     """
     shapes = materialize(ride_shapes(usable_pings).where("from_x != to_x OR from_y != to_y"))
     routes = learn_routes(shapes.where("is_tracked"), tolerance, min_rides, min_share)
@@ -105,7 +107,7 @@ def match_usual_routes(
         "usual",
         bad_track="NOT is_tracked",
         no_usual_route="routes IS NULL",
-        off_route=f"nearest.deviation > {tolerance}",
+        off_route=f"nearest.deviation > {tolerance} AND nearest.deviation * ride_km > {slack_km}",
     )
     return (
         shapes.join(routes, list(CELL_PAIR), "left")

@@ -1,5 +1,7 @@
 """How riders move through the metro: between stations, along the track and across interchanges."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from wayfare.functions.clock import (
@@ -13,7 +15,7 @@ from wayfare.functions.clock import (
 )
 from wayfare.functions.columns import aliased, derive, named
 from wayfare.functions.stations import line_of, station_key
-from wayfare.operators.metro.timelines import pool_boardings, station_passes
+from wayfare.operators.metro.timelines import TimedPaths, pool_boardings, station_passes
 from wayfare.operators.quantiles import duration_histogram, median
 from wayfare.sources.storage import materialize
 
@@ -37,7 +39,7 @@ def od_matrix(routed_trips: DataFrame) -> DataFrame:
     )
 
 
-def compare_with_timetable(boardings: DataFrame, timed_paths: DataFrame, slow_seconds: int = 600) -> DataFrame:
+def compare_with_timetable(boardings: DataFrame, timed_paths: TimedPaths, slow_seconds: int = 600) -> DataFrame:
     """Per pair of stations, how much later than the modelled arrival riders tap out."""
     pair = ["entry_id", "exit_id"]
     arrivals = station_passes(boardings, timed_paths.where("next_id IS NULL")).transform(
@@ -58,7 +60,7 @@ def compare_with_timetable(boardings: DataFrame, timed_paths: DataFrame, slow_se
     )
 
 
-def hop_flows(boardings: DataFrame, timed_paths: DataFrame) -> DataFrame:
+def hop_flows(boardings: DataFrame, timed_paths: TimedPaths) -> DataFrame:
     """Riders per stretch of track and hour of leaving, with each line's fullest stretches marked."""
     hops = station_passes(pool_boardings(boardings), timed_paths.where("by_train"))
     left_in = hour_start("pass_ts - INTERVAL 1 MINUTE * step_minutes")
@@ -70,16 +72,17 @@ def hop_flows(boardings: DataFrame, timed_paths: DataFrame) -> DataFrame:
     )
 
 
-def transfer_volumes(boardings: DataFrame, timed_paths: DataFrame) -> DataFrame:
+def transfer_volumes(boardings: DataFrame, timed_paths: TimedPaths) -> DataFrame:
     """Changes from one train to another, and the distinct cards making them, per platform pair and hour."""
     alighting = "IF(by_train, struct(station_id, direction, elapsed_fixed, elapsed_waits), NULL)"
     transfers = (
-        derive(timed_paths, alighted=f"last({alighting}, true) OVER (PARTITION BY path_id ORDER BY pos)")
+        derive(timed_paths.nodes, alighted=f"last({alighting}, true) OVER (PARTITION BY path_id ORDER BY pos)")
         .where("starts_leg AND alighted IS NOT NULL")
         .selectExpr("path_id", "alighted", "station_id AS to_id", "direction AS to_direction")
     )
     return (
-        boardings.join(transfers, "path_id")
+        replace(timed_paths, nodes=transfers)
+        .joined_to(boardings)
         .transform(derive, ts=add_minutes("in_ts", "alighted.elapsed_fixed + alighted.elapsed_waits * wait_minutes"))
         .groupBy(
             *named(from_id="alighted.station_id", from_direction="alighted.direction"),

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wayfare.functions.clock import day_class, service_slot
 from wayfare.functions.columns import aliased, derive, first_reason, named
@@ -23,7 +24,7 @@ from wayfare.functions.stations import (
     travel_direction,
 )
 from wayfare.operators.checked import Checked, check
-from wayfare.operators.sizing import broadcast_if_small
+from wayfare.operators.sizing import broadcast_if_small, fits_broadcast
 from wayfare.sources.storage import materialize
 
 TRANSFER_MINUTES = 3
@@ -95,10 +96,10 @@ def route_status(trips: DataFrame, route_map: RouteMap) -> DataFrame:
     )
 
 
-def paths_used_by(trips: DataFrame, paths: DataFrame) -> DataFrame:
-    """The paths that at least one of the trips takes, as a stored table."""
-    used = trips.selectExpr(*aliased(**_TRIP_KEYS)).distinct()
-    return materialize(paths.join(used, list(_TRIP_KEYS), "left_semi"))
+def paths_used_by(stored_boardings: DataFrame, paths: DataFrame) -> DataFrame:
+    """The paths that at least one trip takes. There are no more of them than paths, however many trips there are."""
+    used = stored_boardings.select("path_id").distinct()
+    return paths.join(F.broadcast(used) if fits_broadcast(paths) else used, "path_id", "left_semi")
 
 
 def with_section(boardings: DataFrame, sections: DataFrame) -> DataFrame:
@@ -150,19 +151,24 @@ def _with_first_platform(route_map: RouteMap, sections: DataFrame) -> DataFrame:
     )
 
 
-def board_trips(trips: DataFrame, route_map: RouteMap, timetable: Timetable) -> Checked:
+def board_trips(trips: DataFrame, route_map: RouteMap, timetable: Timetable, *, store: bool = False) -> Checked:
     """The trips that can be followed along their path, with their first `direction` and `wait_minutes`.
 
     A trip that begins by changing lines boards nothing at its first station: it counts as going up
     and does not wait. Trips between two lines of one interchange ride nowhere and are rejected.
+    A caller that reads the result more than once asks to `store` it, so trips are looked up once.
     """
     paths = _with_first_platform(route_map, timetable.sections)
     no_headway = first_reason(no_headway="section_code IS NOT NULL AND headway_minutes IS NULL")
-    judged = derive(
-        with_headway(with_path(trips, route_map.stations, paths), timetable.headways),
-        reason=f"coalesce({first_reason(**_ROUTE_FAULTS)}, obstacle, {no_headway})",
+    judged = with_headway(with_path(trips, route_map.stations, paths), timetable.headways).selectExpr(
+        *trips.columns,
+        *_ROUTE_COLUMNS,
+        *WAIT_COLUMNS,
+        f"coalesce({first_reason(**_ROUTE_FAULTS)}, obstacle, {no_headway}) AS reason",
     )
+    if store:
+        judged = materialize(judged)
     return Checked(
-        judged.where("reason IS NULL").selectExpr(*trips.columns, *_ROUTE_COLUMNS, *WAIT_COLUMNS),
+        judged.where("reason IS NULL").drop("reason"),
         judged.where("reason IS NOT NULL").selectExpr(*trips.columns, "reason"),
     )

@@ -4,24 +4,19 @@ The only thing about a ride that depends on the trip is the wait for its first t
 is timed once, as fixed minutes plus a number of such waits, and trips are joined to that.
 """
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wayfare.functions.clock import (
-    BUCKET_MINUTES,
-    BUCKET_SECONDS,
-    add_minutes,
-    format_ts,
-    parse_ts,
-    period_no,
-    period_start,
-    time_bucket,
-)
+from wayfare.functions.clock import BUCKET_MINUTES, BUCKET_SECONDS, parse_ts, period_no, period_start, time_bucket
 from wayfare.functions.columns import aliased, derive, named
 from wayfare.functions.stations import UP, same_line, travel_direction
 from wayfare.functions.text import differs_from
 from wayfare.operators.checked import Checked, check
-from wayfare.operators.metro.routes import RouteMap
-from wayfare.operators.sizing import broadcast_if_small
+from wayfare.operators.metro.routes import RouteMap, paths_used_by
+from wayfare.operators.sizing import broadcast_if_small, fits_broadcast, source_bytes
+from wayfare.sources.sinks import cluster_by_key
 
 # A rider's state is the direction (0 up, 1 down), plus this while waiting for the first train.
 WAITING = 2
@@ -32,6 +27,9 @@ _BETWEEN_POINTS = "->(?![^,]*+,[0-3](?:->|$))"
 
 # An allowance for how much larger all points of all paths are than the compressed path file.
 _TIMED_PATH_GROWTH = 200
+_FEW_BOARDINGS_BYTES = 16 * 2**20
+
+_BUCKET_TIMES = [f"{minute // 60:02d}:{minute % 60:02d}:00" for minute in range(0, 24 * 60, BUCKET_MINUTES)]
 
 _ALONG_PATH = "OVER (PARTITION BY path_id ORDER BY pos ROWS UNBOUNDED PRECEDING)"
 
@@ -95,10 +93,35 @@ def with_elapsed_time(nodes: DataFrame, transfer_minutes: int) -> DataFrame:
     return derive(steps, elapsed_fixed=f"sum(step_fixed) {_ALONG_PATH}", elapsed_waits=f"sum(step_waits) {_ALONG_PATH}")
 
 
-def time_paths(route_map: RouteMap, run_times: DataFrame) -> DataFrame:
-    """Every node of every path with its direction and its time from the gate."""
+@dataclass(frozen=True)
+class TimedPaths:
+    """The nodes of paths with their direction and time from the gate, and whether they fit in a broadcast."""
+
+    nodes: DataFrame
+    is_small: bool
+
+    def where(self, condition: str) -> "TimedPaths":
+        """Some of the nodes."""
+        return replace(self, nodes=self.nodes.where(condition))
+
+    def joined_to(self, boardings: DataFrame) -> DataFrame:
+        """Each boarding with each node of its path, and with its `gate_minute` since 1970.
+
+        A broadcast keeps a busy path from filling one task. Few boardings are the smaller side
+        themselves, which Spark finds out at run time.
+        """
+        many = source_bytes(boardings) > _FEW_BOARDINGS_BYTES
+        started = derive(boardings.drop("direction"), gate_minute=period_no("in_ts", 60))
+        return started.join(F.broadcast(self.nodes) if self.is_small and many else self.nodes, "path_id")
+
+
+def time_paths(route_map: RouteMap, run_times: DataFrame, used_by: DataFrame | None = None) -> TimedPaths:
+    """Time all paths, or only those that the stored boardings `used_by` take."""
+    is_small = fits_broadcast(route_map.paths, _TIMED_PATH_GROWTH)
+    if used_by is not None:
+        route_map = replace(route_map, paths=paths_used_by(used_by, route_map.paths))
     nodes = with_direction(path_nodes(route_map, run_times), route_map)
-    return with_elapsed_time(nodes, route_map.transfer_minutes)
+    return TimedPaths(with_elapsed_time(nodes, route_map.transfer_minutes), is_small)
 
 
 def pool_boardings(boardings: DataFrame, riders: str = "count(*)") -> DataFrame:
@@ -106,79 +129,85 @@ def pool_boardings(boardings: DataFrame, riders: str = "count(*)") -> DataFrame:
 
     However many trips there are, what is expanded afterwards is limited by paths times minutes.
     """
-    return boardings.groupBy("path_id", "wait_minutes", *named(in_ts=time_bucket("in_ts", 1))).agg(
-        *named(riders=riders)
-    )
+    minute = named(in_ts=time_bucket("in_ts", 1))
+    return boardings.groupBy("path_id", "wait_minutes", *minute).agg(*named(riders=riders))
 
 
-def station_passes(boardings: DataFrame, timed_paths: DataFrame) -> DataFrame:
+def station_passes(boardings: DataFrame, timed_paths: TimedPaths) -> DataFrame:
     """One row per boarding and station on its path, with `direction`, `step_minutes` and `pass_ts`."""
-    return (
-        boardings.drop("direction")
-        .join(timed_paths, "path_id")
-        .transform(
-            derive,
+    return timed_paths.joined_to(boardings).selectExpr(
+        "*",
+        *aliased(
             step_minutes="step_fixed + step_waits * wait_minutes",
-            pass_ts=add_minutes("in_ts", "elapsed_fixed + elapsed_waits * wait_minutes"),
-        )
+            pass_minute="gate_minute + elapsed_fixed + elapsed_waits * wait_minutes",
+            pass_ts=period_start("pass_minute", 60),
+        ),
     )
 
 
-def expand_trips(boardings: DataFrame, timed_paths: DataFrame) -> DataFrame:
+def expand_trips(boardings: DataFrame, timed_paths: TimedPaths) -> DataFrame:
     """One row per point of each boarding, with its `bucket_ts` and `rider_state`.
 
     Every pass is a riding point. Before the first, there is a waiting point in each five minutes
     spent on the platform; transfers have none.
     """
-    buckets = {"pass_no": period_no("pass_ts", BUCKET_SECONDS), "gate_no": period_no("in_ts", BUCKET_SECONDS)}
+    first_bucket = f"floor(IF(pos = 0, gate_minute, pass_minute) / {BUCKET_MINUTES})"
+    last_bucket = f"floor(pass_minute / {BUCKET_MINUTES})"
     return (
         station_passes(boardings, timed_paths)
-        .transform(derive, **buckets)
-        .transform(derive, bucket_no="explode_outer(sequence(IF(pos = 0, gate_no, pass_no), pass_no))")
-        .transform(
-            derive,
-            bucket_ts=period_start("bucket_no", BUCKET_SECONDS),
-            rider_state=f"direction + IF(bucket_no < pass_no, {WAITING}, 0)",
+        .selectExpr("*", f"explode_outer(sequence({first_bucket}, {last_bucket})) AS bucket_no")
+        .selectExpr(
+            "* EXCEPT (bucket_no)",
+            *aliased(
+                bucket_ts=period_start("bucket_no", BUCKET_SECONDS),
+                rider_state=f"direction + IF(bucket_no < {last_bucket}, {WAITING}, 0)",
+            ),
         )
-        .drop(*buckets, "bucket_no")
     )
 
 
-def collect_timelines(boardings: DataFrame, timed_paths: DataFrame) -> DataFrame:
-    """The points of `expand_trips` as one text per trip: `date,time,station_id,station_key,state->...`.
+def collect_timelines(boardings: DataFrame, timed_paths: TimedPaths) -> DataFrame:
+    """The points of `expand_trips` as one text per trip, `date,time,station_id,station_key,state->...`, in card order.
 
-    Each text is built from its path's array of stops, so trips are neither exploded nor regrouped.
+    Each text is built from its path's array of stops, so trips are neither exploded nor regrouped,
+    and they are sorted while they are still narrow if the stops can be broadcast. Times are looked
+    up rather than formatted, which would cost more than all the rest.
     """
-    stop = "struct(pos, concat(station_id, ',', station_key) AS place, direction, elapsed_fixed, elapsed_waits)"
-    stops = timed_paths.groupBy("path_id").agg(*named(stops=f"sort_array(collect_list({stop}))"))
-
-    def point(buckets_later: str, place: str, state: str) -> str:
-        time = format_ts(f"gate_bucket + INTERVAL {BUCKET_MINUTES} MINUTE * ({buckets_later})", separator=",")
-        return f"concat({time}, ',', {place}, ',', {state})"
-
-    def buckets_after(minutes: str) -> str:
-        return f"int((into_bucket + {minutes}) div {BUCKET_MINUTES})"
-
-    waiting = point("later", "place", f"direction + {WAITING}")
-    riding = point(buckets_after("s.elapsed_fixed + s.elapsed_waits * wait_minutes"), "s.place", "s.direction")
-    return (
-        boardings.join(broadcast_if_small(stops, _TIMED_PATH_GROWTH), "path_id")
-        .selectExpr(
-            "*",
-            *aliased(
-                gate_bucket=time_bucket("in_ts"),
-                into_bucket=f"minute(in_ts) % {BUCKET_MINUTES}",
-                waits=buckets_after("wait_minutes"),
-                waiting=f"transform(array_repeat(stops[0].place, waits), (place, later) -> {waiting})",
-                riding=f"transform(stops, s -> {riding})",
-            ),
-        )
-        .selectExpr(
-            "trip_id",
-            "card_id",
-            "waits + size(stops) AS points",
-            f"concat_ws('{POINT_SEPARATOR}', waiting, riding) AS timeline",
-        )
+    texts = "station_id || ',' || station_key AS place, string(direction) AS state"
+    stop = f"struct(pos, {texts}, elapsed_fixed, elapsed_waits)"
+    stops = timed_paths.nodes.groupBy("path_id").agg(*named(stops=f"sort_array(collect_list({stop}))"))
+    by_card = ["card_id", "in_ts", "trip_id"]
+    if timed_paths.is_small:
+        trips = cluster_by_key(boardings, by_card).join(F.broadcast(stops), "path_id")
+    else:
+        trips = cluster_by_key(boardings.join(stops, "path_id"), by_card)
+
+    def bucket_after(minutes: str) -> str:
+        return f"int((minute_of_day + {minutes}) div {BUCKET_MINUTES})"
+
+    def bucket_at(stop: str) -> str:
+        return bucket_after(f"{stop}.elapsed_fixed + {stop}.elapsed_waits * wait_minutes")
+
+    def point(bucket: str, place: str, state: str) -> str:
+        time = f"split('{' '.join(_BUCKET_TIMES)}', ' ')[{bucket} % {len(_BUCKET_TIMES)}]"
+        return f"concat_ws(',', dates[{bucket} div {len(_BUCKET_TIMES)}], {time}, {place}, {state})"
+
+    last_day = f"int({bucket_at('element_at(stops, -1)')} div {len(_BUCKET_TIMES)})"
+    waiting = point(f"({bucket_after('0')} + later)", "place", f"string(direction + {WAITING})")
+    return trips.selectExpr(
+        "*",
+        *aliased(
+            minute_of_day="60 * hour(in_ts) + minute(in_ts)",
+            dates=f"transform(sequence(0, {last_day}), later -> string(date_add(date(in_ts), later)))",
+            waits=f"{bucket_after('wait_minutes')} - {bucket_after('0')}",
+            waiting=f"transform(array_repeat(stops[0].place, waits), (place, later) -> {waiting})",
+            riding=f"transform(stops, stop -> {point(bucket_at('stop'), 'stop.place', 'stop.state')})",
+        ),
+    ).selectExpr(
+        "trip_id",
+        "card_id",
+        "waits + size(stops) AS points",
+        f"concat_ws('{POINT_SEPARATOR}', waiting, riding) AS timeline",
     )
 
 

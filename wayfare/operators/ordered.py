@@ -20,7 +20,7 @@ from math import ceil
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfare.functions.columns import aliased, named
+from wayfare.functions.columns import aliased, derive, named
 from wayfare.operators.sizing import broadcast_if_few, source_bytes
 from wayfare.session import shuffle_partitions
 from wayfare.sources.storage import materialize
@@ -37,7 +37,9 @@ _MAX_SLICES = 200_000
 _SAMPLES_PER_SLICE = 16
 _TYPICAL_STORED_ROW_BYTES = 16
 
-_SLICE = "_slice"
+# Hot rows are picked by a flag of their own. A filter on the slice would be pushed through every
+# step of the search that computes it, tripling in size each time.
+_HOT, _SLICE = "_hot", "_slice"
 _RUNNING = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -125,7 +127,7 @@ class Ordered:
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.frame.drop(_SLICE) if self.hot_slices else self.frame
+        return self.frame.drop(_HOT, _SLICE) if self.hot_slices else self.frame
 
     def derive(self, **expressions: str) -> "Ordered":
         """Add columns computed from each row alone; later ones may use earlier ones."""
@@ -137,7 +139,7 @@ class Ordered:
 
     def scan(self, **scans: Scan) -> "Ordered":
         """Add one column per window function, each evaluated over the key's whole order."""
-        partition = [*self.keys, _SLICE] if self.hot_slices else self.keys
+        partition = [*self.keys, _SLICE, _HOT] if self.hot_slices else self.keys
         window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(self.order)}"
         local = self.derive(
             **{name: f"{scan.function.format(scan.value)} OVER ({window} {scan.frame})" for name, scan in scans.items()}
@@ -145,19 +147,18 @@ class Ordered:
         if not self.hot_slices:
             return local
         merged = {
-            name: F.expr(scan.merge.format(local=name, carry=f"_carry_{name}", position=_position(self.order)))
+            name: scan.merge.format(local=name, carry=f"_carry_{name}", position=_position(self.order))
             for name, scan in scans.items()
         }
         carries = broadcast_if_few(self._carries(scans), self.hot_slices)
-        return replace(
-            self, frame=local.frame.join(carries, partition, "left").withColumns(merged).select(*local.frame.columns)
-        )
+        completed = derive(local.frame.join(carries, [*self.keys, _SLICE], "left"), **merged)
+        return replace(self, frame=completed.selectExpr(*local.frame.columns))
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
         """One row per slice of a hot key: its two ends, and what the other slices hand to it."""
         position = _position(self.order)
         summaries = (
-            self.frame.where(f"{_SLICE} IS NOT NULL")
+            self.frame.where(_HOT)
             .groupBy(*self.keys, _SLICE)
             .agg(
                 *named(_head=f"min({position})", _tail=f"max({position})"),
@@ -175,13 +176,17 @@ class Ordered:
 
 
 def in_order(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str] = TIME_ORDER, *, costly: bool = False
+    frame: DataFrame, keys: Sequence[
+        str
+    ], order: Sequence[str] = TIME_ORDER, *, costly: bool = False, many_scans: bool = False
 ) -> Ordered:
     """Prepare a frame for window functions per key, cutting hot keys into slices.
 
-    The key and order columns must not be null, and the order must be unique within a key. Looking
+    The key columns must not be null, and the order must be unique within a key. Looking
     for hot keys reads the frame, unless its files are too small to hold one. Pass `costly` for a
     frame that takes a shuffle to compute; it is then stored first, so that it is computed once.
+    Pass `many_scans` if three or more will follow; the hot rows are then stored apart, so that their
+    passes do not read the other rows again.
     """
     keys, order = tuple(keys), tuple(order)
     slice_rows = int(frame.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
@@ -193,8 +198,14 @@ def in_order(
     if cuts is None:
         return Ordered(frame, keys, order)
     slices, most_cuts = cuts.selectExpr("sum(size(_cuts) + 1)", "max(size(_cuts))").first()
-    with_cuts = frame.join(broadcast_if_few(cuts, slices), list(keys), "left")
-    return Ordered(_assign_slices(with_cuts, order, most_cuts).select(*frame.columns, _SLICE), keys, order, slices)
+    if not slices:
+        return Ordered(frame, keys, order)
+    sliced = _assign_slices(frame.join(broadcast_if_few(cuts, slices), list(keys), "left"), order, most_cuts)
+    if not many_scans:
+        return Ordered(sliced.selectExpr(*frame.columns, _SLICE, f"_cuts IS NOT NULL AS {_HOT}"), keys, order, slices)
+    hot = materialize(sliced.where("_cuts IS NOT NULL").drop("_cuts")).selectExpr("*", f"true AS {_HOT}")
+    others = sliced.where("_cuts IS NULL").selectExpr(*frame.columns, f"0 AS {_SLICE}", f"false AS {_HOT}")
+    return Ordered(others.unionByName(hot), keys, order, slices)
 
 
 def _find_cuts(frame: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], slice_rows: int) -> DataFrame | None:
@@ -214,21 +225,20 @@ def _find_cuts(frame: DataFrame, keys: tuple[str, ...], order: tuple[str, ...],
         if (largest or 0) < _HOT_SLICES * step * thinning:
             return None
         per_key = Window.partitionBy(*keys)
-        cuts = materialize(
+        return materialize(
             sample.where(f"pmod({draw}, {stride * thinning}) = 0")
             .withColumns({"_rank": F.row_number().over(per_key.orderBy(*order)), "_size": F.count("*").over(per_key)})
             .where(f"_size >= {_HOT_SLICES * step} AND _rank % {step} = 0")
             .groupBy(*keys)
             .agg(*named(_cuts=f"sort_array(collect_list({_position(order)}))"))
         )
-        return None if cuts.isEmpty() else cuts
     finally:
         sample.unpersist()
 
 
 def _assign_slices(with_cuts: DataFrame, order: tuple[str, ...], most_cuts: int) -> DataFrame:
-    """Count the cuts at or before each row by binary search; keys without cuts get a null slice."""
-    sliced = with_cuts.withColumn(_SLICE, F.expr("IF(_cuts IS NULL, NULL, 0)"))
+    """Count the cuts at or before each row by binary search; a key without cuts is all slice 0."""
+    sliced = with_cuts.withColumn(_SLICE, F.lit(0))
     for power in reversed(range(most_cuts.bit_length())):
         reached = f"get(_cuts, {_SLICE} + {2**power - 1}) <= {_position(order)}"
         sliced = sliced.withColumn(_SLICE, F.expr(f"{_SLICE} + IF({reached}, {2**power}, 0)"))

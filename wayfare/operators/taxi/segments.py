@@ -89,11 +89,10 @@ def mark_transitions(track: Ordered) -> Ordered:
     )
 
 
-def flag_pings(
-    usable_pings: DataFrame, rules: TrackRules = DEFAULT_RULES, order: Sequence[str] = TIME_ORDER
-) -> Ordered:
+def flag_pings(usable_pings: DataFrame, rules: TrackRules = DEFAULT_RULES) -> Ordered:
     """Every track with its silences, parking, pickups and drop-offs marked, from one shuffle and sort."""
-    return mark_transitions(mark_idle(mark_gaps(in_order(usable_pings, ["taxi_id"], order), rules), rules))
+    track = in_order(usable_pings, ["taxi_id"], many_scans=True)
+    return mark_transitions(mark_idle(mark_gaps(track, rules), rules))
 
 
 def _number_segments(flagged: Ordered, rules: TrackRules) -> Ordered:
@@ -179,7 +178,7 @@ def segments_and_states(
     tiebreakers = [name for name in order if name not in TIME_ORDER]
     ping = [*order, "free_flag", "speed", *CELL]
     remembered = [*ping, "first_speed", "idle_count", "own_speed", "own_samples", "closes"]
-    track = in_order(usable_pings, ["taxi_id"], order, costly=costly).scan(next_day=following("day"))
+    track = in_order(usable_pings, ["taxi_id"], order, costly=costly, many_scans=True).scan(next_day=following("day"))
     so_far = "OVER (PARTITION BY taxi_id, segment_no ORDER BY day)"
     pieces = materialize(
         _number_segments(mark_transitions(mark_idle(mark_gaps(track, rules), rules)), rules)

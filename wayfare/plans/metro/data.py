@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.operators.metro.counts import count_load, count_throughput
 from wayfare.operators.metro.routes import RouteMap, board_trips, route_trips
-from wayfare.operators.metro.timelines import expand_trips, pool_boardings, time_paths
+from wayfare.operators.metro.timelines import TimedPaths, expand_trips, pool_boardings, time_paths
 from wayfare.operators.metro.trips import pair_trips, validate_taps
 from wayfare.sources.side_files import SideFiles
 from wayfare.sources.storage import materialize
@@ -29,7 +29,7 @@ class MetroData:
         return self.side_files.route_map()
 
     @cached_property
-    def timed_paths(self) -> DataFrame:
+    def timed_paths(self) -> TimedPaths:
         return time_paths(self.route_map, self.side_files.run_times().rows)
 
     @cached_property
@@ -66,5 +66,5 @@ class MetroData:
         """The load at the first station of each trip, which is the only place where riders wait."""
         return self._load_along(self.timed_paths.where("pos = 0"))
 
-    def _load_along(self, timed_paths: DataFrame) -> DataFrame:
+    def _load_along(self, timed_paths: TimedPaths) -> DataFrame:
         return count_load(expand_trips(pool_boardings(self.boardings), timed_paths), "riders")

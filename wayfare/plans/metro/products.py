@@ -4,14 +4,15 @@ Each `publish_*` function writes one product with its quarantine and export, and
 stored. The jobs below chain them, from loaded tables or from raw files.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.operators.checked import Checked
 from wayfare.operators.metro.counts import LOAD_SCHEMA, THROUGHPUT_SCHEMA, count_load, count_throughput
-from wayfare.operators.metro.routes import RouteMap, Timetable, board_trips, paths_used_by, route_trips
+from wayfare.operators.metro.routes import RouteMap, Timetable, board_trips, route_trips
 from wayfare.operators.metro.timelines import (
+    TimedPaths,
     collect_timelines,
     expand_trips,
     explode_timelines,
@@ -19,6 +20,7 @@ from wayfare.operators.metro.timelines import (
     time_paths,
 )
 from wayfare.operators.metro.trips import pair_trips, validate_taps
+from wayfare.plans.metro.data import MetroData
 from wayfare.sources.feeds import ingest, parse_taps
 from wayfare.sources.keyed_text import read_timeline_text
 from wayfare.sources.lines import read_lines
@@ -41,10 +43,10 @@ class MetroNetwork:
         """The network of some side files; stops with a `MissingInputError` if one of them is missing."""
         return cls(side_files.route_map(), side_files.timetable(), side_files.run_times().rows)
 
-    def board(self, stored_trips: DataFrame) -> tuple[Checked, DataFrame]:
-        """The boardings of stored trips, and the timed paths that those trips use."""
-        route_map = replace(self.route_map, paths=paths_used_by(stored_trips, self.route_map.paths))
-        return board_trips(stored_trips, route_map, self.timetable), time_paths(route_map, self.run_times)
+    def board(self, trips: DataFrame) -> tuple[Checked, TimedPaths]:
+        """The stored boardings of some trips, and the timed paths that they use."""
+        boarded = board_trips(trips, self.route_map, self.timetable, store=True)
+        return boarded, time_paths(self.route_map, self.run_times, used_by=boarded.rows)
 
 
 def publish_trips(taps: DataFrame, out_dir: str) -> DataFrame:
@@ -64,8 +66,7 @@ def publish_throughput(trips: DataFrame, route_map: RouteMap, out_dir: str) -> D
 def publish_timelines(trips: DataFrame, network: MetroNetwork, out_dir: str) -> DataFrame:
     """Store one timeline per trip, grouped by card."""
     (boardings, rejects), timed_paths = network.board(trips)
-    timelines = collect_timelines(boardings.repartitionByRange("card_id", "in_ts", "trip_id"), timed_paths)
-    return publish(timelines.sortWithinPartitions("card_id"), rejects, out_dir, "trip_timelines")
+    return publish(collect_timelines(boardings, timed_paths), rejects, out_dir, "trip_timelines")
 
 
 def publish_load(trips: DataFrame, network: MetroNetwork, out_dir: str) -> DataFrame:
@@ -115,7 +116,7 @@ def station_throughput(spark: SparkSession, data_dir: str, out_dir: str | None =
 def trip_timelines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write out for every trip where its rider waits or rides, in five-minute steps."""
     out_dir, network = output_folder(spark, out_dir), MetroNetwork.open(SideFiles(spark, data_dir))
-    return publish_timelines(metro_trips(spark, data_dir, out_dir), network, out_dir)
+    return publish_timelines(MetroData(spark, data_dir).trips, network, out_dir)
 
 
 def station_load(
@@ -126,7 +127,7 @@ def station_load(
     if timelines_dir:
         return publish_load_of_timelines(read_saved_timelines(spark, timelines_dir), out_dir)
     network = MetroNetwork.open(SideFiles(spark, data_dir))
-    return publish_load(metro_trips(spark, data_dir, out_dir), network, out_dir)
+    return publish_load(MetroData(spark, data_dir).trips, network, out_dir)
 
 
 def trip_presence(

@@ -80,7 +80,8 @@ class LiveStationLoad(LiveTable):
         route_map, run_times = side_files.route_map(), side_files.run_times().rows
         self._timetable = side_files.timetable()
         self._route_map = replace(route_map, paths=materialize(route_map.paths))
-        self._timed_paths = materialize(time_paths(self._route_map, run_times))
+        timed_paths = time_paths(route_map, run_times)
+        self._timed_paths = replace(timed_paths, nodes=materialize(timed_paths.nodes))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         boardings = board_trips(_changed_trips(self, batch, version), self._route_map, self._timetable).rows
