@@ -8,16 +8,20 @@ import pytest
 
 from tests.support import assert_same_rows, at, frame, parsed_taps, rows_of, run_sql, selected, side_by_side
 from wayfare.cli import main
+from wayfare.operators.bus.links import LINK_SCHEMA
+from wayfare.operators.metro.counts import LOAD_SCHEMA
 from wayfare.operators.metro.trips import TRIP_SCHEMA
 from wayfare.plans.bus import products as bus
+from wayfare.plans.city.exports import ARCHIVED_PRODUCTS, product_text_archive
 from wayfare.plans.metro import inputs
 from wayfare.plans.metro import products as metro
 from wayfare.plans.taxi import products as taxi
 from wayfare.session import using_settings
-from wayfare.sources import keyed_text, sinks
+from wayfare.sources import keyed_text
+from wayfare.sources.csv_exports import LINKS_BY_LINE, LOAD_BY_STATION
 from wayfare.sources.lines import read_lines
 from wayfare.sources.side_files import RAW_FILES
-from wayfare.sources.storage import MissingInputError
+from wayfare.storage import MissingInputError
 
 LOGGED_EVENTS = """
 SELECT *, if(is_arrival, '进站', '出站') AS event_word, if(direction = 1, '上行', '下行') AS direction_word
@@ -120,21 +124,45 @@ def exported(folder):
 
 
 def test_station_folders_are_in_time_order_exact_and_replaced_by_a_rerun(spark, tmp_path):
-    schema = "station_id string, bucket_ts timestamp_ntz, name string, speed double"
-    rows = [("0111", at("08:05"), ' "A",\\ ', None), ("0111", at("08:00"), "湾\r", 0.1), ("1401", at("08:00"), "", 1e-9)]
-    sinks.write_by_station(frame(spark, schema, [("0999", at("07:00"), "stale", 1)]), str(tmp_path))
-    sinks.write_by_station(frame(spark, schema, rows), str(tmp_path))
+    rows = [
+        ("0111", at("08:05"), ' "A",\\ ', 1, 2, 3, None),
+        ("0111", at("08:00"), "1湾", 1, 2, 3, 4),
+        ("0111", at("08:10"), "湾\r", 1, 2, 3, 4),
+        ("1401", at("08:00"), "", 1, 2, 3, 4),
+    ]
+    LOAD_BY_STATION.write(frame(spark, LOAD_SCHEMA, [("0999", at("07:00"), "stale", 1, 1, 1, 1)]), str(tmp_path))
+    LOAD_BY_STATION.write(frame(spark, LOAD_SCHEMA, rows), str(tmp_path))
     assert sorted(folder.name for folder in tmp_path.glob("station=*")) == ["station=0111", "station=1401"]
-    assert exported(tmp_path / "station=0111").startswith("0111,2015-04-01 08:00:00,")
-    assert rows_of(sinks.read_csv_folders(spark, str(tmp_path), schema)) == sorted(rows)
+    assert exported(tmp_path / "station=0111").startswith("0111,1湾,2015-04-01,08:00:00,1,2,3,4\n")
+    assert rows_of(LOAD_BY_STATION.read(spark, str(tmp_path))) == sorted(rows)
 
 
 def test_a_busy_line_spreads_over_files_that_stay_in_order(spark, tmp_path):
-    links = frame(spark, "line_id string, line_pos bigint", [("07", pos) for pos in range(300, 0, -1)] + [("8", 1)])
+    links = [(pos, "07", "v", 1, 2, "P", "Q", at("08:00"), 90, pos) for pos in range(300, 0, -1)]
     with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        sinks.write_by_line(links, str(tmp_path))
+        LINKS_BY_LINE.write(frame(spark, f"{LINK_SCHEMA}, line_pos bigint", links), str(tmp_path))
     assert len(list((tmp_path / "line=07").glob("part-*"))) > 1
-    assert exported(tmp_path / "line=07").split() == [f"07,{pos}" for pos in range(1, 301)]
+    assert exported(tmp_path / "line=07") == "".join(f"07,1,2,P-Q,2015-04-01 08:00:00,90,{n}\n" for n in range(1, 301))
+
+
+def test_archived_products_read_back_as_they_were_stored(spark, town, tmp_path):
+    lines = dict(rows_of(product_text_archive(spark, town, str(tmp_path)).groupBy("product").count()))
+    stored = {product: pq.read_table(tmp_path / product) for product in ARCHIVED_PRODUCTS}
+    assert lines == {product: len(table) for product, table in stored.items()}
+
+    trips = keyed_text.read_trip_text(spark, f"{tmp_path}/metro_trips_text").rows.drop("trip_no")
+    assert_same_rows(trips, stored["metro_trips"].select(trips.columns))
+    segments = keyed_text.parse_segment_text(keyed_text.read_text(spark, f"{tmp_path}/taxi_segments_text")).rows
+    assert_same_rows(segments, stored["taxi_segments"].select(segments.columns))
+    load = metro.station_load(spark, town, timelines_dir=f"{tmp_path}/trip_timelines_text")
+    assert_same_rows(load, run_sql("FROM station_load", town))
+    stats = taxi.taxi_cell_stats(spark, town, segments_dir=f"{tmp_path}/taxi_segments")
+    assert_same_rows(stats, stored["taxi_cell_stats"])
+    assert exported(tmp_path / "taxi_cell_stats_csv" / "cell=120.945_30.675").startswith("120.945,30.675,20")
+
+
+def test_the_standard_sections_are_those_of_the_city(spark, city, tmp_path):
+    assert_same_rows(inputs.write_standard_sections(spark, str(tmp_path)), run_sql("FROM metro_sections", city))
 
 
 def test_the_trip_archive_takes_both_layouts_and_quarantines_the_rest(spark, tmp_path):

@@ -10,7 +10,7 @@ from wayfare.operators.graph.communities import find_communities
 from wayfare.operators.graph.components import with_components
 from wayfare.operators.graph.pagerank import pagerank
 from wayfare.operators.graph.shortest_paths import shortest_paths
-from wayfare.plans.metro.reports import metro_closure_impact, metro_quickest_paths
+from wayfare.plans.metro.reports import metro_closure_impact, metro_quickest_paths, signposted_path_audit
 from wayfare.plans.taxi.reports import travel_regions
 from wayfare.session import using_settings
 
@@ -128,3 +128,17 @@ def test_closure_impact_equals_rerouting_every_trip(spark, town):
         expected.append((line, len(trips) - len(extras), sum(map(bool, extras)), sum(extras), max(extras, default=0)))
     assert rows_of(metro_closure_impact(spark, town)) == expected
     assert any(row[1] for row in expected) and any(row[2] for row in expected)
+
+
+def test_the_audit_lists_just_the_slow_and_the_broken_signposted_paths(spark, town):
+    links = metro_links(town)
+    best, expected = floyd_warshall(links), {}
+    travelled = """SELECT origin_key, dest_key, string_split(station_ids, ',') AS ids, count(*) AS trips
+                   FROM routed_trips JOIN read_paths USING (origin_key, dest_key) WHERE nodes > 1 GROUP BY ALL"""
+    for origin, dest, ids, trips in (path.values() for path in run_sql(travelled, town).to_pylist()):
+        if not all(step in links for step in pairwise(ids)):
+            expected[origin, dest] = None
+        elif extra := sum(links[step][0] for step in pairwise(ids)) - best[ids[0], ids[-1]][0]:
+            expected[origin, dest] = trips * extra
+    assert {path[:2]: path.lost_minutes for path in signposted_path_audit(spark, town).collect()} == expected
+    assert None in expected.values() and any(expected.values())

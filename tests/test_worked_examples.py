@@ -18,8 +18,8 @@ from wayfare.operators.metro.trips import TRIP_SCHEMA, pair_trips, validate_taps
 from wayfare.operators.taxi.pings import validate_pings
 from wayfare.operators.taxi.segments import cell_stats, cut_segments
 from wayfare.sources import side_files
-from wayfare.sources.storage import materialize
 from wayfare.sources.tables import SCHEMAS
+from wayfare.storage import materialize
 
 
 def lines(spark, *texts):

@@ -98,6 +98,8 @@ def _taps(draw):
                     rows.append((card, boarded, f"{draw.randrange(3)}路", draw.choice(["公交"] * 5 + ["地铁 "]), Decimal(2)))
                 fare = Decimal(draw.choice([place % 2 * 4] * 9 + [0, 3, -1]))
                 rows.append((card, ts, habit[place] if place < 2 else draw.choice(gates), "地铁", fare))
+    for card in range(90, 95):
+        rows += [(str(card), STARTS[0], "1号线B", "地铁", Decimal(0)), (str(card), STARTS[1], "2号线湾", "地铁", Decimal(3))]
     for card in range(100, 125):
         rows += [(str(card), STARTS[4], "4号线D", "地铁", Decimal(0)), (str(card), STARTS[5], "4号线Y", "地铁", Decimal(3))]
     return rows + [("000", STARTS[1], "1号线A", "地铁", Decimal(0))] * 40

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfare import plans
 from wayfare.session import build_session
-from wayfare.sources.storage import MissingInputError
+from wayfare.storage import MissingInputError
 from wayfare.streaming import bus, follow, metro, taxi
 
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}

@@ -8,7 +8,7 @@ from wayfare.functions.columns import named
 from wayfare.operators.bus.events import BUS_KEY
 from wayfare.operators.bus.links import LINK_SCHEMA, make_links
 from wayfare.session import run_together
-from wayfare.sources.storage import is_complete, list_names, mark_complete, read_table, read_table_if_any
+from wayfare.storage import is_complete, list_names, mark_complete, read_table, read_table_if_any
 
 _DEPARTURE_SCHEMA = (
     "line_id string, vehicle_id string, ts timestamp_ntz, seq bigint, "

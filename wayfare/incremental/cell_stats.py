@@ -22,8 +22,8 @@ from wayfare.operators.taxi.segments import (
     segments_and_states,
 )
 from wayfare.session import run_together
-from wayfare.sources.storage import materialize
 from wayfare.sources.upsert_table import UpsertTable, distinct_days, on_days
+from wayfare.storage import materialize
 
 _TAXI_DAY = ["taxi_id", "day"]
 _STATE_SCHEMA = (

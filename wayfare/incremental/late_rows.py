@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wayfare.functions.columns import derive, named
-from wayfare.sources.storage import schema_text
 from wayfare.sources.upsert_table import AppendLog
+from wayfare.storage import schema_text
 
 DELIVERY_ORDER = ("ts", "delivery", "seq")
 

@@ -8,8 +8,8 @@ from wayfare.functions.columns import derive
 from wayfare.operators.metro.counts import LOAD_COUNTS, LOAD_KEY, LOAD_SCHEMA, merge_load
 from wayfare.sources.keyed_text import LOAD, parse_load_text, read_text
 from wayfare.sources.sinks import quarantine
-from wayfare.sources.storage import list_names
 from wayfare.sources.upsert_table import UpsertTable
+from wayfare.storage import list_names
 
 
 def added_load(table: UpsertTable, counts: DataFrame) -> DataFrame:

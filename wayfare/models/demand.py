@@ -10,7 +10,7 @@ from wayfare.functions.clock import BUCKET_MINUTES, is_weekend, timestamp_litera
 from wayfare.functions.columns import aliased, derive, named
 from wayfare.operators.taxi.pings import CELL
 from wayfare.operators.taxi.segments import ROLLOVER
-from wayfare.sources.storage import materialize
+from wayfare.storage import materialize
 
 TRAINING_HOURS, FORECAST_HOURS = 168, 48
 

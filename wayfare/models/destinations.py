@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wayfare.functions.clock import timestamp_literal
 from wayfare.functions.columns import derive, named
 from wayfare.operators.sizing import broadcast_if_small
-from wayfare.sources.storage import materialize
+from wayfare.storage import materialize
 
 # What is known at the gate, from the most telling to the least.
 _CONTEXTS = (

@@ -17,7 +17,7 @@ from wayfare.functions.columns import aliased, derive, named
 from wayfare.functions.geo import great_circle_km
 from wayfare.operators.bus.links import STREET
 from wayfare.operators.quantiles import duration_histogram, median
-from wayfare.sources.storage import materialize
+from wayfare.storage import materialize
 
 # Log ratios are counted in steps of half a percent, so a group's histogram stays short.
 _STEPS_PER_UNIT = 200

@@ -9,7 +9,7 @@ from wayfare.functions.clock import seconds_between
 from wayfare.functions.columns import derive, named
 from wayfare.operators.metro.routes import RouteMap
 from wayfare.operators.metro.timelines import path_nodes
-from wayfare.sources.storage import materialize
+from wayfare.storage import materialize
 
 # Every pair of four-digit ids fits, so no step is ever left out of the model.
 _MAX_STEPS = 10**8

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.columns import aliased, derive
-from wayfare.sources.storage import materialize
+from wayfare.storage import materialize
 
 # Five shares fall into fewer than 40,000 boxes of this grid.
 _GRID_STEPS = 20

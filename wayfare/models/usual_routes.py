@@ -14,7 +14,7 @@ from wayfare.functions.geo import EARTH_RADIUS_KM
 from wayfare.operators.ordered import running_sum
 from wayfare.operators.taxi.market import CELL_PAIR
 from wayfare.operators.taxi.shifts import summarise_rides, with_steps
-from wayfare.sources.storage import materialize
+from wayfare.storage import materialize
 
 _SHAPE = ("bow_lon", "bow_lat", "twist_lon", "twist_lat")
 _MEAN_SHIFTS = 2

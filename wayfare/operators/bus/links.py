@@ -7,7 +7,7 @@ from wayfare.functions.columns import aliased, derive, first_reason, named
 from wayfare.operators.bus.events import BUS_KEY, off_route, validate_bus_events, with_stop_no
 from wayfare.operators.ordered import Ordered, in_order, latest, row_number
 from wayfare.operators.quantiles import duration_histogram, mean, median, quantile
-from wayfare.sources.storage import materialize
+from wayfare.storage import materialize
 
 LINK_SCHEMA = (
     "link_id bigint, line_id string, vehicle_id string, direction int, from_no int, "
@@ -61,19 +61,6 @@ def order_links(links: DataFrame) -> DataFrame:
     return by_line.scan(line_pos=row_number()).rows
 
 
-def label_links(ordered_links: DataFrame) -> DataFrame:
-    """Ordered links as they are published: without the vehicle, and labelled `from-to`."""
-    return ordered_links.selectExpr(
-        "line_id",
-        "line_pos",
-        "direction",
-        "from_no",
-        "concat(from_stop, '-', to_stop) AS link_label",
-        "depart_ts",
-        "link_seconds",
-    )
-
-
 def audit_events(raw_events: DataFrame, route_stops: DataFrame) -> DataFrame:
     """Count what became of the events of each line, showing why arrivals made no link."""
     valid, invalid = validate_bus_events(raw_events)

@@ -17,7 +17,7 @@ from wayfare.functions.columns import derive, named
 from wayfare.operators.graph.blocks import BLOCK_EDGES, assign_blocks
 from wayfare.operators.graph.components import renamed
 from wayfare.session import ship_with_tasks
-from wayfare.sources.storage import materialize
+from wayfare.storage import materialize
 
 ship_with_tasks(__name__)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.columns import aliased, named
 from wayfare.session import ship_with_tasks
-from wayfare.sources.storage import materialize
+from wayfare.storage import materialize
 
 ship_with_tasks(__name__)
 

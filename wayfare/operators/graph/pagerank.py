@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from wayfare.functions.columns import named
 from wayfare.operators.graph.blocks import BLOCK_EDGES, assign_blocks
 from wayfare.session import ship_with_tasks
-from wayfare.sources.storage import materialize
+from wayfare.storage import materialize
 
 ship_with_tasks(__name__)
 

@@ -17,7 +17,7 @@ from wayfare.functions.columns import aliased, derive, named
 from wayfare.functions.stations import line_of, station_key
 from wayfare.operators.metro.timelines import TimedPaths, pool_boardings, station_passes
 from wayfare.operators.quantiles import duration_histogram, median
-from wayfare.sources.storage import materialize
+from wayfare.storage import materialize
 
 # `percentile_approx` misplaces a quantile by at most one part in this many rows.
 _QUANTILE_ACCURACY = 2_000

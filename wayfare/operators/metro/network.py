@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wayfare.functions.columns import derive, named
 from wayfare.operators.graph.shortest_paths import shortest_paths
 from wayfare.operators.metro.routes import TRANSFER_MINUTES
-from wayfare.sources.storage import materialize
+from wayfare.storage import materialize
 
 # A minute costs more than any number of transfers that a route over four-digit ids can make, so
 # one number orders routes by time and then by transfers.
@@ -45,6 +45,33 @@ def quickest_paths(stations: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def audit_signposts(routed_trips: DataFrame, paths: DataFrame, edges: DataFrame, quickest: DataFrame) -> DataFrame:
+    """The travelled paths that are slower than the quickest route, or that leave the network.
+
+    `signposted_minutes` is null if a step of the path is neither a ride nor a transfer, and
+    `lost_minutes` is what all of the path's trips would have saved on the `quickest_ids`.
+    """
+    travelled = paths.join(routed_trips.groupBy("path_id").agg(*named(trips="count(*)")), "path_id")
+    return (
+        travelled.selectExpr("*", "posexplode(slice(station_ids, 2, size(station_ids))) AS (pos, dst)")
+        .transform(derive, src="station_ids[pos]", from_id="station_ids[0]", to_id="element_at(station_ids, -1)")
+        .join(edges, ["src", "dst"], "left")
+        .groupBy("origin_key", "dest_key", "trips", "from_id", "to_id")
+        .agg(*named(signposted_minutes=f"IF(every(cost IS NOT NULL), int(sum(cost div {_MINUTE})), NULL)"))
+        .join(quickest, ["from_id", "to_id"], "left")
+        .where("signposted_minutes IS NULL OR signposted_minutes > travel_minutes")
+        .selectExpr(
+            "origin_key",
+            "dest_key",
+            "trips",
+            "signposted_minutes",
+            "travel_minutes AS quickest_minutes",
+            "trips * (signposted_minutes - travel_minutes) AS lost_minutes",
+            "station_ids AS quickest_ids",
+        )
+    )
+
+
 def closure_impact(routed_trips: DataFrame, stations: DataFrame, edges: DataFrame) -> DataFrame:
     """Per line, the trips that would be cut off or delayed if its trains stopped but its stations stayed open."""
     lines = stations.select("metro_line").distinct()

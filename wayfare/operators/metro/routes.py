@@ -25,7 +25,7 @@ from wayfare.functions.stations import (
 )
 from wayfare.operators.checked import Checked, check
 from wayfare.operators.sizing import broadcast_if_small, fits_broadcast
-from wayfare.sources.storage import materialize
+from wayfare.storage import materialize
 
 TRANSFER_MINUTES = 3
 

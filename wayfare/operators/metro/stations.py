@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from wayfare.functions.clock import epoch_seconds, hour_start, is_weekend
 from wayfare.functions.columns import aliased, derive, named
 from wayfare.functions.stations import DOWN, UP
-from wayfare.sources.storage import materialize
+from wayfare.storage import materialize
 
 # Card sketches have 2^14 registers: at most 16 KB each, with a standard error of 0.8%.
 _SKETCH_BITS = 14

@@ -15,8 +15,8 @@ from wayfare.functions.stations import UP, same_line, travel_direction
 from wayfare.functions.text import differs_from
 from wayfare.operators.checked import Checked, check
 from wayfare.operators.metro.routes import RouteMap, paths_used_by
+from wayfare.operators.ordered import cluster_by_key
 from wayfare.operators.sizing import broadcast_if_small, fits_broadcast, source_bytes
-from wayfare.sources.sinks import cluster_by_key
 
 # A rider's state is the direction (0 up, 1 down), plus this while waiting for the first train.
 WAITING = 2

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wayfare.functions.columns import aliased, derive, named
 from wayfare.operators.sizing import broadcast_if_few, source_bytes
 from wayfare.session import shuffle_partitions
-from wayfare.sources.storage import materialize
+from wayfare.storage import materialize
 
 TIME_ORDER = ("ts", "seq")
 
@@ -243,3 +243,11 @@ def _assign_slices(with_cuts: DataFrame, order: tuple[str, ...], most_cuts: int)
         reached = f"get(_cuts, {_SLICE} + {2**power - 1}) <= {_position(order)}"
         sliced = sliced.withColumn(_SLICE, F.expr(f"{_SLICE} + IF({reached}, {2**power}, 0)"))
     return sliced
+
+
+def cluster_by_key(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Arrange rows so that written files, read by name, are in order of a key and the columns after it.
+
+    The ranges cover all the columns, so a very large key spreads over consecutive files.
+    """
+    return frame.repartitionByRange(*columns).sortWithinPartitions(*columns)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wayfare.functions.clock import epoch_seconds
 from wayfare.functions.columns import aliased, derive, named
 from wayfare.functions.geo import globe_position, great_circle_km
-from wayfare.sources.storage import materialize
+from wayfare.storage import materialize
 
 _AXES = ("x", "y", "z")
 _BIN = ["period", *(f"cube_{axis}" for axis in _AXES)]

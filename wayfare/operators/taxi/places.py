@@ -7,7 +7,7 @@ from wayfare.functions.geo import cell_id, cell_of_id
 from wayfare.operators.graph.communities import find_communities
 from wayfare.operators.graph.components import with_lattice_components
 from wayfare.operators.graph.pagerank import pagerank
-from wayfare.sources.storage import materialize
+from wayfare.storage import materialize
 
 
 def hotspot_zones(rides: DataFrame, squares_per_degree: int = 500) -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.clock import BUCKET_MINUTES, time_bucket
-from wayfare.functions.columns import aliased, derive, named
+from wayfare.functions.columns import aliased, named
 from wayfare.functions.geo import ORIGIN_LAT, ORIGIN_LON, cell_centre, move_direction
 from wayfare.operators.ordered import TIME_ORDER, Ordered, first, following, in_order, latest, previous, running_sum
 from wayfare.operators.taxi.pings import CELL, MAX_SPEED, SILENCE_SECONDS, STANDING_SPEED
-from wayfare.sources.storage import materialize
+from wayfare.storage import materialize
 
 # The `move_dir` of a segment that ends because its five minutes are over.
 ROLLOVER = 8
@@ -206,11 +206,6 @@ def segments_and_states(
     return _closed_segments(pieces, *tiebreakers, "day"), states
 
 
-def with_cell_centres(cells: DataFrame) -> DataFrame:
-    """Add `cell_lon` and `cell_lat`, by which cells are published."""
-    return derive(cells, cell_lon=cell_centre("cell_x", ORIGIN_LON), cell_lat=cell_centre("cell_y", ORIGIN_LAT))
-
-
 def cell_stats(segments: DataFrame) -> DataFrame:
     """Supply, demand, speed and flow per cell and five minutes; `speed` is the mean of segment means."""
     measures = {
@@ -221,5 +216,5 @@ def cell_stats(segments: DataFrame) -> DataFrame:
         "speed": "avg(speed)",
         **{name: f"count_if(move_dir = {code})" for code, name in enumerate(DIRECTION_COUNTS)},
     }
-    stats = segments.groupBy(*SPOT).agg(*named(**measures))
-    return with_cell_centres(stats).select(*SPOT, "cell_lon", "cell_lat", *measures)
+    centre = aliased(cell_lon=cell_centre("cell_x", ORIGIN_LON), cell_lat=cell_centre("cell_y", ORIGIN_LAT))
+    return segments.groupBy(*SPOT).agg(*named(**measures)).selectExpr(*SPOT, *centre, *measures)

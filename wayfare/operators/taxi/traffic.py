@@ -9,7 +9,7 @@ from wayfare.functions.geo import CELL_ID_EAST, CELL_ID_RANGE, cell_id
 from wayfare.operators.graph.components import with_lattice_components
 from wayfare.operators.quantiles import quantile, rank_frequencies
 from wayfare.operators.taxi.pings import CELL, STANDING_SPEED
-from wayfare.sources.storage import materialize
+from wayfare.storage import materialize
 
 
 def congestion_index(samples: DataFrame, free_flow_percent: int = 85) -> DataFrame:

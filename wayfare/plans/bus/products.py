@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.incremental.bus_links import DailyLinkStore
 from wayfare.operators.bus.events import filter_lines, validate_bus_events, with_stop_no
-from wayfare.operators.bus.links import label_links, make_links, order_links
+from wayfare.operators.bus.links import make_links, order_links
 from wayfare.plans.bus.data import BusData
+from wayfare.sources.csv_exports import LINKS_BY_LINE
 from wayfare.sources.feeds import ingest, parse_bus_events, store_parsed, verdicts
 from wayfare.sources.lines import read_lines
 from wayfare.sources.side_files import SideFiles
-from wayfare.sources.sinks import accepted, publish, read_csv_folders, write_by_line
-from wayfare.sources.storage import materialize, output_folder, write_table
+from wayfare.sources.sinks import accepted, publish
 from wayfare.sources.tables import load_table
 from wayfare.sources.upsert_table import distinct_days, on_days
+from wayfare.storage import materialize, output_folder, write_table
 
 
 def ingest_bus_events(
@@ -38,7 +39,7 @@ def publish_links(raw_events: DataFrame, route_stops: DataFrame, out_dir: str) -
     """Store the links with their place in their line's order, and export them per line."""
     events, rejects = validate_bus_events(raw_events)
     links = publish(order_links(make_links(with_stop_no(events, route_stops))), rejects, out_dir, "bus_link_times")
-    write_by_line(label_links(links), f"{out_dir}/bus_link_times_csv")
+    LINKS_BY_LINE.write(links, f"{out_dir}/bus_link_times_csv")
     return links
 
 
@@ -59,9 +60,8 @@ def bus_links_from_files(
     events = ingest(parse_bus_events(read_lines(spark, raw_dir)), out_dir, "bus_lines")
     chosen = events if lines is None else filter_lines(events, lines)
     links = write_table(order_links(make_links(with_stop_no(chosen, route_stops))), f"{out_dir}/bus_link_times")
-    labelled = label_links(links)
-    write_by_line(labelled, f"{out_dir}/bus_link_times_csv")
-    return read_csv_folders(spark, f"{out_dir}/bus_link_times_csv", labelled.schema)
+    LINKS_BY_LINE.write(links, f"{out_dir}/bus_link_times_csv")
+    return LINKS_BY_LINE.read(spark, f"{out_dir}/bus_link_times_csv")
 
 
 def bus_links_daily_increment(

@@ -18,8 +18,8 @@ from wayfare.plans.metro.products import (
 from wayfare.plans.taxi.products import publish_cell_stats, publish_segments, publish_trajectories
 from wayfare.session import run_together
 from wayfare.sources.side_files import SideFiles
-from wayfare.sources.storage import is_complete, mark_complete, output_folder, read_table
 from wayfare.sources.tables import load_table
+from wayfare.storage import is_complete, mark_complete, output_folder, read_table
 
 # Each product with the figure by which its table is checked against others and against other runs.
 CONTROL_TOTALS = {

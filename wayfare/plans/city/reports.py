@@ -1,19 +1,15 @@
-"""Reports and exports that cover more than one mode."""
+"""Reports that cover more than one mode."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.operators.activity import hourly_activity
 from wayfare.operators.bus.events import BUS_KEY
-from wayfare.operators.bus.links import order_links
 from wayfare.operators.quality import profile_feed
 from wayfare.plans.bus.data import BusData
 from wayfare.plans.metro.data import MetroData
 from wayfare.plans.taxi.data import TaxiData
-from wayfare.session import run_together
-from wayfare.sources import keyed_text
-from wayfare.sources.storage import output_folder
 from wayfare.sources.tables import load_table
 
 # The columns that name the card or vehicle from which a row of each feed comes.
@@ -33,22 +29,3 @@ def city_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put metro, bus and taxi activity side by side for every hour."""
     metro, bus, taxi = MetroData(spark, data_dir), BusData(spark, data_dir), TaxiData(spark, data_dir)
     return hourly_activity(metro.throughput, bus.links, taxi.segments)
-
-
-def keyed_text_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish throughput, station load and bus links as key-tab-value text; returns the lines as written."""
-    out_dir = output_folder(spark, out_dir)
-    metro, bus = MetroData(spark, data_dir, reuse_trips=True), BusData(spark, data_dir)
-    exports = {
-        "station_load": (metro.load, keyed_text.LOAD),
-        "station_throughput": (metro.throughput, keyed_text.THROUGHPUT),
-        "bus_link_times": (order_links(bus.links), keyed_text.BUS_LINKS),
-    }
-
-    def export(product: str) -> DataFrame:
-        rows, layout = exports[product]
-        keyed_text.write_keyed_text(rows, f"{out_dir}/{product}_text", layout)
-        lines = keyed_text.read_text(spark, f"{out_dir}/{product}_text")
-        return lines.selectExpr(f"'{product}' AS product", "text AS text_line")
-
-    return reduce(DataFrame.unionByName, run_together(spark, *(partial(export, product) for product in exports)))

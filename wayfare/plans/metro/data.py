@@ -9,8 +9,8 @@ from wayfare.operators.metro.routes import RouteMap, board_trips, route_trips
 from wayfare.operators.metro.timelines import TimedPaths, expand_trips, pool_boardings, time_paths
 from wayfare.operators.metro.trips import pair_trips, validate_taps
 from wayfare.sources.side_files import SideFiles
-from wayfare.sources.storage import materialize
 from wayfare.sources.tables import load_table
+from wayfare.storage import materialize
 
 
 class MetroData:

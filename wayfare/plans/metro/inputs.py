@@ -7,8 +7,9 @@ from wayfare.sources.keyed_text import read_trip_text
 from wayfare.sources.lines import read_lines
 from wayfare.sources.side_files import SideFiles
 from wayfare.sources.sinks import accepted
-from wayfare.sources.storage import output_folder
+from wayfare.sources.standard_sections import standard_sections
 from wayfare.sources.tables import load_table
+from wayfare.storage import output_folder
 
 
 def ingest_taps(
@@ -52,3 +53,9 @@ def read_run_times(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def read_headways(spark: SparkSession, data_dir: str, out_dir: str | None = None, raw: bool = False) -> DataFrame:
     """Minutes between trains per section and half hour, from the table of lines or, if `raw`, from the GBK file."""
     return accepted(SideFiles(spark, data_dir, raw).headways(), output_folder(spark, out_dir), "metro_headways")
+
+
+def write_standard_sections(spark: SparkSession, side_dir: str) -> DataFrame:
+    """Complete a folder of raw side files with the sections of the standard headway file, unless it has its own."""
+    standard_sections(spark).write.parquet(f"{side_dir}/metro_sections.parquet", mode="ignore")
+    return SideFiles(spark, side_dir).sections()

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.operators.checked import Checked
-from wayfare.operators.metro.counts import LOAD_SCHEMA, THROUGHPUT_SCHEMA, count_load, count_throughput
+from wayfare.operators.metro.counts import count_load, count_throughput
 from wayfare.operators.metro.routes import RouteMap, Timetable, board_trips, route_trips
 from wayfare.operators.metro.timelines import (
     TimedPaths,
@@ -21,13 +21,14 @@ from wayfare.operators.metro.timelines import (
 )
 from wayfare.operators.metro.trips import pair_trips, validate_taps
 from wayfare.plans.metro.data import MetroData
+from wayfare.sources.csv_exports import LOAD_BY_STATION, THROUGHPUT_BY_STATION
 from wayfare.sources.feeds import ingest, parse_taps
 from wayfare.sources.keyed_text import read_timeline_text
 from wayfare.sources.lines import read_lines
 from wayfare.sources.side_files import SideFiles
-from wayfare.sources.sinks import accepted, publish, read_csv_folders, write_by_station
-from wayfare.sources.storage import list_names, output_folder, read_table, require
+from wayfare.sources.sinks import accepted, publish
 from wayfare.sources.tables import load_table
+from wayfare.storage import list_names, output_folder, read_table, require
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ def publish_throughput(trips: DataFrame, route_map: RouteMap, out_dir: str) -> D
     """Store entries and exits per station and five minutes, and export them per station."""
     routed, rejects = route_trips(trips, route_map)
     throughput = publish(count_throughput(routed), rejects, out_dir, "station_throughput")
-    write_by_station(throughput, f"{out_dir}/station_throughput_csv")
+    THROUGHPUT_BY_STATION.write(throughput, f"{out_dir}/station_throughput_csv")
     return throughput
 
 
@@ -83,7 +84,7 @@ def publish_load_of_timelines(timelines: DataFrame, out_dir: str) -> DataFrame:
 
 def _publish_load(load: DataFrame, rejects: DataFrame, out_dir: str) -> DataFrame:
     stored = publish(load, rejects, out_dir, "station_load")
-    write_by_station(stored, f"{out_dir}/station_load_csv")
+    LOAD_BY_STATION.write(stored, f"{out_dir}/station_load_csv")
     return stored
 
 
@@ -145,11 +146,11 @@ def throughput_from_files(spark: SparkSession, raw_dir: str, side_dir: str, out_
     """From raw card, station and path files to one throughput folder per station; returns what was exported."""
     route_map = SideFiles(spark, side_dir, raw=True).route_map()
     publish_throughput(_trips_of_files(spark, raw_dir, out_dir), route_map, out_dir)
-    return read_csv_folders(spark, f"{out_dir}/station_throughput_csv", THROUGHPUT_SCHEMA)
+    return THROUGHPUT_BY_STATION.read(spark, f"{out_dir}/station_throughput_csv")
 
 
 def station_load_from_files(spark: SparkSession, raw_dir: str, side_dir: str, out_dir: str) -> DataFrame:
     """From raw card and side files, through saved timelines, to one load folder per station; returns the export."""
     network = MetroNetwork.open(SideFiles(spark, side_dir, raw=True))
     publish_load_of_timelines(publish_timelines(_trips_of_files(spark, raw_dir, out_dir), network, out_dir), out_dir)
-    return read_csv_folders(spark, f"{out_dir}/station_load_csv", LOAD_SCHEMA)
+    return LOAD_BY_STATION.read(spark, f"{out_dir}/station_load_csv")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfare.operators.metro import flows, network, riders, stations
 from wayfare.plans.metro.data import MetroData
 from wayfare.sources.side_files import SideFiles
-from wayfare.sources.storage import output_folder, write_table
+from wayfare.storage import output_folder, write_table
 
 
 def metro_od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +95,13 @@ def metro_quickest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.quickest_paths(*_network(spark, data_dir))
 
 
+def signposted_path_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the signposted paths that send riders the long way or along track that the side files lack."""
+    (nodes, edges), metro = _network(spark, data_dir), MetroData(spark, data_dir)
+    quickest = network.quickest_paths(nodes, edges)
+    return network.audit_signposts(metro.routed_trips, metro.route_map.paths, edges, quickest)
+
+
 def metro_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each line the trips that would be delayed or cut off if it closed."""
     nodes, edges = _network(spark, data_dir)

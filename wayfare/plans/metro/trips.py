@@ -10,8 +10,8 @@ from wayfare.plans.metro.data import MetroData
 from wayfare.session import run_together
 from wayfare.sources.feeds import ingest, parse_taps
 from wayfare.sources.lines import read_lines
-from wayfare.sources.storage import output_folder
 from wayfare.sources.tables import load_table
+from wayfare.storage import output_folder
 
 
 def tap_pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:

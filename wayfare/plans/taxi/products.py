@@ -8,23 +8,16 @@ from wayfare.functions.columns import aliased
 from wayfare.incremental.cell_stats import CellStatsStore
 from wayfare.incremental.late_rows import LateFeed
 from wayfare.operators.taxi.pings import CELL, number_tracks, traceable_pings, validate_pings
-from wayfare.operators.taxi.segments import (
-    CELL_STATS_SCHEMA,
-    DIRECTION_COUNTS,
-    SEGMENT_SCHEMA,
-    SPOT,
-    cell_stats,
-    cut_segments,
-    with_cell_centres,
-)
+from wayfare.operators.taxi.segments import DIRECTION_COUNTS, SEGMENT_SCHEMA, SPOT, cell_stats, cut_segments
 from wayfare.plans.taxi.data import TaxiData
 from wayfare.session import run_together
+from wayfare.sources.csv_exports import STATS_BY_CELL
 from wayfare.sources.feeds import ingest, parse_pings, store_parsed, verdicts
 from wayfare.sources.keyed_text import SEGMENTS, parse_segment_text, read_text, write_keyed_text
 from wayfare.sources.lines import read_lines
-from wayfare.sources.sinks import accepted, publish, read_csv_folders, write_by_cell
-from wayfare.sources.storage import output_folder, read_table, require
+from wayfare.sources.sinks import accepted, publish
 from wayfare.sources.tables import load_table
+from wayfare.storage import output_folder, read_table, require
 
 # A taxi's segments are written in stretches of this many, so a shared id does not fill one task.
 _SEGMENTS_PER_STRETCH = 100_000
@@ -65,7 +58,7 @@ def publish_segments(pings: DataFrame, out_dir: str) -> DataFrame:
 def publish_cell_stats(segments: DataFrame, out_dir: str, rejects: DataFrame | None = None) -> DataFrame:
     """Store the statistics per cell and five minutes, and export them per cell."""
     stats = publish(cell_stats(segments), rejects, out_dir, "taxi_cell_stats")
-    write_by_cell(stats, f"{out_dir}/taxi_cell_stats_csv")
+    STATS_BY_CELL.write(stats, f"{out_dir}/taxi_cell_stats_csv")
     return stats
 
 
@@ -108,10 +101,10 @@ def cell_stats_from_files(spark: SparkSession, raw_dir: str, out_dir: str) -> Da
     """From raw GPS files, through segments saved as text, to one folder per cell; returns what was exported."""
     usable = accepted(validate_pings(_ingested(read_lines(spark, raw_dir), out_dir)), out_dir, "taxi_segments")
     saved = f"{out_dir}/taxi_segments_text"
-    write_keyed_text(with_cell_centres(cut_segments(usable)), saved, SEGMENTS, ordered=False)
+    write_keyed_text(cut_segments(usable), saved, SEGMENTS, ordered=False)
     segments, rejects = parse_segment_text(read_text(spark, saved))
     publish_cell_stats(segments, out_dir, rejects)
-    return read_csv_folders(spark, f"{out_dir}/taxi_cell_stats_csv", CELL_STATS_SCHEMA)
+    return STATS_BY_CELL.read(spark, f"{out_dir}/taxi_cell_stats_csv")
 
 
 def cell_stats_late_backfill(

@@ -14,7 +14,7 @@ from wayfare.operators.bus.events import encoded_words, event_faults
 from wayfare.operators.checked import Checked
 from wayfare.sources.lines import GBK, UTF8, with_text
 from wayfare.sources.sinks import quarantine
-from wayfare.sources.storage import write_table
+from wayfare.storage import write_table
 
 OK = "ok"
 

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.functions.clock import format_ts, parse_ts
 from wayfare.functions.columns import aliased, derive
-from wayfare.functions.geo import ORIGIN_LAT, ORIGIN_LON, cell_of_centre
+from wayfare.functions.geo import ORIGIN_LAT, ORIGIN_LON, cell_centre, cell_of_centre
 from wayfare.operators.checked import Checked, check
 from wayfare.operators.metro.counts import LOAD_COUNTS
-from wayfare.operators.ordered import in_order, row_number
+from wayfare.operators.ordered import cluster_by_key, in_order, row_number
+from wayfare.operators.taxi.segments import DIRECTION_COUNTS, SPOT
 from wayfare.sources.lines import UTF8, read_lines, with_text
-from wayfare.sources.sinks import cluster_by_key
-from wayfare.sources.storage import require
+from wayfare.storage import require
 
 
 @dataclass(frozen=True)
@@ -40,24 +40,25 @@ TIMELINES = Layout(["card_id"], ["timeline"], ["card_id", "trip_id"])
 THROUGHPUT = Layout(
     ["station_id", "bucket_ts"], ["display_name", "entries", "exits", "total"], ["station_id", "bucket_ts"]
 )
-LOAD = Layout(
-    ["station_id", "station_key", format_ts("bucket_ts", ",")], LOAD_COUNTS, ["station_id", "bucket_ts"]
-)
+LOAD = Layout(["station_id", "station_key", format_ts("bucket_ts", ",")], LOAD_COUNTS, ["station_id", "bucket_ts"])
 BUS_LINKS = Layout(
     ["line_id"],
     ["direction", "from_no", "from_stop || '-' || to_stop", "depart_ts", "link_seconds"],
     ["line_id", "line_pos"],
 )
 TRAJECTORIES = Layout(["taxi_id"], ["ts", "free_flag", "lon", "lat", "speed", "heading"], ["taxi_id", "point_no"])
+
+_CENTRE = (f"round({cell_centre('cell_x', ORIGIN_LON)}, 3)", f"round({cell_centre('cell_y', ORIGIN_LAT)}, 3)")
+_SPEED = "nvl(speed, double('NaN'))"
 SEGMENTS = Layout(
     ["taxi_id"],
-    ["bucket_ts", "free_flag", "pickup", "dropoff", "cell_lon", "cell_lat", "move_dir", "nvl(speed, double('NaN'))"],
-    ["taxi_id", "bucket_ts"],
+    ["bucket_ts", "free_flag", "pickup", "dropoff", *_CENTRE, "move_dir", _SPEED],
+    ["taxi_id", "bucket_ts", "segment_id"],
 )
 CELL_STATS = Layout(
-    ["cell_lon", "cell_lat", "bucket_ts"],
-    ["taxis", "free_segments", "pickups", "dropoffs", "nvl(speed, double('NaN'))", *(f"dir{n}" for n in range(9))],
-    ["cell_x", "cell_y", "bucket_ts"],
+    [*_CENTRE, "bucket_ts"],
+    ["taxis", "free_segments", "pickups", "dropoffs", f"float({_SPEED})", *DIRECTION_COUNTS],
+    SPOT,
 )
 
 

@@ -12,7 +12,7 @@ from wayfare.functions.text import without_carriage_return
 from wayfare.operators.ordered import in_order, row_number
 from wayfare.operators.sizing import broadcast_if_few, unsplit_if_tiny
 from wayfare.session import using_settings
-from wayfare.sources.storage import require
+from wayfare.storage import require
 
 GBK, UTF8 = "GBK", "UTF-8"
 

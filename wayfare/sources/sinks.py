@@ -1,26 +1,12 @@
-"""Where results go: quarantine tables and one CSV folder per station, line or cell."""
+"""Where results go in a job's output folder: typed tables, and beside them the rows that were set aside."""
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from wayfare.functions.columns import derive
 from wayfare.operators.checked import Checked
-from wayfare.session import run_together, shuffle_partitions
-from wayfare.sources.storage import write_table
-
-# Values come back exactly as written, padding, quotes and carriage returns included.
-_CSV_OPTIONS = {
-    "encoding": "UTF-8",
-    "lineSep": "\n",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-}
+from wayfare.session import run_together
+from wayfare.storage import write_table
 
 
 def quarantine(rejects: DataFrame, out_dir: str, name: str) -> None:
@@ -40,45 +26,3 @@ def publish(rows: DataFrame, rejects: DataFrame | None, out_dir: str, name: str)
     if rejects is not None:
         writes.append(partial(quarantine, rejects, out_dir, name))
     return run_together(rows.sparkSession, *writes)[0]
-
-
-def cluster_by_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Arrange rows so that written files, read by name, are in order of the keys and then `order`.
-
-    The ranges cover the order too, so a very large key spreads over consecutive files.
-    """
-    columns = [*keys, *order]
-    return frame.repartitionByRange(*columns).sortWithinPartitions(*columns)
-
-
-def _write_folders(arranged: DataFrame, path: str, folder: str) -> None:
-    arranged.write.options(**_CSV_OPTIONS).partitionBy(folder).csv(path, mode="overwrite")
-
-
-def _write_time_series(series: DataFrame, path: str, folder: str, name: str) -> None:
-    """A place has one row per five minutes however busy it is, so one task can write its file."""
-    labelled = series.withColumn(folder, F.expr(name))
-    spread = labelled.repartition(shuffle_partitions(series.sparkSession), folder)
-    _write_folders(spread.sortWithinPartitions(folder, "bucket_ts"), path, folder)
-
-
-def write_by_station(series: DataFrame, path: str) -> None:
-    """Replace `path` with one CSV folder `station=<station_id>` per station, in time order."""
-    _write_time_series(series, path, "station", "station_id")
-
-
-def write_by_cell(series: DataFrame, path: str) -> None:
-    """Replace `path` with one CSV folder `cell=<cell_lon>_<cell_lat>` per grid cell, in time order."""
-    name = "concat(CAST(cell_lon AS DECIMAL(6, 3)), '_', CAST(cell_lat AS DECIMAL(6, 3)))"
-    _write_time_series(series, path, "cell", name)
-
-
-def write_by_line(links: DataFrame, path: str) -> None:
-    """Replace `path` with one CSV folder `line=<line_id>` per bus line, in `line_pos` order."""
-    _write_folders(cluster_by_key(derive(links, line="line_id"), ["line"], ["line_pos"]), path, "line")
-
-
-def read_csv_folders(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read an export back. Every row holds its own key, so ids keep their leading zeros."""
-    # With a null marker that no line can hold, a bare empty field is null and a quoted one is empty text.
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path, nullValue="\n", recursiveFileLookup=True)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfare.sources.storage import read_table, require
+from wayfare.storage import read_table, require
 
 _LOG_LINES = "seq bigint, file_name string, raw_line string"
 _SIDE_FILE_LINES = "row_no bigint, raw_line string"

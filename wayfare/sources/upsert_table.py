@@ -12,10 +12,17 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wayfare.functions.columns import aliased, derive
-from wayfare.sources.storage import empty_table, list_names, read_marker, read_table, read_table_if_any, write_marker
+from wayfare.storage import (
+    column_names,
+    empty_table,
+    list_names,
+    read_marker,
+    read_table,
+    read_table_if_any,
+    write_marker,
+)
 
 
 def on_days(frame: DataFrame, days: Collection[date], column: str = "day") -> DataFrame:
@@ -39,7 +46,7 @@ class AppendLog:
     def write(self, version: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one version, in place of any from an earlier attempt, and return them."""
         folder = f"{self.path}/version={version}"
-        dated = rows.selectExpr(*StructType.fromDDL(self.schema).names, "date(ts) AS day")
+        dated = rows.selectExpr(*column_names(self.schema), "date(ts) AS day")
         dated.write.parquet(folder, mode="overwrite", partitionBy="day")
         return read_table(self.spark, folder, dated.schema)
 
@@ -66,9 +73,9 @@ class UpsertTable:
     copy_every: int = 32
 
     @property
-    def columns(self) -> list[str]:
+    def columns(self) -> tuple[str, ...]:
         """The names of the table's columns."""
-        return StructType.fromDDL(self.schema).names
+        return column_names(self.schema)
 
     def versions(self) -> list[int]:
         """The committed versions, in order."""

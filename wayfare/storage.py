@@ -1,8 +1,13 @@
 """Paths on any Hadoop file system, typed tables, and working space in the cluster's shared folder."""
 
 import json
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +15,8 @@ from pyspark.sql.types import StructType
 
 _COMPLETE = "_COMPLETE"
 
+_short_lived_folders: ContextVar[list[str] | None] = ContextVar("short_lived_folders", default=None)
+
 
 class MissingInputError(FileNotFoundError):
     """A table or file that a job needs does not exist."""
@@ -38,8 +45,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    # A long-running stream has thousands of commits, so the listing leaves the JVM as one text: `{uri,uri}`.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(re.findall(r"/([^/._][^/]*?)(?:,[\w+.-]+:/|\}\Z)", listing))
 
 
 def write_marker(spark: SparkSession, folder: str, name: str, content: dict[str, Any] | None = None) -> None:
@@ -96,19 +105,42 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the shared folder, which is removed when the application ends."""
+    """A new folder in the shared folder, which is removed when the application or `short_lived_scratch` ends."""
     folder = f"{shared_folder(spark)}/wayfare-scratch/{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if (short_lived := _short_lived_folders.get()) is None:
+        file_system.deleteOnExit(location)
+    else:
+        short_lived.append(folder)
     return folder
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block made at its end, so that a stream does not pile them up."""
+    made_here: list[str] = []
+    token = _short_lived_folders.set(made_here)
+    try:
+        yield
+    finally:
+        _short_lived_folders.reset(token)
+        for folder in made_here:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
+
+
 def schema_text(frame: DataFrame) -> str:
     """A frame's columns and types as DDL, all nullable."""
     return ", ".join(f"{name} {data_type}" for name, data_type in frame.dtypes)
 
 
+@cache
+def column_names(schema: str) -> tuple[str, ...]:
+    """The columns of a schema given as DDL."""
+    return tuple(StructType.fromDDL(schema).names)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan."""
     return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS row) WHERE false")

@@ -6,8 +6,8 @@ from wayfare.operators.bus.events import BUS_KEY, validate_bus_events, with_stop
 from wayfare.operators.bus.links import LINK_SCHEMA, link_changes
 from wayfare.session import run_together
 from wayfare.sources.side_files import SideFiles
-from wayfare.sources.storage import materialize, output_folder
 from wayfare.sources.upsert_table import UpsertTable
+from wayfare.storage import materialize, output_folder
 from wayfare.streaming.history import FeedHistory
 from wayfare.streaming.landing import replay
 from wayfare.streaming.live_table import LiveTable

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.functions.columns import derive, named
 from wayfare.operators.ordered import TIME_ORDER, Ordered, in_order
-from wayfare.sources.storage import materialize, read_table, schema_text, write_table
 from wayfare.sources.upsert_table import AppendLog, distinct_days, on_days
+from wayfare.storage import materialize, read_table, schema_text, write_table
 
 
 @dataclass(frozen=True)

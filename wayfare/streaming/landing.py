@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfare.operators.sizing import source_bytes
 from wayfare.session import shuffle_partitions
 from wayfare.sources.lines import locate_lines
-from wayfare.sources.storage import is_complete, mark_complete
 from wayfare.sources.tables import SCHEMAS, load_table
+from wayfare.storage import is_complete, mark_complete
 from wayfare.streaming.live_table import LiveTable
 
 REPLAY_BATCHES = 3

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wayfare.session import using_settings
 from wayfare.sources.sinks import quarantine
 from wayfare.sources.upsert_table import UpsertTable
+from wayfare.storage import short_lived_scratch
 
 # State is never evicted, so it is kept on disk instead of the heap unless the session says otherwise.
 _STATE_SETTINGS = {
@@ -63,4 +64,5 @@ class LiveTable:
             # Spark's own state advances only if the batch is computed.
             batch.write.format("noop").mode("overwrite").save()
         else:
-            self.apply(batch, version)
+            with short_lived_scratch(self.spark):
+                self.apply(batch, version)

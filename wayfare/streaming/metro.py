@@ -19,8 +19,8 @@ from wayfare.session import run_together
 from wayfare.sources.feeds import parse_taps, split_by_verdict
 from wayfare.sources.lines import number_lines
 from wayfare.sources.side_files import SideFiles
-from wayfare.sources.storage import materialize, output_folder
 from wayfare.sources.upsert_table import UpsertTable, distinct_days
+from wayfare.storage import materialize, output_folder
 from wayfare.streaming.history import FeedHistory
 from wayfare.streaming.landing import replay
 from wayfare.streaming.live_table import LiveTable

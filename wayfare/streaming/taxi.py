@@ -9,8 +9,8 @@ from wayfare.operators.taxi.segments import DEFAULT_RULES, TrackRules
 from wayfare.operators.taxi.shifts import SESSION_SCHEMA, join_sessions, session_pieces
 from wayfare.operators.taxi.traffic import sliding_speeds
 from wayfare.session import run_together
-from wayfare.sources.storage import materialize, output_folder
 from wayfare.sources.upsert_table import AppendLog, UpsertTable
+from wayfare.storage import materialize, output_folder
 from wayfare.streaming.landing import replay
 from wayfare.streaming.live_table import LiveTable
 
