@@ -3,17 +3,18 @@ import os
 import pytest
 
 from tests.town import build_town, write_tables
-from wayfare.operators.ordered import SLICE_ROWS_SETTING
+from wayfare.operators.sizing import SLICE_ROWS_SETTING
 from wayfare.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which must not affect any wall-clock time."""
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.default.parallelism": "2",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",

@@ -13,8 +13,8 @@ STATEMENTS = {
     **{name: name for name in spec_names() if name in jobs()},
 }
 
-# One job for each use of `in_order`.
-ORDER_DEPENDENT = [
+# One job for each way in which hot keys are handled.
+WITH_HOT_KEYS = [
     "cell_stats_late_backfill",
     "stream_metro_trips",
     "tap_pairing_audit",
@@ -23,6 +23,8 @@ ORDER_DEPENDENT = [
     "bus_link_times",
     "bus_dwell_times",
     "bus_runs",
+    "bus_delay_incidents",
+    "metro_transfer_volumes",
     "bus_missed_stop_times",
     "taxi_trajectories",
     "taxi_segments",
@@ -32,7 +34,7 @@ ORDER_DEPENDENT = [
     "taxi_gps_jumps",
     "cell_congestion_index",
 ]
-CASES = [(name, "sliced") for name in ORDER_DEPENDENT] + [(name, "whole") for name in STATEMENTS]
+CASES = [(name, "sliced") for name in WITH_HOT_KEYS] + [(name, "whole") for name in STATEMENTS]
 
 
 @pytest.fixture(scope="module")

@@ -6,8 +6,10 @@ import pytest
 
 from tests.support import frame, rows_of
 from wayfare.functions.columns import named
-from wayfare.operators import ordered, quantiles
+from wayfare.operators import ordered, quantiles, sizing
+from wayfare.operators.lookup import look_up
 from wayfare.operators.ordered import in_order
+from wayfare.session import using_settings
 
 SCHEMA = "card string, ts int, seq bigint, value int"
 
@@ -90,3 +92,16 @@ def test_quantiles_ignore_nulls_and_never_interpolate(spark):
         ("odd", 2.0, 5, 3.0),
         ("ten", 5.5, 9, 5.5),
     ]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_lookup_equals_the_plain_join_and_spreads_hot_keys(slicing_spark, rows, how, monkeypatch):
+    monkeypatch.setattr(sizing, "BROADCAST_ROWS", 0)
+    taps = frame(slicing_spark, SCHEMA, rows)
+    owners = frame(slicing_spark, "card string, owner string", [("hot", "a"), ("card7", "b"), ("unused", "c")])
+    shuffling = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with using_settings(slicing_spark, shuffling):
+        found = look_up(taps, owners, ["card"], how)
+        assert rows_of(found) == rows_of(taps.join(owners, "card", how))
+        tasks = Counter(rows_of(found.selectExpr("spark_partition_id() AS task", "card")))
+    assert max(tasks.values()) < 400 / 3

@@ -17,6 +17,7 @@ from wayfare.plans.taxi.products import cell_stats_late_backfill
 from wayfare.sources import upsert_table
 from wayfare.sources.tables import SCHEMAS
 from wayfare.sources.upsert_table import UpsertTable
+from wayfare.storage import list_names, shared_folder
 from wayfare.streaming.follow import follow
 from wayfare.streaming.metro import stream_tap_file_ingest
 
@@ -144,7 +145,10 @@ def test_a_stream_that_dies_in_a_batch_resumes_and_undoes_a_trip_of_a_later_day(
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="staged failure"):
         fail_commits_to(patch, "trips")
         catch_up()
+    scratch = f"{shared_folder(spark)}/wayfare-scratch"
+    folders_before = list_names(spark, scratch)
     assert catch_up() == [(3, "A", "B")]
+    assert list_names(spark, scratch) == folders_before
 
 
 def test_streamed_card_lines_are_stored_once_each(spark, town):

@@ -8,10 +8,10 @@ sums up again only the cells and buckets in which a segment changed.
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wayfare.functions.columns import derive, named
 from wayfare.incremental.late_rows import DELIVERY_ORDER
+from wayfare.operators.lookup import having_keys
 from wayfare.operators.taxi.segments import (
     CELL_STATS_SCHEMA,
     DEFAULT_RULES,
@@ -42,7 +42,7 @@ class CellStatsStore:
             spark,
             f"{folder}/segments",
             f"{SEGMENT_SCHEMA}, delivery bigint, day date",
-            [*SPOT, "delivery", "segment_id"],
+            [*SPOT, *_TAXI_DAY, "delivery", "segment_id"],
             dated_by="bucket_ts",
         )
         self.stats = UpsertTable(spark, f"{folder}/cell_stats", CELL_STATS_SCHEMA, SPOT)
@@ -62,18 +62,18 @@ class CellStatsStore:
 
         reopened, seeds = self._reopen(version, new_pings)
         days = distinct_days(reopened)
-        pings = on_days(all_pings, days).join(reopened, _TAXI_DAY, "left_semi")
+        pings = having_keys(on_days(all_pings, days), reopened, stored=True)
         tracks = seeds.unionByName(pings, allowMissingColumns=True).select(*seeds.columns)
         segments, states = segments_and_states(tracks, DELIVERY_ORDER, self._rules, costly=True)
 
         # A segment that closes just after midnight belongs to a bucket of the day before.
         bucket_days = {*days, *(day - timedelta(days=1) for day in days if day > date.min)}
-        outdated = self._segments.read(version, bucket_days).join(reopened, _TAXI_DAY, "left_semi")
+        outdated = self._segments.read(version, bucket_days, matching=reopened)
         self._store(version, self._segments.difference(outdated, segments), states)
 
-        spots = self._segments.changes(version).select(*SPOT).distinct()
-        summed = cell_stats(self._segments.read(days=bucket_days).join(spots, list(SPOT), "left_semi"))
-        self.stats.commit(version, spots.join(summed, list(SPOT), "left").withColumn("removed", F.isnull("taxis")))
+        spots = materialize(self._segments.changes(version).select(*SPOT).distinct())
+        summed = cell_stats(self._segments.read(days=bucket_days, matching=spots))
+        self.stats.commit(version, derive(spots.join(summed, list(SPOT), "left"), removed="taxis IS NULL"))
 
     def _store(self, version: int, segments: DataFrame, states: DataFrame) -> None:
         run_together(

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wayfare.functions.columns import derive, named
+from wayfare.operators.lookup import having_keys
 from wayfare.sources.upsert_table import AppendLog
 from wayfare.storage import schema_text
 
@@ -39,8 +40,7 @@ class LateFeed:
     def accept(self, delivery: int, late: DataFrame) -> DataFrame:
         """Store and return the late rows that repeat neither an earlier delivery nor each other."""
         values = [name for name in self.loaded.columns if name != "seq"]
-        moment = [*self.key, "ts"]
-        known = self.rows(delivery).join(late.select(*moment).distinct(), moment, "left_semi")
+        known = having_keys(self.rows(delivery), late.select(*self.key, "ts").distinct())
         unseen = (
             late.selectExpr(*values, "seq", "false AS is_known")
             .unionByName(known.selectExpr(*values, "seq", "true AS is_known"))
@@ -48,4 +48,4 @@ class LateFeed:
             .agg(*named(seq="min(seq)", is_known="bool_or(is_known)"))
             .where("NOT is_known")
         )
-        return self._log.write(delivery, unseen).transform(derive, delivery=f"{delivery}L")
+        return derive(self._log.write(delivery, unseen), delivery=f"{delivery}L")

@@ -9,23 +9,20 @@ from wayfare.operators.metro.counts import LOAD_COUNTS, LOAD_KEY, LOAD_SCHEMA, m
 from wayfare.sources.keyed_text import LOAD, parse_load_text, read_text
 from wayfare.sources.sinks import quarantine
 from wayfare.sources.upsert_table import UpsertTable
-from wayfare.storage import list_names
+from wayfare.storage import list_names, materialize, replacing
 
 
 def added_load(table: UpsertTable, counts: DataFrame) -> DataFrame:
     """The changes that add counts, which may be negative, to a stored load table; emptied rows go."""
-    stored = table.read().transform(derive, touched="0")
-    return (
-        merge_load(stored, counts.select(*table.columns).transform(derive, touched="1"))
-        .where("touched > 0")
-        .transform(derive, removed=" AND ".join(f"{name} = 0" for name in LOAD_COUNTS))
-    )
+    counts = materialize(merge_load(counts.selectExpr(*table.columns)))
+    totals = merge_load(table.read(matching=counts.selectExpr(*LOAD_KEY)), counts)
+    return derive(totals, removed=" AND ".join(f"{name} = 0" for name in LOAD_COUNTS))
 
 
 def write_partial_loads(load: DataFrame, path: str, name_column: str) -> dict[str, str]:
     """Write one text table per value of a column, in a single job, and return their folders by name."""
     lines = load.selectExpr(name_column, LOAD.line()).hint("rebalance", name_column)
-    lines.write.mode("overwrite").partitionBy(name_column).text(path)
+    replacing(lines, name_column).text(path)
     return {folder.partition("=")[2]: f"{path}/{folder}" for folder in list_names(load.sparkSession, path)}
 
 

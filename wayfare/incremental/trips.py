@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 
 from wayfare.functions.columns import derive, named
 from wayfare.incremental.late_rows import DELIVERY_ORDER, LateFeed
+from wayfare.operators.lookup import having_keys
 from wayfare.operators.metro.trips import TRIP_SCHEMA, pair_trips, trip_changes
 from wayfare.operators.ordered import in_order
 from wayfare.sources.upsert_table import UpsertTable
+from wayfare.storage import materialize
 
 
 def as_upserts(changes: DataFrame) -> DataFrame:
@@ -15,39 +17,34 @@ def as_upserts(changes: DataFrame) -> DataFrame:
 
 
 class TripStore:
-    """The trips of loaded and late gate taps. A trip's key is the `delivery` and `seq` of its exit."""
+    """The trips of loaded and late gate taps. A trip is named by the `delivery` and `seq` of its exit."""
 
     def __init__(self, loaded_taps: DataFrame, folder: str) -> None:
         self._taps = LateFeed(loaded_taps, f"{folder}/late_taps", ["card_id"])
-        self.table = UpsertTable(
-            loaded_taps.sparkSession, f"{folder}/trips", f"delivery bigint, {TRIP_SCHEMA}", ["delivery", "trip_id"]
-        )
+        schema, key = f"delivery bigint, {TRIP_SCHEMA}", ["card_id", "delivery", "trip_id"]
+        self.table = UpsertTable(loaded_taps.sparkSession, f"{folder}/trips", schema, key)
 
     def load(self) -> None:
         """Store the trips of the loaded taps, unless that has been done."""
         if not self.table.versions():
-            self.table.commit(0, pair_trips(self._taps.loaded).transform(derive, delivery="0L"))
+            self.table.commit(0, derive(pair_trips(self._taps.loaded), delivery="0L"))
 
     def merge(self, late_taps: DataFrame) -> None:
         """Take in late gate taps. Only their cards are paired again, and only changed trips are written."""
         self.load()
         delivery = self.table.next_version()
         cards = self._taps.accept(delivery, late_taps).select("card_id").distinct()
-        taps = self._taps.rows(before=delivery + 1).join(cards, "card_id", "left_semi")
-        marked = derive(taps, is_new=f"delivery = {delivery}")
-        self.table.commit(
-            delivery, as_upserts(trip_changes(in_order(marked, ["card_id"], DELIVERY_ORDER, costly=True)))
-        )
+        taps = derive(having_keys(self._taps.rows(before=delivery + 1), cards), is_new=f"delivery = {delivery}")
+        changes = trip_changes(in_order(taps, ["card_id"], DELIVERY_ORDER, costly=True))
+        self.table.commit(delivery, as_upserts(changes))
 
     def net_change(self) -> DataFrame:
         """The trips that are stored more or less often now than before any late tap."""
+        late_cards = self._taps.rows(self.table.next_version()).where("delivery > 0").select("card_id")
+        cards = materialize(late_cards.distinct())
         return (
-            self.table.read(before=1)
-            .transform(derive, is_current="false")
-            .unionByName(self.table.read().transform(derive, is_current="true"))
-            .join(
-                self._taps.rows(self.table.next_version()).where("delivery > 0").select("card_id").distinct(), "card_id"
-            )
+            derive(self.table.read(before=1, matching=cards), is_current="false")
+            .unionByName(derive(self.table.read(matching=cards), is_current="true"))
             .groupBy("card_id", "in_ts", "out_ts", "origin", "dest")
             .agg(*named(trips_before="count_if(NOT is_current)", trips_after="count_if(is_current)"))
             .where("trips_before != trips_after")

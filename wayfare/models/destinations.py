@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.clock import timestamp_literal
-from wayfare.functions.columns import derive, named
+from wayfare.functions.columns import named
+from wayfare.operators.lookup import look_up
 from wayfare.operators.sizing import broadcast_if_small
 from wayfare.storage import materialize
 
@@ -57,18 +58,19 @@ def backtest_destinations(routed_trips: DataFrame, stations: DataFrame, cutoff:
         )
     )
     past = trips.where("is_past")
-    votes = past.selectExpr(
-        "card_id",
-        "stack(2, place, afternoon, exit_id, 3, exit_place, NOT afternoon, entry_id, 2)"
-        " AS (place, afternoon, exit_id, weight)",
-    ).join(past.select("exit_id").distinct(), "exit_id", "left_semi")
+    both_ways = "stack(2, place, afternoon, exit_id, 3, exit_place, NOT afternoon, entry_id, 2)"
+    exits = materialize(past.groupBy("exit_id").agg(*named(weight="count(*)")))
+    # Ids have four digits, so there are at most ten thousand exits.
+    votes = past.selectExpr("card_id", f"{both_ways} AS (place, afternoon, exit_id, weight)").join(
+        F.broadcast(exits), "exit_id", "left_semi"
+    )
     predicted = trips.where("is_future").withColumn("predicted_exit_id", F.lit(None).cast("string"))
     for context in _CONTEXTS:
         predicted = (
-            predicted.join(_favourite_exits(votes, context), list(context), "left")
+            look_up(predicted, _favourite_exits(votes, context), context, "left")
             .withColumn("predicted_exit_id", F.coalesce("predicted_exit_id", "favourite"))
             .drop("favourite")
         )
-    busiest = _favourite_exits(derive(past, weight="1"), ()).first().favourite
+    busiest = _favourite_exits(exits, ()).first().favourite
     prediction = F.coalesce("predicted_exit_id", F.lit(busiest)).alias("predicted_exit_id")
     return predicted.select("trip_id", "entry_id", "exit_id", prediction)

@@ -1,8 +1,8 @@
 """Predicting how long a bus link or a taxi ride takes.
 
-Lost reports make a few durations absurdly long, so the model is built from medians: a duration is
-a first guess times one factor per grouping, such as the street or the hour. Each factor is the
-median of what the earlier ones leave unexplained (Tukey's median polish, on a log scale).
+A duration is a first guess times one factor per grouping, such as the street or the hour. Each
+factor is fitted, on a log scale, to what the earlier ones leave unexplained. Lost reports make a few
+durations absurdly long, so a factor is the mean of only the middle half of its group.
 """
 
 from collections.abc import Sequence
@@ -10,13 +10,13 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wayfare.functions.clock import is_weekend, timestamp_literal
 from wayfare.functions.columns import aliased, derive, named
 from wayfare.functions.geo import great_circle_km
 from wayfare.operators.bus.links import STREET
-from wayfare.operators.quantiles import duration_histogram, median
+from wayfare.operators.lookup import look_up
+from wayfare.operators.quantiles import duration_histogram, midmean
 from wayfare.storage import materialize
 
 # Log ratios are counted in steps of half a percent, so a group's histogram stays short.
@@ -26,7 +26,7 @@ _TIME_OF_WEEK = ("weekend", "hour_of_day")
 
 
 @dataclass(frozen=True)
-class MedianFactors:
+class DurationModel:
     """A fitted model: SQL for the log of the first guess, and a table of log factors per grouping."""
 
     log_guess: str
@@ -35,7 +35,7 @@ class MedianFactors:
     @classmethod
     def fit(
         cls, rows: DataFrame, seconds: str, log_guess: str, groupings: Sequence[tuple[Sequence[str], float]]
-    ) -> "MedianFactors":
+    ) -> "DurationModel":
         """Fit one factor after the other, each given as its columns and the rows needed to half believe it.
 
         `rows` is read once per factor, so it should be a stored table.
@@ -43,9 +43,8 @@ class MedianFactors:
         overall = cls(log_guess)._unexplained(derive(rows, everywhere="0"), seconds, ["everywhere"], 0).first()
         model = cls(f"{log_guess} + {overall.log_factor if overall else 0}D")
         for columns, doubt in groupings:
-            model = replace(
-                model, factors=(*model.factors, materialize(model._unexplained(rows, seconds, columns, doubt)))
-            )
+            factor = materialize(model._unexplained(rows, seconds, columns, doubt))
+            model = replace(model, factors=(*model.factors, factor))
         return model
 
     def _unexplained(self, rows: DataFrame, seconds: str, columns: Sequence[str], doubt: float) -> DataFrame:
@@ -54,19 +53,19 @@ class MedianFactors:
         return (
             duration_histogram(derive(self.predict(rows), ratio=ratio), columns, "ratio")
             .groupBy(*columns)
-            .agg(*named(log_factor=f"{belief} * {median('ratio')} / {_STEPS_PER_UNIT}"))
+            .agg(*named(log_factor=f"{belief} * {midmean('ratio')} / {_STEPS_PER_UNIT}"))
         )
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_seconds`. A group that was never seen has the factor 1."""
-        rows = derive(rows, predicted_seconds=self.log_guess)
+        rows = derive(rows, log_seconds=self.log_guess)
         for factor in self.factors:
             rows = (
-                rows.join(factor, factor.columns[:-1], "left")
-                .transform(derive, predicted_seconds="predicted_seconds + nvl(log_factor, 0)")
+                look_up(rows, factor, factor.columns[:-1], "left", stored=True)
+                .transform(derive, log_seconds="log_seconds + nvl(log_factor, 0)")
                 .drop("log_factor")
             )
-        return rows.withColumn("predicted_seconds", F.exp("predicted_seconds"))
+        return derive(rows, predicted_seconds="exp(log_seconds)").drop("log_seconds")
 
 
 def backtest_link_times(links: DataFrame, cutoff: datetime) -> DataFrame:
@@ -86,8 +85,8 @@ def backtest_link_times(links: DataFrame, cutoff: datetime) -> DataFrame:
             ),
         )
     )
-    groupings = [(_TIME_OF_WEEK, 20), (STREET, 0.5), (_TIME_OF_WEEK, 5), (("line_id", *STREET), 3)]
-    model = MedianFactors.fit(links.where("is_past"), "link_seconds", "ln(120)", groupings)
+    groupings = [(STREET, 0.5), (_TIME_OF_WEEK, 5), (("line_id", *STREET), 1), (_TIME_OF_WEEK, 5)]
+    model = DurationModel.fit(links.where("is_past"), "link_seconds", "ln(120)", groupings)
     return model.predict(links.where("is_future")).select("link_id", "line_id", "link_seconds", "predicted_seconds")
 
 
@@ -113,5 +112,5 @@ def backtest_ride_times(rides: DataFrame, cutoff: datetime) -> DataFrame:
         )
     )
     groupings = [(("distance_band",), 1), (_TIME_OF_WEEK, 5), (("from_x", "from_y"), 10)]
-    model = MedianFactors.fit(rides.where("is_past"), "ride_seconds", "ln(120 * street_km)", groupings)
+    model = DurationModel.fit(rides.where("is_past"), "ride_seconds", "ln(120 * street_km)", groupings)
     return model.predict(rides.where("is_future")).select("ride_id", "ride_seconds", "predicted_seconds")

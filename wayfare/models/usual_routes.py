@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from wayfare.functions.columns import aliased, derive, first_reason, named
 from wayfare.functions.geo import EARTH_RADIUS_KM
+from wayfare.operators.lookup import look_up
 from wayfare.operators.ordered import running_sum
 from wayfare.operators.taxi.market import CELL_PAIR
 from wayfare.operators.taxi.shifts import summarise_rides, with_steps
@@ -110,7 +111,7 @@ def match_usual_routes(
         off_route=f"nearest.deviation > {tolerance} AND nearest.deviation * ride_km > {slack_km}",
     )
     return (
-        shapes.join(routes, list(CELL_PAIR), "left")
+        look_up(shapes, routes, CELL_PAIR, "left")
         .transform(derive, nearest=f"IF(is_tracked, array_min(transform(routes, (route, place) -> {option})), NULL)")
         .selectExpr("ride_id", "taxi_id", *CELL_PAIR, "ride_km", *aliased(verdict=verdict), "nearest.*")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from wayfare.functions.clock import day_class, period_no
 from wayfare.functions.columns import aliased, derive, first_reason, named
 from wayfare.operators.bus.events import BUS_KEY, off_route, validate_bus_events, with_stop_no
+from wayfare.operators.lookup import look_up
 from wayfare.operators.ordered import Ordered, in_order, latest, row_number
 from wayfare.operators.quantiles import duration_histogram, mean, median, quantile
 from wayfare.storage import materialize
@@ -102,12 +103,12 @@ def delay_incidents(links: DataFrame, min_links: int = 5, factor: float = 2, nea
         .agg(*named(usual_seconds=median("link_seconds")))
     )
     delayed = materialize(
-        links.join(usual, list(STREET))
+        look_up(links, usual, STREET)
         .where(f"link_seconds > {factor} * usual_seconds")
         .transform(derive, period=period_no("depart_ts", near_seconds))
     )
     nearest_other = "bigint(least(depart_ts - other_before, other_after - depart_ts))"
-    return delayed.join(_other_delayed_buses(delayed), [*STREET, "period"]).selectExpr(
+    return look_up(delayed, _other_delayed_buses(delayed), [*STREET, "period"]).selectExpr(
         "link_id",
         "line_id",
         *STREET,

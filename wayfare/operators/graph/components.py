@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.columns import aliased, named
+from wayfare.operators.lookup import look_up
 from wayfare.session import ship_with_tasks
 from wayfare.storage import materialize
 
@@ -43,9 +44,9 @@ def _solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def renamed(frame: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    """Replace the ids in a column that `names`, a table of old and new id, lists."""
+    """Replace the ids in a column that `names`, a stored table of old and new id, lists."""
     return (
-        frame.join(names.toDF(column, "new_name"), column, "left")
+        look_up(frame, names.toDF(column, "new_name"), [column], "left", stored=True)
         .withColumn(column, F.coalesce("new_name", column))
         .select(*frame.columns)
     )

@@ -27,10 +27,11 @@ _SWEEPS_PER_CHECKPOINT = 5
 def od_matrix(routed_trips: DataFrame) -> DataFrame:
     """Trips, distinct cards and the median duration per pair of stations, kind of day and hour."""
     cell = ["entry_id", "exit_id", "day_class", "hour_of_day"]
-    trips = routed_trips.selectExpr(
-        "*", *aliased(
-            day_class=day_class("in_ts"), hour_of_day="hour(in_ts)", seconds=seconds_between("in_ts", "out_ts")
-        )
+    trips = derive(
+        routed_trips,
+        day_class=day_class("in_ts"),
+        hour_of_day="hour(in_ts)",
+        seconds=seconds_between("in_ts", "out_ts"),
     )
     return (
         duration_histogram(trips, cell, "seconds", distinct="card_id")
@@ -42,9 +43,8 @@ def od_matrix(routed_trips: DataFrame) -> DataFrame:
 def compare_with_timetable(boardings: DataFrame, timed_paths: TimedPaths, slow_seconds: int = 600) -> DataFrame:
     """Per pair of stations, how much later than the modelled arrival riders tap out."""
     pair = ["entry_id", "exit_id"]
-    arrivals = station_passes(boardings, timed_paths.where("next_id IS NULL")).transform(
-        derive, excess=seconds_between("pass_ts", "out_ts")
-    )
+    last_passes = station_passes(boardings, timed_paths.where("next_id IS NULL"))
+    arrivals = derive(last_passes, excess=seconds_between("pass_ts", "out_ts"))
     return (
         duration_histogram(arrivals, pair, "excess", minutes="sum(elapsed_fixed + elapsed_waits * wait_minutes)")
         .groupBy(*pair)
@@ -100,13 +100,13 @@ def riders_inside(trips: DataFrame, max_trip_seconds: int = 24 * 3600, long_seco
     Trips that cover the same marks are counted together before the marks are listed.
     """
     spans = (
-        trips.selectExpr(*aliased(entered=epoch_seconds("in_ts"), left=epoch_seconds("out_ts")))
-        .where(f"left - entered <= {max_trip_seconds}")
+        trips.selectExpr(*aliased(entered=epoch_seconds("in_ts"), exited=epoch_seconds("out_ts")))
+        .where(f"exited - entered <= {max_trip_seconds}")
         .groupBy(
             *named(
                 first_mark=f"ceil(entered / {BUCKET_SECONDS})",
                 first_long_mark=f"ceil((entered + {long_seconds}) / {BUCKET_SECONDS})",
-                last_mark=f"ceil(left / {BUCKET_SECONDS}) - 1",
+                last_mark=f"ceil(exited / {BUCKET_SECONDS}) - 1",
             )
         )
         .agg(*named(trips="count(*)"))

@@ -16,7 +16,8 @@ from wayfare.functions.text import differs_from
 from wayfare.operators.checked import Checked, check
 from wayfare.operators.metro.routes import RouteMap, paths_used_by
 from wayfare.operators.ordered import cluster_by_key
-from wayfare.operators.sizing import broadcast_if_small, fits_broadcast, source_bytes
+from wayfare.operators.sizing import broadcast_if_small, fits_broadcast, may_hold_hot_key
+from wayfare.storage import materialize
 
 # A rider's state is the direction (0 up, 1 down), plus this while waiting for the first train.
 WAITING = 2
@@ -27,7 +28,6 @@ _BETWEEN_POINTS = "->(?![^,]*+,[0-3](?:->|$))"
 
 # An allowance for how much larger all points of all paths are than the compressed path file.
 _TIMED_PATH_GROWTH = 200
-_FEW_BOARDINGS_BYTES = 16 * 2**20
 
 _BUCKET_TIMES = [f"{minute // 60:02d}:{minute % 60:02d}:00" for minute in range(0, 24 * 60, BUCKET_MINUTES)]
 
@@ -107,12 +107,13 @@ class TimedPaths:
     def joined_to(self, boardings: DataFrame) -> DataFrame:
         """Each boarding with each node of its path, and with its `gate_minute` since 1970.
 
-        A broadcast keeps a busy path from filling one task. Few boardings are the smaller side
-        themselves, which Spark finds out at run time.
+        A busy path must not fill one task. Nodes too many to broadcast are stored, which lets Spark
+        split their join. Few boardings are the smaller side themselves, as Spark sees at run time.
         """
-        many = source_bytes(boardings) > _FEW_BOARDINGS_BYTES
-        started = derive(boardings.drop("direction"), gate_minute=period_no("in_ts", 60))
-        return started.join(F.broadcast(self.nodes) if self.is_small and many else self.nodes, "path_id")
+        nodes = self.nodes
+        if may_hold_hot_key(boardings):
+            nodes = F.broadcast(nodes) if self.is_small else materialize(nodes)
+        return derive(boardings.drop("direction"), gate_minute=period_no("in_ts", 60)).join(nodes, "path_id")
 
 
 def time_paths(route_map: RouteMap, run_times: DataFrame, used_by: DataFrame | None = None) -> TimedPaths:
@@ -180,7 +181,7 @@ def collect_timelines(boardings: DataFrame, timed_paths: TimedPaths) -> DataFram
     if timed_paths.is_small:
         trips = cluster_by_key(boardings, by_card).join(F.broadcast(stops), "path_id")
     else:
-        trips = cluster_by_key(boardings.join(stops, "path_id"), by_card)
+        trips = cluster_by_key(boardings.join(materialize(stops), "path_id"), by_card)
 
     def bucket_after(minutes: str) -> str:
         return f"int((minute_of_day + {minutes}) div {BUCKET_MINUTES})"

@@ -21,21 +21,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions.columns import aliased, derive, named
-from wayfare.operators.sizing import broadcast_if_few, source_bytes
+from wayfare.operators.sizing import HOT_SLICES, broadcast_if_few, may_hold_hot_key, slice_rows
 from wayfare.session import shuffle_partitions
 from wayfare.storage import materialize
 
 TIME_ORDER = ("ts", "seq")
 
-# The session setting for the smallest slice worth a task of its own.
-SLICE_ROWS_SETTING = "spark.wayfare.minSliceRows"
-DEFAULT_SLICE_ROWS = 125_000
-
-# A key is hot if it fills this many slices; a shuffle partition holds about twice as many.
-_HOT_SLICES = 4
+_SLICES_PER_PARTITION = 8
 _MAX_SLICES = 200_000
 _SAMPLES_PER_SLICE = 16
-_TYPICAL_STORED_ROW_BYTES = 16
 
 # Hot rows are picked by a flag of their own. A filter on the slice would be pushed through every
 # step of the search that computes it, tripling in size each time.
@@ -176,9 +170,8 @@ class Ordered:
 
 
 def in_order(
-    frame: DataFrame, keys: Sequence[
-        str
-    ], order: Sequence[str] = TIME_ORDER, *, costly: bool = False, many_scans: bool = False
+    frame: DataFrame,
+    keys: Sequence[str], order: Sequence[str] = TIME_ORDER, *, costly: bool = False, many_scans: bool = False,
 ) -> Ordered:
     """Prepare a frame for window functions per key, cutting hot keys into slices.
 
@@ -189,12 +182,11 @@ def in_order(
     passes do not read the other rows again.
     """
     keys, order = tuple(keys), tuple(order)
-    slice_rows = int(frame.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    if source_bytes(frame) < _HOT_SLICES * slice_rows * _TYPICAL_STORED_ROW_BYTES:
+    if not may_hold_hot_key(frame):
         return Ordered(frame, keys, order)
     if costly:
         frame = materialize(frame)
-    cuts = _find_cuts(frame, keys, order, slice_rows)
+    cuts = _find_cuts(frame, keys, order)
     if cuts is None:
         return Ordered(frame, keys, order)
     slices, most_cuts = cuts.selectExpr("sum(size(_cuts) + 1)", "max(size(_cuts))").first()
@@ -208,27 +200,28 @@ def in_order(
     return Ordered(others.unionByName(hot), keys, order, slices)
 
 
-def _find_cuts(frame: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], slice_rows: int) -> DataFrame | None:
+def _find_cuts(frame: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> DataFrame | None:
     """The sorted positions `_cuts` at which each hot key is cut, or None if no key is hot.
 
     The sample is thinned to a few rows per slice before it is ranked, so the number of slices,
     not of rows, bounds both that window and the result.
     """
-    stride = max(slice_rows // _SAMPLES_PER_SLICE, 1)
+    smallest = slice_rows(frame.sparkSession)
+    stride = max(smallest // _SAMPLES_PER_SLICE, 1)
     draw = f"xxhash64({', '.join(keys + order)})"
     sample = frame.select(*keys, *order).where(f"pmod({draw}, {stride}) = 0").persist()
     try:
         sampled, largest = sample.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-        slices = min(2 * _HOT_SLICES * shuffle_partitions(frame.sparkSession), _MAX_SLICES)
-        step = min(slice_rows, _SAMPLES_PER_SLICE)
+        slices = min(_SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession), _MAX_SLICES)
+        step = min(smallest, _SAMPLES_PER_SLICE)
         thinning = ceil((sampled or 1) / (step * slices))
-        if (largest or 0) < _HOT_SLICES * step * thinning:
+        if (largest or 0) < HOT_SLICES * step * thinning:
             return None
         per_key = Window.partitionBy(*keys)
         return materialize(
             sample.where(f"pmod({draw}, {stride * thinning}) = 0")
             .withColumns({"_rank": F.row_number().over(per_key.orderBy(*order)), "_size": F.count("*").over(per_key)})
-            .where(f"_size >= {_HOT_SLICES * step} AND _rank % {step} = 0")
+            .where(f"_size >= {HOT_SLICES * step} AND _rank % {step} = 0")
             .groupBy(*keys)
             .agg(*named(_cuts=f"sort_array(collect_list({_position(order)}))"))
         )

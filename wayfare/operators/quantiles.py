@@ -54,6 +54,12 @@ def quantile(value: str, percent: int) -> str:
     return f"min(IF(100 * cumulative >= {percent} * group_size, {value}, NULL))"
 
 
+def midmean(value: str) -> str:
+    """The mean of the middle half of the rows in a ranked histogram."""
+    in_middle = "greatest(least(4 * cumulative, 3 * group_size) - greatest(4 * (cumulative - frequency), group_size), 0)"
+    return f"try_divide(sum(double({value}) * {in_middle}), sum({in_middle}))"
+
+
 def mean(value: str) -> str:
     """The mean of the rows that a histogram counts."""
     return f"try_divide(sum(double({value}) * frequency), sum(frequency))"

@@ -1,10 +1,10 @@
-"""Size checks behind every broadcast hint.
+"""The size checks behind every broadcast hint and every search for hot keys.
 
-A side that fails its check is left without a hint: Spark then shuffles it and splits skewed join
-partitions at run time.
+They choose between plans that give the same result. A side that is too large to broadcast is left
+without a hint, and Spark shuffles it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 256 * 2**20
@@ -14,6 +14,13 @@ TINY_BYTES = 256 * 2**10
 # An allowance for how much larger parsed rows are in memory than their compressed files.
 PARSED_GROWTH = 32
 
+# The session setting for the smallest slice of a key that is worth a task of its own.
+SLICE_ROWS_SETTING = "spark.wayfare.minSliceRows"
+DEFAULT_SLICE_ROWS = 125_000
+# A key is hot if it fills this many slices.
+HOT_SLICES = 4
+_TYPICAL_STORED_ROW_BYTES = 16
+
 
 def source_bytes(frame: DataFrame) -> int:
     """The size of everything that a frame reads, from the file listings; huge if it is unknown."""
@@ -39,3 +46,13 @@ def broadcast_if_few(lookup: DataFrame, rows: int) -> DataFrame:
 def unsplit_if_tiny(frame: DataFrame) -> DataFrame:
     """Tell Spark that a file of a few kilobytes is one partition, so that grouping it needs no shuffle."""
     return frame.coalesce(1) if source_bytes(frame) <= TINY_BYTES else frame
+
+
+def slice_rows(spark: SparkSession) -> int:
+    """The fewest rows of a key that get a task of their own."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
+def may_hold_hot_key(frame: DataFrame) -> bool:
+    """False if all the files that a frame reads are smaller than one hot key."""
+    return source_bytes(frame) >= HOT_SLICES * slice_rows(frame.sparkSession) * _TYPICAL_STORED_ROW_BYTES

@@ -7,6 +7,7 @@ from wayfare.functions.geo import cell_id, cell_of_id
 from wayfare.operators.graph.communities import find_communities
 from wayfare.operators.graph.components import with_lattice_components
 from wayfare.operators.graph.pagerank import pagerank
+from wayfare.operators.lookup import look_up
 from wayfare.storage import materialize
 
 
@@ -22,9 +23,7 @@ def hotspot_zones(rides: DataFrame, squares_per_degree: int = 500) -> DataFrame:
     )
     pickups, used_squares = squares.selectExpr("nvl(sum(pickups), 0)", "greatest(count(*), 1)").first()
     east = 360 * squares_per_degree
-    dense = squares.where(f"pickups > {pickups // used_squares}").transform(
-        derive, node=f"square_x * {east}L + square_y"
-    )
+    dense = derive(squares.where(f"pickups > {pickups // used_squares}"), node=f"square_x * {east}L + square_y")
     members = with_lattice_components(dense, [1, east - 1, east, east + 1])
     zones = members.groupBy("component").agg(
         *named(
@@ -34,7 +33,7 @@ def hotspot_zones(rides: DataFrame, squares_per_degree: int = 500) -> DataFrame:
             zone_pickups="sum(pickups)",
         )
     )
-    return members.join(zones, "component").drop("component", "node")
+    return look_up(members, zones, ["component"]).drop("component", "node")
 
 
 def _rides_between_cells(rides: DataFrame) -> DataFrame:

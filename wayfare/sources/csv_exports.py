@@ -14,7 +14,7 @@ from wayfare.operators.metro.counts import LOAD_COUNTS, LOAD_SCHEMA, THROUGHPUT_
 from wayfare.operators.ordered import cluster_by_key
 from wayfare.operators.taxi.segments import CELL_STATS_SCHEMA, DIRECTION_COUNTS
 from wayfare.session import shuffle_partitions
-from wayfare.storage import column_names
+from wayfare.storage import column_names, replacing
 
 # Values come back exactly as written, padding, quotes and carriage returns included.
 _OPTIONS = {
@@ -52,7 +52,7 @@ class CsvExport:
         else:
             arranged = cluster_by_key(labelled, [self.folder, self.order])
         lines = arranged.selectExpr(*self._select(self.fields, rows), self.folder)
-        lines.write.options(**_OPTIONS).partitionBy(self.folder).csv(path, mode="overwrite")
+        replacing(lines, self.folder).options(**_OPTIONS).csv(path)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read an export back. Every row holds its own key, so ids keep their leading zeros."""

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wayfare.functions.clock import FRIDAY, MONDAY_TO_THURSDAY, WEEKEND
 from wayfare.functions.columns import aliased, derive, named
@@ -42,9 +41,7 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], position: Sequence[str]
 
 def parse_stations(lines: DataFrame) -> Checked:
     """A header, then `id,name`: one row per station id with its line, key and bare name."""
-    good, rejects = check(
-        lines.where("row_no != 1"), malformed_line=differs_from("raw_line", "(?s)[0-9]{3,4},[^,].*")
-    )
+    good, rejects = check(lines.where("row_no != 1"), malformed_line=differs_from("raw_line", "(?s)[0-9]{3,4},[^,].*"))
     listed = good.selectExpr(
         "row_no",
         *aliased(station_id=pad_station_id("split_part(raw_line, ',', 1)"), name="split_part(raw_line, ',', 2)"),
@@ -93,7 +90,7 @@ def parse_run_times(lines: DataFrame) -> Checked:
         .where("cell_no > 0 AND cell != ''")
     )
     good, rejects = check(cells, malformed_cell=differs_from("cell", "[^#]+#[^#]+#[0-9]{1,4}"))
-    both_ways = good.withColumn("parts", F.split("cell", "#")).selectExpr(
+    both_ways = derive(good, parts="split(cell, '#')").selectExpr(
         "row_no",
         "cell_no",
         "stack(2, parts[0], parts[1], parts[1], parts[0]) AS (from_name, to_name)",

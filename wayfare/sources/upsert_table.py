@@ -13,15 +13,17 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.functions.columns import aliased, derive
+from wayfare.functions.columns import derive
+from wayfare.operators.lookup import having_keys
 from wayfare.storage import (
     column_names,
     empty_table,
     list_names,
     read_marker,
-    read_table,
     read_table_if_any,
+    replacing,
     write_marker,
+    write_table,
 )
 
 
@@ -45,10 +47,8 @@ class AppendLog:
 
     def write(self, version: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one version, in place of any from an earlier attempt, and return them."""
-        folder = f"{self.path}/version={version}"
         dated = rows.selectExpr(*column_names(self.schema), "date(ts) AS day")
-        dated.write.parquet(folder, mode="overwrite", partitionBy="day")
-        return read_table(self.spark, folder, dated.schema)
+        return write_table(dated, f"{self.path}/version={version}", partition_by="day")
 
     def read(self, before: int) -> DataFrame:
         """The rows of all earlier versions."""
@@ -89,13 +89,22 @@ class UpsertTable:
         """What was recorded with a commit."""
         return read_marker(self.spark, f"{self.path}/commits", str(version))
 
-    def read(self, before: int | None = None, days: Collection[date] | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version."""
-        return self._as_of([v for v in self.versions() if before is None or v < before], days)
+    def read(
+        self, before: int | None = None, days: Collection[date] | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows, or the rows as they were before a version.
+
+        `matching`, a stored table of distinct values of some key columns, picks rows before the
+        changes are laid over them, so that the other rows are never shuffled.
+        """
+        versions = [version for version in self.versions() if before is None or version < before]
+        if not versions:
+            return empty_table(self.spark, self.schema)
+        return self._as_of(versions, (len(versions) - 1) // self.copy_every * self.copy_every, days, matching)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one commit wrote, with `removed` marking deletions."""
-        return self._stored("changes", [version], None).select(*self.columns, "removed")
+        return self._stored("changes", [version]).selectExpr(*self.columns, "removed")
 
     def commit(self, version: int, changes: DataFrame, note: dict[str, Any] | None = None) -> None:
         """Insert or replace one row per key, or delete it if an optional column `removed` is true.
@@ -109,7 +118,7 @@ class UpsertTable:
             raise ValueError(f"Version {version} comes before version {earlier[-1]} of {self.path}")
         self._write("changes", version, changes)
         if earlier and len(earlier) % self.copy_every == 0:
-            self._write("copies", version, self._overlaid(self._as_of(earlier, None), [version], None))
+            self._write("copies", version, self._as_of([*earlier, version], len(earlier) - self.copy_every))
         write_marker(self.spark, f"{self.path}/commits", str(version), note)
 
     def difference(self, old: DataFrame, new: DataFrame) -> DataFrame:
@@ -125,31 +134,30 @@ class UpsertTable:
         )
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        flagged = rows.selectExpr(*self.columns, *aliased(removed="removed" if "removed" in rows.columns else "false"))
+        extras = ["removed" if "removed" in rows.columns else "false AS removed"]
         if self.dated_by:
-            flagged = flagged.withColumn("key_day", F.to_date(self.dated_by))
-        partition = "key_day" if self.dated_by else None
-        flagged.write.parquet(f"{self.path}/{kind}/version={version}", mode="overwrite", partitionBy=partition)
+            extras.append(f"date({self.dated_by}) AS key_day")
+        writer = replacing(rows.selectExpr(*self.columns, *extras), "key_day" if self.dated_by else None)
+        writer.parquet(f"{self.path}/{kind}/version={version}")
 
-    def _stored(self, kind: str, versions: list[int], days: Collection[date] | None) -> DataFrame:
+    def _stored(
+        self, kind: str, versions: list[int], days: Collection[date] | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
         schema = f"{self.schema}, removed boolean, version bigint" + (", key_day date" if self.dated_by else "")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
         rows = reader.parquet(*(f"{self.path}/{kind}/version={version}" for version in versions))
-        return rows if days is None else on_days(rows, days, "key_day")
-
-    def _as_of(self, versions: list[int], days: Collection[date] | None) -> DataFrame:
-        if not versions:
-            return empty_table(self.spark, self.schema)
-        copied = (len(versions) - 1) // self.copy_every * self.copy_every
-        base = self._stored("copies" if copied else "changes", [versions[copied]], days)
-        return self._overlaid(base.where("NOT removed").select(*self.columns), versions[copied + 1 :], days)
-
-    def _overlaid(self, base: DataFrame, versions: list[int], days: Collection[date] | None) -> DataFrame:
-        if not versions:
-            return base
-        changes = latest = self._stored("changes", versions, days)
-        if len(versions) > 1:
-            age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY version DESC)"
-            latest = derive(changes, age=age).where("age = 1")
-        unchanged = base.join(changes, list(self.key), "left_anti").select(*base.columns)
-        return unchanged.unionByName(latest.where("NOT removed").select(*base.columns))
+        rows = rows if days is None else on_days(rows, days, "key_day")
+        return rows if matching is None else having_keys(rows, matching, stored=True)
+
+    def _as_of(
+        self, versions: list[int], copied: int, days: Collection[date] | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The full copy at place `copied` among the versions, with the later changes laid over it."""
+        base = self._stored("copies" if copied else "changes", [versions[copied]], days, matching)
+        if later := versions[copied + 1 :]:
+            changes = latest = self._stored("changes", later, days, matching)
+            if len(later) > 1:
+                age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY version DESC)"
+                latest = derive(changes, age=age).where("age = 1").drop("age")
+            base = base.join(changes, list(self.key), "left_anti").unionByName(latest)
+        return base.where("NOT removed").selectExpr(*self.columns)

@@ -10,7 +10,7 @@ from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 _COMPLETE = "_COMPLETE"
@@ -157,9 +157,15 @@ def read_table_if_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_table(spark, path, schema) if exists(spark, path) else empty_table(spark, schema)
 
 
+def replacing(frame: DataFrame, partition_by: str | None = None) -> DataFrameWriter:
+    """A writer that replaces all of its folder, even in a session that replaces only the partitions written."""
+    writer = frame.write.mode("overwrite")
+    return writer.option("partitionOverwriteMode", "static").partitionBy(partition_by) if partition_by else writer
+
+
 def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace a typed table with the frame and return the table as stored."""
-    frame.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    replacing(frame, partition_by).parquet(path)
     return read_table(frame.sparkSession, path, frame.schema)
 
 

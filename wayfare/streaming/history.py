@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.functions.columns import derive, named
+from wayfare.operators.lookup import having_keys
 from wayfare.operators.ordered import TIME_ORDER, Ordered, in_order
 from wayfare.sources.upsert_table import AppendLog, distinct_days, on_days
 from wayfare.storage import materialize, read_table, schema_text, write_table
@@ -42,7 +43,8 @@ class FeedHistory:
             return in_order(derive(stored, is_new="true"), self.key, self.order)
 
         reopened = self._reopened_days(version, touched)
-        days = on_days(log.read(before=version + 1), distinct_days(reopened)).join(reopened, key_day, "left_semi")
+        days = on_days(log.read(before=version + 1), distinct_days(reopened))
+        days = having_keys(days, reopened.select(*key_day), stored=True)
         headed = days.unionByName(reopened.selectExpr(*key_day, "inline(heads)"))
         return in_order(derive(headed, is_new=f"version = {version}").drop("version"), key_day, self.order, costly=True)
 

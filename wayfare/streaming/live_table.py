@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wayfare.session import using_settings
 from wayfare.sources.sinks import quarantine
 from wayfare.sources.upsert_table import UpsertTable
-from wayfare.storage import short_lived_scratch
+from wayfare.storage import exists, short_lived_scratch
 
 # State is never evicted, so it is kept on disk instead of the heap unless the session says otherwise.
 _STATE_SETTINGS = {
@@ -45,11 +45,14 @@ class LiveTable:
 
         `state_partitions` is fixed by the first start; it defaults to the session's shuffle partitions.
         """
+        checkpoint = f"{self.out_dir}/checkpoint"
+        if self.table.versions() and not exists(self.spark, checkpoint):
+            raise RuntimeError(f"{checkpoint} is gone, so new batches would be taken for repeats; use a new folder")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(stream)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.out_dir}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(self._apply_once)
         )

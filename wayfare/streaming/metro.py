@@ -50,13 +50,10 @@ class LiveTaps(LiveTable):
             files_seen += len(file_names)
         taps, rejects = split_by_verdict(materialize(parse_taps(batch)))
         self.quarantine(rejects, "tap_lines", version)
-        stored = self.table.read(days=distinct_days(taps.selectExpr("date(ts) AS day")))
-        unseen = (
-            taps.groupBy(*_TAP)
-            .agg(*named(first_seq="min(seq)"))
-            .join(stored.withColumnRenamed("first_seq", "stored_seq"), list(_TAP), "left")
-            .where("stored_seq IS NULL OR first_seq < stored_seq")
-        )
+        offered = materialize(taps.groupBy(*_TAP).agg(*named(first_seq="min(seq)")))
+        days = distinct_days(offered.selectExpr("date(ts) AS day"))
+        stored = self.table.read(days=days, matching=offered.select(*_TAP)).withColumnRenamed("first_seq", "stored_seq")
+        unseen = offered.join(stored, list(_TAP), "left").where("stored_seq IS NULL OR first_seq < stored_seq")
         self.table.commit(version, unseen, {"files_seen": files_seen})
 
 

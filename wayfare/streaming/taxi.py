@@ -77,7 +77,7 @@ class LiveTaxiSessions(LiveTable):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         pieces = materialize(session_pieces(traceable_pings(batch).rows))
-        stored = self.table.read().join(pieces, "taxi_id", "left_semi")
+        stored = self.table.read(matching=materialize(pieces.select("taxi_id").distinct()))
         self.table.commit(version, self.table.difference(stored, join_sessions(stored.unionByName(pieces))))
 
 
