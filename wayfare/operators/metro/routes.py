@@ -23,7 +23,7 @@ from wayfare.functions.stations import (
     station_name,
     travel_direction,
 )
-from wayfare.operators.checked import Checked, check
+from wayfare.operators.checked import Checked
 from wayfare.operators.sizing import broadcast_if_small, fits_broadcast
 from wayfare.storage import materialize
 
@@ -77,10 +77,20 @@ def _with_endpoints(paths: DataFrame) -> DataFrame:
     return paths.selectExpr("*", *aliased(entry_id=entry_id, exit_id=exit_id))
 
 
-def route_trips(trips: DataFrame, route_map: RouteMap) -> Checked:
-    """Trips with their keys, `path_id`, `entry_id` and `exit_id`, and those that have no route."""
-    routed, rejects = check(with_path(trips, route_map.stations, _with_endpoints(route_map.paths)), **_ROUTE_FAULTS)
-    return Checked(routed.selectExpr(*trips.columns, *_ROUTE_COLUMNS), rejects.selectExpr(*trips.columns, "reason"))
+def _split(judged: DataFrame, trips: DataFrame, store: bool) -> Checked:
+    judged = materialize(judged) if store else judged
+    rejects = judged.where("reason IS NOT NULL").selectExpr(*trips.columns, "reason")
+    return Checked(judged.where("reason IS NULL").drop("reason"), rejects)
+
+
+def route_trips(trips: DataFrame, route_map: RouteMap, *, store: bool = False) -> Checked:
+    """Trips with their keys, `path_id`, `entry_id` and `exit_id`, and those that have no route.
+
+    A caller that reads both parts asks to `store` them, so that trips are made and looked up once.
+    """
+    routed = with_path(trips, route_map.stations, _with_endpoints(route_map.paths))
+    judged = routed.selectExpr(*trips.columns, *_ROUTE_COLUMNS, f"{first_reason(**_ROUTE_FAULTS)} AS reason")
+    return _split(judged, trips, store)
 
 
 def route_status(trips: DataFrame, route_map: RouteMap) -> DataFrame:
@@ -127,11 +137,13 @@ def with_headway(boardings: DataFrame, headways: DataFrame) -> DataFrame:
 
 def _with_first_platform(route_map: RouteMap, sections: DataFrame) -> DataFrame:
     """Paths with the `direction` and section in which they start, and any `obstacle` to following them."""
-    known_ids = route_map.stations.selectExpr("collect_list(station_id)").scalar()
+    # One flag per four-digit id lets a path be checked without being exploded.
+    ids = route_map.stations.selectExpr("collect_list(int(station_id)) AS ids")
+    is_station = ids.selectExpr("transform(sequence(0, 9999), id -> array_contains(ids, id))").scalar()
     obstacle = first_reason(
         same_name=f"{station_name('origin_key')} = {station_name('dest_key')}",
         short_path="size(station_ids) < 2",
-        unknown_station_on_path="size(array_except(station_ids, known_ids)) > 0",
+        unknown_station_on_path="exists(station_ids, id -> NOT is_station[int(id)])",
         no_section="boarding_id IS NOT NULL AND section_code IS NULL",
     )
     direction = travel_direction("entry_id", "second_id", route_map.ring_seams)
@@ -146,7 +158,7 @@ def _with_first_platform(route_map: RouteMap, sections: DataFrame) -> DataFrame:
             ),
         )
         .transform(with_section, sections)
-        .withColumn("known_ids", known_ids)
+        .withColumn("is_station", is_station)
         .selectExpr(*_ROUTE_COLUMNS, "direction", "section_code", f"{obstacle} AS obstacle")
     )
 
@@ -156,7 +168,7 @@ def board_trips(trips: DataFrame, route_map: RouteMap, timetable: Timetable, *,
 
     A trip that begins by changing lines boards nothing at its first station: it counts as going up
     and does not wait. Trips between two lines of one interchange ride nowhere and are rejected.
-    A caller that reads the result more than once asks to `store` it, so trips are looked up once.
+    `store` is as in `route_trips`.
     """
     paths = _with_first_platform(route_map, timetable.sections)
     no_headway = first_reason(no_headway="section_code IS NOT NULL AND headway_minutes IS NULL")
@@ -166,9 +178,4 @@ def board_trips(trips: DataFrame, route_map: RouteMap, timetable: Timetable, *,
         *WAIT_COLUMNS,
         f"coalesce({first_reason(**_ROUTE_FAULTS)}, obstacle, {no_headway}) AS reason",
     )
-    if store:
-        judged = materialize(judged)
-    return Checked(
-        judged.where("reason IS NULL").drop("reason"),
-        judged.where("reason IS NOT NULL").selectExpr(*trips.columns, "reason"),
-    )
+    return _split(judged, trips, store)

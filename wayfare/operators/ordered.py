@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions.columns import aliased, derive, named
-from wayfare.operators.sizing import HOT_SLICES, broadcast_if_few, may_hold_hot_key, slice_rows
+from wayfare.operators.sizing import HOT_SLICES, broadcast_if_few, may_hold_hot_key, slice_rows, task_count
 from wayfare.session import shuffle_partitions
 from wayfare.storage import materialize
 
@@ -243,4 +243,4 @@ def cluster_by_key(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The ranges cover all the columns, so a very large key spreads over consecutive files.
     """
-    return frame.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    return frame.repartitionByRange(task_count(frame), *columns).sortWithinPartitions(*columns)

@@ -56,7 +56,8 @@ def quantile(value: str, percent: int) -> str:
 
 def midmean(value: str) -> str:
     """The mean of the middle half of the rows in a ranked histogram."""
-    in_middle = "greatest(least(4 * cumulative, 3 * group_size) - greatest(4 * (cumulative - frequency), group_size), 0)"
+    low, high = "greatest(4 * (cumulative - frequency), group_size)", "least(4 * cumulative, 3 * group_size)"
+    in_middle = f"greatest({high} - {low}, 0)"
     return f"try_divide(sum(double({value}) * {in_middle}), sum({in_middle}))"
 
 

@@ -7,6 +7,8 @@ without a hint, and Spark shuffles it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfare.session import shuffle_partitions
+
 BROADCAST_BYTES = 256 * 2**20
 BROADCAST_ROWS = 500_000
 TINY_BYTES = 256 * 2**10
@@ -56,3 +58,10 @@ def slice_rows(spark: SparkSession) -> int:
 def may_hold_hot_key(frame: DataFrame) -> bool:
     """False if all the files that a frame reads are smaller than one hot key."""
     return source_bytes(frame) >= HOT_SLICES * slice_rows(frame.sparkSession) * _TYPICAL_STORED_ROW_BYTES
+
+
+def task_count(frame: DataFrame) -> int:
+    """How many tasks to use for rows whose work, such as opening files, is out of proportion to their bytes."""
+    spark = frame.sparkSession
+    most = shuffle_partitions(spark)
+    return most if may_hold_hot_key(frame) else min(most, spark.sparkContext.defaultParallelism)

@@ -58,7 +58,7 @@ def publish_trips(taps: DataFrame, out_dir: str) -> DataFrame:
 
 def publish_throughput(trips: DataFrame, route_map: RouteMap, out_dir: str) -> DataFrame:
     """Store entries and exits per station and five minutes, and export them per station."""
-    routed, rejects = route_trips(trips, route_map)
+    routed, rejects = route_trips(trips, route_map, store=True)
     throughput = publish(count_throughput(routed), rejects, out_dir, "station_throughput")
     THROUGHPUT_BY_STATION.write(throughput, f"{out_dir}/station_throughput_csv")
     return throughput
@@ -111,7 +111,7 @@ def metro_trips(
 def station_throughput(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count entries and exits per metro station and five minutes, and export them per station."""
     out_dir, route_map = output_folder(spark, out_dir), SideFiles(spark, data_dir).route_map()
-    return publish_throughput(metro_trips(spark, data_dir, out_dir), route_map, out_dir)
+    return publish_throughput(MetroData(spark, data_dir).trips, route_map, out_dir)
 
 
 def trip_timelines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfare.functions.clock import parse_ts
 from wayfare.operators.metro.counts import LOAD_COUNTS, LOAD_SCHEMA, THROUGHPUT_SCHEMA
 from wayfare.operators.ordered import cluster_by_key
+from wayfare.operators.sizing import task_count
 from wayfare.operators.taxi.segments import CELL_STATS_SCHEMA, DIRECTION_COUNTS
-from wayfare.session import shuffle_partitions
 from wayfare.storage import column_names, replacing
 
 # Values come back exactly as written, padding, quotes and carriage returns included.
@@ -47,7 +47,7 @@ class CsvExport:
         labelled = rows.selectExpr("*", f"{self.name} AS {self.folder}")
         if self.order == "bucket_ts":
             # A place has one row per five minutes however busy it is, so one task can write its file.
-            spread = labelled.repartition(shuffle_partitions(rows.sparkSession), self.folder)
+            spread = labelled.repartition(task_count(rows), self.folder)
             arranged = spread.sortWithinPartitions(self.folder, self.order)
         else:
             arranged = cluster_by_key(labelled, [self.folder, self.order])
