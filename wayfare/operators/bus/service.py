@@ -5,6 +5,7 @@ All functions take the placed events of `events.with_stop_no`.
 
 from pyspark.sql import DataFrame
 
+from wayfare.functions.clock import BUCKET_SECONDS, epoch_seconds, period_start
 from wayfare.functions.columns import derive, named
 from wayfare.operators.bus.events import BUS_KEY, ROUTE_KEY, STOP_KEY
 from wayfare.operators.ordered import Ordered, in_order, latest, previous, row_number
@@ -110,6 +111,28 @@ def route_runs(placed_events: DataFrame, route_stops: DataFrame) -> DataFrame:
     )
 
 
+def peak_fleet(runs: DataFrame) -> DataFrame:
+    """Per line and date, the most buses on a run at one five-minute mark, when that first was, and their hours."""
+    start = epoch_seconds("start_ts")
+    return (
+        derive(
+            runs, first=f"ceil({start} / {BUCKET_SECONDS})", last=f"floor(({start} + run_seconds) / {BUCKET_SECONDS})"
+        )
+        .where("first <= last")
+        .transform(derive, mark="explode(sequence(first, last))")
+        .groupBy("line_id", *named(mark_ts=period_start("mark", BUCKET_SECONDS)))
+        .agg(*named(buses="count(DISTINCT vehicle_id)"))
+        .groupBy("line_id", *named(service_date="date(mark_ts)"))
+        .agg(
+            *named(
+                peak_buses="max(buses)",
+                peak_ts="min_by(mark_ts, struct(-buses, mark_ts))",
+                bus_hours=f"sum(buses) * {BUCKET_SECONDS} / 3600",
+            )
+        )
+    )
+
+
 def missed_stops(placed_events: DataFrame, route_stops: DataFrame) -> DataFrame:
     """The stops that a run passed without a report, timed evenly between the reports around them."""
     names = route_stops.groupBy(*ROUTE_KEY, "stop_no").agg(*named(stop_name="min(stop_name)"))

@@ -14,7 +14,8 @@ from wayfare.functions.clock import (
     seconds_between,
 )
 from wayfare.functions.columns import aliased, derive, named
-from wayfare.functions.stations import line_of, station_key
+from wayfare.functions.stations import line_of, station_key, travel_direction
+from wayfare.operators.metro.routes import RouteMap, Timetable, with_headway, with_section
 from wayfare.operators.metro.timelines import TimedPaths, pool_boardings, station_passes
 from wayfare.operators.quantiles import duration_histogram, median
 from wayfare.storage import materialize
@@ -22,6 +23,7 @@ from wayfare.storage import materialize
 # `percentile_approx` misplaces a quantile by at most one part in this many rows.
 _QUANTILE_ACCURACY = 2_000
 _SWEEPS_PER_CHECKPOINT = 5
+_SLOT_MINUTES = 30
 
 
 def od_matrix(routed_trips: DataFrame) -> DataFrame:
@@ -60,18 +62,59 @@ def compare_with_timetable(boardings: DataFrame, timed_paths: TimedPaths, slow_s
     )
 
 
+def _riders_per_hop(boardings: DataFrame, timed_paths: TimedPaths, period: str, minutes: int) -> DataFrame:
+    hops = station_passes(pool_boardings(boardings), timed_paths.where("by_train"))
+    left_in = period_start(f"floor((pass_minute - step_minutes) / {minutes})", 60 * minutes)
+    stretch = named(from_id="previous_id", to_id="station_id", **{period: left_in})
+    return hops.groupBy(*stretch).agg(*named(riders="sum(riders)"))
+
+
 def hop_flows(boardings: DataFrame, timed_paths: TimedPaths) -> DataFrame:
     """Riders per stretch of track and hour of leaving, with each line's fullest stretches marked."""
-    hops = station_passes(pool_boardings(boardings), timed_paths.where("by_train"))
-    left_in = hour_start("pass_ts - INTERVAL 1 MINUTE * step_minutes")
     return (
-        hops.groupBy(*named(from_id="previous_id", to_id="station_id", hour_ts=left_in))
-        .agg(*named(riders="sum(riders)"))
+        _riders_per_hop(boardings, timed_paths, "hour_ts", 60)
         .selectExpr("from_id", "to_id", "hour_ts", *aliased(metro_line=line_of("from_id")), "riders")
         .transform(derive, is_peak_hop="riders = max(riders) OVER (PARTITION BY metro_line, hour_ts)")
     )
 
 
+def train_loads(boardings: DataFrame, timed_paths: TimedPaths, route_map: RouteMap, timetable: Timetable) -> DataFrame:
+    """Riders per train on each stretch of track and half hour; null where the timetable has no headway."""
+    direction = travel_direction("from_id", "to_id", route_map.ring_seams)
+    return (
+        _riders_per_hop(boardings, timed_paths, "in_ts", _SLOT_MINUTES)
+        .transform(derive, boarding_id="from_id", direction=direction)
+        .transform(with_section, timetable.sections)
+        .transform(with_headway, timetable.headways)
+        .selectExpr(
+            "from_id",
+            "to_id",
+            "in_ts AS slot_ts",
+            "riders",
+            "headway_minutes",
+            f"riders * headway_minutes / {_SLOT_MINUTES} AS riders_per_train",
+        )
+    )
+
+
+def audit_fares(routed_trips: DataFrame) -> DataFrame:
+    """Per pair of stations, the commonest `fare` (the higher if tied), revenue, and trips charged otherwise."""
+    return (
+        routed_trips.groupBy("origin_key", "dest_key", "fare")
+        .agg(*named(trips="count(*)"))
+        .transform(derive, usual_fare="max_by(fare, struct(trips, fare)) OVER (PARTITION BY origin_key, dest_key)")
+        .groupBy("origin_key", "dest_key", "usual_fare")
+        .agg(
+            *named(
+                trips="sum(trips)",
+                revenue="sum(trips * fare)",
+                cheaper_trips="sum(IF(fare < usual_fare, trips, 0))",
+                dearer_trips="sum(IF(fare > usual_fare, trips, 0))",
+            )
+        )
+    )
+
+
 def transfer_volumes(boardings: DataFrame, timed_paths: TimedPaths) -> DataFrame:
     """Changes from one train to another, and the distinct cards making them, per platform pair and hour."""
     alighting = "IF(by_train, struct(station_id, direction, elapsed_fixed, elapsed_waits), NULL)"

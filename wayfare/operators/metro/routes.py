@@ -5,7 +5,7 @@ is joined on the left, so no trip is multiplied or lost.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +48,10 @@ class RouteMap:
     ring_seams: Sequence[tuple[str, str]] = RING_SEAMS
     transfer_minutes: int = TRANSFER_MINUTES
 
+    def stored(self) -> "RouteMap":
+        """The same map with its paths parsed once and for all."""
+        return replace(self, paths=materialize(self.paths))
+
 
 @dataclass(frozen=True)
 class Timetable:

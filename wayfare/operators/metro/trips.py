@@ -4,15 +4,13 @@ Only the fare tells the two gates apart: an entry costs nothing, an exit is paid
 fare is a refund that affects no trip.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.columns import aliased, first_reason, named
 from wayfare.functions.stations import station_key
 from wayfare.operators.checked import Checked, check
-from wayfare.operators.ordered import TIME_ORDER, Ordered, following, in_order, latest_before, previous
+from wayfare.operators.ordered import Ordered, following, in_order, latest_before, previous
 
 # The values of `travel_mode` for metro and bus.
 METRO, BUS = "地铁", "公交"
@@ -37,17 +35,24 @@ def validate_taps(taps: DataFrame) -> Checked:
     return Checked(complete.where("fare >= 0").drop("travel_mode"), rejects)
 
 
-def pair_trips(gate_taps: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataFrame:
+def pair_trips(gate_taps: DataFrame, *exit_columns: str) -> DataFrame:
     """One trip per exit that directly follows an entry of the same card, named by the exit's `seq`.
 
     So a later entry replaces an open one and a second exit is ignored. Trips come out grouped by
     card and in time order, in one stretch per slice for a card that `in_order` had to cut.
+    `exit_columns` are further columns of the exit to keep, such as its fare.
     """
-    taps = in_order(gate_taps, ["card_id"], order).scan(
+    taps = in_order(gate_taps, ["card_id"]).scan(
         after_entry=previous("fare = 0"), in_ts=previous("ts"), origin=previous("station")
     )
     return taps.rows.where("fare > 0 AND after_entry").selectExpr(
-        "seq AS trip_id", "card_id", "in_ts", "ts AS out_ts", "trim(origin) AS origin", "trim(station) AS dest"
+        "seq AS trip_id",
+        "card_id",
+        "in_ts",
+        "ts AS out_ts",
+        "trim(origin) AS origin",
+        "trim(station) AS dest",
+        *exit_columns,
     )
 
 

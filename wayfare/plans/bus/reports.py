@@ -48,6 +48,11 @@ def bus_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.route_runs(bus.placed_events, bus.route_stops)
 
 
+def bus_peak_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find how many buses each line has on the road at its peak of each day, which is the fleet it needs."""
+    return service.peak_fleet(bus_runs(spark, data_dir))
+
+
 def bus_missed_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate when buses passed the stops that they failed to report."""
     bus = BusData(spark, data_dir)

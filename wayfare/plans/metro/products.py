@@ -4,7 +4,7 @@ Each `publish_*` function writes one product with its quarantine and export, and
 stored. The jobs below chain them, from loaded tables or from raw files.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,7 @@ from wayfare.operators.metro.timelines import (
 )
 from wayfare.operators.metro.trips import pair_trips, validate_taps
 from wayfare.plans.metro.data import MetroData
+from wayfare.session import run_together
 from wayfare.sources.csv_exports import LOAD_BY_STATION, THROUGHPUT_BY_STATION
 from wayfare.sources.feeds import ingest, parse_taps
 from wayfare.sources.keyed_text import read_timeline_text
@@ -145,12 +146,14 @@ def trip_presence(
 def throughput_from_files(spark: SparkSession, raw_dir: str, side_dir: str, out_dir: str) -> DataFrame:
     """From raw card, station and path files to one throughput folder per station; returns what was exported."""
     route_map = SideFiles(spark, side_dir, raw=True).route_map()
-    publish_throughput(_trips_of_files(spark, raw_dir, out_dir), route_map, out_dir)
+    trips, route_map = run_together(spark, lambda: _trips_of_files(spark, raw_dir, out_dir), route_map.stored)
+    publish_throughput(trips, route_map, out_dir)
     return THROUGHPUT_BY_STATION.read(spark, f"{out_dir}/station_throughput_csv")
 
 
 def station_load_from_files(spark: SparkSession, raw_dir: str, side_dir: str, out_dir: str) -> DataFrame:
     """From raw card and side files, through saved timelines, to one load folder per station; returns the export."""
     network = MetroNetwork.open(SideFiles(spark, side_dir, raw=True))
-    publish_load_of_timelines(publish_timelines(_trips_of_files(spark, raw_dir, out_dir), network, out_dir), out_dir)
+    trips, route_map = run_together(spark, lambda: _trips_of_files(spark, raw_dir, out_dir), network.route_map.stored)
+    publish_load_of_timelines(publish_timelines(trips, replace(network, route_map=route_map), out_dir), out_dir)
     return LOAD_BY_STATION.read(spark, f"{out_dir}/station_load_csv")

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.operators.metro import flows, network, riders, stations
+from wayfare.operators.metro.routes import route_trips
+from wayfare.operators.metro.trips import pair_trips
 from wayfare.plans.metro.data import MetroData
 from wayfare.sources.side_files import SideFiles
 from wayfare.storage import output_folder, write_table
@@ -31,6 +33,18 @@ def metro_hop_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.hop_flows(metro.boardings, metro.timed_paths)
 
 
+def metro_train_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how full the trains are on every stretch of track and half hour, to see where more are needed."""
+    metro = MetroData(spark, data_dir)
+    return flows.train_loads(metro.boardings, metro.timed_paths, metro.route_map, metro.side_files.timetable())
+
+
+def metro_fare_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the fare table from what riders paid, with the revenue and the trips that were charged otherwise."""
+    metro = MetroData(spark, data_dir)
+    return flows.audit_fares(route_trips(route_map=metro.route_map, trips=pair_trips(metro.gate_taps, "fare")).rows)
+
+
 def metro_transfer_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count riders changing trains per interchange, pair of platforms and hour."""
     metro = MetroData(spark, data_dir)

@@ -27,29 +27,29 @@ LENIENT_CODING = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.cod
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
-    """The bytes of each line of a batch or streaming text source, with the file and split it came from."""
+    """The bytes of each line of a batch or streaming text source, with its split and URL-encoded file name."""
     return text.selectExpr(
-        *aliased(
-            file_name="url_decode(replace(_metadata.file_name, '+', '%2B'))",
-            split_start="_metadata.file_block_start",
-            raw_line="CAST(value AS BINARY)",
-        )
+        "_metadata.file_name AS encoded_name", "_metadata.file_block_start AS split_start", "binary(value) AS raw_line"
     )
 
 
-def number_lines(located: DataFrame, file_names: list[str], first_file_no: int = 0) -> DataFrame:
-    """Give located lines a unique `seq` that rises by file name, then by place in the file.
+def number_lines(located: DataFrame, encoded_names: list[str], first_file_no: int = 0) -> DataFrame:
+    """Give located lines their `file_name` and a unique `seq` that rises by that name, then by place in the file.
 
     No shuffle is needed: a task reads at most one split's worth of bytes, hence fewer lines than
     twice that, so adding its row count to twice the split's offset never reaches the next split.
     """
-    numbers = pa.array(range(first_file_no, first_file_no + len(file_names)), pa.int64())
-    listing = pa.table({"file_no": numbers, "file_name": pa.array(sorted(file_names), pa.string())})
-    files = located.sparkSession.createDataFrame(listing)
+    names = sorted(encoded_names, key=unquote)
+    listing = {
+        "file_no": pa.array(range(first_file_no, first_file_no + len(names)), pa.int64()),
+        "encoded_name": pa.array(names, pa.string()),
+        "file_name": pa.array(map(unquote, names), pa.string()),
+    }
+    files = located.sparkSession.createDataFrame(pa.table(listing))
     return (
         derive(located, place=f"2 * split_start + {_ROW_IN_TASK}")
-        .join(broadcast_if_few(files, len(numbers)), "file_name")
-        .selectExpr(*aliased(seq=f"shiftleft(file_no, {_PLACE_BITS}) + place"), "file_name", "raw_line")
+        .join(broadcast_if_few(files, len(names)), "encoded_name")
+        .selectExpr(f"shiftleft(file_no, {_PLACE_BITS}) + place AS seq", "file_name", "raw_line")
     )
 
 
@@ -60,10 +60,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     byte of a line feed.
     """
     text = spark.read.text(require(spark, path, "input"), lineSep="\n")
-    file_names = [unquote(uri.rpartition("/")[2]) for uri in text.inputFiles()]
-    if len(set(file_names)) < len(file_names):
+    names = [uri.rpartition("/")[2] for uri in text.inputFiles()]
+    if len(set(names)) < len(names):
         raise ValueError(f"Files are ordered by name, so no two may share one: {path}")
-    return number_lines(locate_lines(text), file_names)
+    return number_lines(locate_lines(text), names)
 
 
 def with_text(lines: DataFrame, encoding: str) -> DataFrame:

@@ -45,7 +45,7 @@ class LiveTaps(LiveTable):
         earlier = self.table.versions()
         files_seen = self.table.note(earlier[-1])["files_seen"] if earlier else 0
         if "seq" not in batch.columns:
-            file_names = [row.file_name for row in batch.select("file_name").distinct().collect()]
+            file_names = [row.encoded_name for row in batch.select("encoded_name").distinct().collect()]
             batch = number_lines(batch, file_names, files_seen)
             files_seen += len(file_names)
         taps, rejects = split_by_verdict(materialize(parse_taps(batch)))
@@ -76,8 +76,8 @@ class LiveStationLoad(LiveTable):
         self.table = UpsertTable(spark, f"{out_dir}/station_load", LOAD_SCHEMA, LOAD_KEY)
         route_map, run_times = side_files.route_map(), side_files.run_times().rows
         self._timetable = side_files.timetable()
-        self._route_map = replace(route_map, paths=materialize(route_map.paths))
-        timed_paths = time_paths(route_map, run_times)
+        self._route_map = route_map.stored()
+        timed_paths = time_paths(self._route_map, run_times)
         self._timed_paths = replace(timed_paths, nodes=materialize(timed_paths.nodes))
 
     def apply(self, batch: DataFrame, version: int) -> None:
