@@ -9,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_rows, at, frame, parsed_taps, rows_of, run_sql
 from tests.town import arrow_table, write_tables
-from wayfare.incremental.station_load import LoadStore
 from wayfare.plans.bus.products import bus_links_daily_increment
 from wayfare.plans.city import products
+from wayfare.plans.metro.products import merge_partial_loads
 from wayfare.plans.metro.trips import trips_late_tap_upsert
 from wayfare.plans.taxi.products import cell_stats_late_backfill
 from wayfare.sources import upsert_table
@@ -19,7 +19,8 @@ from wayfare.sources.tables import SCHEMAS
 from wayfare.sources.upsert_table import UpsertTable
 from wayfare.storage import list_names, shared_folder
 from wayfare.streaming.follow import follow
-from wayfare.streaming.metro import stream_tap_file_ingest
+from wayfare.streaming.metro import stream_gate_counts, stream_tap_file_ingest
+from wayfare.streaming.taxi import stream_taxi_latest
 
 NET_TRIP_CHANGE = """
 WITH offered AS (
@@ -42,14 +43,16 @@ HAVING trips_before <> trips_after
 """
 
 
-def fail_commits_to(monkeypatch, table_name):
-    """Let commits to one table write their data and then die before their marker."""
+def fail_commits_to(monkeypatch, table_name, from_version=0, after_marker=False):
+    """Let commits to one table write their data and then die, just before or just after their marker."""
     write_marker = upsert_table.write_marker
 
-    def dying(spark, folder, *rest):
-        if folder.endswith(f"/{table_name}/commits"):
+    def dying(spark, folder, version, note):
+        dies = folder.endswith(f"/{table_name}/commits") and int(version) >= from_version
+        if after_marker or not dies:
+            write_marker(spark, folder, version, note)
+        if dies:
             raise OSError("staged failure")
-        write_marker(spark, folder, *rest)
 
     monkeypatch.setattr(upsert_table, "write_marker", dying)
 
@@ -94,8 +97,8 @@ def test_a_partial_load_counts_once_and_its_bad_lines_are_set_aside(spark, tmp_p
     for path in partials.values():
         path.write_text("0111,1A,2015-04-01,08:00:00\t1,0,2,0\n0111,1A,2015-04-01,25:00:00\t1,0,0,0\n0111\t1\n")
     for offered in ("a", "ab", "ba"):
-        LoadStore(spark, str(tmp_path)).merge({name: str(partials[name]) for name in offered})
-    assert rows_of(LoadStore(spark, str(tmp_path)).table.read()) == [("0111", at("08:00"), "1A", 2, 0, 4, 0, 2)]
+        merged = merge_partial_loads(spark, [str(partials[name]) for name in offered], str(tmp_path))
+    assert rows_of(merged) == [("0111", at("08:00"), "1A", 2, 0, 4, 0, 2)]
     assert len(pq.read_table(tmp_path / "quarantine" / "partial_loads")) == 4
 
 
@@ -151,6 +154,19 @@ def test_a_stream_that_dies_in_a_batch_resumes_and_undoes_a_trip_of_a_later_day(
     assert list_names(spark, scratch) == folders_before
 
 
+@pytest.mark.parametrize("job, table", [(stream_gate_counts, "gate_counts"), (stream_taxi_latest, "taxi_positions")])
+def test_counts_are_neither_lost_nor_doubled_when_a_later_batch_is_repeated(
+    spark, town, tmp_path, monkeypatch, job, table
+):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="staged failure"):
+        fail_commits_to(patch, table, from_version=1)
+        job(spark, town, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="staged failure"):
+        fail_commits_to(patch, table, from_version=1, after_marker=True)
+        job(spark, town, str(tmp_path))
+    assert_same_rows(job(spark, town, str(tmp_path)), run_sql(f"FROM {job.__name__}", town))
+
+
 def test_streamed_card_lines_are_stored_once_each(spark, town):
     distinct = "SELECT min(seq) AS first_seq, * EXCLUDE (seq, status) FROM late WHERE status = 'ok' GROUP BY ALL"
     assert_same_rows(stream_tap_file_ingest(spark, town), run_sql(distinct, town, late=parsed_taps(town)))

@@ -5,18 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.functions.columns import derive
-from wayfare.operators.metro.counts import LOAD_COUNTS, LOAD_KEY, LOAD_SCHEMA, merge_load
+from wayfare.operators.metro.counts import LOAD_COUNTS, LOAD_KEY, LOAD_SCHEMA
 from wayfare.sources.keyed_text import LOAD, parse_load_text, read_text
 from wayfare.sources.sinks import quarantine
 from wayfare.sources.upsert_table import UpsertTable
-from wayfare.storage import list_names, materialize, replacing
-
-
-def added_load(table: UpsertTable, counts: DataFrame) -> DataFrame:
-    """The changes that add counts, which may be negative, to a stored load table; emptied rows go."""
-    counts = materialize(merge_load(counts.selectExpr(*table.columns)))
-    totals = merge_load(table.read(matching=counts.selectExpr(*LOAD_KEY)), counts)
-    return derive(totals, removed=" AND ".join(f"{name} = 0" for name in LOAD_COUNTS))
+from wayfare.storage import list_names, replacing
 
 
 def write_partial_loads(load: DataFrame, path: str, name_column: str) -> dict[str, str]:
@@ -31,7 +24,7 @@ class LoadStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
-        self.table = UpsertTable(spark, f"{folder}/station_load", f"{LOAD_SCHEMA}, partials int", LOAD_KEY)
+        self.table = UpsertTable(spark, f"{folder}/merged_load", f"{LOAD_SCHEMA}, partials int", LOAD_KEY)
 
     def merged_names(self) -> set[str]:
         """The partial tables that have been counted."""
@@ -47,6 +40,6 @@ class LoadStore:
             return
         version = self.table.next_version()
         counts, rejects = parse_load_text(read_text(self._spark, *(partials[name] for name in names)))
-        changes = added_load(self.table, derive(counts, partials="1"))
+        changes = self.table.added(derive(counts, partials="1"), [*LOAD_COUNTS, "partials"])
         quarantine(rejects, self._folder, f"partial_loads/version={version}")
         self.table.commit(version, derive(changes, partials="int(partials)"), {"partials": names})

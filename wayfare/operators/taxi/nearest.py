@@ -3,7 +3,8 @@
 Pings are binned into cubes and periods, and a pickup looks only into the bins that its search
 touches. Where taxis are so dense that this would still compare too many pairs, the search starts
 with a small radius. A pickup that finds a taxi within it is done, since nothing outside can be
-nearer, and only the others, which lie in emptier places, search farther.
+nearer, and only the others, which lie in emptier places, search farther. The pings of the busiest
+id get bins of their own, so that an id shared by many terminals is not compared with itself.
 """
 
 from functools import reduce
@@ -17,7 +18,7 @@ from wayfare.functions.geo import globe_position, great_circle_km
 from wayfare.storage import materialize
 
 _AXES = ("x", "y", "z")
-_BIN = ["period", *(f"cube_{axis}" for axis in _AXES)]
+_BIN = ["of_busiest", "period", *(f"cube_{axis}" for axis in _AXES)]
 
 _RADIUS_GROWTH = 4
 _SMALLEST_RADIUS_KM = 0.0001
@@ -25,8 +26,9 @@ _SMALLEST_RADIUS_KM = 0.0001
 _SLACK_KM = 1e-9
 
 
-def _located(points: DataFrame) -> DataFrame:
-    return points.selectExpr("*", *aliased(second=epoch_seconds("ts"), **globe_position("lon", "lat"))).drop("ts")
+def _located(points: DataFrame, busiest_id: str | None) -> DataFrame:
+    flagged = points.withColumn("of_busiest", F.expr("taxi_id").eqNullSafe(busiest_id))
+    return flagged.selectExpr("* EXCEPT (ts)", *aliased(second=epoch_seconds("ts"), **globe_position("lon", "lat")))
 
 
 def _binned(points: DataFrame, radius_km: float, max_age: int) -> DataFrame:
@@ -41,7 +43,7 @@ def _searched_bins(pickups: DataFrame, radius_km: float, max_age: int) -> DataFr
     spans["period"] = (f"(second - {max_age}) / {max_age + 1}", f"second / {max_age + 1}")
     for name, (low, high) in spans.items():
         pickups = pickups.withColumn(name, F.expr(f"explode_outer(sequence(floor({low}), floor({high})))"))
-    return pickups
+    return derive(pickups, of_busiest="explode_outer(IF(of_busiest, array(false), array(false, true)))")
 
 
 def _pairs_per_point(pickups: DataFrame, vacant: DataFrame, radius_km: float, max_age: int) -> float:
@@ -96,18 +98,19 @@ def nearest_vacant(
     Of equally close pings the latest wins. `pairs_per_point` only decides how small the first
     search is, never what is found.
     """
-    pickups = _located(
-        materialize(rides.selectExpr("ride_id", "taxi_id", "pickup_ts AS ts", "pickup_lon AS lon", "pickup_lat AS lat"))
+    starts = materialize(
+        rides.selectExpr("ride_id", "taxi_id", "pickup_ts AS ts", "pickup_lon AS lon", "pickup_lat AS lat")
     )
+    busiest_id = starts.groupBy("taxi_id").count().selectExpr("max_by(taxi_id, count)").first()[0]
     pings = usable_pings.where("free_flag = 1").select("lon", "lat", "ts", "taxi_id", "seq")
-    vacant = _located(pings)
+    pickups, vacant = _located(starts, busiest_id), _located(pings, busiest_id)
 
     def is_crowded(radius: float) -> bool:
         return _pairs_per_point(pickups, vacant, radius, max_age_seconds) > pairs_per_point
 
     nearer_radii = []
     if is_crowded(radius_km):
-        vacant = _located(materialize(_possible_winners(pings)))
+        vacant = _located(materialize(_possible_winners(pings)), busiest_id)
         nearer_radii.append(radius_km / _RADIUS_GROWTH)
         while nearer_radii[-1] > _SMALLEST_RADIUS_KM and is_crowded(nearer_radii[-1]):
             nearer_radii.append(nearer_radii[-1] / _RADIUS_GROWTH)

@@ -109,11 +109,11 @@ def simplify_tracks(usable_pings: DataFrame, tolerance_metres: float = 50) -> Da
     """The pings to keep so that each dropped one lies within the tolerance of the thinned track."""
     pings = (
         with_steps(usable_pings)
+        .derive(must_stay="opens_shift OR ends_shift OR free_flag != previous_free_flag")
+        # A ping at the place of the one before is as close to the thinned track as that one.
+        .where("must_stay OR lon != previous_lon OR lat != previous_lat")
         .scan(shift_id=SHIFT_ID, point_no=row_number())
-        .derive(
-            is_anchor=f"opens_shift OR ends_shift OR free_flag != previous_free_flag OR point_no % {MAX_STRETCH} = 0"
-        )
-        .rows.select(*_COLUMNS, "point_no", "is_anchor")
+        .rows.selectExpr(*_COLUMNS, "point_no", f"must_stay OR point_no % {MAX_STRETCH} = 0 AS is_anchor")
     )
     thin = partial(_thin_batches, tolerance=tolerance_metres - _ROUNDING_METRES)
     return pings.sortWithinPartitions("taxi_id", "ts", "seq").mapInArrow(thin, pings.select(*_COLUMNS).schema)

@@ -4,10 +4,12 @@ Each `publish_*` function writes one product with its quarantine and export, and
 stored. The jobs below chain them, from loaded tables or from raw files.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfare.incremental.station_load import LoadStore
 from wayfare.operators.checked import Checked
 from wayfare.operators.metro.counts import count_load, count_throughput
 from wayfare.operators.metro.routes import RouteMap, Timetable, board_trips, route_trips
@@ -157,3 +159,10 @@ def station_load_from_files(spark: SparkSession, raw_dir: str, side_dir: str, ou
     trips, route_map = run_together(spark, lambda: _trips_of_files(spark, raw_dir, out_dir), network.route_map.stored)
     publish_load_of_timelines(publish_timelines(trips, replace(network, route_map=route_map), out_dir), out_dir)
     return LOAD_BY_STATION.read(spark, f"{out_dir}/station_load_csv")
+
+
+def merge_partial_loads(spark: SparkSession, partial_dirs: Sequence[str], out_dir: str) -> DataFrame:
+    """Add load tables in key-tab-value text to the stored one; a folder that was merged before is skipped."""
+    store = LoadStore(spark, out_dir)
+    store.merge({folder.rstrip("/"): folder for folder in partial_dirs})
+    return store.table.read()

@@ -13,12 +13,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.functions.columns import derive
+from wayfare.functions.columns import derive, named
 from wayfare.operators.lookup import having_keys
 from wayfare.storage import (
     column_names,
     empty_table,
     list_names,
+    materialize,
     read_marker,
     read_table_if_any,
     replacing,
@@ -121,6 +122,17 @@ class UpsertTable:
             self._write("copies", version, self._as_of([*earlier, version], len(earlier) - self.copy_every))
         write_marker(self.spark, f"{self.path}/commits", str(version), note)
 
+    def added(self, rows: DataFrame, counts: Sequence[str]) -> DataFrame:
+        """The changes that add the `counts` of some rows, which may be negative, to the stored ones.
+
+        A row whose counts all come to 0 is removed.
+        """
+        labels = [name for name in self.columns if name not in counts]
+        sums = named(**{name: f"sum({name})" for name in counts})
+        rows = materialize(rows.groupBy(*labels).agg(*sums))
+        totals = self.read(matching=rows.selectExpr(*self.key)).unionByName(rows).groupBy(*labels).agg(*sums)
+        return derive(totals, removed=" AND ".join(f"{name} = 0" for name in counts))
+
     def difference(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """The changes that turn some stored rows into others; rows that stay the same are left out."""
         values = [name for name in self.columns if name not in self.key]

@@ -5,11 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.functions.clock import time_bucket
-from wayfare.functions.columns import derive, named
+from wayfare.functions.columns import aliased, named
 from wayfare.functions.stations import station_key
-from wayfare.incremental.station_load import added_load
 from wayfare.incremental.trips import as_upserts
-from wayfare.operators.metro.counts import LOAD_KEY, LOAD_SCHEMA, count_load
+from wayfare.operators.metro.counts import LOAD_COUNTS, LOAD_KEY, LOAD_SCHEMA, count_load
 from wayfare.operators.metro.riders import FEEDER_ORDER, boardings_and_entries, new_feeders
 from wayfare.operators.metro.routes import board_trips
 from wayfare.operators.metro.timelines import expand_trips, pool_boardings, time_paths
@@ -20,7 +19,7 @@ from wayfare.sources.feeds import parse_taps, split_by_verdict
 from wayfare.sources.lines import number_lines
 from wayfare.sources.side_files import SideFiles
 from wayfare.sources.upsert_table import UpsertTable, distinct_days
-from wayfare.storage import materialize, output_folder
+from wayfare.storage import column_names, materialize, output_folder
 from wayfare.streaming.history import FeedHistory
 from wayfare.streaming.landing import replay
 from wayfare.streaming.live_table import LiveTable
@@ -83,9 +82,8 @@ class LiveStationLoad(LiveTable):
     def apply(self, batch: DataFrame, version: int) -> None:
         boardings = board_trips(_changed_trips(self, batch, version), self._route_map, self._timetable).rows
         pooled = pool_boardings(boardings, riders="sum(weight)").where("riders != 0")
-        self.table.commit(
-            version, added_load(self.table, count_load(expand_trips(pooled, self._timed_paths), "riders"))
-        )
+        load = count_load(expand_trips(pooled, self._timed_paths), "riders")
+        self.table.commit(version, self.table.added(load, LOAD_COUNTS))
 
 
 def _changed_trips(live: LiveTable, batch: DataFrame, version: int) -> DataFrame:
@@ -98,23 +96,34 @@ def _changed_trips(live: LiveTable, batch: DataFrame, version: int) -> DataFrame
 
 
 class LiveGateCounts(LiveTable):
-    """Entry and exit taps per known station and five minutes; a resent tap counts once."""
+    """Entry and exit taps per known station and five minutes; a resent tap counts once.
+
+    Counted taps are kept in a table by day rather than in Spark's state, which would hold every tap
+    for ever and send all copies of one to the same task.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str, side_files: SideFiles) -> None:
         super().__init__(spark, out_dir)
         schema = "station_key string, bucket_ts timestamp_ntz, entry_taps bigint, exit_taps bigint"
         self.table = UpsertTable(spark, f"{out_dir}/gate_counts", schema, ["station_key", "bucket_ts"])
-        self._known_keys = materialize(side_files.stations().rows.select("station_key").distinct())
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            validate_taps(stream)
-            .rows.transform(derive, station_key=station_key("station"))
-            .join(broadcast_if_small(self._known_keys), "station_key")
-            .dropDuplicates(["card_id", "ts", "station", "fare"])
-            .groupBy("station_key", *named(bucket_ts=time_bucket("ts")))
-            .agg(*named(entry_taps="count_if(fare = 0)", exit_taps="count_if(fare > 0)"))
+        tap = "card_id string, ts timestamp_ntz, station string, fare decimal(10,2)"
+        self._counted = UpsertTable(spark, f"{out_dir}/counted_taps", tap, column_names(tap), dated_by="ts")
+        self._known_keys = broadcast_if_small(side_files.stations().rows.select("station_key"))
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        taps = materialize(validate_taps(batch).rows.selectExpr(*self._counted.key).distinct())
+        counted = self._counted.read(version, distinct_days(taps.selectExpr("date(ts) AS day")), matching=taps)
+        self._counted.commit(version, taps.join(counted, taps.columns, "left_anti"))
+        gates = self._counted.changes(version).selectExpr(
+            *aliased(
+                station_key=station_key("station"),
+                bucket_ts=time_bucket("ts"),
+                entry_taps="int(fare = 0)",
+                exit_taps="int(fare > 0)",
+            )
         )
+        known = gates.join(self._known_keys, "station_key", "left_semi")
+        self.table.commit(version, self.table.added(known, ["entry_taps", "exit_taps"]))
 
 
 class LiveTransfers(LiveTable):
