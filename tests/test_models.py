@@ -64,11 +64,8 @@ def test_a_forecast_never_sees_its_own_hour_or_later(spark, backtest, blind_unti
 
     def forecast(surge):
         counts = [(cell, hour, (hour + cell) % 5 + surge * (hour >= 10)) for cell in (0, 1) for hour in range(-168, 48)]
-        rows = [
-            (
-                str(cell), cell, 0, BACKTEST_CUTOFF + timedelta(hours=hour, minutes=55), n, n, 8
-            ) for cell, hour, n in counts
-        ]
+        last_bucket = BACKTEST_CUTOFF + timedelta(minutes=55)
+        rows = [(str(cell), cell, 0, last_bucket + timedelta(hours=hour), n, n, 8) for cell, hour, n in counts]
         early = f"hour_ts < TIMESTAMP_NTZ '{BACKTEST_CUTOFF + timedelta(hours=blind_until)}'"
         return [row[-1] for row in rows_of(backtest(frame(spark, schema, rows), BACKTEST_CUTOFF).where(early))]
 
@@ -95,9 +92,8 @@ def test_destinations_beat_the_most_frequent_exit(result, city):
     past = run_sql("SELECT entry_id, exit_id FROM routed_trips WHERE out_ts < '2024-03-04'", city).to_pandas()
     usual_exit = past.groupby("entry_id").exit_id.agg(lambda exits: exits.mode().min())
     assert result.predicted_exit_id.isin(past.exit_id).all()
-    assert (result.predicted_exit_id == result.exit_id).mean() >= (
-        result.entry_id.map(usual_exit) == result.exit_id
-    ).mean() + 0.25
+    baseline = (result.entry_id.map(usual_exit) == result.exit_id).mean()
+    assert (result.predicted_exit_id == result.exit_id).mean() >= baseline + 0.25
 
 
 @on("town without past", "predict_trip_destination")
@@ -125,9 +121,8 @@ def test_hop_times_equal_the_dense_ridge_solution(result, town):
     )
     assert [*result.fitted_seconds, *result.overhead_seconds.unique()] == pytest.approx(best, rel=1e-8)
     assert result.traversals.tolist() == uses.sum(axis=0)[:-1].tolist()
-    assert [
-        result.scheduled_seconds[column[step]] for step in (("0111", "0112"), ("0113", "0234"), ("0235", "0236"))
-    ] == [120, 180, 0]
+    ride, transfer, untimed = ("0111", "0112"), ("0113", "0234"), ("0235", "0236")
+    assert [result.scheduled_seconds[column[step]] for step in (ride, transfer, untimed)] == [120, 180, 0]
 
 
 @on("city", "rider_segments")

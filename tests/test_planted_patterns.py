@@ -71,9 +71,8 @@ def test_a_destination_comes_from_the_card_then_the_station_then_the_network(spa
     )
     trips = frame(spark, schema, [(n, *row) for n, row in enumerate(rows)])
     stations = frame(spark, "station_id string, bare_name string", [("0111", "A"), ("0113", "X"), ("0234", "X")])
-    assert [
-        row[-1] for row in rows_of(backtest_destinations(trips, stations, BACKTEST_CUTOFF))
-    ] == list(future.values())
+    predictions = rows_of(backtest_destinations(trips, stations, BACKTEST_CUTOFF))
+    assert [row[-1] for row in predictions] == list(future.values())
 
 
 @pytest.mark.parametrize("corners", [[0.0, 0.25, 0.5, 0.75, 1.0], [0.5]])
@@ -82,9 +81,8 @@ def test_planted_segments_are_found_whatever_the_partitioning(spark, corners):
     cards = frame(spark, "early double, late double", [(share, 1 - share) for share in shares])
     found, again = (rows_of(segment_by_shares(cards.repartition(n), ["early", "late"])) for n in (1, 3))
     assert found == again
-    assert len(
-        {(round(4 * early), segment) for early, _, segment in found}
-    ) == len({row[2] for row in found}) == len(corners)
+    corner_segments = {(round(4 * early), segment) for early, _, segment in found}
+    assert len(corner_segments) == len({segment for _, segment in corner_segments}) == len(corners)
 
 
 def test_heavy_flows_stand_out_from_more_light_ones_than_the_sketch_holds(spark):

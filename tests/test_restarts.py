@@ -1,6 +1,6 @@
 """Stored results survive failures, repeats and late data. Failures are staged by breaking one step."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -92,6 +92,20 @@ def test_a_backfill_that_dies_before_its_last_commit_can_be_run_again(spark, tow
     )
 
 
+def test_a_resumed_track_keeps_its_first_speed_idle_count_and_open_samples(spark, tmp_path):
+    """Both taxis stand over midnight; only the one that started slowly reaches the idle limit after it."""
+    times = [at("2015-04-02 00:00") + timedelta(seconds=10 * n) for n in range(-700, 100)]
+    first_speeds = {"slow": 1, "moving": 50}
+    pings = [(taxi, ts, n % 7 if n else speed) for taxi, speed in first_speeds.items() for n, ts in enumerate(times)]
+    loaded = [(seq, taxi, ts, 1, 121, 31, speed, "0") for seq, (taxi, ts, speed) in enumerate(pings) if ts.day == 1]
+    late = [f"{taxi},0,1,0,0,0,0,{ts},121,31,{speed},0" for taxi, ts, speed in pings if ts.day == 2]
+    tables = {"taxi_pings": loaded, "ping_log": [(seq, "late.csv", line) for seq, line in enumerate(late)]}
+    data = write_tables(tmp_path / "in", tables)
+    stats = cell_stats_late_backfill(spark, data).toArrow()
+    assert_same_rows(stats, run_sql("FROM cell_stats_late_backfill", data))
+    assert stats.sort_by("bucket_ts")["taxis"].to_pylist()[-4:] == [2, 1, 1, 1]
+
+
 def test_a_partial_load_counts_once_and_its_bad_lines_are_set_aside(spark, tmp_path):
     partials = {name: tmp_path / f"{name}.txt" for name in "ab"}
     for path in partials.values():

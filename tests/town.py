@@ -39,8 +39,8 @@ STARTS = [
 STATIONS = {
     111: "A", 112: "B", 113: "X", 234: "X", 235: "湾", 236: "Y", 330: "X", 401: "Y", 426: "D", 1401: "E", 1402: "F"
 }
-TRACKS = [(111, 112), (112, 113), (113, 234), (113, 330), (330, 234), (234, 235), (235, 236), (236, 401), (401, 426)]
-TRACKS.append((1401, 1402))
+RIDES = [(111, 112), (112, 113), (234, 235), (235, 236), (401, 426), (1401, 1402)]
+TRANSFERS = [(113, 234), (113, 330), (330, 234), (236, 401)]
 
 ROUTES = ["10450,1:P,Q,R,S,T", "10450,2:T,S,R,Q,P,,", '10221,1:P,Q,P,R, S ,"T"', "10221,2:S,,Q,P", "0705,1:P,P,P,Q,R,S"]
 
@@ -54,7 +54,7 @@ def _path_lines():
     for origin in STATIONS:
         paths = [[origin]]
         for path in paths:
-            onward = [b for pair in TRACKS for a, b in (pair, pair[::-1]) if a == path[-1]]
+            onward = [b for pair in RIDES + TRANSFERS for a, b in (pair, pair[::-1]) if a == path[-1]]
             paths += [[*path, end] for end in onward if all(end != known[-1] for known in paths)]
         lines += [f"{_key(origin)}-{_key(path[-1])}:{','.join(map(str, path))}" for path in paths]
     corrections = ["1B-2湾:112,113,330,234,235,,", "1X-2Y:113,330,234,235,236", "1A-4Y:111,999,401", "4D-1B:426"]
@@ -180,18 +180,17 @@ def build_town(seed=1):
     events, late_events = _arrivals(draw, _bus_events(draw), 5)
     pings, late_pings = _arrivals(draw, [ping for ping in _pings(draw) if ping[0] != "parked"], 1)
     parked = [ping for ping in _pings(draw) if ping[0] == "parked"]
+    tap_lines = [f"{card},{ts:%Y-%m-%d,%H:%M:%S},{gate},{mode},{fare},-" for card, ts, gate, mode, fare in late_taps]
+    bus_lines = [f"{bus},{line},{stop},0,{word},{way},{ts}" for bus, line, stop, word, way, ts in late_events]
+    ping_lines = [f"{taxi},0,{flag},0,0,0,0,{ts},{','.join(map(str, rest))},4" for taxi, ts, flag, *rest in late_pings]
     return {
         **_side_tables(),
         "card_taps": taps,
         "bus_events": events,
         "taxi_pings": pings + [(6 * place + 1, *ping) for place, ping in enumerate(parked)],
-        "tap_log": _log(
-            draw, [f"{c},{ts:%Y-%m-%d,%H:%M:%S},{s},{m},{fare},-" for c, ts, s, m, fare in late_taps], "gbk"
-        ),
-        "bus_log": _log(
-            draw, [f"{v},{line},{stop},0,{word},{way},{ts}" for v, line, stop, word, way, ts in late_events]
-        ),
-        "ping_log": _log(draw, [f"{t},0,{f},0,0,0,0,{ts},{x},{y},{v},{h},4" for t, ts, f, x, y, v, h in late_pings]),
+        "tap_log": _log(draw, tap_lines, "gbk"),
+        "bus_log": _log(draw, bus_lines),
+        "ping_log": _log(draw, ping_lines),
     }
 
 

@@ -33,10 +33,8 @@ def validate_pings(pings: DataFrame) -> Checked:
     A missing `free_flag` is read as occupied.
     """
     usable, rejects = check(pings, **_UNTRACEABLE, **_UNPLACEABLE)
-    placed = usable.drop("heading").transform(
-        derive, free_flag="nvl(free_flag, 0)", cell_x=grid_cell("lon", ORIGIN_LON), cell_y=grid_cell("lat", ORIGIN_LAT)
-    )
-    return Checked(placed, rejects)
+    cell = {"cell_x": grid_cell("lon", ORIGIN_LON), "cell_y": grid_cell("lat", ORIGIN_LAT)}
+    return Checked(derive(usable.drop("heading"), free_flag="nvl(free_flag, 0)", **cell), rejects)
 
 
 def speed_samples(usable_pings: DataFrame, max_speed: float = MAX_SPEED) -> DataFrame:

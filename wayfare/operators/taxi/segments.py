@@ -9,10 +9,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wayfare.functions.clock import BUCKET_MINUTES, time_bucket
-from wayfare.functions.columns import aliased, named
+from wayfare.functions.columns import aliased, derive, named
 from wayfare.functions.geo import ORIGIN_LAT, ORIGIN_LON, cell_centre, move_direction
 from wayfare.operators.ordered import TIME_ORDER, Ordered, first, following, in_order, latest, previous, running_sum
 from wayfare.operators.taxi.pings import CELL, MAX_SPEED, SILENCE_SECONDS, STANDING_SPEED
@@ -51,12 +50,13 @@ def _carried_or(track: Ordered, field: str, default: str) -> str:
 
 
 def mark_gaps(track: Ordered, rules: TrackRules = DEFAULT_RULES) -> Ordered:
-    """Add the previous ping's values, the taxi's `first_speed`, and `live`: no silence before this ping."""
+    """Add the neighbouring pings' values, the taxi's `first_speed`, and `live`: no silence before this ping."""
     return track.scan(
         previous_ts=previous("ts"),
         previous_flag=previous("free_flag"),
         previous_x=previous("cell_x"),
         previous_y=previous("cell_y"),
+        next_ts=following("ts"),
         first_speed=first(_carried_or(track, "first_speed", "speed")),
     ).derive(live=f"(bigint(ts - previous_ts) < {rules.silence_seconds}) IS TRUE")
 
@@ -178,7 +178,8 @@ def segments_and_states(
     tiebreakers = [name for name in order if name not in TIME_ORDER]
     ping = [*order, "free_flag", "speed", *CELL]
     remembered = [*ping, "first_speed", "idle_count", "own_speed", "own_samples", "closes"]
-    track = in_order(usable_pings, ["taxi_id"], order, costly=costly, many_scans=True).scan(next_day=following("day"))
+    track = in_order(usable_pings, ["taxi_id"], order, costly=costly, many_scans=True)
+    ends_day = "date(next_ts) IS DISTINCT FROM day"
     so_far = "OVER (PARTITION BY taxi_id, segment_no ORDER BY day)"
     pieces = materialize(
         _number_segments(mark_transitions(mark_idle(mark_gaps(track, rules), rules)), rules)
@@ -187,10 +188,10 @@ def segments_and_states(
             *named(
                 **_SEGMENT_MEASURES,
                 **_values_where("closes", **{name: name for name in tiebreakers}),
-                **_values_where("next_day IS DISTINCT FROM day", **{f"last_{name}": name for name in remembered}),
+                **_values_where(ends_day, **{f"last_{name}": name for name in remembered}),
             )
         )
-        .withColumns({name: F.expr(f"nvl(sum({name}) {so_far}, 0)") for name in ("speed_sum", "samples")})
+        .transform(derive, speed_sum=f"nvl(sum(speed_sum) {so_far}, 0)", samples=f"nvl(sum(samples) {so_far}, 0)")
     )
     states = pieces.where("last_seq IS NOT NULL").selectExpr(
         "taxi_id",

@@ -1,6 +1,6 @@
 """Tables that Structured Streaming keeps current while the feeds arrive.
 
-Rows come days late and none may be dropped, so no job uses a watermark. Counts and latest values
+Rows come days late and none may be dropped, so no job uses a watermark. Speeds and latest positions
 are Spark's own stateful aggregations. Results that depend on the order of a card's or vehicle's
 rows are repaired batch by batch from a stored history, with the operators of the batch jobs.
 """
