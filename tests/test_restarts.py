@@ -81,15 +81,14 @@ def test_late_taps_repair_trips_once_however_often_they_are_merged(spark, town,
     assert len(pq.read_table(tmp_path / "trips" / "changes" / "version=2")) == 0
 
 
-def test_a_backfill_that_dies_before_its_last_commit_can_be_run_again(spark, town, tmp_path, monkeypatch):
-    (tmp_path / "nothing").mkdir()
-    cell_stats_late_backfill(spark, town, str(tmp_path), raw_dir=str(tmp_path / "nothing"))
+def test_a_backfill_that_dies_before_its_last_commit_is_finished_by_the_next(spark, town, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError, match="staged failure"):
-        fail_commits_to(patch, "cell_stats")
+        fail_commits_to(patch, "cell_stats", from_version=1)
         cell_stats_late_backfill(spark, town, str(tmp_path))
-    assert_same_rows(
-        cell_stats_late_backfill(spark, town, str(tmp_path)), run_sql("FROM cell_stats_late_backfill", town)
-    )
+    expected, no_files = run_sql("FROM cell_stats_late_backfill", town), tmp_path / "nothing"
+    no_files.mkdir()
+    for raw_dir in (str(no_files), None):
+        assert_same_rows(cell_stats_late_backfill(spark, town, str(tmp_path), raw_dir), expected)
 
 
 def test_a_resumed_track_keeps_its_first_speed_idle_count_and_open_samples(spark, tmp_path):

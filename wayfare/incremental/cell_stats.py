@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.functions.columns import derive, named
-from wayfare.incremental.late_rows import DELIVERY_ORDER
+from wayfare.incremental.late_rows import DELIVERY_ORDER, LateFeed
 from wayfare.operators.lookup import having_keys
 from wayfare.operators.taxi.segments import (
     CELL_STATS_SCHEMA,
@@ -47,11 +47,24 @@ class CellStatsStore:
         )
         self.stats = UpsertTable(spark, f"{folder}/cell_stats", CELL_STATS_SCHEMA, SPOT)
 
+    def backfill(self, feed: LateFeed, late_pings: DataFrame) -> None:
+        """Take in late usable pings as the feed's next delivery.
+
+        The loaded pings, and a delivery at which an earlier run stopped, are brought in first.
+        """
+        delivery = self.stats.next_version()
+        while delivery == 0 or feed.has(delivery):
+            pings = feed.rows(before=delivery + 1)
+            self.update(delivery, pings.where(f"delivery = {delivery}"), pings)
+            delivery += 1
+        accepted = feed.accept(delivery, late_pings)
+        self.update(delivery, accepted, feed.rows(before=delivery + 1))
+
     def update(self, version: int, new_pings: DataFrame, all_pings: DataFrame) -> None:
         """Bring the statistics up to date with new usable pings, which `all_pings` already includes.
 
         Both frames have a `delivery` and a `day`. The statistics are committed last, so a version
-        that was interrupted is simply run again.
+        that was interrupted is simply run again with the same pings.
         """
         if version in self.stats.versions():
             return

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from wayfare.functions.columns import derive, named
 from wayfare.operators.lookup import having_keys
 from wayfare.sources.upsert_table import AppendLog
-from wayfare.storage import schema_text
+from wayfare.storage import is_complete, mark_complete, schema_text
 
 DELIVERY_ORDER = ("ts", "delivery", "seq")
 
@@ -37,6 +37,10 @@ class LateFeed:
         loaded = self.loaded.selectExpr("*", "0L AS delivery", "date(ts) AS day")
         return loaded.unionByName(self._log.read(before).withColumnRenamed("version", "delivery"))
 
+    def has(self, delivery: int) -> bool:
+        """Whether all accepted rows of a delivery have been stored."""
+        return is_complete(self.loaded.sparkSession, self._log.folder(delivery))
+
     def accept(self, delivery: int, late: DataFrame) -> DataFrame:
         """Store and return the late rows that repeat neither an earlier delivery nor each other."""
         values = [name for name in self.loaded.columns if name != "seq"]
@@ -48,4 +52,6 @@ class LateFeed:
             .agg(*named(seq="min(seq)", is_known="bool_or(is_known)"))
             .where("NOT is_known")
         )
-        return derive(self._log.write(delivery, unseen), delivery=f"{delivery}L")
+        stored = self._log.write(delivery, unseen)
+        mark_complete(self.loaded.sparkSession, self._log.folder(delivery))
+        return derive(stored, delivery=f"{delivery}L")

@@ -10,7 +10,6 @@ from wayfare.incremental.late_rows import LateFeed
 from wayfare.operators.taxi.pings import CELL, number_tracks, traceable_pings, validate_pings
 from wayfare.operators.taxi.segments import DIRECTION_COUNTS, SEGMENT_SCHEMA, SPOT, cell_stats, cut_segments
 from wayfare.plans.taxi.data import TaxiData
-from wayfare.session import run_together
 from wayfare.sources.csv_exports import STATS_BY_CELL
 from wayfare.sources.feeds import ingest, parse_pings, store_parsed, verdicts
 from wayfare.sources.keyed_text import SEGMENTS, parse_segment_text, read_text, write_keyed_text
@@ -90,9 +89,8 @@ def taxi_cell_stats(
     """Sum up supply, demand, speed and flow per cell and five minutes, from saved segments or else the pings."""
     out_dir = output_folder(spark, out_dir)
     if segments_dir:
-        return publish_cell_stats(
-            read_table(spark, require(spark, segments_dir, "segment table"), SEGMENT_SCHEMA), out_dir
-        )
+        segments = read_table(spark, require(spark, segments_dir, "segment table"), SEGMENT_SCHEMA)
+        return publish_cell_stats(segments, out_dir)
     usable, rejects = validate_pings(load_table(spark, data_dir, "taxi_pings"))
     return publish_cell_stats(cut_segments(usable), out_dir, rejects)
 
@@ -118,13 +116,7 @@ def cell_stats_late_backfill(
     out_dir = output_folder(spark, out_dir)
     lines = read_lines(spark, raw_dir) if raw_dir else load_table(spark, data_dir, "ping_log")
     feed = LateFeed(TaxiData(spark, data_dir).pings, f"{out_dir}/late_pings", ["taxi_id"])
-    store, loaded = CellStatsStore(spark, out_dir), feed.rows(before=1)
-    delivery = max(store.stats.next_version(), 1)
-    late, _ = run_together(
-        spark,
-        lambda: feed.accept(delivery, validate_pings(_ingested(lines, out_dir)).rows),
-        lambda: store.update(0, loaded, loaded),
-    )
-    store.update(delivery, late, feed.rows(before=delivery + 1))
+    store = CellStatsStore(spark, out_dir)
+    store.backfill(feed, validate_pings(_ingested(lines, out_dir)).rows)
     earlier = store.stats.read(before=1).selectExpr(*SPOT, *aliased(segments_before=" + ".join(DIRECTION_COUNTS)))
     return store.stats.read().join(earlier, list(SPOT), "left").fillna({"segments_before": 0})

@@ -46,10 +46,14 @@ class AppendLog:
     path: str
     schema: str
 
+    def folder(self, version: int) -> str:
+        """Where the rows of one version lie."""
+        return f"{self.path}/version={version}"
+
     def write(self, version: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one version, in place of any from an earlier attempt, and return them."""
         dated = rows.selectExpr(*column_names(self.schema), "date(ts) AS day")
-        return write_table(dated, f"{self.path}/version={version}", partition_by="day")
+        return write_table(dated, self.folder(version), partition_by="day")
 
     def read(self, before: int) -> DataFrame:
         """The rows of all earlier versions."""
