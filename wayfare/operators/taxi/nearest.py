@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from wayfare.functions.clock import epoch_seconds
 from wayfare.functions.columns import aliased, derive, named
 from wayfare.functions.geo import globe_position, great_circle_km
+from wayfare.operators.lookup import look_up
 from wayfare.storage import materialize
 
+_START = ("taxi_id", "ts", "lon", "lat")
 _AXES = ("x", "y", "z")
 _BIN = ["of_busiest", "period", *(f"cube_{axis}" for axis in _AXES)]
 
@@ -101,9 +103,11 @@ def nearest_vacant(
     starts = materialize(
         rides.selectExpr("ride_id", "taxi_id", "pickup_ts AS ts", "pickup_lon AS lon", "pickup_lat AS lat")
     )
-    busiest_id = starts.groupBy("taxi_id").count().selectExpr("max_by(taxi_id, count)").first()[0]
+    # Rides that start alike share one search, which goes by the id of the first of them.
+    searches = materialize(starts.groupBy(*_START).agg(*named(ride_id="min(ride_id)")))
+    busiest_id = searches.groupBy("taxi_id").count().selectExpr("max_by(taxi_id, count)").first()[0]
     pings = usable_pings.where("free_flag = 1").select("lon", "lat", "ts", "taxi_id", "seq")
-    pickups, vacant = _located(starts, busiest_id), _located(pings, busiest_id)
+    pickups, vacant = _located(searches, busiest_id), _located(pings, busiest_id)
 
     def is_crowded(radius: float) -> bool:
         return _pairs_per_point(pickups, vacant, radius, max_age_seconds) > pairs_per_point
@@ -120,4 +124,5 @@ def nearest_vacant(
         found.append(materialize(_nearest_within(searching, vacant, radius, max_age_seconds)))
         searching = materialize(searching.join(found[-1], "ride_id", "left_anti"))
     found.append(_nearest_within(searching, vacant, radius_km, max_age_seconds))
-    return pickups.select("ride_id").join(reduce(DataFrame.unionByName, found), "ride_id", "left")
+    answers = searches.join(reduce(DataFrame.unionByName, found), "ride_id").drop("ride_id")
+    return look_up(starts, answers, _START, "left").drop(*_START)
