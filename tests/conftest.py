@@ -30,9 +30,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def slicing_spark(spark):
-    """A session in which even the small keys of test data count as hot and are cut into slices."""
+    """A session in which even the small keys of test data count as hot and are cut into slices that stay apart."""
     session = spark.newSession()
     session.conf.set(SLICE_ROWS_SETTING, "3")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 

@@ -22,7 +22,7 @@ _SAME_RUN = "continues AND stop_no >= previous_no"
 def _with_previous_event(placed_events: DataFrame) -> Ordered:
     """Add the bus's previous event, and whether this one `continues` it: soon after, in one direction."""
     return (
-        in_order(placed_events, BUS_KEY)
+        in_order(placed_events, BUS_KEY, many_scans=True)
         .scan(
             previous_seq=previous("seq"),
             previous_ts=previous("ts"),

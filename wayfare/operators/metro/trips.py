@@ -35,14 +35,15 @@ def validate_taps(taps: DataFrame) -> Checked:
     return Checked(complete.where("fare >= 0").drop("travel_mode"), rejects)
 
 
-def pair_trips(gate_taps: DataFrame, *exit_columns: str) -> DataFrame:
+def pair_trips(gate_taps: DataFrame, *exit_columns: str, for_storage: bool = False) -> DataFrame:
     """One trip per exit that directly follows an entry of the same card, named by the exit's `seq`.
 
-    So a later entry replaces an open one and a second exit is ignored. Trips come out grouped by
-    card and in time order, in one stretch per slice for a card that `in_order` had to cut.
-    `exit_columns` are further columns of the exit to keep, such as its fare.
+    So a later entry replaces an open one and a second exit is ignored. `exit_columns` are further
+    columns of the exit to keep, such as its fare. Trips made `for_storage` come out grouped by card
+    and in time order, however many one card has.
     """
-    taps = in_order(gate_taps, ["card_id"]).scan(
+    taps = in_order(gate_taps, ["card_id"])
+    taps = (taps.for_storage() if for_storage else taps).scan(
         after_entry=previous("fare = 0"), in_ts=previous("ts"), origin=previous("station")
     )
     return taps.rows.where("fare > 0 AND after_entry").selectExpr(

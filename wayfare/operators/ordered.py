@@ -10,10 +10,11 @@ inside each slice and completed with a value carried over from the key's other s
 
 The sample only chooses where to cut, so results are exact. Cuts use the whole order, tiebreaker
 included, so they also split a key whose rows all have one time. All rows are shuffled and sorted
-once, however many scans follow; each scan costs one more pass over the rows of the hot keys.
+once. With a hot key the input is read three times: for the sample, for the hot rows from which the
+carried values come, and for the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from math import ceil
 
@@ -117,6 +118,8 @@ class Ordered:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     hot_slices: int = 0
+    left_out: DataFrame | None = None
+    by_range: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -131,11 +134,23 @@ class Ordered:
         """Keep some rows; later scans do not see the others."""
         return replace(self, frame=self.frame.where(condition))
 
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Ordered":
+        """Change each row alone, leaving the keys, the order and any unknown columns as they are."""
+        return replace(self, frame=change(self.frame))
+
+    def for_storage(self) -> "Ordered":
+        """Make the next scan leave each key in one ordered stretch of the written files, read by name.
+
+        Slices are then dealt to tasks by range, which costs a sampling pass but no second shuffle.
+        """
+        return replace(self, by_range=self.hot_slices > 0)
+
     def scan(self, **scans: Scan) -> "Ordered":
         """Add one column per window function, each evaluated over the key's whole order."""
         partition = [*self.keys, _SLICE, _HOT] if self.hot_slices else self.keys
         window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(self.order)}"
-        local = self.derive(
+        dealt = replace(self, frame=self.frame.repartitionByRange(*partition), by_range=False) if self.by_range else self
+        local = dealt.derive(
             **{name: f"{scan.function.format(scan.value)} OVER ({window} {scan.frame})" for name, scan in scans.items()}
         )
         if not self.hot_slices:
@@ -146,7 +161,7 @@ class Ordered:
         }
         carries = broadcast_if_few(self._carries(scans), self.hot_slices)
         completed = derive(local.frame.join(carries, [*self.keys, _SLICE], "left"), **merged)
-        return replace(self, frame=completed.selectExpr(*local.frame.columns))
+        return replace(local, frame=completed.selectExpr(*local.frame.columns))
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
         """One row per slice of a hot key: its two ends, and what the other slices hand to it."""
@@ -171,33 +186,49 @@ class Ordered:
 
 def in_order(
     frame: DataFrame,
-    keys: Sequence[str], order: Sequence[str] = TIME_ORDER, *, costly: bool = False, many_scans: bool = False,
+    keys: Sequence[str],
+    order: Sequence[str] = TIME_ORDER,
+    *,
+    costly: bool = False,
+    many_scans: bool = False,
+    leave_out: str | None = None,
 ) -> Ordered:
     """Prepare a frame for window functions per key, cutting hot keys into slices.
 
     The key columns must not be null, and the order must be unique within a key. Looking
     for hot keys reads the frame, unless its files are too small to hold one. Pass `costly` for a
     frame that takes a shuffle to compute; it is then stored first, so that it is computed once.
-    Pass `many_scans` if three or more will follow; the hot rows are then stored apart, so that their
-    passes do not read the other rows again.
+    Pass `many_scans` if more than one will follow. The hot rows are then stored apart; otherwise
+    every scan reads the whole frame to find them. Rows that meet `leave_out`, which must never be
+    null, take no part and become `left_out`, in the same pass as the stored hot rows.
     """
-    keys, order = tuple(keys), tuple(order)
-    if not may_hold_hot_key(frame):
-        return Ordered(frame, keys, order)
-    if costly:
+    keys, order, is_large = tuple(keys), tuple(order), may_hold_hot_key(frame)
+    if costly and is_large:
         frame = materialize(frame)
-    cuts = _find_cuts(frame, keys, order)
+
+    def taking_part(rows: DataFrame) -> DataFrame:
+        return rows.where(f"NOT ({leave_out})") if leave_out else rows
+
+    def left_out(rows: DataFrame) -> DataFrame | None:
+        return rows.where(leave_out).select(*frame.columns) if leave_out else None
+
+    whole = Ordered(taking_part(frame), keys, order, left_out=left_out(frame))
+    cuts = _find_cuts(whole.frame, keys, order) if is_large else None
     if cuts is None:
-        return Ordered(frame, keys, order)
+        return whole
     slices, most_cuts = cuts.selectExpr("sum(size(_cuts) + 1)", "max(size(_cuts))").first()
     if not slices:
-        return Ordered(frame, keys, order)
-    sliced = _assign_slices(frame.join(broadcast_if_few(cuts, slices), list(keys), "left"), order, most_cuts)
+        return whole
+    with_cuts = frame.join(broadcast_if_few(cuts, slices), list(keys), "left")
+    flagged = [*frame.columns, _SLICE, f"_cuts IS NOT NULL AS {_HOT}"]
     if not many_scans:
-        return Ordered(sliced.selectExpr(*frame.columns, _SLICE, f"_cuts IS NOT NULL AS {_HOT}"), keys, order, slices)
-    hot = materialize(sliced.where("_cuts IS NOT NULL").drop("_cuts")).selectExpr("*", f"true AS {_HOT}")
-    others = sliced.where("_cuts IS NULL").selectExpr(*frame.columns, f"0 AS {_SLICE}", f"false AS {_HOT}")
-    return Ordered(others.unionByName(hot), keys, order, slices)
+        sliced = _assign_slices(taking_part(with_cuts), order, most_cuts)
+        return replace(whole, frame=sliced.selectExpr(*flagged), hot_slices=slices)
+    apart = with_cuts.where(f"_cuts IS NOT NULL OR ({leave_out or 'false'})")
+    apart = materialize(_assign_slices(apart, order, most_cuts).drop("_cuts"))
+    hot = taking_part(apart).selectExpr("*", f"true AS {_HOT}")
+    others = taking_part(with_cuts).where("_cuts IS NULL").selectExpr(*frame.columns, f"0 AS {_SLICE}", f"false AS {_HOT}")
+    return Ordered(others.unionByName(hot), keys, order, slices, left_out(apart))
 
 
 def _find_cuts(frame: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> DataFrame | None:

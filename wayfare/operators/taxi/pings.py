@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from wayfare.functions.columns import derive, named
 from wayfare.functions.geo import ORIGIN_LAT, ORIGIN_LON, grid_cell
 from wayfare.operators.checked import Checked, check
-from wayfare.operators.ordered import in_order, row_number
+from wayfare.operators.ordered import Ordered, in_order, row_number
 
 CELL = ("cell_x", "cell_y")
 
@@ -33,8 +33,19 @@ def validate_pings(pings: DataFrame) -> Checked:
     A missing `free_flag` is read as occupied.
     """
     usable, rejects = check(pings, **_UNTRACEABLE, **_UNPLACEABLE)
+    return Checked(_on_grid(usable), rejects)
+
+
+def _on_grid(usable: DataFrame) -> DataFrame:
     cell = {"cell_x": grid_cell("lon", ORIGIN_LON), "cell_y": grid_cell("lat", ORIGIN_LAT)}
-    return Checked(derive(usable.drop("heading"), free_flag="nvl(free_flag, 0)", **cell), rejects)
+    return derive(usable.drop("heading"), free_flag="nvl(free_flag, 0)", **cell)
+
+
+def validated_tracks(pings: DataFrame) -> tuple[Ordered, DataFrame]:
+    """The usable pings in order per taxi, and the rejects, which share their pass with any hot taxi's rows."""
+    is_unusable = " OR ".join([*_UNTRACEABLE.values(), IS_UNPLACEABLE])
+    tracks = in_order(pings, ["taxi_id"], many_scans=True, leave_out=is_unusable)
+    return tracks.transform(_on_grid), validate_pings(tracks.left_out).rejects
 
 
 def speed_samples(usable_pings: DataFrame, max_speed: float = MAX_SPEED) -> DataFrame:
@@ -45,10 +56,9 @@ def speed_samples(usable_pings: DataFrame, max_speed: float = MAX_SPEED) -> Data
 def number_tracks(traceable: DataFrame) -> DataFrame:
     """Each taxi's pings, unchanged, with a `point_no` in time order.
 
-    They come out grouped by taxi and in that order, in one stretch per slice for a taxi that
-    `in_order` had to cut.
+    They come out grouped by taxi and in that order; a very large track spreads over consecutive partitions.
     """
-    tracks = in_order(traceable, ["taxi_id"]).scan(point_no=row_number())
+    tracks = in_order(traceable, ["taxi_id"]).for_storage().scan(point_no=row_number())
     return tracks.rows.select("taxi_id", "point_no", "ts", "free_flag", "lon", "lat", "speed", "heading")
 
 

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from wayfare.functions.clock import BUCKET_MINUTES, time_bucket
 from wayfare.functions.columns import aliased, derive, named
 from wayfare.functions.geo import ORIGIN_LAT, ORIGIN_LON, cell_centre, move_direction
+from wayfare.operators.checked import Checked
 from wayfare.operators.ordered import TIME_ORDER, Ordered, first, following, in_order, latest, previous, running_sum
-from wayfare.operators.taxi.pings import CELL, MAX_SPEED, SILENCE_SECONDS, STANDING_SPEED
+from wayfare.operators.taxi.pings import CELL, MAX_SPEED, SILENCE_SECONDS, STANDING_SPEED, validated_tracks
 from wayfare.storage import materialize
 
 # The `move_dir` of a segment that ends because its five minutes are over.
@@ -89,10 +90,13 @@ def mark_transitions(track: Ordered) -> Ordered:
     )
 
 
+def _flagged(track: Ordered, rules: TrackRules) -> Ordered:
+    return mark_transitions(mark_idle(mark_gaps(track, rules), rules))
+
+
 def flag_pings(usable_pings: DataFrame, rules: TrackRules = DEFAULT_RULES) -> Ordered:
     """Every track with its silences, parking, pickups and drop-offs marked, from one shuffle and sort."""
-    track = in_order(usable_pings, ["taxi_id"], many_scans=True)
-    return mark_transitions(mark_idle(mark_gaps(track, rules), rules))
+    return _flagged(in_order(usable_pings, ["taxi_id"], many_scans=True), rules)
 
 
 def _number_segments(flagged: Ordered, rules: TrackRules) -> Ordered:
@@ -162,10 +166,28 @@ def cut_segments(usable_pings: DataFrame, rules: TrackRules = DEFAULT_RULES) ->
     A segment has the time, cell and flag of its last ping and the `seq` of the ping that closed
     it; `segment_no` counts a taxi's segments. The end of the data closes nothing.
     """
-    pings = _number_segments(flag_pings(usable_pings, rules), rules).rows
+    return _segments_of(flag_pings(usable_pings, rules), rules)
+
+
+def _segments_of(flagged: Ordered, rules: TrackRules) -> DataFrame:
+    pings = _number_segments(flagged, rules).rows
     return _closed_segments(pings.groupBy("taxi_id", "segment_no").agg(*named(**_SEGMENT_MEASURES)), "segment_no")
 
 
+def validate_and_cut(pings: DataFrame, rules: TrackRules = DEFAULT_RULES, *, for_storage: bool = False) -> Checked:
+    """The segments of unchecked pings, and the unusable pings.
+
+    Segments made `for_storage` come out grouped by taxi and in time order. That takes another
+    shuffle only if a taxi is too large for one task.
+    """
+    tracks, rejects = validated_tracks(pings)
+    segments, by_taxi = _segments_of(_flagged(tracks, rules), rules), ["taxi_id", "segment_no"]
+    if for_storage:
+        dealt = segments.repartitionByRange(*by_taxi) if tracks.hot_slices else segments
+        segments = dealt.sortWithinPartitions(*by_taxi)
+    return Checked(segments.drop("segment_no"), rejects)
+
+
 def segments_and_states(
     usable_pings: DataFrame, order: Sequence[str], rules: TrackRules = DEFAULT_RULES, *, costly: bool = False
 ) -> tuple[DataFrame, DataFrame]:
@@ -182,7 +204,7 @@ def segments_and_states(
     ends_day = "date(next_ts) IS DISTINCT FROM day"
     so_far = "OVER (PARTITION BY taxi_id, segment_no ORDER BY day)"
     pieces = materialize(
-        _number_segments(mark_transitions(mark_idle(mark_gaps(track, rules), rules)), rules)
+        _number_segments(_flagged(track, rules), rules)
         .rows.groupBy("taxi_id", "segment_no", "day")
         .agg(
             *named(

@@ -33,7 +33,7 @@ def with_steps(usable_pings: DataFrame) -> Ordered:
     `driven_km` leaves out jumps.
     """
     return (
-        in_order(usable_pings, ["taxi_id"])
+        in_order(usable_pings, ["taxi_id"], many_scans=True)
         .scan(
             **{f"previous_{name}": previous(name) for name in ("ts", "lon", "lat", "free_flag", "speed", *CELL)},
             **{f"next_{name}": following(name) for name in ("ts", "lon", "lat")},

@@ -56,7 +56,7 @@ class MetroNetwork:
 def publish_trips(taps: DataFrame, out_dir: str) -> DataFrame:
     """Store the trips grouped by card and in time order."""
     gate_taps, rejects = validate_taps(taps)
-    return publish(pair_trips(gate_taps), rejects, out_dir, "metro_trips")
+    return publish(pair_trips(gate_taps, for_storage=True), rejects, out_dir, "metro_trips")
 
 
 def publish_throughput(trips: DataFrame, route_map: RouteMap, out_dir: str) -> DataFrame:

@@ -1,14 +1,13 @@
 """Reading GPS files, and the three stored taxi products: trajectories, segments and cell statistics."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wayfare.functions.clock import time_bucket
 from wayfare.functions.columns import aliased
 from wayfare.incremental.cell_stats import CellStatsStore
 from wayfare.incremental.late_rows import LateFeed
 from wayfare.operators.taxi.pings import CELL, number_tracks, traceable_pings, validate_pings
-from wayfare.operators.taxi.segments import DIRECTION_COUNTS, SEGMENT_SCHEMA, SPOT, cell_stats, cut_segments
+from wayfare.operators.taxi.segments import DIRECTION_COUNTS, SEGMENT_SCHEMA, SPOT, cell_stats, validate_and_cut
 from wayfare.plans.taxi.data import TaxiData
 from wayfare.sources.csv_exports import STATS_BY_CELL
 from wayfare.sources.feeds import ingest, parse_pings, store_parsed, verdicts
@@ -18,9 +17,6 @@ from wayfare.sources.sinks import accepted, publish
 from wayfare.sources.tables import load_table
 from wayfare.storage import output_folder, read_table, require
 
-# A taxi's segments are written in stretches of this many, so a shared id does not fill one task.
-_SEGMENTS_PER_STRETCH = 100_000
-
 
 def ingest_pings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, raw_dir: str | None = None
@@ -45,13 +41,7 @@ def publish_trajectories(pings: DataFrame, out_dir: str) -> DataFrame:
 
 def publish_segments(pings: DataFrame, out_dir: str) -> DataFrame:
     """Store the segments grouped by taxi and in time order."""
-    usable, rejects = validate_pings(pings)
-    segments = (
-        cut_segments(usable)
-        .repartition("taxi_id", F.expr(f"segment_no div {_SEGMENTS_PER_STRETCH}"))
-        .sortWithinPartitions("taxi_id", "segment_no")
-    )
-    return publish(segments.drop("segment_no"), rejects, out_dir, "taxi_segments")
+    return publish(*validate_and_cut(pings, for_storage=True), out_dir, "taxi_segments")
 
 
 def publish_cell_stats(segments: DataFrame, out_dir: str, rejects: DataFrame | None = None) -> DataFrame:
@@ -91,15 +81,15 @@ def taxi_cell_stats(
     if segments_dir:
         segments = read_table(spark, require(spark, segments_dir, "segment table"), SEGMENT_SCHEMA)
         return publish_cell_stats(segments, out_dir)
-    usable, rejects = validate_pings(load_table(spark, data_dir, "taxi_pings"))
-    return publish_cell_stats(cut_segments(usable), out_dir, rejects)
+    segments, rejects = validate_and_cut(load_table(spark, data_dir, "taxi_pings"))
+    return publish_cell_stats(segments, out_dir, rejects)
 
 
 def cell_stats_from_files(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     """From raw GPS files, through segments saved as text, to one folder per cell; returns what was exported."""
-    usable = accepted(validate_pings(_ingested(read_lines(spark, raw_dir), out_dir)), out_dir, "taxi_segments")
+    cut = accepted(validate_and_cut(_ingested(read_lines(spark, raw_dir), out_dir)), out_dir, "taxi_segments")
     saved = f"{out_dir}/taxi_segments_text"
-    write_keyed_text(cut_segments(usable), saved, SEGMENTS, ordered=False)
+    write_keyed_text(cut, saved, SEGMENTS, ordered=False)
     segments, rejects = parse_segment_text(read_text(spark, saved))
     publish_cell_stats(segments, out_dir, rejects)
     return STATS_BY_CELL.read(spark, f"{out_dir}/taxi_cell_stats_csv")
