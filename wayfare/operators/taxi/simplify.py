@@ -4,6 +4,10 @@ Anchors, such as the ends of a shift and changes of occupancy, always stay. Betw
 shortcut from one ping to a later one is allowed if it passes close to every ping it skips, and the
 kept pings are a shortest chain of shortcuts (Imai and Iri; the cone test is Chan and Chin's).
 Spark orders the tracks; the geometry runs on Arrow batches of them.
+
+A very long stretch is thinned in chunks, whose ends are seams. A second pass takes the seams out
+again wherever the shortcuts on both sides can be joined. It sees only the convex hull of the pings
+that each shortcut skips, which is as far from any segment as the farthest of them.
 """
 
 from collections.abc import Iterator
@@ -13,20 +17,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wayfare.operators.ordered import row_number
+from wayfare.operators.ordered import following, latest, row_number
 from wayfare.operators.taxi.shifts import SHIFT_ID, with_steps
 from wayfare.session import ship_with_tasks
+from wayfare.storage import materialize
 
 ship_with_tasks(__name__)
 
 # The plane in which distances are measured, at the latitude of the city.
 METRES_PER_DEGREE_LON, METRES_PER_DEGREE_LAT = 96_000, 111_000
 
-# Every so many pings of a track are an anchor too, which bounds the memory and work per ping.
-MAX_STRETCH = 2048
+# The most pings that are thinned as one chunk, which bounds the memory and work per ping.
+CHUNK_PINGS = 2048
 
 _ROUNDING_METRES = 1e-6
 _COLUMNS = ["seq", "taxi_id", "shift_id", "ts", "lon", "lat", "free_flag"]
+_SCHEMA = "seq bigint, taxi_id string, shift_id bigint, ts timestamp_ntz, lon double, lat double, free_flag int"
+_CHUNKED_SCHEMA = f"{_SCHEMA}, stretch_id bigint, point_no bigint, is_seam boolean, outline array<double>"
 
 
 def _clear_rays(points: np.ndarray, is_anchor: np.ndarray, tolerance: float) -> np.ndarray:
@@ -81,15 +88,55 @@ def fewest_points(points: np.ndarray, is_anchor: np.ndarray, tolerance: float) -
     return np.array(kept)
 
 
+def convex_hull(points: np.ndarray) -> np.ndarray:
+    """The corners of the smallest convex shape around some points, by Andrew's monotone chain."""
+    ordered, corners = np.unique(points).tolist(), []
+    for side in (ordered, ordered[::-1]):
+        chain = []
+        for point in side:
+            while len(chain) > 1 and ((chain[-1] - chain[-2]).conjugate() * (point - chain[-2])).imag <= 0:
+                chain.pop()
+            chain.append(point)
+        corners += chain
+    return np.unique(corners)
+
+
+def _is_shortcut(start: complex, end: complex, skipped: np.ndarray, tolerance: float) -> bool:
+    along = np.clip(((skipped - start) / (end - start)).real, 0, 1) if end != start else 0
+    return np.abs(skipped - start - along * (end - start)).max() <= tolerance
+
+
+def _in_plane(lon: pa.Array, lat: pa.Array) -> np.ndarray:
+    return np.asarray(lon) * METRES_PER_DEGREE_LON + 1j * np.asarray(lat) * METRES_PER_DEGREE_LAT
+
+
 def _thin(pings: pa.RecordBatch, tolerance: float) -> pa.RecordBatch:
-    is_anchor = np.array(pings["is_anchor"])
-    # Where a track was cut into slices, the pings on both sides of the cut stay.
-    is_cut = np.diff(pings["point_no"]) != 1
-    is_cut |= np.diff(pings["shift_id"]) != 0
-    is_anchor[1:] |= is_cut
-    is_anchor[:-1] |= is_cut
-    points = np.asarray(pings["lon"]) * METRES_PER_DEGREE_LON + 1j * np.asarray(pings["lat"]) * METRES_PER_DEGREE_LAT
-    return pings.select(_COLUMNS).take(fewest_points(points, is_anchor, tolerance))
+    """The kept pings. One whose shortcut touches a seam has an `outline`: its start, its hull and its end."""
+    is_cut = np.append((np.diff(pings["point_no"]) != 1) | (np.diff(pings["shift_id"]) != 0), True)
+    is_anchor = np.array(pings["is_anchor"]) | is_cut | np.roll(is_cut, 1)
+    is_seam = is_anchor & ~np.array(pings["must_stay"])
+    leads_to_seam = np.where(is_cut, ~np.array(pings["ends_shift"]), np.roll(is_seam, -1))
+    points, onward = _in_plane(pings["lon"], pings["lat"]), _in_plane(pings["onward_lon"], pings["onward_lat"])
+    kept = fewest_points(points, is_anchor, tolerance)
+    lasts, outlines = np.append(kept[1:], len(points)) - 1, [None] * len(kept)
+    for place in np.flatnonzero(is_seam[kept] | leads_to_seam[lasts]):
+        start, last = kept[place], lasts[place]
+        outlines[place] = np.hstack([points[start], convex_hull(points[start : last + 1]), onward[last]]).view(float)
+    thinned = pings.select([*_COLUMNS, "stretch_id", "point_no"]).take(kept).append_column("is_seam", is_seam[kept])
+    return thinned.append_column("outline", pa.array(outlines, pa.list_(pa.float64())))
+
+
+def _needed_seams(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
+    """Of outlined pings in order, the seams over which the shortcut that arrives cannot be extended."""
+    start, skipped = 0j, np.empty(0, complex)
+    for batch in batches:
+        needed = []
+        for is_seam, outline in zip(batch["is_seam"].to_pylist(), batch["outline"], strict=True):
+            outline = outline.values.to_numpy().view(complex)
+            extends = is_seam and _is_shortcut(start, outline[-1], np.append(skipped, outline), tolerance)
+            start, skipped = (start, convex_hull(np.append(skipped, outline))) if extends else (outline[0], outline)
+            needed.append(is_seam and not extends)
+        yield batch.filter(needed).select(_COLUMNS)
 
 
 def _thin_batches(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
@@ -112,8 +159,23 @@ def simplify_tracks(usable_pings: DataFrame, tolerance_metres: float = 50) -> Da
         .derive(must_stay="opens_shift OR ends_shift OR free_flag != previous_free_flag")
         # A ping at the place of the one before is as close to the thinned track as that one.
         .where("must_stay OR lon != previous_lon OR lat != previous_lat")
-        .scan(shift_id=SHIFT_ID, point_no=row_number())
-        .rows.selectExpr(*_COLUMNS, "point_no", f"must_stay OR point_no % {MAX_STRETCH} = 0 AS is_anchor")
+        .scan(
+            shift_id=SHIFT_ID,
+            stretch_id=latest("IF(must_stay, seq, NULL)"),
+            point_no=row_number(),
+            onward_lon=following("lon"),
+            onward_lat=following("lat"),
+        )
+        .derive(is_anchor=f"must_stay OR point_no % {CHUNK_PINGS} = 0")
+        .rows.select(*_COLUMNS, "stretch_id", "point_no", "onward_lon", "onward_lat", "must_stay", "ends_shift", "is_anchor")
+    )
+    tolerance = tolerance_metres - _ROUNDING_METRES
+    in_time = pings.sortWithinPartitions("taxi_id", "ts", "seq")
+    chunked = materialize(in_time.mapInArrow(partial(_thin_batches, tolerance=tolerance), _CHUNKED_SCHEMA))
+    seams = (
+        chunked.where("outline IS NOT NULL")
+        .repartition("stretch_id")
+        .sortWithinPartitions("stretch_id", "point_no")
+        .mapInArrow(partial(_needed_seams, tolerance=tolerance), _SCHEMA)
     )
-    thin = partial(_thin_batches, tolerance=tolerance_metres - _ROUNDING_METRES)
-    return pings.sortWithinPartitions("taxi_id", "ts", "seq").mapInArrow(thin, pings.select(*_COLUMNS).schema)
+    return chunked.where("NOT is_seam").select(*_COLUMNS).unionByName(seams)
