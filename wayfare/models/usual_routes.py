@@ -7,6 +7,8 @@ These are the first two Legendre coefficients of the offset, so the distance bet
 the root mean square distance between the smoothed tracks. They are plain sums over the pings.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wayfare.functions.columns import aliased, derive, first_reason, named
@@ -15,10 +17,14 @@ from wayfare.operators.lookup import look_up
 from wayfare.operators.ordered import running_sum
 from wayfare.operators.taxi.market import CELL_PAIR
 from wayfare.operators.taxi.shifts import summarise_rides, with_steps
+from wayfare.session import ship_with_tasks
 from wayfare.storage import materialize
 
+ship_with_tasks(__name__)
+
 _SHAPE = ("bow_lon", "bow_lat", "twist_lon", "twist_lat")
-_MEAN_SHIFTS = 2
+_ROUTE = ("route_share", "usual_km", *_SHAPE)
+_ROUTE_SCHEMA = ", ".join([*(f"{name} int" for name in CELL_PAIR), *(f"{name} double" for name in _ROUTE)])
 
 
 def ride_shapes(usable_pings: DataFrame) -> DataFrame:
@@ -47,45 +53,51 @@ def _distance_to(centre: str) -> str:
     return f"sqrt({' + '.join(f'pow({name} - {centre}.{name}, 2)' for name in _SHAPE)})"
 
 
+def _routes_of_pair(boxes: pa.Table, tolerance: float, min_rides: int, min_share: float) -> pa.Table:
+    """Try every box as the seed of a route, that with the most rides around it first.
+
+    A seed drifts to the mean of the free boxes around it while that gains rides. It takes them only
+    if they are enough for a route, so strays cost nothing.
+    """
+    boxes = boxes.sort_by([(name, "ascending") for name in _SHAPE])
+    shapes, rides, km = np.column_stack(boxes.select(_SHAPE).columns), np.array(boxes["rides"]), np.array(boxes["km"])
+    needed, free, routes = max(min_rides, min_share * rides.sum()), np.ones(len(rides), bool), []
+
+    def around(centre: np.ndarray) -> np.ndarray:
+        return free & (np.linalg.norm(shapes - centre, axis=1) <= tolerance)
+
+    for seed in np.argsort([-rides[around(shape)].sum() for shape in shapes], kind="stable"):
+        if rides[free].sum() < needed:
+            break
+        if not free[seed]:
+            continue
+        taken, offered = np.zeros_like(free), around(shapes[seed])
+        while rides[offered].sum() > rides[taken].sum():
+            taken, centre = offered, np.average(shapes[offered], axis=0, weights=rides[offered])
+            offered = around(centre)
+        if (route_rides := rides[taken].sum()) >= needed:
+            routes.append([route_rides / rides.sum(), km[taken].sum() / route_rides, *centre])
+            free[taken] = False
+    pair = boxes.select(CELL_PAIR).take(np.zeros(len(routes), int))
+    return pa.table([*pair.columns, *np.reshape(routes, (-1, len(_ROUTE))).T], [*CELL_PAIR, *_ROUTE])
+
+
 def learn_routes(shapes: DataFrame, tolerance: float, min_rides: int, min_share: float) -> DataFrame:
     """Per pair of cells, the array `routes` of the shapes that many of its rides share, most used first.
 
     Rides are counted in boxes of shape first. Offsets cannot exceed a ride's length, so the grid
-    limits the boxes of a pair, however many rides it has. Each route starts at the fullest free box,
-    drifts to the mean of the free boxes around it, and takes those.
+    limits the boxes of a pair, however many rides it has. A pair whose routes cover no more than
+    half of its rides has none.
     """
-    pair = f"OVER (PARTITION BY {', '.join(CELL_PAIR)})"
-    boxes = (
+    return (
         shapes.groupBy(*CELL_PAIR, *named(**{f"box_{name}": f"rint({name} / {tolerance})" for name in _SHAPE}))
         .agg(*named(rides="count(*)", km="sum(ride_km)", **{name: f"avg({name})" for name in _SHAPE}))
-        .selectExpr(*CELL_PAIR, "rides", "km", *_SHAPE, "int(NULL) AS cluster")
-    )
-    is_near = f"cluster IS NULL AND {_distance_to('centre')} <= {tolerance}"
-    mean_of_near = ", ".join(f"try_divide(sum(pull * {name}) {pair}, sum(pull) {pair}) AS {name}" for name in _SHAPE)
-    for cluster in range(int(1 / min_share)):
-        boxes = derive(boxes, centre=f"max(IF(cluster IS NULL, struct(rides, {', '.join(_SHAPE)}), NULL)) {pair}")
-        for _ in range(_MEAN_SHIFTS):
-            boxes = derive(boxes, pull=f"IF({is_near}, rides, 0)")
-            boxes = derive(boxes, centre=f"struct({mean_of_near})")
-        boxes = derive(boxes, cluster=f"IF({is_near}, {cluster}, cluster)")
-    return (
-        boxes.groupBy(*CELL_PAIR, "cluster")
-        .agg(
-            *named(
-                route_rides="sum(rides)",
-                usual_km="sum(km) / sum(rides)",
-                **{name: f"sum(rides * {name}) / sum(rides)" for name in _SHAPE},
-            )
-        )
-        .transform(derive, route_share=f"route_rides / sum(route_rides) {pair}")
-        .where(f"cluster IS NOT NULL AND route_rides >= {min_rides} AND route_share >= {min_share}")
+        .transform(derive, pair_rides=f"sum(rides) OVER (PARTITION BY {', '.join(CELL_PAIR)})")
+        .where(f"pair_rides >= {min_rides}")
+        .groupBy(*CELL_PAIR)
+        .applyInArrow(lambda boxes: _routes_of_pair(boxes, tolerance, min_rides, min_share), _ROUTE_SCHEMA)
         .groupBy(*CELL_PAIR)
-        .agg(
-            *named(
-                routes=f"sort_array(collect_list(struct(route_share, usual_km, {', '.join(_SHAPE)})), false)",
-                covered="sum(route_share)",
-            )
-        )
+        .agg(*named(routes=f"sort_array(collect_list(struct({', '.join(_ROUTE)})), false)", covered="sum(route_share)"))
         .where("covered > 0.5")
         .drop("covered")
     )
