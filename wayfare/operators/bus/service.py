@@ -5,7 +5,7 @@ All functions take the placed events of `events.with_stop_no`.
 
 from pyspark.sql import DataFrame
 
-from wayfare.functions.clock import BUCKET_SECONDS, epoch_seconds, period_start
+from wayfare.functions.clock import epoch_seconds, period_start
 from wayfare.functions.columns import derive, named
 from wayfare.operators.bus.events import BUS_KEY, ROUTE_KEY, STOP_KEY
 from wayfare.operators.ordered import Ordered, in_order, latest, previous, row_number
@@ -14,6 +14,7 @@ from wayfare.operators.sizing import broadcast_if_small
 
 # A bus that is silent for this long has ended its visit and its run.
 SILENCE_SECONDS = 3600
+_DAY_SECONDS = 86_400
 
 _SAME_VISIT = "continues AND stop_name = previous_stop"
 _SAME_RUN = "continues AND stop_no >= previous_no"
@@ -112,23 +113,32 @@ def route_runs(placed_events: DataFrame, route_stops: DataFrame) -> DataFrame:
 
 
 def peak_fleet(runs: DataFrame) -> DataFrame:
-    """Per line and date, the most buses on a run at one five-minute mark, when that first was, and their hours."""
-    start = epoch_seconds("start_ts")
+    """Per line and date, the most buses on a run in one second, when that first was, and their hours on runs.
+
+    A run includes the seconds of its first and last report, and is cut at midnight. A bus counts
+    once where two of its runs meet. Changes are summed per second before they are swept in time
+    order, so a window holds at most a day of seconds.
+    """
+    start, line_day = epoch_seconds("start_ts"), ["line_id", "day"]
     return (
-        derive(
-            runs, first=f"ceil({start} / {BUCKET_SECONDS})", last=f"floor(({start} + run_seconds) / {BUCKET_SECONDS})"
-        )
-        .where("first <= last")
-        .transform(derive, mark="explode(sequence(first, last))")
-        .groupBy("line_id", *named(mark_ts=period_start("mark", BUCKET_SECONDS)))
-        .agg(*named(buses="count(DISTINCT vehicle_id)"))
-        .groupBy("line_id", *named(service_date="date(mark_ts)"))
-        .agg(
-            *named(
-                peak_buses="max(buses)",
-                peak_ts="min_by(mark_ts, struct(-buses, mark_ts))",
-                bus_hours=f"sum(buses) * {BUCKET_SECONDS} / 3600",
-            )
+        derive(runs, start=start, end=f"{start} + run_seconds")
+        .transform(derive, day=f"explode(sequence(floor(start / {_DAY_SECONDS}), floor(end / {_DAY_SECONDS})))")
+        .transform(derive, start=f"greatest(start, day * {_DAY_SECONDS})", end=f"least(end, (day + 1) * {_DAY_SECONDS})")
+        .selectExpr(*line_day, "vehicle_id", "stack(2, start, 1, end - start, end + 1, -1, 0L) AS (second, runs, seconds)")
+        .groupBy(*line_day, "vehicle_id", "second")
+        .agg(*named(runs="sum(runs)", seconds="sum(seconds)"))
+        .transform(derive, open_runs="sum(runs) OVER (PARTITION BY line_id, day, vehicle_id ORDER BY second)")
+        .groupBy(*line_day, "second")
+        .agg(*named(joining="sum(int(open_runs > 0) - int(open_runs > runs))", seconds="sum(seconds)"))
+        .transform(derive, buses="sum(joining) OVER (PARTITION BY line_id, day ORDER BY second)")
+        .groupBy(*line_day)
+        .agg(*named(peak_buses="max(buses)", peak="min_by(second, struct(-buses, second))", seconds="sum(seconds)"))
+        .selectExpr(
+            "line_id",
+            "date_from_unix_date(int(day)) AS service_date",
+            "peak_buses",
+            f"{period_start('peak', 1)} AS peak_ts",
+            "seconds / 3600 AS bus_hours",
         )
     )
 

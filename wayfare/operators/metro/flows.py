@@ -97,10 +97,13 @@ def train_loads(boardings: DataFrame, timed_paths: TimedPaths, route_map: RouteM
     )
 
 
-def audit_fares(routed_trips: DataFrame) -> DataFrame:
-    """Per pair of stations, the commonest `fare` (the higher if tied), revenue, and trips charged otherwise."""
+def audit_fares(trips: DataFrame) -> DataFrame:
+    """Per pair of station keys, the commonest `fare` (the higher if tied), revenue, and trips charged otherwise.
+
+    Every paid trip counts, also one without a path, from an unknown station, or back to where it began.
+    """
     return (
-        routed_trips.groupBy("origin_key", "dest_key", "fare")
+        trips.groupBy(*named(origin_key=station_key("origin"), dest_key=station_key("dest")), "fare")
         .agg(*named(trips="count(*)"))
         .transform(derive, usual_fare="max_by(fare, struct(trips, fare)) OVER (PARTITION BY origin_key, dest_key)")
         .groupBy("origin_key", "dest_key", "usual_fare")

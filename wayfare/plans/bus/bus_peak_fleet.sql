@@ -1,11 +1,17 @@
-WITH marks AS (
-    SELECT *, unnest(generate_series(time_bucket(INTERVAL 5 MINUTE, start_ts), start_ts + to_seconds(run_seconds),
-                                     INTERVAL 5 MINUTE)) AS mark_ts
+WITH dated AS (
+    SELECT *, start_ts + to_seconds(run_seconds) AS end_ts,
+           unnest(generate_series(start_ts::DATE, (start_ts + to_seconds(run_seconds))::DATE, INTERVAL 1 DAY)) AS midnight
     FROM bus_runs
-), running AS (
-    SELECT line_id, mark_ts, count(DISTINCT vehicle_id) AS buses FROM marks WHERE mark_ts >= start_ts GROUP BY ALL
+), spells AS (
+    SELECT line_id, vehicle_id, midnight::DATE AS service_date,
+           greatest(start_ts, midnight) AS from_ts, least(end_ts, midnight + INTERVAL 1 DAY) AS until_ts
+    FROM dated
+), counted AS (
+    SELECT *, (SELECT count(DISTINCT vehicle_id) FROM spells other
+               WHERE other.line_id = own.line_id AND own.from_ts BETWEEN other.from_ts AND other.until_ts) AS buses
+    FROM spells own
 )
-SELECT line_id, mark_ts::DATE AS service_date, max(buses) AS peak_buses,
-       first(mark_ts ORDER BY buses DESC, mark_ts) AS peak_ts, sum(buses) / 12 AS bus_hours
-FROM running
+SELECT line_id, service_date, max(buses) AS peak_buses, first(from_ts ORDER BY buses DESC, from_ts) AS peak_ts,
+       sum(date_diff('second', from_ts, until_ts)) / 3600 AS bus_hours
+FROM counted
 GROUP BY ALL

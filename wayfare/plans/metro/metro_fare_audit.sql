@@ -1,6 +1,6 @@
 WITH paid AS (
     SELECT origin_key, dest_key, fare, count(*) OVER (PARTITION BY origin_key, dest_key, fare) AS times_paid
-    FROM routed_trips JOIN card_taps ON seq = trip_id
+    FROM trip_routes JOIN card_taps ON seq = trip_id
 ), compared AS (
     SELECT *, first_value(fare) OVER (PARTITION BY origin_key, dest_key ORDER BY times_paid DESC, fare DESC) AS usual_fare
     FROM paid

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.operators.metro import flows, network, riders, stations
-from wayfare.operators.metro.routes import route_trips
 from wayfare.operators.metro.trips import pair_trips
 from wayfare.plans.metro.data import MetroData
 from wayfare.sources.side_files import SideFiles
@@ -41,8 +40,7 @@ def metro_train_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metro_fare_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the fare table from what riders paid, with the revenue and the trips that were charged otherwise."""
-    metro = MetroData(spark, data_dir)
-    return flows.audit_fares(route_trips(route_map=metro.route_map, trips=pair_trips(metro.gate_taps, "fare")).rows)
+    return flows.audit_fares(pair_trips(MetroData(spark, data_dir).gate_taps, "fare"))
 
 
 def metro_transfer_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
