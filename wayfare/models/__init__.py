@@ -4,3 +4,7 @@ from datetime import datetime
 
 # The default split for backtests: models learn from before it and are scored on what follows.
 BACKTEST_CUTOFF = datetime(2024, 3, 4)
+
+
+class NotConvergedError(RuntimeError):
+    """An iterative fit ran out of iterations, so its result cannot be trusted."""

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 
 from wayfare.functions.clock import seconds_between
 from wayfare.functions.columns import derive, named
+from wayfare.models import NotConvergedError
 from wayfare.operators.metro.routes import RouteMap
 from wayfare.operators.metro.timelines import path_nodes
 from wayfare.storage import materialize
 
 # Every pair of four-digit ids fits, so no step is ever left out of the model.
 _MAX_STEPS = 10**8
+_MAX_ITERATIONS = 1000
 
 
 def _observed_paths(routed_trips: DataFrame, route_map: RouteMap, run_times: DataFrame, max_seconds: int) -> DataFrame:
@@ -65,8 +67,11 @@ def fit_hop_times(
             regParam=penalty * spread / trips,
             standardization=False,
             tol=1e-12,
-            maxIter=1000,
+            maxIter=_MAX_ITERATIONS,
         ).fit(encoder.transform(rows))
+        # Beyond some thousand steps MLlib iterates instead of solving exactly.
+        if regression.summary.totalIterations >= _MAX_ITERATIONS:
+            raise NotConvergedError(f"The fit of the hop times has not converged in {_MAX_ITERATIONS} iterations")
         ids, corrections, overhead = encoder.vocabulary, regression.coefficients.toArray(), regression.intercept
     fitted = pa.table({"ids": pa.array(ids, pa.string()), "correction": pa.array(corrections, pa.float64())})
     return (

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.columns import aliased, derive
+from wayfare.models import NotConvergedError
 from wayfare.storage import materialize
 
 # Five shares fall into fewer than 40,000 boxes of this grid.
@@ -77,6 +78,6 @@ def segment_by_shares(rows: DataFrame, shares: Sequence[str], segments: int = 5)
         segment = _nearest(shares, centres)
         labels, weights, points = _box_means(rows, shares, aliased(segment_no=segment, earlier_no=earlier))
         if weights[labels[:, 0] != labels[:, 1]].sum() <= _SETTLED * weights.sum():
-            break
+            return derive(rows, segment_no=segment)
         centres, earlier = _recentred(centres, points, weights, labels[:, 0]), segment
-    return derive(rows, segment_no=segment)
+    raise NotConvergedError(f"The segments have not settled in {_MAX_ITERATIONS} iterations")
