@@ -1,13 +1,12 @@
 """The nearest vacant taxi to every pickup: an exact nearest-neighbour join in space and time.
 
 Pings are binned into cubes and periods, and a pickup looks only into the bins that its search
-touches. Where taxis are so dense that this would still compare too many pairs, the search starts
-with a small radius. A pickup that finds a taxi within it is done, since nothing outside can be
-nearer, and only the others, which lie in emptier places, search farther. The pings of the busiest
-id get bins of their own, so that an id shared by many terminals is not compared with itself.
-"""
+touches. A pickup that would meet a crowded bin first searches a smaller radius, among the pings of
+the bins around it only. If it finds a taxi it is done, since nothing outside can be nearer.
 
-from functools import reduce
+In a dense bin the pings of its busiest id lie apart, so that an id shared by many terminals is not
+compared with itself, and all are dealt over several tasks.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,49 +14,49 @@ from pyspark.sql import functions as F
 from wayfare.functions.clock import epoch_seconds
 from wayfare.functions.columns import aliased, derive, named
 from wayfare.functions.geo import globe_position, great_circle_km
-from wayfare.operators.lookup import look_up
+from wayfare.operators.lookup import having_keys, look_up
 from wayfare.storage import materialize
 
 _START = ("taxi_id", "ts", "lon", "lat")
 _AXES = ("x", "y", "z")
-_BIN = ["of_busiest", "period", *(f"cube_{axis}" for axis in _AXES)]
+_BIN = ["period", *(f"cube_{axis}" for axis in _AXES)]
 
+_PINGS_PER_SALT = 4096
 _RADIUS_GROWTH = 4
 _SMALLEST_RADIUS_KM = 0.0001
 # Covers rounding in the straight-line distance, which only preselects pairs.
 _SLACK_KM = 1e-9
 
 
-def _located(points: DataFrame, busiest_id: str | None) -> DataFrame:
-    flagged = points.withColumn("of_busiest", F.expr("taxi_id").eqNullSafe(busiest_id))
-    return flagged.selectExpr("* EXCEPT (ts)", *aliased(second=epoch_seconds("ts"), **globe_position("lon", "lat")))
+def _located(points: DataFrame) -> DataFrame:
+    return points.selectExpr("*", *aliased(second=epoch_seconds("ts"), **globe_position("lon", "lat")))
 
 
-def _binned(points: DataFrame, radius_km: float, max_age: int) -> DataFrame:
+def _binned(pings: DataFrame, radius_km: float, max_age: int) -> DataFrame:
     cubes = {f"cube_{axis}": f"floor({axis} / {2 * radius_km}D)" for axis in _AXES}
-    return points.selectExpr("*", *aliased(period=f"floor(second / {max_age + 1})", **cubes))
+    return _located(pings).selectExpr("*", *aliased(period=f"floor(second / {max_age + 1})", **cubes))
 
 
-def _searched_bins(pickups: DataFrame, radius_km: float, max_age: int) -> DataFrame:
-    """Each pickup once per bin that its search touches: about two along each axis and in time."""
+def _searched_bins(searches: DataFrame, radius_km: float, max_age: int) -> DataFrame:
+    """Each search once per bin that it touches: about two along each axis and in time."""
     reach, side = radius_km + _SLACK_KM, 2 * radius_km
     spans = {f"cube_{axis}": (f"({axis} - {reach}D) / {side}D", f"({axis} + {reach}D) / {side}D") for axis in _AXES}
     spans["period"] = (f"(second - {max_age}) / {max_age + 1}", f"second / {max_age + 1}")
+    visits = _located(searches)
     for name, (low, high) in spans.items():
-        pickups = pickups.withColumn(name, F.expr(f"explode_outer(sequence(floor({low}), floor({high})))"))
-    return derive(pickups, of_busiest="explode_outer(IF(of_busiest, array(false), array(false, true)))")
+        visits = visits.withColumn(name, F.expr(f"explode_outer(sequence(floor({low}), floor({high})))"))
+    return visits
 
 
-def _pairs_per_point(pickups: DataFrame, vacant: DataFrame, radius_km: float, max_age: int) -> float:
-    """How many pairs a search of this radius would compare per row that it shuffles, from counts alone."""
-    searching = _searched_bins(pickups, radius_km, max_age).selectExpr(*_BIN, "true AS searches")
-    waiting = _binned(vacant, radius_km, max_age).selectExpr(*_BIN, "false AS searches")
-    bins = (
-        searching.unionByName(waiting)
+def _dense_bins(binned: DataFrame, crowd: int) -> DataFrame:
+    """The bins with more than `crowd` `pings`, with their `busiest` id and the pings of all `others`."""
+    return (
+        binned.groupBy(*_BIN, "taxi_id")
+        .agg(*named(own="count(*)"))
         .groupBy(*_BIN)
-        .agg(*named(pairs="double(count_if(searches)) * count_if(NOT searches)", points="count(*)"))
+        .agg(*named(pings="sum(own)", others="sum(own) - max(own)", busiest="max_by(taxi_id, own)"))
+        .where(f"pings > {crowd}")
     )
-    return bins.selectExpr("nvl(sum(pairs) / sum(points), 0)").first()[0]
 
 
 def _possible_winners(vacant: DataFrame) -> DataFrame:
@@ -71,13 +70,12 @@ def _possible_winners(vacant: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_within(pickups: DataFrame, vacant: DataFrame, radius_km: float, max_age: int) -> DataFrame:
-    searching = _searched_bins(pickups, radius_km, max_age).selectExpr(
-        "ride_id", *_BIN, *aliased(**{f"pickup_{name}": name for name in pickups.columns if name != "ride_id"})
-    )
+def _closest(visits: DataFrame, binned: DataFrame, keys: list[str], radius_km: float, max_age: int) -> DataFrame:
+    of_pickup = {f"pickup_{name}": name for name in ("taxi_id", "second", "lon", "lat", *_AXES)}
     squared_chord = " + ".join(f"({axis} - pickup_{axis}) * ({axis} - pickup_{axis})" for axis in _AXES)
     return (
-        searching.join(_binned(vacant, radius_km, max_age), _BIN)
+        visits.selectExpr("ride_id", *keys, *aliased(**of_pickup))
+        .join(binned, keys)
         .where(f"pickup_second - second BETWEEN 0 AND {max_age}")
         .where(f"{squared_chord} <= {(radius_km + _SLACK_KM) ** 2}D AND taxi_id != pickup_taxi_id")
         .transform(derive, km=great_circle_km("pickup_lon", "pickup_lat", "lon", "lat"))
@@ -88,41 +86,50 @@ def _nearest_within(pickups: DataFrame, vacant: DataFrame, radius_km: float, max
     )
 
 
+def _nearest_within(searches: DataFrame, vacant: DataFrame, radius_km: float, max_age: int, crowd: int) -> DataFrame:
+    """The answer to each of the stored searches that has one of the stored vacant pings within the radius."""
+    visits, binned = _searched_bins(searches, radius_km, max_age), _binned(vacant, radius_km, max_age)
+    dense = materialize(_dense_bins(binned, crowd))
+    if dense.isEmpty():
+        return _closest(visits, binned, _BIN, radius_km, max_age)
+
+    visits = look_up(visits, dense, _BIN, "left", stored=True)
+    crowded = materialize(visits.where(f"IF(taxi_id = busiest, others, pings) > {crowd}").select(*searches.columns).distinct())
+    nearer = None
+    if radius_km > _SMALLEST_RADIUS_KM and not crowded.isEmpty():
+        nearby = having_keys(binned, _searched_bins(crowded, radius_km, max_age).select(*_BIN).distinct())
+        rivals = materialize(_possible_winners(nearby))
+        nearer = materialize(_nearest_within(crowded, rivals, radius_km / _RADIUS_GROWTH, max_age, crowd))
+        visits = visits.join(nearer, "ride_id", "left_anti")
+
+    # A bin's other pings go to its first parts and those of its busiest id to the parts after them.
+    parts = {
+        "other_parts": f"nvl(others, 0) div {_PINGS_PER_SALT} + 1",
+        "busiest_parts": f"nvl((pings - others) div {_PINGS_PER_SALT} + 1, 0)",
+    }
+    visits = derive(visits, **parts).transform(
+        derive, part="explode(sequence(0, other_parts + IF(taxi_id = busiest, 0, busiest_parts) - 1))"
+    )
+    binned = derive(look_up(binned, dense, _BIN, "left", stored=True), **parts).transform(
+        derive, part="IF(taxi_id = busiest, other_parts + pmod(hash(seq), busiest_parts), pmod(hash(seq), other_parts))"
+    )
+    found = _closest(visits, binned, [*_BIN, "part"], radius_km, max_age)
+    return found if nearer is None else found.unionByName(nearer)
+
+
 def nearest_vacant(
-    rides: DataFrame,
-    usable_pings: DataFrame,
-    radius_km: float = 2.0,
-    max_age_seconds: int = 60,
-    pairs_per_point: float = 16,
+    rides: DataFrame, usable_pings: DataFrame, radius_km: float = 2.0, max_age_seconds: int = 60, crowd: int = 256
 ) -> DataFrame:
     """For each ride, the closest vacant ping of another taxi shortly before its pickup, or nulls.
 
-    Of equally close pings the latest wins. `pairs_per_point` only decides how small the first
-    search is, never what is found.
+    Of equally close pings the latest wins. `crowd`, the most pings in a bin that a search compares
+    without trying nearer first, decides only the plan, never what is found.
     """
     starts = materialize(
         rides.selectExpr("ride_id", "taxi_id", "pickup_ts AS ts", "pickup_lon AS lon", "pickup_lat AS lat")
     )
     # Rides that start alike share one search, which goes by the id of the first of them.
     searches = materialize(starts.groupBy(*_START).agg(*named(ride_id="min(ride_id)")))
-    busiest_id = searches.groupBy("taxi_id").count().selectExpr("max_by(taxi_id, count)").first()[0]
-    pings = usable_pings.where("free_flag = 1").select("lon", "lat", "ts", "taxi_id", "seq")
-    pickups, vacant = _located(searches, busiest_id), _located(pings, busiest_id)
-
-    def is_crowded(radius: float) -> bool:
-        return _pairs_per_point(pickups, vacant, radius, max_age_seconds) > pairs_per_point
-
-    nearer_radii = []
-    if is_crowded(radius_km):
-        vacant = _located(materialize(_possible_winners(pings)), busiest_id)
-        nearer_radii.append(radius_km / _RADIUS_GROWTH)
-        while nearer_radii[-1] > _SMALLEST_RADIUS_KM and is_crowded(nearer_radii[-1]):
-            nearer_radii.append(nearer_radii[-1] / _RADIUS_GROWTH)
-
-    found, searching = [], pickups
-    for radius in reversed(nearer_radii):
-        found.append(materialize(_nearest_within(searching, vacant, radius, max_age_seconds)))
-        searching = materialize(searching.join(found[-1], "ride_id", "left_anti"))
-    found.append(_nearest_within(searching, vacant, radius_km, max_age_seconds))
-    answers = searches.join(reduce(DataFrame.unionByName, found), "ride_id").drop("ride_id")
-    return look_up(starts, answers, _START, "left").drop(*_START)
+    vacant = materialize(usable_pings.where("free_flag = 1").select(*_START, "seq"))
+    found = _nearest_within(searches, vacant, radius_km, max_age_seconds, crowd)
+    return look_up(starts, searches.join(found, "ride_id").drop("ride_id"), _START, "left").drop(*_START)
