@@ -1,71 +1,121 @@
-"""Communities of a weighted graph by the Louvain method, block by block.
+"""Communities of a weighted graph by the Louvain method, as joins and aggregates over its edges.
 
 Modularity is the share of weight that stays inside communities, minus the share that would if
-edges were drawn at random between the same nodes. At each level, a task moves the nodes of one
-block between communities while that raises the modularity of the whole graph. Spark then contracts
-each community to a node and cuts the smaller graph into new blocks, so communities grow across the
-old borders. This ends with the first level at which nothing merges.
-"""
+edges were drawn at random between the same nodes. In each round every node finds the neighbouring
+community that would raise it most. When moves no longer pay, each community is contracted to a
+node and the smaller graph is treated alike, until nothing merges.
 
-from collections import defaultdict
+A graph's ties are its edges in both directions. Ids are 64-bit numbers.
+"""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wayfare.functions.columns import derive, named
-from wayfare.operators.graph.blocks import BLOCK_EDGES, assign_blocks
 from wayfare.operators.graph.components import renamed
-from wayfare.session import ship_with_tasks
-from wayfare.storage import materialize
-
-ship_with_tasks(__name__)
-
-
-def _merge_block(ties: pa.Table, chance: float) -> pa.Table:
-    """The block's nodes that join a smaller node's community, which is named by its smallest node."""
-    nodes, src = np.unique(ties["src"], return_inverse=True)
-    dst, weight = np.asarray(ties["dst"]), np.asarray(ties["weight"], float)
-    degree = np.bincount(src, weight).tolist()
-    inner = np.isin(dst, nodes) & (dst != nodes[src])
-    neighbours = defaultdict(list)
-    for node, other, tie in zip(src[inner].tolist(), np.searchsorted(nodes, dst[inner]).tolist(), weight[inner]):
-        neighbours[node].append((other, tie))
-
-    community, volume, moved = list(range(len(nodes))), degree.copy(), True
-    while moved:
-        moved = False
-        for node in sorted(neighbours):
-            own = community[node]
-            volume[own] -= degree[node]
-            pulls = defaultdict(float, {own: 0.0})
-            for other, tie in neighbours[node]:
-                pulls[community[other]] += tie
-            *_, best = max((pull - chance * degree[node] * volume[to], to == own, to) for to, pull in pulls.items())
-            volume[best] += degree[node]
-            community[node], moved = best, moved or best != own
-
-    _, smallest, member_of = np.unique(community, return_index=True, return_inverse=True)
-    names = nodes[smallest][member_of]
-    return pa.table({"node": nodes[names != nodes], "community": names[names != nodes]})
-
-
-def find_communities(edges: DataFrame, resolution: float = 1.0, block_edges: int = BLOCK_EDGES) -> DataFrame:
-    """The `community` of each `node` of edges (`src`, `dst`, `weight`) between 64-bit ids, in either direction.
+from wayfare.storage import Iterate, materialize
+
+# A level ends when all moves together would add less than this to the modularity.
+_LEAST_GAIN = 1e-3
+
+
+def _ties_of(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
+
+
+def _contracted(ties: DataFrame, names: DataFrame) -> DataFrame:
+    return renamed(renamed(ties, "src", names), "dst", names).groupBy("src", "dst").agg(*named(weight="sum(weight)"))
+
+
+def _best_moves(ties: DataFrame, nodes: DataFrame, chance: float) -> DataFrame:
+    """Each `node`, `degree` and `community` with its `hold` there, its best other `target`, and the `gain`."""
+    volumes = nodes.groupBy(*named(target="community")).agg(*named(volume="sum(degree)"))
+    pulls = (
+        ties.where("src != dst")
+        .join(nodes.selectExpr("node AS dst", "community AS target"), "dst")
+        .selectExpr("src AS node", "target", "weight")
+        .unionByName(nodes.selectExpr("node", "community AS target", "0L AS weight"))
+        .groupBy("node", "target")
+        .agg(*named(pull="sum(weight)"))
+    )
+    return (
+        pulls.join(volumes, "target")
+        .join(nodes, "node")
+        .transform(derive, worth=f"pull - {chance}D * degree * (volume - IF(target = community, degree, 0))")
+        .groupBy("node", "degree", "community")
+        .agg(
+            *named(
+                hold="max(worth) FILTER (WHERE target = community)",
+                best="max(struct(worth, target)) FILTER (WHERE target != community)",
+            )
+        )
+        .selectExpr("node", "degree", "community", "hold", "best.target", "greatest(best.worth - hold, 0) AS gain")
+    )
+
+
+def _after_moves(moves: DataFrame) -> DataFrame:
+    """The nodes after the moves that do not cross: a community either takes or gives, whichever gains more."""
+    strength = "struct(gain, node)"
+    roles = (
+        moves.where("gain > 0")
+        .selectExpr("gain", "node", "stack(2, target, true, community, false) AS (party, takes)")
+        .groupBy("party")
+        .agg(*named(takes=f"max_by(takes, {strength})"))
+    )
+    return (
+        moves.join(roles.toDF("community", "own_takes"), "community", "left")
+        .join(roles.toDF("target", "target_takes"), "target", "left")
+        .selectExpr("node", "degree", "IF(gain > 0 AND target_takes AND NOT own_takes, target, community) AS community")
+    )
+
+
+def _settled(ties: DataFrame, total: int, resolution: float) -> DataFrame | None:
+    """The stored `community` of each `node` once moves stop raising the modularity; None if the first do not."""
+    nodes = ties.groupBy(*named(node="src")).agg(*named(degree="sum(weight)")).transform(derive, community="node")
+    iterate, best, best_hold = Iterate(), None, 0.0
+    moves = iterate.store(_best_moves(ties, nodes, resolution / total))
+    gain = moves.selectExpr("nvl(sum(gain), 0)").first()[0]
+    while 2 * gain > _LEAST_GAIN * total or (gain > 0 and best is None):
+        moves = iterate.store(_best_moves(ties, _after_moves(moves), resolution / total))
+        hold, gain = moves.selectExpr("sum(hold)", "sum(gain)").first()
+        if hold <= best_hold:
+            break
+        best, best_hold = moves.select("node", "community"), hold
+    return best
+
+
+def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
+    """The `community` of each `node` of edges (`src`, `dst`, `weight`), whose direction does not matter.
 
     A higher `resolution` gives smaller communities. `edges` is read several times, so it should be
     a stored table.
     """
-    ties = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
+    ties, levels, memberships = _ties_of(edges), Iterate(), Iterate()
     members = derive(ties.selectExpr("src AS node").distinct(), community="node")
-    chance = resolution / ties.selectExpr("nvl(sum(weight), 1)").first()[0]
+    total = ties.selectExpr("nvl(sum(weight), 1)").first()[0]
+    while (merges := _settled(ties, total, resolution)) is not None:
+        members, ties = memberships.store(renamed(members, "community", merges)), levels.store(_contracted(ties, merges))
+    return members
+
+
+def self_contained(edges: DataFrame, communities: DataFrame) -> DataFrame:
+    """Add to the stored `community` of each `node` a `region`: a union of them that keeps most of its weight inside.
+
+    A region that keeps no more than half joins the one it is tied to most above chance, unless
+    that one is leaving for a third; of two that choose each other, the larger id joins the smaller.
+    """
+    rounds, members = Iterate(), derive(communities, region="community")
+    ties = rounds.store(_contracted(_ties_of(edges), communities))
     while True:
-        blocks = assign_blocks(ties, block_edges).groupBy("block")
-        merges = materialize(
-            blocks.applyInArrow(lambda block: _merge_block(block, chance), "node long, community long")
+        regions = ties.groupBy("src").agg(*named(volume="sum(weight)", inside="sum(IF(src = dst, weight, 0))"))
+        wishes = (
+            ties.where("src != dst")
+            .join(regions.where("2 * inside <= volume"), "src", "left_semi")
+            .join(regions.selectExpr("src AS dst", "volume"), "dst")
+            .groupBy("src")
+            .agg(*named(partner="max_by(dst, struct(weight / volume, dst))"))
         )
+        answered = wishes.join(wishes.toDF("partner", "answer"), "partner", "left")
+        merges = materialize(answered.where("answer IS NULL OR (answer = src AND src > partner)").select("src", "partner"))
         if merges.isEmpty():
             return members
-        members = renamed(members, "community", merges)
-        contracted = renamed(renamed(ties, "src", merges), "dst", merges)
-        ties = materialize(contracted.groupBy("src", "dst").agg(*named(weight="sum(weight)")))
+        members, ties = renamed(members, "region", merges), rounds.store(_contracted(ties, merges))

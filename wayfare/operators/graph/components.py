@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wayfare.functions.columns import aliased, named
 from wayfare.operators.lookup import look_up
 from wayfare.session import ship_with_tasks
-from wayfare.storage import materialize
+from wayfare.storage import Iterate, materialize
 
 ship_with_tasks(__name__)
 
@@ -57,9 +57,9 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     Ids are 64-bit numbers. Fewer passes are needed if nearby nodes have nearby ids.
     """
-    renamings = []
+    renamings, remaining = [], Iterate()
     for seed in count():
-        edges = materialize(edges.where("src != dst").distinct())
+        edges = remaining.store(edges.where("src != dst").distinct())
         if edges.isEmpty():
             break
         names = materialize(

@@ -1,59 +1,49 @@
-"""Weighted PageRank by block Jacobi iteration.
+"""Weighted PageRank by power iteration: each step joins the scores to the edges and sums what arrives."""
 
-Each task iterates one block of nodes to rest, given the mass that flows in from the other blocks,
-and a shuffle then exchanges that mass. Most edges of a spatial graph stay inside a block, so this
-takes far fewer shuffles than the plain power iteration.
-"""
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wayfare.functions.columns import named
-from wayfare.operators.graph.blocks import BLOCK_EDGES, assign_blocks
-from wayfare.session import ship_with_tasks
-from wayfare.storage import materialize
-
-ship_with_tasks(__name__)
-
-_SETTLED_SCHEMA = "node bigint, mass double, assumed double, inflow double"
-
+from wayfare.storage import Iterate, materialize
 
-def _settle_block(edges: pa.Table, damping: float, tolerance: float) -> pa.Table:
-    """The resting `mass` of the block's nodes with the inflow `assumed` for it, and their `inflow` to others."""
-    nodes, ends = np.unique(np.concatenate([edges["src"], edges["dst"]]), return_inverse=True)
-    (src, dst), weight = ends.reshape(2, -1), np.asarray(edges["weight"], float)
-    outflow = np.bincount(src, weight, len(nodes))[src]
-    share = damping * np.divide(weight, outflow, out=np.zeros(len(src)), where=outflow > 0)
-    is_inside, assumed = np.zeros(len(nodes), bool), np.zeros(len(nodes))
-    is_inside[src], assumed[src] = True, edges["inflow"]
-    mass, earlier = 1 + assumed, np.zeros(len(nodes))
-    while np.abs(mass - earlier).sum() > tolerance * (1 - damping) * mass.sum():
-        earlier, mass = mass, 1 + assumed + np.bincount(dst, mass[src] * share, len(nodes))
-    return pa.table({"node": nodes, "mass": mass * is_inside, "assumed": assumed, "inflow": (mass - 1) * ~is_inside})
+# Steps that run as one job, between two looks at the error.
+_STEPS_PER_JOB = 8
 
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, block_edges: int = BLOCK_EDGES
-) -> DataFrame:
-    """The `score` of each `node` of weighted edges (`src`, `dst`, `weight`) between 64-bit ids.
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+    """The `score` of each `node` of weighted edges (`src`, `dst`, `weight`).
 
-    Scores add up to 1, and their errors to about `tolerance`. A walker at a dead end jumps anywhere,
-    which only scales all scores alike, so that mass is left out and restored at the end. `edges` is
-    read several times, so it should be a stored table.
+    Scores add up to 1, and their errors to at most `tolerance`. A walker at a dead end jumps
+    anywhere. The mass that jumps only scales all scores alike, so it is held fixed within a job.
+    `edges` is read several times, so it should be a stored table.
     """
-    # A weightless loop gives a node that nothing leaves its place in a block.
-    loops = edges.selectExpr("dst AS src", "dst", "0L AS weight").distinct()
-    blocked = materialize(assign_blocks(edges.unionByName(loops), block_edges))
-    fed = blocked.selectExpr("*", "0D AS inflow")
+    ends = edges.selectExpr("stack(2, src, double(weight), dst, 0D) AS (node, weight)")
+    nodes = materialize(ends.groupBy("node").agg(*named(outflow="sum(weight)")))
+    moves = edges.join(nodes.toDF("src", "outflow"), "src").selectExpr(
+        "src AS node", "dst", f"{damping}D * weight / outflow AS share", "0D AS jumping"
+    )
+    # A loop without a share keeps each node in the table, and carries what is known of the node itself.
+    loops = nodes.selectExpr("node", "node AS dst", "0D AS share", f"IF(outflow > 0, 1 - {damping}D, 1) AS jumping")
+    moves, count = materialize(moves.unionByName(loops)), max(nodes.count(), 1)
+    scores, jumping = nodes.selectExpr("node", f"1D / {count} AS score"), 1 - damping
+    iterate, shrinking = Iterate(), damping**_STEPS_PER_JOB
     while True:
-        nodes = materialize(
-            fed.groupBy("block")
-            .applyInArrow(lambda block: _settle_block(block, damping, tolerance), _SETTLED_SCHEMA)
-            .groupBy("node")
-            .agg(*named(mass="sum(mass)", inflow="sum(inflow)", surprise="abs(sum(inflow - assumed))"))
-        )
-        total, surprise = nodes.selectExpr("nvl(sum(mass), 1)", "nvl(sum(surprise), 0)").first()
-        if surprise <= tolerance * (1 - damping) * total:
-            return nodes.selectExpr("node", f"mass / {total}D AS score")
-        fed = blocked.join(nodes.selectExpr("node AS src", "inflow"), "src")
+        scores = scores.selectExpr("node", "score", "score AS earlier")
+        for _ in range(_STEPS_PER_JOB):
+            scores = (
+                moves.join(scores.hint("shuffle_hash"), "node")
+                .groupBy(*named(node="dst"))
+                .agg(
+                    *named(
+                        arrived=f"{jumping / count}D + sum(score * share)",
+                        start="sum(IF(jumping > 0, earlier, 0))",
+                        jump_chance="sum(jumping)",
+                    )
+                )
+                .toDF("node", "score", "earlier", "jump_chance")
+            )
+        scores = iterate.store(scores)
+        total, jumping, change = scores.selectExpr(
+            "nvl(sum(score), 1)", "sum(score * jump_chance)", "nvl(sum(abs(score - earlier)), 0)"
+        ).first()
+        if 2 * change * shrinking / (1 - shrinking) <= tolerance * total:
+            return scores.selectExpr("node", f"score / {total}D AS score")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from wayfare.functions.columns import named
 from wayfare.operators.sizing import BROADCAST_ROWS
 from wayfare.session import ship_with_tasks
-from wayfare.storage import materialize
+from wayfare.storage import Iterate, materialize
 
 ship_with_tasks(__name__)
 
@@ -62,7 +62,7 @@ def _dijkstra(neighbours: _Neighbours, source: str, closed_group: int | None) ->
 
 def _relax(edges: DataFrame, searches: DataFrame) -> DataFrame:
     """Bellman-Ford: extend the routes that have just improved by one edge, until none improves."""
-    search = ["source", "closed_group"]
+    search, iterate = ["source", "closed_group"], Iterate()
     steps = edges.selectExpr("src AS node", "dst", "cost AS step", "edge_group")
     best = searches.selectExpr(*search, "source AS node", "0L AS cost", "true AS improved", "source AS route")
     while not best.where("improved").isEmpty():
@@ -72,7 +72,7 @@ def _relax(edges: DataFrame, searches: DataFrame) -> DataFrame:
             .where("(edge_group = closed_group) IS NOT TRUE")
             .selectExpr(*search, "dst AS node", "cost + step AS cost", "improved", "concat(route, ',', dst) AS route")
         )
-        best = materialize(
+        best = iterate.store(
             best.selectExpr(*search, "node", "cost", "false AS improved", "route")
             .unionByName(extended)
             .groupBy(*search, "node")

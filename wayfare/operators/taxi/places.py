@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from wayfare.functions.columns import derive, named
 from wayfare.functions.geo import cell_id, cell_of_id
-from wayfare.operators.graph.communities import find_communities
+from wayfare.operators.graph.communities import find_communities, self_contained
 from wayfare.operators.graph.components import with_lattice_components
 from wayfare.operators.graph.pagerank import pagerank
 from wayfare.operators.lookup import look_up
@@ -57,34 +57,37 @@ def rank_cells(rides: DataFrame) -> DataFrame:
 
 
 def divide_into_regions(rides: DataFrame, resolution: float = 1.0) -> DataFrame:
-    """Give every cell at which a ride starts or ends a region, named by the region's busiest cell.
+    """Give every cell at which a ride starts or ends a region that keeps most of its rides to itself.
 
     `ride_ends` counts the cell's pickups and drop-offs, and `inside_share` is the share of them
-    whose other end lies in the region; `region_inside_share` is the same for the whole region.
-    Regions keep more of their rides than chance would, but a suburb may still send over half of
-    its own to the centre: demanding a majority of each region merges such a city into one.
+    whose other end lies in the region; `region_inside_share`, always above a half, is the same for
+    the whole region. A city with one centre has few such regions, so each cell also gets its
+    finer `district`, which keeps more rides than chance would. Both are named by their busiest cell.
     """
     edges = _rides_between_cells(rides)
-    communities = materialize(find_communities(edges.where("src != dst"), resolution))
+    members = materialize(self_contained(edges, materialize(find_communities(edges, resolution))))
     cells = materialize(
         edges.selectExpr("stack(2, src, dst, dst, src) AS (node, other)", "weight")
-        .join(communities, "node", "left")
-        .join(communities.toDF("other", "other_community"), "other", "left")
-        .groupBy("node", *named(region="nvl(community, node)"))
-        .agg(*named(ride_ends="sum(weight)", inside="sum(IF(node = other OR community = other_community, weight, 0))"))
+        .join(members, "node")
+        .join(members.selectExpr("node AS other", "region AS other_region"), "other")
+        .groupBy("node", "community", "region")
+        .agg(*named(ride_ends="sum(weight)", inside="sum(IF(region = other_region, weight, 0))"))
     )
+    busiest = "min_by(node, struct(-ride_ends, node))"
+    districts = cells.groupBy("community").agg(*named(district_hub=busiest))
     regions = cells.groupBy("region").agg(
-        *named(
-            hub="min_by(node, struct(-ride_ends, node))",
-            region_cells="count(*)",
-            region_inside_share="sum(inside) / sum(ride_ends)",
-        )
+        *named(hub=busiest, region_cells="count(*)", region_inside_share="sum(inside) / sum(ride_ends)")
     )
-    return cells.join(regions, "region").selectExpr(
-        *_as_cell("node", "cell"),
-        *_as_cell("hub", "region"),
-        "ride_ends",
-        "inside / ride_ends AS inside_share",
-        "region_cells",
-        "region_inside_share",
+    return (
+        cells.join(regions, "region")
+        .join(districts, "community")
+        .selectExpr(
+            *_as_cell("node", "cell"),
+            *_as_cell("hub", "region"),
+            *_as_cell("district_hub", "district"),
+            "ride_ends",
+            "inside / ride_ends AS inside_share",
+            "region_cells",
+            "region_inside_share",
+        )
     )

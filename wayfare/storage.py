@@ -175,3 +175,19 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     The table outlives any executor, and its readers get column pruning and a true size.
     """
     return write_table(frame, f"{scratch_folder(frame.sparkSession)}/rows", partition_by)
+
+
+class Iterate:
+    """The state of a loop, stored like `materialize`. Only its last two values are kept, so loops do not pile up."""
+
+    def __init__(self) -> None:
+        self._folders: list[str] = []
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Store the next value, and remove the one that this object stored before the last."""
+        self._folders.append(scratch_folder(frame.sparkSession))
+        stored = write_table(frame, f"{self._folders[-1]}/rows")
+        if len(self._folders) > 2:
+            file_system, location = _locate(frame.sparkSession, self._folders.pop(0))
+            file_system.delete(location, True)
+        return stored
