@@ -11,12 +11,13 @@ from tests.support import at, frame, rows_of
 from wayfare.functions import clock, geo
 from wayfare.operators.bus.events import filter_lines, validate_bus_events, with_stop_no
 from wayfare.operators.bus.links import make_links
-from wayfare.operators.metro.counts import count_load, count_throughput, merge_load
+from wayfare.operators.metro.counts import count_load, count_throughput
 from wayfare.operators.metro.routes import RouteMap, Timetable, board_trips, route_trips
 from wayfare.operators.metro.timelines import collect_timelines, expand_trips, explode_timelines, time_paths
 from wayfare.operators.metro.trips import TRIP_SCHEMA, pair_trips, validate_taps
 from wayfare.operators.taxi.pings import validate_pings
 from wayfare.operators.taxi.segments import cell_stats, cut_segments
+from wayfare.operators.totals import add_up
 from wayfare.sources import side_files
 from wayfare.sources.tables import SCHEMAS
 from wayfare.storage import materialize
@@ -135,7 +136,8 @@ def test_partial_loads_add_up_to_the_whole(boarded):
     presence = materialize(expand_trips(*boarded[:2]))
     whole = rows_of(count_load(presence))
     assert (len(whole), sum(sum(row[3:]) for row in whole)) == (22, 27)
-    assert rows_of(merge_load(*(count_load(presence.where(part)) for part in ("trip_id < 3", "trip_id >= 3")))) == whole
+    partials = (count_load(presence.where(part)) for part in ("trip_id < 3", "trip_id >= 3"))
+    assert rows_of(add_up(*partials, keys=["station_id", "bucket_ts", "station_key"])) == whole
 
 
 def test_a_repeated_stop_lowers_the_counter(spark):

@@ -5,11 +5,14 @@ taxi's state at the end of each day, resumes a track from the day before its ear
 sums up again only the cells and buckets in which a segment changed.
 """
 
+from collections.abc import Callable, Collection
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.functions.columns import derive, named
+from wayfare.incremental.calendars import Calendars
 from wayfare.incremental.late_rows import DELIVERY_ORDER, LateFeed
 from wayfare.operators.lookup import having_keys
 from wayfare.operators.taxi.segments import (
@@ -22,7 +25,7 @@ from wayfare.operators.taxi.segments import (
     segments_and_states,
 )
 from wayfare.session import run_together
-from wayfare.sources.upsert_table import UpsertTable, distinct_days, on_days
+from wayfare.sources.upsert_table import UpsertTable, distinct_days
 from wayfare.storage import materialize
 
 _TAXI_DAY = ["taxi_id", "day"]
@@ -37,7 +40,8 @@ class CellStatsStore:
 
     def __init__(self, spark: SparkSession, folder: str, rules: TrackRules = DEFAULT_RULES) -> None:
         self._spark, self._rules = spark, rules
-        self._states = UpsertTable(spark, f"{folder}/track_states", _STATE_SCHEMA, _TAXI_DAY)
+        self._states = UpsertTable(spark, f"{folder}/track_states", _STATE_SCHEMA, _TAXI_DAY, dated_by="day")
+        self._calendars = Calendars(spark, f"{folder}/calendars", "taxi_id string")
         self._segments = UpsertTable(
             spark,
             f"{folder}/segments",
@@ -54,54 +58,44 @@ class CellStatsStore:
         """
         delivery = self.stats.next_version()
         while delivery == 0 or feed.has(delivery):
-            pings = feed.rows(before=delivery + 1)
-            self.update(delivery, pings.where(f"delivery = {delivery}"), pings)
+            delivered = feed.rows(delivery + 1).where(f"delivery = {delivery}")
+            self.update(delivery, delivered, partial(feed.rows, delivery + 1))
             delivery += 1
-        accepted = feed.accept(delivery, late_pings)
-        self.update(delivery, accepted, feed.rows(before=delivery + 1))
+        self.update(delivery, feed.accept(delivery, late_pings), partial(feed.rows, delivery + 1))
 
-    def update(self, version: int, new_pings: DataFrame, all_pings: DataFrame) -> None:
-        """Bring the statistics up to date with new usable pings, which `all_pings` already includes.
+    def update(self, version: int, new_pings: DataFrame, pings_on: Callable[[Collection[date]], DataFrame]) -> None:
+        """Bring the statistics up to date with new usable pings. `pings_on` gives all of some days, new ones included.
 
-        Both frames have a `delivery` and a `day`. The statistics are committed last, so a version
-        that was interrupted is simply run again with the same pings.
+        Pings have a `delivery` and a `day`. The statistics are committed last, so a version that
+        was interrupted is simply run again with the same pings.
         """
         if version in self.stats.versions():
             return
         if not self.stats.versions():
-            self._store(version, *segments_and_states(all_pings, DELIVERY_ORDER, self._rules))
+            segments, states = segments_and_states(new_pings, DELIVERY_ORDER, self._rules)
+            self._store(version, segments, states, states.groupBy("taxi_id").agg(*named(days="collect_list(day)")))
             self.stats.commit(version, cell_stats(self._segments.read()))
             return
 
-        reopened, seeds = self._reopen(version, new_pings)
-        days = distinct_days(reopened)
-        pings = having_keys(on_days(all_pings, days), reopened, stored=True)
+        taxis = self._calendars.joined_to(new_pings.groupBy("taxi_id").agg(*named(new="collect_set(day)")), version)
+        taxis = derive(taxis, days="array_union(days, new)", since="array_min(new)")
+        reopened = taxis.selectExpr("taxi_id", "explode(filter(days, day -> day >= since)) AS day")
+        eves = taxis.selectExpr("taxi_id", "array_max(filter(days, day -> day < since)) AS day").dropna()
+        days, eve_days = run_together(self._spark, partial(distinct_days, reopened), partial(distinct_days, eves))
+        seeds = self._states.read(version, eve_days, matching=eves)
+        pings = having_keys(pings_on(days), reopened, stored=True)
         tracks = seeds.unionByName(pings, allowMissingColumns=True).select(*seeds.columns)
         segments, states = segments_and_states(tracks, DELIVERY_ORDER, self._rules, costly=True)
 
         # A segment that closes just after midnight belongs to a bucket of the day before.
         bucket_days = {*days, *(day - timedelta(days=1) for day in days if day > date.min)}
         outdated = self._segments.read(version, bucket_days, matching=reopened)
-        self._store(version, self._segments.difference(outdated, segments), states)
+        self._store(version, self._segments.difference(outdated, segments), states, taxis)
 
         spots = materialize(self._segments.changes(version).select(*SPOT).distinct())
         summed = cell_stats(self._segments.read(days=bucket_days, matching=spots))
         self.stats.commit(version, derive(spots.join(summed, list(SPOT), "left"), removed="taxis IS NULL"))
 
-    def _store(self, version: int, segments: DataFrame, states: DataFrame) -> None:
-        run_together(
-            self._spark, lambda: self._segments.commit(version, segments), lambda: self._states.commit(version, states)
-        )
-
-    def _reopen(self, version: int, new_pings: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The days of each taxi from its earliest new ping on, and its state at the end of the day before."""
-        by_taxi = "PARTITION BY taxi_id ORDER BY day"
-        days = materialize(
-            new_pings.groupBy(*_TAXI_DAY)
-            .agg(*named(has_new="true"))
-            .join(self._states.read(before=version), _TAXI_DAY, "full")
-            .transform(derive, is_open=f"max(has_new) OVER ({by_taxi}) IS NOT NULL")
-            .transform(derive, next_is_open=f"lead(is_open) OVER ({by_taxi})")
-            .where("is_open OR next_is_open")
-        )
-        return days.where("is_open").select(*_TAXI_DAY), days.where("NOT is_open").select(*self._states.columns)
+    def _store(self, version: int, segments: DataFrame, states: DataFrame, calendars: DataFrame) -> None:
+        changes = ((self._segments, segments), (self._states, states), (self._calendars.table, calendars))
+        run_together(self._spark, *(partial(table.commit, version, rows) for table, rows in changes))

@@ -4,19 +4,45 @@ The loaded feed is delivery 0 and each merge of late files is the next delivery.
 only within a delivery, so rows of equal time are ordered by delivery first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
 from wayfare.functions.columns import derive, named
 from wayfare.operators.lookup import having_keys
-from wayfare.sources.upsert_table import AppendLog
+from wayfare.sources.upsert_table import AppendLog, distinct_days
 from wayfare.storage import is_complete, mark_complete, schema_text
 
 DELIVERY_ORDER = ("ts", "delivery", "seq")
 
 
+def unseen_rows(late: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first of each set of late rows that agree in all of the known rows' columns but `seq`, unless one is known."""
+    values = [name for name in known.columns if name != "seq"]
+    rivals = having_keys(known, late.select(*key, "ts").distinct())
+    return (
+        late.selectExpr(*values, "seq", "false AS is_known")
+        .unionByName(rivals.selectExpr(*values, "seq", "true AS is_known"))
+        .groupBy(*values)
+        .agg(*named(seq="min(seq)", is_known="bool_or(is_known)"))
+        .where("NOT is_known")
+        .drop("is_known")
+    )
+
+
+def _during(days: Collection[date]) -> str:
+    """Whether `ts` lies on one of the days, as ranges that reach the file scan, in a balanced tree of ORs."""
+    runs = groupby(enumerate(sorted(days)), lambda numbered: numbered[1].toordinal() - numbered[0])
+    spans = [[day for _, day in run] for _, run in runs]
+    tests = [f"ts BETWEEN TIMESTAMP_NTZ '{span[0]}' AND TIMESTAMP_NTZ '{span[-1]} 23:59:59.999999'" for span in spans]
+    while len(tests) > 1:
+        tests = [f"({' OR '.join(tests[at : at + 2])})" for at in range(0, len(tests), 2)]
+    return tests[0] if tests else "false"
+
+
 @dataclass(frozen=True)
 class LateFeed:
     """A loaded feed, which is never copied, and a log of the late rows accepted on top of it.
@@ -32,10 +58,11 @@ class LateFeed:
     def _log(self) -> AppendLog:
         return AppendLog(self.loaded.sparkSession, self.path, schema_text(self.loaded))
 
-    def rows(self, before: int) -> DataFrame:
-        """The rows of all earlier deliveries, with their `delivery` and `day`."""
-        loaded = self.loaded.selectExpr("*", "0L AS delivery", "date(ts) AS day")
-        return loaded.unionByName(self._log.read(before).withColumnRenamed("version", "delivery"))
+    def rows(self, before: int, days: Collection[date] | None = None) -> DataFrame:
+        """The rows of all earlier deliveries, or those of some days, with their `delivery` and `day`."""
+        loaded = self.loaded if days is None else self.loaded.where(_during(days))
+        late = self._log.read(before, days).withColumnRenamed("version", "delivery")
+        return loaded.selectExpr("*", "0L AS delivery", "date(ts) AS day").unionByName(late)
 
     def has(self, delivery: int) -> bool:
         """Whether all accepted rows of a delivery have been stored."""
@@ -43,15 +70,7 @@ class LateFeed:
 
     def accept(self, delivery: int, late: DataFrame) -> DataFrame:
         """Store and return the late rows that repeat neither an earlier delivery nor each other."""
-        values = [name for name in self.loaded.columns if name != "seq"]
-        known = having_keys(self.rows(delivery), late.select(*self.key, "ts").distinct())
-        unseen = (
-            late.selectExpr(*values, "seq", "false AS is_known")
-            .unionByName(known.selectExpr(*values, "seq", "true AS is_known"))
-            .groupBy(*values)
-            .agg(*named(seq="min(seq)", is_known="bool_or(is_known)"))
-            .where("NOT is_known")
-        )
-        stored = self._log.write(delivery, unseen)
+        known = self.rows(delivery, distinct_days(late.selectExpr("date(ts) AS day"))).select(*self.loaded.columns)
+        stored = self._log.write(delivery, unseen_rows(late, known, self.key))
         mark_complete(self.loaded.sparkSession, self._log.folder(delivery))
         return derive(stored, delivery=f"{delivery}L")

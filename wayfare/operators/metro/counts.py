@@ -1,7 +1,6 @@
 """Counts per station and five minutes: riders through the gates, and riders on trains and platforms."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -57,10 +56,3 @@ def count_load(presence: DataFrame, riders: str = "1", apart: Sequence[str] = ()
     """
     counts = {name: f"sum(IF(rider_state = {state}, {riders}, 0))" for state, name in enumerate(LOAD_COUNTS)}
     return presence.groupBy(*LOAD_KEY, "station_key", *apart).agg(*named(**counts))
-
-
-def merge_load(*partials: DataFrame) -> DataFrame:
-    """Add load tables up row by row; every column but the station and the time is a count."""
-    united = reduce(DataFrame.unionByName, partials)
-    place = [*LOAD_KEY, "station_key"]
-    return united.groupBy(*place).agg(*named(**{name: f"sum({name})" for name in united.columns if name not in place}))

@@ -13,11 +13,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.functions.columns import derive, named
+from wayfare.functions.columns import derive
 from wayfare.operators.lookup import having_keys
+from wayfare.operators.totals import add_up
 from wayfare.storage import (
     column_names,
     empty_table,
+    exists,
     list_names,
     materialize,
     read_marker,
@@ -40,7 +42,10 @@ def distinct_days(frame: DataFrame) -> list[date]:
 
 @dataclass(frozen=True)
 class AppendLog:
-    """Rows that are only ever added, stored by `version` and by the `day` of their `ts`."""
+    """Rows that are only ever added, stored by `version` and by the `day` of their `ts`.
+
+    Markers say which versions hold each day, so reading some days never lists the other folders.
+    """
 
     spark: SparkSession
     path: str
@@ -53,12 +58,26 @@ class AppendLog:
     def write(self, version: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one version, in place of any from an earlier attempt, and return them."""
         dated = rows.selectExpr(*column_names(self.schema), "date(ts) AS day")
-        return write_table(dated, self.folder(version), partition_by="day")
-
-    def read(self, before: int) -> DataFrame:
-        """The rows of all earlier versions."""
+        stored = write_table(dated.hint("rebalance", "day"), self.folder(version), partition_by="day")
+        for day in list_names(self.spark, self.folder(version)):
+            if not exists(self.spark, f"{self.path}/_versions/{day}/{version}"):
+                write_marker(self.spark, f"{self.path}/_versions/{day}", str(version))
+        return stored
+
+    def read(self, before: int, days: Collection[date] | None = None) -> DataFrame:
+        """The rows of all earlier versions, or those of some days."""
         schema = f"{self.schema}, version bigint, day date"
-        return read_table_if_any(self.spark, self.path, schema).where(f"version < {before}")
+        if days is None:
+            return read_table_if_any(self.spark, self.path, schema).where(f"version < {before}")
+        folders = [
+            folder
+            for day in days
+            for version in map(int, list_names(self.spark, f"{self.path}/_versions/day={day}"))
+            if version < before and exists(self.spark, folder := f"{self.folder(version)}/day={day}")
+        ]
+        if not folders:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
 
 @dataclass(frozen=True)
@@ -99,8 +118,8 @@ class UpsertTable:
     ) -> DataFrame:
         """The current rows, or the rows as they were before a version.
 
-        `matching`, a stored table of distinct values of some key columns, picks rows before the
-        changes are laid over them, so that the other rows are never shuffled.
+        `matching`, a stored table of distinct values of some key columns or of `key_day`, picks rows
+        before the changes are laid over them, so that the other rows are never shuffled.
         """
         versions = [version for version in self.versions() if before is None or version < before]
         if not versions:
@@ -132,9 +151,9 @@ class UpsertTable:
         A row whose counts all come to 0 is removed.
         """
         labels = [name for name in self.columns if name not in counts]
-        sums = named(**{name: f"sum({name})" for name in counts})
-        rows = materialize(rows.groupBy(*labels).agg(*sums))
-        totals = self.read(matching=rows.selectExpr(*self.key)).unionByName(rows).groupBy(*labels).agg(*sums)
+        rows = materialize(add_up(rows.select(*self.columns), keys=labels))
+        days = distinct_days(rows.selectExpr(f"date({self.dated_by}) AS day")) if self.dated_by else None
+        totals = add_up(self.read(days=days, matching=rows.selectExpr(*self.key)), rows, keys=labels)
         return derive(totals, removed=" AND ".join(f"{name} = 0" for name in counts))
 
     def difference(self, old: DataFrame, new: DataFrame) -> DataFrame:
@@ -150,10 +169,10 @@ class UpsertTable:
         )
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        extras = ["removed" if "removed" in rows.columns else "false AS removed"]
+        rows = rows.selectExpr(*self.columns, "removed" if "removed" in rows.columns else "false AS removed")
         if self.dated_by:
-            extras.append(f"date({self.dated_by}) AS key_day")
-        writer = replacing(rows.selectExpr(*self.columns, *extras), "key_day" if self.dated_by else None)
+            rows = derive(rows, key_day=f"date({self.dated_by})").hint("rebalance", "key_day")
+        writer = replacing(rows, "key_day" if self.dated_by else None)
         writer.parquet(f"{self.path}/{kind}/version={version}")
 
     def _stored(

@@ -2,7 +2,8 @@
 
 Spark's keyed state would have to hold all rows of a card in one task to place a late one among
 them. Here they lie in Parquet by day instead, beside a summary with the last row of each key and
-day. A batch reopens only the days of a key that it touches or whose preceding row it replaces.
+day. A batch reopens only the days of a key that it touches or whose preceding row it replaces, and
+reads only the summaries next to those.
 """
 
 from collections.abc import Sequence
@@ -11,10 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.functions.columns import derive, named
+from wayfare.incremental.calendars import Calendars, days_around
 from wayfare.operators.lookup import having_keys
 from wayfare.operators.ordered import TIME_ORDER, Ordered, in_order
-from wayfare.sources.upsert_table import AppendLog, distinct_days, on_days
-from wayfare.storage import materialize, read_table, schema_text, write_table
+from wayfare.session import run_together
+from wayfare.sources.upsert_table import AppendLog, UpsertTable, distinct_days
+from wayfare.storage import materialize, schema_text
 
 
 @dataclass(frozen=True)
@@ -38,30 +41,37 @@ class FeedHistory:
         values = [*self.order, *(name for name in rows.columns if name not in (*self.key, *self.order))]
         stored = log.write(version, rows)
         last = f"max(struct({', '.join(values)}, {version}L AS version)) FILTER (WHERE {self.leads})"
-        touched = write_table(stored.groupBy(*key_day).agg(*named(last=last)), f"{self.path}/days/version={version}")
+        reopened = self._reopened_days(version, materialize(stored.groupBy(*key_day).agg(*named(last=last))))
         if version == 0:
             return in_order(derive(stored, is_new="true"), self.key, self.order)
 
-        reopened = self._reopened_days(version, touched)
-        days = on_days(log.read(before=version + 1), distinct_days(reopened))
+        days = log.read(version + 1, distinct_days(reopened))
         days = having_keys(days, reopened.select(*key_day), stored=True)
         headed = days.unionByName(reopened.selectExpr(*key_day, "inline(heads)"))
         return in_order(derive(headed, is_new=f"version = {version}").drop("version"), key_day, self.order, costly=True)
 
     def _reopened_days(self, version: int, touched: DataFrame) -> DataFrame:
-        summaries = read_table(self.spark, f"{self.path}/days", f"{schema_text(touched)}, version bigint")
-        key = ", ".join(self.key)
-        before = f"OVER (PARTITION BY {key} ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        return materialize(
-            summaries.join(touched, list(self.key), "left_semi")
-            .repartition(*self.key)
-            .groupBy(*self.key, "day")
-            .agg(
-                *named(
-                    last="max(last)", old_last=f"max(last) FILTER (WHERE version < {version})", version="max(version)"
-                )
-            )
+        """Record the `last` leading row of each day that a batch touches; returns the reopened days' `heads`."""
+        key_day = [*self.key, "day"]
+        summaries = UpsertTable(self.spark, f"{self.path}/days", schema_text(touched), key_day, dated_by="day")
+        key_schema = schema_text(touched.select(*self.key))
+        calendars = Calendars(self.spark, f"{self.path}/calendars", key_schema, ["days", "leading_days"])
+        new = named(new_days="collect_list(day)", new_leading_days="collect_list(day) FILTER (WHERE last IS NOT NULL)")
+        keys = calendars.joined_to(touched.groupBy(*self.key).agg(*new), version)
+        near = keys.selectExpr(*self.key, f"explode({days_around('new_days', 'days', 'leading_days')}) AS day")
+        known = summaries.read(version, distinct_days(near), matching=near).withColumnRenamed("last", "old_last")
+        before = f"OVER (PARTITION BY {', '.join(self.key)} ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        days = materialize(
+            derive(touched, is_touched="true")
+            .join(known, key_day, "full")
+            .transform(derive, last="greatest(last, old_last)")
             .transform(derive, head=f"max(last) {before}", old_head=f"max(old_last) {before}")
-            .where(f"{version} IN (version, head.version)")
-            .selectExpr(*self.key, "day", "array_compact(array_distinct(array(head, old_head))) AS heads")
+            .where(f"is_touched OR head.version = {version}")
+        )
+        grown = derive(keys, days="array_union(days, new_days)", leading_days="array_union(leading_days, new_leading_days)")
+        run_together(
+            self.spark,
+            lambda: summaries.commit(version, days.where("is_touched")),
+            lambda: calendars.table.commit(version, grown),
         )
+        return days.selectExpr(*key_day, "array_compact(array_distinct(array(head, old_head))) AS heads")

@@ -41,10 +41,10 @@ class LiveTable:
         """Set a batch's bad rows aside, in place of any from an earlier attempt at it."""
         quarantine(rejects, self.out_dir, f"{name}/version={version}")
 
-    def start(self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. It runs a batch `every` interval, or else stops once it has caught up.
 
-        `state_partitions` is fixed by the first start; it defaults to the session's shuffle partitions.
+        The session's shuffle partitions at the first start stay in the checkpoint, so size them for the full feed.
         """
         checkpoint = f"{self.out_dir}/checkpoint"
         if self.table.versions() and not exists(self.spark, checkpoint):
@@ -58,8 +58,6 @@ class LiveTable:
             .foreachBatch(self._apply_once)
         )
         settings = {name: self.spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
-        if state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         with using_settings(self.spark, settings):
             return writer.start()
 

@@ -72,7 +72,7 @@ class LiveStationLoad(LiveTable):
 
     def __init__(self, spark: SparkSession, out_dir: str, side_files: SideFiles) -> None:
         super().__init__(spark, out_dir)
-        self.table = UpsertTable(spark, f"{out_dir}/station_load", LOAD_SCHEMA, LOAD_KEY)
+        self.table = UpsertTable(spark, f"{out_dir}/station_load", LOAD_SCHEMA, LOAD_KEY, dated_by="bucket_ts")
         route_map, run_times = side_files.route_map(), side_files.run_times().rows
         self._timetable = side_files.timetable()
         self._route_map = route_map.stored()
@@ -105,7 +105,8 @@ class LiveGateCounts(LiveTable):
     def __init__(self, spark: SparkSession, out_dir: str, side_files: SideFiles) -> None:
         super().__init__(spark, out_dir)
         schema = "station_key string, bucket_ts timestamp_ntz, entry_taps bigint, exit_taps bigint"
-        self.table = UpsertTable(spark, f"{out_dir}/gate_counts", schema, ["station_key", "bucket_ts"])
+        key = ["station_key", "bucket_ts"]
+        self.table = UpsertTable(spark, f"{out_dir}/gate_counts", schema, key, dated_by="bucket_ts")
         tap = "card_id string, ts timestamp_ntz, station string, fare decimal(10,2)"
         self._counted = UpsertTable(spark, f"{out_dir}/counted_taps", tap, column_names(tap), dated_by="ts")
         self._known_keys = broadcast_if_small(side_files.stations().rows.select("station_key"))

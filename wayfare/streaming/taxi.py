@@ -1,15 +1,18 @@
 """Live tables fed by taxi pings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfare.functions.columns import derive
+from wayfare.functions.columns import derive, named
+from wayfare.incremental.calendars import Calendars, days_around
 from wayfare.incremental.cell_stats import CellStatsStore
 from wayfare.operators.taxi.pings import CELL, latest_positions, speed_samples, traceable_pings, validate_pings
 from wayfare.operators.taxi.segments import DEFAULT_RULES, TrackRules
 from wayfare.operators.taxi.shifts import SESSION_SCHEMA, join_sessions, session_pieces
 from wayfare.operators.taxi.traffic import sliding_speeds
 from wayfare.session import run_together
-from wayfare.sources.upsert_table import AppendLog, UpsertTable
+from wayfare.sources.upsert_table import AppendLog, UpsertTable, distinct_days
 from wayfare.storage import materialize, output_folder
 from wayfare.streaming.landing import replay
 from wayfare.streaming.live_table import LiveTable
@@ -36,7 +39,7 @@ class LiveCellStats(LiveTable):
             lambda: self._pings.write(version, derive(usable, delivery="0L")),
             lambda: self.quarantine(rejects, "pings", version),
         )
-        self._store.update(version, new_pings, self._pings.read(before=version + 1))
+        self._store.update(version, new_pings, partial(self._pings.read, version + 1))
 
 
 class LiveTaxiPositions(LiveTable):
@@ -69,16 +72,29 @@ class LiveCellSpeeds(LiveTable):
 
 
 class LiveTaxiSessions(LiveTable):
-    """Each taxi's spells online. Pings only ever extend or join sessions, so none need be kept."""
+    """Each taxi's spells online. Pings only ever extend or join sessions, so none need be kept.
+
+    A ping can reach only the sessions that start on its day, or on the nearest day before or after
+    it on which the taxi started one; a calendar of those days says which to read.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         super().__init__(spark, out_dir)
-        self.table = UpsertTable(spark, f"{out_dir}/taxi_sessions", SESSION_SCHEMA, ["taxi_id", "start_ts"])
+        key = ["taxi_id", "start_ts"]
+        self.table = UpsertTable(spark, f"{out_dir}/taxi_sessions", SESSION_SCHEMA, key, dated_by="start_ts")
+        self._start_days = Calendars(spark, f"{out_dir}/calendars", "taxi_id string")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         pieces = materialize(session_pieces(traceable_pings(batch).rows))
-        stored = self.table.read(matching=materialize(pieces.select("taxi_id").distinct()))
-        self.table.commit(version, self.table.difference(stored, join_sessions(stored.unionByName(pieces))))
+        start_days = named(new_days="collect_set(date(start_ts))")
+        taxis = self._start_days.joined_to(pieces.groupBy("taxi_id").agg(*start_days), version)
+        taxis = taxis.selectExpr("taxi_id", "days", f"{days_around('new_days', 'days', 'days')} AS near")
+        near = taxis.selectExpr("taxi_id", "explode(near) AS day")
+        stored = self.table.read(days=distinct_days(near), matching=near.toDF("taxi_id", "key_day"))
+        sessions = materialize(join_sessions(stored.unionByName(pieces)))
+        taxis = taxis.join(sessions.groupBy("taxi_id").agg(*start_days), "taxi_id")
+        self._start_days.table.commit(version, derive(taxis, days="array_union(array_except(days, near), new_days)"))
+        self.table.commit(version, self.table.difference(stored, sessions))
 
 
 def stream_cell_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
