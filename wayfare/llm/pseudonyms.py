@@ -90,8 +90,10 @@ def _email(value: str, permutation: Permutation) -> str:
     """Addresses at one domain stay at one domain, under the same top-level domain."""
     mailbox, domain = value.split("@")
     name, _, top_level = domain.rpartition(".")
-    new_mailbox = _alphanumerics(f"mailbox {domain.lower()}", mailbox, permutation)
-    return f"{new_mailbox}@{_alphanumerics('domain', name, permutation)}.{top_level}"
+    new_name = _alphanumerics("domain", name, permutation)
+    # Each domain has its own permutation of mailboxes, named alike in both directions.
+    purpose = f"mailbox {sorted([name.lower(), new_name.lower()])}"
+    return f"{_alphanumerics(purpose, mailbox, permutation)}@{new_name}.{top_level}"
 
 
 def _is_issued_ssn(number: str | list[str]) -> bool:
