@@ -9,10 +9,11 @@ import pytest
 
 from tests.support import at, frame, rows_of
 from wayfare.functions import clock, geo
+from wayfare.operators import sizing
 from wayfare.operators.bus.events import filter_lines, validate_bus_events, with_stop_no
 from wayfare.operators.bus.links import make_links
 from wayfare.operators.metro.counts import count_load, count_throughput
-from wayfare.operators.metro.routes import RouteMap, Timetable, board_trips, route_trips
+from wayfare.operators.metro.routes import WAIT_COLUMNS, RouteMap, Timetable, board_trips, route_trips
 from wayfare.operators.metro.timelines import collect_timelines, expand_trips, explode_timelines, time_paths
 from wayfare.operators.metro.trips import TRIP_SCHEMA, pair_trips, validate_taps
 from wayfare.operators.taxi.pings import validate_pings
@@ -105,14 +106,16 @@ def boarded(spark, trips, route_map):
     slots = [f"{hour:02d}{half},{gap}" for gap in (7, 4, 21) for hour in range(5, 24) for half in ("00", "30")]
     timetable = Timetable(sections, side_files.parse_headways(lines(spark, *slots), sections).rows)
     run_times = side_files.parse_run_times(lines(spark, "header", "all,A#B#2,B#X#4,X#C#2,Y#D#5")).rows
-    boardings, rejects = board_trips(trips, route_map, timetable, store=True)
+    boardings, rejects = board_trips(trips, route_map, timetable, store=[*trips.columns, "path_id", *WAIT_COLUMNS])
     return boardings, time_paths(route_map, run_times), rejects
 
 
 @pytest.mark.parametrize("broadcast", [True, False])
-def test_timelines_follow_waits_rides_and_every_kind_of_transfer(boarded, broadcast):
+def test_timelines_follow_waits_rides_and_every_kind_of_transfer(boarded, broadcast, monkeypatch):
     boardings, timed_paths, rejects = boarded
-    timed_paths = replace(timed_paths, is_small=broadcast)
+    monkeypatch.setattr(sizing, "BROADCAST_ROWS", timed_paths.nodes.count() - (not broadcast))
+    timed_paths = replace(timed_paths)
+    assert timed_paths.is_small == broadcast
     points = {}
     for point in sorted(explode_timelines(collect_timelines(boardings, timed_paths)).rows.collect()):
         points.setdefault(point.card_id, []).append(f"{point.bucket_ts:%H:%M} {point.station_key}:{point.rider_state}")

@@ -1,13 +1,16 @@
-"""Stored bus links that grow by one day at a time."""
+"""Stored bus links that grow by one day at a time, or are rebuilt one line at a time."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfare.functions.columns import named
-from wayfare.operators.bus.events import BUS_KEY
-from wayfare.operators.bus.links import LINK_SCHEMA, make_links
+from wayfare.functions.columns import derive, named
+from wayfare.incremental.late_rows import unseen_rows
+from wayfare.operators.bus.events import BUS_KEY, filter_lines
+from wayfare.operators.bus.links import LINK_SCHEMA, make_links, relink
 from wayfare.session import run_together
+from wayfare.sources.upsert_table import UpsertTable
 from wayfare.storage import is_complete, list_names, mark_complete, read_table, read_table_if_any
 
 _DEPARTURE_SCHEMA = (
@@ -69,3 +72,24 @@ class DailyLinkStore:
                 )
             )
         )
+
+
+class LineLinkStore:
+    """The ordered links of all lines, which start as those of the loaded, placed events."""
+
+    def __init__(self, loaded_events: DataFrame, folder: str) -> None:
+        self._loaded = loaded_events
+        schema, key = f"{LINK_SCHEMA}, late_arrival boolean, line_pos bigint", ["line_id", "line_pos"]
+        self.table = UpsertTable(loaded_events.sparkSession, f"{folder}/bus_links", schema, key)
+
+    def repair(self, lines: Sequence[str], late_events: DataFrame | None) -> None:
+        """Rebuild some lines from their loaded events and all their late ones; only links that change are written."""
+        if not self.table.versions():
+            self.table.commit(0, relink(derive(self._loaded, is_late="false")))
+        loaded = filter_lines(self._loaded, lines)
+        events = derive(loaded, is_late="false")
+        if late_events is not None:
+            unseen = unseen_rows(filter_lines(late_events, lines), loaded, BUS_KEY)
+            events = events.unionByName(derive(unseen, is_late="true"))
+        changes = self.table.difference(filter_lines(self.table.read(), lines), relink(events))
+        self.table.commit(self.table.next_version(), changes)

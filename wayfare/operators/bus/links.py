@@ -47,6 +47,13 @@ def make_links(placed_events: DataFrame) -> DataFrame:
     return with_last_departure(in_order(placed_events, BUS_KEY)).where(_IS_LINK).selectExpr(*_LINK_COLUMNS)
 
 
+def relink(placed_events: DataFrame) -> DataFrame:
+    """The ordered links of loaded events together with those marked `is_late`, which follow them within a second."""
+    events = in_order(placed_events, BUS_KEY, ["ts", "is_late", "seq"], costly=True)
+    links = with_last_departure(events).where(_IS_LINK).selectExpr(*_LINK_COLUMNS, "is_late AS late_arrival")
+    return order_links(links, "late_arrival")
+
+
 def link_changes(events: Ordered) -> DataFrame:
     """The links that the events marked `is_new` add or alter, and, marked `removed`, those they may undo."""
     return (
@@ -56,9 +63,9 @@ def link_changes(events: Ordered) -> DataFrame:
     )
 
 
-def order_links(links: DataFrame) -> DataFrame:
+def order_links(links: DataFrame, *tiebreakers: str) -> DataFrame:
     """Add `line_pos`, which numbers each line's links by direction, stop and time of departure."""
-    by_line = in_order(links, ["line_id"], ["direction", "from_no", "depart_ts", "link_id"], costly=True)
+    by_line = in_order(links, ["line_id"], ["direction", "from_no", "depart_ts", *tiebreakers, "link_id"], costly=True)
     return by_line.scan(line_pos=row_number()).rows
 
 

@@ -36,6 +36,15 @@ _ROUTE_FAULTS = {
     "unknown_station": "origin_known IS NULL OR dest_known IS NULL",
     "no_path": "path_id IS NULL",
 }
+_MISSING = f"""CASE
+    WHEN reason IS NULL OR {station_name("origin_key")} = {station_name("dest_key")} THEN NULL
+    WHEN origin_known IS NULL THEN IF(dest_known, array(origin_key), array(origin_key, dest_key))
+    WHEN dest_known IS NULL THEN array(dest_key)
+    WHEN reason = 'no_path' THEN array(origin_key || '-' || dest_key)
+    WHEN reason = 'unknown_station_on_path' THEN array_distinct(unknown_ids)
+    WHEN reason = 'no_section' THEN array(entry_id || ',' || direction)
+    WHEN reason = 'no_headway' THEN array(day_class || ',' || service_slot || ',' || section_code)
+END"""
 WAIT_COLUMNS = ("day_class", "service_slot", "direction", "section_code", "headway_minutes", "wait_minutes")
 
 
@@ -81,20 +90,26 @@ def _with_endpoints(paths: DataFrame) -> DataFrame:
     return paths.selectExpr("*", *aliased(entry_id=entry_id, exit_id=exit_id))
 
 
-def _split(judged: DataFrame, trips: DataFrame, store: bool) -> Checked:
-    judged = materialize(judged) if store else judged
-    rejects = judged.where("reason IS NOT NULL").selectExpr(*trips.columns, "reason")
-    return Checked(judged.where("reason IS NULL").drop("reason"), rejects)
+def _split(judged: DataFrame, of_rejects: Sequence[str], store: Sequence[str]) -> Checked:
+    if not store:
+        rejects = judged.where("reason IS NOT NULL").selectExpr(*of_rejects, "reason")
+        return Checked(judged.where("reason IS NULL").drop("reason"), rejects)
+    reject = f"IF(reason IS NULL, NULL, struct({', '.join(of_rejects)}, reason)) AS reject"
+    stored = materialize(judged.selectExpr(*store, reject))
+    return Checked(
+        stored.where("reject.reason IS NULL").drop("reject"), stored.where("reject.reason IS NOT NULL").select("reject.*")
+    )
 
 
-def route_trips(trips: DataFrame, route_map: RouteMap, *, store: bool = False) -> Checked:
-    """Trips with their keys, `path_id`, `entry_id` and `exit_id`, and those that have no route.
+def route_trips(trips: DataFrame, route_map: RouteMap, *, store: Sequence[str] = ()) -> Checked:
+    """Trips with their keys, `path_id`, `entry_id` and `exit_id`, and those that have no route or no exit time.
 
-    A caller that reads both parts asks to `store` them, so that trips are made and looked up once.
+    A caller that reads both parts names the columns to `store` of the routed trips, so that trips
+    are made and looked up once. Only rejects are stored whole.
     """
     routed = with_path(trips, route_map.stations, _with_endpoints(route_map.paths))
-    judged = routed.selectExpr(*trips.columns, *_ROUTE_COLUMNS, f"{first_reason(**_ROUTE_FAULTS)} AS reason")
-    return _split(judged, trips, store)
+    reason = first_reason(no_exit_time="out_ts IS NULL", **_ROUTE_FAULTS)
+    return _split(routed.selectExpr(*trips.columns, *_ROUTE_COLUMNS, f"{reason} AS reason"), trips.columns, store)
 
 
 def route_status(trips: DataFrame, route_map: RouteMap) -> DataFrame:
@@ -147,7 +162,7 @@ def _with_first_platform(route_map: RouteMap, sections: DataFrame) -> DataFrame:
     obstacle = first_reason(
         same_name=f"{station_name('origin_key')} = {station_name('dest_key')}",
         short_path="size(station_ids) < 2",
-        unknown_station_on_path="exists(station_ids, id -> NOT is_station[int(id)])",
+        unknown_station_on_path="size(unknown_ids) > 0",
         no_section="boarding_id IS NOT NULL AND section_code IS NULL",
     )
     direction = travel_direction("entry_id", "second_id", route_map.ring_seams)
@@ -163,16 +178,21 @@ def _with_first_platform(route_map: RouteMap, sections: DataFrame) -> DataFrame:
         )
         .transform(with_section, sections)
         .withColumn("is_station", is_station)
-        .selectExpr(*_ROUTE_COLUMNS, "direction", "section_code", f"{obstacle} AS obstacle")
+        .selectExpr(
+            *_ROUTE_COLUMNS,
+            "direction",
+            "section_code",
+            *aliased(unknown_ids="filter(station_ids, id -> NOT is_station[int(id)])", obstacle=obstacle),
+        )
     )
 
 
-def board_trips(trips: DataFrame, route_map: RouteMap, timetable: Timetable, *, store: bool = False) -> Checked:
+def board_trips(trips: DataFrame, route_map: RouteMap, timetable: Timetable, *, store: Sequence[str] = ()) -> Checked:
     """The trips that can be followed along their path, with their first `direction` and `wait_minutes`.
 
     A trip that begins by changing lines boards nothing at its first station: it counts as going up
     and does not wait. Trips between two lines of one interchange ride nowhere and are rejected.
-    `store` is as in `route_trips`.
+    A reject lists what it was `missing` in the side files, if anything. `store` is as in `route_trips`.
     """
     paths = _with_first_platform(route_map, timetable.sections)
     no_headway = first_reason(no_headway="section_code IS NOT NULL AND headway_minutes IS NULL")
@@ -181,5 +201,7 @@ def board_trips(trips: DataFrame, route_map: RouteMap, timetable: Timetable, *,
         *_ROUTE_COLUMNS,
         *WAIT_COLUMNS,
         f"coalesce({first_reason(**_ROUTE_FAULTS)}, obstacle, {no_headway}) AS reason",
+        f"{_MISSING} AS missing",
     )
-    return _split(judged, trips, store)
+    boardings, rejects = _split(judged, [*trips.columns, "missing"], store)
+    return Checked(boardings.drop("missing"), rejects)

@@ -5,6 +5,7 @@ is timed once, as fixed minutes plus a number of such waits, and trips are joine
 """
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from wayfare.functions.clock import BUCKET_MINUTES, BUCKET_SECONDS, parse_ts, pe
 from wayfare.functions.columns import aliased, derive, named
 from wayfare.functions.stations import UP, same_line, travel_direction
 from wayfare.functions.text import differs_from
+from wayfare.operators import sizing
 from wayfare.operators.checked import Checked, check
 from wayfare.operators.metro.routes import RouteMap, paths_used_by
 from wayfare.operators.ordered import cluster_by_key
-from wayfare.operators.sizing import broadcast_if_small, fits_broadcast, may_hold_hot_key
+from wayfare.operators.sizing import broadcast_if_small, may_hold_hot_key
 from wayfare.storage import materialize
 
 # A rider's state is the direction (0 up, 1 down), plus this while waiting for the first train.
@@ -26,9 +28,6 @@ POINT_SEPARATOR = "->"
 # An arrow that is followed by the end of a key and a state is part of that key.
 _BETWEEN_POINTS = "->(?![^,]*+,[0-3](?:->|$))"
 
-# An allowance for how much larger all points of all paths are than the compressed path file.
-_TIMED_PATH_GROWTH = 200
-
 _BUCKET_TIMES = [f"{minute // 60:02d}:{minute % 60:02d}:00" for minute in range(0, 24 * 60, BUCKET_MINUTES)]
 
 _ALONG_PATH = "OVER (PARTITION BY path_id ORDER BY pos ROWS UNBOUNDED PRECEDING)"
@@ -95,10 +94,15 @@ def with_elapsed_time(nodes: DataFrame, transfer_minutes: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class TimedPaths:
-    """The nodes of paths with their direction and time from the gate, and whether they fit in a broadcast."""
+    """Some `paths`, and their `nodes` with the direction and the time from the gate."""
 
     nodes: DataFrame
-    is_small: bool
+    paths: DataFrame
+
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether the nodes, counted on the paths, fit in a broadcast."""
+        return self.paths.selectExpr("nvl(sum(size(station_ids)), 0)").first()[0] <= sizing.BROADCAST_ROWS
 
     def where(self, condition: str) -> "TimedPaths":
         """Some of the nodes."""
@@ -118,11 +122,10 @@ class TimedPaths:
 
 def time_paths(route_map: RouteMap, run_times: DataFrame, used_by: DataFrame | None = None) -> TimedPaths:
     """Time all paths, or only those that the stored boardings `used_by` take."""
-    is_small = fits_broadcast(route_map.paths, _TIMED_PATH_GROWTH)
     if used_by is not None:
         route_map = replace(route_map, paths=paths_used_by(used_by, route_map.paths))
     nodes = with_direction(path_nodes(route_map, run_times), route_map)
-    return TimedPaths(with_elapsed_time(nodes, route_map.transfer_minutes), is_small)
+    return TimedPaths(with_elapsed_time(nodes, route_map.transfer_minutes), route_map.paths)
 
 
 def pool_boardings(boardings: DataFrame, riders: str = "count(*)") -> DataFrame:

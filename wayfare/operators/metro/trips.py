@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wayfare.functions.columns import aliased, first_reason, named
 from wayfare.functions.stations import station_key
 from wayfare.operators.checked import Checked, check
-from wayfare.operators.ordered import Ordered, following, in_order, latest_before, previous
+from wayfare.operators.ordered import Ordered, following, in_order, latest_before, previous, row_number
 
 # The values of `travel_mode` for metro and bus.
 METRO, BUS = "地铁", "公交"
@@ -57,6 +57,13 @@ def pair_trips(gate_taps: DataFrame, *exit_columns: str, for_storage: bool = Fal
     )
 
 
+def number_trips(trips: DataFrame) -> DataFrame:
+    """Trips with a `trip_no` per card in place of their id, in order of times and stations."""
+    trip = ["in_ts", "out_ts", "origin", "dest"]
+    by_card = in_order(trips, ["card_id"], [*trip, "trip_id"], costly=True)
+    return by_card.scan(trip_no=row_number()).rows.select("card_id", "trip_no", *trip)
+
+
 def trip_changes(taps: Ordered) -> DataFrame:
     """How the taps marked `is_new` change the trips that the other taps make.
 

@@ -30,14 +30,14 @@ def source_bytes(frame: DataFrame) -> int:
     return sum(int(str(sources.apply(i).computeStats().sizeInBytes())) for i in range(sources.size()))
 
 
-def fits_broadcast(lookup: DataFrame, growth: int = PARSED_GROWTH) -> bool:
-    """Whether the files of a lookup table, grown by that factor, stay within the limit."""
-    return source_bytes(lookup) * growth <= BROADCAST_BYTES
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether the files of a lookup table, once parsed, stay within the limit."""
+    return source_bytes(lookup) * PARSED_GROWTH <= BROADCAST_BYTES
 
 
-def broadcast_if_small(lookup: DataFrame, growth: int = PARSED_GROWTH) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Hint a lookup table for broadcast if it fits."""
-    return F.broadcast(lookup) if fits_broadcast(lookup, growth) else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
 def broadcast_if_few(lookup: DataFrame, rows: int) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfare.incremental.bus_links import DailyLinkStore
+from wayfare.incremental.bus_links import DailyLinkStore, LineLinkStore
 from wayfare.operators.bus.events import filter_lines, validate_bus_events, with_stop_no
 from wayfare.operators.bus.links import make_links, order_links
 from wayfare.plans.bus.data import BusData
@@ -13,10 +14,10 @@ from wayfare.sources.csv_exports import LINKS_BY_LINE
 from wayfare.sources.feeds import ingest, parse_bus_events, store_parsed, verdicts
 from wayfare.sources.lines import read_lines
 from wayfare.sources.side_files import SideFiles
-from wayfare.sources.sinks import accepted, publish
+from wayfare.sources.sinks import accepted, publish, with_reports
 from wayfare.sources.tables import load_table
 from wayfare.sources.upsert_table import distinct_days, on_days
-from wayfare.storage import materialize, output_folder, write_table
+from wayfare.storage import materialize, output_folder
 
 
 def ingest_bus_events(
@@ -35,18 +36,26 @@ def read_route_stops(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return accepted(SideFiles(spark, data_dir, raw).route_stops(), output_folder(spark, out_dir), "bus_routes")
 
 
-def publish_links(raw_events: DataFrame, route_stops: DataFrame, out_dir: str) -> DataFrame:
-    """Store the links with their place in their line's order, and export them per line."""
-    events, rejects = validate_bus_events(raw_events)
-    links = publish(order_links(make_links(with_stop_no(events, route_stops))), rejects, out_dir, "bus_link_times")
-    LINKS_BY_LINE.write(links, f"{out_dir}/bus_link_times_csv")
-    return links
+def publish_links(events: DataFrame, rejects: DataFrame | None, side_files: SideFiles, out_dir: str) -> DataFrame:
+    """Store the links of valid events with their place in their line's order, and export them per line."""
 
+    def job() -> DataFrame:
+        links = order_links(make_links(with_stop_no(events, side_files.route_stops().rows)))
+        stored = publish(links, rejects, out_dir, "bus_link_times")
+        LINKS_BY_LINE.write(stored, f"{out_dir}/bus_link_times_csv")
+        return stored
 
-def bus_link_times(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Time every bus between neighbouring stops, and export the times per line."""
-    bus = BusData(spark, data_dir)
-    return publish_links(bus.raw_events, bus.route_stops, output_folder(spark, out_dir))
+    faults = partial(side_files.faults, ["bus_routes"])
+    return with_reports(side_files.spark, job, out_dir, "bus_link_times", side_file_faults=faults)
+
+
+def bus_link_times(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, lines: Sequence[str] | None = None
+) -> DataFrame:
+    """Time the buses of the chosen lines, or else of all, between neighbouring stops, and export the times per line."""
+    side_files, events = SideFiles(spark, data_dir).requiring(["bus_routes"]), load_table(spark, data_dir, "bus_events")
+    chosen = events if lines is None else filter_lines(events, lines)
+    return publish_links(*validate_bus_events(chosen), side_files, output_folder(spark, out_dir))
 
 
 def bus_links_from_files(
@@ -56,14 +65,34 @@ def bus_links_from_files(
 
     Returns what was exported.
     """
-    route_stops = SideFiles(spark, side_dir, raw=True).route_stops().rows
+    side_files = SideFiles(spark, side_dir, raw=True).requiring(["bus_routes"])
     events = ingest(parse_bus_events(read_lines(spark, raw_dir)), out_dir, "bus_lines")
-    chosen = events if lines is None else filter_lines(events, lines)
-    links = write_table(order_links(make_links(with_stop_no(chosen, route_stops))), f"{out_dir}/bus_link_times")
-    LINKS_BY_LINE.write(links, f"{out_dir}/bus_link_times_csv")
+    publish_links(events if lines is None else filter_lines(events, lines), None, side_files, out_dir)
     return LINKS_BY_LINE.read(spark, f"{out_dir}/bus_link_times_csv")
 
 
+def bus_links_late_repair(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    lines: Sequence[str] = ("10450", "10221"),
+    raw_dir: str | None = None,
+    loaded_only: bool = False,
+) -> DataFrame:
+    """Rebuild the stored links of the chosen lines with their late events, and return the whole stored table.
+
+    The late events are the files in `raw_dir` if that is given, else the table `bus_log`; with
+    `loaded_only` there are none. Other lines keep the links they have.
+    """
+    out_dir, bus, late = output_folder(spark, out_dir), BusData(spark, data_dir), None
+    if not loaded_only:
+        late_lines = read_lines(spark, raw_dir) if raw_dir else load_table(spark, data_dir, "bus_log")
+        late = with_stop_no(ingest(parse_bus_events(late_lines), out_dir, "bus_lines"), bus.route_stops)
+    store = LineLinkStore(bus.placed_events, out_dir)
+    store.repair(lines, late)
+    return store.table.read().selectExpr("line_id", "line_pos", "* EXCEPT (line_id, line_pos, link_id)")
+
+
 def bus_links_daily_increment(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, day: date | None = None
 ) -> DataFrame:

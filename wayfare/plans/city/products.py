@@ -5,6 +5,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfare.operators.bus.events import validate_bus_events
 from wayfare.operators.metro.counts import LOAD_COUNTS
 from wayfare.plans.bus.data import BusData
 from wayfare.plans.bus.products import publish_links
@@ -56,10 +57,10 @@ def _publishers(spark: SparkSession, data_dir: str) -> dict[str, Callable[..., D
     taps, pings = load_table(spark, data_dir, "card_taps"), load_table(spark, data_dir, "taxi_pings")
     return {
         "metro_trips": partial(publish_trips, taps),
-        "station_throughput": partial(publish_throughput, route_map=network.route_map),
+        "station_throughput": partial(publish_throughput, side_files=network.side_files),
         "trip_timelines": partial(publish_timelines, network=network),
         "station_load": partial(publish_load, network=network),
-        "bus_link_times": partial(publish_links, bus.raw_events, bus.route_stops),
+        "bus_link_times": partial(publish_links, *validate_bus_events(bus.raw_events), network.side_files),
         "taxi_trajectories": partial(publish_trajectories, pings),
         "taxi_segments": partial(publish_segments, pings),
         "taxi_cell_stats": publish_cell_stats,

@@ -10,6 +10,7 @@ from wayfare.operators.quality import profile_feed
 from wayfare.plans.bus.data import BusData
 from wayfare.plans.metro.data import MetroData
 from wayfare.plans.taxi.data import TaxiData
+from wayfare.sources.side_files import SideFiles
 from wayfare.sources.tables import load_table
 
 # The columns that name the card or vehicle from which a row of each feed comes.
@@ -29,3 +30,8 @@ def city_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put metro, bus and taxi activity side by side for every hour."""
     metro, bus, taxi = MetroData(spark, data_dir), BusData(spark, data_dir), TaxiData(spark, data_dir)
     return hourly_activity(metro.throughput, bus.links, taxi.segments)
+
+
+def side_file_faults(spark: SparkSession, data_dir: str, raw: bool = False) -> DataFrame:
+    """List every line and cell of the side files that the jobs cannot read, from their tables or `raw` files."""
+    return SideFiles(spark, data_dir, raw).faults()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfare.operators.metro.trips import number_trips
 from wayfare.sources.feeds import parse_taps, store_parsed, verdicts
 from wayfare.sources.keyed_text import read_trip_text
 from wayfare.sources.lines import read_lines
@@ -25,7 +26,7 @@ def ingest_taps(
 
 def reload_trip_archive(spark: SparkSession, archive_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read archived trip text, with or without exit times, back into one table of trips."""
-    return accepted(read_trip_text(spark, archive_dir), output_folder(spark, out_dir), "trip_archive")
+    return number_trips(accepted(read_trip_text(spark, archive_dir), output_folder(spark, out_dir), "trip_archive"))
 
 
 def read_stations(spark: SparkSession, data_dir: str, out_dir: str | None = None, raw: bool = False) -> DataFrame:

@@ -1,17 +1,19 @@
 """The four stored metro products: trips, station throughput, trip timelines and station load.
 
-Each `publish_*` function writes one product with its quarantine and export, and returns it as
-stored. The jobs below chain them, from loaded tables or from raw files.
+Each `publish_*` function writes one product with its quarantine, reports and export, and returns
+it as stored. The jobs below chain them, from loaded tables, saved products or raw files.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.incremental.station_load import LoadStore
 from wayfare.operators.checked import Checked
-from wayfare.operators.metro.counts import count_load, count_throughput
+from wayfare.operators.metro.counts import LOAD_COUNTS, LOAD_KEY, count_load, count_throughput
+from wayfare.operators.metro.misses import lookup_misses
 from wayfare.operators.metro.routes import RouteMap, Timetable, board_trips, route_trips
 from wayfare.operators.metro.timelines import (
     TimedPaths,
@@ -21,37 +23,50 @@ from wayfare.operators.metro.timelines import (
     pool_boardings,
     time_paths,
 )
-from wayfare.operators.metro.trips import pair_trips, validate_taps
+from wayfare.operators.metro.trips import TRIP_SCHEMA, pair_trips, validate_taps
 from wayfare.plans.metro.data import MetroData
 from wayfare.session import run_together
 from wayfare.sources.csv_exports import LOAD_BY_STATION, THROUGHPUT_BY_STATION
 from wayfare.sources.feeds import ingest, parse_taps
-from wayfare.sources.keyed_text import read_timeline_text
+from wayfare.sources.keyed_text import holds_table, read_timeline_text, read_trip_text
 from wayfare.sources.lines import read_lines
 from wayfare.sources.side_files import SideFiles
-from wayfare.sources.sinks import accepted, publish
+from wayfare.sources.sinks import accepted, publish, with_reports
 from wayfare.sources.tables import load_table
-from wayfare.storage import list_names, output_folder, read_table, require
+from wayfare.storage import output_folder, read_table
+
+_ROUTE_FILES = ("metro_stations", "metro_paths")
+_NETWORK_FILES = (*_ROUTE_FILES, "metro_run_times", "metro_headways")
 
 
 @dataclass(frozen=True)
 class MetroNetwork:
     """All that is needed to follow trips along their paths."""
 
+    side_files: SideFiles
     route_map: RouteMap
     timetable: Timetable
     run_times: DataFrame
 
     @classmethod
     def open(cls, side_files: SideFiles) -> "MetroNetwork":
-        """The network of some side files; stops with a `MissingInputError` if one of them is missing."""
-        return cls(side_files.route_map(), side_files.timetable(), side_files.run_times().rows)
-
-    def board(self, trips: DataFrame) -> tuple[Checked, TimedPaths]:
-        """The stored boardings of some trips, and the timed paths that they use."""
-        boarded = board_trips(trips, self.route_map, self.timetable, store=True)
+        """The network of some side files, with its paths parsed once; a missing file is a `MissingInputError`."""
+        timetable, run_times = side_files.timetable(), side_files.run_times().rows
+        return cls(side_files, side_files.route_map().stored(), timetable, run_times)
+
+    def board(self, trips: DataFrame, *more_columns: str) -> tuple[Checked, TimedPaths]:
+        """The stored path, start and wait of each trip that boards, and the timed paths that they use."""
+        columns = ["path_id", "in_ts", "wait_minutes", *more_columns]
+        boarded = board_trips(trips, self.route_map, self.timetable, store=columns)
         return boarded, time_paths(self.route_map, self.run_times, used_by=boarded.rows)
 
+    def reporting(
+        self, job: Callable[[], DataFrame], boarded: Checked, timed_paths: TimedPaths, out_dir: str, name: str
+    ) -> DataFrame:
+        """Run a job, and report what was unreadable in the side files and what its trips missed in them."""
+        faults, misses = partial(self.side_files.faults, _NETWORK_FILES), partial(lookup_misses, boarded, timed_paths)
+        return with_reports(self.side_files.spark, job, out_dir, name, side_file_faults=faults, lookup_misses=misses)
+
 
 def publish_trips(taps: DataFrame, out_dir: str) -> DataFrame:
     """Store the trips grouped by card and in time order."""
@@ -59,24 +74,39 @@ def publish_trips(taps: DataFrame, out_dir: str) -> DataFrame:
     return publish(pair_trips(gate_taps, for_storage=True), rejects, out_dir, "metro_trips")
 
 
-def publish_throughput(trips: DataFrame, route_map: RouteMap, out_dir: str) -> DataFrame:
+def publish_throughput(trips: DataFrame, side_files: SideFiles, out_dir: str) -> DataFrame:
     """Store entries and exits per station and five minutes, and export them per station."""
-    routed, rejects = route_trips(trips, route_map, store=True)
-    throughput = publish(count_throughput(routed), rejects, out_dir, "station_throughput")
-    THROUGHPUT_BY_STATION.write(throughput, f"{out_dir}/station_throughput_csv")
-    return throughput
+
+    def job() -> DataFrame:
+        ends = ["entry_id", "origin_key", "in_ts", "exit_id", "dest_key", "out_ts"]
+        routed, rejects = route_trips(trips, side_files.route_map(), store=ends)
+        throughput = publish(count_throughput(routed), rejects, out_dir, "station_throughput")
+        THROUGHPUT_BY_STATION.write(throughput, f"{out_dir}/station_throughput_csv")
+        return throughput
+
+    faults = partial(side_files.faults, _ROUTE_FILES)
+    return with_reports(side_files.spark, job, out_dir, "station_throughput", side_file_faults=faults)
 
 
 def publish_timelines(trips: DataFrame, network: MetroNetwork, out_dir: str) -> DataFrame:
     """Store one timeline per trip, grouped by card."""
-    (boardings, rejects), timed_paths = network.board(trips)
-    return publish(collect_timelines(boardings, timed_paths), rejects, out_dir, "trip_timelines")
+    boarded, timed_paths = network.board(trips, "trip_id", "card_id", "direction")
+
+    def job() -> DataFrame:
+        return publish(collect_timelines(boarded.rows, timed_paths), boarded.rejects, out_dir, "trip_timelines")
+
+    return network.reporting(job, boarded, timed_paths, out_dir, "trip_timelines")
 
 
 def publish_load(trips: DataFrame, network: MetroNetwork, out_dir: str) -> DataFrame:
     """Store and export station load straight from trips, without spelling out their timelines."""
-    (boardings, rejects), timed_paths = network.board(trips)
-    return _publish_load(count_load(expand_trips(pool_boardings(boardings), timed_paths), "riders"), rejects, out_dir)
+    boarded, timed_paths = network.board(trips)
+
+    def job() -> DataFrame:
+        load = count_load(expand_trips(pool_boardings(boarded.rows), timed_paths), "riders")
+        return _publish_load(load, boarded.rejects, out_dir)
+
+    return network.reporting(job, boarded, timed_paths, out_dir, "station_load")
 
 
 def publish_load_of_timelines(timelines: DataFrame, out_dir: str) -> DataFrame:
@@ -93,8 +123,17 @@ def _publish_load(load: DataFrame, rejects: DataFrame, out_dir: str) -> DataFram
 
 def read_saved_timelines(spark: SparkSession, path: str) -> DataFrame:
     """Timelines from a folder that holds either their table or text lines of card, tab and timeline."""
-    is_table = any(name.endswith(".parquet") for name in list_names(spark, require(spark, path, "timeline folder")))
-    return read_table(spark, path) if is_table else read_timeline_text(spark, path)
+    return read_table(spark, path) if holds_table(spark, path) else read_timeline_text(spark, path)
+
+
+def _saved_trips(spark: SparkSession, trips_dir: str, out_dir: str) -> DataFrame:
+    if holds_table(spark, trips_dir):
+        return read_table(spark, trips_dir, TRIP_SCHEMA)
+    return accepted(read_trip_text(spark, trips_dir), out_dir, "trip_archive")
+
+
+def _trips(spark: SparkSession, data_dir: str, trips_dir: str | None, out_dir: str) -> DataFrame:
+    return _saved_trips(spark, trips_dir, out_dir) if trips_dir else MetroData(spark, data_dir).trips
 
 
 def _trips_of_files(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
@@ -111,27 +150,63 @@ def metro_trips(
     return publish_trips(load_table(spark, data_dir, "card_taps"), out_dir)
 
 
-def station_throughput(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count entries and exits per metro station and five minutes, and export them per station."""
-    out_dir, route_map = output_folder(spark, out_dir), SideFiles(spark, data_dir).route_map()
-    return publish_throughput(MetroData(spark, data_dir).trips, route_map, out_dir)
+def station_throughput(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trips_dir: str | None = None
+) -> DataFrame:
+    """Count entries and exits per metro station and five minutes, and export them per station.
+
+    The trips are the table or text saved in `trips_dir` if that is given, else those of the loaded taps.
+    """
+    out_dir, side_files = output_folder(spark, out_dir), SideFiles(spark, data_dir).requiring(_ROUTE_FILES)
+    return publish_throughput(_trips(spark, data_dir, trips_dir, out_dir), side_files, out_dir)
+
 
+def trip_timelines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trips_dir: str | None = None
+) -> DataFrame:
+    """Write out for every trip where its rider waits or rides, in five-minute steps.
 
-def trip_timelines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write out for every trip where its rider waits or rides, in five-minute steps."""
+    The trips are the table or text saved in `trips_dir` if that is given, else those of the loaded taps.
+    """
     out_dir, network = output_folder(spark, out_dir), MetroNetwork.open(SideFiles(spark, data_dir))
-    return publish_timelines(MetroData(spark, data_dir).trips, network, out_dir)
+    return publish_timelines(_trips(spark, data_dir, trips_dir, out_dir), network, out_dir)
 
 
 def station_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, timelines_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    timelines_dir: str | None = None,
+    trips_dir: str | None = None,
 ) -> DataFrame:
-    """Count riders passing and waiting per station and five minutes, from saved timelines or else the taps."""
+    """Count riders passing and waiting per station and five minutes.
+
+    They come from saved timelines, else from saved trips, else from the loaded taps; what is saved may be table or text.
+    """
     out_dir = output_folder(spark, out_dir)
     if timelines_dir:
         return publish_load_of_timelines(read_saved_timelines(spark, timelines_dir), out_dir)
     network = MetroNetwork.open(SideFiles(spark, data_dir))
-    return publish_load(MetroData(spark, data_dir).trips, network, out_dir)
+    return publish_load(_trips(spark, data_dir, trips_dir, out_dir), network, out_dir)
+
+
+def station_counts_from_trips(spark: SparkSession, trips_dir: str, side_dir: str, out_dir: str) -> DataFrame:
+    """Build throughput, timelines and load from saved trips alone; returns both exports side by side.
+
+    A trip without an exit time counts only towards the load.
+    """
+    network, trips = MetroNetwork.open(SideFiles(spark, side_dir)), _saved_trips(spark, trips_dir, out_dir)
+    run_together(
+        spark,
+        lambda: publish_throughput(trips, network.side_files, out_dir),
+        lambda: publish_load_of_timelines(publish_timelines(trips, network, out_dir), out_dir),
+    )
+    return (
+        THROUGHPUT_BY_STATION.read(spark, f"{out_dir}/station_throughput_csv")
+        .join(LOAD_BY_STATION.read(spark, f"{out_dir}/station_load_csv"), list(LOAD_KEY), "full")
+        .select(*LOAD_KEY, "entries", "exits", *LOAD_COUNTS)
+        .fillna(0)
+    )
 
 
 def trip_presence(
@@ -147,17 +222,15 @@ def trip_presence(
 
 def throughput_from_files(spark: SparkSession, raw_dir: str, side_dir: str, out_dir: str) -> DataFrame:
     """From raw card, station and path files to one throughput folder per station; returns what was exported."""
-    route_map = SideFiles(spark, side_dir, raw=True).route_map()
-    trips, route_map = run_together(spark, lambda: _trips_of_files(spark, raw_dir, out_dir), route_map.stored)
-    publish_throughput(trips, route_map, out_dir)
+    side_files = SideFiles(spark, side_dir, raw=True).requiring(_ROUTE_FILES)
+    publish_throughput(_trips_of_files(spark, raw_dir, out_dir), side_files, out_dir)
     return THROUGHPUT_BY_STATION.read(spark, f"{out_dir}/station_throughput_csv")
 
 
 def station_load_from_files(spark: SparkSession, raw_dir: str, side_dir: str, out_dir: str) -> DataFrame:
     """From raw card and side files, through saved timelines, to one load folder per station; returns the export."""
     network = MetroNetwork.open(SideFiles(spark, side_dir, raw=True))
-    trips, route_map = run_together(spark, lambda: _trips_of_files(spark, raw_dir, out_dir), network.route_map.stored)
-    publish_load_of_timelines(publish_timelines(trips, replace(network, route_map=route_map), out_dir), out_dir)
+    publish_load_of_timelines(publish_timelines(_trips_of_files(spark, raw_dir, out_dir), network, out_dir), out_dir)
     return LOAD_BY_STATION.read(spark, f"{out_dir}/station_load_csv")
 
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.incremental.trips import TripStore
+from wayfare.operators.metro.misses import lookup_misses
 from wayfare.operators.metro.routes import WAIT_COLUMNS, route_status
 from wayfare.operators.metro.timelines import station_passes
 from wayfare.operators.metro.trips import audit_pairing, validate_taps
 from wayfare.plans.metro.data import MetroData
+from wayfare.plans.metro.products import MetroNetwork
 from wayfare.session import run_together
 from wayfare.sources.feeds import ingest, parse_taps
 from wayfare.sources.lines import read_lines
@@ -38,6 +40,12 @@ def trip_station_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def metro_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stations, paths, sections, headways and run times that trips need but the side files lack."""
+    metro = MetroData(spark, data_dir)
+    return lookup_misses(*MetroNetwork.open(metro.side_files).board(metro.trips))
+
+
 def trips_late_tap_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, raw_dir: str | None = None
 ) -> DataFrame:

@@ -1,21 +1,26 @@
 """Reading GPS files, and the three stored taxi products: trajectories, segments and cell statistics."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.functions.clock import time_bucket
 from wayfare.functions.columns import aliased
+from wayfare.functions.text import differs_from
 from wayfare.incremental.cell_stats import CellStatsStore
 from wayfare.incremental.late_rows import LateFeed
+from wayfare.operators.checked import check
 from wayfare.operators.taxi.pings import CELL, number_tracks, traceable_pings, validate_pings
 from wayfare.operators.taxi.segments import DIRECTION_COUNTS, SEGMENT_SCHEMA, SPOT, cell_stats, validate_and_cut
 from wayfare.plans.taxi.data import TaxiData
 from wayfare.sources.csv_exports import STATS_BY_CELL
 from wayfare.sources.feeds import ingest, parse_pings, store_parsed, verdicts
-from wayfare.sources.keyed_text import SEGMENTS, parse_segment_text, read_text, write_keyed_text
+from wayfare.sources.keyed_text import SEGMENTS, holds_table, parse_segment_text, read_text, write_keyed_text
 from wayfare.sources.lines import read_lines
 from wayfare.sources.sinks import accepted, publish
 from wayfare.sources.tables import load_table
-from wayfare.storage import output_folder, read_table, require
+from wayfare.storage import output_folder, read_table
 
 
 def ingest_pings(
@@ -33,6 +38,10 @@ def _ingested(lines: DataFrame, out_dir: str) -> DataFrame:
     return ingest(parse_pings(lines), out_dir, "ping_lines")
 
 
+def _pings(spark: SparkSession, data_dir: str, raw_dir: str | None, out_dir: str) -> DataFrame:
+    return _ingested(read_lines(spark, raw_dir), out_dir) if raw_dir else load_table(spark, data_dir, "taxi_pings")
+
+
 def publish_trajectories(pings: DataFrame, out_dir: str) -> DataFrame:
     """Store the tracks grouped by taxi and in time order."""
     traceable, rejects = traceable_pings(pings)
@@ -64,13 +73,33 @@ def taxi_trajectories(
 ) -> DataFrame:
     """Put each taxi's pings in time order, from the GPS files in `raw_dir` or else the loaded pings."""
     out_dir = output_folder(spark, out_dir)
-    pings = _ingested(read_lines(spark, raw_dir), out_dir) if raw_dir else load_table(spark, data_dir, "taxi_pings")
-    return publish_trajectories(pings, out_dir)
+    return publish_trajectories(_pings(spark, data_dir, raw_dir, out_dir), out_dir)
+
+
+def taxi_segments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, raw_dir: str | None = None, as_text: bool = False
+) -> DataFrame:
+    """Cut the tracks wherever the five-minute slot, the grid cell or the occupancy changes.
+
+    The pings are the GPS files in `raw_dir` if that is given, else the loaded ones. With `as_text`
+    the segments are also archived in `taxi_segments_text`, but for ids that this layout cannot hold.
+    """
+    out_dir = output_folder(spark, out_dir)
+    segments = publish_segments(_pings(spark, data_dir, raw_dir, out_dir), out_dir)
+    if as_text:
+        writable = check(segments, unwritable_id=differs_from("taxi_id", r"[^,\x00-\x1f\x7f]*"))
+        write_keyed_text(accepted(writable, out_dir, "taxi_segments_text"), f"{out_dir}/taxi_segments_text", SEGMENTS)
+    return segments
 
 
-def taxi_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cut the tracks wherever the five-minute slot, the grid cell or the occupancy changes."""
-    return publish_segments(load_table(spark, data_dir, "taxi_pings"), output_folder(spark, out_dir))
+def cell_stats_from_segments(spark: SparkSession, segments_dirs: Sequence[str], out_dir: str) -> DataFrame:
+    """Sum up saved segments per cell and five minutes; each folder holds either their table or their text."""
+    tables = [folder for folder in segments_dirs if holds_table(spark, folder)]
+    segments, rejects = [read_table(spark, folder, SEGMENT_SCHEMA).drop("segment_id") for folder in tables], None
+    if texts := [folder for folder in segments_dirs if folder not in tables]:
+        parsed, rejects = parse_segment_text(read_text(spark, *texts))
+        segments.append(parsed)
+    return publish_cell_stats(reduce(DataFrame.unionByName, segments), out_dir, rejects)
 
 
 def taxi_cell_stats(
@@ -79,19 +108,16 @@ def taxi_cell_stats(
     """Sum up supply, demand, speed and flow per cell and five minutes, from saved segments or else the pings."""
     out_dir = output_folder(spark, out_dir)
     if segments_dir:
-        segments = read_table(spark, require(spark, segments_dir, "segment table"), SEGMENT_SCHEMA)
-        return publish_cell_stats(segments, out_dir)
+        return cell_stats_from_segments(spark, [segments_dir], out_dir)
     segments, rejects = validate_and_cut(load_table(spark, data_dir, "taxi_pings"))
     return publish_cell_stats(segments, out_dir, rejects)
 
 
 def cell_stats_from_files(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     """From raw GPS files, through segments saved as text, to one folder per cell; returns what was exported."""
-    cut = accepted(validate_and_cut(_ingested(read_lines(spark, raw_dir), out_dir)), out_dir, "taxi_segments")
-    saved = f"{out_dir}/taxi_segments_text"
-    write_keyed_text(cut, saved, SEGMENTS, ordered=False)
-    segments, rejects = parse_segment_text(read_text(spark, saved))
-    publish_cell_stats(segments, out_dir, rejects)
+    segments = accepted(validate_and_cut(_ingested(read_lines(spark, raw_dir), out_dir)), out_dir, "taxi_segments")
+    write_keyed_text(segments, f"{out_dir}/taxi_segments_text", SEGMENTS, ordered=False)
+    cell_stats_from_segments(spark, [f"{out_dir}/taxi_segments_text"], out_dir)
     return STATS_BY_CELL.read(spark, f"{out_dir}/taxi_cell_stats_csv")
 
 

@@ -14,10 +14,10 @@ from wayfare.functions.columns import aliased, derive
 from wayfare.functions.geo import ORIGIN_LAT, ORIGIN_LON, cell_centre, cell_of_centre
 from wayfare.operators.checked import Checked, check
 from wayfare.operators.metro.counts import LOAD_COUNTS
-from wayfare.operators.ordered import cluster_by_key, in_order, row_number
+from wayfare.operators.ordered import cluster_by_key
 from wayfare.operators.taxi.segments import DIRECTION_COUNTS, SPOT
 from wayfare.sources.lines import UTF8, read_lines, with_text
-from wayfare.storage import require
+from wayfare.storage import list_names, require
 
 
 @dataclass(frozen=True)
@@ -68,6 +68,11 @@ def write_keyed_text(frame: DataFrame, path: str, layout: Layout, *, ordered: bo
     arranged.selectExpr(layout.line()).write.mode("overwrite").text(path)
 
 
+def holds_table(spark: SparkSession, path: str) -> bool:
+    """Whether a folder with a saved result holds a Parquet table rather than text."""
+    return any(name.endswith(".parquet") for name in list_names(spark, require(spark, path, "saved input")))
+
+
 def read_text(spark: SparkSession, *paths: str) -> DataFrame:
     """The lines of UTF-8 files as `text`, with the `file_path` of each."""
     lines = spark.read.text([require(spark, path, "text folder") for path in paths], lineSep="\n")
@@ -154,7 +159,7 @@ def read_timeline_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_trip_text(spark: SparkSession, path: str) -> Checked:
-    """Trips from a folder that mixes `TRIPS` and `TRIPS_WITHOUT_EXIT`, numbered per card as `trip_no`."""
+    """Trips from a folder that mixes `TRIPS` and `TRIPS_WITHOUT_EXIT`; a line's place serves as its `trip_id`."""
     trips = _read_card_lines(spark, path).transform(derive, fields="explode(array(split(rest, ', *')))")
     good, rejects = check(
         derive(
@@ -167,9 +172,7 @@ def read_trip_text(spark: SparkSession, path: str) -> Checked:
         bad_fields="size(fields) NOT IN (3, 4)",
         bad_time="in_ts IS NULL OR (size(fields) = 4 AND out_ts IS NULL)",
     )
-    trip = ["in_ts", "out_ts", "origin", "dest"]
-    by_card = in_order(good.select("card_id", *trip, "seq"), ["card_id"], [*trip, "seq"], costly=True)
     return Checked(
-        by_card.scan(trip_no=row_number()).rows.select("card_id", "trip_no", *trip),
+        good.selectExpr("seq AS trip_id", "card_id", "in_ts", "out_ts", "origin", "dest"),
         rejects.select("file_name", "text", "reason"),
     )

@@ -7,6 +7,7 @@ Nothing is trimmed, and later lines correct earlier ones.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,8 @@ RAW_FILES = {
 
 # The timetable has this many half-hour lines for each kind of day, one block after the other.
 SLOTS_PER_DAY = 38
+_TIMETABLE_LINES = 3 * SLOTS_PER_DAY
+_SLOT, _HEADWAY = "[0-9]{4}", "[0-9]{1,4}"
 
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], position: Sequence[str] = ("row_no",)) -> DataFrame:
@@ -114,8 +117,8 @@ def parse_headways(lines: DataFrame, sections: DataFrame) -> Checked:
     )
     good, rejects = check(
         cells,
-        malformed_slot=differs_from("service_slot", "[0-9]{4}"),
-        malformed_cell=differs_from("cell", "[0-9]{1,4}"),
+        malformed_slot=differs_from("service_slot", _SLOT),
+        malformed_cell=differs_from("cell", _HEADWAY),
     )
     listed = good.join(columns, "cell_no").selectExpr(
         "row_no",
@@ -162,6 +165,29 @@ def parse_route_stops(lines: DataFrame) -> Checked:
     return Checked(number_stops(listed), rejects.drop("text"))
 
 
+def _line_faults(lines: DataFrame, fault: str = "bad_line") -> DataFrame:
+    return lines.selectExpr("row_no", "0 AS field_no", f"'{fault}' AS fault", "raw_line AS raw_text")
+
+
+def _cell_faults(cells: DataFrame) -> DataFrame:
+    return cells.selectExpr("row_no", "cell_no + 1 AS field_no", "'bad_cell' AS fault", "cell AS raw_text")
+
+
+def _headway_faults(lines: DataFrame, sections: DataFrame) -> DataFrame:
+    """Lines without a slot or beyond the timetable, and each section's field that is missing or unreadable."""
+    slotted, unslotted = check(lines, bad_line=differs_from("substring_index(raw_line, ',', 1)", _SLOT))
+    cells = (
+        slotted.withColumn("codes", sections.selectExpr("collect_set(section_code)").scalar())
+        .selectExpr("row_no", "raw_line", "posexplode(codes) AS (place, code)")
+        .selectExpr("row_no", *aliased(cell_no="place + 1", cell="split_part(raw_line, ',', place + 2)"))
+    )
+    return (
+        _line_faults(unslotted)
+        .unionByName(_line_faults(lines.where(f"row_no > {_TIMETABLE_LINES}"), "surplus_line"))
+        .unionByName(_cell_faults(cells.where(differs_from("cell", _HEADWAY))))
+    )
+
+
 @dataclass(frozen=True)
 class SideFiles:
     """The side files in a folder: loaded tables of lines or, if `raw`, the files of `RAW_FILES`.
@@ -180,6 +206,12 @@ class SideFiles:
         file_name, encoding = RAW_FILES[table]
         return read_side_file(self.spark, f"{self.folder}/{file_name}", encoding)
 
+    def requiring(self, tables: Sequence[str]) -> "SideFiles":
+        """The same side files, after making sure that these are there."""
+        for table in tables:
+            self._lines(table)
+        return self
+
     def stations(self) -> Checked:
         return parse_stations(self._lines("metro_stations"))
 
@@ -203,3 +235,15 @@ class SideFiles:
 
     def route_stops(self) -> Checked:
         return parse_route_stops(self._lines("bus_routes"))
+
+    def faults(self, tables: Sequence[str] = tuple(RAW_FILES)) -> DataFrame:
+        """What the parsers of these files skip: `side_file`, `row_no`, `field_no` (0 for a line), `fault`, `raw_text`."""
+        finders = {
+            "metro_stations": lambda: _line_faults(self.stations().rejects),
+            "metro_paths": lambda: _line_faults(self.paths().rejects),
+            "metro_run_times": lambda: _cell_faults(self.run_times().rejects),
+            "metro_headways": lambda: _headway_faults(self._lines("metro_headways"), self.sections()),
+            "bus_routes": lambda: _line_faults(self.route_stops().rejects),
+        }
+        found = (finders[table]().selectExpr(f"'{table}' AS side_file", "*") for table in tables)
+        return reduce(DataFrame.unionByName, found)

@@ -1,8 +1,9 @@
-"""Where results go in a job's output folder: typed tables, and beside them the rows that were set aside."""
+"""Where results go in a job's output folder: typed tables, the rows that were set aside, and reports."""
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.operators.checked import Checked
 from wayfare.session import run_together
@@ -26,3 +27,14 @@ def publish(rows: DataFrame, rejects: DataFrame | None, out_dir: str, name: str)
     if rejects is not None:
         writes.append(partial(quarantine, rejects, out_dir, name))
     return run_together(rows.sparkSession, *writes)[0]
+
+
+def with_reports[Result](
+    spark: SparkSession, job: Callable[[], Result], out_dir: str, name: str, **reports: Callable[[], DataFrame]
+) -> Result:
+    """Run the job of a product and meanwhile replace each table `reports/<name>/<report>` on its inputs."""
+
+    def write(report: str) -> None:
+        write_table(reports[report](), f"{out_dir}/reports/{name}/{report}")
+
+    return run_together(spark, job, *(partial(write, report) for report in reports))[0]
