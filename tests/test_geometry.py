@@ -1,14 +1,17 @@
 import random
 from datetime import timedelta
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import assert_same_rows, at, rows_of, run_sql
+from tests.support import assert_same_rows, at, frame, rows_of, run_sql
 from tests.town import write_tables
+from wayfare.models.usual_routes import learn_routes
+from wayfare.operators.taxi import nearest
 from wayfare.operators.taxi.nearest import nearest_vacant
 from wayfare.operators.taxi.simplify import fewest_points
 from wayfare.plans.taxi.data import TaxiData
@@ -64,6 +67,37 @@ def ping_folder(folder, pings):
     return write_tables(folder, {"taxi_pings": [(seq, *ping, 30, "0") for seq, ping in enumerate(pings)]})
 
 
+@pytest.mark.parametrize("session", ["spark", "slicing_spark"])
+def test_long_shifts_keep_no_ping_just_for_a_chunk_or_a_slice(request, session, tmp_path):
+    """One taxi is parked with two metres of jitter; the other creeps east and then north."""
+    draw, places = np.random.default_rng(0), np.arange(10_000)
+    tracks = {
+        "parked": draw.uniform(-2, 2, (10_000, 2)).view(complex).ravel(),
+        "turning": np.minimum(places[:5000], 2047) + 1j * np.maximum(places[:5000] - 2047, 0),
+    }
+    pings = [
+        (taxi, at("00:00") + timedelta(seconds=10 * place), 1, 121 + point.real / 96_000, 31 + point.imag / 111_000)
+        for taxi, points in tracks.items()
+        for place, point in enumerate(points)
+    ]
+    kept = rows_of(taxi_track_simplify(request.getfixturevalue(session), ping_folder(tmp_path, pings)), "seq")
+    assert kept[:3] == [(0,), (9999,), (10_000,)] and kept[-1] == (14_999,) and len(kept) <= 6
+    turns = [seq - 10_000 for (seq,) in kept[2:]]
+    assert all(farthest_from_segment(tracks["turning"][a : b + 1]) <= 50 for a, b in pairwise(turns))
+
+
+def test_two_shared_ids_in_one_dense_bin_find_their_nearest_stranger(spark, tmp_path, monkeypatch):
+    draw = random.Random(6)
+    ids = ["shared"] * 300 + ["also shared"] * 200 + ["a", "b"] * 5
+    pings = [
+        (taxi, at("08:00") + timedelta(seconds=draw.randrange(50)), draw.randrange(2), draw.gauss(121, 0.001), 31.0)
+        for taxi in ids
+    ]
+    monkeypatch.setattr(nearest, "_PINGS_PER_SALT", 20)
+    taxi = TaxiData(spark, data := ping_folder(tmp_path, pings))
+    assert_same_rows(nearest_vacant(taxi.rides, taxi.pings, crowd=100), run_sql("FROM nearest_vacant_taxi", data))
+
+
 def test_a_widening_search_is_exact_in_crowds_at_the_pole_and_across_the_date_line(spark, tmp_path):
     draw = random.Random(2)
     places = [
@@ -85,7 +119,7 @@ def test_a_widening_search_is_exact_in_crowds_at_the_pole_and_across_the_date_li
     data = ping_folder(tmp_path, pings)
     taxi = TaxiData(spark, data)
     assert_same_rows(
-        nearest_vacant(taxi.rides, taxi.pings, pairs_per_point=0.4), run_sql("FROM nearest_vacant_taxi", data)
+        nearest_vacant(taxi.rides, taxi.pings, crowd=4), run_sql("FROM nearest_vacant_taxi", data)
     )
 
 
@@ -109,3 +143,14 @@ def test_two_usual_routes_are_learned_and_a_detour_is_flagged(spark, tmp_path):
         ("jump", "bad_track", None),
         ("rare", "no_usual_route", None),
     }
+
+
+def test_a_majority_route_on_the_borders_of_boxes_is_learned_behind_six_fuller_stray_boxes(spark):
+    on_borders = [shape for shape in product((0.04, 0.06), repeat=4) for _ in range(5)]
+    strays = [(0.3 * x, 0.3 * y, -0.3, 0.0) for x, y in product((-1, 0, 1), (-1, 1)) for _ in range(6)]
+    schema = "bow_lon double, bow_lat double, twist_lon double, twist_lat double"
+    shapes = frame(spark, schema, on_borders + strays).selectExpr(
+        "*", "0 AS from_x", "0 AS from_y", "1 AS to_x", "1 AS to_y", "5D AS ride_km"
+    )
+    routes = learn_routes(shapes, tolerance=0.1, min_rides=3, min_share=0.15).selectExpr("inline(routes)")
+    assert rows_of(routes) == [pytest.approx((80 / 116, 5, 0.05, 0.05, 0.05, 0.05))]

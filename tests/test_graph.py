@@ -1,3 +1,4 @@
+import os
 import random
 from collections import defaultdict
 from itertools import combinations, pairwise, product
@@ -6,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import frame, rows_of, run_sql
-from wayfare.operators.graph.communities import find_communities
+from wayfare.operators.graph.communities import find_communities, self_contained
 from wayfare.operators.graph.components import with_components
 from wayfare.operators.graph.pagerank import pagerank
 from wayfare.operators.graph.shortest_paths import shortest_paths
@@ -35,22 +36,27 @@ def test_components_of_chains_that_span_many_batches(spark):
     assert groups_of(rows_of(labelled)) == sorted(map(sorted, chains))
 
 
-def test_pagerank_across_blocks_equals_the_dense_solution(spark):
+def test_pagerank_equals_the_dense_solution(spark):
     edges = [(0, 1, 30), (1, 0, 20), (1, 2, 1), (2, 3, 25), (3, 2, 30), (3, 0, 1), (3, 4, 4), (5, 4, 1)]
     follow = np.zeros((6, 6))
     for src, dst, weight in edges:
         follow[src, dst] = weight
     follow[4] = 1
     walk = 0.85 * follow / follow.sum(axis=1, keepdims=True) + 0.15 / 6
-    scores = rows_of(pagerank(frame(spark, WEIGHTED, edges), tolerance=1e-4, block_edges=6))
-    assert [score for _, score in scores] == pytest.approx(np.linalg.matrix_power(walk, 500)[0], abs=1e-4)
+    scores = rows_of(pagerank(frame(spark, WEIGHTED, edges)))
+    assert [score for _, score in scores] == pytest.approx(np.linalg.matrix_power(walk, 500)[0], abs=1e-11)
 
 
-@pytest.mark.parametrize("block_edges", [1000, 45])
-def test_communities_recover_cliques_joined_by_weak_ties(spark, block_edges):
+def test_communities_recover_cliques_joined_by_weak_ties(spark):
     cliques = [list(range(start, start + 6)) for start in (0, 6, 12)]
     edges = [(a, b, 5) for clique in cliques for a, b in combinations(clique, 2)] + [(0, 6, 1), (7, 12, 1), (13, 1, 1)]
-    assert groups_of(rows_of(find_communities(frame(spark, WEIGHTED, edges), block_edges=block_edges))) == cliques
+    assert groups_of(rows_of(find_communities(frame(spark, WEIGHTED, edges)))) == cliques
+
+
+def test_communities_that_leak_most_of_their_weight_are_merged_and_others_stay(spark):
+    edges = frame(spark, WEIGHTED, [(1, 1, 50), (2, 2, 2), (3, 3, 2), (2, 3, 5), (1, 2, 6), (4, 4, 3), (4, 1, 1), (5, 4, 1)])
+    alone = frame(spark, "node bigint, community bigint", [(node, node) for node in range(1, 6)])
+    assert groups_of(rows_of(self_contained(edges, alone), "node", "region")) == [[1], [2, 3], [4, 5]]
 
 
 def annealed_labels(excess, labels=12):
@@ -62,20 +68,23 @@ def annealed_labels(excess, labels=12):
     return chosen
 
 
-def test_regions_keep_most_rides_inside_and_come_close_to_annealing(spark, city):
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_every_region_keeps_most_of_its_rides_and_districts_come_close_to_annealing(spark, size):
+    city = os.path.join(os.environ["TEST_DATA_DIR"], size)
     cells = sorted(travel_regions(spark, city).collect())
     number = {(cell.cell_x, cell.cell_y): place for place, cell in enumerate(cells)}
     regions = np.array([number[cell.region_x, cell.region_y] for cell in cells])
+    districts = np.array([number[cell.district_x, cell.district_y] for cell in cells])
     rides = np.zeros((len(cells), len(cells)))
     for ride in run_sql("SELECT * FROM rides_with_cells", city).to_pylist():
         rides[number[ride["from_x"], ride["from_y"]], number[ride["to_x"], ride["to_y"]]] += 1
     ends = rides + rides.T
     excess = ends / ends.sum() - np.outer(ends.sum(0), ends.sum(0)) / ends.sum() ** 2
     together, annealed = regions[:, None] == regions, annealed_labels(excess)
-    assert ends[together].sum() > ends.sum() / 2
-    assert excess[together].sum() > 0.9 * excess[annealed[:, None] == annealed].sum()
+    assert all((ends * together)[regions == one].sum() > ends[regions == one].sum() / 2 for one in set(regions))
+    assert excess[districts[:, None] == districts].sum() > 0.9 * excess[annealed[:, None] == annealed].sum()
     assert [cell.ride_ends * cell.inside_share for cell in cells] == pytest.approx((ends * together).sum(1))
-    assert (regions[regions] == regions).all()
+    assert (regions[regions] == regions).all() and (regions[districts] == regions).all()
 
 
 def test_relaxing_by_joins_finds_the_same_paths_as_searching_in_tasks(spark):
