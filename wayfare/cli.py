@@ -3,10 +3,10 @@
 import argparse
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from importlib import import_module
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +22,14 @@ _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name: the public functions of a session in `plans` and in the streaming job modules."""
     modules = [import_module(found.name) for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")]
+    return jobs_of(*modules, metro, bus, taxi, follow)
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of some modules that make a DataFrame from a session, by name."""
     return {
         name: function
-        for module in (*modules, metro, bus, taxi, follow)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -42,10 +47,10 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     return {**reading, "required": parameter.default is parameter.empty}
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wayfare", description="Transit analytics on Spark.")
+def _parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="wayfare", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(offered.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -56,11 +61,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    """Run the job that the arguments name, one of those offered or else of the transit jobs."""
+    offered = offered or jobs()
+    parser = _parser(offered)
     options = vars(parser.parse_args(arguments))
-    job, target = jobs()[options.pop("job")], options.pop("save")
+    job, target = offered[options.pop("job")], options.pop("save")
     try:
         result = job(SparkSession.getActiveSession() or build_session(), **options)
     except MissingInputError as error:

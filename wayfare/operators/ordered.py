@@ -195,7 +195,7 @@ def in_order(
 ) -> Ordered:
     """Prepare a frame for window functions per key, cutting hot keys into slices.
 
-    The key columns must not be null, and the order must be unique within a key. Looking
+    A null key is never cut, and `previous` and `following` need an order without ties. Looking
     for hot keys reads the frame, unless its files are too small to hold one. Pass `costly` for a
     frame that takes a shuffle to compute; it is then stored first, so that it is computed once.
     Pass `many_scans` if more than one will follow. The hot rows are then stored apart; otherwise
