@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wayfare.operators.ordered import following, in_order, latest_before, running_sum
+from wayfare.operators.ordered import in_order, key_total, latest_before, row_number
 
 _ESCAPE = "\\"
 _ROWS_AT_ONCE = 1000
@@ -121,35 +121,22 @@ def _with_states(turns: DataFrame, template: Template) -> DataFrame:
     """Each turn with its `turn_no`, the machine's `state` before it, the `next_state` and whether it `is_last`.
 
     A role leaves the same state wherever it speaks, so the machine runs as a scan, which splits a
-    huge conversation over tasks. Equal rows are counted first, to give that scan a strict order.
+    huge conversation over tasks. Only equal rows tie in its order, and they are interchangeable.
     """
-    distinct = (
-        turns.groupBy("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-        .agg(F.count("*").alias("copies"))
-        .withColumns(
-            {
-                "conversation": F.coalesce(F.col("conv_id").cast("string"), F.lit("")),
-                "unnumbered": F.isnull("turn"),
-                "text_start": F.substring("text", 1, 64),
-                "text_hash": F.xxhash64("text"),
-                "left_state": _by_role(template, "leads_to").cast("string"),
-            }
-        )
+    rows = turns.selectExpr("conv_id", "turn", "nvl(role, '') AS role", "nvl(text, '') AS text").withColumns(
+        {
+            "unnumbered": F.isnull("turn"),
+            "text_start": F.substring("text", 1, 64),
+            "text_hash": F.xxhash64("text"),
+            "left_state": _by_role(template, "leads_to").cast("string"),
+        }
     )
-    order = ["unnumbered", "turn", "role", "text_start", "text_hash"]
-    scanned = in_order(distinct, ["conversation"], order, costly=True).scan(
-        turns_so_far=running_sum("copies"), earlier_state=latest_before("left_state"), next_copies=following("copies")
+    scanned = in_order(rows, ["conv_id"], ["unnumbered", "turn", "role", "text_start", "text_hash"]).scan(
+        turn_no=row_number(), n_turns=key_total("1"), earlier_state=latest_before("left_state")
     )
-    state = F.coalesce(F.when(F.col("copy") > 1, F.col("left_state")), "earlier_state", F.lit(template.first_state))
-    return scanned.rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        "conv_id",
-        "turn",
-        "role",
-        "text",
-        F.expr("turns_so_far - copies + copy AS turn_no"),
-        state.alias("state"),
-        F.coalesce("left_state", state).alias("next_state"),
-        F.expr("next_copies IS NULL AND copy = copies AS is_last"),
+    state = F.coalesce("earlier_state", F.lit(template.first_state))
+    return scanned.rows.withColumns(
+        {"state": state, "next_state": F.coalesce("left_state", state), "is_last": F.expr("turn_no = n_turns")}
     )
 
 
@@ -203,6 +190,7 @@ def audit_conversations(formatted: DataFrame, template: Template = INSTRUCT) ->
         f"conv_id {dict(formatted.dtypes)['conv_id']}, n_turns bigint, turns_sha256 string, "
         "loss_chars bigint, loss_sha256 string, formatted_chars bigint, n_faults bigint"
     )
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
@@ -211,7 +199,6 @@ def audit_conversations(formatted: DataFrame, template: Template = INSTRUCT) ->
         for some in batched(digests, _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turn_no")
     return ordered.select("conv_id", "fault", "segments").mapInArrow(audit, schema)
 
