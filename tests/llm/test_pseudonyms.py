@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, documents, repeatable
 from wayfare.llm.feistel import Permutation
-from wayfare.llm.jobs import PSEUDONYM_KEY_SETTING, pseudonymized_documents
+from wayfare.llm.inputs import PSEUDONYM_KEY_SETTING
+from wayfare.llm.jobs import pseudonymized_documents
 from wayfare.llm.pseudonyms import pseudonymize, replace_values
 from wayfare.session import using_settings
 

@@ -3,12 +3,11 @@
 The folder holds `documents.parquet`, `embeddings.parquet` and `conversations.parquet`.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.llm.boilerplate import remove_boilerplate
+from wayfare.llm.inputs import load_corpus_table, pseudonym_key
 from wayfare.llm.language import fit_language_model, identify_languages
 from wayfare.llm.near_duplicates import find_near_duplicates
 from wayfare.llm.neighbours import build_index, search
@@ -17,24 +16,7 @@ from wayfare.llm.pieces import decode_pieces, encode_pieces
 from wayfare.llm.pseudonyms import pseudonymize
 from wayfare.llm.token_store import read_token_store, write_token_store
 from wayfare.llm.tokenizing import vocabulary_path
-from wayfare.storage import output_folder, read_table, require
-
-# Spark hides settings with such a name in its logs.
-PSEUDONYM_KEY_SETTING = "spark.wayfare.pseudonymSecret"
-_TRIAL_KEY = "a public key, for trials only"
-
-
-def load_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One table of the folder; a missing table is a `MissingInputError`."""
-    return read_table(spark, require(spark, f"{data_dir}/{name}.parquet", f"table {name}"))
-
-
-def pseudonym_key(spark: SparkSession) -> bytes:
-    """The session's key for pseudonyms. Without one a public key is used, with a warning."""
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
-    if not key:
-        logging.getLogger(__name__).warning("%s is not set: anyone can reverse the pseudonyms", PSEUDONYM_KEY_SETTING)
-    return (key or _TRIAL_KEY).encode()
+from wayfare.storage import output_folder
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
