@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.llm.boilerplate import remove_boilerplate
-from wayfare.llm.jobs import load_corpus_table, pack_for_training, pseudonym_key
+from wayfare.llm.inputs import load_corpus_table, pseudonym_key
+from wayfare.llm.jobs import pack_for_training
 from wayfare.llm.language import fit_language_model, keep_identified
 from wayfare.llm.near_duplicates import drop_near_duplicates
 from wayfare.llm.pseudonyms import pseudonymize
