@@ -182,7 +182,9 @@ def collect_timelines(boardings: DataFrame, timed_paths: TimedPaths) -> DataFram
     stops = timed_paths.nodes.groupBy("path_id").agg(*named(stops=f"sort_array(collect_list({stop}))"))
     by_card = ["card_id", "in_ts", "trip_id"]
     if timed_paths.is_small:
-        trips = cluster_by_key(boardings, by_card).join(F.broadcast(stops), "path_id")
+        # The optimizer drops a sort below a join, unless something in between depends on the order.
+        ordered = cluster_by_key(boardings, by_card).where("monotonically_increasing_id() >= 0")
+        trips = ordered.join(F.broadcast(stops), "path_id")
     else:
         trips = cluster_by_key(boardings.join(materialize(stops), "path_id"), by_card)
 
