@@ -10,7 +10,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 repeatable = settings(deadline=None, max_examples=300, derandomize=True, database=None)
 
 _AWKWARD = [
-    *" \n\r\t\x0b\x00\x1c\x85\xa0 　.,'1a\xe9\xdfİΣ中▁\U0001f600",
+    *" \n\r\t\x0b\x00\x1c\x85\xa0 　.,'#1a\xd7\xf7\xe9\xdfİΣ中▁\U0001f600",
     *("  ", "'s", "the", " The", "aaa", "--", "é", "<s>", "<|endoftext|>"),
 ]
 awkward_texts = st.lists(st.sampled_from(_AWKWARD) | st.characters(codec="utf-8"), max_size=20).map("".join)
@@ -18,8 +18,8 @@ awkward_texts = st.lists(st.sampled_from(_AWKWARD) | st.characters(codec="utf-8"
 
 def prose(seed, words):
     """So many invented words, nearly all different."""
-    draw = random.Random(seed)
-    return ["".join(draw.choices(["th", "an", "er", "ion", "re", "st", "ou", "ble", "k", "y"], k=5)) for _ in range(words)]
+    draw, syllables = random.Random(seed), ["th", "an", "er", "ion", "re", "st", "ou", "ble", "k", "y"]
+    return ["".join(draw.choices(syllables, k=5)) for _ in range(words)]
 
 
 # Null, empty, blank, very long and repeated texts, with a null id and a repeated row among them.

@@ -21,9 +21,10 @@ PAGES = [
 
 
 def test_lines_go_by_their_spread_over_sites_not_by_their_count(spark, capsys):
-    clashes = ["1 AS line", "2 AS text_hash", "3 AS line_nos", "4 AS site", "5 AS doc", "6 AS `a.b`", "7 AS removed_lines"]
+    names = ["line", "text_hash", "line_nos", "site", "doc", "`a.b`"]
+    clashes = [f"{value} AS {name}" for value, name in enumerate([*names, "removed_lines"], 1)]
     cleaned = remove_boilerplate(documents(spark, [row for row, *_ in PAGES]).selectExpr("*", *clashes), min_sites=3)
-    found = rows_of(cleaned, "doc_id", "text", "removed_lines", "line", "text_hash", "line_nos", "site", "doc", "`a.b`")
+    found = rows_of(cleaned, "doc_id", "text", "removed_lines", *names)
     assert sorted(found, key=str) == sorted(((row[0], *left, 1, 2, 3, 4, 5, 6) for row, *left in PAGES), key=str)
     cleaned.explain()
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)

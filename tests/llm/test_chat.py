@@ -45,8 +45,8 @@ def test_the_machine_names_each_fault_and_goes_on(spark):
 
 @pytest.mark.parametrize("session", ["spark", "slicing_spark"])
 def test_a_long_conversation_of_control_strings_is_parsed_back_exactly(request, session):
-    draw, parts = random.Random(1), [*INSTRUCT.control_strings, "\\", "\\\\", "[", "</", "s>", "INST]", "\n", "$0", "\xe9"]
-    roles = ["user", "assistant", "[SAYS]\\"]
+    parts = [*INSTRUCT.control_strings, "\\", "\\\\", "[", "</", "s>", "INST]", "\n", "$0", "\xe9"]
+    draw, roles = random.Random(1), ["user", "assistant", "[SAYS]\\"]
     said = [(roles[turn % 3], "".join(draw.choices(parts, k=draw.randrange(6)))) for turn in range(599)]
     turns = formatted(request.getfixturevalue(session), [(1, turn, *one) for turn, one in enumerate(said)]).collect()
     assert parse_turns(text_of(turns)) == said

@@ -55,7 +55,8 @@ def test_likeness_follows_the_share_of_common_text(spark):
 
 def test_odd_rows_are_compared_without_python(spark, capsys):
     rows = [(doc_id, text, text, None) for doc_id, text in [*ODD_TEXTS, (1, "line\n" * 20_000)]]
-    compared = compare_versions(spark.createDataFrame(rows, VERSIONS).selectExpr("*", "1 AS fingerprint", "2 AS n_chars"))
+    versions = spark.createDataFrame(rows, VERSIONS).selectExpr("*", "1 AS fingerprint", "2 AS n_chars")
+    compared = compare_versions(versions)
     for row, (doc_id, text, *_) in zip(compared.collect(), rows, strict=True):
         assert (row.doc_id, row.n_chars, row.near_edited) == (doc_id, len(text or ""), 1)
         assert row.fingerprint == row.edited_fingerprint and row.near_next == (row.fingerprint == ZERO)

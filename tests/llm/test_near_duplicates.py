@@ -49,12 +49,15 @@ def hard_cases():
                 words[place] = f"own{copy % 50}"
             texts.append(words)
     texts += [prose("passage", 60) + prose(1000 + own, own % 30 + 5) for own in range(60)]
-    texts += [["Short", "TEXT"], ["short\x0b", "text\n"], ["short", "text", "too"], ["\xc9"], ["\xe9"], ["a"] * 9, ["a"] * 5]
+    texts += [["Short", "TEXT"], ["short\x0b", "text\n"], ["short", "text", "too"]]
+    texts += [["\xc9"], ["\xe9"], ["a"] * 9, ["a"] * 5]
     draw.shuffle(texts)
     return {3 * number - 50: " ".join(words) for number, words in enumerate(texts)}
 
 
-ODD_ROWS = [*ODD_TEXTS, (1, None), (2, ""), (4, "a text without an id"), (None, "a text without an id"), (6, ODD_TEXTS[4][1])]
+# Second copies of the null, the empty and the long text, and two more of the text without an id.
+COPIED_FROM = {1: 7, 2: 3, 6: 5, 4: None, None: None}
+ODD_ROWS = [*ODD_TEXTS, *((doc_id, dict(ODD_TEXTS)[original]) for doc_id, original in COPIED_FROM.items())]
 CLASHES = ["1 AS kept", "2 AS component_id", "3 AS sketch", "4 AS leader", "5 AS count"]
 
 
@@ -76,7 +79,8 @@ def outcomes(spark, corpus):
 def test_hashed_sets_have_the_sizes_and_overlaps_of_the_true_sets(texts):
     hashed, true = shingle_hashes(pa.array(["skipped", *texts])[1:], 5), list(map(shingle_set, texts))
     assert list(map(len, hashed)) == list(map(len, true))
-    assert [len(np.intersect1d(*pair)) for pair in combinations(hashed, 2)] == [len(a & b) for a, b in combinations(true, 2)]
+    overlaps = [len(np.intersect1d(*pair)) for pair in combinations(hashed, 2)]
+    assert overlaps == [len(a & b) for a, b in combinations(true, 2)]
 
 
 @pytest.mark.parametrize("union", [4, 100, 128, 132, 172, 256, 1000])

@@ -60,7 +60,7 @@ def test_recall_holds_over_several_shards_and_blocks(spark, dimensions, shift):
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")], [1.0, 0.0, 0.0]]
-    usable = [(1, [1.0, 0.0]), (4, [1e300, 0.0]), (3, [1e-300, 0.0]), (2, [-1.0, 0.0]), (2, [-1.0, 0.0]), (5, [0.0, 1.0])]
+    usable = [(1, [1.0, 0.0]), (4, [1e300, 0.0]), (3, [1e-300, 0.0]), *[(2, [-1.0, 0.0])] * 2, (5, [0.0, 1.0])]
     rows = [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 10)]
     table = spark.createDataFrame(rows, VECTORS).selectExpr("*", "'clash' AS shard", "'clash' AS code")
     index, queries = build_index(table), table.where("vec_id NOT IN (3, 4, 5)")

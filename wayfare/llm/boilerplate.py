@@ -78,7 +78,7 @@ def remove_boilerplate(
     removals = found.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("line_nos")).alias("removal")
 
     text, line_nos = F.col("doc.text"), F.col("removal.line_nos")
-    same_row = F.col("doc.doc_id").eqNullSafe(F.col("removal.doc_id")) & (F.xxhash64(text) == F.col("removal.text_hash"))
+    same_row = F.expr("doc.doc_id <=> removal.doc_id AND xxhash64(doc.text) = removal.text_hash")
     # The removals are far smaller than the texts, which then need no sort.
     joined = docs.alias("doc").join(removals.hint("shuffle_hash"), same_row, "left")
     results = {

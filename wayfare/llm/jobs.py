@@ -33,7 +33,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with pseudonyms for its personal data, their number and their places."""
     changed = pseudonymize(load_corpus_table(spark, data_dir), pseudonym_key(spark))
-    return changed.selectExpr("doc_id", "text", "bigint(size(pii_spans)) AS n_values", "to_json(pii_spans) AS pii_spans")
+    return changed.selectExpr(
+        "doc_id", "text", "bigint(size(pii_spans)) AS n_values", "to_json(pii_spans) AS pii_spans"
+    )
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,7 @@ def stored_token_checksums(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def pack_for_training(docs: DataFrame) -> DataFrame:
-    """The pieces of documents packed into sequences of 1,024 byte-level tokens, each with its ids and their checksum."""
+    """The pieces of documents packed into sequences of 1,024 byte-level tokens, with their ids and checksums."""
     sequences = pack_documents(docs, vocabulary_path("byte_bpe_50k.json"), end_id=0, capacity=1024)
     return pieces_of(sequences).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"

@@ -124,8 +124,8 @@ def _search_shard(block: pa.Table, shard: pa.Table, coder: BinaryCoder, neighbou
         best_ids, best_scores = nearest.get(query_id, (ids[:0], np.empty(0)))
         for radius, rows in enumerate(tables.shells(code)):
             if len(rows := rows[ids[rows] != query_id]):
-                scores = (units[rows] * query).sum(axis=1)
-                best_ids, best_scores = _best(np.append(best_ids, ids[rows]), np.append(best_scores, scores), neighbours)
+                scores = np.append(best_scores, (units[rows] * query).sum(axis=1))
+                best_ids, best_scores = _best(np.append(best_ids, ids[rows]), scores, neighbours)
             may_stop = confidence < 1 and len(best_ids) == neighbours
             if may_stop and radius >= _radius_for(best_scores[-1], lengths, confidence):
                 break

@@ -56,7 +56,8 @@ def shingle_hashes(texts: pa.Array, words: int) -> list[np.ndarray]:
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
     distinct = split.flatten().cast(pa.large_binary()).dictionary_encode()
     # White space at either end of a text leaves an empty word, which gets the hash 0 and is taken out.
-    hashes = np.array([word and xxh3_64_intdigest(word) or 0 for word in distinct.dictionary.to_numpy(False)], np.uint64)
+    vocabulary = distinct.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.array([xxh3_64_intdigest(word) if word else 0 for word in vocabulary], np.uint64)
     hashes = hashes.take(distinct.indices.to_numpy())
     bounds = offsets_of(hashes != 0)[split.offsets.to_numpy()]
     # Zeros after each text keep its shingles from reaching into the next, and complete those of a short text.

@@ -52,10 +52,10 @@ def write_token_store(
             yield _shard_row(TaskContext.get().partitionId(), start, run)
             start += len(run.ids)
 
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = docs.select(F.col("doc_id").cast("bigint"), "text").orderBy(*order)
+    ordered = docs.select(F.col("doc_id").cast("bigint"), "text").orderBy("doc_id", F.xxhash64("text"))
     ordered.mapInArrow(make_shards, _SHARDS).write.options(**_FEW_SHARDS_PER_ROW_GROUP).parquet(f"{path}/shards")
     parts = read_table(spark, f"{path}/shards", _SHARDS).groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
+    # There is one part per shuffle partition, so this window stays small whatever the corpus.
     parts.selectExpr("part", "sum(tokens) OVER (ORDER BY part) - tokens AS part_start").write.parquet(f"{path}/parts")
 
 
