@@ -54,7 +54,8 @@ def test_communities_recover_cliques_joined_by_weak_ties(spark):
 
 
 def test_communities_that_leak_most_of_their_weight_are_merged_and_others_stay(spark):
-    edges = frame(spark, WEIGHTED, [(1, 1, 50), (2, 2, 2), (3, 3, 2), (2, 3, 5), (1, 2, 6), (4, 4, 3), (4, 1, 1), (5, 4, 1)])
+    inside = [(1, 1, 50), (2, 2, 2), (3, 3, 2), (4, 4, 3)]
+    edges = frame(spark, WEIGHTED, [*inside, (2, 3, 5), (1, 2, 6), (4, 1, 1), (5, 4, 1)])
     alone = frame(spark, "node bigint, community bigint", [(node, node) for node in range(1, 6)])
     assert groups_of(rows_of(self_contained(edges, alone), "node", "region")) == [[1], [2, 3], [4, 5]]
 

@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import frame, rows_of, run_sql, selected, side_by_side
 from wayfare.cli import jobs
-from wayfare.models import BACKTEST_CUTOFF
+from wayfare.models import BACKTEST_CUTOFF, NotConvergedError, hop_times, segmentation
 from wayfare.models.demand import backtest_cell_pickups, backtest_station_entries
 from wayfare.operators.metro.riders import TRAVEL_SHARES
 
@@ -136,6 +136,13 @@ def test_riders_lie_nearest_their_own_segment(result):
     assert own.sum() <= 0.45 * ((shares - shares.mean()) ** 2).to_numpy().sum()
 
 
+@pytest.mark.parametrize("module, job", [(hop_times, "fit_metro_hop_times"), (segmentation, "rider_segments")])
+def test_a_fit_that_runs_out_of_iterations_is_an_error(spark, town, monkeypatch, module, job):
+    monkeypatch.setattr(module, "_MAX_ITERATIONS", 0)
+    with pytest.raises(NotConvergedError):
+        jobs()[job](spark, town)
+
+
 def assert_estimates(result, exact, keys, share):
     both = result.merge(exact.to_pandas(), on=keys, suffixes=("", "_exact"))
     assert len(both) == len(result) == len(exact)

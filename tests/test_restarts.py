@@ -19,8 +19,8 @@ from wayfare.sources.tables import SCHEMAS
 from wayfare.sources.upsert_table import UpsertTable
 from wayfare.storage import list_names, shared_folder
 from wayfare.streaming.follow import follow
-from wayfare.streaming.metro import stream_gate_counts, stream_tap_file_ingest
-from wayfare.streaming.taxi import stream_taxi_latest
+from wayfare.streaming.metro import stream_gate_counts, stream_station_load, stream_tap_file_ingest
+from wayfare.streaming.taxi import stream_cell_stats, stream_taxi_latest, stream_taxi_sessions
 
 NET_TRIP_CHANGE = """
 WITH offered AS (
@@ -180,6 +180,23 @@ def test_counts_are_neither_lost_nor_doubled_when_a_later_batch_is_repeated(
     assert_same_rows(job(spark, town, str(tmp_path)), run_sql(f"FROM {job.__name__}", town))
 
 
+@pytest.mark.parametrize(
+    "job, table, statement",
+    [
+        (stream_station_load, "station_load", "station_load"),
+        (stream_cell_stats, "cell_stats", "taxi_cell_stats"),
+        (stream_taxi_sessions, "taxi_sessions", "stream_taxi_sessions"),
+    ],
+)
+def test_a_stream_that_dies_after_updating_its_history_but_not_its_table_resumes_exactly(
+    spark, town, tmp_path, monkeypatch, job, table, statement
+):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="staged failure"):
+        fail_commits_to(patch, table, from_version=1)
+        job(spark, town, str(tmp_path))
+    assert_same_rows(job(spark, town, str(tmp_path)), run_sql(f"FROM {statement}", town))
+
+
 def test_streamed_card_lines_are_stored_once_each(spark, town):
     distinct = "SELECT min(seq) AS first_seq, * EXCLUDE (seq, status) FROM late WHERE status = 'ok' GROUP BY ALL"
     assert_same_rows(stream_tap_file_ingest(spark, town), run_sql(distinct, town, late=parsed_taps(town)))

@@ -103,7 +103,8 @@ def test_a_journey_goes_on_for_half_an_hour_after_the_latest_end(spark, tmp_path
 
 def test_revenue_counts_every_paired_trip_with_or_without_a_path(spark, tmp_path):
     paid = [("A", "C", 4), ("A", "C", 4), ("A", "C", 3), ("A", "C", 9), ("C", "A", 2), ("C", "A", 5), ("A", "A", 1)]
-    taps = [tap for card, (a, b, fare) in enumerate([*paid, ("?", "A", 7)]) for tap in trip(str(card), "08:00", a, "09:00", b, fare)]
+    paid += [("?", "A", 7)]
+    taps = [tap for card, (a, b, fare) in enumerate(paid) for tap in trip(str(card), "08:00", a, "09:00", b, fare)]
     assert rows_of(run(spark, tmp_path, "metro_fare_audit", card_taps=taps)) == [
         ("1?", "1A", 7, 1, 7, 0, 0),
         ("1A", "1A", 1, 1, 1, 0, 0),
@@ -114,7 +115,8 @@ def test_revenue_counts_every_paired_trip_with_or_without_a_path(spark, tmp_path
 
 def test_train_loads_share_a_half_hours_riders_among_its_trains(spark, tmp_path):
     """Riders wait 3 minutes, so the last one leaves A at 08:29 and B at 08:31, when the timetable has ended."""
-    taps = trip("a", "08:00", "A", "09:00", "C") + trip("b", "08:10", "A", "09:00", "B") + trip("c", "08:26", "A", "09:09", "C")
+    taps = trip("a", "08:00", "A", "09:00", "C") + trip("b", "08:10", "A", "09:00", "B")
+    taps += trip("c", "08:26", "A", "09:09", "C")
     assert rows_of(run(spark, tmp_path, "metro_train_loads", LINE, card_taps=taps)) == [
         ("0111", "0112", at("08:00"), 3, 6, 0.6),
         ("0112", "0113", at("08:00"), 1, 6, 0.2),
@@ -125,7 +127,7 @@ def test_train_loads_share_a_half_hours_riders_among_its_trains(spark, tmp_path)
 def test_each_part_of_a_weekday_ends_on_its_hour(spark):
     starts = ["00:00", "09:59:59", "10:00", "15:59:59", "16:00", "19:59:59", "20:00", "2015-04-03 23:59:59"]
     starts += ["2015-04-04 00:00", "2015-04-05 23:59:59"]
-    trips = frame(spark, "card_id string, in_ts timestamp_ntz", [(str(card), at(one)) for card, one in enumerate(starts)])
+    trips = frame(spark, "card_id bigint, in_ts timestamp_ntz", list(enumerate(map(at, starts))))
     parts = [shares.index(1) for _, *shares in rows_of(travel_time_shares(trips), "card_id", *TRAVEL_SHARES)]
     assert parts == [0, 0, 1, 1, 2, 2, 3, 3, 4, 4]
 

@@ -20,7 +20,7 @@ DELIVERY_ORDER = ("ts", "delivery", "seq")
 
 
 def unseen_rows(late: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The first of each set of late rows that agree in all of the known rows' columns but `seq`, unless one is known."""
+    """The late rows that repeat neither a known row nor an earlier late one in all columns but `seq`."""
     values = [name for name in known.columns if name != "seq"]
     rivals = having_keys(known, late.select(*key, "ts").distinct())
     return (

@@ -123,8 +123,9 @@ def peak_fleet(runs: DataFrame) -> DataFrame:
     return (
         derive(runs, start=start, end=f"{start} + run_seconds")
         .transform(derive, day=f"explode(sequence(floor(start / {_DAY_SECONDS}), floor(end / {_DAY_SECONDS})))")
-        .transform(derive, start=f"greatest(start, day * {_DAY_SECONDS})", end=f"least(end, (day + 1) * {_DAY_SECONDS})")
-        .selectExpr(*line_day, "vehicle_id", "stack(2, start, 1, end - start, end + 1, -1, 0L) AS (second, runs, seconds)")
+        .transform(derive, start=f"greatest(start, day * {_DAY_SECONDS})")
+        .transform(derive, end=f"least(end, (day + 1) * {_DAY_SECONDS})")
+        .selectExpr("*", "stack(2, start, 1, end - start, end + 1, -1, 0L) AS (second, runs, seconds)")
         .groupBy(*line_day, "vehicle_id", "second")
         .agg(*named(runs="sum(runs)", seconds="sum(seconds)"))
         .transform(derive, open_runs="sum(runs) OVER (PARTITION BY line_id, day, vehicle_id ORDER BY second)")

@@ -93,7 +93,8 @@ def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     members = derive(ties.selectExpr("src AS node").distinct(), community="node")
     total = ties.selectExpr("nvl(sum(weight), 1)").first()[0]
     while (merges := _settled(ties, total, resolution)) is not None:
-        members, ties = memberships.store(renamed(members, "community", merges)), levels.store(_contracted(ties, merges))
+        members = memberships.store(renamed(members, "community", merges))
+        ties = levels.store(_contracted(ties, merges))
     return members
 
 
@@ -115,7 +116,8 @@ def self_contained(edges: DataFrame, communities: DataFrame) -> DataFrame:
             .agg(*named(partner="max_by(dst, struct(weight / volume, dst))"))
         )
         answered = wishes.join(wishes.toDF("partner", "answer"), "partner", "left")
-        merges = materialize(answered.where("answer IS NULL OR (answer = src AND src > partner)").select("src", "partner"))
+        granted = answered.where("answer IS NULL OR (answer = src AND src > partner)")
+        merges = materialize(granted.select("src", "partner"))
         if merges.isEmpty():
             return members
         members, ties = renamed(members, "region", merges), rounds.store(_contracted(ties, merges))

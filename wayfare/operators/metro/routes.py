@@ -96,9 +96,8 @@ def _split(judged: DataFrame, of_rejects: Sequence[str], store: Sequence[str]) -
         return Checked(judged.where("reason IS NULL").drop("reason"), rejects)
     reject = f"IF(reason IS NULL, NULL, struct({', '.join(of_rejects)}, reason)) AS reject"
     stored = materialize(judged.selectExpr(*store, reject))
-    return Checked(
-        stored.where("reject.reason IS NULL").drop("reject"), stored.where("reject.reason IS NOT NULL").select("reject.*")
-    )
+    rejects = stored.where("reject.reason IS NOT NULL").select("reject.*")
+    return Checked(stored.where("reject.reason IS NULL").drop("reject"), rejects)
 
 
 def route_trips(trips: DataFrame, route_map: RouteMap, *, store: Sequence[str] = ()) -> Checked:

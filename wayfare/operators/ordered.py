@@ -149,8 +149,8 @@ class Ordered:
         """Add one column per window function, each evaluated over the key's whole order."""
         partition = [*self.keys, _SLICE, _HOT] if self.hot_slices else self.keys
         window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(self.order)}"
-        dealt = replace(self, frame=self.frame.repartitionByRange(*partition), by_range=False) if self.by_range else self
-        local = dealt.derive(
+        dealt = self.frame.repartitionByRange(*partition) if self.by_range else self.frame
+        local = replace(self, frame=dealt, by_range=False).derive(
             **{name: f"{scan.function.format(scan.value)} OVER ({window} {scan.frame})" for name, scan in scans.items()}
         )
         if not self.hot_slices:
@@ -227,7 +227,8 @@ def in_order(
     apart = with_cuts.where(f"_cuts IS NOT NULL OR ({leave_out or 'false'})")
     apart = materialize(_assign_slices(apart, order, most_cuts).drop("_cuts"))
     hot = taking_part(apart).selectExpr("*", f"true AS {_HOT}")
-    others = taking_part(with_cuts).where("_cuts IS NULL").selectExpr(*frame.columns, f"0 AS {_SLICE}", f"false AS {_HOT}")
+    uncut = [*frame.columns, f"0 AS {_SLICE}", f"false AS {_HOT}"]
+    others = taking_part(with_cuts).where("_cuts IS NULL").selectExpr(*uncut)
     return Ordered(others.unionByName(hot), keys, order, slices, left_out(apart))
 
 

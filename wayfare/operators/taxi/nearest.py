@@ -94,7 +94,8 @@ def _nearest_within(searches: DataFrame, vacant: DataFrame, radius_km: float, ma
         return _closest(visits, binned, _BIN, radius_km, max_age)
 
     visits = look_up(visits, dense, _BIN, "left", stored=True)
-    crowded = materialize(visits.where(f"IF(taxi_id = busiest, others, pings) > {crowd}").select(*searches.columns).distinct())
+    meets_crowd = f"IF(taxi_id = busiest, others, pings) > {crowd}"
+    crowded = materialize(visits.where(meets_crowd).select(*searches.columns).distinct())
     nearer = None
     if radius_km > _SMALLEST_RADIUS_KM and not crowded.isEmpty():
         nearby = having_keys(binned, _searched_bins(crowded, radius_km, max_age).select(*_BIN).distinct())

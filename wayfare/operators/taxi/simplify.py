@@ -167,7 +167,9 @@ def simplify_tracks(usable_pings: DataFrame, tolerance_metres: float = 50) -> Da
             onward_lat=following("lat"),
         )
         .derive(is_anchor=f"must_stay OR point_no % {CHUNK_PINGS} = 0")
-        .rows.select(*_COLUMNS, "stretch_id", "point_no", "onward_lon", "onward_lat", "must_stay", "ends_shift", "is_anchor")
+        .rows.select(
+            *_COLUMNS, "stretch_id", "point_no", "onward_lon", "onward_lat", "must_stay", "ends_shift", "is_anchor"
+        )
     )
     tolerance = tolerance_metres - _ROUNDING_METRES
     in_time = pings.sortWithinPartitions("taxi_id", "ts", "seq")

@@ -1,6 +1,6 @@
 WITH dated AS (
     SELECT *, start_ts + to_seconds(run_seconds) AS end_ts,
-           unnest(generate_series(start_ts::DATE, (start_ts + to_seconds(run_seconds))::DATE, INTERVAL 1 DAY)) AS midnight
+           unnest(generate_series(start_ts::DATE, end_ts::DATE, INTERVAL 1 DAY)) AS midnight
     FROM bus_runs
 ), spells AS (
     SELECT line_id, vehicle_id, midnight::DATE AS service_date,

@@ -181,7 +181,7 @@ def station_load(
 ) -> DataFrame:
     """Count riders passing and waiting per station and five minutes.
 
-    They come from saved timelines, else from saved trips, else from the loaded taps; what is saved may be table or text.
+    They come from saved timelines or saved trips, each a table or text, or else from the loaded taps.
     """
     out_dir = output_folder(spark, out_dir)
     if timelines_dir:

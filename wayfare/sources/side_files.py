@@ -237,7 +237,7 @@ class SideFiles:
         return parse_route_stops(self._lines("bus_routes"))
 
     def faults(self, tables: Sequence[str] = tuple(RAW_FILES)) -> DataFrame:
-        """What the parsers of these files skip: `side_file`, `row_no`, `field_no` (0 for a line), `fault`, `raw_text`."""
+        """What is skipped in these files: `side_file`, `row_no`, `field_no` (0 for a line), `fault`, `raw_text`."""
         finders = {
             "metro_stations": lambda: _line_faults(self.stations().rejects),
             "metro_paths": lambda: _line_faults(self.paths().rejects),

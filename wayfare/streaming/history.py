@@ -19,6 +19,9 @@ from wayfare.session import run_together
 from wayfare.sources.upsert_table import AppendLog, UpsertTable, distinct_days
 from wayfare.storage import materialize, schema_text
 
+# The days on which a key has any row, and those on which it has a leading one.
+_CALENDAR = ("days", "leading_days")
+
 
 @dataclass(frozen=True)
 class FeedHistory:
@@ -55,12 +58,13 @@ class FeedHistory:
         key_day = [*self.key, "day"]
         summaries = UpsertTable(self.spark, f"{self.path}/days", schema_text(touched), key_day, dated_by="day")
         key_schema = schema_text(touched.select(*self.key))
-        calendars = Calendars(self.spark, f"{self.path}/calendars", key_schema, ["days", "leading_days"])
+        calendars = Calendars(self.spark, f"{self.path}/calendars", key_schema, _CALENDAR)
         new = named(new_days="collect_list(day)", new_leading_days="collect_list(day) FILTER (WHERE last IS NOT NULL)")
         keys = calendars.joined_to(touched.groupBy(*self.key).agg(*new), version)
         near = keys.selectExpr(*self.key, f"explode({days_around('new_days', 'days', 'leading_days')}) AS day")
         known = summaries.read(version, distinct_days(near), matching=near).withColumnRenamed("last", "old_last")
-        before = f"OVER (PARTITION BY {', '.join(self.key)} ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        key = ", ".join(self.key)
+        before = f"OVER (PARTITION BY {key} ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         days = materialize(
             derive(touched, is_touched="true")
             .join(known, key_day, "full")
@@ -68,7 +72,7 @@ class FeedHistory:
             .transform(derive, head=f"max(last) {before}", old_head=f"max(old_last) {before}")
             .where(f"is_touched OR head.version = {version}")
         )
-        grown = derive(keys, days="array_union(days, new_days)", leading_days="array_union(leading_days, new_leading_days)")
+        grown = derive(keys, **{name: f"array_union({name}, new_{name})" for name in _CALENDAR})
         run_together(
             self.spark,
             lambda: summaries.commit(version, days.where("is_touched")),
