@@ -22,14 +22,14 @@ VALUES = {
     "card": ["4111111111111111", "5500 0000 0000 0004", "3400-000000-00009"],
     "iban": ["GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00"],
     "ssn": ["078-05-1120"],
-    "phone": ["+1 (202) 555-0143", "202-555-0143", "+12025550143", "(202) 555 0143"],
+    "phone": ["+1 (202) 555-0143", "202-555-0143", "+12025550143", "(202) 555 0143", "+1 (102) 555-0143"],
     "foreign_phone": ["+44 20 7946 0958"],
     "ipv4": ["192.0.2.14", "0.0.0.0"],
     "date": ["2020-02-29", "29.02.2020", "2/9/1999", "25/12/1980", "1999/12/31"],
     "email": ["Jo.Doe+7@mail.example.com"],
 }
 LOOK_ALIKES = [
-    *("4111111111111112", "a4111111111111111", "GB83WEST12345698765432", "666-05-1120", "(102) 555-0143"),
+    *("4111111111111112", "a4111111111111111", "GB83WEST12345698765432", "666-05-1120", "102-555-0143"),
     *("256.0.2.14", "1.2.3.4.5", "01.2.3.4", "2021-02-29", "1850-01-01", "12345", "@home", "٢٠٢٠"),
 ]
 

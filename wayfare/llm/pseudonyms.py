@@ -109,9 +109,14 @@ def _ssn(value: str, permutation: Permutation) -> str | None:
 
 
 def _phone(value: str, permutation: Permutation) -> str | None:
-    """A North American number, whose area and exchange codes do not start with 0 or 1."""
-    number, domains = _digits_of(value)[-10:], [digits[2:], digits, digits] * 2 + [digits] * 4
-    if not all(digit in domain for digit, domain in zip(number, domains, strict=True)):
+    """A North American number. Its area and exchange codes do not start with 0 or 1.
+
+    One that breaks this rule still counts if a plus sign or brackets mark it, and then goes on breaking it.
+    """
+    number, domains = _digits_of(value)[-10:], [digits] * 10
+    for place in (0, 3):
+        domains[place] = digits[:2] if number[place] in digits[:2] else digits[2:]
+    if digits[:2] in domains and "+" not in value and "(" not in value:
         return None
     return _with_digits(value, permutation.fields("phone", number, domains))
 
