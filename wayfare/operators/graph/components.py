@@ -6,7 +6,7 @@ so even a long chain shrinks by a constant factor per pass; no task ever holds a
 """
 
 from collections.abc import Iterator
-from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,9 @@ from wayfare.storage import Iterate, materialize
 
 ship_with_tasks(__name__)
 
+# The tasks dwindle with the edges, because batches that are nearly empty contract almost nothing.
+_EDGES_PER_TASK = 200_000
+
 
 def _smallest_reachable(ends: np.ndarray, nodes: int) -> np.ndarray:
     """For nodes numbered from 0 and a 2-row array of edges, the smallest node connected to each."""
@@ -58,19 +61,20 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Ids are 64-bit numbers. Fewer passes are needed if nearby nodes have nearby ids.
     """
     renamings, remaining = [], Iterate()
-    for seed in count():
-        edges = remaining.store(edges.where("src != dst").distinct())
-        if edges.isEmpty():
-            break
+    edges = remaining.store(edges.where("src != dst").distinct())
+    while size := edges.count():
+        seed, tasks = len(renamings), ceil(size / _EDGES_PER_TASK)
         names = materialize(
             edges.orderBy("src", "dst")
+            .coalesce(tasks)
             .selectExpr("src", "dst", *aliased(src_draw=f"xxhash64({seed}, src)", dst_draw=f"xxhash64({seed}, dst)"))
             .mapInArrow(_solve_batches, "node bigint, component bigint")
             .groupBy("node")
             .agg(*named(component=f"min_by(component, xxhash64({seed}, component))"))
         )
         renamings.append(names)
-        edges = renamed(renamed(edges, "src", names), "dst", names)
+        contracted = renamed(renamed(edges, "src", names), "dst", names)
+        edges = remaining.store(contracted.where("src != dst").distinct().coalesce(tasks))
     labelled = nodes.withColumn("component", F.col("node"))
     for names in renamings:
         labelled = renamed(labelled, "component", names)
