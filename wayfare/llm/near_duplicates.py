@@ -28,8 +28,10 @@ from wayfare.session import shuffle_partitions
 from wayfare.storage import materialize
 
 # A tile holds about so many documents, or fewer if they have more than so many shingles each.
-TILE_DOCUMENTS = 128
+TILE_DOCUMENTS = 48
 _SHINGLES_PER_TILE_DOCUMENT = 1000
+# Strays meet the others in blocks of so many tiles, so that each text is copied less often.
+_TILES_PER_BLOCK = 3
 
 _SKETCHES = "doc_id bigint, n_shingles bigint, set_digest binary, sketch array<bigint>, least_overlap int"
 
@@ -112,16 +114,17 @@ def _links(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataF
     compared = materialize(_compare_tiles(dealt, ["leader", "tile"], similarity))
 
     # In a neighbourhood of several tiles, the strays that missed its leader have yet to meet the other tiles.
-    spread = compared.where("tiles > 1").selectExpr("leader", "tiles", "doc_id", "new_group AS group").distinct()
-    stray_counts = spread.groupBy("leader").agg(*named(bands="ceil(max(tiles) * count_if(group != leader) / count(*))"))
-    banded = materialize(stray_counts.where("bands > 0"))
-    if not banded.isEmpty():
-        own_band = "pmod(xxhash64(doc_id), bands)"
-        answering = f"transform(sequence(0, bands - 1), band -> struct(band, {own_tile} AS tile, false AS asks))"
-        asking = f"transform({all_tiles}, tile -> struct({own_band} AS band, tile, true AS asks))"
-        meetings = f"inline(IF(group = leader, {answering}, concat({answering}, {asking}))) AS (band, tile, asks)"
-        crossed = spread.join(banded, "leader").join(texts, "doc_id").selectExpr("*", meetings)
-        compared = compared.unionByName(_compare_tiles(crossed, ["leader", "band", "tile"], similarity))
+    spread = compared.where("tiles > 1").selectExpr("leader", "tiles", "doc_id", "new_group AS group")
+    blocks = f"ceil(max(tiles) / {_TILES_PER_BLOCK})"
+    grid = named(blocks=blocks, bands=f"ceil({blocks} * count_if(group != leader) / count(*))")
+    grids = materialize(spread.groupBy("leader").agg(*grid).where("bands > 0"))
+    if not grids.isEmpty():
+        own_band, own_block = "pmod(xxhash64(doc_id), bands)", "pmod(xxhash64(doc_id), blocks)"
+        answering = f"transform(sequence(0, bands - 1), band -> struct(band, {own_block} AS block, false AS asks))"
+        asking = f"transform(sequence(0, blocks - 1), block -> struct({own_band} AS band, block, true AS asks))"
+        meetings = f"inline(IF(group = leader, {answering}, concat({answering}, {asking}))) AS (band, block, asks)"
+        crossed = spread.where("doc_id != leader").join(grids, "leader").join(texts, "doc_id").selectExpr("*", meetings)
+        compared = compared.unionByName(_compare_tiles(crossed, ["leader", "band", "block"], similarity))
     return compared.where("group != new_group").selectExpr("group AS src", "new_group AS dst")
 
 
@@ -151,8 +154,8 @@ def find_near_duplicates(
     copies = digests.join(materialize(copied.where("original < last")), "set_digest").where("doc_id != original")
     copies = materialize(copies.select("doc_id", "original"))
 
-    distinct_sets = look_up(sketches.where(comparable), copies, ["doc_id"], "left", stored=True).where("original IS NULL")
-    members = materialize(_neighbourhoods(materialize(_inverted_lists(distinct_sets)), tile_documents))
+    originals = look_up(sketches, copies, ["doc_id"], "left", stored=True).where(f"{comparable} AND original IS NULL")
+    members = materialize(_neighbourhoods(materialize(_inverted_lists(originals)), tile_documents))
     links = materialize(_links(docs, members, similarity).union(copies))
     components = _smallest_connected(links).withColumnRenamed("node", "doc_id")
     return (
