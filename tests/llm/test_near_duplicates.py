@@ -13,7 +13,7 @@ from tests.llm.support import ODD_TEXTS, awkward_texts, documents, prose, repeat
 from tests.support import rows_of, side_by_side
 from wayfare.llm.jobs import near_duplicate_groups
 from wayfare.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from wayfare.llm.sketches import Similarity, Tile, shingle_hashes
+from wayfare.llm.sketches import Shingler, Similarity, Tile
 
 
 def shingle_set(text):
@@ -76,11 +76,18 @@ def outcomes(spark, corpus):
 
 @repeatable
 @given(st.lists(st.none() | awkward_texts | st.text("aA b", max_size=30), min_size=1, max_size=5))
-def test_hashed_sets_have_the_sizes_and_overlaps_of_the_true_sets(texts):
-    hashed, true = shingle_hashes(pa.array(["skipped", *texts])[1:], 5), list(map(shingle_set, texts))
-    assert list(map(len, hashed)) == list(map(len, true))
-    overlaps = [len(np.intersect1d(*pair)) for pair in combinations(hashed, 2)]
-    assert overlaps == [len(a & b) for a, b in combinations(true, 2)]
+def test_hashed_and_exact_sets_have_the_sizes_and_overlaps_of_the_true_sets(texts):
+    shingler, true = Shingler(pa.array(["skipped", *texts])[1:], 5), list(map(shingle_set, texts))
+    for sets in (shingler.hashed(), shingler.exact()):
+        assert list(map(len, sets)) == list(map(len, true))
+        overlaps = [len(np.intersect1d(*pair)) for pair in combinations(sets, 2)]
+        assert overlaps == [len(a & b) for a, b in combinations(true, 2)]
+
+
+def test_exact_numbers_do_not_overflow_with_a_large_vocabulary():
+    words = list(map(str, range(2**16 - 1)))
+    first, second = Shingler(pa.array([" ".join(words), " ".join(["9", *words[1:500]])]), 5).exact()
+    assert (len(first), len(second), len(np.intersect1d(first, second))) == (2**16 - 5, 496, 495)
 
 
 @pytest.mark.parametrize("union", [4, 100, 128, 132, 172, 256, 1000])

@@ -5,6 +5,7 @@ of two sketches together are a random sample of the union of the two sets, and t
 that both sketches hold estimates the Jaccard similarity (Broder, 1997).
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 from math import log
@@ -51,27 +52,53 @@ class Similarity:
         return np.minimum(np.maximum(likely, certain), whole_intersection).clip(1).astype(np.int32)
 
 
-def shingle_hashes(texts: pa.Array, words: int) -> list[np.ndarray]:
-    """The sorted, distinct 64-bit hashes of each text's shingles, as `shingles` defines them."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    distinct = split.flatten().cast(pa.large_binary()).dictionary_encode()
-    # White space at either end of a text leaves an empty word, which gets the hash 0 and is taken out.
-    vocabulary = distinct.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.array([xxh3_64_intdigest(word) if word else 0 for word in vocabulary], np.uint64)
-    hashes = hashes.take(distinct.indices.to_numpy())
-    bounds = offsets_of(hashes != 0)[split.offsets.to_numpy()]
-    # Zeros after each text keep its shingles from reaching into the next, and complete those of a short text.
-    padded = np.insert(hashes[hashes != 0], np.repeat(bounds[1:], words), 0)
-    mixed = np.zeros(len(padded) - words, np.uint64)
-    for place in range(words):
-        mixed += padded[place : place + len(mixed)]
-        mixed *= _MULTIPLIER
-        mixed ^= mixed >> 29
-    values = mixed.view(np.int64)
-    return [
-        _sorted_distinct(values[start + text * words :][: max(end - start - words + 1, end > start)])
-        for text, (start, end) in enumerate(pairwise(bounds.tolist()))
-    ]
+class Shingler:
+    """Some texts as runs of so many `words`, split at ASCII white space and with A-Z lowered.
+
+    A text with fewer words is one shingle, and one without words has none.
+    """
+
+    def __init__(self, texts: pa.Array, words: int):
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+        # White space at either end of a text leaves an empty word.
+        is_word = pc.binary_length(split.values).to_numpy() > 0
+        distinct = split.values.cast(pa.large_binary()).dictionary_encode()
+        self._words, self._vocabulary = words, distinct.dictionary
+        self._bounds = offsets_of(is_word)[split.offsets.to_numpy()]
+        # Words are numbered from 1. Zeros keep a text's shingles out of the next text, and complete a short one.
+        self._numbers = np.insert(distinct.indices.to_numpy()[is_word] + 1, np.repeat(self._bounds[1:], words), 0)
+
+    def hashed(self) -> list[np.ndarray]:
+        """The sorted, distinct 64-bit hashes of each text's shingles."""
+
+        def extend(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+            hashes += words
+            hashes *= _MULTIPLIER
+            return np.bitwise_xor(hashes, hashes >> 29, out=hashes)
+
+        word_hashes = np.array([0, *map(xxh3_64_intdigest, self._vocabulary.to_numpy(zero_copy_only=False))], np.uint64)
+        return self._sets(word_hashes.take(self._numbers), extend)
+
+    def exact(self) -> list[np.ndarray]:
+        """Each text's shingles as sorted numbers, which among these texts are equal only for equal shingles."""
+        base = len(self._vocabulary) + 1
+
+        def extend(numbers: np.ndarray, words: np.ndarray) -> np.ndarray:
+            if numbers.max(initial=0) >= 2**63 // base:
+                numbers = np.unique(numbers, return_inverse=True)[1].astype(np.uint64)
+            return numbers * base + words
+
+        return self._sets(self._numbers.astype(np.uint64), extend)
+
+    def _sets(self, words: np.ndarray, extend: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> list[np.ndarray]:
+        values = np.zeros(len(words) - self._words, np.uint64)
+        for place in range(self._words):
+            values = extend(values, words[place : place + len(values)])
+        values, length = values.view(np.int64), self._words
+        return [
+            _sorted_distinct(values[start + text * length :][: max(end - start - length + 1, end > start)])
+            for text, (start, end) in enumerate(pairwise(self._bounds.tolist()))
+        ]
 
 
 def _sorted_distinct(values: np.ndarray) -> np.ndarray:
@@ -79,15 +106,9 @@ def _sorted_distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
-def shingles(text: bytes, words: int) -> set[tuple[bytes, ...]]:
-    """Every run of so many words, split at ASCII white space and with A-Z lowered; a shorter text is one shingle."""
-    split = text.lower().split()
-    return set(zip(*(split[place:] for place in range(min(words, len(split)))), strict=False))
-
-
 def sketch_texts(texts: pa.Array, similarity: Similarity) -> dict[str, pa.Array]:
     """Per text: the size and a digest of its set of shingles, its sketch, and its `Similarity.least_overlap`."""
-    sets = shingle_hashes(texts, similarity.words)
+    sets = Shingler(texts, similarity.words).hashed()
     sizes = np.array([len(values) for values in sets])
     retained = np.concatenate([values[: similarity.sketch_size] for values in sets])
     return {
@@ -102,20 +123,18 @@ class Tile:
     """A bounded number of texts to be compared with each other."""
 
     def __init__(self, texts: pa.Array, similarity: Similarity):
-        self._texts, self._similarity = texts.cast(pa.large_binary()), similarity
-        sets = shingle_hashes(texts, similarity.words)
-        self._sizes = np.array([len(values) for values in sets])
+        shingler = Shingler(texts, similarity.words)
+        self._sets, self._percent = shingler.exact(), similarity.percent
+        self._sizes = np.array([len(values) for values in self._sets])
         self._least_overlaps = similarity.least_overlap(self._sizes)
-        self._sketches = np.full((len(sets), similarity.sketch_size), _NO_VALUE)
-        for sketch, values in zip(self._sketches, sets, strict=True):
+        self._sketches = np.full((len(texts), similarity.sketch_size), _NO_VALUE)
+        for sketch, values in zip(self._sketches, shingler.hashed(), strict=True):
             sketch[: len(values)] = values[: similarity.sketch_size]
-        self._shingle_numbers: dict[tuple[bytes, ...], int] = {}
-        self._bit_sets: dict[int, int] = {}
 
     def _plausible(self, one: int, others: np.ndarray) -> np.ndarray:
         """The others whose size, and whose union sketch with this text, allow a link."""
         sizes, size = self._sizes[others], self._sizes[one]
-        others = others[100 * np.minimum(sizes, size) >= self._similarity.percent * np.maximum(sizes, size)]
+        others = others[100 * np.minimum(sizes, size) >= self._percent * np.maximum(sizes, size)]
         own, theirs = self._sketches[one], self._sketches[others]
         own_below = np.searchsorted(own, theirs)
         shared = (own.take(own_below, mode="clip") == theirs) & (theirs != _NO_VALUE)
@@ -123,18 +142,12 @@ class Tile:
         overlaps = (shared & (rank_in_union < len(own))).sum(axis=1)
         return others[overlaps >= np.maximum(self._least_overlaps[others], self._least_overlaps[one])]
 
-    def _bit_set(self, text: int) -> int:
-        """The text's full set, with one bit for each distinct shingle met in this tile; no hash is involved."""
-        if text not in self._bit_sets:
-            numbers = self._shingle_numbers
-            own = shingles(self._texts[text].as_py(), self._similarity.words)
-            members = np.bincount([numbers.setdefault(shingle, len(numbers)) for shingle in own])
-            self._bit_sets[text] = int.from_bytes(np.packbits(members, bitorder="little").tobytes(), "little")
-        return self._bit_sets[text]
-
-    def _linked(self, one: int, other: int) -> bool:
-        own, theirs = self._bit_set(one), self._bit_set(other)
-        return 100 * (own & theirs).bit_count() >= self._similarity.percent * (own | theirs).bit_count()
+    def _verified(self, one: int, others: np.ndarray) -> np.ndarray:
+        """The others whose full sets are similar enough to this text's; no hash is involved."""
+        own, theirs = self._sets[one], np.concatenate([self._sets[other] for other in others])
+        shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
+        common = np.diff(offsets_of(shared)[offsets_of(self._sizes[others])])
+        return others[100 * common >= self._percent * (len(own) + self._sizes[others] - common)]
 
     def join_groups(self, groups: np.ndarray, askers: int) -> np.ndarray:
         """Each text's group after each of the first `askers` is linked with later texts; the smaller label wins.
@@ -144,8 +157,9 @@ class Tile:
         groups = groups.copy()
         for one in range(askers):
             others = one + np.flatnonzero(groups[one:] != groups[one])
-            for other in self._plausible(one, others).tolist() if len(others) else ():
-                if groups[other] != groups[one] and self._linked(one, other):
-                    smaller, larger = sorted((groups[one], groups[other]))
-                    groups[groups == larger] = smaller
+            for narrow in (self._plausible, self._verified):
+                others = narrow(one, others) if len(others) else others
+            if len(others):
+                joined = np.append(groups[others], groups[one])
+                groups[np.isin(groups, joined)] = joined.min()
         return groups
