@@ -150,7 +150,7 @@ def test_archived_products_read_back_as_they_were_stored(spark, town, tmp_path):
     stored = {product: pq.read_table(tmp_path / product) for product in ARCHIVED_PRODUCTS}
     assert lines == {product: len(table) for product, table in stored.items()}
 
-    trips = keyed_text.read_trip_text(spark, f"{tmp_path}/metro_trips_text").rows.drop("trip_no")
+    trips = keyed_text.read_trip_text(spark, f"{tmp_path}/metro_trips_text").rows.drop("trip_id")
     assert_same_rows(trips, stored["metro_trips"].select(trips.columns))
     segments = keyed_text.parse_segment_text(keyed_text.read_text(spark, f"{tmp_path}/taxi_segments_text")).rows
     assert_same_rows(segments, stored["taxi_segments"].select(segments.columns))

@@ -1,6 +1,7 @@
 """Models are scored on held-out days, and estimates are compared with exact counts."""
 
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import pairwise
 from math import ceil, floor
 
@@ -138,7 +139,9 @@ def test_riders_lie_nearest_their_own_segment(result):
 
 @pytest.mark.parametrize("module, job", [(hop_times, "fit_metro_hop_times"), (segmentation, "rider_segments")])
 def test_a_fit_that_runs_out_of_iterations_is_an_error(spark, town, monkeypatch, module, job):
-    monkeypatch.setattr(module, "_MAX_ITERATIONS", 0)
+    monkeypatch.setattr(module, "_MAX_ITERATIONS", 1)
+    # The solver that a large network gets.
+    monkeypatch.setattr(hop_times, "LinearRegression", partial(hop_times.LinearRegression, solver="l-bfgs"))
     with pytest.raises(NotConvergedError):
         jobs()[job](spark, town)
 

@@ -47,7 +47,7 @@ def fail_commits_to(monkeypatch, table_name, from_version=0, after_marker=False)
     """Let commits to one table write their data and then die, just before or just after their marker."""
     write_marker = upsert_table.write_marker
 
-    def dying(spark, folder, version, note):
+    def dying(spark, folder, version, note=None):
         dies = folder.endswith(f"/{table_name}/commits") and int(version) >= from_version
         if after_marker or not dies:
             write_marker(spark, folder, version, note)
