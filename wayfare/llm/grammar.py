@@ -12,7 +12,7 @@ from wayfare.llm.batches import ID_TYPE, offsets_of
 
 # A rule takes the room of four symbols, so a rarer pair is not worth one.
 _MIN_USES = 5
-_FIRST_PASS_PAIRS, _MOST_PASS_PAIRS = 2**10, 2**14
+_FIRST_PASS_PAIRS, _MOST_PASS_PAIRS = 2**12, 2**14
 # Passes end when one removes less than this share of the symbols.
 _MIN_GAIN = 0.02
 _SLOT_BITS = 18

@@ -18,8 +18,10 @@ from wayfare.llm.fragments import FragmentEncoder
 _SPACE, _NEWLINE = b" \n"
 # White space beyond ASCII starts with one of these bytes in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# After this byte come the accented letters of Latin-1, and the signs for times (0x97) and divided by (0xB7).
+_LATIN_1_LEAD, _LATIN_1_SIGNS = 0xC3, 0xB7
 # Every sequence of three of these must encode alike whole and in fragments.
-_PROBE_PARTS = ("Word", " ", "\n", ".", ",", "'s", "\xe9", "e\u0301", "42", "\xa0")
+_PROBE_PARTS = ("Word", " ", "\n", ".", "-", "'s", "\xe9", "e\u0301", "42", "\xa0")
 # The Latin, Greek and Cyrillic blocks.
 _COMMON_CODE_POINTS = range(0x530)
 
@@ -30,7 +32,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 def word_cuts(data: np.ndarray) -> np.ndarray:
-    """Where word-splitting tokenizers always split: at the white space before a word, and before its stop or comma."""
+    """Where tokenizers of words always split: at the white space after a word, and at punctuation after a letter."""
     starts_word = np.append(data > _SPACE, False)
     for lead in _WIDE_SPACE_LEADS:
         starts_word[:-1] &= data != lead
@@ -39,9 +41,10 @@ def word_cuts(data: np.ndarray) -> np.ndarray:
     # A two-byte character is no white space unless it starts with the first of those bytes.
     follows_word[1:] |= (data[:-2] > _WIDE_SPACE_LEADS[0]) & (data[:-2] < 0xE0)
     follows_letter = (before | 0x20) - np.uint8(ord("a")) < 26
+    follows_letter[1:] |= (data[:-2] == _LATIN_1_LEAD) & (before[1:] | 0x20 != _LATIN_1_SIGNS)
     cuts = follows_word & ((after == _SPACE) | (after == _NEWLINE))
     cuts[1:] |= cuts[:-1] & (before[1:] == _NEWLINE) & starts_word[2:-1]
-    return cuts | follows_letter & ((after == ord(".")) | (after == ord(",")))
+    return cuts | follows_letter & (after > _SPACE) & (after <= ord(".")) & (after != ord("'"))
 
 
 def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
@@ -70,12 +73,15 @@ def load_encoder(definition: str) -> FragmentEncoder:
     spelling, tokenize_word = _plain_spelling(tokenizer), tokenizer.model.tokenize
     is_plain = re.compile(f" ?[a{''.join(map(chr, spelling)).strip()}]+").fullmatch
 
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
     def encode_texts(texts: list[str]) -> list[list[int]]:
-        return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        return list(map(encode, texts))
 
     def encode_words(words: list[str]) -> list[list[int]]:
         return [
-            [token.id for token in tokenize_word(word.translate(spelling))] if is_plain(word) else encode_texts([word])[0]
+            [token.id for token in tokenize_word(word.translate(spelling))] if is_plain(word) else encode(word)
             for word in words
         ]
 
