@@ -62,6 +62,12 @@ def test_odd_rows_are_encoded_and_decoded_like_the_library(spark):
     assert decode_pieces(encode_pieces(documents(spark, []), MODEL), MODEL).collect() == []
 
 
+def test_a_round_trip_takes_one_python_worker_and_encodes_once(spark, capsys):
+    decode_pieces(encode_pieces(documents(spark, []), MODEL), MODEL).selectExpr("size(ids)", "ids", "decoded").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == plan.count("encode(") == 1
+
+
 def test_null_ids_are_left_out_when_decoding(spark):
     ids = spark.createDataFrame([(None,), ([],), ([None, *library().encode("the end")],)], "ids array<int>")
     assert [row.decoded for row in decode_pieces(ids, MODEL).collect()] == ["", "", "the end"]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from wayfare.llm.batches import per_worker, spans_of_size, text_spans
+from wayfare.llm.batches import SLICE_BYTES, per_worker, spans_of_size, text_spans
 from wayfare.llm.fragments import FragmentEncoder
 
 # SentencePiece's mark for a space. Pieces and texts are matched with the one-byte space put back.
@@ -141,11 +141,10 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", ids: str
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for span in text_spans(texts):
+            for span in text_spans(texts, SLICE_BYTES):
                 yield encoder().encode(texts[span])
 
-    # The mark keeps the optimizer from encoding once for every use of the column.
-    return docs.withColumn(ids, encode.asNondeterministic()(text))
+    return docs.withColumn(ids, encode(text))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -153,11 +152,14 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids: str = "ids", text: s
     model_bytes = Path(model_path).read_bytes()
     model = per_worker(encoded.sparkSession, lambda proto: SentencePieceProcessor(model_proto=proto), model_bytes)
 
-    @F.arrow_udf("string")
+    # The ids are handed back too. A column fresh from `encode_pieces` is then used only here, so
+    # Spark runs both functions in one Python worker.
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             for span in spans_of_size(lists.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE):
                 rows = [row.values.drop_null().to_numpy().tolist() if row.is_valid else [] for row in lists[span]]
-                yield pa.array([model().decode(row) if row else "" for row in rows], pa.string())
+                texts = pa.array([model().decode(row) if row else "" for row in rows], pa.string())
+                yield pa.StructArray.from_arrays([lists[span], texts], ["ids", "text"])
 
-    return encoded.withColumn(text, decode(ids))
+    return encoded.withColumn(ids, decode(ids)).withColumns({ids: F.col(ids)["ids"], text: F.col(ids)["text"]})
