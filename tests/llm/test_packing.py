@@ -71,6 +71,11 @@ def test_odd_rows_are_packed_whole(spark):
     assert max(sequence_lengths(pieces)) == 128
 
 
+def test_a_sequence_is_padded_with_the_end_id(spark):
+    (sequence,) = pack_documents(documents(spark, [(1, "a")]), VOCABULARY, end_id=50_256, capacity=4).collect()
+    assert (sequence.n_tokens, np.frombuffer(sequence.ids, "<u4").tolist()) == (2, [64, 50_256, 50_256, 50_256])
+
+
 def test_no_documents_give_no_sequences(spark):
     assert pieces_of(pack_documents(documents(spark, []), VOCABULARY, end_id=0)).collect() == []
 

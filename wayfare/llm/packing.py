@@ -95,13 +95,13 @@ def pack_documents(
     max_padding: float = 0.01,
     group_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """One row per sequence: `sequence_id`, `n_tokens`, unpadded `ids` and the `pieces` they come from.
+    """One row per sequence: `sequence_id`, `n_tokens`, `ids` and the `pieces` they come from.
 
-    `ids` holds little-endian unsigned 32-bit numbers. Every id of every row's `text`, and its
-    `end_id`, lies in exactly one piece. A null text counts as empty, and `doc_id` is only a label,
-    which may be null or repeat. Neighbouring documents with about `group_bytes` of text are packed
-    together, so which of them share a sequence depends on the input's layout. Sequence ids are
-    unique but not consecutive.
+    `ids` holds little-endian unsigned 32-bit numbers, padded to the capacity with `end_id`. Every id
+    of every row's `text`, and its own `end_id`, lies in exactly one piece. A null text counts as
+    empty, and `doc_id` is only a label, which may be null or repeat. Neighbouring documents with
+    about `group_bytes` of text are packed together, so which of them share a sequence depends on
+    the input's layout. Sequence ids are unique but not consecutive.
     """
     if capacity < 1 or not 0 <= max_padding < 1:
         raise ValueError("The capacity must be positive and the padding a share below 1")
@@ -114,7 +114,9 @@ def pack_documents(
             yield _sequence_rows(run, windows, next_id)
             next_id += len(windows)
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pack, _SEQUENCES)
+    sequences = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pack, _SEQUENCES)
+    padding = np.array(end_id, ID_TYPE).tobytes().hex()
+    return sequences.withColumn("ids", F.expr(f"rpad(ids, {capacity * ID_TYPE.itemsize}, X'{padding}')"))
 
 
 def _sequence_rows(run: TokenRun, windows: list[list[tuple[int, int, int]]], first_id: int) -> pa.RecordBatch:
