@@ -2,13 +2,22 @@
 
 from pyspark.sql import DataFrame
 
-from wayfare.functions.columns import named
+from wayfare.functions.columns import derive, named
 from wayfare.storage import Iterate, materialize
 
 # Steps that run as one job, between two looks at the error.
 _STEPS_PER_JOB = 8
 
 
+def _step(moves: DataFrame, scores: DataFrame, landing: float) -> DataFrame:
+    """Each node's next `score`, its `earlier` one unchanged, and the `jump_chance` of a walker there."""
+    measures = named(
+        arrived=f"{landing}D + sum(score * share)", start="sum(IF(jumping > 0, earlier, 0))", jump_chance="sum(jumping)"
+    )
+    arrivals = moves.join(scores.hint("shuffle_hash"), "node").groupBy("dst").agg(*measures)
+    return arrivals.toDF("node", "score", "earlier", "jump_chance")
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """The `score` of each `node` of weighted edges (`src`, `dst`, `weight`).
 
@@ -25,25 +34,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
     loops = nodes.selectExpr("node", "node AS dst", "0D AS share", f"IF(outflow > 0, 1 - {damping}D, 1) AS jumping")
     moves, count = materialize(moves.unionByName(loops)), max(nodes.count(), 1)
     scores, jumping = nodes.selectExpr("node", f"1D / {count} AS score"), 1 - damping
-    iterate, shrinking = Iterate(), damping**_STEPS_PER_JOB
+    iterate, shrinking, last_change = Iterate(), damping**_STEPS_PER_JOB, None
     while True:
         scores = scores.selectExpr("node", "score", "score AS earlier")
         for _ in range(_STEPS_PER_JOB):
-            scores = (
-                moves.join(scores.hint("shuffle_hash"), "node")
-                .groupBy(*named(node="dst"))
-                .agg(
-                    *named(
-                        arrived=f"{jumping / count}D + sum(score * share)",
-                        start="sum(IF(jumping > 0, earlier, 0))",
-                        jump_chance="sum(jumping)",
-                    )
-                )
-                .toDF("node", "score", "earlier", "jump_chance")
-            )
+            scores = _step(moves, scores, jumping / count)
         scores = iterate.store(scores)
-        total, jumping, change = scores.selectExpr(
-            "nvl(sum(score), 1)", "sum(score * jump_chance)", "nvl(sum(abs(score - earlier)), 0)"
-        ).first()
+        sums = ("score", "abs(score - earlier)", "score * jump_chance", "(score - earlier) * jump_chance")
+        total, change, jumping, jumping_change = scores.selectExpr(*(f"nvl(sum({one}), 0)" for one in sums)).first()
         if 2 * change * shrinking / (1 - shrinking) <= tolerance * total:
             return scores.selectExpr("node", f"score / {total}D AS score")
+        if last_change:
+            # Two jobs show the rate at which the changes shrink, so all later ones can be added at once (Aitken).
+            rate = min(change / last_change, shrinking)
+            scores = derive(scores, score=f"score + (score - earlier) * {rate / (1 - rate)}D")
+            jumping += jumping_change * rate / (1 - rate)
+        last_change = None if last_change else change
