@@ -11,13 +11,17 @@ from itertools import pairwise
 from math import ceil
 
 import numpy as np
+import pyarrow as pa
 
-from wayfare.llm.batches import offsets_of, ranges
+from wayfare.llm.batches import offsets_of
 
 CODE_BITS = 64
 
+_NOT_MET = CODE_BITS + 1
 _ROTATION_STEPS = 30
 _SUBSTRING_BITS = (4, 16)
+# Opening a bucket costs about as much as checking so many codes.
+_CODES_PER_BUCKET = 16
 
 
 @dataclass(frozen=True)
@@ -52,18 +56,18 @@ def learn_coder(units: np.ndarray, seed: int = 0) -> BinaryCoder:
 
 
 class MultiIndex:
-    """One table per substring of some codes. Substrings have about log2(n) bits, so buckets hold about one code."""
+    """One table per substring of some codes. Substrings are as long as leaves a few codes in each bucket."""
 
     def __init__(self, codes: np.ndarray):
         self._codes = codes
-        count = ceil(CODE_BITS / np.clip(len(codes).bit_length() - 1, *_SUBSTRING_BITS))
+        count = ceil(CODE_BITS / np.clip((len(codes) // _CODES_PER_BUCKET).bit_length(), *_SUBSTRING_BITS))
         self._tables = []
         for shift, end in pairwise(CODE_BITS * part // count for part in range(count + 1)):
             all_keys = np.arange(2 ** (end - shift))
             keys = (codes >> shift).astype(np.int64) & all_keys[-1]
             flips = [all_keys[np.bitwise_count(all_keys) == bits] for bits in range(end - shift + 1)]
-            buckets = offsets_of(np.bincount(keys, minlength=len(all_keys)))
-            self._tables.append((shift, flips, buckets, np.argsort(keys)))
+            sizes = np.bincount(keys, minlength=len(all_keys))
+            self._tables.append((shift, flips, pa.ListArray.from_arrays(offsets_of(sizes), np.argsort(keys))))
 
     def shells(self, code: np.uint64) -> Iterator[np.ndarray]:
         """The rows whose codes differ from this one in exactly 0, 1, 2, ... bits, probing only as far as is read.
@@ -71,15 +75,11 @@ class MultiIndex:
         Each step lets one more substring differ in one more bit. A code not met after step r
         exceeds every substring's allowance, and so differs in more than r bits.
         """
-        seen = np.zeros(len(self._codes), bool)
-        met, distances = np.empty(0, np.int64), np.empty(0, np.uint8)
+        distances = np.full(len(self._codes), _NOT_MET, np.uint8)
         for radius in range(CODE_BITS + 1):
             allowance, table = divmod(radius, len(self._tables))
-            shift, flips, buckets, members = self._tables[table]
+            shift, flips, buckets = self._tables[table]
             if allowance < len(flips):
-                keys = flips[allowance] ^ (int(code) >> shift) % (len(buckets) - 1)
-                rows = members[ranges(buckets[keys], buckets[keys + 1] - buckets[keys])]
-                rows = rows[~seen[rows]]
-                seen[rows] = True
-                met, distances = np.append(met, rows), np.append(distances, np.bitwise_count(self._codes[rows] ^ code))
-            yield met[distances == radius]
+                rows = buckets.take(flips[allowance] ^ (int(code) >> shift) % len(buckets)).values.to_numpy()
+                distances[rows] = np.bitwise_count(self._codes.take(rows) ^ code)
+            yield np.flatnonzero(distances == radius)

@@ -108,6 +108,8 @@ def _radius_for(cosine: float, lengths: float, confidence: float) -> float:
     A plane parts two vectors with the chance angle / pi. The angle is seen from the coder's centre,
     from where the product of their `lengths` is less than 1.
     """
+    if confidence >= 1:
+        return CODE_BITS
     chance = acos(min(max(1 - (1 - cosine) / lengths, -1), 1)) / pi
     return CODE_BITS * chance + NormalDist().inv_cdf(confidence) * sqrt(CODE_BITS * chance * (1 - chance))
 
@@ -118,16 +120,22 @@ def _search_shard(block: pa.Table, shard: pa.Table, coder: BinaryCoder, neighbou
     units, queries = (_unit_rows(side["embedding"], len(coder.centre)) for side in (shard, block))
     ids, tables = shard["vec_id"].to_numpy(), MultiIndex(shard["code"].to_numpy().view(np.uint64))
     short_length = np.quantile(np.linalg.norm(units - coder.centre, axis=1), 0.05)
+    # Single precision, with an allowance for its rounding, rules out most rows faster.
+    coarse, rounding = units.astype(np.float32), (units.shape[1] + 4) * float(np.finfo(np.float32).eps)
     nearest = {}
     for query_id, query, code in zip(block["vec_id"].to_pylist(), queries, coder.encode(queries), strict=True):
         lengths = max(short_length * np.linalg.norm(query - coder.centre), 1e-12)
         best_ids, best_scores = nearest.get(query_id, (ids[:0], np.empty(0)))
+        coarse_query, to_beat, enough = query.astype(np.float32), -np.inf, CODE_BITS
         for radius, rows in enumerate(tables.shells(code)):
-            if len(rows := rows[ids[rows] != query_id]):
+            if len(rows := rows[coarse.take(rows, axis=0) @ coarse_query >= to_beat]):
+                rows = rows[ids[rows] != query_id]
+                # Unlike the product above, this sum rounds alike for equal vectors, so they tie.
                 scores = np.append(best_scores, (units[rows] * query).sum(axis=1))
                 best_ids, best_scores = _best(np.append(best_ids, ids[rows]), scores, neighbours)
-            may_stop = confidence < 1 and len(best_ids) == neighbours
-            if may_stop and radius >= _radius_for(best_scores[-1], lengths, confidence):
+                if len(best_ids) == neighbours:
+                    to_beat, enough = best_scores[-1] - rounding, _radius_for(best_scores[-1], lengths, confidence)
+            if radius >= enough:
                 break
         nearest[query_id] = best_ids, best_scores
     found_ids, found_scores = map(np.concatenate, zip(*nearest.values(), strict=True))
