@@ -123,7 +123,7 @@ class TimedPaths:
 def time_paths(route_map: RouteMap, run_times: DataFrame, used_by: DataFrame | None = None) -> TimedPaths:
     """Time all paths, or only those that the stored boardings `used_by` take."""
     if used_by is not None:
-        route_map = replace(route_map, paths=paths_used_by(used_by, route_map.paths))
+        route_map = replace(route_map, paths=paths_used_by(used_by, route_map.paths)).stored()
     nodes = with_direction(path_nodes(route_map, run_times), route_map)
     return TimedPaths(with_elapsed_time(nodes, route_map.transfer_minutes), route_map.paths)
 
