@@ -13,6 +13,7 @@ from tests.llm.support import ODD_TEXTS, awkward_texts, documents, prose, repeat
 from tests.support import rows_of, side_by_side
 from wayfare.llm.jobs import near_duplicate_groups
 from wayfare.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from wayfare.llm.neighbourhoods import link_neighbourhoods
 from wayfare.llm.sketches import Shingler, Similarity, Tile
 
 
@@ -107,6 +108,14 @@ def test_hard_cases_in_small_tiles_equal_brute_force(outcomes):
     assert outcomes["hard"].result() == by_brute_force(hard_cases())
 
 
+def test_a_crowd_that_only_shares_a_passage_is_not_compared_across_tiles(spark, capsys):
+    docs = documents(spark, [(own, " ".join(prose("passage", 104) + prose(own, 17))) for own in range(60)])
+    members = docs.selectExpr("0L AS leader", "doc_id", "117L AS n_shingles")
+    links = link_neighbourhoods(members, docs.select("doc_id", "text"), Similarity(), tile_documents=4)
+    links.explain()
+    assert "InArrow" not in capsys.readouterr().out and links.collect() == []
+
+
 def test_the_job_equals_brute_force(outcomes, corpus_texts):
     assert outcomes["corpus"].result() == by_brute_force(corpus_texts)
 

@@ -5,34 +5,25 @@
    listed only under its rarest few, which keeps common passages from bringing strangers together.
 3. The lists that one document leads are united into its neighbourhood. Any two documents that
    overlap in a list lie in one neighbourhood, so their pair is never written out.
-4. Neighbourhoods are cut into tiles, where union sketches filter the pairs and full sets verify
-   them. Tiles of a large neighbourhood then meet only for the documents not yet linked to its
-   leader, so a huge group of near copies costs time in proportion to its size.
-5. The links that span each tile's groups are closed into connected components.
+4. Inside each neighbourhood, union sketches filter the pairs and full sets verify them (`neighbourhoods`).
+5. The links found are closed into connected components.
 """
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.functions.columns import derive, named
+from wayfare.functions.columns import named
 from wayfare.llm.batches import text_spans
-from wayfare.llm.sketches import Similarity, Tile, sketch_texts
+from wayfare.llm.neighbourhoods import TILE_DOCUMENTS, link_neighbourhoods
+from wayfare.llm.sketches import Similarity, sketch_texts
 from wayfare.operators.graph.components import with_components
-from wayfare.operators.lookup import having_keys, look_up
+from wayfare.operators.lookup import look_up
 from wayfare.operators.sizing import broadcast_if_few
-from wayfare.session import shuffle_partitions
 from wayfare.storage import materialize
 
-# A tile holds about so many documents, or fewer if they have more than so many shingles each.
-TILE_DOCUMENTS = 48
-_SHINGLES_PER_TILE_DOCUMENT = 1000
-# Strays meet the others in blocks of so many tiles, so that each text is copied less often.
-_TILES_PER_BLOCK = 3
-
 _SKETCHES = "doc_id bigint, n_shingles bigint, set_digest binary, sketch array<bigint>, least_overlap int"
 
 
@@ -69,8 +60,8 @@ def _inverted_lists(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _neighbourhoods(lists: DataFrame, tile_documents: int) -> DataFrame:
-    """Rows of `leader`, its number of `tiles` and a member's `doc_id`.
+def _neighbourhoods(lists: DataFrame) -> DataFrame:
+    """Rows of `leader`, and the `doc_id` and `n_shingles` of a member.
 
     A list is led by its most typical document, the likeliest to be linked with the others.
     """
@@ -80,52 +71,7 @@ def _neighbourhoods(lists: DataFrame, tile_documents: int) -> DataFrame:
         .where("members > 1")
         .drop("members")
     )
-    members = materialize(lists.join(leaders, "value").select("leader", "doc_id", "n_shingles").distinct())
-    weight = f"sum(greatest(n_shingles / {_SHINGLES_PER_TILE_DOCUMENT}, 1))"
-    large = members.groupBy("leader").agg(*named(tiles=f"ceil({weight} / {tile_documents})")).where("tiles > 1")
-    return members.join(materialize(large), "leader", "left").selectExpr("leader", "nvl(tiles, 1) AS tiles", "doc_id")
-
-
-def _compare_tiles(rows: DataFrame, tile: list[str], similarity: Similarity) -> DataFrame:
-    """For each row of each tile, its `group` before and `new_group` after the rows that `ask` are compared with all."""
-
-    def compare(members: pa.Table) -> pa.Table:
-        members = members.sort_by([("asks", "descending"), ("leads", "descending"), ("doc_id", "ascending")])
-        askers, leads = np.count_nonzero(members["asks"]), members["leads"].to_numpy()
-        groups = Tile(members["text"].combine_chunks(), similarity).join_groups(members["group"].to_numpy(), askers)
-        groups[np.isin(groups, groups[leads])] = members["leader"][0].as_py()
-        return members.select(["leader", "tiles", "doc_id", "group"]).append_column("new_group", [groups])
-
-    return (
-        derive(rows, leads="group = leader")
-        .repartition(shuffle_partitions(rows.sparkSession), *tile)
-        .groupBy(*tile)
-        .applyInArrow(compare, "leader bigint, tiles bigint, doc_id bigint, group bigint, new_group bigint")
-    )
-
-
-def _links(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enough verified links (`src`, `dst`) to connect whatever is linked within a neighbourhood."""
-    texts = materialize(having_keys(docs, members.select("doc_id").distinct()))
-    own_tile, all_tiles = "pmod(xxhash64(doc_id), tiles)", "sequence(0, tiles - 1)"
-    dealt = members.join(texts, "doc_id").selectExpr(
-        "*", f"explode(IF(doc_id = leader, {all_tiles}, array({own_tile}))) AS tile", "doc_id AS group", "true AS asks"
-    )
-    compared = materialize(_compare_tiles(dealt, ["leader", "tile"], similarity))
-
-    # In a neighbourhood of several tiles, the strays that missed its leader have yet to meet the other tiles.
-    spread = compared.where("tiles > 1").selectExpr("leader", "tiles", "doc_id", "new_group AS group")
-    blocks = f"ceil(max(tiles) / {_TILES_PER_BLOCK})"
-    grid = named(blocks=blocks, bands=f"ceil({blocks} * count_if(group != leader) / count(*))")
-    grids = materialize(spread.groupBy("leader").agg(*grid).where("bands > 0"))
-    if not grids.isEmpty():
-        own_band, own_block = "pmod(xxhash64(doc_id), bands)", "pmod(xxhash64(doc_id), blocks)"
-        answering = f"transform(sequence(0, bands - 1), band -> struct(band, {own_block} AS block, false AS asks))"
-        asking = f"transform(sequence(0, blocks - 1), block -> struct({own_band} AS band, block, true AS asks))"
-        meetings = f"inline(IF(group = leader, {answering}, concat({answering}, {asking}))) AS (band, block, asks)"
-        crossed = spread.where("doc_id != leader").join(grids, "leader").join(texts, "doc_id").selectExpr("*", meetings)
-        compared = compared.unionByName(_compare_tiles(crossed, ["leader", "band", "block"], similarity))
-    return compared.where("group != new_group").selectExpr("group AS src", "new_group AS dst")
+    return lists.join(leaders, "value").select("leader", "doc_id", "n_shingles").distinct()
 
 
 def _smallest_connected(links: DataFrame) -> DataFrame:
@@ -155,8 +101,8 @@ def find_near_duplicates(
     copies = materialize(copies.select("doc_id", "original"))
 
     originals = look_up(sketches, copies, ["doc_id"], "left", stored=True).where(f"{comparable} AND original IS NULL")
-    members = materialize(_neighbourhoods(materialize(_inverted_lists(originals)), tile_documents))
-    links = materialize(_links(docs, members, similarity).union(copies))
+    members = materialize(_neighbourhoods(materialize(_inverted_lists(originals))))
+    links = materialize(link_neighbourhoods(members, docs, similarity, tile_documents).union(copies))
     components = _smallest_connected(links).withColumnRenamed("node", "doc_id")
     return (
         sketches.select("doc_id", "n_shingles")
