@@ -38,6 +38,11 @@ def shape(value):
     return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "0", value)))
 
 
+def passes_luhn(number):
+    digits = [int(digit) for digit in reversed(number)]
+    return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
+
+
 def pseudonym(value, permutation=FORWARDS):
     return replace_values(value, permutation)[0]
 
@@ -58,8 +63,7 @@ def test_a_pseudonym_keeps_the_format_passes_the_same_checks_and_depends_on_the_
 
 
 def test_pseudonyms_are_valid_by_independent_checks():
-    digits = [int(digit) for digit in reversed(pseudonym("4111111111111111"))]
-    assert (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
+    assert passes_luhn(pseudonym("4111111111111111"))
     iban = pseudonym("GB82WEST12345698765432")
     assert int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
     assert IPv4Address(pseudonym("203.0.113.255")) and date.fromisoformat(pseudonym("2020-02-29"))
@@ -96,12 +100,11 @@ def test_values_are_linked_across_documents_and_odd_rows_stay_as_they_are(spark)
 
 
 def test_the_job_replaces_all_personal_data_with_the_sessions_key_and_nothing_else(spark, corpus, corpus_texts):
-    # The corpus's card numbers start with 4; its other runs of sixteen digits fail the check and must stay.
-    planted = re.compile(r"\S+@\S+\.com|\b4\d{15}\b|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+\b")
+    planted = re.compile(r"\S+@\S+\.com|\b[2-6]\d{15}\b|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+\b")
     with using_settings(spark, {PSEUDONYM_KEY_SETTING: KEY.decode()}):
         rows = pseudonymized_documents(spark, corpus).collect()
     assert len(rows) == len(corpus_texts) and any(row.n_values for row in rows)
     for row in rows:
-        values = planted.findall(corpus_texts[row.doc_id])
+        values = [one for one in planted.findall(corpus_texts[row.doc_id]) if not one.isdigit() or passes_luhn(one)]
         assert row.n_values == len(values) and not any(value in row.text for value in values)
         assert row.text == planted.sub(lambda value: pseudonym(value[0]), corpus_texts[row.doc_id])
