@@ -9,10 +9,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-SLICE_BYTES = 4 * 2**20
+# Tokenizing, packing and compressing gain from large slices; other work only takes more memory with them.
+SLICE_BYTES, _SMALL_SLICE_BYTES = 4 * 2**20, 2**20
 # Token ids are stored and handed on as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have the session send Python about one slice of text at a time, unless it sets a size of its own.
+
+    By default a batch may hold 64 MB, and both sides keep several copies of it outside the heap.
+    The setting is read when a plan runs, so it has to stay in the session.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
 
 def per_worker[Model](spark: SparkSession, build: Callable[..., Model], *arguments: Any) -> Callable[[], Model]:
     """A function for tasks that returns `build(*arguments)`, built once in each Python worker.
@@ -38,7 +51,7 @@ def spans_of_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*firsts, len(sizes)]))
 
 
-def text_spans(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+def text_spans(texts: pa.Array, limit: int = _SMALL_SLICE_BYTES) -> Iterator[slice]:
     """Ranges of rows with about `limit` bytes of text, which bound the arrays that are made from them."""
     return spans_of_size(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
 

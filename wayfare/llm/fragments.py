@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from wayfare.llm.batches import utf8_of
 
-CACHE_BYTES = 48 * 2**20
+CACHE_BYTES = 24 * 2**20
 _NEW_AT_ONCE = 10_000
 _IDS = pa.list_(pa.int32())
 
@@ -36,6 +36,8 @@ class FragmentEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; a null text has none."""
+        # Arrow's pool would otherwise hold on to every outgrown copy of the memory.
+        pa.default_memory_pool().release_unused()
         data, text_offsets = utf8_of(texts)
         is_bound = np.ones(len(data) + 1, bool)
         is_bound[1:-1] = self._find_cuts(data)

@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.llm.batches import offsets_of, per_worker, text_spans
+from wayfare.llm.batches import keep_batches_small, offsets_of, per_worker, text_spans
 
 UNDETERMINED = "und"
-# With the number of buckets this bounds what the driver gathers and broadcasts.
+# With the number of buckets this bounds the matrix that is gathered and broadcast.
 MAX_LANGUAGES = 256
 
 _BUCKET_BITS = 16
@@ -74,6 +74,7 @@ def fit_language_model(labelled: DataFrame, smoothing: float = 0.1) -> LanguageM
 
     More than `MAX_LANGUAGES` labels are an error. Without any, the model knows no language.
     """
+    keep_batches_small(labelled.sparkSession)
     codes = per_worker(labelled.sparkSession, _letter_codes)
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,6 +138,7 @@ def _predict(texts: list[str], model: LanguageModel, codes: np.ndarray) -> pa.St
 
 def _predictor(docs: DataFrame, model: LanguageModel) -> Callable[[str], Column]:
     """A function from a column of texts to a column of (`lang_pred`, `score`)."""
+    keep_batches_small(docs.sparkSession)
     tables = per_worker(
         docs.sparkSession, lambda *fields: (LanguageModel(*fields), _letter_codes()), *vars(model).values()
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.columns import named
-from wayfare.llm.batches import text_spans
+from wayfare.llm.batches import keep_batches_small, text_spans
 from wayfare.llm.neighbourhoods import TILE_DOCUMENTS, link_neighbourhoods
 from wayfare.llm.sketches import Similarity, sketch_texts
 from wayfare.operators.graph.components import with_components
@@ -91,6 +91,7 @@ def find_near_duplicates(
     text that is null or has no word is linked with nothing. So is a row without an id, which has no
     component and is kept. Rows that repeat an id are one document and get one verdict.
     """
+    keep_batches_small(docs.sparkSession)
     similarity = similarity or Similarity()
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketches = materialize(_sketches(docs, similarity))

@@ -99,8 +99,8 @@ def pack_documents(
 
     `ids` holds little-endian unsigned 32-bit numbers, padded to the capacity with `end_id`. Every id
     of every row's `text`, and its own `end_id`, lies in exactly one piece. A null text counts as
-    empty, and `doc_id` is only a label, which may be null or repeat. Neighbouring documents with
-    about `group_bytes` of text are packed together, so which of them share a sequence depends on
+    empty, and `doc_id` is only a label, which may be null or repeat. Neighbouring documents with up
+    to about `group_bytes` of text are packed together, so which of them share a sequence depends on
     the input's layout. Sequence ids are unique but not consecutive.
     """
     if capacity < 1 or not 0 <= max_padding < 1:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from wayfare.llm.batches import SLICE_BYTES, per_worker, spans_of_size, text_spans
+from wayfare.llm.batches import SLICE_BYTES, keep_batches_small, per_worker, spans_of_size, text_spans
 from wayfare.llm.fragments import FragmentEncoder
 
 # SentencePiece's mark for a space. Pieces and texts are matched with the one-byte space put back.
@@ -136,6 +136,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", ids: str
 
     Null and empty texts give no ids. Rows are independent of each other. Executors need not have the file.
     """
+    keep_batches_small(docs.sparkSession)
     encoder = per_worker(docs.sparkSession, PieceEncoder, Path(model_path).read_bytes())
 
     @F.arrow_udf("array<int>")

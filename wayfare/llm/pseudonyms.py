@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.llm.batches import text_spans
+from wayfare.llm.batches import keep_batches_small, text_spans
 from wayfare.llm.feistel import Permutation
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("length", pa.int32())])
@@ -211,6 +211,7 @@ def pseudonymize(docs: DataFrame, key: bytes, *, restore: bool = False, spans_co
     """
     if not key:
         raise ValueError("Pseudonyms need a key")
+    keep_batches_small(docs.sparkSession)
     permutation = Permutation(key, backwards=restore)
 
     @F.arrow_udf("struct<text: string, spans: array<struct<kind: string, start: int, length: int>>>")

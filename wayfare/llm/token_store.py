@@ -40,7 +40,7 @@ def write_token_store(
 ) -> None:
     """Tokenize `text`, end each document with `end_id` and write a new store; `path` must not hold one.
 
-    A shard holds whole documents, about `shard_bytes` of text or one longer document. A null text
+    A shard holds whole documents, up to about `shard_bytes` of text or one longer document. A null text
     counts as empty. Every row is stored: null ids first, and rows with one id next to each other.
     """
     spark = docs.sparkSession

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from wayfare.llm.batches import SLICE_BYTES, per_worker, text_spans
+from wayfare.llm.batches import SLICE_BYTES, keep_batches_small, per_worker, text_spans
 from wayfare.llm.fragments import FragmentEncoder
 
 _SPACE, _NEWLINE = b" \n"
@@ -105,10 +105,11 @@ class TokenRun:
 def run_tokenizer(
     spark: SparkSession, tokenizer_path: str, end_id: int, run_bytes: int = SLICE_BYTES
 ) -> Callable[[Iterable[pa.RecordBatch]], Iterator[TokenRun]]:
-    """A function for tasks that turns batches of `doc_id` and `text` into runs from about `run_bytes` of text.
+    """A function for tasks that turns batches of `doc_id` and `text` into runs of up to about `run_bytes` of text.
 
     Each document ends with `end_id`; a null text counts as empty. Executors need not have the file.
     """
+    keep_batches_small(spark)
     encoder = per_worker(spark, load_encoder, Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[TokenRun]:
