@@ -7,17 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.incremental.bus_links import DailyLinkStore, LineLinkStore
+from wayfare.models.stop_order import count_moves, learn_stop_order
 from wayfare.operators.bus.events import filter_lines, validate_bus_events, with_stop_no
 from wayfare.operators.bus.links import make_links, order_links
 from wayfare.plans.bus.data import BusData
 from wayfare.sources.csv_exports import LINKS_BY_LINE
 from wayfare.sources.feeds import ingest, parse_bus_events, store_parsed, verdicts
 from wayfare.sources.lines import read_lines
-from wayfare.sources.side_files import SideFiles
+from wayfare.sources.side_files import RAW_FILES, SideFiles, route_lines
 from wayfare.sources.sinks import accepted, publish, with_reports
 from wayfare.sources.tables import load_table
 from wayfare.sources.upsert_table import distinct_days, on_days
-from wayfare.storage import materialize, output_folder
+from wayfare.storage import materialize, output_folder, replacing
 
 
 def ingest_bus_events(
@@ -36,6 +37,20 @@ def read_route_stops(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return accepted(SideFiles(spark, data_dir, raw).route_stops(), output_folder(spark, out_dir), "bus_routes")
 
 
+def bus_route_recovery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn each line's order of stops from its events alone, and write a route file that covers every line.
+
+    The output folder can then serve as the folder of raw side files of the bus jobs. A stop whose
+    name holds a comma, colon or line break keeps its number in the result, but is quarantined from the file.
+    """
+    out_dir, events = output_folder(spark, out_dir), validate_bus_events(load_table(spark, data_dir, "bus_events"))
+    stops = publish(learn_stop_order(count_moves(events.rows)), None, out_dir, "bus_route_recovery")
+    lines = accepted(route_lines(stops.where("stop_no IS NOT NULL")), out_dir, "bus_route_recovery")
+    file_name, _ = RAW_FILES["bus_routes"]
+    replacing(lines).text(f"{out_dir}/{file_name}")
+    return stops
+
+
 def publish_links(events: DataFrame, rejects: DataFrame | None, side_files: SideFiles, out_dir: str) -> DataFrame:
     """Store the links of valid events with their place in their line's order, and export them per line."""
 

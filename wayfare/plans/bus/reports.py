@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.models import BACKTEST_CUTOFF
 from wayfare.models.durations import backtest_link_times
-from wayfare.operators.bus import events, links, service
+from wayfare.operators.bus import events, links, reach, service
 from wayfare.plans.bus.data import BusData
 
 
@@ -59,6 +59,11 @@ def bus_missed_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.missed_stops(bus.placed_events, bus.route_stops)
 
 
+def bus_stop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stops that riders could reach from each stop within each hour, with any changes of bus."""
+    return reach.hourly_reach(BusData(spark, data_dir).links)
+
+
 def predict_bus_link_time(spark: SparkSession, data_dir: str, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
     """Predict at departure the time of each link from the cutoff on, beside the time it took."""
     return backtest_link_times(BusData(spark, data_dir).links, cutoff)

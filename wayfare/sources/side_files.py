@@ -165,6 +165,14 @@ def parse_route_stops(lines: DataFrame) -> Checked:
     return Checked(number_stops(listed), rejects.drop("text"))
 
 
+def route_lines(route_stops: DataFrame) -> Checked:
+    """Numbered stops as the ordered lines of a route file, which has no way to write a name with a separator."""
+    good, rejects = check(route_stops, unwritable_name=r"stop_name RLIKE '[,:\r\n]'")
+    names = "array_join(sort_array(collect_list(struct(stop_no, stop_name))).stop_name, ',')"
+    routes = good.groupBy("line_id", "direction").agg(*named(names=names)).orderBy("line_id", "direction")
+    return Checked(routes.selectExpr("concat(line_id, ',', direction, ':', names) AS raw_line"), rejects)
+
+
 def _line_faults(lines: DataFrame, fault: str = "bad_line") -> DataFrame:
     return lines.selectExpr("row_no", "0 AS field_no", f"'{fault}' AS fault", "raw_line AS raw_text")
 
