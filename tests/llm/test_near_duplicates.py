@@ -125,6 +125,12 @@ def test_odd_rows_each_get_a_verdict(outcomes):
     assert outcomes["odd"].result() == [*sorted([*with_ids, (9, 1, 9, True)]), *[(None, 1, None, True)] * 2]
 
 
+def test_an_id_with_a_copied_text_keeps_the_links_of_its_other_text(spark):
+    copied, other = (" ".join(prose(seed, 100)) for seed in ("copied", "other"))
+    docs = documents(spark, [(1, copied), (2, copied), (2, other), (3, f"{other} end")])
+    assert rows_of(find_near_duplicates(docs), "doc_id", "component_id") == [(1, 1), (2, 1), (2, 1), (3, 1)]
+
+
 def test_dropping_leaves_one_row_per_group_with_all_its_columns(outcomes):
     rows = outcomes["odd dropped"].result()
     assert [row[1] for row in rows] == [-4, 1, 2, 3, 4, 5, 7, 9, 11, 2**62, None, None]

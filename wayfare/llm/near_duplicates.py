@@ -89,7 +89,7 @@ def find_near_duplicates(
 
     Whole texts are compared, by default on five-word shingles at a Jaccard similarity of 0.75. A
     text that is null or has no word is linked with nothing. So is a row without an id, which has no
-    component and is kept. Rows that repeat an id are one document and get one verdict.
+    component and is kept. Rows that repeat an id are one document, with the links of all its texts.
     """
     keep_batches_small(docs.sparkSession)
     similarity = similarity or Similarity()
@@ -99,11 +99,12 @@ def find_near_duplicates(
     digests = sketches.where(comparable).select("doc_id", "set_digest")
     copied = digests.groupBy("set_digest").agg(*named(original="min(doc_id)", last="max(doc_id)"))
     copies = digests.join(materialize(copied.where("original < last")), "set_digest").where("doc_id != original")
-    copies = materialize(copies.select("doc_id", "original"))
+    copies = materialize(copies.select(*digests.columns, "original"))
 
-    originals = look_up(sketches, copies, ["doc_id"], "left", stored=True).where(f"{comparable} AND original IS NULL")
-    members = materialize(_neighbourhoods(materialize(_inverted_lists(originals))))
-    links = materialize(link_neighbourhoods(members, docs, similarity, tile_documents).union(copies))
+    marked = look_up(sketches.where(comparable), copies, digests.columns, "left", stored=True)
+    members = materialize(_neighbourhoods(materialize(_inverted_lists(marked.where("original IS NULL")))))
+    near_links = link_neighbourhoods(members, docs, similarity, tile_documents)
+    links = materialize(near_links.union(copies.select("doc_id", "original")))
     components = _smallest_connected(links).withColumnRenamed("node", "doc_id")
     return (
         sketches.select("doc_id", "n_shingles")
