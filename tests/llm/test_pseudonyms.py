@@ -19,14 +19,14 @@ KEY = b"test key"
 FORWARDS, BACKWARDS = Permutation(KEY), Permutation(KEY, backwards=True)
 
 VALUES = {
-    "card": ["4111111111111111", "5500 0000 0000 0004", "3400-000000-00009"],
-    "iban": ["GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00"],
+    "card": ["4111111111111111", "5500 0000 0000 0004", "3400-000000-00009", "3056 930902 5904", "2223003122003222"],
+    "iban": ["GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"],
     "ssn": ["078-05-1120"],
     "phone": ["+1 (202) 555-0143", "202-555-0143", "+12025550143", "(202) 555 0143", "+1 (102) 555-0143"],
     "foreign_phone": ["+44 20 7946 0958"],
     "ipv4": ["192.0.2.14", "0.0.0.0"],
     "date": ["2020-02-29", "29.02.2020", "2/9/1999", "25/12/1980", "1999/12/31"],
-    "email": ["Jo.Doe+7@mail.example.com"],
+    "email": ["Jo.Doe+7@mail.example.com", "o'neil@example.org", "émile.garcía@example.org", "jo@a.b.c.d.example.org"],
 }
 LOOK_ALIKES = [
     *("4111111111111112", "a4111111111111111", "GB83WEST12345698765432", "666-05-1120", "102-555-0143"),
@@ -62,6 +62,24 @@ def test_a_pseudonym_keeps_the_format_passes_the_same_checks_and_depends_on_the_
     assert replace_values(new, BACKWARDS) == (value, [(kind, 0, len(value))])
 
 
+@pytest.mark.parametrize(
+    "context, value",
+    [
+        ("write to...{}", "jo@example.org"),
+        ("--{}", "jo@example.org"),
+        ("'{}'", "jo@example.org"),
+        ("paid in 2024 {}", "4111 1111 1111 1111"),
+        ("{} 2027", "2223 0031 2200 3222"),
+        ("{} BANK", "BE68 5390 0754 7034"),
+        ("{} 250 EUR", "BE68 5390 0754 7034"),
+    ],
+)
+def test_what_stands_beside_a_value_neither_hides_it_nor_changes_its_pseudonym(context, value):
+    changed = pseudonym(context.format(value))
+    assert value not in changed and changed == context.format(pseudonym(value))
+    assert pseudonym(changed, BACKWARDS) == context.format(value)
+
+
 def test_pseudonyms_are_valid_by_independent_checks():
     assert passes_luhn(pseudonym("4111111111111111"))
     iban = pseudonym("GB82WEST12345698765432")

@@ -22,12 +22,49 @@ from wayfare.llm.feistel import Permutation
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("length", pa.int32())])
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+_MAILBOX_LETTERS = r"\wÀ-ÖØ-öø-ž"
+
+# The number of characters in each country's IBAN (ISO 13616).
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+# An IBAN in groups of four ends at its country's length, even if a word or number like a group follows.
+_GROUPED_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: [A-Z0-9]{{4}}){{{(length - 5) // 4}}} [A-Z0-9]{{{length % 4 or 4}}}"
+    for length, countries in _IBAN_LENGTHS.items()
+)
 
 # The written shape of each kind. A match is only a candidate until its kind's function accepts it.
 _SHAPES = {
-    "email": r"(?<![.%+-])\w[\w.%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,4}[A-Za-z]{2,24}",
-    "iban": r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)",
-    "card": r"[2-6](?:\d{12,18}|\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{5}|-\d{6}-\d{5}))",
+    "email": (
+        rf"[{_MAILBOX_LETTERS}](?:[{_MAILBOX_LETTERS}%+'-]|\.(?!\.)){{0,63}}+"
+        r"@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,24}"
+    ),
+    "iban": (
+        rf"(?=[A-Z]{{2}}\d\d )(?:{_GROUPED_IBAN})"
+        r"|[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"
+    ),
+    "card": (
+        # Of five groups, a first one that reads as a year is not part of the card.
+        r"(?!20\d\d(?: \d{4}){4})"
+        r"[2-6](?:\d{12,18}|\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{4,5}|-\d{6}-\d{4,5}))"
+    ),
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}",
     "foreign_phone": r"\+[2-9]\d(?:[ -]?\d){6,12}",
@@ -57,12 +94,14 @@ def _luhn_digit(payload: str) -> str:
 
 
 def _card(value: str, permutation: Permutation) -> str | None:
-    """A Luhn-valid number keeps its first digit, which names the network, and gets a new check digit."""
+    """A Luhn-valid number keeps the digit that names its network, or two if that is a 2, and gets a new check digit."""
     number = _digits_of(value)
     if _luhn_digit(number[:-1]) != number[-1]:
         return None
-    account = permutation.fields(f"card {number[0]}", number[1:-1], [digits] * (len(number) - 2))
-    return _with_digits(value, [*account, _luhn_digit(number[0] + "".join(account))])
+    network = number[:2] if number[0] == "2" else number[0]
+    account = number[len(network) : -1]
+    account = permutation.fields(f"card {network}", account, [digits] * len(account))
+    return _with_digits(value, [*account, _luhn_digit(network + "".join(account))])
 
 
 def _iban_check(country: str, account: str) -> str:
@@ -81,7 +120,7 @@ def _iban(value: str, permutation: Permutation) -> str | None:
 
 def _alphanumerics(purpose: str, value: str, permutation: Permutation) -> str:
     """Letters become letters of the same case and digits become digits; case does not affect which."""
-    old = [character for character in value.lower() if character.isalnum()]
+    old = re.sub("[^A-Za-z0-9]", "", value).lower()
     new = iter(permutation.fields(purpose, old, [digits if one.isdigit() else ascii_lowercase for one in old]))
     return re.sub("[A-Za-z0-9]", lambda found: next(new).upper() if found[0].isupper() else next(new), value)
 
