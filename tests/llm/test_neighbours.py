@@ -58,6 +58,21 @@ def test_recall_holds_over_several_shards_and_blocks(spark, dimensions, shift):
     assert index.shards == 4 and recall_by_brute_force(found, range(900), vectors, range(0, 900, 3)) >= 0.9
 
 
+def test_later_waves_of_shards_lose_neither_nearer_rows_nor_ties(spark):
+    vectors = np.random.default_rng(0).standard_normal((1400, 16))
+    vectors[1370:] = vectors[1370]
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    index, queries = build_index(table, shard_floats=20 * 16), table.where("vec_id % 100 = 99")
+    cosines = (units(vectors)[99::100, None] * units(vectors)).sum(axis=2)
+    cosines[np.arange(14), np.arange(99, 1400, 100)] = -2
+    nearest = np.argsort(-cosines, kind="stable")[:, :5]
+    expected = [(100 * query + 99, place + 1, vec_id) for (query, place), vec_id in np.ndenumerate(nearest)]
+    assert index.shards == 70
+    assert rows_of(search(index, queries, confidence=1), "query_id", "rank", "vec_id") == expected
+    found = set(rows_of(search(index, queries), "query_id", "vec_id"))
+    assert len(found & {(query_id, vec_id) for query_id, _, vec_id in expected}) >= 0.9 * len(expected)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")], [1.0, 0.0, 0.0]]
     usable = [(1, [1.0, 0.0]), (4, [1e300, 0.0]), (3, [1e-300, 0.0]), *[(2, [-1.0, 0.0])] * 2, (5, [0.0, 1.0])]

@@ -3,8 +3,12 @@
 Every vector gets a binary code and, by the hash of its id, a shard of bounded size; so copies of
 one vector spread evenly. Each block of queries meets each shard. There a query widens its Hamming
 radius, scoring what it retrieves on the original floats, until a nearer vector is unlikely to lie outside.
+
+Shards are searched in waves of growing size. What earlier waves found is the score to beat in the
+next, so radii shrink as the index grows, and most shards return nothing for most queries.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import acos, ceil, pi, sqrt
 from statistics import NormalDist
@@ -21,6 +25,8 @@ from wayfare.storage import materialize
 # The numbers in one shard or one block of queries, which bound a task's memory.
 SHARD_FLOATS = 2**20
 
+_WAVE_GROWTH = 8
+
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -80,23 +86,48 @@ def search(index: VectorIndex, queries: DataFrame, neighbours: int = 5, confiden
     chance with which a row as near as the last one returned is retrieved; at 1 the search is exact.
     Queries that could not be indexed get no rows. An id that repeats counts once, with its best score.
     """
-    coder = index.coder
-    queries = _usable(queries).where(F.size("embedding") == len(coder.centre))
+    queries = _usable(queries).where(F.size("embedding") == len(index.coder.centre))
     blocks = max(ceil(queries.count() / index.shard_rows), 1)
-    asking = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    first_wave, *later_waves = _waves(index.shards)
+    unbounded = queries.withColumn("floor", F.lit(None).cast("double"))
+    best = _ranked(_search_wave(index, first_wave, unbounded, blocks, neighbours, confidence), neighbours)
+    for wave in later_waves:
+        best = materialize(best)
+        floors = best.where(F.col("rank") == neighbours).selectExpr("query_id AS vec_id", "score AS floor")
+        found = _search_wave(index, wave, queries.join(floors, "vec_id", "left"), blocks, neighbours, confidence)
+        best = _ranked(found.unionByName(best.drop("rank")), neighbours)
+    return best
+
+
+def _waves(shards: int) -> Iterator[range]:
+    start, end = 0, _WAVE_GROWTH
+    while start < shards:
+        yield range(start, min(end, shards))
+        start, end = end, end * _WAVE_GROWTH
+
+
+def _search_wave(
+    index: VectorIndex, wave: range, queries: DataFrame, blocks: int, neighbours: int, confidence: float
+) -> DataFrame:
+    """Per query and shard of the wave, the nearest rows that may reach the query's `floor`, if it has one."""
+    coder, rows = index.coder, index.rows.where(F.col("shard").between(wave[0], wave[-1]))
     # A tile's work is out of proportion to its bytes, so its partitions must not be coalesced.
     tasks = shuffle_partitions(queries.sparkSession)
     asking, answering = (
-        side.withColumn(key, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        side.withColumn(key, F.explode(F.sequence(F.lit(others[0]), F.lit(others[-1]))))
         .repartition(tasks, "shard", "block")
         .groupBy("shard", "block")
-        for side, key, count in ((asking, "shard", index.shards), (index.rows, "block", blocks))
+        for side, key, others in ((queries, "shard", wave), (rows, "block", range(blocks)))
     )
 
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, coder, neighbours, confidence)
 
-    found = asking.cogroup(answering).applyInArrow(search_tile, "query_id bigint, vec_id bigint, score double")
+    return asking.cogroup(answering).applyInArrow(search_tile, "query_id bigint, vec_id bigint, score double")
+
+
+def _ranked(found: DataFrame, neighbours: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= neighbours)
@@ -122,19 +153,19 @@ def _search_shard(block: pa.Table, shard: pa.Table, coder: BinaryCoder, neighbou
     short_length = np.quantile(np.linalg.norm(units - coder.centre, axis=1), 0.05)
     # Single precision, with an allowance for its rounding, rules out most rows faster.
     coarse, rounding = units.astype(np.float32), (units.shape[1] + 4) * float(np.finfo(np.float32).eps)
-    nearest = {}
-    for query_id, query, code in zip(block["vec_id"].to_pylist(), queries, coder.encode(queries), strict=True):
+    nearest, codes, floors = {}, coder.encode(queries), block["floor"].fill_null(-np.inf).to_numpy()
+    for query_id, query, code, floor in zip(block["vec_id"].to_pylist(), queries, codes, floors, strict=True):
         lengths = max(short_length * np.linalg.norm(query - coder.centre), 1e-12)
         best_ids, best_scores = nearest.get(query_id, (ids[:0], np.empty(0)))
-        coarse_query, to_beat, enough = query.astype(np.float32), -np.inf, CODE_BITS
+        coarse_query, enough = query.astype(np.float32), _radius_for(floor, lengths, confidence)
         for radius, rows in enumerate(tables.shells(code)):
-            if len(rows := rows[coarse.take(rows, axis=0) @ coarse_query >= to_beat]):
+            if len(rows := rows[coarse.take(rows, axis=0) @ coarse_query >= floor - rounding]):
                 rows = rows[ids[rows] != query_id]
                 # Unlike the product above, this sum rounds alike for equal vectors, so they tie.
                 scores = np.append(best_scores, (units[rows] * query).sum(axis=1))
                 best_ids, best_scores = _best(np.append(best_ids, ids[rows]), scores, neighbours)
-                if len(best_ids) == neighbours:
-                    to_beat, enough = best_scores[-1] - rounding, _radius_for(best_scores[-1], lengths, confidence)
+                if len(best_ids) == neighbours and best_scores[-1] > floor:
+                    floor, enough = best_scores[-1], _radius_for(best_scores[-1], lengths, confidence)
             if radius >= enough:
                 break
         nearest[query_id] = best_ids, best_scores
