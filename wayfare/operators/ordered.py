@@ -126,6 +126,12 @@ class Ordered:
         """The rows with all columns added so far."""
         return self.frame.drop(_HOT, _SLICE) if self.hot_slices else self.frame
 
+    @property
+    def rows_by_slice(self) -> DataFrame:
+        """The rows with their `slice_no`, which rises along a key that is cut and is null in a whole one."""
+        slice_no = f"IF({_HOT}, {_SLICE}, NULL)" if self.hot_slices else "int(NULL)"
+        return derive(self.frame, slice_no=slice_no).drop(_HOT, _SLICE)
+
     def derive(self, **expressions: str) -> "Ordered":
         """Add columns computed from each row alone; later ones may use earlier ones."""
         return replace(self, frame=self.frame.selectExpr("*", *aliased(**expressions)))

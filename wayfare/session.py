@@ -11,6 +11,8 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams and daily runs repeat more distinct stages than the default hundred compiled classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # By default a batch for Python may hold 64 MB, and both sides keep several copies of it outside the heap.
+    ARROW_BATCH_SETTING: str(4 * 2**20),
     # Recording the Python call site of every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
