@@ -1,30 +1,22 @@
 """What tasks share: slices of text of bounded size, raw buffers, and models built once per worker."""
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Tokenizing, packing and compressing gain from large slices; other work only takes more memory with them.
 SLICE_BYTES, _SMALL_SLICE_BYTES = 4 * 2**20, 2**20
 # Token ids are stored and handed on as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def keep_batches_small(spark: SparkSession) -> None:
-    """Have the session send Python about one slice of text at a time, unless it sets a size of its own.
-
-    By default a batch may hold 64 MB, and both sides keep several copies of it outside the heap.
-    The setting is read when a plan runs, so it has to stay in the session.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+_ROWS_AT_ONCE = 1024
 
 
 def per_worker[Model](spark: SparkSession, build: Callable[..., Model], *arguments: Any) -> Callable[[], Model]:
@@ -44,6 +36,18 @@ def per_worker[Model](spark: SparkSession, build: Callable[..., Model], *argumen
     return model
 
 
+def map_rows(frame: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:
+    """Stream each partition's rows, in order, through `work`; a column that a result row leaves out is null."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        for some in batched(work(row for part in parts for row in part.to_pylist()), _ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
+
+    return frame.mapInArrow(stream, schema)
+
+
 def spans_of_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive ranges of rows that hold less than `limit` each, besides their last row."""
     bins = (np.cumsum(sizes) - sizes) // limit
@@ -69,7 +73,7 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts and the offsets of each text in them; a null text has none."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offset_buffer, data = texts.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

@@ -11,16 +11,13 @@ from hashlib import sha256
 from itertools import batched, groupby
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from wayfare.llm.batches import map_rows
 from wayfare.operators.ordered import in_order, key_total, latest_before, row_number
 
 _ESCAPE = "\\"
-_ROWS_AT_ONCE = 1000
 
 
 @dataclass(frozen=True)
@@ -190,17 +187,12 @@ def audit_conversations(formatted: DataFrame, template: Template = INSTRUCT) ->
         f"conv_id {dict(formatted.dtypes)['conv_id']}, n_turns bigint, turns_sha256 string, "
         "loss_chars bigint, loss_sha256 string, formatted_chars bigint, n_faults bigint"
     )
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
-        rows = (row for part in parts for row in part.to_pylist())
-        digests = (_digest(conv_id, turns, template) for conv_id, turns in groupby(rows, itemgetter("conv_id")))
-        for some in batched(digests, _ROWS_AT_ONCE):
-            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
+    def audit(rows: Iterator[dict]) -> Iterator[dict]:
+        return (_digest(conv_id, turns, template) for conv_id, turns in groupby(rows, itemgetter("conv_id")))
 
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turn_no")
-    return ordered.select("conv_id", "fault", "segments").mapInArrow(audit, schema)
+    return map_rows(ordered.select("conv_id", "fault", "segments"), audit, schema)
 
 
 def _digest(conv_id: object, turns: Iterator[dict], template: Template) -> dict[str, object]:

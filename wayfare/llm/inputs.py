@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfare.session import ARROW_BATCH_SETTING, DEFAULT_SETTINGS
 from wayfare.storage import read_table, require
 
 # Spark hides settings with such a name in its logs.
@@ -11,8 +12,18 @@ PSEUDONYM_KEY_SETTING = "spark.wayfare.pseudonymSecret"
 _TRIAL_KEY = "a public key, for trials only"
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Give a session the batch size of `build_session`, unless it sets its own.
+
+    The setting is read when a plan runs, so it has to stay. Only jobs call this; operators change no setting.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, DEFAULT_SETTINGS[ARROW_BATCH_SETTING])
+
+
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One table of the folder; a missing table is a `MissingInputError`."""
+    """One table of the folder, in a session made ready for long texts; a missing table is a `MissingInputError`."""
+    keep_batches_small(spark)
     return read_table(spark, require(spark, f"{data_dir}/{name}.parquet", f"table {name}"))
 
 

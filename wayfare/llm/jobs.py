@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from wayfare.llm.boilerplate import remove_boilerplate
 from wayfare.llm.inputs import load_corpus_table, pseudonym_key
 from wayfare.llm.language import fit_language_model, identify_languages
+from wayfare.llm.merkle import audit_copy, build_manifest, open_manifest
 from wayfare.llm.near_duplicates import find_near_duplicates
 from wayfare.llm.neighbours import build_index, search
 from wayfare.llm.packing import pack_documents, pieces_of
 from wayfare.llm.pieces import decode_pieces, encode_pieces
 from wayfare.llm.pseudonyms import pseudonymize
+from wayfare.llm.repair import repair_conversations
+from wayfare.llm.repeats import remove_repeats
 from wayfare.llm.token_store import read_token_store, write_token_store
 from wayfare.llm.tokenizing import vocabulary_path
 from wayfare.storage import output_folder
@@ -100,3 +103,30 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(CAST(ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many bytes lie in repeated strings of 400 bytes, in how many runs, and a digest of the rest."""
+    return remove_repeats(load_corpus_table(spark, data_dir), window=400).selectExpr(
+        "doc_id",
+        "bigint(nvl(octet_length(text), 0)) AS n_bytes",
+        "aggregate(repeated_spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(repeated_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
+def write_manifest(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """Write a Merkle manifest of the documents to a new folder, and return its root and number of leaves."""
+    manifest = build_manifest(load_corpus_table(spark, data_dir), manifest_dir)
+    return manifest.leaves.select(F.lit(manifest.root).cast("string").alias("root"), F.count("*").alias("leaves"))
+
+
+def audit_documents(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """Each document that a manifest lists, with its proof and whether the data folder still holds it unchanged."""
+    return audit_copy(open_manifest(spark, manifest_dir), load_corpus_table(spark, data_dir))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations after the cheapest edits that make them well formed."""
+    return repair_conversations(load_corpus_table(spark, data_dir, "conversations")).turns()
