@@ -8,10 +8,12 @@ from dataclasses import dataclass, field
 
 @dataclass
 class Work:
-    """Rows read from files, by the description of their location, and rows written to shuffles."""
+    """Rows read from files, by the description of their location, rows written to files, and what was shuffled."""
 
     read: Counter = field(default_factory=Counter)
+    written: int = 0
     shuffled: int = 0
+    shuffled_bytes: int = 0
 
     def rows_read(self, name=""):
         return sum(rows for location, rows in self.read.items() if name in location)
@@ -47,6 +49,8 @@ def logged_work(spark, folder):
     locations = dict(scan for event in events if "sparkPlanInfo" in event for scan in _scans(event["sparkPlanInfo"]))
     for task in (event for event in events if "Task Metrics" in event):
         work.shuffled += task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+        work.shuffled_bytes += task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        work.written += task["Task Metrics"]["Output Metrics"]["Records Written"]
         for counter in task["Task Info"]["Accumulables"]:
             if counter["ID"] in locations:
                 work.read[locations[counter["ID"]]] += int(counter["Update"])
