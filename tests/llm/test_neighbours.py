@@ -1,13 +1,16 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import rows_of
+from tests.event_log import logged_work
+from tests.support import rows_of, side_by_side
 from wayfare.llm.hamming import MultiIndex, learn_coder
 from wayfare.llm.jobs import nearest_embeddings
-from wayfare.llm.neighbours import build_index, measure_recall, search
+from wayfare.llm.neighbours import measure_recall, search
+from wayfare.llm.vector_index import build_index
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -18,10 +21,10 @@ def units(vectors):
 
 def recall_by_brute_force(found, ids, vectors, query_ids):
     """The share of true neighbours found, after checking every rank and score."""
-    row_of, hits = {vec_id: row for row, vec_id in enumerate(ids)}, 0
+    row_of, hits, vectors = {vec_id: row for row, vec_id in enumerate(ids)}, 0, units(vectors)
     assert {row.query_id for row in found} == set(query_ids)
     for query_id in query_ids:
-        cosines = units(vectors) @ units(vectors)[row_of[query_id]]
+        cosines = vectors @ vectors[row_of[query_id]]
         cosines[row_of[query_id]] = -2
         own = sorted((row for row in found if row.query_id == query_id), key=lambda row: (-row.score, row.vec_id))
         assert [row.rank for row in own] == [1, 2, 3, 4, 5]
@@ -34,10 +37,14 @@ def recall_by_brute_force(found, ids, vectors, query_ids):
 def test_probing_retrieves_exactly_the_codes_at_each_radius(count):
     draw = np.random.default_rng(count)
     codes = draw.integers(2**64, size=count, dtype=np.uint64) >> draw.integers(64, size=count, dtype=np.uint64)
-    for query in (codes[0], ~codes[0], np.uint64(0)):
-        distances = np.bitwise_count(codes ^ query)
-        shells = [sorted(rows) for rows in MultiIndex(codes).shells(query)]
-        assert shells == [np.flatnonzero(distances == radius).tolist() for radius in range(65)]
+    tables, queries = MultiIndex(codes), np.array([codes[0], ~codes[0], 0], np.uint64)
+    distances = np.bitwise_count(queries[:, None] ^ codes)
+    for radii in (np.array([64, 64, 64]), np.array([0, 40, 9])):
+        times_met = np.zeros(distances.shape, int)
+        for step in range(65):
+            np.add.at(times_met, tables.newly_met(queries, radii, step), 1)
+            assert (times_met[distances <= np.minimum(radii, step)[:, None]] == 1).all()
+        assert (times_met == (distances <= radii[:, None])).all()
 
 
 def test_the_learned_rotation_quantizes_better_than_a_random_one():
@@ -48,47 +55,114 @@ def test_the_learned_rotation_quantizes_better_than_a_random_one():
     assert np.allclose(coder.planes.T @ coder.planes, np.eye(64)) and learned > 1.1 * unlearned
 
 
-@pytest.mark.parametrize("dimensions, shift", [(8, 0), (64, 2), (200, 0)])
-def test_recall_holds_over_several_shards_and_blocks(spark, dimensions, shift):
-    draw = np.random.default_rng(dimensions)
-    vectors = shift + draw.standard_normal((900, dimensions))
-    table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
-    index = build_index(table, sample_rows=500, shard_floats=250 * dimensions)
-    found = search(index, table.where("vec_id % 3 = 0")).collect()
-    assert index.shards == 4 and recall_by_brute_force(found, range(900), vectors, range(0, 900, 3)) >= 0.9
+def table_of(spark, vectors):
+    embeddings = pa.ListArray.from_arrays(np.arange(0, vectors.size + 1, vectors.shape[1]), vectors.ravel())
+    return spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": embeddings}))
 
 
-def test_later_waves_of_shards_lose_neither_nearer_rows_nor_ties(spark):
+def scattered(dimensions, shift):
+    return shift + np.random.default_rng(dimensions).standard_normal((900, dimensions))
+
+
+def clustered(count, clusters=100, noise=0.3):
+    draw = np.random.default_rng(0)
+    centres = draw.standard_normal((clusters, 64))
+    return (centres[draw.integers(clusters, size=count)] + noise * draw.standard_normal((count, 64))).astype("f4")
+
+
+def with_ties():
     vectors = np.random.default_rng(0).standard_normal((1400, 16))
     vectors[1370:] = vectors[1370]
-    table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
-    index, queries = build_index(table, shard_floats=20 * 16), table.where("vec_id % 100 = 99")
-    cosines = (units(vectors)[99::100, None] * units(vectors)).sum(axis=2)
+    return vectors
+
+
+SHAPES = [(8, 0), (64, 2), (200, 0)]
+UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")]]
+ODD_VECTORS = [
+    *[(1, [1.0, 0.0]), (4, [1e300, 0.0]), (3, [1e-300, 0.0]), *[(2, [-1.0, 0.0])] * 2, (5, [0.0, 1.0])],
+    *[(50, [1.0, 0.0, 0.0]), (51, [0.0, 1.0, 0.0]), (52, [2.0, 0.0, 0.0]), (52, [-1.0, 0.0, 0.0]), (60, [1.0])],
+    *[(None, [1.0, 0.0]), *enumerate(UNUSABLE, 10)],
+]
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark):
+    def in_shards(dimensions, shift):
+        table = table_of(spark, scattered(dimensions, shift))
+        index = build_index(table, sample_rows=500, shard_floats=250 * dimensions)
+        return index.rows.select("shard").distinct().count(), search(index, table.where("vec_id % 3 = 0")).collect()
+
+    def in_tiny_shards(confidence, max_probes):
+        table = table_of(spark, with_ties())
+        index = build_index(table, shard_floats=20 * 16, bucket_codes=8)
+        found = search(index, table.where("vec_id % 100 = 99"), confidence=confidence, max_probes=max_probes)
+        assert index.rows.select("shard").distinct().count() == 70 and not index.crowded.isEmpty()
+        return rows_of(found, "query_id", "rank", "vec_id")
+
+    def odd():
+        table = spark.createDataFrame(ODD_VECTORS, VECTORS).selectExpr("*", "'clash' AS shard", "'clash' AS code")
+        index, queries = build_index(table), table.where("vec_id NOT IN (3, 4, 5, 51)")
+        return rows_of(search(index, queries)), measure_recall(index, queries)
+
+    def empty():
+        index = build_index(spark.createDataFrame([], VECTORS))
+        return search(index, spark.createDataFrame([(1, [1.0])], VECTORS)).collect()
+
+    jobs = {
+        "odd": (odd,),
+        "exact": (in_tiny_shards, 1, 20),
+        "probed": (in_tiny_shards, 0.97, 512),
+        **{shape: (in_shards, *shape) for shape in SHAPES},
+        "empty": (empty,),
+    }
+    return side_by_side(lambda name: jobs[name][0](*jobs[name][1:]), jobs)
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_recall_holds_over_several_shards(outcomes, shape):
+    shards, found = outcomes[shape].result()
+    assert shards >= 4 and recall_by_brute_force(found, range(900), scattered(*shape), range(0, 900, 3)) >= 0.9
+
+
+def test_later_rounds_and_split_buckets_lose_neither_nearer_rows_nor_ties(outcomes):
+    cosines = (units(with_ties())[99::100, None] * units(with_ties())).sum(axis=2)
     cosines[np.arange(14), np.arange(99, 1400, 100)] = -2
     nearest = np.argsort(-cosines, kind="stable")[:, :5]
     expected = [(100 * query + 99, place + 1, vec_id) for (query, place), vec_id in np.ndenumerate(nearest)]
-    assert index.shards == 70
-    assert rows_of(search(index, queries, confidence=1), "query_id", "rank", "vec_id") == expected
-    found = set(rows_of(search(index, queries), "query_id", "vec_id"))
-    assert len(found & {(query_id, vec_id) for query_id, _, vec_id in expected}) >= 0.9 * len(expected)
-
-
-def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")], [1.0, 0.0, 0.0]]
-    usable = [(1, [1.0, 0.0]), (4, [1e300, 0.0]), (3, [1e-300, 0.0]), *[(2, [-1.0, 0.0])] * 2, (5, [0.0, 1.0])]
-    rows = [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 10)]
-    table = spark.createDataFrame(rows, VECTORS).selectExpr("*", "'clash' AS shard", "'clash' AS code")
-    index, queries = build_index(table), table.where("vec_id NOT IN (3, 4, 5)")
-    assert rows_of(search(index, queries)) == [
+    assert outcomes["exact"].result() == expected
+    found = {row[::2] for row in outcomes["probed"].result()}
+    assert len(found & {row[::2] for row in expected}) >= 0.9 * len(expected)
+
+
+def test_odd_vectors_take_no_part_every_length_does_and_ties_go_to_the_smaller_id(outcomes):
+    rows, recall = outcomes["odd"].result()
+    assert recall == 1 and rows == [
         *[(1, 1, 3, 1), (1, 2, 4, 1), (1, 3, 5, 0), (1, 4, 2, -1)],
         *[(2, 1, 5, 0), (2, 2, 1, -1), (2, 3, 3, -1), (2, 4, 4, -1)],
+        *[(50, 1, 52, 1), (50, 2, 51, 0), (52, 1, 50, 1), (52, 2, 51, 0)],
     ]
-    assert measure_recall(index, queries) == 1
 
 
-def test_an_empty_index_finds_nothing(spark):
-    index = build_index(spark.createDataFrame([], VECTORS))
-    assert search(index, spark.createDataFrame([(1, [1.0])], VECTORS)).collect() == []
+def test_an_empty_index_finds_nothing(outcomes):
+    assert outcomes["empty"].result() == []
+
+
+def test_twice_the_clustered_rows_shuffle_about_twice_as_much_although_a_third_are_copies(spark, tmp_path):
+    costs = {}
+    for count in (12_000, 24_000):
+        vectors = clustered(count)
+        vectors[2::3] = vectors[2]
+        table = table_of(spark, vectors)
+        with logged_work(spark, tmp_path / str(count)) as costs[count]:
+            found = search(build_index(table, shard_floats=64 * 100), table.where("vec_id % 50 = 0")).collect()
+        ordinary = [row for row in found if row.query_id % 3 != 2 and row.score < 0.999]
+        near_copies = {row.query_id for row in ordinary if row.vec_id % 3 == 2}
+        ordinary = [row for row in ordinary if row.query_id not in near_copies]
+        asked = [one for one in range(0, count, 50) if one % 3 != 2 and one not in near_copies]
+        assert recall_by_brute_force(ordinary, range(count), vectors.astype("f8"), asked) >= 0.9
+        assert {(row.rank, row.vec_id) for row in found if row.query_id % 3 == 2} == set(enumerate((2, 5, 8, 11, 14), 1))
+    assert costs[24_000].shuffled <= 2.3 * costs[12_000].shuffled
+    assert costs[24_000].shuffled_bytes <= 2.3 * costs[12_000].shuffled_bytes
 
 
 def test_the_job_finds_nine_in_ten_true_neighbours(spark):

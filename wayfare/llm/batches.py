@@ -48,6 +48,15 @@ def map_rows(frame: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]],
     return frame.mapInArrow(stream, schema)
 
 
+def runs_of(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Batches cut wherever some whole-number columns change, each part with its values of them."""
+    for batch in filter(len, batches):
+        values = np.stack([batch[name].to_numpy() for name in keys], axis=1)
+        changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+        for first, end in pairwise([0, *changes.tolist(), len(batch)]):
+            yield tuple(values[first].tolist()), batch[first:end]
+
+
 def spans_of_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive ranges of rows that hold less than `limit` each, besides their last row."""
     bins = (np.cumsum(sizes) - sizes) // limit

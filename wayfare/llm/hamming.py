@@ -1,40 +1,63 @@
-"""Learned binary codes for unit vectors, and the multi-index over one shard of them.
+"""Learned binary codes for unit vectors, and the pigeonhole probing of their substrings.
 
-Codes come from iterative quantization (Gong and Lazebnik, 2011). The index is that of Norouzi,
+Codes come from iterative quantization (Gong and Lazebnik, 2011). The probing is that of Norouzi,
 Punjani and Fleet (2012): if two codes differ in at most r bits, then one of their m substrings
-differs in at most r / m, so probing small neighbourhoods of the substrings finds every such code.
+differs in at most r / m, so opening the buckets near the substrings finds every such code.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import combinations, pairwise
 from math import ceil
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 
-from wayfare.llm.batches import offsets_of
+from wayfare.llm.batches import offsets_of, ranges
 
 CODE_BITS = 64
 
-_NOT_MET = CODE_BITS + 1
 _ROTATION_STEPS = 30
-_SUBSTRING_BITS = (4, 16)
+_SUBSTRING_BITS = (4, 22)
 # Opening a bucket costs about as much as checking so many codes.
 _CODES_PER_BUCKET = 16
 
 
+def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix, each scaled to norm 1."""
+    rows = np.array(pa.chunked_array(vectors).combine_chunks().flatten(), np.float64).reshape(len(vectors), -1)
+    # Scaling by a power of two is exact, and keeps the squares of extreme numbers finite.
+    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
 @dataclass(frozen=True)
 class BinaryCoder:
-    """Bit i of a code tells on which side of plane i, through the data's `centre`, a vector lies."""
+    """Bit i of a code tells on which side of plane i, through the data's `centre`, a vector lies.
+
+    Nearly all vectors are at least `clearance` away from that centre.
+    """
 
     centre: np.ndarray
     planes: np.ndarray
+    clearance: float = 1.0
 
     def encode(self, units: np.ndarray) -> np.ndarray:
         """One 64-bit code per row."""
         return np.packbits((units - self.centre) @ self.planes > 0, axis=1).view(np.uint64).ravel()
 
+    def radii(self, units: np.ndarray, cosines: np.ndarray, confidence: float) -> np.ndarray:
+        """Around each row's code, the Hamming radius that holds a vector at this cosine with that confidence.
+
+        A plane parts two vectors with the chance angle / pi, where the angle is seen from the centre.
+        """
+        if confidence >= 1:
+            return np.full(len(units), CODE_BITS, np.uint8)
+        lengths = np.maximum(self.clearance * np.linalg.norm(units - self.centre, axis=1), 1e-12)
+        chances = np.arccos(np.clip(1 - (1 - cosines) / lengths, -1, 1)) / np.pi
+        margins = NormalDist().inv_cdf(confidence) * np.sqrt(CODE_BITS * chances * (1 - chances))
+        return np.ceil(CODE_BITS * chances + margins).clip(0, CODE_BITS).astype(np.uint8)
+
 
 def learn_coder(units: np.ndarray, seed: int = 0) -> BinaryCoder:
     """Project on the main axes, then rotate so that the sample lies as near the corners of a cube as it can.
@@ -43,7 +66,7 @@ def learn_coder(units: np.ndarray, seed: int = 0) -> BinaryCoder:
     """
     centre = units.sum(axis=0) / (len(units) + 1)
     centred = units - centre
-    axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -CODE_BITS:]
+    axes = np.linalg.svd(centred, full_matrices=False).Vh[:CODE_BITS].T
     projected, width = centred @ axes, axes.shape[1]
     random, planes = np.random.default_rng(seed), []
     for _ in range(ceil(CODE_BITS / width)):
@@ -52,34 +75,58 @@ def learn_coder(units: np.ndarray, seed: int = 0) -> BinaryCoder:
             left, _, right = np.linalg.svd(projected.T @ np.sign(projected @ rotation) + 1e-6 * rotation)
             rotation = left @ right
         planes.append(axes @ rotation)
-    return BinaryCoder(centre, np.hstack(planes)[:, :CODE_BITS])
+    return BinaryCoder(centre, np.hstack(planes)[:, :CODE_BITS], np.quantile(np.linalg.norm(centred, axis=1), 0.05))
+
+
+def unlearned_coder(dimensions: int) -> BinaryCoder:
+    """Random planes, the same wherever they are drawn, for vectors too rare to learn from."""
+    return BinaryCoder(np.zeros(dimensions), np.random.default_rng(dimensions).standard_normal((dimensions, CODE_BITS)))
+
+
+class Substrings:
+    """The cut of so many codes into substrings that are as long as leaves a few codes in each bucket.
+
+    Step r of a search lets one more substring differ in one more bit. A code that steps 0 to r have
+    not met exceeds every substring's allowance, and so differs in more than r bits.
+    """
+
+    def __init__(self, codes: int):
+        count = ceil(CODE_BITS / np.clip((codes // _CODES_PER_BUCKET).bit_length(), *_SUBSTRING_BITS))
+        self.bits = [range(*ends) for ends in pairwise(CODE_BITS * part // count for part in range(count + 1))]
+        self.masks = np.array([2**bits.stop - 2**bits.start for bits in self.bits], np.uint64)
+
+    def probes(self, step: int) -> tuple[int, np.ndarray]:
+        """The table that a step opens, and the bits to flip in a code for each of its buckets."""
+        allowance, table = divmod(step, len(self.bits))
+        flips = map(sum, combinations([2**bit for bit in self.bits[table]], allowance))
+        return table, np.fromiter(flips, np.uint64)
 
 
 class MultiIndex:
-    """One table per substring of some codes. Substrings are as long as leaves a few codes in each bucket."""
+    """One table per substring of the codes in one task. A probe touches only the buckets that it opens."""
 
     def __init__(self, codes: np.ndarray):
-        self._codes = codes
-        count = ceil(CODE_BITS / np.clip((len(codes) // _CODES_PER_BUCKET).bit_length(), *_SUBSTRING_BITS))
-        self._tables = []
-        for shift, end in pairwise(CODE_BITS * part // count for part in range(count + 1)):
-            all_keys = np.arange(2 ** (end - shift))
-            keys = (codes >> shift).astype(np.int64) & all_keys[-1]
-            flips = [all_keys[np.bitwise_count(all_keys) == bits] for bits in range(end - shift + 1)]
-            sizes = np.bincount(keys, minlength=len(all_keys))
-            self._tables.append((shift, flips, pa.ListArray.from_arrays(offsets_of(sizes), np.argsort(keys))))
-
-    def shells(self, code: np.uint64) -> Iterator[np.ndarray]:
-        """The rows whose codes differ from this one in exactly 0, 1, 2, ... bits, probing only as far as is read.
-
-        Each step lets one more substring differ in one more bit. A code not met after step r
-        exceeds every substring's allowance, and so differs in more than r bits.
-        """
-        distances = np.full(len(self._codes), _NOT_MET, np.uint8)
-        for radius in range(CODE_BITS + 1):
-            allowance, table = divmod(radius, len(self._tables))
-            shift, flips, buckets = self._tables[table]
-            if allowance < len(flips):
-                rows = buckets.take(flips[allowance] ^ (int(code) >> shift) % len(buckets)).values.to_numpy()
-                distances[rows] = np.bitwise_count(self._codes.take(rows) ^ code)
-            yield np.flatnonzero(distances == radius)
+        self._substrings, self._probes, self._tables = Substrings(len(codes)), {}, []
+        for table, bits in enumerate(self._substrings.bits):
+            keys = self._keys(codes, table)
+            sizes, rows = np.bincount(keys, minlength=2 ** len(bits)), np.argsort(keys)
+            self._tables.append((offsets_of(sizes), sizes, rows, codes[rows]))
+
+    def _keys(self, codes: np.ndarray, table: int) -> np.ndarray:
+        return ((codes & self._substrings.masks[table]) >> self._substrings.bits[table].start).view(np.int64)
+
+    def newly_met(self, codes: np.ndarray, radii: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a query and a row within its radius that this step meets and no earlier one has."""
+        if step not in self._probes:
+            self._probes[step] = self._substrings.probes(step)
+        table, flips = self._probes[step]
+        starts, sizes, rows, sorted_codes = self._tables[table]
+        buckets = self._keys(codes[:, None] ^ flips, table)
+        places, met = ranges(starts[buckets.ravel()], sizes[buckets.ravel()]), sizes[buckets].sum(axis=1)
+        differences = sorted_codes.take(places) ^ codes.repeat(met)
+        near = np.flatnonzero(np.bitwise_count(differences) <= radii.repeat(met))
+        differences, is_new, masks = differences.take(near), np.ones(len(near), bool), self._substrings.masks
+        for other, mask in enumerate(masks):
+            is_new &= np.bitwise_count(differences & mask) >= ceil((step - other) / len(masks))
+        near = near[is_new]
+        return np.searchsorted(np.cumsum(met), near, "right"), rows.take(places.take(near))

@@ -11,7 +11,7 @@ from wayfare.llm.inputs import load_corpus_table, pseudonym_key
 from wayfare.llm.language import fit_language_model, identify_languages
 from wayfare.llm.merkle import audit_copy, build_manifest, open_manifest
 from wayfare.llm.near_duplicates import find_near_duplicates
-from wayfare.llm.neighbours import build_index, search
+from wayfare.llm.neighbours import search
 from wayfare.llm.packing import pack_documents, pieces_of
 from wayfare.llm.pieces import decode_pieces, encode_pieces
 from wayfare.llm.pseudonyms import pseudonymize
@@ -19,6 +19,7 @@ from wayfare.llm.repair import repair_conversations
 from wayfare.llm.repeats import remove_repeats
 from wayfare.llm.token_store import read_token_store, write_token_store
 from wayfare.llm.tokenizing import vocabulary_path
+from wayfare.llm.vector_index import build_index
 from wayfare.storage import output_folder
 
 

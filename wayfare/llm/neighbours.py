@@ -1,184 +1,154 @@
 """Approximate nearest neighbours by cosine, through multi-index hashing.
 
-Every vector gets a binary code and, by the hash of its id, a shard of bounded size; so copies of
-one vector spread evenly. Each block of queries meets each shard. There a query widens its Hamming
-radius, scoring what it retrieves on the original floats, until a nearer vector is unlikely to lie outside.
+A query's probe keys are joined to the substring tables (`vector_index`), which gives every code
+within a Hamming radius and so the shards that hold candidates. Only these shards and queries meet,
+and the candidates are reranked on their floats there (`reranking`). A search has three rounds:
 
-Shards are searched in waves of growing size. What earlier waves found is the score to beat in the
-next, so radii shrink as the index grows, and most shards return nothing for most queries.
+1. The query's own buckets name the shard with most candidates, which gives a score to beat.
+2. That score fixes the radius. All other shards with a code inside it are searched.
+3. A query whose radius is still wider than its probes reach meets the remaining shards. That is
+   the exact way for vectors without near neighbours.
+
+In each round a shard moves at most once, and its queries stream past it.
 """
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
-from math import acos, ceil, pi, sqrt
-from statistics import NormalDist
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.llm.hamming import CODE_BITS, BinaryCoder, MultiIndex, learn_coder
+from wayfare.functions.columns import derive, named
+from wayfare.llm.batches import runs_of
+from wayfare.llm.hamming import CODE_BITS, Substrings
+from wayfare.llm.reranking import FOUND, Shard
+from wayfare.llm.vector_index import BUCKET, SHARD, VectorIndex, usable_vectors, with_codes
+from wayfare.operators.lookup import having_keys, look_up
 from wayfare.session import shuffle_partitions
-from wayfare.storage import materialize
-
-# The numbers in one shard or one block of queries, which bound a task's memory.
-SHARD_FLOATS = 2**20
-
-_WAVE_GROWTH = 8
-
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-
-
-@dataclass(frozen=True)
-class VectorIndex:
-    """A stored table of `shard`, `vec_id`, `embedding` and `code`, and the coder that made the codes."""
-
-    rows: DataFrame
-    coder: BinaryCoder
-    shards: int
-    shard_rows: int
-
-
-def _usable(vectors: DataFrame) -> DataFrame:
-    finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    return vectors.select(F.col("vec_id").cast("bigint"), "embedding").where(
-        F.isnotnull("vec_id") & finite & F.exists("embedding", lambda value: value != 0)
-    )
-
+from wayfare.storage import empty_table, materialize
 
-def _unit_rows(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    rows = np.array(pa.chunked_array(vectors).combine_chunks().flatten(), np.float64).reshape(-1, dimensions)
-    # Scaling by a power of two is exact, and keeps the squares of extreme numbers finite.
-    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+# The buckets that one query may open across the cluster. A wider radius no longer spares many shards.
+MAX_PROBES = 512
 
+# Queries that agree in these probe once.
+_QUESTION = ["length", "code", "radius"]
 
-def build_index(vectors: DataFrame, sample_rows: int = 10_000, shard_floats: int = SHARD_FLOATS) -> VectorIndex:
-    """Index every row of `vec_id` and `embedding`; the coder is learned from about `sample_rows` of them.
 
-    Rows without an id take no part, nor do vectors that are null, zero, hold a null or non-finite
-    number, or differ from the commonest length. An empty index finds nothing.
-    """
-    usable = _usable(vectors)
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-    dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = usable.where(F.size("embedding") == dimensions)
-    draw = F.xxhash64("vec_id", "embedding")
-    sample = usable.where(F.pmod(draw, F.lit(count // sample_rows + 1)) == 0).distinct().toArrow().sort_by("vec_id")
-    coder = learn_coder(_unit_rows(sample["embedding"], dimensions))
-    shard_rows = max(shard_floats // dimensions, 1)
-    shards = max(ceil(count / shard_rows), 1)
-
-    @F.arrow_udf("bigint")
-    def encode(embeddings: pa.Array) -> pa.Array:
-        return pa.array(coder.encode(_unit_rows(embeddings, dimensions)).view(np.int64))
-
-    shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
-    rows = materialize(usable.withColumns({"shard": shard, "code": encode("embedding")}))
-    return VectorIndex(rows, coder, shards, shard_rows)
-
-
-def search(index: VectorIndex, queries: DataFrame, neighbours: int = 5, confidence: float = 0.97) -> DataFrame:
+def search(
+    index: VectorIndex, queries: DataFrame, neighbours: int = 5, confidence: float = 0.97, max_probes: int = MAX_PROBES
+) -> DataFrame:
     """For each query (`vec_id`, `embedding`), the nearest rows with another id: `query_id`, `rank`, `vec_id`, `score`.
 
     The score is the cosine in double precision, and ties go to the smaller id. `confidence` is the
     chance with which a row as near as the last one returned is retrieved; at 1 the search is exact.
-    Queries that could not be indexed get no rows. An id that repeats counts once, with its best score.
+    A query meets all vectors of its own length. One that could not be indexed gets no rows, and
+    other columns are not read. An id that repeats, on either side, counts once, with its best score.
     """
-    queries = _usable(queries).where(F.size("embedding") == len(index.coder.centre))
-    blocks = max(ceil(queries.count() / index.shard_rows), 1)
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-    first_wave, *later_waves = _waves(index.shards)
-    unbounded = queries.withColumn("floor", F.lit(None).cast("double"))
-    best = _ranked(_search_wave(index, first_wave, unbounded, blocks, neighbours, confidence), neighbours)
-    for wave in later_waves:
-        best = materialize(best)
-        floors = best.where(F.col("rank") == neighbours).selectExpr("query_id AS vec_id", "score AS floor")
-        found = _search_wave(index, wave, queries.join(floors, "vec_id", "left"), blocks, neighbours, confidence)
-        best = _ranked(found.unionByName(best.drop("rank")), neighbours)
-    return best
-
-
-def _waves(shards: int) -> Iterator[range]:
-    start, end = 0, _WAVE_GROWTH
-    while start < shards:
-        yield range(start, min(end, shards))
-        start, end = end, end * _WAVE_GROWTH
-
-
-def _search_wave(
-    index: VectorIndex, wave: range, queries: DataFrame, blocks: int, neighbours: int, confidence: float
-) -> DataFrame:
-    """Per query and shard of the wave, the nearest rows that may reach the query's `floor`, if it has one."""
-    coder, rows = index.coder, index.rows.where(F.col("shard").between(wave[0], wave[-1]))
-    # A tile's work is out of proportion to its bytes, so its partitions must not be coalesced.
-    tasks = shuffle_partitions(queries.sparkSession)
-    asking, answering = (
-        side.withColumn(key, F.explode(F.sequence(F.lit(others[0]), F.lit(others[-1]))))
-        .repartition(tasks, "shard", "block")
-        .groupBy("shard", "block")
-        for side, key, others in ((queries, "shard", wave), (rows, "block", range(blocks)))
+    probes = _probe_sequence(index.substrings, max_probes)
+    reach = probes[-1]["step"]
+    # Of equal vectors only the first few ids can be anyone's neighbours.
+    needed = f"copy_no <= {neighbours + 1}"
+    tables, rows = index.tables.where(needed), index.rows.where(needed)
+
+    def fullest_shard(asking: DataFrame) -> DataFrame:
+        found = _shards_in_reach(asking, tables, index.crowded, probes[: len(index.substrings.bits)])
+        return found.groupBy(*_QUESTION).agg(*named(shard="max_by(shard, struct(candidates, shard))"))
+
+    def candidate_shards(asking: DataFrame) -> DataFrame:
+        return _shards_in_reach(asking, tables, index.crowded, probes)
+
+    def all_shards(asking: DataFrame) -> DataFrame:
+        return derive(rows.select(*SHARD).distinct(), beyond_reach="true")
+
+    coded = with_codes(usable_vectors(queries).distinct(), index.coders)
+    asked = materialize(derive(coded, query_no="monotonically_increasing_id()"))
+    best = _ranked(empty_table(queries.sparkSession, FOUND), neighbours)
+    visited = empty_table(queries.sparkSession, "query_no bigint, length int, shard bigint")
+    for route in (fullest_shard, candidate_shards, all_shards):
+        to_beat = best.where(f"rank = {neighbours}").selectExpr("query_no", "score AS floor", "radius")
+        asking = asked.join(to_beat, "query_no", "left").transform(
+            derive, radius=f"least(radius, {reach})", beyond_reach=f"nvl(radius, {CODE_BITS}) > {reach}"
+        )
+        routes = materialize(route(asking))
+        visits = asking.join(routes, [name for name in routes.columns if name in asking.columns])
+        visits = materialize(visits.select(*visited.columns).join(visited, visited.columns, "left_anti"))
+        if not visits.isEmpty():
+            found = _visit(index, rows, asking, visits, neighbours, confidence)
+            best, visited = materialize(_ranked(found.unionByName(best.drop("rank")), neighbours)), visited.union(visits)
+    return _ranked(derive(best, query_no="0L"), neighbours).select("query_id", "rank", "vec_id", "score")
+
+
+def _probe_sequence(substrings: Substrings, max_probes: int) -> list[dict[str, int]]:
+    """The `step`, `table`, `mask` and `flip` of each probe, for as many whole steps as the limit allows."""
+    sequence = []
+    for step in range(CODE_BITS + 1):
+        table, flips = substrings.probes(step)
+        if sequence and len(sequence) + len(flips) > max_probes:
+            break
+        mask = int(substrings.masks.view(np.int64)[table])
+        sequence += [{"step": step, "table": table, "mask": mask, "flip": flip} for flip in flips.view(np.int64).tolist()]
+    return sequence
+
+
+def _shards_in_reach(asking: DataFrame, tables: DataFrame, crowded: DataFrame, probes: list[dict]) -> DataFrame:
+    """Per `code`, `radius` and `shard`, the `candidates` within that radius in the buckets that the probes open."""
+    sequence = F.from_json(F.lit(json.dumps(probes)), "array<struct<step: int, table: int, mask: bigint, flip: bigint>>")
+    keys = (
+        asking.select(*_QUESTION)
+        .distinct()
+        .select("*", F.inline(sequence))
+        .where("step <= radius")
+        .selectExpr(*_QUESTION, "table", "(code & mask) ^ flip AS key")
+    )
+    return (
+        look_up(keys, crowded, BUCKET, "left", stored=True)
+        .transform(derive, part="explode(sequence(0, nvl(parts, 1) - 1))")
+        .join(tables.withColumnRenamed("code", "met").hint("shuffle_hash"), [*BUCKET, "part"])
+        .where("bit_count(code ^ met) <= radius")
+        .groupBy(*_QUESTION, "shard")
+        .agg(*named(candidates="sum(rows)"))
     )
 
-    def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard, coder, neighbours, confidence)
 
-    return asking.cogroup(answering).applyInArrow(search_tile, "query_id bigint, vec_id bigint, score double")
+def _visit(
+    index: VectorIndex, rows: DataFrame, asking: DataFrame, visits: DataFrame, neighbours: int, confidence: float
+) -> DataFrame:
+    """What each query finds in each shard that the stored `visits` send it to."""
+    coders = index.coders
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (length, _, is_query), runs in groupby(runs_of(batches, [*SHARD, "is_query"]), itemgetter(0)):
+            parts = map(itemgetter(1), runs)
+            if not is_query:
+                shard = Shard(pa.Table.from_batches(parts), coders()[length], neighbours, confidence)
+            else:
+                yield from (found for part in parts for found in shard.answer(part))
+
+    vector = [*SHARD, "vec_id", "embedding", "code"]
+    hosts = having_keys(rows, visits.select(*SHARD).distinct()).selectExpr(*vector, "0 AS is_query")
+    visitors = asking.join(visits, ["query_no", "length"]).selectExpr(*vector, "1 AS is_query", "query_no", "floor")
+    # A shard's work is out of proportion to its bytes, so these partitions must not be coalesced.
+    return (
+        hosts.unionByName(visitors, allowMissingColumns=True)
+        .repartition(shuffle_partitions(rows.sparkSession), *SHARD)
+        .sortWithinPartitions(*SHARD, "is_query")
+        .mapInArrow(answer, FOUND)
+    )
 
 
 def _ranked(found: DataFrame, neighbours: int) -> DataFrame:
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= neighbours)
-
-
-def _radius_for(cosine: float, lengths: float, confidence: float) -> float:
-    """The Hamming radius that holds, with that confidence, a vector with this cosine to the query.
-
-    A plane parts two vectors with the chance angle / pi. The angle is seen from the coder's centre,
-    from where the product of their `lengths` is less than 1.
-    """
-    if confidence >= 1:
-        return CODE_BITS
-    chance = acos(min(max(1 - (1 - cosine) / lengths, -1), 1)) / pi
-    return CODE_BITS * chance + NormalDist().inv_cdf(confidence) * sqrt(CODE_BITS * chance * (1 - chance))
-
-
-def _search_shard(block: pa.Table, shard: pa.Table, coder: BinaryCoder, neighbours: int, confidence: float) -> pa.Table:
-    if not len(block) or not len(shard):
-        return _FOUND.empty_table()
-    units, queries = (_unit_rows(side["embedding"], len(coder.centre)) for side in (shard, block))
-    ids, tables = shard["vec_id"].to_numpy(), MultiIndex(shard["code"].to_numpy().view(np.uint64))
-    short_length = np.quantile(np.linalg.norm(units - coder.centre, axis=1), 0.05)
-    # Single precision, with an allowance for its rounding, rules out most rows faster.
-    coarse, rounding = units.astype(np.float32), (units.shape[1] + 4) * float(np.finfo(np.float32).eps)
-    nearest, codes, floors = {}, coder.encode(queries), block["floor"].fill_null(-np.inf).to_numpy()
-    for query_id, query, code, floor in zip(block["vec_id"].to_pylist(), queries, codes, floors, strict=True):
-        lengths = max(short_length * np.linalg.norm(query - coder.centre), 1e-12)
-        best_ids, best_scores = nearest.get(query_id, (ids[:0], np.empty(0)))
-        coarse_query, enough = query.astype(np.float32), _radius_for(floor, lengths, confidence)
-        for radius, rows in enumerate(tables.shells(code)):
-            if len(rows := rows[coarse.take(rows, axis=0) @ coarse_query >= floor - rounding]):
-                rows = rows[ids[rows] != query_id]
-                # Unlike the product above, this sum rounds alike for equal vectors, so they tie.
-                scores = np.append(best_scores, (units[rows] * query).sum(axis=1))
-                best_ids, best_scores = _best(np.append(best_ids, ids[rows]), scores, neighbours)
-                if len(best_ids) == neighbours and best_scores[-1] > floor:
-                    floor, enough = best_scores[-1], _radius_for(best_scores[-1], lengths, confidence)
-            if radius >= enough:
-                break
-        nearest[query_id] = best_ids, best_scores
-    found_ids, found_scores = map(np.concatenate, zip(*nearest.values(), strict=True))
-    query_ids = np.repeat(list(nearest), [len(best_ids) for best_ids, _ in nearest.values()])
-    return pa.table([query_ids, found_ids, found_scores], schema=_FOUND)
-
-
-def _best(ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids with the highest scores, best first."""
-    order = np.lexsort((ids, -scores))
-    kept = order[np.sort(np.unique(ids[order], return_index=True)[1])[:count]]
-    return ids[kept], scores[kept]
+    """Each query's best distinct ids, in one shuffle."""
+    return (
+        found.repartition("query_id", "query_no")
+        .groupBy("query_id", "query_no", "vec_id")
+        .agg(*named(score="max(score)", radius="min(radius)"))
+        .transform(derive, rank="row_number() OVER (PARTITION BY query_id, query_no ORDER BY score DESC, vec_id)")
+        .where(f"rank <= {neighbours}")
+    )
 
 
 def measure_recall(index: VectorIndex, queries: DataFrame, neighbours: int = 5, confidence: float = 0.97) -> float:
