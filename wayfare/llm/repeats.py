@@ -111,7 +111,8 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int],
             spans = spans.union(_sorted_out(fetched, ceil(sizes[False] / bucket_bytes), window))
         if True in sizes:
             crowd = _with_data(undecided.where("crowded"), texts).selectExpr("digest AS owner", "copied", "data")
-            spans = spans.union(_repeated_spans(materialize(crowd), window, longer, bucket_bytes))
+            # Unmerged, all the small spans of a stretch would be handed to each of its copies.
+            spans = _merged(spans.union(_repeated_spans(materialize(crowd), window, longer, bucket_bytes)), "digest")
     return (
         suspects.selectExpr("digest", "owner", "start AS shift")
         .join(materialize(spans).hint("shuffle_hash"), "digest")
@@ -119,17 +120,16 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int],
     )
 
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """One row per `owner` with its maximal `spans` in order."""
-    by_start = "PARTITION BY owner ORDER BY start, end"
+def _merged(spans: DataFrame, key: str) -> DataFrame:
+    """The maximal runs (`start`, `end`) that the spans of each key cover."""
+    by_start = f"PARTITION BY {key} ORDER BY start, end"
     reach = f"max(end) OVER ({by_start} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
         derive(spans.distinct(), opens=f"start > nvl({reach}, -1)")
         .transform(derive, span_no=f"sum(int(opens)) OVER ({by_start})")
-        .groupBy("owner", "span_no")
+        .groupBy(key, "span_no")
         .agg(*named(start="min(start)", end="max(end)"))
-        .groupBy("owner")
-        .agg(*named(spans="sort_array(collect_list(struct(start, end)))"))
+        .drop("span_no")
     )
 
 
@@ -171,7 +171,8 @@ def remove_repeats(
         owner.alias("owner"), *named(copied="false", data="binary(text)")
     )
     anchor_sizes = (window // 4, window - window // 16, window)
-    found = _merged(_repeated_spans(texts, window, anchor_sizes, bucket_bytes)).alias("found")
+    runs = _merged(_repeated_spans(texts, window, anchor_sizes, bucket_bytes), "owner")
+    found = runs.groupBy("owner").agg(*named(spans="sort_array(collect_list(struct(start, end)))")).alias("found")
 
     spans = F.coalesce("found.spans", F.array())
     results = {spans_column: spans, kept_column: _outside(F.coalesce("doc.text", F.lit("")), spans)}
