@@ -9,8 +9,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tests.event_log import logged_work
 from tests.llm.support import ODD_TEXTS, awkward_texts, documents, prose, repeatable
 from tests.support import rows_of, side_by_side
+from wayfare.llm import neighbourhoods, strays
 from wayfare.llm.jobs import near_duplicate_groups
 from wayfare.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from wayfare.llm.neighbourhoods import link_neighbourhoods
@@ -65,8 +67,10 @@ CLASHES = ["1 AS kept", "2 AS component_id", "3 AS sketch", "4 AS leader", "5 AS
 @pytest.fixture(scope="module")
 def outcomes(spark, corpus):
     odd = documents(spark, ODD_ROWS).selectExpr("lang", "* EXCEPT (lang)", *CLASHES)
+    hard = documents(spark, hard_cases().items())
     jobs = {
-        "hard": lambda: find_near_duplicates(documents(spark, hard_cases().items()), tile_documents=8),
+        "hard in small blocks": lambda: find_near_duplicates(hard, tile_documents=3, block_shingles=400),
+        "hard": lambda: find_near_duplicates(hard, tile_documents=8),
         "odd": lambda: find_near_duplicates(odd),
         "odd dropped": lambda: drop_near_duplicates(odd),
         "empty": lambda: drop_near_duplicates(documents(spark, [])),
@@ -96,7 +100,7 @@ def test_the_sketches_let_every_pair_at_the_threshold_through(union):
     for seed in range(60):
         words, cut = [f"{seed}.{place}" for place in range(union + 4)], seed % (union // 4 + 1)
         pair = pa.array([" ".join(words[cut:]), " ".join(words[: len(words) - union // 4 + cut])])
-        assert Tile(pair, Similarity()).join_groups(np.array([1, 2]), 2).tolist() == [1, 1]
+        assert Tile(pair, Similarity()).join_groups(np.array([1, 2])).tolist() == [1, 1]
 
 
 def test_a_threshold_that_the_sketches_cannot_resolve_is_refused():
@@ -104,16 +108,89 @@ def test_a_threshold_that_the_sketches_cannot_resolve_is_refused():
         Similarity(percent=20, sketch_size=16)
 
 
-def test_hard_cases_in_small_tiles_equal_brute_force(outcomes):
-    assert outcomes["hard"].result() == by_brute_force(hard_cases())
+@pytest.mark.parametrize("case", ["hard", "hard in small blocks"])
+def test_hard_cases_in_small_tiles_equal_brute_force(outcomes, case):
+    assert outcomes[case].result() == by_brute_force(hard_cases())
 
 
-def test_a_crowd_that_only_shares_a_passage_is_not_compared_across_tiles(spark, capsys):
-    docs = documents(spark, [(own, " ".join(prose("passage", 104) + prose(own, 17))) for own in range(60)])
-    members = docs.selectExpr("0L AS leader", "doc_id", "117L AS n_shingles")
-    links = link_neighbourhoods(members, docs.select("doc_id", "text"), Similarity(), tile_documents=4)
-    links.explain()
-    assert "InArrow" not in capsys.readouterr().out and links.collect() == []
+@repeatable
+@given(st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=9), st.sets(st.integers(0, 12)))
+def test_deviations_from_any_text_decide_links_exactly(sets, reference):
+    deviations = pa.array([list(own ^ reference) for own in sets], pa.list_(pa.int64()))
+    block = strays.Block(deviations, np.array(list(map(len, sets))), 75)
+    for one, own in enumerate(sets):
+        linked = [4 * len(own & other) >= 3 * len(own | other) for other in sets]
+        assert block.linked_to(one).tolist() == linked and (block.may_link[one] or sum(linked) == 1)
+
+
+def watch(monkeypatch, module, name, look=lambda rows: rows.count()):
+    """What is seen in each frame that a step of a module is given from now on, by default its number of rows."""
+    given, step = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda rows, *more: given.append(look(rows)) or step(rows, *more))
+    return given
+
+
+def test_a_crowd_that_shares_a_passage_meets_across_blocks_only_by_its_rare_shingles(spark, monkeypatch):
+    loners = [prose("passage", 104) + prose(own, 17) for own in range(60)]
+    twins = [prose("passage", 104) + prose(100 + own // 2, 40) + [str(own)] for own in range(20)]
+    rows = [(node, len(words) - 4, " ".join(words)) for node, words in enumerate(loners + twins)]
+    texts = spark.createDataFrame(rows, "node bigint, n_shingles bigint, text string")
+    members = texts.selectExpr("0L AS leader", "node", "n_shingles")
+    blocks = watch(monkeypatch, strays, "_compare_blocks", look=lambda rows: rows)
+    links = link_neighbourhoods(members, texts, Similarity(), tile_documents=4, block_shingles=600)
+    assert {tuple(sorted(link)) for link in links.collect()} == {(node, node + 1) for node in range(60, 80, 2)}
+    crowds = rows_of(blocks[1].groupBy("crowd").count())
+    assert crowds and all(first >= 60 and size == 2 for first, size in crowds)
+
+
+def template_crowd(count):
+    """Pages that fill four random places of one template with one of three values."""
+    draw, texts = random.Random(0), {}
+    for doc_id in range(count):
+        words = prose("template", 150)
+        for place in draw.sample(range(150), 4):
+            words[place] = draw.choice(["red", "green", "blue"])
+        texts[doc_id] = " ".join(words)
+    return texts
+
+
+def components_by_matrix(texts):
+    sets, numbers = list(map(shingle_set, texts.values())), {}
+    columns = [[numbers.setdefault(shingle, len(numbers)) for shingle in own] for own in sets]
+    holds = np.zeros((len(sets), len(numbers)), np.float32)
+    for row, own in zip(holds, columns):
+        row[own] = 1
+    linked, labels = 7 * (holds @ holds.T) >= 3 * np.add.outer(holds.sum(1), holds.sum(1)), np.arange(len(sets))
+    while ((smallest := np.where(linked, labels, len(sets)).min(axis=1)) < labels).any():
+        labels = smallest[smallest]
+    return list(enumerate(labels.tolist()))
+
+
+def test_twice_a_template_crowd_copies_about_twice_the_text(spark, monkeypatch, tmp_path):
+    tiles, copies, costs = watch(monkeypatch, neighbourhoods, "_compare_tiles"), {}, {}
+    for count in (1500, 3000):
+        texts = template_crowd(count)
+        with logged_work(spark, tmp_path / str(count)) as costs[count]:
+            found = rows_of(find_near_duplicates(documents(spark, texts.items())), "doc_id", "component_id")
+        assert found == components_by_matrix(texts)
+        copies[count] = tiles.pop() + tiles.pop()
+    assert copies[3000] <= 2.3 * copies[1500] and costs[3000].shuffled_bytes <= 2.3 * costs[1500].shuffled_bytes
+
+
+def test_ten_thousand_equal_rows_are_compared_as_one(spark, monkeypatch, tmp_path):
+    text, tiles = " ".join(prose("copied", 100)), watch(monkeypatch, neighbourhoods, "_compare_tiles")
+    docs = documents(spark, [(1, text), (2, f"{text} end")])
+    with logged_work(spark, tmp_path / "log") as work:
+        found = find_near_duplicates(docs.selectExpr("explode(array_repeat(doc_id, 10000)) AS doc_id", "text"))
+    assert rows_of(found.groupBy("doc_id", "component_id").count()) == [(1, 1, 10_000), (2, 1, 10_000)]
+    assert tiles == [2] and work.shuffled < 1000
+
+
+def test_dropping_joins_the_groups_of_earlier_texts_and_settles_ties_by_the_text(spark):
+    story = " ".join(prose("story", 100))
+    earlier = documents(spark, [(1, story), (2, f"{story} one"), (3, f"{story} two"), (4, "alone")])
+    docs = documents(spark, [(2, "one"), (3, "two"), (4, "b", "en"), (4, "a", "fr"), (4, "a", "de"), (5, "TWO")])
+    assert rows_of(drop_near_duplicates(docs, earlier=earlier)) == [(2, "one", None, None, 3), (4, "a", "de", None, 1)]
 
 
 def test_the_job_equals_brute_force(outcomes, corpus_texts):

@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents, from bottom-k MinHash sketches.
 
-1. Documents with equal sets of shingles are represented by one of them.
+1. Rows with equal sets of shingles are represented by one of them, whatever their ids.
 2. Each retained value has an inverted list. Linked documents share many values, so a document is
    listed only under its rarest few, which keeps common passages from bringing strangers together.
 3. The lists that one document leads are united into its neighbourhood. Any two documents that
@@ -15,45 +15,53 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.functions.columns import named
+from wayfare.functions.columns import derive, named
 from wayfare.llm.batches import text_spans
 from wayfare.llm.neighbourhoods import TILE_DOCUMENTS, link_neighbourhoods
 from wayfare.llm.sketches import Similarity, sketch_texts
-from wayfare.operators.graph.components import with_components
+from wayfare.llm.strays import BLOCK_SHINGLES
+from wayfare.operators.graph.components import renamed, with_components
 from wayfare.operators.lookup import look_up
 from wayfare.operators.sizing import broadcast_if_few
-from wayfare.storage import materialize
+from wayfare.storage import materialize, scratch_folder, short_lived_scratch, write_table
 
-_SKETCHES = "doc_id bigint, n_shingles bigint, set_digest binary, sketch array<bigint>, least_overlap int"
+_ROW = ["doc_id", "text_hash"]
+_SKETCHES = "doc_id bigint, text_hash bigint, n_shingles bigint, set_digest binary, sketch array<bigint>, least_overlap int"
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text")
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The stored sketch of every row, and a number of its own as its `node`."""
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[span] for batch in batches for span in text_spans(batch["text"])):
-            yield pa.record_batch({"doc_id": rows["doc_id"], **sketch_texts(rows["text"], similarity)})
+            yield pa.record_batch({**{name: rows[name] for name in _ROW}, **sketch_texts(rows["text"], similarity)})
 
-    return docs.mapInArrow(sketch, _SKETCHES)
+    return materialize(derive(_identified(docs).mapInArrow(sketch, _SKETCHES), node="monotonically_increasing_id()"))
 
 
 def _inverted_lists(sketches: DataFrame) -> DataFrame:
-    """Rows of `value`, `doc_id`, `n_shingles` and `typicality`, such that linked documents share a value.
+    """Rows of `value`, `node`, `n_shingles` and `typicality`, such that linked documents share a value.
 
     With all values in order of rarity, the first that two documents share comes no later than
     their `least_overlap` places from the end. A value that only one document retains has no list.
     """
-    postings = sketches.selectExpr("explode(sketch) AS value", "doc_id")
+    postings = sketches.selectExpr("explode(sketch) AS value", "node")
     # Stored, so that Spark can split the join below where a value is very common.
     shared = materialize(postings.groupBy("value").agg(*named(holders="count(*)")).where("holders > 1"))
     return (
         postings.join(shared.hint("shuffle_hash"), "value")
-        .repartition("doc_id")
-        .groupBy("doc_id")
+        .repartition("node")
+        .groupBy("node")
         .agg(*named(by_rarity="sort_array(collect_list(struct(holders, value)))", typicality="sum(holders)"))
-        .join(sketches.select("doc_id", "n_shingles", "least_overlap"), "doc_id")
+        .join(sketches.select("node", "n_shingles", "least_overlap"), "node")
         .where("size(by_rarity) >= least_overlap")
         .selectExpr(
             "explode(slice(by_rarity.value, 1, size(by_rarity) - least_overlap + 1)) AS value",
-            "doc_id",
+            "node",
             "n_shingles",
             "typicality",
         )
@@ -61,67 +69,93 @@ def _inverted_lists(sketches: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(lists: DataFrame) -> DataFrame:
-    """Rows of `leader`, and the `doc_id` and `n_shingles` of a member.
+    """Rows of `leader`, and the `node` and `n_shingles` of a member.
 
     A list is led by its most typical document, the likeliest to be linked with the others.
     """
     leaders = materialize(
         lists.groupBy("value")
-        .agg(*named(leader="max_by(doc_id, struct(typicality, doc_id))", members="count(*)"))
+        .agg(*named(leader="max_by(node, struct(typicality, node))", members="count(*)"))
         .where("members > 1")
         .drop("members")
     )
-    return lists.join(leaders, "value").select("leader", "doc_id", "n_shingles").distinct()
-
-
-def _smallest_connected(links: DataFrame) -> DataFrame:
-    """For each `node` that a link touches, the smallest id that it can reach, as `component_id`."""
+    return lists.join(leaders, "value").select("leader", "node", "n_shingles").distinct()
+
+
+def _links(docs: DataFrame, sketches: DataFrame, similarity: Similarity, **sizes: int) -> DataFrame:
+    """Stored links (`src`, `dst`) between ids that connect all near duplicates. All other working tables are freed."""
+    folder = scratch_folder(docs.sparkSession)
+    with short_lived_scratch(docs.sparkSession):
+        comparable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+        alike = named(original="min(doc_id)", speaker="min(node)", copies="count(*)")
+        copied = materialize(comparable.groupBy("set_digest").agg(*alike).where("copies > 1").drop("copies"))
+        marked = look_up(comparable, copied, ["set_digest"], "left", stored=True)
+        speakers = marked.where("speaker IS NULL OR speaker = node")
+        members = materialize(_neighbourhoods(materialize(_inverted_lists(speakers))))
+        wanted = materialize(sketches.select(*_ROW, "node", "n_shingles").join(members, "node", "left_semi"))
+        texts = look_up(_identified(docs), wanted, _ROW, stored=True).select("node", "n_shingles", "text")
+        links = link_neighbourhoods(members, materialize(texts.distinct()), similarity, **sizes)
+        for end in links.columns:
+            links = renamed(links, end, wanted.select("node", "doc_id"))
+        links = links.union(marked.select("doc_id", "original")).where("src != dst")
+        return write_table(links, f"{folder}/links")
+
+
+def _smallest_connected(links: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """For each `doc_id` that a link touches, or each of them `among` some, the smallest such id that it can reach."""
     nodes = links.selectExpr("explode(array(src, dst)) AS node").distinct()
+    nodes = nodes if among is None else nodes.join(among.selectExpr("doc_id AS node"), "node", "left_semi")
     labelled = materialize(with_components(nodes, links))
     smallest = materialize(labelled.groupBy("component").agg(*named(component_id="min(node)")))
-    return labelled.join(smallest, "component").select("node", "component_id")
+    return labelled.join(smallest, "component").selectExpr("node AS doc_id", "component_id")
 
 
 def find_near_duplicates(
-    docs: DataFrame, similarity: Similarity | None = None, tile_documents: int = TILE_DOCUMENTS
+    docs: DataFrame,
+    similarity: Similarity | None = None,
+    tile_documents: int = TILE_DOCUMENTS,
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, `component_id` (the smallest id that links reach) and `kept` (it is that id).
 
-    Whole texts are compared, by default on five-word shingles at a Jaccard similarity of 0.75. A
-    text that is null or has no word is linked with nothing. So is a row without an id, which has no
-    component and is kept. Rows that repeat an id are one document, with the links of all its texts.
+    Whole texts of any length are compared, by default on five-word shingles at a Jaccard similarity
+    of 0.75. A text that is null or has no word is linked with nothing. So is a row without an id,
+    which has no component and is kept. Rows that repeat an id are one document, with the links of
+    all its texts, and each gets its verdict. Other columns are not read; an empty table gives no rows.
     """
     similarity = similarity or Similarity()
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    sketches = materialize(_sketches(docs, similarity))
-    comparable = "doc_id IS NOT NULL AND n_shingles > 0"
-    digests = sketches.where(comparable).select("doc_id", "set_digest")
-    copied = digests.groupBy("set_digest").agg(*named(original="min(doc_id)", last="max(doc_id)"))
-    copies = digests.join(materialize(copied.where("original < last")), "set_digest").where("doc_id != original")
-    copies = materialize(copies.select(*digests.columns, "original"))
-
-    marked = look_up(sketches.where(comparable), copies, digests.columns, "left", stored=True)
-    members = materialize(_neighbourhoods(materialize(_inverted_lists(marked.where("original IS NULL")))))
-    near_links = link_neighbourhoods(members, docs, similarity, tile_documents)
-    links = materialize(near_links.union(copies.select("doc_id", "original")))
-    components = _smallest_connected(links).withColumnRenamed("node", "doc_id")
+    sketches = _sketches(docs, similarity)
+    links = _links(docs, sketches, similarity, tile_documents=tile_documents, block_shingles=block_shingles)
     return (
-        sketches.select("doc_id", "n_shingles")
-        .join(components, "doc_id", "left")
-        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        look_up(sketches.select("doc_id", "n_shingles", "node"), _smallest_connected(links), ["doc_id"], "left")
+        .selectExpr("doc_id", "n_shingles", "nvl(component_id, doc_id) AS component_id")
         .withColumn("kept", F.expr("doc_id <=> component_id"))
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity | None = None, earlier: DataFrame | None = None
+) -> DataFrame:
     """One row of each group of near duplicates, that with the smallest `doc_id`, with all its columns.
 
-    Of rows that repeat a kept id one stays; rows without an id all stay.
+    `earlier` has the texts of these and other ids before some cleaning. Documents that were linked
+    then are in one group too, because cleaning can take away just what two copies had in common.
+
+    Rows without an id all stay, and so does every id without words. Of rows that repeat a kept id,
+    the one with the least text stays, then the one whose columns are least as JSON. No column is
+    added, so no name can clash, and an empty table stays empty.
     """
-    verdicts = find_near_duplicates(docs, similarity).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
-    exceptions = materialize(verdicts.where("NOT kept OR count > 1").select("doc_id", "kept"))
+    similarity = similarity or Similarity()
+    links = _links(docs, _sketches(docs, similarity), similarity)
+    if earlier is not None:
+        links = links.union(_links(earlier, _sketches(earlier, similarity), similarity))
+    ids = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count()
+    verdicts = derive(ids.join(_smallest_connected(links, ids), "doc_id", "left"), goes="doc_id != component_id")
+    exceptions = materialize(verdicts.where("goes OR count > 1").select("doc_id", "goes"))
     ordinary = docs.join(broadcast_if_few(exceptions.select("doc_id"), exceptions.count()), "doc_id", "left_anti")
-    repeated = exceptions.where("kept").select("doc_id")
+    repeated = exceptions.where("goes IS NOT TRUE").select("doc_id")
     if not repeated.isEmpty():
-        ordinary = ordinary.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        rivals = docs.join(repeated, "doc_id", "left_semi").selectExpr("doc_id", "struct(*) AS row")
+        least = rivals.groupBy("doc_id").agg(*named(row="min_by(row, struct(row.text, to_json(row)))"))
+        ordinary = ordinary.union(least.select("row.*"))
     return ordinary.select(*(f"`{name}`" for name in docs.columns))

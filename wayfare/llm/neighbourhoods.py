@@ -2,133 +2,78 @@
 
 A neighbourhood is cut into tiles, each with a copy of its leader. Within a tile, union sketches
 filter the pairs and full sets verify them. Documents that end up linked to the leader need not
-meet again, so a huge group of near copies costs linear time. The others, the strays, must still
-meet the other tiles, unless too much of their text is theirs alone; that rules out a huge group
-that only shares a passage, again in linear time.
+meet again, so a huge group of near copies costs linear time. For the others, `strays` finds a few
+pairs that join their groups, and only these texts are fetched once more, to be verified in tiles.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wayfare.functions.columns import derive, named
-from wayfare.llm.batches import text_spans
-from wayfare.llm.sketches import Shingler, Similarity, Tile
-from wayfare.operators.lookup import having_keys
+from wayfare.llm.sketches import Similarity, Tile
+from wayfare.llm.strays import BLOCK_SHINGLES, witness_pairs
 from wayfare.session import shuffle_partitions
 from wayfare.storage import materialize
 
 # A tile holds about so many documents, and a long one counts as several.
 TILE_DOCUMENTS = 48
 _WEIGHT = "greatest(n_shingles / 1000, 1)"
-# Strays meet the others in blocks of so many tiles, so that each text is copied less often.
-_TILES_PER_BLOCK = 3
-
-_MEMBER = ("leader", "tiles", "doc_id", "n_shingles")
 
 
-def _compare_tiles(rows: DataFrame, tile: list[str], similarity: Similarity) -> DataFrame:
-    """Each row of each tile with its `group` before, and its `new_group` after, each row that `asks` has met all."""
+def _compare_tiles(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member of each tile with its `group` there and, if its leader has more `tiles`, its `deviation`."""
 
     def compare(members: pa.Table) -> pa.Table:
-        members = members.sort_by([("asks", "descending"), ("leads", "descending"), ("doc_id", "ascending")])
-        askers, leads = np.count_nonzero(members["asks"]), members["leads"].to_numpy()
-        groups = Tile(members["text"].combine_chunks(), similarity).join_groups(members["group"].to_numpy(), askers)
-        groups[np.isin(groups, groups[leads])] = members["leader"][0].as_py()
-        return members.select([*_MEMBER, "group"]).append_column("new_group", [groups])
-
-    return (
-        derive(rows, leads="group = leader")
-        .repartition(shuffle_partitions(rows.sparkSession), *tile)
-        .groupBy(*tile)
-        .applyInArrow(compare, ", ".join(f"{name} bigint" for name in (*_MEMBER, "group", "new_group")))
-    )
-
-
-def _private_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per `leader` and `doc_id`, the number of `private` shingles, which no other of these members has.
-
-    A neighbourhood's shingles are dealt by their hash into as many shares as it has `blocks`.
-    """
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[span] for batch in batches for span in text_spans(batch["text"])):
-            sets = Shingler(rows["text"], similarity.words).hashed()
-            owners = rows.drop_columns("text").take(np.repeat(np.arange(len(sets)), list(map(len, sets))))
-            hashes = np.concatenate(sets)
-            dealt = pa.table(owners).append_column("hash", [hashes]).append_column("share", [hashes % owners["blocks"]])
-            shares = dealt.group_by(["leader", "share"], use_threads=False)
-            yield from shares.aggregate([("hash", "list"), ("doc_id", "list")]).to_batches()
-
-    def count_private(share: pa.Table) -> pa.Table:
-        hashes, owners = (share[name].combine_chunks().flatten().to_numpy() for name in ("hash_list", "doc_id_list"))
-        _, places, holders = np.unique(hashes, return_index=True, return_counts=True)
-        doc_ids, private = np.unique(owners[places[holders == 1]], return_counts=True)
-        return pa.table({"leader": pa.repeat(share["leader"][0], len(doc_ids)), "doc_id": doc_ids, "private": private})
-
-    return (
-        members.select("leader", "blocks", "doc_id", "text")
-        .mapInArrow(deal, "leader bigint, share bigint, hash_list array<bigint>, doc_id_list array<bigint>")
-        .groupBy("leader", "share")
-        .applyInArrow(count_private, "leader bigint, doc_id bigint, private bigint")
-        .groupBy("leader", "doc_id")
-        .agg(*named(private="sum(private)"))
-    )
+        members = members.sort_by([("leads", "descending"), ("node", "ascending")])
+        (head,) = members[:1].drop_columns("text").to_pylist()
+        tile = Tile(members["text"].combine_chunks(), similarity)
+        groups = tile.join_groups(members["node"].to_numpy())
+        groups[groups == groups[0]] = head["node"]
+        deviations = pa.nulls(len(members), pa.list_(pa.int64()))
+        if head["tiles"] > 1:
+            deviations = tile.deviations(from_first=head["refers_to_leader"])
+        compared = members.select(["leader", "node", "n_shingles"])
+        return compared.append_column("group", [groups]).append_column("deviation", [deviations])
 
-
-def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that share enough shingles with the others to be linked even to the `smallest` of them."""
-    private = _private_shingles(members.join(texts, "doc_id"), similarity)
     return (
-        derive(members.join(private, ["leader", "doc_id"], "left"), shared="n_shingles - nvl(private, 0)")
-        .where(f"100 * shared >= {similarity.percent} * (n_shingles + greatest(smallest - shared, 0))")
-        .select(*_MEMBER, "group")
+        derive(rows, leads="node = leader")
+        .repartition(shuffle_partitions(rows.sparkSession), "leader", "tile")
+        .groupBy("leader", "tile")
+        .applyInArrow(compare, "leader bigint, node bigint, n_shingles bigint, group bigint, deviation array<bigint>")
     )
 
 
-def _meetings_of_strays(
-    compared: DataFrame, texts: DataFrame, similarity: Similarity, block_documents: int
-) -> DataFrame | None:
-    """Rows for each `band` of strays to meet each `block` of its neighbourhood; None if none has to."""
-    spread = compared.where("tiles > 1 AND doc_id != leader").selectExpr(*_MEMBER, "new_group AS group")
-    grid = named(
-        blocks=f"ceil(sum({_WEIGHT}) / {block_documents})",
-        bands=f"ceil(sum(IF(group = leader, 0, {_WEIGHT})) / {block_documents})",
-        smallest="min(n_shingles)",
-    )
-    grids = materialize(spread.groupBy("leader").agg(*grid).where("bands > 0"))
-    if grids.isEmpty():
-        return None
-    linkable = materialize(_linkable(spread.join(grids, "leader"), texts, similarity))
-    if linkable.where("group != leader").isEmpty():
-        return None
-    grids = materialize(linkable.groupBy("leader").agg(*grid).where("bands > 0"))
-    own_band, own_block = "pmod(xxhash64(doc_id), bands)", "pmod(xxhash64(doc_id), blocks)"
-    answering = f"transform(sequence(0, bands - 1), band -> struct(band, {own_block} AS block, false AS asks))"
-    asking = f"transform(sequence(0, blocks - 1), block -> struct({own_band} AS band, block, true AS asks))"
-    meetings = f"inline(IF(group = leader, {answering}, concat({answering}, {asking}))) AS (band, block, asks)"
-    return linkable.join(grids, "leader").join(texts, "doc_id").selectExpr("*", meetings)
+def _tiles_of_pairs(pairs: DataFrame, texts: DataFrame, tile_documents: int) -> DataFrame:
+    """The two texts of each pair in one tile, which has no leader."""
+    ends = materialize(pairs.selectExpr("pair", "explode(pair) AS node").join(texts.drop("text"), "node"))
+    tiles = ends.selectExpr(f"nvl(ceil(sum({_WEIGHT}) / {tile_documents}), 1)").first()[0]
+    dealt = ends.selectExpr("node", f"pmod(xxhash64(pair), {tiles}) AS tile").distinct()
+    return derive(dealt.join(texts, "node"), leader="-1L", tiles="1")
 
 
 def link_neighbourhoods(
-    members: DataFrame, docs: DataFrame, similarity: Similarity, tile_documents: int = TILE_DOCUMENTS
+    members: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    tile_documents: int = TILE_DOCUMENTS,
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Enough verified links (`src`, `dst`) to connect whatever is linked under one `leader`.
 
-    `members` is a stored table of `leader`, `doc_id` and `n_shingles`, and `docs` has the texts.
+    `members` is a stored table of `leader`, `node` and `n_shingles`, and `texts` one with the
+    `n_shingles` and `text` of each `node`. Nodes are not negative.
     """
-    texts = materialize(having_keys(docs, members.select("doc_id").distinct()))
-    large = members.groupBy("leader").agg(*named(tiles=f"ceil(sum({_WEIGHT}) / {tile_documents})")).where("tiles > 1")
-    tiles = "explode(IF(doc_id = leader, sequence(0, tiles - 1), array(pmod(xxhash64(doc_id), tiles)))) AS tile"
-    dealt = (
-        derive(members.join(materialize(large), "leader", "left"), tiles="nvl(tiles, 1)")
-        .join(texts, "doc_id")
-        .selectExpr("*", tiles, "doc_id AS group", "true AS asks")
+    # Beside a much longer leader, the deviations would be larger than the members themselves.
+    shape = named(
+        tiles=f"ceil(sum({_WEIGHT}) / {tile_documents})",
+        refers_to_leader="max(IF(node = leader, n_shingles, 0)) <= 2 * avg(n_shingles)",
     )
-    compared = materialize(_compare_tiles(dealt, ["leader", "tile"], similarity))
-    meetings = _meetings_of_strays(compared, texts, similarity, _TILES_PER_BLOCK * tile_documents)
-    if meetings is not None:
-        compared = compared.unionByName(_compare_tiles(meetings, ["leader", "band", "block"], similarity))
-    return compared.where("group != new_group").selectExpr("group AS src", "new_group AS dst")
+    large = materialize(members.groupBy("leader").agg(*shape).where("tiles > 1"))
+    tiles = "explode(IF(node = leader, sequence(0, tiles - 1), array(pmod(xxhash64(node, leader), tiles)))) AS tile"
+    dealt = derive(members.drop("n_shingles").join(large, "leader", "left"), tiles="nvl(tiles, 1)")
+    compared = materialize(_compare_tiles(dealt.join(texts, "node").selectExpr("*", tiles), similarity))
+    pairs = witness_pairs(compared.where("deviation IS NOT NULL AND node != leader"), similarity.percent, block_shingles)
+    if pairs is not None:
+        compared = compared.union(_compare_tiles(_tiles_of_pairs(pairs, texts, tile_documents), similarity))
+    return compared.where("node != group").selectExpr("node AS src", "group AS dst")

@@ -33,7 +33,7 @@ class Shard:
     def _nearest(self, queries: pa.RecordBatch) -> pa.RecordBatch:
         """Widen each query's Hamming radius until a row as near as its last neighbour is unlikely to lie outside."""
         units, codes = unit_rows(queries["embedding"]), queries["code"].to_numpy().view(np.uint64)
-        own_ids, floors = queries["vec_id"].to_numpy(), np.array(queries["floor"].fill_null(-np.inf))
+        own_ids, floors = queries["vec_id"].to_numpy(), queries["floor"].fill_null(-np.inf).to_numpy().copy()
         coarse, radii = units.astype(np.float32), self._coder.radii(units, floors, self._confidence)
         best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
         for step in range(CODE_BITS + 1):

@@ -124,11 +124,11 @@ class Tile:
 
     def __init__(self, texts: pa.Array, similarity: Similarity):
         shingler = Shingler(texts, similarity.words)
-        self._sets, self._percent = shingler.exact(), similarity.percent
+        self._sets, self._hashed, self._percent = shingler.exact(), shingler.hashed(), similarity.percent
         self._sizes = np.array([len(values) for values in self._sets])
         self._least_overlaps = similarity.least_overlap(self._sizes)
         self._sketches = np.full((len(texts), similarity.sketch_size), _NO_VALUE)
-        for sketch, values in zip(self._sketches, shingler.hashed(), strict=True):
+        for sketch, values in zip(self._sketches, self._hashed, strict=True):
             sketch[: len(values)] = values[: similarity.sketch_size]
 
     def _plausible(self, one: int, others: np.ndarray) -> np.ndarray:
@@ -149,13 +149,18 @@ class Tile:
         common = np.diff(offsets_of(shared)[offsets_of(self._sizes[others])])
         return others[100 * common >= self._percent * (len(own) + self._sizes[others] - common)]
 
-    def join_groups(self, groups: np.ndarray, askers: int) -> np.ndarray:
-        """Each text's group after each of the first `askers` is linked with later texts; the smaller label wins.
+    def deviations(self, from_first: bool) -> pa.ListArray:
+        """The hashed shingles in which each text differs from the first one, or else from an empty one."""
+        sets = [np.setxor1d(own, self._hashed[0], assume_unique=True) if from_first else own for own in self._hashed]
+        return pa.ListArray.from_arrays(offsets_of(list(map(len, sets))), np.concatenate(sets))
+
+    def join_groups(self, groups: np.ndarray) -> np.ndarray:
+        """Each text's group once all linked texts are joined; the smaller label wins.
 
         Texts that are already in one group are not compared.
         """
         groups = groups.copy()
-        for one in range(askers):
+        for one in range(len(groups)):
             others = one + np.flatnonzero(groups[one:] != groups[one])
             for narrow in (self._plausible, self._verified):
                 others = narrow(one, others) if len(others) else others
