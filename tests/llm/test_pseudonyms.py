@@ -1,18 +1,22 @@
 """All numbers, addresses and keys here are made up for the tests, or are published test values."""
 
 import re
-from datetime import date
+from contextlib import suppress
+from datetime import date, datetime
 from ipaddress import IPv4Address
+from itertools import combinations
+from unicodedata import category
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, documents, repeatable
+from tests.support import rows_of
 from wayfare.llm.feistel import Permutation
 from wayfare.llm.inputs import PSEUDONYM_KEY_SETTING
-from wayfare.llm.jobs import pseudonymized_documents
-from wayfare.llm.pseudonyms import pseudonymize, replace_values
+from wayfare.llm.jobs import pseudonymized_documents, trial_pseudonyms
+from wayfare.llm.pseudonyms import find_values, pseudonymize, replace_values
 from wayfare.session import using_settings
 
 KEY = b"test key"
@@ -23,10 +27,13 @@ VALUES = {
     "iban": ["GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"],
     "ssn": ["078-05-1120"],
     "phone": ["+1 (202) 555-0143", "202-555-0143", "+12025550143", "(202) 555 0143", "+1 (102) 555-0143"],
-    "foreign_phone": ["+44 20 7946 0958"],
+    "foreign_phone": ["+44 20 7946 0958", "+7 495 123-45-67", "+49 302-555-0143", "+33 1 23 45 67 89"],
     "ipv4": ["192.0.2.14", "0.0.0.0"],
     "date": ["2020-02-29", "29.02.2020", "2/9/1999", "25/12/1980", "1999/12/31"],
-    "email": ["Jo.Doe+7@mail.example.com", "o'neil@example.org", "émile.garcía@example.org", "jo@a.b.c.d.example.org"],
+    "email": [
+        *("Jo.Doe+7@mail.example.com", "o'neil@example.org", "émile.garcía@example.org", "jo@a.b.c.d.example.org"),
+        *("Иван@example.com", "éé@example.com", "İßς@пример.рф", "用户@example.com", "jo_2020-02-29@example.org"),
+    ],
 }
 LOOK_ALIKES = [
     *("4111111111111112", "a4111111111111111", "GB83WEST12345698765432", "666-05-1120", "102-555-0143"),
@@ -35,7 +42,7 @@ LOOK_ALIKES = [
 
 
 def shape(value):
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "0", value)))
+    return [(category(one), one.isascii()) if one.isalnum() else one for one in value]
 
 
 def passes_luhn(number):
@@ -72,6 +79,12 @@ def test_a_pseudonym_keeps_the_format_passes_the_same_checks_and_depends_on_the_
         ("{} 2027", "2223 0031 2200 3222"),
         ("{} BANK", "BE68 5390 0754 7034"),
         ("{} 250 EUR", "BE68 5390 0754 7034"),
+        ("AB12 {}", "4111 1111 1111 1111"),
+        ("order 3456 {}", "4111 1111 1111 1111"),
+        ("card_{}_old", "4111111111111111"),
+        ("请联系{}谢谢", "jo@example.org"),
+        ("{} 12 items", "+49 30 1234567"),
+        ("{} 12 items", "+33 1 23 45 67 89"),
     ],
 )
 def test_what_stands_beside_a_value_neither_hides_it_nor_changes_its_pseudonym(context, value):
@@ -80,6 +93,70 @@ def test_what_stands_beside_a_value_neither_hides_it_nor_changes_its_pseudonym(c
     assert pseudonym(changed, BACKWARDS) == context.format(value)
 
 
+@pytest.mark.parametrize("mailbox", ["иван", "éé", "用户"])
+def test_a_mailbox_in_any_script_changes(mailbox):
+    assert not pseudonym(f"{mailbox}@example.com").startswith(mailbox)
+
+
+@pytest.mark.parametrize(
+    "context, secret",
+    [
+        ('token = "{}"', "0123456789abcdef" * 2),
+        ("DB_PASSWORD={};", "madeUp4TheTest-0000"),
+        ("apiKey: {}", "a1" * 100 + "." + "Zz9" * 50),
+        ("Bearer {}.", "made-up-for-the-test-1"),
+    ],
+)
+def test_an_announced_secret_is_permuted_within_its_alphabet(context, secret):
+    changed, ((kind, start, length),) = replace_values(context.format(secret), FORWARDS)
+    new = changed[start : start + length]
+    assert kind == "secret" and changed == context.format(new) and new != secret and shape(new) == shape(secret)
+    assert bool(re.search("[g-z]", new)) == bool(re.search("[g-z]", secret))
+    assert pseudonym(changed, BACKWARDS) == context.format(secret) and pseudonym(secret) == secret
+
+
+def is_valid_value(value):
+    """Checks that share nothing with the library's."""
+    bare = re.sub("[ -]", "", value)
+    if re.fullmatch(r"[2-6]\d{12,18}|[2-6]\d{3}([ -])\d{4}\1\d{4}\1\d{4}", value):
+        return passes_luhn(bare)
+    if re.fullmatch(r"[A-Z]{2}\d\d([A-Z\d]{11,30}|( [A-Z\d]{4}){2,7})", value):
+        return int("".join(str(int(character, 36)) for character in bare[4:] + bare[:4])) % 97 == 1
+    with suppress(ValueError):
+        return bool(IPv4Address(value))
+    for notation in ("%m/%d/%Y", "%d.%m.%Y", *["%Y-%m-%d"] * (len(value) == 10)):
+        with suppress(ValueError):
+            return " " not in value and 1900 <= datetime.strptime(value, notation).year < 2100
+    ssn, phone = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", r"[2-9]\d\d[.-][2-9]\d\d[ .-]\d{4}"
+    return bool(re.fullmatch(rf"{ssn}|{phone}|\w{{1,64}}@[a-z]+\.[a-z]{{2,9}}", value))
+
+
+FRAGMENTS = [
+    *("4111 1111 1111 1111", "4111111111111111", "5500-0000-0000-0004", "BE68 5390 0754 7034", "078-05-1120"),
+    *("202-555-0143", "2020-02-29", "2/9/1999", "192.0.2.14", "иван@example.com", "+49 30 1234567", "+44 20"),
+    *("AB12", "BE68", "1111", "202", "12", "card", "key=", "@", "+1"),
+]
+fragments = st.sampled_from(FRAGMENTS) | st.integers(2100, 6999).map(str)
+
+
+@repeatable
+@given(st.lists(st.tuples(fragments, st.sampled_from("   -_/,")).map("".join), max_size=7).map("".join))
+def test_a_scan_of_all_word_aligned_substrings_finds_no_valid_value_left(text):
+    changed, spans = replace_values(text, FORWARDS)
+    covered = [place for _, start, length in spans for place in range(start, start + length)]
+    assert covered == sorted(set(covered)) and replace_values(changed, BACKWARDS, spans)[0] == text
+    assert all(old == new or place in covered for place, (old, new) in enumerate(zip(text, changed, strict=True)))
+    borders = sorted({border for word in re.finditer(r"[^\W_]+", text) for border in word.span()})
+    for start, end in combinations(borders, 2):
+        assert not is_valid_value(text[start:end]) or set(covered) & set(range(start, end)), text[start:end]
+
+
+def test_a_card_is_found_after_any_number_and_is_not_lost_to_a_telephone_number():
+    for number in range(2000, 7000, 7):
+        assert "4111 1111 1111 1111" not in pseudonym(f"order {number} 4111 1111 1111 1111")
+    assert find_values("+49 30 1234 4111 1111 1111 1111") == [("foreign_phone", 0, 11), ("card", 12, 19)]
+
+
 def test_pseudonyms_are_valid_by_independent_checks():
     assert passes_luhn(pseudonym("4111111111111111"))
     iban = pseudonym("GB82WEST12345698765432")
@@ -118,7 +195,9 @@ def test_values_are_linked_across_documents_and_odd_rows_stay_as_they_are(spark)
 
 
 def test_the_job_replaces_all_personal_data_with_the_sessions_key_and_nothing_else(spark, corpus, corpus_texts):
-    planted = re.compile(r"\S+@\S+\.com|\b[2-6]\d{15}\b|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+\b")
+    planted = re.compile(
+        r'\S+@\S+\.com|\b[2-6]\d{15}\b|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+\b|(?i:token) = "\w{40}"'
+    )
     with using_settings(spark, {PSEUDONYM_KEY_SETTING: KEY.decode()}):
         rows = pseudonymized_documents(spark, corpus).collect()
     assert len(rows) == len(corpus_texts) and any(row.n_values for row in rows)
@@ -126,3 +205,12 @@ def test_the_job_replaces_all_personal_data_with_the_sessions_key_and_nothing_el
         values = [one for one in planted.findall(corpus_texts[row.doc_id]) if not one.isdigit() or passes_luhn(one)]
         assert row.n_values == len(values) and not any(value in row.text for value in values)
         assert row.text == planted.sub(lambda value: pseudonym(value[0]), corpus_texts[row.doc_id])
+
+
+def test_without_a_secret_the_job_refuses_and_a_trial_is_keyed_by_every_text(spark, tmp_path):
+    for name in ("one", "other"):
+        documents(spark, [(1, "4111111111111111"), (2, name)]).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    with pytest.raises(ValueError, match=PSEUDONYM_KEY_SETTING):
+        pseudonymized_documents(spark, f"{tmp_path}/one")
+    first, again, other = (rows_of(trial_pseudonyms(spark, f"{tmp_path}/{name}"))[0] for name in ("one", "one", "other"))
+    assert first == again != other and passes_luhn(first[1])

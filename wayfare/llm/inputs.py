@@ -1,7 +1,5 @@
 """What the jobs are given: the tables of a data folder, and the session's key for pseudonyms."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.session import ARROW_BATCH_SETTING, DEFAULT_SETTINGS
@@ -9,7 +7,6 @@ from wayfare.storage import read_table, require
 
 # Spark hides settings with such a name in its logs.
 PSEUDONYM_KEY_SETTING = "spark.wayfare.pseudonymSecret"
-_TRIAL_KEY = "a public key, for trials only"
 
 
 def keep_batches_small(spark: SparkSession) -> None:
@@ -28,8 +25,19 @@ def load_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
-    """The session's key for pseudonyms. Without one a public key is used, with a warning."""
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
-    if not key:
-        logging.getLogger(__name__).warning("%s is not set: anyone can reverse the pseudonyms", PSEUDONYM_KEY_SETTING)
-    return (key or _TRIAL_KEY).encode()
+    """The session's key for pseudonyms. There is no default: a session without one is refused."""
+    if not (key := spark.conf.get(PSEUDONYM_KEY_SETTING, None)):
+        raise ValueError(f"Set {PSEUDONYM_KEY_SETTING} to the secret from which pseudonyms are made")
+    return key.encode()
+
+
+def key_or_corpus_digest(docs: DataFrame) -> bytes:
+    """The session's key or, for a trial without one, a digest of all the texts, at the cost of reading them.
+
+    The digest is stored nowhere, and only someone who has every original text can compute it again.
+    Its pseudonyms are the same in each run, but link no other corpus and change with any document.
+    """
+    if docs.sparkSession.conf.get(PSEUDONYM_KEY_SETTING, None):
+        return pseudonym_key(docs.sparkSession)
+    sums = (f"sum(CAST(conv(substring(digest, {first}, 16), 16, 10) AS DECIMAL(28)))" for first in range(1, 64, 16))
+    return str(tuple(docs.selectExpr("sha2(text, 256) AS digest").selectExpr(*sums).first())).encode()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.llm.boilerplate import remove_boilerplate
-from wayfare.llm.inputs import load_corpus_table, pseudonym_key
+from wayfare.llm.inputs import key_or_corpus_digest, load_corpus_table, pseudonym_key
 from wayfare.llm.language import fit_language_model, identify_languages
 from wayfare.llm.merkle import audit_copy, build_manifest, open_manifest
 from wayfare.llm.near_duplicates import find_near_duplicates
@@ -34,14 +34,23 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search(build_index(vectors), vectors.where("vec_id % 50 = 0"), neighbours=5)
 
 
-def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text with pseudonyms for its personal data, their number and their places."""
-    changed = pseudonymize(load_corpus_table(spark, data_dir), pseudonym_key(spark))
-    return changed.selectExpr(
+def _with_pseudonyms(docs: DataFrame, key: bytes) -> DataFrame:
+    return pseudonymize(docs, key).selectExpr(
         "doc_id", "text", "bigint(size(pii_spans)) AS n_values", "to_json(pii_spans) AS pii_spans"
     )
 
 
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with pseudonyms for its personal data, their number and their places; needs the secret."""
+    return _with_pseudonyms(load_corpus_table(spark, data_dir), pseudonym_key(spark))
+
+
+def trial_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same, but a session without the secret gets pseudonyms that are keyed by the corpus itself."""
+    docs = load_corpus_table(spark, data_dir)
+    return _with_pseudonyms(docs, key_or_corpus_digest(docs))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, from a model that has not seen the quarter marked `held_out`."""
     docs = load_corpus_table(spark, data_dir).withColumn("held_out", F.expr("crc32(string(doc_id)) % 4 = 2"))

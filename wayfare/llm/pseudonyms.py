@@ -3,12 +3,14 @@
 A value that passes the checks of its kind is replaced by another that passes them too, drawn by a
 keyed permutation. Its length and separators stay. Equal values get equal pseudonyms in every
 document without any shared table, different ones never collide, and the key reverses the change.
+Separators and case do not affect that link. A date is linked only within notations of the same
+width and order, because `2/9/1999` must stay a date with a one-digit month and day.
+
+The scanner starts afresh at every word, also inside a candidate, so no look-alike hides a value.
 """
 
 import re
-from collections.abc import Callable, Iterator
-from datetime import date
-from string import ascii_lowercase, digits
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,222 +20,93 @@ from pyspark.sql import functions as F
 
 from wayfare.llm.batches import text_spans
 from wayfare.llm.feistel import Permutation
+from wayfare.llm.personal_formats import HINT, REPLACERS, SHAPES
+
+# The kind, start and length of a value.
+Span = tuple[str, int, int]
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("length", pa.int32())])
-_DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
-_OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
-_MAILBOX_LETTERS = r"\wÀ-ÖØ-öø-ž"
-
-# The number of characters in each country's IBAN (ISO 13616).
-_IBAN_LENGTHS = {
-    15: "NO",
-    16: "BE",
-    18: "DK FI FO GL NL",
-    19: "MK SI",
-    20: "AT BA EE KZ LT LU XK",
-    21: "CH HR LI LV",
-    22: "BG BH CR DE GB GE IE ME RS VA",
-    23: "AE GI IL IQ TL",
-    24: "AD CZ ES MD PK RO SA SE SK TN VG",
-    25: "PT ST",
-    26: "IS TR",
-    27: "FR GR IT MC MR SM",
-    28: "AL AZ BY CY DO GT HU LB PL SV",
-    29: "BR EG PS QA UA",
-    30: "JO KW MU",
-    31: "MT SC",
-    32: "LC",
-}
-# An IBAN in groups of four ends at its country's length, even if a word or number like a group follows.
-_GROUPED_IBAN = "|".join(
-    rf"(?:{countries.replace(' ', '|')})\d\d(?: [A-Z0-9]{{4}}){{{(length - 5) // 4}}} [A-Z0-9]{{{length % 4 or 4}}}"
-    for length, countries in _IBAN_LENGTHS.items()
-)
-
-# The written shape of each kind. A match is only a candidate until its kind's function accepts it.
-_SHAPES = {
-    "email": (
-        rf"[{_MAILBOX_LETTERS}](?:[{_MAILBOX_LETTERS}%+'-]|\.(?!\.)){{0,63}}+"
-        r"@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,24}"
-    ),
-    "iban": (
-        rf"(?=[A-Z]{{2}}\d\d )(?:{_GROUPED_IBAN})"
-        r"|[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"
-    ),
-    "card": (
-        # Of five groups, a first one that reads as a year is not part of the card.
-        r"(?!20\d\d(?: \d{4}){4})"
-        r"[2-6](?:\d{12,18}|\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{4,5}|-\d{6}-\d{4,5}))"
-    ),
-    "ssn": r"\d{3}-\d{2}-\d{4}",
-    "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}",
-    "foreign_phone": r"\+[2-9]\d(?:[ -]?\d){6,12}",
-    "ipv4": r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)",
-    "date": r"\d{4}-\d{2}-\d{2}(?:T\d{2})?|\d{4}/\d{2}/\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4}",
-}
-_CANDIDATE = re.compile(
-    rf"(?<!\w)(?:{'|'.join(f'(?P<{kind}>{shape})' for kind, shape in _SHAPES.items())})(?!\w)", re.ASCII
-)
-# Every candidate holds a match of this, which Arrow finds far faster.
-_HINT = r"@|[0-9][ ./-]?[0-9]"
-
-
-def _digits_of(value: str) -> str:
-    return re.sub(r"\D", "", value)
-
-
-def _with_digits(value: str, new_digits: list[str]) -> str:
-    """The value with its last digits replaced by these."""
-    supply = iter([*_digits_of(value)[: -len(new_digits)], *new_digits])
-    return re.sub(r"\d", lambda _: next(supply), value)
-
-
-def _luhn_digit(payload: str) -> str:
-    weighted = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(payload)))
-    return str(-sum(product // 10 + product % 10 for product in weighted) % 10)
-
-
-def _card(value: str, permutation: Permutation) -> str | None:
-    """A Luhn-valid number keeps the digit that names its network, or two if that is a 2, and gets a new check digit."""
-    number = _digits_of(value)
-    if _luhn_digit(number[:-1]) != number[-1]:
-        return None
-    network = number[:2] if number[0] == "2" else number[0]
-    account = number[len(network) : -1]
-    account = permutation.fields(f"card {network}", account, [digits] * len(account))
-    return _with_digits(value, [*account, _luhn_digit(network + "".join(account))])
-
-
-def _iban_check(country: str, account: str) -> str:
-    number = "".join(str(int(character, 36)) for character in f"{account}{country}00".replace(" ", ""))
-    return f"{98 - int(number) % 97:02}"
-
-
-def _iban(value: str, permutation: Permutation) -> str | None:
-    """An account that passes the mod-97 test keeps its country and gets new check digits."""
-    country, check, account = value[:2], value[2:4], value[4:]
-    if _iban_check(country, account) != check:
-        return None
-    account = _alphanumerics(f"iban {country}", account, permutation)
-    return country + _iban_check(country, account) + account
-
-
-def _alphanumerics(purpose: str, value: str, permutation: Permutation) -> str:
-    """Letters become letters of the same case and digits become digits; case does not affect which."""
-    old = re.sub("[^A-Za-z0-9]", "", value).lower()
-    new = iter(permutation.fields(purpose, old, [digits if one.isdigit() else ascii_lowercase for one in old]))
-    return re.sub("[A-Za-z0-9]", lambda found: next(new).upper() if found[0].isupper() else next(new), value)
-
-
-def _email(value: str, permutation: Permutation) -> str:
-    """Addresses at one domain stay at one domain, under the same top-level domain."""
-    mailbox, domain = value.split("@")
-    name, _, top_level = domain.rpartition(".")
-    new_name = _alphanumerics("domain", name, permutation)
-    # Each domain has its own permutation of mailboxes, named alike in both directions.
-    purpose = f"mailbox {sorted([name.lower(), new_name.lower()])}"
-    return f"{_alphanumerics(purpose, mailbox, permutation)}@{new_name}.{top_level}"
-
-
-def _is_issued_ssn(number: str | list[str]) -> bool:
-    area, group, serial = (int("".join(part)) for part in (number[:3], number[3:5], number[5:]))
-    return 0 < area < 900 and area != 666 and group > 0 and serial > 0
-
-
-def _ssn(value: str, permutation: Permutation) -> str | None:
-    number = _digits_of(value)
-    if not _is_issued_ssn(number):
-        return None
-    return _with_digits(value, permutation.fields("ssn", number, [digits] * 9, _is_issued_ssn))
-
-
-def _phone(value: str, permutation: Permutation) -> str | None:
-    """A North American number. Its area and exchange codes do not start with 0 or 1.
-
-    One that breaks this rule still counts if a plus sign or brackets mark it, and then goes on breaking it.
+_SPANS = "array<struct<kind:string,start:int,length:int>>"
+
+# A value touches no ASCII letter or digit; an underscore, as in `card_4111...`, only separates.
+_IN_WORD = re.compile("[A-Za-z0-9]")
+
+
+def _as_words(shape: str) -> re.Pattern:
+    return re.compile(f"(?<!{_IN_WORD.pattern})(?:{shape})(?!{_IN_WORD.pattern})", re.ASCII)
+
+
+_PATTERNS = {kind: _as_words(shape) for kind, shape in SHAPES.items()}
+# A kind is looked for only in texts that have its mark, or else any digit.
+_MARKS = {"email": re.compile("@"), "secret": re.compile("[=:_]|AKIA|sk-|(?i:bearer )")}
+_ANY_NUMBER = _as_words("|".join(shape for kind, shape in SHAPES.items() if kind not in _MARKS))
+
+
+class _Identity(Permutation):
+    """Leaves every value as it is, so that a kind's function only checks it."""
+
+    def fields[Field](self, purpose: str, values: Sequence[Field], *_: object) -> list[Field]:
+        return list(values)
+
+
+def _starts(pattern: re.Pattern, text: str) -> Iterator[int]:
+    """Everywhere that a match begins, also inside another."""
+    start = -1
+    while found := pattern.search(text, start + 1):
+        yield (start := found.start())
+
+
+def _valid_from(text: str, start: int, kind: str) -> Iterator[Span]:
+    """The valid values of one kind whose shape begins here, longest first."""
+    limit = len(text)
+    while found := _PATTERNS[kind].match(text, start, limit):
+        first, end = found.span(found.lastgroup or 0)
+        if not _IN_WORD.match(text, end) and REPLACERS[kind](text[first:end], _Identity(b"")):
+            yield kind, first, end - first
+        # Only numbers run on into what follows them.
+        limit = start if kind in _MARKS else end - 1
+
+
+def find_values(text: str) -> list[Span]:
+    """The values in a text, in order. Every valid one is among them or overlaps one that takes precedence.
+
+    Precedence goes by kind, then to the leftmost, then to the longest; but a value that lies wholly
+    inside another kind's, like a date in a telephone number, gives way to it.
     """
-    number, domains = _digits_of(value)[-10:], [digits] * 10
-    for place in (0, 3):
-        domains[place] = digits[:2] if number[place] in digits[:2] else digits[2:]
-    if digits[:2] in domains and "+" not in value and "(" not in value:
-        return None
-    return _with_digits(value, permutation.fields("phone", number, domains))
-
-
-def _foreign_phone(value: str, permutation: Permutation) -> str:
-    """Any other international number keeps its first two digits."""
-    region, number = _digits_of(value)[:2], _digits_of(value)[2:]
-    return _with_digits(value, permutation.fields(f"phone {region}", number, [digits] * len(number)))
-
-
-def _ipv4(value: str, permutation: Permutation) -> str | None:
-    """Each octet keeps its number of digits."""
-    parts = value.split(".")
-    octets, domains = list(map(int, parts)), [_OCTETS_BY_WIDTH[len(part)] for part in parts]
-    if not all(octet in domain for octet, domain in zip(octets, domains, strict=True)):
-        return None
-    return ".".join(map(str, permutation.fields("ipv4", octets, domains)))
-
-
-def _read_date(value: str) -> tuple[int, tuple[str, ...]] | None:
-    """A real day of 1900 to 2099 and the order of its fields. Slashes put the month first if it can be one."""
-    numbers = re.findall(r"\d+", value)
-    if len(numbers[0]) == 4:
-        order = ("year", "month", "day")
-    else:
-        order = ("month", "day", "year") if "/" in value and int(numbers[0]) <= 12 else ("day", "month", "year")
-    try:
-        day = date(**dict(zip(order, map(int, numbers), strict=True))).toordinal()
-    except ValueError:
-        return None
-    return (day, order) if day in _DAYS else None
-
-
-def _date(value: str, permutation: Permutation) -> str | None:
-    """Another day that can be written in the same width and is read in the same order; a time of day stays."""
-    value, *hour = value.partition("T")
-    if not (found := _read_date(value)):
-        return None
-    day, order = found
-
-    def written(other_day: int) -> str:
-        fields = (getattr(date.fromordinal(other_day), name) for name in order)
-        return re.sub(r"\d+", lambda old: str(next(fields)).zfill(len(old[0])), value)
-
-    def fits(row: list[int]) -> bool:
-        return len(text := written(*row)) == len(value) and _read_date(text) == (*row, order)
-
-    return written(*permutation.fields("date", [day], [_DAYS], fits)) + "".join(hour)
-
-
-_REPLACERS: dict[str, Callable[[str, Permutation], str | None]] = {
-    "email": _email,
-    "iban": _iban,
-    "card": _card,
-    "ssn": _ssn,
-    "phone": _phone,
-    "foreign_phone": _foreign_phone,
-    "ipv4": _ipv4,
-    "date": _date,
-}
-
-
-def replace_values(text: str, permutation: Permutation) -> tuple[str, list[tuple[str, int, int]]]:
-    """One text with its validated values permuted, and the kind, start and length of each."""
-    spans = []
-
-    def replace(candidate: re.Match) -> str:
-        pseudonym = _REPLACERS[candidate.lastgroup](candidate[0], permutation)
-        if pseudonym:
-            spans.append((candidate.lastgroup, candidate.start(), len(pseudonym)))
-        return pseudonym or candidate[0]
-
-    return _CANDIDATE.sub(replace, text), spans
-
-
-def _replace_in_texts(texts: pa.Array, permutation: Permutation) -> pa.StructArray:
-    hinted = pc.match_substring_regex(texts, _HINT).fill_null(False)
-    replaced = [replace_values(text, permutation) for text in texts.filter(hinted).to_pylist()]
+    numbers = [kind for kind in SHAPES if kind not in _MARKS]
+    searches = [(_ANY_NUMBER, numbers), *((_PATTERNS[kind], [kind]) for kind in _MARKS if _MARKS[kind].search(text))]
+    valid = [
+        span
+        for pattern, kinds in searches
+        for start in _starts(pattern, text)
+        for kind in kinds
+        for span in _valid_from(text, start, kind)
+    ]
+    precedence, owners = list(SHAPES).index, {}
+    for kind, start, length in sorted(valid, key=lambda span: (precedence(span[0]), span[1], -span[2])):
+        places = range(start, start + length)
+        rivals = {owners[place] for place in places if place in owners}
+        if all(first >= start and first + size <= start + length and size < length for _, first, size in rivals):
+            owners.update(dict.fromkeys(places, (kind, start, length)))
+    return sorted(set(owners.values()), key=lambda span: span[1])
+
+
+def replace_values(text: str, permutation: Permutation, spans: Iterable[Span] | None = None) -> tuple[str, list[Span]]:
+    """One text with the values at these spans, or else all that it holds, permuted; and those spans."""
+    spans, pieces, done = find_values(text) if spans is None else list(spans), [], 0
+    for kind, start, length in spans:
+        value = text[start : start + length]
+        pieces += [text[done:start], REPLACERS[kind](value, permutation) or value]
+        done = start + length
+    return "".join([*pieces, text[done:]]), spans
+
+
+def _replace_in_texts(texts: pa.Array, known: pa.Array, permutation: Permutation) -> pa.StructArray:
+    hinted = pc.match_substring_regex(texts, HINT).fill_null(False)
+    replaced = [
+        replace_values(text, permutation, spans and [tuple(span.values()) for span in spans])
+        for text, spans in zip(texts.filter(hinted).to_pylist(), known.filter(hinted).to_pylist(), strict=True)
+    ]
     new_texts = pc.replace_with_mask(texts, hinted, pa.array([text for text, _ in replaced], texts.type))
     is_hinted = hinted.to_numpy(zero_copy_only=False)
     spans = pa.array([[], *(found for _, found in replaced)], pa.list_(_SPAN)).take(np.cumsum(is_hinted) * is_hinted)
@@ -244,19 +117,24 @@ def pseudonymize(docs: DataFrame, key: bytes, *, restore: bool = False, spans_co
     """Replace personal data in `text` and add `spans_column`: each value's kind, start (from 0) and length.
 
     The kinds are payment cards, IBANs, social security numbers, telephone numbers, IPv4 addresses,
-    numeric dates and e-mail addresses. Look-alikes that fail their check stay as they are. A null
-    text stays null and has no spans; rows are independent of each other. With `restore` and the
-    same key, pseudonyms turn back into the values.
+    numeric dates, e-mail addresses and announced secrets. Look-alikes that fail their check stay.
+    With `restore` and the same key, pseudonyms turn back into the values. That is exact if the rows
+    still have their spans; without them, a pseudonym amid other digits may be read differently.
+
+    A null or empty text stays so and has no spans, and a long one is scanned whole. Rows are
+    independent, so repeated ones stay repeated and an empty table stays empty. An input column
+    named like `spans_column` is replaced; all others pass through.
     """
     if not key:
         raise ValueError("Pseudonyms need a key")
     permutation = Permutation(key, backwards=restore)
 
-    @F.arrow_udf("struct<text: string, spans: array<struct<kind: string, start: int, length: int>>>")
-    def replace(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+    @F.arrow_udf(f"struct<text: string, spans: {_SPANS}>")
+    def replace(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, known in batches:
             for span in text_spans(texts):
-                yield _replace_in_texts(texts[span], permutation)
+                yield _replace_in_texts(texts[span], known[span], permutation)
 
-    replaced = replace("text")
+    has_spans = restore and (spans_column, _SPANS) in docs.dtypes
+    replaced = replace("text", F.col(spans_column) if has_spans else F.lit(None).cast(_SPANS))
     return docs.withColumns({"text": replaced["text"], spans_column: replaced["spans"]})
