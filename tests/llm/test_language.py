@@ -1,6 +1,9 @@
+import os
+import random
 import zlib
 from collections import Counter
 from math import exp, log
+from string import ascii_lowercase
 
 import pyarrow.parquet as pq
 import pytest
@@ -30,8 +33,9 @@ def grams(text):
     return Counter(gram for gram in found if gram.strip())
 
 
-def test_scores_equal_naive_bayes_over_the_n_grams_themselves(spark):
-    training, text = {"a": ["ab", "ba b"], "b": ["Bc, ab"]}, "b-Ab"
+@pytest.mark.parametrize("text", ["b-Ab", "c ba, bc", " " * (2**16 - 5) + "ba b" + " " * (2**16 - 3) + "bc ab"], ids=len)
+def test_scores_equal_naive_bayes_over_the_n_grams_themselves_also_across_blocks(spark, text):
+    training = {"a": ["ab", "ba b"], "b": ["Bc, ab"]}
     rows = [(0, sample, language) for language, samples in training.items() for sample in samples]
     counts = {language: sum(map(grams, samples), Counter()) for language, samples in training.items()}
     evidence = {
@@ -89,3 +93,18 @@ def test_held_out_documents_are_identified(spark, corpus):
     assert {row.doc_id: row.held_out for row in rows} == {id_: zlib.crc32(b"%d" % id_) % 4 == 2 for id_ in labels}
     hits = [row.lang_pred == labels[row.doc_id] for row in rows if row.held_out]
     assert sum(hits) >= 0.98 * len(hits)
+
+
+def test_the_filter_drops_unknown_scripts_and_gibberish_keeps_clean_texts_and_honours_a_list(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet"))
+    # Made up: Russian, Chinese, Greek, and two kinds of gibberish, each with a label that is wrong.
+    texts = ["Это предложение написано по-русски", "这是一个用中文写的句子", "Αυτό είναι ελληνικά", "asdf jkl qwer uiop zxcv"]
+    texts.append("".join(random.Random(0).choices(ascii_lowercase + " " * 5, k=3000)))
+    mixed = docs.union(documents(spark, [(-1, text, "es") for text in texts]))
+    model = fit_language_model(mixed)
+    kept = rows_of(keep_identified(mixed, model), "doc_id")
+    assert (-1,) not in kept and len(kept) >= 0.99 * docs.count()
+    chosen = Counter(language for (language,) in rows_of(keep_identified(mixed, model, ["de", "fr"]), "lang"))
+    assert chosen["de"] + chosen["fr"] >= 0.99 * max(chosen.total(), docs.where("lang IN ('de', 'fr')").count())
+    with pytest.raises(ValueError, match="ru"):
+        keep_identified(mixed, model, ["de", "ru"])

@@ -3,12 +3,16 @@
 Letters are lower-cased and every other character reads as a space. Training counts the n-grams of
 all labelled texts in one pass; the matrix of log-probabilities is broadcast, and each task scores
 its texts as sparse rows of bucket numbers.
+
+A posterior only compares the learned languages, so it is near 1 even for a text in none of them.
+The filter therefore also asks how familiar a text is: where its likelihood per n-gram lies between
+that of random n-grams (0) and that of the language's own training texts (1).
 """
 
 import sys
 from collections import defaultdict
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +37,15 @@ _BLANK = 0
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages in alphabetical order, with one log-prior and one column of log-probabilities each."""
+    """The learned languages in alphabetical order, with one log-prior and one column of log-probabilities each.
+
+    `familiarities` has the same columns on the scale from a random n-gram to an average one of the language.
+    """
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    familiarities: np.ndarray | None
 
 
 def _letter_codes() -> np.ndarray:
@@ -110,9 +118,13 @@ def fit_language_model(labelled: DataFrame, smoothing: float = 0.1) -> LanguageM
     log_priors = np.log(counts[_BLANK] / counts[_BLANK].sum())
     counts[_BLANK] = 0
     log_probabilities = np.log(counts + smoothing) - np.log(counts.sum(axis=0) + smoothing * _BUCKETS)
+    above_chance = log_probabilities - log_probabilities.mean(axis=0)
+    usual = (counts * above_chance).sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
+    familiarities = np.divide(above_chance, usual, out=np.zeros_like(counts), where=usual > 0)
+    familiarities[_BLANK] = 0
     # What no language has shown speaks for none of them.
     log_probabilities[~counts.any(axis=1)] = 0
-    return LanguageModel(tuple(languages), log_priors, log_probabilities.astype(np.float32))
+    return LanguageModel(tuple(languages), log_priors, *np.float32([log_probabilities, familiarities]))
 
 
 def _check_language_count(count: int) -> None:
@@ -122,26 +134,34 @@ def _check_language_count(count: int) -> None:
 
 def _predict(texts: list[str], model: LanguageModel, codes: np.ndarray) -> pa.StructArray:
     evidence = np.tile(model.log_priors, (len(texts), 1))
-    has_letter = np.zeros(len(texts), bool)
+    familiar, counted, has_letter = np.zeros_like(evidence), np.zeros(len(texts)), np.zeros(len(texts), bool)
     for rows, starts, letters, buckets in _gram_blocks(texts, codes):
-        per_character = sum(model.log_probabilities.take(grams, axis=0) for grams in buckets)
-        evidence[rows] += np.add.reduceat(per_character, starts, dtype=np.float64)
+        evidence[rows] += _sums(model.log_probabilities, buckets, starts)
         has_letter[rows] |= np.maximum.reduceat(letters, starts) > 0
-    choices, scores = np.zeros(len(texts), np.intp), np.zeros(len(texts))
+        if model.familiarities is not None:
+            familiar[rows] += _sums(model.familiarities, buckets, starts)
+            counted[rows] += np.add.reduceat((buckets != _BLANK).sum(axis=0, dtype=np.uint8), starts, dtype=np.int64)
+    choices, scores, familiarity = np.zeros(len(texts), np.intp), np.zeros(len(texts)), np.zeros(len(texts))
     if model.languages:
         choices = has_letter * (evidence.argmax(axis=1) + 1)
         scores = has_letter / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+        familiarity = familiar[np.arange(len(texts)), choices - 1] / np.maximum(counted, 1)
     names = pa.array([UNDETERMINED, *model.languages]).take(choices)
-    return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
+    return pa.StructArray.from_arrays([names, scores, familiarity], ["lang_pred", "score", "familiarity"])
+
+
+def _sums(weights: np.ndarray, buckets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The product of a block's sparse rows with a matrix of one column per language."""
+    return np.add.reduceat(sum(weights.take(grams, axis=0) for grams in buckets), starts, dtype=np.float64)
 
 
 def _predictor(docs: DataFrame, model: LanguageModel) -> Callable[[str], Column]:
-    """A function from a column of texts to a column of (`lang_pred`, `score`)."""
+    """A function from a column of texts to a column of (`lang_pred`, `score`, `familiarity`)."""
     tables = per_worker(
         docs.sparkSession, lambda *fields: (LanguageModel(*fields), _letter_codes()), *vars(model).values()
     )
 
-    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    @F.arrow_udf("struct<lang_pred: string, score: double, familiarity: double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for span in text_spans(texts):
@@ -150,22 +170,38 @@ def _predictor(docs: DataFrame, model: LanguageModel) -> Callable[[str], Column]
     return predict
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred`, the likeliest language of the whole `text`, and `score`, its posterior probability.
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, language_column: str = "lang_pred", score_column: str = "score"
+) -> DataFrame:
+    """Add the likeliest language of the whole `text`, however long, and its posterior probability.
 
     A text that is null or has no letter is `und` with score 0, and so is every text if the model
-    knows no language. Of equally likely languages the first in the alphabet wins.
+    knows no language. Of equally likely languages the first in the alphabet wins. Rows are
+    independent, so repeated ones stay and an empty table stays empty. Input columns with the two
+    given names are replaced; all others pass through.
     """
-    prediction = _predictor(docs, model)("text")
-    return docs.withColumns({"lang_pred": prediction["lang_pred"], "score": prediction["score"]})
-
-
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
-    """The rows whose language is identified with at least that score.
-
-    A model that knows no language cannot doubt any, so it rejects only texts that are null or have no letter.
+    prediction = _predictor(docs, replace(model, familiarities=None))("text")
+    return docs.withColumns({language_column: prediction["lang_pred"], score_column: prediction["score"]})
+
+
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: Collection[str] | None = None,
+    min_score: float = 0.65,
+    min_familiarity: float = 0.55,
+) -> DataFrame:
+    """The rows, unchanged, whose text is surely and recognisably in one of the `languages`, by default any learned one.
+
+    Unknown scripts have a familiarity near 0, and random letters of a known one stay below a half.
+    Wanting a language that was not learned is an error. A model that knows no language cannot doubt
+    any, so it rejects only texts that are null or have no letter.
     """
+    wanted = model.languages if languages is None else languages
+    if unknown := set(wanted) - set(model.languages):
+        raise ValueError(f"The model has not learned {sorted(unknown)}")
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     prediction = _predictor(docs, model)("text")
-    return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))
+    is_sure = (prediction["score"] > 0) & (prediction["score"] >= min_score)
+    return docs.where(prediction["lang_pred"].isin(*wanted) & is_sure & (prediction["familiarity"] >= min_familiarity))
