@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, documents, prose, repeatable
-from wayfare.llm.jobs import packed_pieces
+from wayfare.llm.jobs import pack_for_training, packed_pieces
 from wayfare.llm.packing import balance, difference, pack_documents, pieces_of, plan_windows
 from wayfare.llm.tokenizing import vocabulary_path
 
@@ -22,6 +22,22 @@ def test_differencing_gives_the_textbook_partitions(windows, sums):
     assert sorted(load for load, _ in difference([8, 7, 6, 5, 4], windows)) == sums
 
 
+def differenced_plainly(sizes, windows):
+    partials = [(item, [0] * (windows - 1) + [size]) for item, size in enumerate(sizes)]
+    while len(partials) > 1:
+        (label, one), (_, other), *partials = sorted(partials, key=lambda own: (own[1][0] - own[1][-1], own[0]))
+        partials.append((label, sorted(map(sum, zip(one, reversed(other))))))
+    return [load for load in partials[0][1] if load]
+
+
+@repeatable
+@given(st.lists(st.integers(1, 60), min_size=1, max_size=30), st.integers(2, 9))
+def test_differencing_on_heaps_equals_differencing_whole_partitions(sizes, windows):
+    found = difference(sizes, windows)
+    assert sorted(load for load, _ in found) == differenced_plainly(sizes, windows)
+    assert all(load == sum(sizes[item] for item in items) for load, items in found)
+
+
 def test_the_window_count_rises_when_capacity_is_exceeded():
     assert len(balance([8, 7, 6, 5, 4], 16, most_windows=9)) == 2
     assert len(balance([8, 7, 6, 5, 4], 15, most_windows=9)) == 3
@@ -71,17 +87,21 @@ def test_odd_rows_are_packed_whole(spark):
     assert max(sequence_lengths(pieces)) == 128
 
 
-def test_a_sequence_is_padded_with_the_end_id(spark):
-    (sequence,) = pack_documents(documents(spark, [(1, "a")]), VOCABULARY, end_id=50_256, capacity=4).collect()
-    assert (sequence.n_tokens, np.frombuffer(sequence.ids, "<u4").tolist()) == (2, [64, 50_256, 50_256, 50_256])
+@pytest.mark.parametrize("text, ids", [("a a", [64, 257, *[50_256] * 6]), ("a", [64, 50_256])])
+def test_a_sequence_is_padded_with_the_end_id_unless_its_length_is_a_power_of_two(spark, text, ids):
+    (sequence,) = pack_documents(documents(spark, [(1, text)]), VOCABULARY, end_id=50_256, capacity=8).collect()
+    assert (sequence.n_tokens, np.frombuffer(sequence.ids, "<u4").tolist()) == (len(text.split()) + 1, ids)
 
 
 def test_no_documents_give_no_sequences(spark):
     assert pieces_of(pack_documents(documents(spark, []), VOCABULARY, end_id=0)).collect() == []
 
 
-def test_the_job_pads_little_and_its_checksums_are_those_of_the_librarys_ids(spark, corpus, corpus_texts):
-    library, pieces = Tokenizer.from_file(VOCABULARY), packed_pieces(spark, corpus).collect()
+@pytest.mark.parametrize("partitions", [None, 64])
+def test_the_job_pads_little_in_any_layout_and_has_the_librarys_ids(spark, corpus, corpus_texts, partitions):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    pieces = (pack_for_training(docs.repartition(partitions)) if partitions else packed_pieces(spark, corpus)).collect()
+    library = Tokenizer.from_file(VOCABULARY)
     ids = {doc_id: np.array(library.encode(text).ids + [0], "<u4") for doc_id, text in corpus_texts.items()}
     for piece in pieces:
         own = ids[piece.doc_id]

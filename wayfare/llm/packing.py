@@ -1,8 +1,10 @@
 """Packing documents into training windows of near-equal fill by Karmarkar-Karp multiway differencing.
 
 A document gives as many full windows as it can. What is left of it is balanced, with the rests of
-the documents around it, over the fewest windows that hold them all. Packing a thousand or so
-documents at a time wastes almost nothing, so nothing is shuffled and a task's memory is bounded.
+the documents around it, over the fewest windows that hold them all. A thousand or so documents
+waste almost nothing, so their windows are closed where they are read. A smaller group cannot fill
+its windows; these stay open, and a second pass differences the open windows of many groups together.
+Only those are shuffled, and a task's memory is bounded in both passes.
 """
 
 from collections.abc import Iterator
@@ -15,14 +17,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.llm.batches import ID_TYPE, SLICE_BYTES, id_strings, offsets_of, ranges
-from wayfare.llm.tokenizing import TokenRun, run_tokenizer
+from wayfare.llm.batches import ID_TYPE, SLICE_BYTES, id_strings, offsets_of, ranges, utf8_of
+from wayfare.llm.tokenizing import run_tokenizer
+from wayfare.storage import materialize
 
 _SEQUENCES = (
     "sequence_id bigint, n_tokens bigint, ids binary, "
-    "pieces array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"
+    "pieces array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>, "
+    "is_open boolean"
 )
 _SEQUENCES_PER_TASK = 2**32
+# The second pass packs open windows with about so many tokens together.
+_POOL_TOKENS = 2**20
 
 
 def difference(sizes: list[int], windows: int) -> list[tuple[int, tuple[int, ...]]]:
@@ -97,48 +103,72 @@ def pack_documents(
 ) -> DataFrame:
     """One row per sequence: `sequence_id`, `n_tokens`, `ids` and the `pieces` they come from.
 
-    `ids` holds little-endian unsigned 32-bit numbers, padded to the capacity with `end_id`. Every id
-    of every row's `text`, and its own `end_id`, lies in exactly one piece. A null text counts as
-    empty, and `doc_id` is only a label, which may be null or repeat. Neighbouring documents with up
-    to about `group_bytes` of text are packed together, so which of them share a sequence depends on
-    the input's layout. Sequence ids are unique but not consecutive.
+    `ids` holds little-endian unsigned 32-bit numbers, padded to the capacity with `end_id` unless
+    their number is a power of two. Every id of every row's `text`, however long, and its own
+    `end_id`, lies in exactly one piece. At most `max_padding` of the room is unused, plus one window
+    per million tokens, in whatever partitions the rows come. Which documents share a sequence does
+    depend on that layout, and equal rests go in its order. Sequence ids are unique but not consecutive.
+
+    A null text counts as empty, and `doc_id` is only a label, which may be null or repeat. Other
+    columns are not read, and an empty table gives no sequences.
     """
     if capacity < 1 or not 0 <= max_padding < 1:
         raise ValueError("The capacity must be positive and the padding a share below 1")
     tokenize = run_tokenizer(docs.sparkSession, tokenizer_path, end_id, group_bytes)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
         for run in tokenize(batches):
-            windows = plan_windows(np.diff(run.offsets).tolist(), capacity, max_padding)
-            yield _sequence_rows(run, windows, next_id)
-            next_id += len(windows)
-
-    sequences = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pack, _SEQUENCES)
-    padding = np.array(end_id, ID_TYPE).tobytes().hex()
-    return sequences.withColumn("ids", F.expr(f"rpad(ids, {capacity * ID_TYPE.itemsize}, X'{padding}')"))
-
-
-def _sequence_rows(run: TokenRun, windows: list[list[tuple[int, int, int]]], first_id: int) -> pa.RecordBatch:
-    docs, starts, lengths = np.array([piece for window in windows for piece in window]).T
+            lengths = np.diff(run.offsets)
+            whole = {"doc_id": run.doc_ids, "start": np.zeros_like(lengths), "length": lengths, "doc_tokens": lengths}
+            sequences = _pack(pa.record_batch(whole), run.ids, next_id, capacity, max_padding)
+            next_id += len(sequences)
+            yield sequences
+
+    def pack_pool(windows: pa.Table) -> pa.Table:
+        windows = windows.sort_by("sequence_id")
+        rests = pa.RecordBatch.from_struct_array(windows["pieces"].combine_chunks().flatten())
+        ids = utf8_of(windows["ids"].combine_chunks())[0].view(ID_TYPE)
+        first_id = (last_task + 1 + windows["pool"][0].as_py()) * _SEQUENCES_PER_TASK
+        return pa.table(_pack(rests, ids, first_id, capacity, max_padding))
+
+    sequences = materialize(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pack_groups, _SEQUENCES))
+    open_tokens, last_task = sequences.selectExpr(
+        "sum(IF(is_open, n_tokens, 0))", f"max(sequence_id) div {_SEQUENCES_PER_TASK}"
+    ).first()
+    if open_tokens:
+        pool = F.pmod(F.xxhash64("sequence_id"), F.lit(ceil(open_tokens / _POOL_TOKENS)))
+        pools = sequences.where("is_open").withColumn("pool", pool).groupBy("pool")
+        sequences = sequences.where("NOT is_open").union(pools.applyInArrow(pack_pool, _SEQUENCES))
+    padded = f"rpad(ids, {capacity * ID_TYPE.itemsize}, X'{np.array(end_id, ID_TYPE).tobytes().hex()}')"
+    return sequences.withColumn("ids", F.expr(f"IF(bit_count(n_tokens) = 1, ids, {padded})")).drop("is_open")
+
+
+def _pack(items: pa.RecordBatch, ids: np.ndarray, first_id: int, capacity: int, max_padding: float) -> pa.RecordBatch:
+    """The sequences for some documents or pieces of them, whose `ids` follow each other."""
+    sizes = items["length"].to_numpy()
+    windows = plan_windows(sizes.tolist(), capacity, max_padding)
+    chosen, starts, lengths = np.array([piece for window in windows for piece in window]).T
     first_pieces = offsets_of([len(window) for window in windows])
     places = offsets_of(lengths)
     bounds = places[first_pieces]
     pieces = pa.record_batch(
         {
-            "doc_id": run.doc_ids.take(docs),
-            "start": starts,
+            "doc_id": items["doc_id"].take(chosen),
+            "start": items["start"].to_numpy()[chosen] + starts,
             "length": lengths,
-            "doc_tokens": np.diff(run.offsets)[docs],
+            "doc_tokens": items["doc_tokens"].take(chosen),
             "offset": places[:-1] - np.repeat(bounds[:-1], np.diff(first_pieces)),
         }
     )
+    least_fill = capacity * (1 - max_padding)
     return pa.record_batch(
         {
             "sequence_id": first_id + np.arange(len(windows)),
             "n_tokens": np.diff(bounds),
-            "ids": id_strings(run.ids[ranges(run.offsets[docs] + starts, lengths)], bounds),
+            "ids": id_strings(ids[ranges(offsets_of(sizes)[chosen] + starts, lengths)], bounds),
             "pieces": pa.ListArray.from_arrays(first_pieces, pieces.to_struct_array()),
+            "is_open": (np.diff(bounds) < least_fill) & (len(ids) < least_fill * len(windows)),
         }
     )
 
