@@ -1,6 +1,8 @@
 """The documents and the card number here are made up for the tests."""
 
-from collections import defaultdict
+import os
+from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -8,21 +10,25 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import side_by_side
+from tests.support import rows_of, side_by_side
+from wayfare.llm.jobs import near_duplicate_groups
 from wayfare.llm.tokenizing import vocabulary_path
+from wayfare.session import using_settings
 from wayfare.storage import materialize
 
 FOOTER, CARD = "All rights reserved.", "4111111111111111"
 STORY = " ".join(prose("story", 200))
 PAGES = {100 + site: " ".join(prose(site + 1, 50)) for site in range(9)}
 ROWS = [
-    *ODD_TEXTS,
+    *((doc_id, text, f"own{doc_id}") for doc_id, text in ODD_TEXTS if doc_id != 5),
+    (5, dict(ODD_TEXTS)[5]),
     *((doc_id, f"{text}\n{FOOTER}", "en", f"site{doc_id}") for doc_id, text in PAGES.items()),
     (200, STORY, "en", "a"),
     (201, f"{STORY} more", "en", "b"),
     (202, FOOTER, "en", "a"),
     (203, "12345 67890", "en", "a"),
-    (204, f"please pay with {CARD} today", "en", None),
+    (204, f"please pay with {CARD} today", "own204", None),
+    (205, "Это написано по-русски"),
 ]
 CLASHES = ["1 AS score", "2 AS removed_lines", "3 AS kept", "4 AS pii_spans", "5 AS ids"]
 
@@ -40,14 +46,29 @@ def outcomes(spark, tmp_path_factory):
         documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
         return corpus_pipeline.run(spark, str(folder)).collect()
 
-    jobs = {"stages": stage_by_stage, "whole": lambda: whole(ROWS), "empty": lambda: whole([])}
+    def alone(name):
+        odd = documents(spark, ODD_TEXTS).selectExpr("*", *CLASHES)
+        # The folder's documents have the same ids as some of these, but other texts, all equal.
+        folder = tmp_path_factory.mktemp("unrelated")
+        documents(spark, [(doc_id, STORY) for doc_id in (5, 9, 11)]).write.parquet(f"{folder}/documents.parquet")
+        return dict(corpus_pipeline.STAGES)[name](spark, odd, str(folder)).collect()
+
+    large = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    jobs = {
+        "packed": lambda: rows_of(corpus_pipeline.run(spark, large).select("doc_id").distinct()),
+        "stages": stage_by_stage,
+        "whole": lambda: whole(ROWS),
+        "empty": lambda: whole([]),
+        "groups": lambda: near_duplicate_groups(spark, large).collect(),
+        **{name: partial(alone, name) for name, _ in corpus_pipeline.STAGES},
+    }
     return side_by_side(lambda name: jobs[name](), jobs)
 
 
 def test_each_stage_drops_only_what_it_should_and_keeps_the_columns(outcomes):
     *tables, _ = outcomes["stages"].result()
     ids = [{row.doc_id for row in rows} for _, rows in tables]
-    assert [before - after for before, after in zip(ids, ids[1:])] == [{7, 3, -4, 203}, {202}, {201}, set()]
+    assert [before - after for before, after in zip(ids, ids[1:])] == [{7, 3, -4, 203, 205}, {202}, {201}, set()]
     for columns, rows in tables[1:]:
         assert columns == tables[0][0]
         assert all(row.n_chars == len(row.text) and row[5:] == (1, 2, 3, 4, 5) for row in rows)
@@ -65,3 +86,29 @@ def test_the_packed_ids_decode_to_the_cleaned_texts(outcomes):
 
 def test_an_empty_corpus_passes_through_all_stages(outcomes):
     assert outcomes["empty"].result() == []
+
+
+@pytest.mark.parametrize(
+    "stage, dropped", [("language_id", [7, 3, -4]), ("line_dedup", []), ("near_dedup", [9]), ("pii", [])]
+)
+def test_each_stage_takes_the_odd_rows_by_itself(outcomes, stage, dropped):
+    rows = outcomes[stage].result()
+    assert Counter(row[:2] for row in rows) == Counter(ODD_TEXTS) - Counter((one, dict(ODD_TEXTS)[one]) for one in dropped)
+    assert {row[5:] for row in rows} == {(1, 2, 3, 4, 5)}
+
+
+def test_packing_by_itself_gives_every_odd_row_a_first_piece(outcomes):
+    firsts = Counter(piece.doc_id for piece in outcomes["packing"].result() if piece.start == 0)
+    assert firsts == Counter(doc_id for doc_id, _ in ODD_TEXTS)
+
+
+def test_no_near_duplicate_escapes_by_losing_its_shared_lines(outcomes):
+    packed = {doc_id for (doc_id,) in outcomes["packed"].result()}
+    kept = {row.doc_id for row in outcomes["groups"].result() if row.kept}
+    assert packed <= kept and len(packed) >= 0.99 * len(kept)
+
+
+def test_the_session_names_the_languages_to_keep(spark, corpus):
+    with using_settings(spark, {corpus_pipeline.LANGUAGES_SETTING: "de, fr"}):
+        kept = corpus_pipeline.filter_languages(spark, spark.read.parquet(f"{corpus}/documents.parquet"), corpus)
+    assert {language for language, count in kept.groupBy("lang").count().collect() if count > 5} == {"de", "fr"}

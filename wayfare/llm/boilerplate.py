@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.operators.lookup import having_keys
+from wayfare.operators.sizing import broadcast_if_few
 from wayfare.storage import materialize
 
 # An estimate decides alone if it is this many standard errors away from the threshold.
@@ -69,6 +70,8 @@ def remove_boilerplate(
 
     A null text stays null. A null or empty site adds nothing to a line's spread, but its documents
     are cleaned like any other. So are rows with a null or repeated `doc_id`; a null one is never first.
+    Long texts are read whole, and an empty table stays empty. An input column named like
+    `count_column` is replaced; all others pass through.
     """
     lines = materialize(hashed_lines(docs, site))
     found = having_keys(lines.drop("site"), materialize(widespread_lines(lines, min_sites, sketch_bits)), stored=True)
@@ -89,6 +92,20 @@ def remove_boilerplate(
     return joined.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def before_cleaning(cleaned: DataFrame, originals: DataFrame) -> DataFrame:
+    """The `doc_id` and `text` of the originals, except ids whose cleaned text cannot have come from them."""
+
+    def line_sets(docs: DataFrame, name: str) -> DataFrame:
+        lines = "array_distinct(transform(array_remove(split(text, '\\n'), ''), line -> hash(line)))"
+        return docs.selectExpr("doc_id", f"nvl({lines}, array()) AS {name}")
+
+    # Of several originals under one id, one must account for all its rows.
+    offered = materialize(line_sets(originals, "lines").groupBy("doc_id").agg(F.max("lines").alias("offered")))
+    foreign = line_sets(cleaned, "left").join(offered, "doc_id").where("size(array_except(left, offered)) > 0")
+    foreign = materialize(foreign.select("doc_id").distinct())
+    return originals.select("doc_id", "text").join(broadcast_if_few(foreign, foreign.count()), "doc_id", "left_anti")
+
+
 def _without_lines(text: Column, line_nos: Column) -> Column:
     """A text without some lines, in time linear in its length: it is split once, not once per line."""
 
