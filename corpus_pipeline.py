@@ -1,19 +1,23 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names. Every stage reads
+long texts whole, and an empty table passes through all of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm.boilerplate import remove_boilerplate
-from wayfare.llm.inputs import load_corpus_table, pseudonym_key
+from wayfare.llm.boilerplate import before_cleaning, remove_boilerplate
+from wayfare.llm.inputs import keep_batches_small, key_or_corpus_digest, load_corpus_table
 from wayfare.llm.jobs import pack_for_training
 from wayfare.llm.language import fit_language_model, keep_identified
 from wayfare.llm.near_duplicates import drop_near_duplicates
 from wayfare.llm.pseudonyms import pseudonymize
-from wayfare.storage import materialize
+from wayfare.storage import exists, materialize
+
+# The session setting for the languages to keep, separated by commas; without it, all that are learned.
+LANGUAGES_SETTING = "spark.wayfare.languages"
 
 
 def _unused_name(docs: DataFrame) -> str:
@@ -22,12 +26,21 @@ def _unused_name(docs: DataFrame) -> str:
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those without letters or of doubtful language."""
-    return keep_identified(docs, fit_language_model(docs))
+    """Learn the languages from the labelled documents, and keep the texts that are clearly in a wanted one.
+
+    Null texts, texts without letters, unknown scripts, gibberish and ties between languages go.
+    Repeated rows share their fate. Without any label, only texts without letters go.
+    """
+    keep_batches_small(spark)
+    wanted = spark.conf.get(LANGUAGES_SETTING, None)
+    return keep_identified(docs, fit_language_model(docs), wanted.replace(",", " ").split() if wanted else None)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line that many sources share in its first document only, and drop documents that lose all text."""
+    """Leave each line that many sources share in its first document only, and drop documents that lose all text.
+
+    Texts that were null or empty stay so. The first document is that with the smallest id, with all its rows.
+    """
     removed = _unused_name(docs)
     cleaned = remove_boilerplate(docs, keep_first=True, count_column=removed)
     left = cleaned.where((F.col(removed) == 0) | F.col("text").rlike(r"\S")).drop(removed)
@@ -35,18 +48,30 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and all texts without words."""
-    return drop_near_duplicates(docs)
+    """Keep the document with the smallest id of each group of near duplicates, now or before lines were removed.
+
+    The earlier texts are those in the data folder, if it has them. Texts without words and rows
+    without an id all stay. Of rows that repeat an id, the one with the least text stays.
+    """
+    keep_batches_small(spark)
+    if not exists(spark, f"{sf_dir}/documents.parquet"):
+        return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, earlier=before_cleaning(docs, load_corpus_table(spark, sf_dir)))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms of the same length in the place of personal data. Every row stays, and null texts stay null."""
+    """Put pseudonyms of the same length in the place of personal data. Every row stays, and null texts stay null.
+
+    Without the session's secret they are keyed by the corpus itself, and cannot be reversed without it.
+    """
+    keep_batches_small(spark)
     spans = _unused_name(docs)
-    return pseudonymize(docs, pseudonym_key(spark), spans_column=spans).drop(spans)
+    return pseudonymize(docs, key_or_corpus_digest(docs), spans_column=spans).drop(spans)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack every row, a null text as empty; returns one row per piece, with its place and its ids."""
+    """Tokenize and pack every row, repeated ones again and a null text as empty; returns one row per piece."""
+    keep_batches_small(spark)
     return pack_for_training(docs)
 
 
