@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from tests.support import frame, rows_of, run_sql
-from wayfare.operators.graph.communities import find_communities, self_contained
+from wayfare.operators.graph.bisection import self_contained_regions
+from wayfare.operators.graph.communities import find_communities
 from wayfare.operators.graph.components import with_components
 from wayfare.operators.graph.pagerank import pagerank
 from wayfare.operators.graph.shortest_paths import shortest_paths
@@ -53,11 +54,11 @@ def test_communities_recover_cliques_joined_by_weak_ties(spark):
     assert groups_of(rows_of(find_communities(frame(spark, WEIGHTED, edges)))) == cliques
 
 
-def test_communities_that_leak_most_of_their_weight_are_merged_and_others_stay(spark):
+def test_regions_are_split_for_as_long_as_both_halves_keep_most_of_their_weight(spark):
     inside = [(1, 1, 50), (2, 2, 2), (3, 3, 2), (4, 4, 3)]
-    edges = frame(spark, WEIGHTED, [*inside, (2, 3, 5), (1, 2, 6), (4, 1, 1), (5, 4, 1)])
-    alone = frame(spark, "node bigint, community bigint", [(node, node) for node in range(1, 6)])
-    assert groups_of(rows_of(self_contained(edges, alone), "node", "region")) == [[1], [2, 3], [4, 5]]
+    edges = frame(spark, WEIGHTED, [*inside, (2, 3, 5), (1, 2, 6), (4, 1, 1), (5, 4, 1), (8, 9, 1)])
+    assert groups_of(rows_of(self_contained_regions(edges))) == [[1], [2, 3], [4, 5], [8, 9]]
+    assert rows_of(self_contained_regions(frame(spark, WEIGHTED, []))) == []
 
 
 def annealed_labels(excess, labels=12):
@@ -70,7 +71,7 @@ def annealed_labels(excess, labels=12):
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
-def test_every_region_keeps_most_of_its_rides_and_districts_come_close_to_annealing(spark, size):
+def test_the_city_falls_into_regions_that_keep_most_rides_and_districts_come_close_to_annealing(spark, size):
     city = os.path.join(os.environ["TEST_DATA_DIR"], size)
     cells = sorted(travel_regions(spark, city).collect())
     number = {(cell.cell_x, cell.cell_y): place for place, cell in enumerate(cells)}
@@ -83,6 +84,8 @@ def test_every_region_keeps_most_of_its_rides_and_districts_come_close_to_anneal
     excess = ends / ends.sum() - np.outer(ends.sum(0), ends.sum(0)) / ends.sum() ** 2
     together, annealed = regions[:, None] == regions, annealed_labels(excess)
     assert all((ends * together)[regions == one].sum() > ends[regions == one].sum() / 2 for one in set(regions))
+    *_, second, largest = sorted(np.bincount(regions, ends.sum(1)) / ends.sum())
+    assert 0.1 < second and largest < 0.8
     assert excess[districts[:, None] == districts].sum() > 0.9 * excess[annealed[:, None] == annealed].sum()
     assert [cell.ride_ends * cell.inside_share for cell in cells] == pytest.approx((ends * together).sum(1))
     assert (regions[regions] == regions).all() and (regions[districts] == regions).all()

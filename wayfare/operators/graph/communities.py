@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 
 from wayfare.functions.columns import derive, named
 from wayfare.operators.graph.components import renamed
-from wayfare.storage import Iterate, materialize
+from wayfare.storage import Iterate
 
 # A level ends when all moves together would add less than this to the modularity.
 _LEAST_GAIN = 1e-3
 
 
-def _ties_of(edges: DataFrame) -> DataFrame:
+def ties_of(edges: DataFrame) -> DataFrame:
+    """The edges in both directions."""
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
 
 
@@ -89,35 +90,10 @@ def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     A higher `resolution` gives smaller communities. `edges` is read several times, so it should be
     a stored table.
     """
-    ties, levels, memberships = _ties_of(edges), Iterate(), Iterate()
+    ties, levels, memberships = ties_of(edges), Iterate(), Iterate()
     members = derive(ties.selectExpr("src AS node").distinct(), community="node")
     total = ties.selectExpr("nvl(sum(weight), 1)").first()[0]
     while (merges := _settled(ties, total, resolution)) is not None:
         members = memberships.store(renamed(members, "community", merges))
         ties = levels.store(_contracted(ties, merges))
     return members
-
-
-def self_contained(edges: DataFrame, communities: DataFrame) -> DataFrame:
-    """Add to the stored `community` of each `node` a `region`: a union of them that keeps most of its weight inside.
-
-    A region that keeps no more than half joins the one it is tied to most above chance, unless
-    that one is leaving for a third; of two that choose each other, the larger id joins the smaller.
-    """
-    rounds, members = Iterate(), derive(communities, region="community")
-    ties = rounds.store(_contracted(_ties_of(edges), communities))
-    while True:
-        regions = ties.groupBy("src").agg(*named(volume="sum(weight)", inside="sum(IF(src = dst, weight, 0))"))
-        wishes = (
-            ties.where("src != dst")
-            .join(regions.where("2 * inside <= volume"), "src", "left_semi")
-            .join(regions.selectExpr("src AS dst", "volume"), "dst")
-            .groupBy("src")
-            .agg(*named(partner="max_by(dst, struct(weight / volume, dst))"))
-        )
-        answered = wishes.join(wishes.toDF("partner", "answer"), "partner", "left")
-        granted = answered.where("answer IS NULL OR (answer = src AND src > partner)")
-        merges = materialize(granted.select("src", "partner"))
-        if merges.isEmpty():
-            return members
-        members, ties = renamed(members, "region", merges), rounds.store(_contracted(ties, merges))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from wayfare.functions.columns import derive, named
 from wayfare.functions.geo import cell_id, cell_of_id
-from wayfare.operators.graph.communities import find_communities, self_contained
+from wayfare.operators.graph.bisection import self_contained_regions
+from wayfare.operators.graph.communities import find_communities, ties_of
 from wayfare.operators.graph.components import with_lattice_components
 from wayfare.operators.graph.pagerank import pagerank
 from wayfare.operators.lookup import look_up
@@ -62,16 +63,17 @@ def divide_into_regions(rides: DataFrame, resolution: float = 1.0) -> DataFrame:
     `ride_ends` counts the cell's pickups and drop-offs, and `inside_share` is the share of them
     whose other end lies in the region; `region_inside_share`, always above a half, is the same for
     the whole region. A city with one centre has few such regions, so each cell also gets its
-    finer `district`, which keeps more rides than chance would. Both are named by their busiest cell.
+    finer `district` within it, which keeps more rides than chance would. Both are named by their busiest cell.
     """
     edges = _rides_between_cells(rides)
-    members = materialize(self_contained(edges, materialize(find_communities(edges, resolution))))
+    homes = materialize(self_contained_regions(edges))
+    ties = ties_of(edges).join(homes.toDF("src", "region"), "src").join(homes.toDF("dst", "other_region"), "dst")
+    # As a loop, a ride out of the region still counts towards chance, but draws no cell across the border.
+    bordered = materialize(derive(ties, dst="IF(region = other_region, dst, src)"))
     cells = materialize(
-        edges.selectExpr("stack(2, src, dst, dst, src) AS (node, other)", "weight")
-        .join(members, "node")
-        .join(members.selectExpr("node AS other", "region AS other_region"), "other")
-        .groupBy("node", "community", "region")
+        bordered.groupBy("region", *named(node="src"))
         .agg(*named(ride_ends="sum(weight)", inside="sum(IF(region = other_region, weight, 0))"))
+        .join(find_communities(bordered, resolution), "node")
     )
     busiest = "min_by(node, struct(-ride_ends, node))"
     districts = cells.groupBy("community").agg(*named(district_hub=busiest))
