@@ -9,8 +9,10 @@ from wayfare.models.demand import backtest_cell_pickups
 from wayfare.models.durations import backtest_ride_times
 from wayfare.models.usual_routes import match_usual_routes
 from wayfare.operators.taxi import market, places, shifts, traffic
+from wayfare.operators.taxi.fleet import Reach, chain_duties
 from wayfare.operators.taxi.nearest import nearest_vacant
 from wayfare.operators.taxi.pings import speed_samples
+from wayfare.operators.taxi.rebalancing import plan_rebalancing
 from wayfare.operators.taxi.segments import flag_pings
 from wayfare.operators.taxi.simplify import simplify_tracks
 from wayfare.plans.taxi.data import TaxiData
@@ -83,6 +85,16 @@ def nearest_vacant_taxi(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_vacant(taxi.rides, taxi.pings)
 
 
+def taxi_minimum_fleet(spark: SparkSession, data_dir: str, gap_seconds: int = 900, speed_kmh: float = 20) -> DataFrame:
+    """Chain all rides into as few vehicle duties as possible, to show how far dispatching could shrink the fleet."""
+    return chain_duties(TaxiData(spark, data_dir).rides, Reach(gap_seconds, speed_kmh))
+
+
+def taxi_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan each hour's shortest moves of emptied taxis from cells with a surplus to cells with a shortage."""
+    return plan_rebalancing(TaxiData(spark, data_dir).segments)
+
+
 def cell_congestion_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the speed in each cell and hour with the cell's free-flow speed."""
     return traffic.congestion_index(speed_samples(TaxiData(spark, data_dir).pings))
