@@ -13,7 +13,7 @@ def lookup_misses(boarded: Checked, timed_paths: TimedPaths) -> DataFrame:
     A missing station, path, section or headway rejects a trip; a missing run time only counts as 0 minutes.
     """
     use = named(trips="count(*)", first_ts="min(in_ts)", last_ts="max(in_ts)")
-    kind = "IF(reason = 'unknown_station_on_path', 'unknown_id', reason)"
+    kind = "IF(reason IN ('short_path', 'unknown_station_on_path'), 'unknown_id', reason)"
     rejecting = boarded.rejects.selectExpr(f"{kind} AS kind", "explode(missing) AS item", "in_ts")
     untimed = (
         timed_paths.nodes.where("by_train AND run_minutes = 0")

@@ -41,7 +41,7 @@ _MISSING = f"""CASE
     WHEN origin_known IS NULL THEN IF(dest_known, array(origin_key), array(origin_key, dest_key))
     WHEN dest_known IS NULL THEN array(dest_key)
     WHEN reason = 'no_path' THEN array(origin_key || '-' || dest_key)
-    WHEN reason = 'unknown_station_on_path' THEN array_distinct(unknown_ids)
+    WHEN size(unknown_ids) > 0 THEN array_distinct(unknown_ids)
     WHEN reason = 'no_section' THEN array(entry_id || ',' || direction)
     WHEN reason = 'no_headway' THEN array(day_class || ',' || service_slot || ',' || section_code)
 END"""
