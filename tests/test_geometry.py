@@ -86,6 +86,12 @@ def test_long_shifts_keep_no_ping_just_for_a_chunk_or_a_slice(request, session,
     assert all(farthest_from_segment(tracks["turning"][a : b + 1]) <= 50 for a, b in pairwise(turns))
 
 
+def test_slicing_a_long_stretch_changes_no_kept_ping(spark, slicing_spark, tmp_path):
+    walk = np.cumsum(np.random.default_rng(0).normal(0, 8e-5, (9000, 2)), axis=0) + (121, 31)
+    data = ping_folder(tmp_path, [("a", at("00:00") + timedelta(seconds=n), 1, *place) for n, place in enumerate(walk)])
+    assert rows_of(taxi_track_simplify(spark, data), "seq") == rows_of(taxi_track_simplify(slicing_spark, data), "seq")
+
+
 def test_two_shared_ids_in_one_dense_bin_find_their_nearest_stranger(spark, tmp_path, monkeypatch):
     draw = random.Random(6)
     ids = ["shared"] * 300 + ["also shared"] * 200 + ["a", "b"] * 5

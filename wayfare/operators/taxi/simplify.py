@@ -7,7 +7,8 @@ Spark orders the tracks; the geometry runs on Arrow batches of them.
 
 A very long stretch is thinned in chunks, whose ends are seams. A second pass takes the seams out
 again wherever the shortcuts on both sides can be joined. It sees only the convex hull of the pings
-that each shortcut skips, which is as far from any segment as the farthest of them.
+that each shortcut skips, which is as far from any segment as the farthest of them. A huge track is
+spread over tasks by whole chunks, so the same pings stay however it is sliced.
 """
 
 from collections.abc import Iterator
@@ -16,6 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wayfare.operators.ordered import following, latest, row_number
 from wayfare.operators.taxi.shifts import SHIFT_ID, with_steps
@@ -154,7 +156,7 @@ def _thin_batches(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterat
 
 def simplify_tracks(usable_pings: DataFrame, tolerance_metres: float = 50) -> DataFrame:
     """The pings to keep so that each dropped one lies within the tolerance of the thinned track."""
-    pings = (
+    tracks = (
         with_steps(usable_pings)
         .derive(must_stay="opens_shift OR ends_shift OR free_flag != previous_free_flag")
         # A ping at the place of the one before is as close to the thinned track as that one.
@@ -166,11 +168,13 @@ def simplify_tracks(usable_pings: DataFrame, tolerance_metres: float = 50) -> Da
             onward_lon=following("lon"),
             onward_lat=following("lat"),
         )
-        .derive(is_anchor=f"must_stay OR point_no % {CHUNK_PINGS} = 0")
-        .rows.select(
-            *_COLUMNS, "stretch_id", "point_no", "onward_lon", "onward_lat", "must_stay", "ends_shift", "is_anchor"
-        )
+        .derive(is_anchor=f"must_stay OR point_no % {CHUNK_PINGS} IN (0, {CHUNK_PINGS - 1})")
     )
+    needed = [*_COLUMNS, "stretch_id", "point_no", "onward_lon", "onward_lat", "must_stay", "ends_shift", "is_anchor"]
+    pings = tracks.rows_by_slice.where("slice_no IS NULL").select(*needed)
+    if tracks.hot_slices:
+        sliced = tracks.rows_by_slice.where("slice_no IS NOT NULL").select(*needed)
+        pings = pings.union(sliced.repartition("taxi_id", F.expr(f"point_no div {CHUNK_PINGS}")))
     tolerance = tolerance_metres - _ROUNDING_METRES
     in_time = pings.sortWithinPartitions("taxi_id", "ts", "seq")
     chunked = materialize(in_time.mapInArrow(partial(_thin_batches, tolerance=tolerance), _CHUNKED_SCHEMA))
