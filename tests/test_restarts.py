@@ -15,6 +15,7 @@ from wayfare.plans.metro.products import merge_partial_loads
 from wayfare.plans.metro.trips import trips_late_tap_upsert
 from wayfare.plans.taxi.products import cell_stats_late_backfill
 from wayfare.sources import upsert_table
+from wayfare.sources.layout import Layout
 from wayfare.sources.tables import SCHEMAS
 from wayfare.sources.upsert_table import UpsertTable
 from wayfare.storage import list_names, shared_folder
@@ -58,7 +59,7 @@ def fail_commits_to(monkeypatch, table_name, from_version=0, after_marker=False)
 
 
 def test_upserts_deletes_repeats_and_full_copies_follow_a_dictionary(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "name string, n int", ["name"], copy_every=3)
+    table = UpsertTable(spark, str(tmp_path), "name string, n int", ["name"], Layout(key=["name"], buckets=1), 3)
     commits, model, history = [{"a": 1, "b": 2}, {"a": None, "c": 3}, {"a": 4, "c": None}, {"b": 5}, {}], {}, []
     assert rows_of(table.read()) == []
     for version, changes in zip(range(0, 99, 10), commits):
@@ -73,6 +74,21 @@ def test_upserts_deletes_repeats_and_full_copies_follow_a_dictionary(spark, tmp_
         table.commit(5, rows)
 
 
+def test_a_copy_rewrites_only_the_busy_day_and_a_deletion_outlasts_a_partial_copy(spark, tmp_path):
+    schema = "ts timestamp_ntz, n bigint"
+    table = UpsertTable(spark, str(tmp_path), schema, ["ts"], Layout("ts"), copy_every=2)
+    times = f"TIMESTAMP_NTZ '{at('00:00')}' + id * INTERVAL 4 SECONDS AS ts"
+    table.commit(0, spark.range(3 * 21_600).selectExpr(times, "id AS n"))
+    for version, (time, n) in enumerate([("00:00", None), ("00:04", -1), ("00:04", -2)], 1):
+        table.commit(version, frame(spark, schema, [(at(time), n)]).selectExpr("*", "n IS NULL AS removed"))
+    assert pq.read_table(tmp_path / "copies" / "version=3")["n"].to_pylist() == [None, -2]
+    asked = frame(spark, "ts timestamp_ntz", [(at("00:00"),), (at("00:04"),), (at("2015-04-03 00:00"),)])
+    assert rows_of(table.read(matching=asked), "n") == [(-2,), (43_200,)]
+    table.commit(4, spark.range(1, 21_600).selectExpr(times, "0L AS n"))
+    assert pq.read_table(tmp_path / "copies" / "version=4")["n"].to_pylist() == [0] * 21_599
+    assert table.read().count() == table.read(before=4).count() == 3 * 21_600 - 1
+
+
 def test_late_taps_repair_trips_once_however_often_they_are_merged(spark, town, tmp_path):
     expected = run_sql(NET_TRIP_CHANGE, town, late=parsed_taps(town))
     assert 0 in expected["trips_before"].to_pylist() and 0 in expected["trips_after"].to_pylist()

@@ -10,6 +10,7 @@ from wayfare.incremental.late_rows import unseen_rows
 from wayfare.operators.bus.events import BUS_KEY, filter_lines
 from wayfare.operators.bus.links import LINK_SCHEMA, make_links, relink
 from wayfare.session import run_together
+from wayfare.sources.layout import Layout
 from wayfare.sources.upsert_table import UpsertTable
 from wayfare.storage import is_complete, list_names, mark_complete, read_table, read_table_if_any
 
@@ -80,7 +81,8 @@ class LineLinkStore:
     def __init__(self, loaded_events: DataFrame, folder: str) -> None:
         self._loaded = loaded_events
         schema, key = f"{LINK_SCHEMA}, late_arrival boolean, line_pos bigint", ["line_id", "line_pos"]
-        self.table = UpsertTable(loaded_events.sparkSession, f"{folder}/bus_links", schema, key)
+        by_line = Layout(key=["line_id"])
+        self.table = UpsertTable(loaded_events.sparkSession, f"{folder}/bus_links", schema, key, by_line)
 
     def repair(self, lines: Sequence[str], late_events: DataFrame | None) -> None:
         """Rebuild some lines from their loaded events and all their late ones; only links that change are written."""

@@ -1,8 +1,8 @@
-"""The days on which each card, bus or taxi has rows, as one small row per key.
+"""The days on which each card, bus or taxi has rows, and where it last stood, as one small row per key.
 
-What a batch changes depends on a key's neighbouring days, however long ago they were. Its calendar
-names those days, so tables stored by day are read only there, and a batch costs the same after a
-year as after a week.
+Rows that come in order depend on nothing but that last state. A late one depends on its key's
+neighbouring days, however long ago they were; the calendar names those days, so tables stored by
+day are read only there. Calendars lie in buckets of keys, and a batch reads only the pages of its own.
 """
 
 from collections.abc import Sequence
@@ -13,20 +13,20 @@ from wayfare.functions.columns import derive
 from wayfare.sources.upsert_table import UpsertTable
 from wayfare.storage import column_names, materialize
 
-# Every batch scans the calendars, so few commits may pile up on a full copy.
-_COPY_EVERY = 4
-
 
 class Calendars:
-    """A stored `table` with one row per key and some `lists` of dates."""
+    """A stored `table` with one row per key, some `lists` of dates, and any further columns of `state`."""
 
-    def __init__(self, spark: SparkSession, path: str, key_schema: str, lists: Sequence[str] = ("days",)) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key_schema: str, lists: Sequence[str] = ("days",), state: str = ""
+    ) -> None:
         self._lists = lists
-        schema = ", ".join([key_schema, *(f"{name} array<date>" for name in lists)])
-        self.table = UpsertTable(spark, path, schema, column_names(key_schema), copy_every=_COPY_EVERY)
+        schema = ", ".join(filter(None, [key_schema, *(f"{name} array<date>" for name in lists), state]))
+        # The same keys return in batch after batch, so their outdated rows must not pile up.
+        self.table = UpsertTable(spark, path, schema, column_names(key_schema), copy_every=1)
 
     def joined_to(self, keys: DataFrame, version: int) -> DataFrame:
-        """Rows with distinct keys, stored with their lists as of before a version; a new key has empty ones.
+        """Rows with distinct keys, stored with their calendars as of before a version; a new key has empty lists.
 
         `keys` is read several times, so it should come from a stored table.
         """

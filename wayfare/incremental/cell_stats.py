@@ -1,11 +1,12 @@
 """Stored taxi cell statistics that stay exact when pings come late.
 
 A late ping can change every later segment of its taxi, but no earlier one. So the store keeps each
-taxi's state at the end of each day, resumes a track from the day before its earliest new ping, and
-sums up again only the cells and buckets in which a segment changed.
+taxi's latest state, from which pings that come in order go on without reading any earlier one, and
+its state at the end of each day, from which a track is resumed the day before a late ping. Only the
+cells and buckets in which a segment changed are summed up again.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
 
@@ -25,6 +26,7 @@ from wayfare.operators.taxi.segments import (
     segments_and_states,
 )
 from wayfare.session import run_together
+from wayfare.sources.layout import Layout
 from wayfare.sources.upsert_table import UpsertTable, distinct_days
 from wayfare.storage import materialize
 
@@ -40,16 +42,18 @@ class CellStatsStore:
 
     def __init__(self, spark: SparkSession, folder: str, rules: TrackRules = DEFAULT_RULES) -> None:
         self._spark, self._rules = spark, rules
-        self._states = UpsertTable(spark, f"{folder}/track_states", _STATE_SCHEMA, _TAXI_DAY, dated_by="day")
-        self._calendars = Calendars(spark, f"{folder}/calendars", "taxi_id string")
+        by_taxi, by_time = Layout("day", ["taxi_id"]), Layout("bucket_ts")
+        self._states = UpsertTable(spark, f"{folder}/track_states", _STATE_SCHEMA, _TAXI_DAY, by_taxi)
+        state = f"state struct<{_STATE_SCHEMA}>"
+        self._calendars = Calendars(spark, f"{folder}/calendars", "taxi_id string", state=state)
         self._segments = UpsertTable(
             spark,
             f"{folder}/segments",
             f"{SEGMENT_SCHEMA}, delivery bigint, day date",
             [*SPOT, *_TAXI_DAY, "delivery", "segment_id"],
-            dated_by="bucket_ts",
+            by_time,
         )
-        self.stats = UpsertTable(spark, f"{folder}/cell_stats", CELL_STATS_SCHEMA, SPOT)
+        self.stats = UpsertTable(spark, f"{folder}/cell_stats", CELL_STATS_SCHEMA, SPOT, by_time)
 
     def backfill(self, feed: LateFeed, late_pings: DataFrame) -> None:
         """Take in late usable pings as the feed's next delivery.
@@ -59,15 +63,15 @@ class CellStatsStore:
         delivery = self.stats.next_version()
         while delivery == 0 or feed.has(delivery):
             delivered = feed.rows(delivery + 1).where(f"delivery = {delivery}")
-            self.update(delivery, delivered, partial(feed.rows, delivery + 1))
+            self.update(delivery, delivered, partial(feed.rows, delivery))
             delivery += 1
-        self.update(delivery, feed.accept(delivery, late_pings), partial(feed.rows, delivery + 1))
+        self.update(delivery, feed.accept(delivery, late_pings), partial(feed.rows, delivery))
 
-    def update(self, version: int, new_pings: DataFrame, pings_on: Callable[[Collection[date]], DataFrame]) -> None:
-        """Bring the statistics up to date with new usable pings. `pings_on` gives all of some days, new ones included.
+    def update(self, version: int, new_pings: DataFrame, earlier_pings: Callable[[DataFrame], DataFrame]) -> None:
+        """Bring the statistics up to date with new usable pings, which have a `delivery` and a `day`.
 
-        Pings have a `delivery` and a `day`. The statistics are committed last, so a version that
-        was interrupted is simply run again with the same pings.
+        `earlier_pings` gives at least the older ones of some taxis and days. The statistics are
+        committed last, so a version that was interrupted is simply run again with the same pings.
         """
         if version in self.stats.versions():
             return
@@ -77,25 +81,38 @@ class CellStatsStore:
             self.stats.commit(version, cell_stats(self._segments.read()))
             return
 
-        taxis = self._calendars.joined_to(new_pings.groupBy("taxi_id").agg(*named(new="collect_set(day)")), version)
-        taxis = derive(taxis, days="array_union(days, new)", since="array_min(new)")
-        reopened = taxis.selectExpr("taxi_id", "explode(filter(days, day -> day >= since)) AS day")
-        eves = taxis.selectExpr("taxi_id", "array_max(filter(days, day -> day < since)) AS day").dropna()
-        days, eve_days = run_together(self._spark, partial(distinct_days, reopened), partial(distinct_days, eves))
-        seeds = self._states.read(version, eve_days, matching=eves)
-        pings = having_keys(pings_on(days), reopened, stored=True)
-        tracks = seeds.unionByName(pings, allowMissingColumns=True).select(*seeds.columns)
+        new = named(new_days="collect_set(day)", start=f"min(struct({', '.join(DELIVERY_ORDER)}))")
+        taxis = derive(
+            self._calendars.joined_to(new_pings.groupBy("taxi_id").agg(*new), version),
+            since="date(start.ts)",
+            is_late=f"start <= struct({', '.join(f'state.{name}' for name in DELIVERY_ORDER)})",
+        )
+        late = taxis.where("is_late")
+        reopened = late.selectExpr("taxi_id", "explode(filter(days, day -> day >= since)) AS day")
+        eves = late.selectExpr("taxi_id", "array_max(filter(days, day -> day < since)) AS day").dropna()
+        days, eve_states, earlier = run_together(
+            self._spark,
+            partial(distinct_days, reopened),
+            partial(self._states.read, version, matching=eves),
+            partial(earlier_pings, reopened),
+        )
+        tracks = eve_states.union(taxis.where("NOT is_late").select("state.*"))
+        for pings in (having_keys(earlier, reopened, stored=True), new_pings):
+            tracks = tracks.unionByName(pings, allowMissingColumns=True).select(*tracks.columns)
         segments, states = segments_and_states(tracks, DELIVERY_ORDER, self._rules, costly=True)
 
         # A segment that closes just after midnight belongs to a bucket of the day before.
         bucket_days = {*days, *(day - timedelta(days=1) for day in days if day > date.min)}
-        outdated = self._segments.read(version, bucket_days, matching=reopened)
-        self._store(version, self._segments.difference(outdated, segments), states, taxis)
+        outdated = self._segments.read(version, matching=reopened, near=bucket_days)
+        calendars = taxis.selectExpr("taxi_id", "array_union(days, new_days) AS days")
+        self._store(version, self._segments.difference(outdated, segments), states, calendars)
 
         spots = materialize(self._segments.changes(version).select(*SPOT).distinct())
-        summed = cell_stats(self._segments.read(days=bucket_days, matching=spots))
+        summed = cell_stats(self._segments.read(matching=spots))
         self.stats.commit(version, derive(spots.join(summed, list(SPOT), "left"), removed="taxis IS NULL"))
 
     def _store(self, version: int, segments: DataFrame, states: DataFrame, calendars: DataFrame) -> None:
+        latest = states.groupBy("taxi_id").agg(*named(state="max_by(struct(*), day)"))
+        calendars = calendars.join(latest, "taxi_id")
         changes = ((self._segments, segments), (self._states, states), (self._calendars.table, calendars))
         run_together(self._spark, *(partial(table.commit, version, rows) for table, rows in changes))

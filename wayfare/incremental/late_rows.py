@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 
 from wayfare.functions.columns import derive, named
 from wayfare.operators.lookup import having_keys
+from wayfare.sources.layout import any_of
 from wayfare.sources.upsert_table import AppendLog, distinct_days
-from wayfare.storage import is_complete, mark_complete, schema_text
+from wayfare.storage import is_complete, mark_complete, materialize, schema_text
 
 DELIVERY_ORDER = ("ts", "delivery", "seq")
 
@@ -34,13 +35,11 @@ def unseen_rows(late: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFr
 
 
 def _during(days: Collection[date]) -> str:
-    """Whether `ts` lies on one of the days, as ranges that reach the file scan, in a balanced tree of ORs."""
+    """Whether `ts` lies on one of the days, as ranges that reach the file scan."""
     runs = groupby(enumerate(sorted(days)), lambda numbered: numbered[1].toordinal() - numbered[0])
     spans = [[day for _, day in run] for _, run in runs]
     tests = [f"ts BETWEEN TIMESTAMP_NTZ '{span[0]}' AND TIMESTAMP_NTZ '{span[-1]} 23:59:59.999999'" for span in spans]
-    while len(tests) > 1:
-        tests = [f"({' OR '.join(tests[at : at + 2])})" for at in range(0, len(tests), 2)]
-    return tests[0] if tests else "false"
+    return any_of(tests)
 
 
 @dataclass(frozen=True)
@@ -56,12 +55,12 @@ class LateFeed:
 
     @property
     def _log(self) -> AppendLog:
-        return AppendLog(self.loaded.sparkSession, self.path, schema_text(self.loaded))
+        return AppendLog(self.loaded.sparkSession, self.path, schema_text(self.loaded), self.key)
 
-    def rows(self, before: int, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of all earlier deliveries, or those of some days, with their `delivery` and `day`."""
-        loaded = self.loaded if days is None else self.loaded.where(_during(days))
-        late = self._log.read(before, days).withColumnRenamed("version", "delivery")
+    def rows(self, before: int, near: DataFrame | None = None) -> DataFrame:
+        """The rows of all earlier deliveries with their `delivery` and `day`, or at least those of some keys and days."""
+        loaded = self.loaded if near is None else self.loaded.where(_during(distinct_days(near)))
+        late = self._log.read(before, near).withColumnRenamed("version", "delivery")
         return loaded.selectExpr("*", "0L AS delivery", "date(ts) AS day").unionByName(late)
 
     def has(self, delivery: int) -> bool:
@@ -70,7 +69,8 @@ class LateFeed:
 
     def accept(self, delivery: int, late: DataFrame) -> DataFrame:
         """Store and return the late rows that repeat neither an earlier delivery nor each other."""
-        known = self.rows(delivery, distinct_days(late.selectExpr("date(ts) AS day"))).select(*self.loaded.columns)
+        late = materialize(late)
+        known = self.rows(delivery, derive(late, day="date(ts)")).select(*self.loaded.columns)
         stored = self._log.write(delivery, unseen_rows(late, known, self.key))
         mark_complete(self.loaded.sparkSession, self._log.folder(delivery))
         return derive(stored, delivery=f"{delivery}L")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfare.functions.columns import derive
 from wayfare.operators.metro.counts import LOAD_COUNTS, LOAD_KEY, LOAD_SCHEMA
 from wayfare.sources.keyed_text import LOAD, parse_load_text, read_text
+from wayfare.sources.layout import Layout
 from wayfare.sources.sinks import quarantine
 from wayfare.sources.upsert_table import UpsertTable
 from wayfare.storage import list_names, replacing
@@ -24,7 +25,8 @@ class LoadStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
-        self.table = UpsertTable(spark, f"{folder}/merged_load", f"{LOAD_SCHEMA}, partials int", LOAD_KEY)
+        schema = f"{LOAD_SCHEMA}, partials int"
+        self.table = UpsertTable(spark, f"{folder}/merged_load", schema, LOAD_KEY, Layout("bucket_ts"))
 
     def merged_names(self) -> set[str]:
         """The partial tables that have been counted."""

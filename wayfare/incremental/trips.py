@@ -7,6 +7,7 @@ from wayfare.incremental.late_rows import DELIVERY_ORDER, LateFeed
 from wayfare.operators.lookup import having_keys
 from wayfare.operators.metro.trips import TRIP_SCHEMA, pair_trips, trip_changes
 from wayfare.operators.ordered import in_order
+from wayfare.sources.layout import Layout
 from wayfare.sources.upsert_table import UpsertTable
 from wayfare.storage import materialize
 
@@ -22,7 +23,7 @@ class TripStore:
     def __init__(self, loaded_taps: DataFrame, folder: str) -> None:
         self._taps = LateFeed(loaded_taps, f"{folder}/late_taps", ["card_id"])
         schema, key = f"delivery bigint, {TRIP_SCHEMA}", ["card_id", "delivery", "trip_id"]
-        self.table = UpsertTable(loaded_taps.sparkSession, f"{folder}/trips", schema, key)
+        self.table = UpsertTable(loaded_taps.sparkSession, f"{folder}/trips", schema, key, Layout(key=["card_id"]))
 
     def load(self) -> None:
         """Store the trips of the loaded taps, unless that has been done."""

@@ -7,8 +7,9 @@ was, and a job that is repeated finds its version already there.
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
-from typing import Any
+from datetime import date, timedelta
+from functools import reduce
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from wayfare.functions.columns import derive
 from wayfare.operators.lookup import having_keys
 from wayfare.operators.totals import add_up
+from wayfare.sources.layout import Layout, write_placed
 from wayfare.storage import (
     column_names,
     empty_table,
@@ -23,12 +25,16 @@ from wayfare.storage import (
     list_names,
     materialize,
     read_marker,
+    read_table,
     read_table_if_any,
-    replacing,
+    stored_bytes,
     write_marker,
-    write_table,
 )
 
+_EPOCH = date(1970, 1, 1)
+# A copy takes in an older folder only if that is at most so many times as large as all newer ones.
+_COPY_GROWTH = 4
+
 
 def on_days(frame: DataFrame, days: Collection[date], column: str = "day") -> DataFrame:
     """The rows whose date column holds one of the days; a table partitioned by it reads only those."""
@@ -42,7 +48,7 @@ def distinct_days(frame: DataFrame) -> list[date]:
 
 @dataclass(frozen=True)
 class AppendLog:
-    """Rows that are only ever added, stored by `version` and by the `day` of their `ts`.
+    """Rows that are only ever added, stored by `version`, by the `day` of their `ts`, and within it by `key`.
 
     Markers say which versions hold each day, so reading some days never lists the other folders.
     """
@@ -50,6 +56,7 @@ class AppendLog:
     spark: SparkSession
     path: str
     schema: str
+    key: Sequence[str]
 
     def folder(self, version: int) -> str:
         """Where the rows of one version lie."""
@@ -58,44 +65,67 @@ class AppendLog:
     def write(self, version: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one version, in place of any from an earlier attempt, and return them."""
         dated = rows.selectExpr(*column_names(self.schema), "date(ts) AS day")
-        stored = write_table(dated.hint("rebalance", "day"), self.folder(version), partition_by="day")
+        write_placed(Layout("day", self.key).placed(dated).drop("part"), self.folder(version), "day")
         for day in list_names(self.spark, self.folder(version)):
             if not exists(self.spark, f"{self.path}/_versions/{day}/{version}"):
                 write_marker(self.spark, f"{self.path}/_versions/{day}", str(version))
-        return stored
+        return read_table(self.spark, self.folder(version), dated.schema)
 
-    def read(self, before: int, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of all earlier versions, or those of some days."""
+    def read(self, before: int, near: DataFrame | None = None) -> DataFrame:
+        """The rows of all earlier versions, or at least those with a key and `day` that `near` lists."""
         schema = f"{self.schema}, version bigint, day date"
-        if days is None:
+        if near is None:
             return read_table_if_any(self.spark, self.path, schema).where(f"version < {before}")
+        places = Layout("day", self.key).places_of(near)
         folders = [
             folder
-            for day in days
+            for day in (_EPOCH + timedelta(days=part) for part in places.parts)
             for version in map(int, list_names(self.spark, f"{self.path}/_versions/day={day}"))
             if version < before and exists(self.spark, folder := f"{self.folder(version)}/day={day}")
         ]
         if not folders:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(f"place bigint, {schema}").option("basePath", self.path)
+        return reader.parquet(*folders).where(places.condition).drop("place")
+
+
+class _Layer(NamedTuple):
+    """The folder in which one version has the `changes`, or a merged copy, of one part."""
+
+    kind: str
+    version: int
+    size: int
+
+
+def _worth_copying(layers: list[_Layer]) -> list[_Layer]:
+    """The newest layers, back to the first that would dwarf them."""
+    first = len(layers) - 1
+    while first and layers[first - 1].size <= _COPY_GROWTH * sum(layer.size for layer in layers[first:]):
+        first -= 1
+    return layers[first:]
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per `key`, where a commit writes only the rows that change.
 
-    Reading lays the changes over the last full copy, and every `copy_every` commits a new full copy
-    is written. Older folders are then needed only to read older versions. If `dated_by` names a
-    time in the key, files are partitioned by its date and `read` can be limited to some days.
+    The `layout` must give a key the same place in every change; by default it is in buckets of keys.
+    Reading lays a part's newer folders over its oldest. Once more than `copy_every` folders of like
+    size have piled up on a part, they are copied into one; no other part is read or written for that.
+    A commit's marker lists the folders in use, and the others are needed only to read older versions.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
-    dated_by: str | None = None
+    layout: Layout | None = None
     copy_every: int = 32
 
+    @property
+    def _layout(self) -> Layout:
+        return self.layout or Layout(key=self.key)
+
     @property
     def columns(self) -> tuple[str, ...]:
         """The names of the table's columns."""
@@ -111,24 +141,34 @@ class UpsertTable:
 
     def note(self, version: int) -> dict[str, Any]:
         """What was recorded with a commit."""
-        return read_marker(self.spark, f"{self.path}/commits", str(version))
+        return read_marker(self.spark, f"{self.path}/commits", str(version))["note"]
 
     def read(
-        self, before: int | None = None, days: Collection[date] | None = None, matching: DataFrame | None = None
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        near: DataFrame | Collection[date] | None = None,
     ) -> DataFrame:
         """The current rows, or the rows as they were before a version.
 
-        `matching`, a stored table of distinct values of some key columns or of `key_day`, picks rows
-        before the changes are laid over them, so that the other rows are never shuffled.
+        `matching`, a stored table of distinct values of some key columns or of `part`, picks rows
+        before the changes are laid over them, so that the other rows are never shuffled. Only their
+        places are read. If it lacks the columns of the layout, `near` has these, or lists whole days.
         """
-        versions = [version for version in self.versions() if before is None or version < before]
-        if not versions:
+        parts, condition, near = self._parts(before), "true", matching if near is None else near
+        if parts and isinstance(near, DataFrame):
+            places = self._layout.places_of(near)
+            parts, condition = {part: parts[part] for part in places.parts & parts.keys()}, places.condition
+        elif near is not None:
+            parts = {part: layers for part, layers in parts.items() if _EPOCH + timedelta(days=part) in near}
+        if not parts:
             return empty_table(self.spark, self.schema)
-        return self._as_of(versions, (len(versions) - 1) // self.copy_every * self.copy_every, days, matching)
+        return self._overlaid(parts, condition, matching).where("NOT removed").selectExpr(*self.columns)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one commit wrote, with `removed` marking deletions."""
-        return self._stored("changes", [version]).selectExpr(*self.columns, "removed")
+        schema = f"{self.schema}, removed boolean, part bigint"
+        return read_table(self.spark, f"{self.path}/changes/version={version}", schema).drop("part")
 
     def commit(self, version: int, changes: DataFrame, note: dict[str, Any] | None = None) -> None:
         """Insert or replace one row per key, or delete it if an optional column `removed` is true.
@@ -140,10 +180,18 @@ class UpsertTable:
             return
         if earlier and version < earlier[-1]:
             raise ValueError(f"Version {version} comes before version {earlier[-1]} of {self.path}")
-        self._write("changes", version, changes)
-        if earlier and len(earlier) % self.copy_every == 0:
-            self._write("copies", version, self._as_of([*earlier, version], len(earlier) - self.copy_every))
-        write_marker(self.spark, f"{self.path}/commits", str(version), note)
+        parts, changed = self._parts(version), self._write("changes", version, changes)
+        parts |= {part: [*parts.get(part, []), layer] for part, layer in changed.items()}
+        piles = {part: pile for part in changed if len(pile := _worth_copying(parts[part])) > self.copy_every}
+        if piles:
+            # A deletion must be remembered for as long as an older folder may hold its row.
+            covering = [part for part, pile in piles.items() if pile != parts[part]]
+            merged = self._overlaid(piles).where(~F.col("removed") | F.col("part").isin(covering))
+            copies = self._write("copies", version, merged)
+            for part, pile in piles.items():
+                parts[part][-len(pile) :] = [copies[part]] if part in copies else []
+        in_use = [(part, layers) for part, layers in parts.items() if layers]
+        write_marker(self.spark, f"{self.path}/commits", str(version), {"note": note or {}, "parts": in_use})
 
     def added(self, rows: DataFrame, counts: Sequence[str]) -> DataFrame:
         """The changes that add the `counts` of some rows, which may be negative, to the stored ones.
@@ -152,8 +200,7 @@ class UpsertTable:
         """
         labels = [name for name in self.columns if name not in counts]
         rows = materialize(add_up(rows.select(*self.columns), keys=labels))
-        days = distinct_days(rows.selectExpr(f"date({self.dated_by}) AS day")) if self.dated_by else None
-        totals = add_up(self.read(days=days, matching=rows.selectExpr(*self.key)), rows, keys=labels)
+        totals = add_up(self.read(matching=rows.selectExpr(*self.key)), rows, keys=labels)
         return derive(totals, removed=" AND ".join(f"{name} = 0" for name in counts))
 
     def difference(self, old: DataFrame, new: DataFrame) -> DataFrame:
@@ -168,31 +215,39 @@ class UpsertTable:
             .selectExpr(*self.key, "becomes.*", "becomes IS NULL AS removed")
         )
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        rows = rows.selectExpr(*self.columns, "removed" if "removed" in rows.columns else "false AS removed")
-        if self.dated_by:
-            rows = derive(rows, key_day=f"date({self.dated_by})").hint("rebalance", "key_day")
-        writer = replacing(rows, "key_day" if self.dated_by else None)
-        writer.parquet(f"{self.path}/{kind}/version={version}")
+    def _parts(self, before: int | None) -> dict[int, list[_Layer]]:
+        """The layers of each part, oldest first, as the last commit before a version left them."""
+        versions = [version for version in self.versions() if before is None or version < before]
+        listed = read_marker(self.spark, f"{self.path}/commits", str(versions[-1]))["parts"] if versions else []
+        return {part: [_Layer(*layer) for layer in layers] for part, layers in listed}
 
-    def _stored(
-        self, kind: str, versions: list[int], days: Collection[date] | None = None, matching: DataFrame | None = None
-    ) -> DataFrame:
-        schema = f"{self.schema}, removed boolean, version bigint" + (", key_day date" if self.dated_by else "")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
-        rows = reader.parquet(*(f"{self.path}/{kind}/version={version}" for version in versions))
-        rows = rows if days is None else on_days(rows, days, "key_day")
+    def _write(self, kind: str, version: int, rows: DataFrame) -> dict[int, _Layer]:
+        folder = f"{self.path}/{kind}/version={version}"
+        rows = rows.selectExpr(*self.columns, "removed" if "removed" in rows.columns else "false AS removed")
+        write_placed(self._layout.placed(rows), folder, "part")
+        return {
+            int(name.removeprefix("part=")): _Layer(kind, version, stored_bytes(self.spark, f"{folder}/{name}"))
+            for name in list_names(self.spark, folder)
+        }
+
+    def _stored(self, layers: list[tuple[int, _Layer]], condition: str, matching: DataFrame | None) -> DataFrame:
+        schema, scans = f"{self.schema}, removed boolean, place bigint, version bigint, part bigint", []
+        for kind in sorted({layer.kind for _, layer in layers}):
+            base = f"{self.path}/{kind}"
+            folders = (f"{base}/version={layer.version}/part={part}" for part, layer in layers if layer.kind == kind)
+            scans.append(self.spark.read.schema(schema).option("basePath", base).parquet(*folders))
+        rows = reduce(DataFrame.unionByName, scans).where(condition).drop("place")
         return rows if matching is None else having_keys(rows, matching, stored=True)
 
-    def _as_of(
-        self, versions: list[int], copied: int, days: Collection[date] | None = None, matching: DataFrame | None = None
+    def _overlaid(
+        self, parts: dict[int, list[_Layer]], condition: str = "true", matching: DataFrame | None = None
     ) -> DataFrame:
-        """The full copy at place `copied` among the versions, with the later changes laid over it."""
-        base = self._stored("copies" if copied else "changes", [versions[copied]], days, matching)
-        if later := versions[copied + 1 :]:
-            changes = latest = self._stored("changes", later, days, matching)
-            if len(later) > 1:
+        """The newest row of each key in some layers, deletions included."""
+        base = self._stored([(part, layers[0]) for part, layers in parts.items()], condition, matching)
+        if later := [(part, layer) for part, layers in parts.items() for layer in layers[1:]]:
+            changes = latest = self._stored(later, condition, matching)
+            if any(len(layers) > 2 for layers in parts.values()):
                 age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY version DESC)"
                 latest = derive(changes, age=age).where("age = 1").drop("age")
             base = base.join(changes, list(self.key), "left_anti").unionByName(latest)
-        return base.where("NOT removed").selectExpr(*self.columns)
+        return base

@@ -51,6 +51,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(re.findall(r"/([^/._][^/]*?)(?:,[\w+.-]+:/|\}\Z)", listing))
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_marker(spark: SparkSession, folder: str, name: str, content: dict[str, Any] | None = None) -> None:
     """Record that a piece of work is complete, in a small JSON file that appears all at once."""
     file_system, draft = _locate(spark, f"{folder}/.{name}-{uuid.uuid4().hex}")

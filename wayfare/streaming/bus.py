@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfare.operators.bus.events import BUS_KEY, validate_bus_events, with_stop_no
 from wayfare.operators.bus.links import LINK_SCHEMA, link_changes
 from wayfare.session import run_together
+from wayfare.sources.layout import Layout
 from wayfare.sources.side_files import SideFiles
 from wayfare.sources.upsert_table import UpsertTable
 from wayfare.storage import materialize, output_folder
@@ -18,7 +19,8 @@ class LiveBusLinks(LiveTable):
 
     def __init__(self, spark: SparkSession, out_dir: str, side_files: SideFiles) -> None:
         super().__init__(spark, out_dir)
-        self.table = UpsertTable(spark, f"{out_dir}/bus_links", LINK_SCHEMA, ["link_id"])
+        by_arrival = Layout("depart_ts + link_seconds * INTERVAL 1 SECOND")
+        self.table = UpsertTable(spark, f"{out_dir}/bus_links", LINK_SCHEMA, ["link_id"], by_arrival)
         self._history = FeedHistory(spark, f"{out_dir}/history", BUS_KEY, leads="NOT is_arrival")
         self._route_stops = materialize(side_files.route_stops().rows)
 

@@ -1,9 +1,10 @@
 """The stored past of a feed, for results in which a row depends on one earlier row of its key.
 
 Spark's keyed state would have to hold all rows of a card in one task to place a late one among
-them. Here they lie in Parquet by day instead, beside a summary with the last row of each key and
-day. A batch reopens only the days of a key that it touches or whose preceding row it replaces, and
-reads only the summaries next to those.
+them. Here they lie in Parquet by day and key instead, beside a summary with the last row of each
+key and day, and a calendar with the last row of each key. Rows that come in order read only that
+calendar. A late one reopens the days of its key that it touches or whose preceding row it replaces,
+and reads only that key's pages of them.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,8 @@ from wayfare.incremental.calendars import Calendars, days_around
 from wayfare.operators.lookup import having_keys
 from wayfare.operators.ordered import TIME_ORDER, Ordered, in_order
 from wayfare.session import run_together
-from wayfare.sources.upsert_table import AppendLog, UpsertTable, distinct_days
+from wayfare.sources.layout import Layout
+from wayfare.sources.upsert_table import AppendLog, UpsertTable
 from wayfare.storage import materialize, schema_text
 
 # The days on which a key has any row, and those on which it has a leading one.
@@ -38,44 +40,62 @@ class FeedHistory:
 
         A day is headed by the last leading row before it and, if that one is new, by the row it
         has replaced in that role. Heads are only context, and their `ts` lies before their `day`.
+        Where all new rows of a key come last, its last leading row stands in for the older ones.
         """
-        log = AppendLog(self.spark, f"{self.path}/rows", schema_text(rows))
-        key_day = [*self.key, "day"]
+        log = AppendLog(self.spark, f"{self.path}/rows", schema_text(rows), self.key)
+        key_day, position = [*self.key, "day"], f"struct({', '.join(self.order)})"
         values = [*self.order, *(name for name in rows.columns if name not in (*self.key, *self.order))]
-        stored = log.write(version, rows)
-        last = f"max(struct({', '.join(values)}, {version}L AS version)) FILTER (WHERE {self.leads})"
-        reopened = self._reopened_days(version, materialize(stored.groupBy(*key_day).agg(*named(last=last))))
+        stored = derive(log.write(version, rows), version=f"{version}L")
+        last = f"max(struct({', '.join(values)}, version)) FILTER (WHERE {self.leads})"
+        touched = stored.groupBy(*key_day).agg(*named(last=last, start=f"min({position})", end=f"max({position})"))
+        reopened = self._reopened_days(version, materialize(touched))
         if version == 0:
-            return in_order(derive(stored, is_new="true"), self.key, self.order)
+            return in_order(derive(stored, is_new="true").drop("version"), self.key, self.order)
 
-        days = log.read(version + 1, distinct_days(reopened))
-        days = having_keys(days, reopened.select(*key_day), stored=True)
-        headed = days.unionByName(reopened.selectExpr(*key_day, "inline(heads)"))
+        logged = reopened.where("is_logged").select(*key_day)
+        earlier = having_keys(log.read(version, near=logged), logged, stored=True)
+        headed = stored.unionByName(earlier).unionByName(reopened.selectExpr(*key_day, "inline(heads)"))
         return in_order(derive(headed, is_new=f"version = {version}").drop("version"), key_day, self.order, costly=True)
 
     def _reopened_days(self, version: int, touched: DataFrame) -> DataFrame:
-        """Record the `last` leading row of each day that a batch touches; returns the reopened days' `heads`."""
-        key_day = [*self.key, "day"]
-        summaries = UpsertTable(self.spark, f"{self.path}/days", schema_text(touched), key_day, dated_by="day")
-        key_schema = schema_text(touched.select(*self.key))
-        calendars = Calendars(self.spark, f"{self.path}/calendars", key_schema, _CALENDAR)
-        new = named(new_days="collect_list(day)", new_leading_days="collect_list(day) FILTER (WHERE last IS NOT NULL)")
+        """Record the `last` leading row of each day that a batch touches, and return the reopened days.
+
+        Each has its `heads`, and `is_logged` if its earlier rows have to be read.
+        """
+        key_day, key = [*self.key, "day"], ", ".join(self.key)
+        summary_schema, key_schema = (schema_text(touched.select(*names)) for names in ([*key_day, "last"], self.key))
+        summaries = UpsertTable(self.spark, f"{self.path}/days", summary_schema, key_day, Layout("day", self.key))
+        state = schema_text(touched.select("last", "end"))
+        calendars = Calendars(self.spark, f"{self.path}/calendars", key_schema, _CALENDAR, state)
+        new = named(
+            new_days="collect_list(day)",
+            new_leading_days="collect_list(day) FILTER (WHERE last IS NOT NULL)",
+            new_last="max(last)",
+            new_start="min(start)",
+            new_end="max(end)",
+        )
         keys = calendars.joined_to(touched.groupBy(*self.key).agg(*new), version)
-        near = keys.selectExpr(*self.key, f"explode({days_around('new_days', 'days', 'leading_days')}) AS day")
-        known = summaries.read(version, distinct_days(near), matching=near).withColumnRenamed("last", "old_last")
-        key = ", ".join(self.key)
+        around = days_around("new_days", "days", "leading_days")
+        near = keys.where("new_start <= end").selectExpr(*self.key, f"explode({around}) AS day")
+        logged = summaries.read(version, matching=near).selectExpr(*key_day, "last AS old_last", "true AS is_logged")
+        resumed = keys.where("new_start > end AND last IS NOT NULL")
         before = f"OVER (PARTITION BY {key} ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         days = materialize(
-            derive(touched, is_touched="true")
-            .join(known, key_day, "full")
+            touched.selectExpr(*key_day, "last", "true AS is_touched")
+            .join(logged.union(resumed.selectExpr(*self.key, "date(last.ts)", "last", "false")), key_day, "full")
             .transform(derive, last="greatest(last, old_last)")
             .transform(derive, head=f"max(last) {before}", old_head=f"max(old_last) {before}")
             .where(f"is_touched OR head.version = {version}")
         )
-        grown = derive(keys, **{name: f"array_union({name}, new_{name})" for name in _CALENDAR})
+        grown = derive(
+            keys,
+            **{name: f"array_union({name}, new_{name})" for name in _CALENDAR},
+            **{name: f"greatest({name}, new_{name})" for name in ("last", "end")},
+        )
         run_together(
             self.spark,
             lambda: summaries.commit(version, days.where("is_touched")),
             lambda: calendars.table.commit(version, grown),
         )
-        return days.selectExpr(*key_day, "array_compact(array_distinct(array(head, old_head))) AS heads")
+        heads = "array_compact(array_distinct(array(head, old_head, IF(is_logged, NULL, old_last))))"
+        return days.selectExpr(*key_day, "is_logged", f"{heads} AS heads")

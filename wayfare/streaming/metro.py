@@ -16,9 +16,10 @@ from wayfare.operators.metro.trips import TRIP_SCHEMA, trip_changes, validate_ta
 from wayfare.operators.sizing import broadcast_if_small
 from wayfare.session import run_together
 from wayfare.sources.feeds import parse_taps, split_by_verdict
+from wayfare.sources.layout import Layout
 from wayfare.sources.lines import number_lines
 from wayfare.sources.side_files import SideFiles
-from wayfare.sources.upsert_table import UpsertTable, distinct_days
+from wayfare.sources.upsert_table import UpsertTable
 from wayfare.storage import column_names, materialize, output_folder
 from wayfare.streaming.history import FeedHistory
 from wayfare.streaming.landing import replay
@@ -38,7 +39,7 @@ class LiveTaps(LiveTable):
         schema = (
             "first_seq bigint, card_id string, ts timestamp_ntz, station string, travel_mode string, fare decimal(10,2)"
         )
-        self.table = UpsertTable(spark, f"{out_dir}/taps", schema, _TAP, dated_by="ts")
+        self.table = UpsertTable(spark, f"{out_dir}/taps", schema, _TAP, Layout("ts"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         earlier = self.table.versions()
@@ -50,8 +51,7 @@ class LiveTaps(LiveTable):
         taps, rejects = split_by_verdict(materialize(parse_taps(batch)))
         self.quarantine(rejects, "tap_lines", version)
         offered = materialize(taps.groupBy(*_TAP).agg(*named(first_seq="min(seq)")))
-        days = distinct_days(offered.selectExpr("date(ts) AS day"))
-        stored = self.table.read(days=days, matching=offered.select(*_TAP)).withColumnRenamed("first_seq", "stored_seq")
+        stored = self.table.read(matching=offered.select(*_TAP)).withColumnRenamed("first_seq", "stored_seq")
         unseen = offered.join(stored, list(_TAP), "left").where("stored_seq IS NULL OR first_seq < stored_seq")
         self.table.commit(version, unseen, {"files_seen": files_seen})
 
@@ -61,7 +61,7 @@ class LiveTrips(LiveTable):
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         super().__init__(spark, out_dir)
-        self.table = UpsertTable(spark, f"{out_dir}/trips", TRIP_SCHEMA, ["trip_id"])
+        self.table = UpsertTable(spark, f"{out_dir}/trips", TRIP_SCHEMA, ["trip_id"], Layout("out_ts"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.table.commit(version, as_upserts(_changed_trips(self, batch, version)))
@@ -72,7 +72,7 @@ class LiveStationLoad(LiveTable):
 
     def __init__(self, spark: SparkSession, out_dir: str, side_files: SideFiles) -> None:
         super().__init__(spark, out_dir)
-        self.table = UpsertTable(spark, f"{out_dir}/station_load", LOAD_SCHEMA, LOAD_KEY, dated_by="bucket_ts")
+        self.table = UpsertTable(spark, f"{out_dir}/station_load", LOAD_SCHEMA, LOAD_KEY, Layout("bucket_ts"))
         route_map, run_times = side_files.route_map(), side_files.run_times().rows
         self._timetable = side_files.timetable()
         self._route_map = route_map.stored()
@@ -98,7 +98,7 @@ def _changed_trips(live: LiveTable, batch: DataFrame, version: int) -> DataFrame
 class LiveGateCounts(LiveTable):
     """Entry and exit taps per known station and five minutes; a resent tap counts once.
 
-    Counted taps are kept in a table by day rather than in Spark's state, which would hold every tap
+    Counted taps are kept in a table by time rather than in Spark's state, which would hold every tap
     for ever and send all copies of one to the same task.
     """
 
@@ -106,14 +106,14 @@ class LiveGateCounts(LiveTable):
         super().__init__(spark, out_dir)
         schema = "station_key string, bucket_ts timestamp_ntz, entry_taps bigint, exit_taps bigint"
         key = ["station_key", "bucket_ts"]
-        self.table = UpsertTable(spark, f"{out_dir}/gate_counts", schema, key, dated_by="bucket_ts")
+        self.table = UpsertTable(spark, f"{out_dir}/gate_counts", schema, key, Layout("bucket_ts"))
         tap = "card_id string, ts timestamp_ntz, station string, fare decimal(10,2)"
-        self._counted = UpsertTable(spark, f"{out_dir}/counted_taps", tap, column_names(tap), dated_by="ts")
+        self._counted = UpsertTable(spark, f"{out_dir}/counted_taps", tap, column_names(tap), Layout("ts"))
         self._known_keys = broadcast_if_small(side_files.stations().rows.select("station_key"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         taps = materialize(validate_taps(batch).rows.selectExpr(*self._counted.key).distinct())
-        counted = self._counted.read(version, distinct_days(taps.selectExpr("date(ts) AS day")), matching=taps)
+        counted = self._counted.read(version, matching=taps)
         self._counted.commit(version, taps.join(counted, taps.columns, "left_anti"))
         gates = self._counted.changes(version).selectExpr(
             *aliased(
@@ -136,7 +136,7 @@ class LiveTransfers(LiveTable):
             "entry_seq bigint, card_id string, entry_ts timestamp_ntz, metro_station string, "
             "bus_seq bigint, bus_name string, gap_seconds bigint"
         )
-        self.table = UpsertTable(spark, f"{out_dir}/transfers", schema, ["entry_seq"])
+        self.table = UpsertTable(spark, f"{out_dir}/transfers", schema, ["entry_seq"], Layout("entry_ts"))
         self._history = FeedHistory(spark, f"{out_dir}/history", ["card_id"], "NOT is_entry", FEEDER_ORDER)
 
     def apply(self, batch: DataFrame, version: int) -> None:

@@ -12,7 +12,8 @@ from wayfare.operators.taxi.segments import DEFAULT_RULES, TrackRules
 from wayfare.operators.taxi.shifts import SESSION_SCHEMA, join_sessions, session_pieces
 from wayfare.operators.taxi.traffic import sliding_speeds
 from wayfare.session import run_together
-from wayfare.sources.upsert_table import AppendLog, UpsertTable, distinct_days
+from wayfare.sources.layout import Layout
+from wayfare.sources.upsert_table import AppendLog, UpsertTable
 from wayfare.storage import materialize, output_folder
 from wayfare.streaming.landing import replay
 from wayfare.streaming.live_table import LiveTable
@@ -27,7 +28,7 @@ class LiveCellStats(LiveTable):
             "taxi_id string, ts timestamp_ntz, delivery bigint, seq bigint, "
             "free_flag int, speed double, cell_x int, cell_y int"
         )
-        self._pings = AppendLog(spark, f"{out_dir}/history", schema)
+        self._pings = AppendLog(spark, f"{out_dir}/history", schema, ["taxi_id"])
         self._store = CellStatsStore(spark, out_dir, rules)
         self.table = self._store.stats
 
@@ -39,7 +40,7 @@ class LiveCellStats(LiveTable):
             lambda: self._pings.write(version, derive(usable, delivery="0L")),
             lambda: self.quarantine(rejects, "pings", version),
         )
-        self._store.update(version, new_pings, partial(self._pings.read, version + 1))
+        self._store.update(version, new_pings, partial(self._pings.read, version))
 
 
 class LiveTaxiPositions(LiveTable):
@@ -65,7 +66,7 @@ class LiveCellSpeeds(LiveTable):
         schema = (
             "cell_x int, cell_y int, start_ts timestamp_ntz, samples bigint, slow_samples bigint, mean_speed double"
         )
-        self.table = UpsertTable(spark, f"{out_dir}/cell_speeds", schema, [*CELL, "start_ts"])
+        self.table = UpsertTable(spark, f"{out_dir}/cell_speeds", schema, [*CELL, "start_ts"], Layout("start_ts"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return sliding_speeds(speed_samples(validate_pings(stream).rows))
@@ -80,8 +81,8 @@ class LiveTaxiSessions(LiveTable):
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         super().__init__(spark, out_dir)
-        key = ["taxi_id", "start_ts"]
-        self.table = UpsertTable(spark, f"{out_dir}/taxi_sessions", SESSION_SCHEMA, key, dated_by="start_ts")
+        key, layout = ["taxi_id", "start_ts"], Layout("start_ts", ["taxi_id"])
+        self.table = UpsertTable(spark, f"{out_dir}/taxi_sessions", SESSION_SCHEMA, key, layout)
         self._start_days = Calendars(spark, f"{out_dir}/calendars", "taxi_id string")
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -89,8 +90,8 @@ class LiveTaxiSessions(LiveTable):
         start_days = named(new_days="collect_set(date(start_ts))")
         taxis = self._start_days.joined_to(pieces.groupBy("taxi_id").agg(*start_days), version)
         taxis = taxis.selectExpr("taxi_id", "days", f"{days_around('new_days', 'days', 'days')} AS near")
-        near = taxis.selectExpr("taxi_id", "explode(near) AS day")
-        stored = self.table.read(days=distinct_days(near), matching=near.toDF("taxi_id", "key_day"))
+        near = taxis.selectExpr("taxi_id", "explode(near) AS start_ts")
+        stored = self.table.read(matching=near.selectExpr("taxi_id", "bigint(unix_date(start_ts)) AS part"), near=near)
         sessions = materialize(join_sessions(stored.unionByName(pieces)))
         taxis = taxis.join(sessions.groupBy("taxi_id").agg(*start_days), "taxi_id")
         self._start_days.table.commit(version, derive(taxis, days="array_union(array_except(days, near), new_days)"))
