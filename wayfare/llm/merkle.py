@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.columns import derive, named
 from wayfare.operators.lookup import look_up
-from wayfare.operators.ordered import in_order, row_number
 from wayfare.session import shuffle_partitions
 from wayfare.storage import materialize, read_marker, read_table, require, scratch_folder, write_marker
 
@@ -92,11 +91,11 @@ def build_manifest(
     by_superblock = leaves.drop("doc_id").groupBy("tree", "superblock")
     tops = materialize(by_superblock.applyInPandas(top_node, "tree string, position bigint, node string"))
     source_runs, subroots = _reduce(tops)
-    by_source = in_order(derive(subroots, top=_TOP_TREE), ["top"], ["tree"]).scan(number=row_number())
-    subroots = materialize(by_source.rows.selectExpr("tree", "number - 1 AS tree_position", "node"))
-    top_runs, roots = _reduce(subroots.selectExpr(f"{_TOP_TREE} AS tree", "tree_position AS position", "node"))
+    subroots = _with_positions(subroots.selectExpr(f"{_TOP_TREE} AS tree", "tree AS source", "node"), ["source"])
+    top_runs, roots = _reduce(subroots)
     store("runs", source_runs.unionByName(top_runs))
-    store("superblocks", look_up(tops.selectExpr("tree", "position AS superblock"), subroots.drop("node"), ["tree"]))
+    sources = subroots.selectExpr("source AS tree", "position AS tree_position")
+    store("superblocks", look_up(tops.selectExpr("tree", "position AS superblock"), sources, ["tree"]))
     root = roots.selectExpr("max(node)").first()[0]
     write_marker(spark, folder, _HEAD, {"root": root, "fields": fields, "superblock_levels": superblock_levels})
     return open_manifest(spark, folder)
@@ -115,10 +114,20 @@ def _leaves(docs: DataFrame, fields: Sequence[str], *more: Column) -> DataFrame:
 def _placed_leaves(docs: DataFrame, fields: Sequence[str], superblock_leaves: int) -> DataFrame:
     # The last key only lets a flood of equal rows be cut; such rows are interchangeable.
     leaves = materialize(_leaves(docs, fields, *named(tree=_TREE_OF_SOURCE, copy="monotonically_increasing_id()")))
-    ranked = in_order(leaves, ["tree"], ["doc_id", "leaf", "copy"]).scan(number=row_number()).rows
-    return ranked.selectExpr(
-        "tree", f"(number - 1) div {superblock_leaves} AS superblock", "number - 1 AS position", "doc_id", "leaf"
+    placed = _with_positions(leaves, ["doc_id", "leaf", "copy"])
+    return placed.selectExpr("tree", f"position div {superblock_leaves} AS superblock", "position", "doc_id", "leaf")
+
+
+def _with_positions(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Stored rows with their `position` in their `tree`, from 0. Tasks get equal ranges of rows, not trees."""
+    in_ranges = rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
+    counted = materialize(derive(in_ranges, range="spark_partition_id()", counter="monotonically_increasing_id()"))
+    shifts = (
+        counted.groupBy("tree", "range")
+        .agg(*named(size="count(*)", first="min(counter)"))
+        .selectExpr("tree", "range", "sum(size) OVER (PARTITION BY tree ORDER BY range) - size - first AS shift")
     )
+    return look_up(counted, shifts, ["tree", "range"]).selectExpr(*rows.columns, "counter + shift AS position")
 
 
 def _reduce(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
