@@ -1,4 +1,5 @@
 import re
+from collections import defaultdict
 
 from tests.llm.support import documents
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -51,3 +52,15 @@ def test_the_job_equals_exact_counting(spark, corpus):
     expected = run_sql(DOCUMENTS_WITHOUT_BOILERPLATE_SQL, corpus)
     assert any(expected["removed_lines"].to_pylist())
     assert_same_rows(documents_without_boilerplate(spark, corpus), expected)
+
+
+def test_the_job_equals_plain_sets_of_sites(spark, corpus):
+    pages, sites = rows_of(spark.read.parquet(f"{corpus}/documents.parquet"), "doc_id", "text", "source"), defaultdict(set)
+    for _, text, source in pages:
+        for line in filter(None, map(str.strip, text.split("\n"))):
+            sites[line].add(source)
+    expected = []
+    for doc_id, text, _ in pages:
+        kept = [line for line in text.split("\n") if len(sites[line.strip()]) < 8]
+        expected.append((doc_id, "\n".join(kept), text.count("\n") + 1 - len(kept)))
+    assert rows_of(documents_without_boilerplate(spark, corpus)) == expected

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 from dataclasses import replace
 from hashlib import sha256
 
@@ -91,3 +92,15 @@ def test_another_template_has_its_own_states_and_loss(spark):
 def test_a_template_whose_text_would_be_ambiguous_is_refused(beginning):
     with pytest.raises(ValueError, match="control strings"):
         replace(INSTRUCT, beginning=beginning)
+
+
+def test_every_conversation_of_a_table_is_read_back(spark, corpus):
+    table, conversations = spark.read.parquet(f"{corpus}/conversations.parquet"), defaultdict(list)
+    for conv_id, _, role, text in rows_of(table):
+        conversations[conv_id].append((role, text))
+    expected = []
+    for conv_id, turns in conversations.items():
+        replies = "".join(text for role, text in turns if role == "assistant")
+        spoken = sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode())
+        expected.append((conv_id, len(turns), spoken.hexdigest(), len(replies), sha256(replies.encode()).hexdigest()))
+    assert [row[:5] for row in rows_of(audit_conversations(format_conversations(table)))] == expected

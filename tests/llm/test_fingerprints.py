@@ -1,8 +1,12 @@
 import re
+from hashlib import sha256
+from math import isqrt
 from statistics import mean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.support import ODD_TEXTS, documents, prose
 from wayfare.llm.fingerprints import (
@@ -63,3 +67,23 @@ def test_odd_rows_are_compared_without_python(spark, capsys):
     compared.explain()
     assert not re.search("Python|Pandas|Arrow|Exchange", capsys.readouterr().out)
     assert compare_versions(spark.createDataFrame([], VERSIONS)).collect() == []
+
+
+def summed_vectors(text):
+    """Spark hashes its arguments one after the other, each with the last hash as seed, starting from 42."""
+    seeds, total = [xxh64_intdigest(lane.to_bytes(4, "little"), 42) for lane in range(LANES)], np.zeros(LANES, np.int64)
+    for paragraph in filter(None, (line.strip() for line in (text or "").encode().split(b"\n"))):
+        hashes = np.array([xxh64_intdigest(sha256(paragraph).digest(), seed) for seed in seeds], np.uint64)
+        total += (hashes.view(np.int64) >> 52) * (isqrt(len(paragraph)) | 1)
+    return total
+
+
+def test_fingerprints_and_likenesses_of_a_whole_corpus_equal_plain_sums(spark, corpus_texts):
+    texts = [*corpus_texts.values(), *(text or "" for _, text in ODD_TEXTS)]
+    rows = [(at, text, text[: len(text) * 3 // 4], texts[at - 1]) for at, text in enumerate(texts)]
+    for (_, *versions), found in zip(rows, sorted(compare_versions(spark.createDataFrame(rows, VERSIONS)).collect())):
+        own, edited, following = map(summed_vectors, versions)
+        assert found[3:5] == tuple(sums.astype(">u4").tobytes().hex() for sums in (own, edited))
+        for other, near in ((edited, found.near_edited), (following, found.near_next)):
+            common, different = max(own @ other, 0), (own - other) @ (own - other)
+            assert near == pytest.approx(common / (common + different) if different else 1)

@@ -147,6 +147,7 @@ def format_conversations(turns: DataFrame, template: Template = INSTRUCT) -> Dat
 
     Null roles and texts count as empty, and rows without a `conv_id` form one conversation. Rows
     without a `turn` come last. Ties go by role and the start of the text, and repeated rows all count.
+    Long texts are written whole, other columns are not read, and an empty table gives no rows.
     """
     role, known = F.col("role"), F.col("role").isin(*template.roles)
     allowed = [(role == name) & F.col("state").isin(*spec.allowed_in) for name, spec in template.roles.items()]

@@ -95,9 +95,13 @@ def likeness(first: Column, second: Column) -> Column:
     return F.aggregate(pairs, F.lit([0.0, 0.0]).cast("array<double>"), add_lane, share)
 
 
-def with_fingerprints(docs: DataFrame) -> DataFrame:
-    """Add the `fingerprint` of each row's `text`. Rows are independent of each other."""
-    return docs.withColumn("fingerprint", fingerprint(F.col("text")))
+def with_fingerprints(docs: DataFrame, column: str = "fingerprint") -> DataFrame:
+    """Add the fingerprint of each row's whole `text`, however long; that of a null or empty one is zero.
+
+    Rows are independent, so repeated ones stay and an empty table stays empty. An input column with
+    the given name is replaced; all others pass through.
+    """
+    return docs.withColumn(column, fingerprint(F.col("text")))
 
 
 def compare_versions(versions: DataFrame) -> DataFrame:
@@ -105,7 +109,7 @@ def compare_versions(versions: DataFrame) -> DataFrame:
 
     Takes `doc_id`, `text`, `edited_text` and `next_text`; null texts count as empty. Returns per row
     `doc_id`, `n_chars`, `edited_sha256`, `fingerprint`, `edited_fingerprint`, and the likenesses
-    `near_edited` and `near_next`.
+    `near_edited` and `near_next`. Other columns are not read.
     """
     own = F.col("fingerprint")
     return (

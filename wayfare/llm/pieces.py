@@ -134,7 +134,9 @@ class PieceEncoder:
 def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the column `ids` with the model's ids for the whole of `text`, without begin or end ids.
 
-    Null and empty texts give no ids. Rows are independent of each other. Executors need not have the file.
+    Null and empty texts give no ids, and a long one is encoded whole; of equal merges the leftmost wins.
+    Rows are independent, so repeated ones stay and an empty table stays empty. An input column named
+    like `ids` is replaced; all others pass through. Executors need not have the file.
     """
     encoder = per_worker(docs.sparkSession, PieceEncoder, Path(model_path).read_bytes())
 
@@ -148,7 +150,10 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", ids: str
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """Add the column `text` with what the model decodes `ids` to. Null ids, and null lists, are left out."""
+    """Add the column `text` with what the model decodes `ids` to. Null ids, and null lists, are left out.
+
+    An input column named like `text` is replaced; all others, and all rows, pass through.
+    """
     model_bytes = Path(model_path).read_bytes()
     model = per_worker(encoded.sparkSession, lambda proto: SentencePieceProcessor(model_proto=proto), model_bytes)
 

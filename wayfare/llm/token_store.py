@@ -42,6 +42,7 @@ def write_token_store(
 
     A shard holds whole documents, up to about `shard_bytes` of text or one longer document. A null text
     counts as empty. Every row is stored: null ids first, and rows with one id next to each other.
+    Other columns are not read, and an empty table gives a store that reads as empty.
     """
     spark = docs.sparkSession
     tokenize = run_tokenizer(spark, tokenizer_path, end_id, shard_bytes)
