@@ -172,7 +172,8 @@ def remove_repeats(
     )
     anchor_sizes = (window // 4, window - window // 16, window)
     runs = _merged(_repeated_spans(texts, window, anchor_sizes, bucket_bytes), "owner")
-    found = runs.groupBy("owner").agg(*named(spans="sort_array(collect_list(struct(start, end)))")).alias("found")
+    in_order = named(spans="sort_array(collect_list(struct(start, end)))")
+    found = materialize(runs.groupBy("owner").agg(*in_order)).alias("found")
 
     spans = F.coalesce("found.spans", F.array())
     results = {spans_column: spans, kept_column: _outside(F.coalesce("doc.text", F.lit("")), spans)}
