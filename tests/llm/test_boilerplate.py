@@ -55,7 +55,8 @@ def test_the_job_equals_exact_counting(spark, corpus):
 
 
 def test_the_job_equals_plain_sets_of_sites(spark, corpus):
-    pages, sites = rows_of(spark.read.parquet(f"{corpus}/documents.parquet"), "doc_id", "text", "source"), defaultdict(set)
+    pages = rows_of(spark.read.parquet(f"{corpus}/documents.parquet"), "doc_id", "text", "source")
+    sites = defaultdict(set)
     for _, text, source in pages:
         for line in filter(None, map(str.strip, text.split("\n"))):
             sites[line].add(source)

@@ -33,7 +33,7 @@ def grams(text):
     return Counter(gram for gram in found if gram.strip())
 
 
-@pytest.mark.parametrize("text", ["b-Ab", "c ba, bc", " " * (2**16 - 5) + "ba b" + " " * (2**16 - 3) + "bc ab"], ids=len)
+@pytest.mark.parametrize("text", ["b-Ab", "c ba, bc", " " * 65_531 + "ba b" + " " * 65_533 + "bc ab"], ids=len)
 def test_scores_equal_naive_bayes_over_the_n_grams_themselves_also_across_blocks(spark, text):
     training = {"a": ["ab", "ba b"], "b": ["Bc, ab"]}
     rows = [(0, sample, language) for language, samples in training.items() for sample in samples]
@@ -98,8 +98,8 @@ def test_held_out_documents_are_identified(spark, corpus):
 def test_the_filter_drops_unknown_scripts_and_gibberish_keeps_clean_texts_and_honours_a_list(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet"))
     # Made up: Russian, Chinese, Greek, and two kinds of gibberish, each with a label that is wrong.
-    texts = ["Это предложение написано по-русски", "这是一个用中文写的句子", "Αυτό είναι ελληνικά", "asdf jkl qwer uiop zxcv"]
-    texts.append("".join(random.Random(0).choices(ascii_lowercase + " " * 5, k=3000)))
+    texts = ["Это предложение написано по-русски", "这是一个用中文写的句子", "Αυτό είναι ελληνικά"]
+    texts += ["asdf jkl qwer uiop zxcv", "".join(random.Random(0).choices(ascii_lowercase + " " * 5, k=3000))]
     mixed = docs.union(documents(spark, [(-1, text, "es") for text in texts]))
     model = fit_language_model(mixed)
     kept = rows_of(keep_identified(mixed, model), "doc_id")

@@ -160,7 +160,8 @@ def test_twice_the_clustered_rows_shuffle_about_twice_as_much_although_a_third_a
         ordinary = [row for row in ordinary if row.query_id not in near_copies]
         asked = [one for one in range(0, count, 50) if one % 3 != 2 and one not in near_copies]
         assert recall_by_brute_force(ordinary, range(count), vectors.astype("f8"), asked) >= 0.9
-        assert {(row.rank, row.vec_id) for row in found if row.query_id % 3 == 2} == set(enumerate((2, 5, 8, 11, 14), 1))
+        of_copies = {(row.rank, row.vec_id) for row in found if row.query_id % 3 == 2}
+        assert of_copies == set(enumerate((2, 5, 8, 11, 14), 1))
     assert costs[24_000].shuffled <= 2.3 * costs[12_000].shuffled
     assert costs[24_000].shuffled_bytes <= 2.3 * costs[12_000].shuffled_bytes
 

@@ -92,8 +92,8 @@ def test_an_empty_corpus_passes_through_all_stages(outcomes):
     "stage, dropped", [("language_id", [7, 3, -4]), ("line_dedup", []), ("near_dedup", [9]), ("pii", [])]
 )
 def test_each_stage_takes_the_odd_rows_by_itself(outcomes, stage, dropped):
-    rows = outcomes[stage].result()
-    assert Counter(row[:2] for row in rows) == Counter(ODD_TEXTS) - Counter((one, dict(ODD_TEXTS)[one]) for one in dropped)
+    rows, gone = outcomes[stage].result(), Counter((doc_id, dict(ODD_TEXTS)[doc_id]) for doc_id in dropped)
+    assert Counter(row[:2] for row in rows) == Counter(ODD_TEXTS) - gone
     assert {row[5:] for row in rows} == {(1, 2, 3, 4, 5)}
 
 

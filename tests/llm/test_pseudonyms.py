@@ -171,7 +171,7 @@ def test_one_value_stays_linked_across_its_spellings():
     assert pseudonym("JO@EXAMPLE.COM").lower() == pseudonym("jo@example.com")
 
 
-@pytest.mark.parametrize("text", LOOK_ALIKES)
+@pytest.mark.parametrize("text", [*LOOK_ALIKES, pytest.param(f"jo@{('a' * 60 + '.') * 120}org", id="endless domain")])
 def test_look_alikes_stay(text):
     assert replace_values(text, FORWARDS) == (text, [])
 
@@ -212,5 +212,6 @@ def test_without_a_secret_the_job_refuses_and_a_trial_is_keyed_by_every_text(spa
         documents(spark, [(1, "4111111111111111"), (2, name)]).write.parquet(f"{tmp_path}/{name}/documents.parquet")
     with pytest.raises(ValueError, match=PSEUDONYM_KEY_SETTING):
         pseudonymized_documents(spark, f"{tmp_path}/one")
-    first, again, other = (rows_of(trial_pseudonyms(spark, f"{tmp_path}/{name}"))[0] for name in ("one", "one", "other"))
+    folders = (f"{tmp_path}/{name}" for name in ("one", "one", "other"))
+    first, again, other = (rows_of(trial_pseudonyms(spark, folder))[0] for folder in folders)
     assert first == again != other and passes_luhn(first[1])

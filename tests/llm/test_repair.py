@@ -21,8 +21,8 @@ WELL_FORMED, BEGINNING = re.compile("(s?(ua)+)?"), re.compile("s?(ua)*u?")
 
 def faults_of(rows):
     for at, (role, text) in enumerate(rows):
-        marks = re.findall(r"[^\x20\x09-\x0D]", text)
-        tests = {"blank": not marks, "duplicate": (role, text) in rows[:at], "truncated": marks and marks[-1] not in ".!?"}
+        last = "".join(re.findall(r"[^\x20\x09-\x0D]", text)[-1:])
+        tests = {"blank": not last, "duplicate": (role, text) in rows[:at], "truncated": last not in ".!?"}
         yield next((fault for fault, holds in tests.items() if holds), None)
 
 
@@ -93,7 +93,8 @@ def messy_conversations():
     for conv_id in [None, *range(60)]:
         for turn in range(draw.choice((1, 4, 9, 60))):
             number = draw.choice([2 * turn] * 8 + [2 * turn - 2, None])
-            rows += [(conv_id, number, draw.choice(roles), draw.choice(texts).format(turn))] * draw.choice([1] * 9 + [2])
+            row = (conv_id, number, draw.choice(roles), draw.choice(texts).format(turn))
+            rows += [row] * draw.choice([1] * 9 + [2])
     rows += [(100 + size, turn, "user", f"{turn}.") for size in (150, 151) for turn in range(size)]
     rows += [(300, 0, "system", "Be brief."), *((300, turn, "user", " ") for turn in range(1, 140))]
     rows += [(301, turn, "system", f"{turn}." * (turn > 130)) for turn in range(136)]
@@ -126,10 +127,10 @@ def test_faults_and_repairs_equal_brute_force(outcomes, case):
 
 
 def test_a_repair_traced_by_hand(spark):
-    rows = [(0, "system", "Be kind."), (1, "user", "Hi!"), (1, "user", "Hi!"), (2, "user", "Hello."), (5, "user", "And")]
+    rows = [(0, "system", "Help."), (1, "user", "Hi!"), (1, "user", "Hi!"), (2, "user", "Yes."), (5, "user", "And")]
     repairs = repair_conversations(spark.createDataFrame([(1, *row) for row in rows], TURNS))
     assert rows_of(repairs.summary())[0][:-1] == (1, 2, 0, 1, 1, 3, 5, "KKDRD")
-    assert rows_of(repairs.turns()) == [(1, 0, "system", "Be kind."), (1, 1, "user", "Hi!"), (1, 3, "assistant", "Hello.")]
+    assert rows_of(repairs.turns()) == [(1, 0, "system", "Help."), (1, 1, "user", "Hi!"), (1, 3, "assistant", "Yes.")]
 
 
 def test_cheap_inserts_complete_a_conversation_instead_of_cutting_it(spark):

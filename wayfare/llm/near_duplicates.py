@@ -26,7 +26,9 @@ from wayfare.operators.sizing import broadcast_if_few
 from wayfare.storage import materialize, scratch_folder, short_lived_scratch, write_table
 
 _ROW = ["doc_id", "text_hash"]
-_SKETCHES = "doc_id bigint, text_hash bigint, n_shingles bigint, set_digest binary, sketch array<bigint>, least_overlap int"
+_SKETCHES = (
+    "doc_id bigint, text_hash bigint, n_shingles bigint, set_digest binary, sketch array<bigint>, least_overlap int"
+)
 
 
 def _identified(docs: DataFrame) -> DataFrame:

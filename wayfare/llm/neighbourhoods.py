@@ -73,7 +73,8 @@ def link_neighbourhoods(
     tiles = "explode(IF(node = leader, sequence(0, tiles - 1), array(pmod(xxhash64(node, leader), tiles)))) AS tile"
     dealt = derive(members.drop("n_shingles").join(large, "leader", "left"), tiles="nvl(tiles, 1)")
     compared = materialize(_compare_tiles(dealt.join(texts, "node").selectExpr("*", tiles), similarity))
-    pairs = witness_pairs(compared.where("deviation IS NOT NULL AND node != leader"), similarity.percent, block_shingles)
+    spread_out = compared.where("deviation IS NOT NULL AND node != leader")
+    pairs = witness_pairs(spread_out, similarity.percent, block_shingles)
     if pairs is not None:
         compared = compared.union(_compare_tiles(_tiles_of_pairs(pairs, texts, tile_documents), similarity))
     return compared.where("node != group").selectExpr("node AS src", "group AS dst")

@@ -34,6 +34,7 @@ from wayfare.storage import empty_table, materialize
 # The buckets that one query may open across the cluster. A wider radius no longer spares many shards.
 MAX_PROBES = 512
 
+_PROBES = "array<struct<step: int, table: int, mask: bigint, flip: bigint>>"
 # Queries that agree in these probe once.
 _QUESTION = ["length", "code", "radius"]
 
@@ -78,7 +79,8 @@ def search(
         visits = materialize(visits.select(*visited.columns).join(visited, visited.columns, "left_anti"))
         if not visits.isEmpty():
             found = _visit(index, rows, asking, visits, neighbours, confidence)
-            best, visited = materialize(_ranked(found.unionByName(best.drop("rank")), neighbours)), visited.union(visits)
+            best = materialize(_ranked(found.unionByName(best.drop("rank")), neighbours))
+            visited = visited.union(visits)
     return _ranked(derive(best, query_no="0L"), neighbours).select("query_id", "rank", "vec_id", "score")
 
 
@@ -89,18 +91,17 @@ def _probe_sequence(substrings: Substrings, max_probes: int) -> list[dict[str, i
         table, flips = substrings.probes(step)
         if sequence and len(sequence) + len(flips) > max_probes:
             break
-        mask = int(substrings.masks.view(np.int64)[table])
-        sequence += [{"step": step, "table": table, "mask": mask, "flip": flip} for flip in flips.view(np.int64).tolist()]
+        opened = {"step": step, "table": table, "mask": int(substrings.masks.view(np.int64)[table])}
+        sequence += [{**opened, "flip": flip} for flip in flips.view(np.int64).tolist()]
     return sequence
 
 
 def _shards_in_reach(asking: DataFrame, tables: DataFrame, crowded: DataFrame, probes: list[dict]) -> DataFrame:
     """Per `code`, `radius` and `shard`, the `candidates` within that radius in the buckets that the probes open."""
-    sequence = F.from_json(F.lit(json.dumps(probes)), "array<struct<step: int, table: int, mask: bigint, flip: bigint>>")
     keys = (
         asking.select(*_QUESTION)
         .distinct()
-        .select("*", F.inline(sequence))
+        .select("*", F.inline(F.from_json(F.lit(json.dumps(probes)), _PROBES)))
         .where("step <= radius")
         .selectExpr(*_QUESTION, "table", "(code & mask) ^ flip AS key")
     )

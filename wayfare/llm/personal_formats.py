@@ -58,13 +58,14 @@ _GROUPED_IBAN = "|".join(
 _UNSPACED = "\u0e00-\u0eff\u2e80-\ud7af"
 _LETTER, _UNSPACED_WORD = rf"(?u:[^\W_{_UNSPACED}])", rf"(?:(?=[{_UNSPACED}])(?u:\w)){{1,63}}+"
 _MAILBOX = rf"(?:{_LETTER}|_)(?:{_LETTER}|[_%+'-]|\.(?!\.)){{0,63}}+|{_UNSPACED_WORD}"
-_DOMAIN = rf"(?:(?:(?:{_LETTER}|-){{1,63}}+|{_UNSPACED_WORD})\.){{1,126}}(?:(?:(?!\d){_LETTER}){{2,24}}|{_UNSPACED_WORD})"
+_LABEL, _TOP_LABEL = rf"(?:{_LETTER}|-){{1,63}}+|{_UNSPACED_WORD}", rf"(?:(?!\d){_LETTER}){{2,24}}|{_UNSPACED_WORD}"
+_LONGEST_DOMAIN = 253
 # What announces a secret: an assignment to a telling name, or the prefix of a well-known kind of token.
 _BEFORE_SECRET = r"""(?i:[a-z]{0,20}(?:key|secret|token|passw(?:or)?d)["']? ?[=:] ?["']?|bearer )|AKIA|gh[pousr]_|sk-"""
 
 # The written shape of each kind, in order of precedence. A group named `value` marks the part to replace.
 SHAPES = {
-    "email": rf"(?:{_MAILBOX})@{_DOMAIN}",
+    "email": rf"(?:{_MAILBOX})@(?:(?:{_LABEL})\.){{1,126}}(?:{_TOP_LABEL})",
     "iban": (
         rf"(?=[A-Z]{{2}}\d\d )(?:{_GROUPED_IBAN})"
         r"|[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"
@@ -175,9 +176,11 @@ def _secret(value: str, permutation: Permutation) -> str | None:
     return "".join(permuted(value[at : at + _SECRET_PIECE]) for at in range(0, len(value), _SECRET_PIECE))
 
 
-def _email(value: str, permutation: Permutation) -> str:
+def _email(value: str, permutation: Permutation) -> str | None:
     """Addresses at one domain stay at one domain, under the same top-level domain."""
     mailbox, domain = value.split("@")
+    if len(domain) > _LONGEST_DOMAIN:
+        return None
     name, _, top_level = domain.rpartition(".")
     new_name = _alphanumerics("domain", name, permutation)
     # Each domain has its own permutation of mailboxes, named alike in both directions.

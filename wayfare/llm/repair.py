@@ -30,7 +30,9 @@ _COUNTS = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
 _STEPS_PER_SLICE = 2**40
 
 _SLICE = ["conversation", "slice_no"]
-_EDITS = "step_no bigint, edit string, cost bigint, turn bigint, role string, fault string, new_role string, text string"
+_EDITS = (
+    "step_no bigint, edit string, cost bigint, turn bigint, role string, fault string, new_role string, text string"
+)
 
 
 @dataclass(frozen=True)

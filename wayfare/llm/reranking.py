@@ -69,7 +69,9 @@ class Shard:
         return (askers[order], id_places[order], scores[order]), ranks == self._neighbours
 
 
-def _paired(score: Callable, queries: np.ndarray, askers: np.ndarray, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def _paired(
+    score: Callable, queries: np.ndarray, askers: np.ndarray, table: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
     """The score of each pair of an asker and a row, a few pairs at a time."""
     scores, at_once = np.empty(len(rows), table.dtype), _FLOATS_AT_ONCE // table.shape[1] + 1
     for first in range(0, len(rows), at_once):

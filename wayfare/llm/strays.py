@@ -81,7 +81,8 @@ def _compare_blocks(rows: DataFrame, cell: list[str], percent: int) -> DataFrame
             .append_column("partners", [pa.ListArray.from_arrays(offsets_of(list(map(len, partners))), found)])
         )
 
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *cell).groupBy(*cell).applyInArrow(compare, _COMPARED)
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *cell)
+    return dealt.groupBy(*cell).applyInArrow(compare, _COMPARED)
 
 
 def _rarest_lists(members: DataFrame, percent: int, rare: int) -> DataFrame:

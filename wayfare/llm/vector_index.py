@@ -134,5 +134,6 @@ def build_index(
     )
     sizes = entries.groupBy(*BUCKET).agg(*named(parts=f"ceil(count(*) / {bucket_codes})"))
     crowded = materialize(sizes.where("parts > 1"))
-    parted = derive(look_up(entries, crowded, BUCKET, "left", stored=True), part="pmod(hash(code, shard), nvl(parts, 1))")
-    return VectorIndex(rows, materialize(parted.drop("parts")), crowded, substrings, coders)
+    entries = look_up(entries, crowded, BUCKET, "left", stored=True)
+    tables = materialize(derive(entries, part="pmod(hash(code, shard), nvl(parts, 1))").drop("parts"))
+    return VectorIndex(rows, tables, crowded, substrings, coders)
