@@ -56,7 +56,7 @@ def test_every_window_lies_in_one_stretch_whose_anchor_depends_on_the_window_alo
     rows, columns = cut_stretches(pa.array(texts), WINDOW, anchor)
     anchors, windows = {}, []
     for row, stretch in zip(rows, pa.table(columns).to_pylist()):
-        assert stretch["size"] < 4200
+        assert stretch["size"] < 18 * WINDOW
         for at in range(stretch["start"], stretch["start"] + stretch["size"] - WINDOW + 1):
             windows.append((row, at))
             assert anchors.setdefault(texts[row][at : at + WINDOW], stretch["anchor"]) == stretch["anchor"]

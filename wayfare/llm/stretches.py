@@ -14,8 +14,8 @@ from wayfare.llm.suffix_sorting import WORD_BYTES, words_at_every_byte
 
 # So many windows are handled at once, which keeps their arrays in the processor's cache.
 _BLOCK_WINDOWS = 2**15
-# A text that repeats itself keeps its anchor for ever; it is cut after about so many windows.
-_LONGEST_RUN = 2**12
+# A text that repeats itself keeps its anchor for ever. It is cut at so many times the run of an ordinary anchor.
+_LONGEST_RUN = 16
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -66,7 +66,7 @@ def cut_stretches(texts: pa.Array, window: int, anchor: int) -> tuple[np.ndarray
     firsts, ends, rows = borders[runs], borders[runs + 1], rows[runs]
     anchors = hashes[np.searchsorted(moves, firsts, "right") - 1]
 
-    traits = np.stack([rows, anchors, (firsts - offsets[rows]) // _LONGEST_RUN])
+    traits = np.stack([rows, anchors, (firsts - offsets[rows]) // (_LONGEST_RUN * (window - anchor + 1))])
     opening = np.append(0, np.flatnonzero((traits[:, 1:] != traits[:, :-1]).any(axis=0)) + 1)
     places = np.diff(opening, append=len(runs))
     firsts, ends, rows = firsts[opening], ends[opening + places - 1] + window - 1, rows[opening]
