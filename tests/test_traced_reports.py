@@ -168,8 +168,9 @@ def test_each_kind_of_miss_is_listed_with_its_trips(spark, tmp_path):
 
 
 def test_an_unknown_id_is_listed_also_when_it_is_the_whole_path(spark, tmp_path):
-    side_files, taps = LINE | {"metro_paths": [(1, "1A-1B:199"), (2, "1A-1C:111")]}, trip("1", "08:00", "A", "08:09", "B")
-    misses = run(spark, tmp_path, "metro_lookup_misses", side_files, card_taps=taps + trip("2", "08:01", "A", "08:40", "C"))
+    side_files = LINE | {"metro_paths": [(1, "1A-1B:199"), (2, "1A-1C:111")]}
+    taps = trip("1", "08:00", "A", "08:09", "B") + trip("2", "08:01", "A", "08:40", "C")
+    misses = run(spark, tmp_path, "metro_lookup_misses", side_files, card_taps=taps)
     assert rows_of(misses) == [("unknown_id", "0199", 1, at("08:00"), at("08:00"))]
 
 

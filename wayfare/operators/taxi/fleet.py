@@ -2,35 +2,38 @@
 
 Every drop-off that is matched with a pickup within its reach saves one vehicle, so the fewest
 duties come from a maximum matching. The possible pairs grow with the square of the fleet and are
-never written out. Instead, matched pairs and lone ends are dealt into blocks of bounded size by
-their time, and each block makes its share of the matching maximum by augmenting paths. The next
-round cuts the blocks elsewhere, until a round saves almost no vehicle.
+never written out. Instead, matched pairs and lone ends are sorted along a Z-curve through space and
+time and cut into blocks of equal size, and each block makes its share of the matching maximum by
+augmenting paths. The next round shifts and stretches the curve, until rounds save almost no vehicle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from functools import partial
+from itertools import cycle
+from random import Random
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wayfare.functions.columns import derive, named
+from wayfare.functions.columns import derive
 from wayfare.functions.geo import EARTH_RADIUS_KM, globe_position
 from wayfare.operators.graph.components import with_components
-from wayfare.operators.lookup import look_up
 from wayfare.operators.ordered import first, in_order, row_number
-from wayfare.session import ship_with_tasks, shuffle_partitions
+from wayfare.session import ship_with_tasks
 from wayfare.storage import Iterate, materialize
 
 ship_with_tasks(__name__)
 
-# The pairs and lone ends in one block. A period that has more is dealt at random over several.
+# The pairs and lone ends in one block.
 BLOCK_SLOTS = 4096
 
-_PERIOD_GAPS = 16
-# Each round shifts the periods by this share, the golden ratio, so that no border comes again.
-_SHIFT = 0.618
-_LEAST_SAVING = 0.001
+# Blocks are in turn as long as the drive across them, much shorter, and much longer.
+_STRETCHES = (1, 1 / 8, 8)
+# The curve has steps of a kilometre, and repeats itself beyond the size of the earth.
+_CURVE_BITS = 14
+_LEAST_SAVING = 0.003
 _END = "struct<ride_id: bigint, second: bigint, x: double, y: double, z: double>"
 
 
@@ -85,8 +88,7 @@ def augment(followers: list[int], matched: dict[int, int]) -> dict[int, int]:
 
 def _rematched(slots: pa.Table, reach: Reach) -> pa.Table:
     """A block's slots, each with a `dropoff`, a `pickup` or both, with as many pairs as they allow."""
-    slots = slots.append_column("start", slots.flatten()["pickup.second"])
-    slots = slots.sort_by([("start", "ascending"), ("name", "ascending")])
+    slots = slots.append_column("start", slots.flatten()["pickup.second"]).sort_by("start")
     dropoffs, pickups = (slots[end].drop_null().combine_chunks() for end in ("dropoff", "pickup"))
     # The slots with a pickup come first, so a slot's number is that of its pickup.
     held = enumerate(np.flatnonzero(slots["dropoff"].is_valid()).tolist())
@@ -97,6 +99,33 @@ def _rematched(slots: pa.Table, reach: Reach) -> pa.Table:
     return pa.table({"dropoff": dropoffs.take(lefts), "pickup": pickups.take(rights)})
 
 
+def _rematch_blocks(batches: Iterator[pa.RecordBatch], reach: Reach, block_slots: int) -> Iterator[pa.RecordBatch]:
+    waiting = None
+    for batch in batches:
+        waiting = batch if waiting is None else pa.concat_batches([waiting, batch])
+        while len(waiting) > block_slots:
+            yield from _rematched(pa.table(waiting[:block_slots]), reach).to_batches()
+            waiting = waiting[block_slots:]
+    if waiting:
+        yield from _rematched(pa.table(waiting), reach).to_batches()
+
+
+def _along_curve(slots: DataFrame, seconds_per_step: float, random: Random) -> DataFrame:
+    """The slots in the order of a Z-curve with a random origin; those at one point of it are in random order."""
+    scales = {"x": 1, "y": 1, "z": 1, "second": seconds_per_step}
+    steps = {
+        axis: f"floor(nvl(pickup, dropoff).{axis} / {scale}D + {random.uniform(0, 2**_CURVE_BITS)}D)"
+        for axis, scale in scales.items()
+    }
+    bits = (f"(shiftright({axis}, bit) & 1) * {2**place}" for place, axis in enumerate(scales))
+    order = {
+        "lap": f"shiftright(second, {_CURVE_BITS})",
+        "point": f"aggregate(sequence({_CURVE_BITS - 1}, 0), 0L, (high, bit) -> 16 * high + {' + '.join(bits)})",
+        "draw": f"xxhash64({random.getrandbits(31)}, dropoff, pickup)",
+    }
+    return derive(derive(slots, **steps), **order).orderBy(*order).select(*slots.columns)
+
+
 def _end(name: str) -> str:
     place = ", ".join(globe_position(f"{name}_lon", f"{name}_lat").values())
     return f"CAST(struct(ride_id, bigint({name}_ts - TIMESTAMP_NTZ '1970-01-01'), {place}) AS {_END})"
@@ -104,25 +133,14 @@ def _end(name: str) -> str:
 
 def _handovers(rides: DataFrame, reach: Reach, block_slots: int) -> DataFrame:
     """The rides `src` whose vehicle goes on to the ride `dst`."""
-
-    def rematch(block: pa.Table) -> pa.Table:
-        return _rematched(block, reach)
-
     slots = rides.selectExpr(f"stack(2, {_end('dropoff')}, NULL, NULL, {_end('pickup')}) AS (dropoff, pickup)")
-    iterate, duties = Iterate(), rides.count()
-    second = f"nvl(pickup.second, dropoff.second + {reach.gap_seconds // 2})"
-    for round_no in count():
-        period = f"floor({second} / {_PERIOD_GAPS * reach.gap_seconds} + {round_no * _SHIFT}D)"
-        slots = derive(slots, period=period, name="xxhash64(pickup IS NULL, dropoff.ride_id, pickup.ride_id)")
-        blocks = slots.groupBy("period").agg(*named(blocks=f"ceil(count(*) / {block_slots})"))
-        slots = iterate.store(
-            derive(look_up(slots, blocks, ["period"]), block=f"pmod(xxhash64(name, {round_no}), blocks)")
-            .repartition(shuffle_partitions(rides.sparkSession), "period", "block")
-            .groupBy("period", "block")
-            .applyInArrow(rematch, f"dropoff {_END}, pickup {_END}")
-        )
-        before, duties = duties, slots.where("dropoff IS NULL").count()
-        if round_no and before - duties <= _LEAST_SAVING * duties:
+    rematch = partial(_rematch_blocks, reach=reach, block_slots=block_slots)
+    iterate, random, duties = Iterate(), Random(0), []
+    for stretch in cycle(_STRETCHES):
+        ordered = _along_curve(slots, stretch * 3600 / reach.speed_kmh, random)
+        slots = iterate.store(ordered.mapInArrow(rematch, f"dropoff {_END}, pickup {_END}"))
+        duties = [*duties[-len(_STRETCHES) :], slots.where("dropoff IS NULL").count()]
+        if len(duties) > len(_STRETCHES) and duties[0] <= (1 + _LEAST_SAVING) * duties[-1]:
             return slots.selectExpr("dropoff.ride_id AS src", "pickup.ride_id AS dst").dropna()
 
 
@@ -132,5 +150,6 @@ def chain_duties(rides: DataFrame, reach: Reach | None = None, block_slots: int
     rides = materialize(rides.select("ride_id", *ends))
     times = rides.selectExpr("ride_id AS node", "pickup_ts", "dropoff_ts")
     chained = with_components(times, _handovers(rides, reach or Reach(), block_slots))
-    duties = in_order(chained, ["component"], ["pickup_ts"], costly=True).scan(duty_id=first("node"), place=row_number())
-    return duties.rows.selectExpr("node AS ride_id", "pickup_ts", "dropoff_ts", "duty_id", "int(place) AS ride_no")
+    duties = in_order(chained, ["component"], ["pickup_ts"], costly=True)
+    numbered = duties.scan(duty_id=first("node"), place=row_number()).rows
+    return numbered.selectExpr("node AS ride_id", "pickup_ts", "dropoff_ts", "duty_id", "int(place) AS ride_no")

@@ -30,10 +30,12 @@ def _cheapest_ways(costs: np.ndarray, flows: np.ndarray, has_spare: np.ndarray)
         offers = to_sources[improved, None] + costs[improved]
         if not len(cheaper := np.flatnonzero(offers.min(axis=0) < to_sinks)):
             break
-        to_sinks[cheaper], suppliers[cheaper] = offers[:, cheaper].min(axis=0), improved[offers[:, cheaper].argmin(axis=0)]
+        offers = offers[:, cheaper]
+        to_sinks[cheaper], suppliers[cheaper] = offers.min(axis=0), improved[offers.argmin(axis=0)]
         refunds = np.where(flows[:, cheaper] > 0, to_sinks[cheaper] - costs[:, cheaper], np.inf)
         improved = np.flatnonzero(refunds.min(axis=1) < to_sources)
-        to_sources[improved], withdrawn[improved] = refunds[improved].min(axis=1), cheaper[refunds[improved].argmin(axis=1)]
+        refunds = refunds[improved]
+        to_sources[improved], withdrawn[improved] = refunds.min(axis=1), cheaper[refunds.argmin(axis=1)]
     return suppliers, withdrawn
 
 
@@ -67,7 +69,8 @@ def _plan_hour(cells: pa.Table) -> pa.Table:
     moves = np.nonzero(flows)
     froms, tos = givers[moves[0]], takers[moves[1]]
     ends = {"from_x": x[froms], "from_y": y[froms], "to_x": x[tos], "to_y": y[tos]}
-    return pa.table({"hour_ts": cells["hour_ts"].take(froms), **ends, "taxis": flows[moves], "cell_steps": steps[moves]})
+    sizes = {"taxis": flows[moves], "cell_steps": steps[moves]}
+    return pa.table({"hour_ts": cells["hour_ts"].take(froms), **ends, **sizes})
 
 
 def plan_rebalancing(segments: DataFrame) -> DataFrame:
