@@ -14,6 +14,7 @@ from wayfare.session import using_settings
 from wayfare.sources.side_files import SideFiles
 from wayfare.sources.tables import SCHEMAS
 from wayfare.streaming.follow import LIVE_TABLES
+from wayfare.streaming.metro import LiveTrips
 
 STORED_ORDERS = {
     "metro_trips": ("card_id", "in_ts"),
@@ -104,6 +105,62 @@ def test_a_batch_costs_the_same_after_thirty_days_as_after_three(spark, historie
     assert 0 < costs[30].shuffled <= 1.1 * costs[3].shuffled
 
 
+def busy_day(spark, feed, slots, units):
+    """In each of some five-minute slots, an entry, an exit and a bus ride, or the like, by each of some units."""
+    steps = spark.range(3 * units).selectExpr(
+        f"explode(sequence({slots[0]}, {slots[-1]})) AS slot", "id", "string(id div 3) AS unit", "int(id % 3) AS step"
+    )
+    time = f"TIMESTAMP_NTZ '{at('06:00')}' + (300 * slot + 90 * step + id div 3 % 90) * INTERVAL 1 SECOND"
+    tap = ["elt(step + 1, '1号线A', '1号线X', '45路')", "IF(step = 2, '公交', '地铁')", "step"]
+    line = f"concat_ws(',', unit, replace(string({time}), ' ', ','), {', '.join(tap)})"
+    columns = {
+        "card_taps": ["unit", time, *tap],
+        "tap_log": ["'late.csv'", f"binary(regexp_replace({line}, '[^ -~]', '?'))"],
+        "bus_events": ["unit", "'10450'", "IF(step = 0, 'P', 'Q')", "IF(step = 1, '进站', '出站')", "'上行'", time],
+        "taxi_pings": ["unit", time, "step % 2", "121", "31", "30", "'0'"],
+    }
+    row = f"CAST(struct(1000000 * slot + id, {', '.join(columns[feed])}) AS STRUCT<{SCHEMAS[feed]}>) AS row"
+    return steps.selectExpr(row).select("row.*")
+
+
+HISTORY_READERS = ("trips", "station_load", "transfers", "bus_links", "cell_stats", "gate_counts", "taps")
+
+
+@pytest.fixture(scope="module")
+def busy_days(spark, town, tmp_path_factory):
+    """Each live table after 4 and after 49 slots of a day with a thousand cards, buses or taxis."""
+    folder = tmp_path_factory.mktemp("busy")
+
+    def build(case):
+        (job, feed, needs_side_files), out_dir = LIVE_TABLES[case[0]], f"{folder}/{case[0]}-{case[1]}"
+        live = job(spark, out_dir, SideFiles(spark, town)) if needs_side_files else job(spark, out_dir)
+        live.apply(busy_day(spark, feed or "tap_log", range(case[1]), 1000), 0)
+        return live
+
+    return side_by_side(build, [(table, slots) for table in HISTORY_READERS for slots in (4, 49)])
+
+
+@pytest.mark.parametrize("table", HISTORY_READERS)
+def test_a_batch_in_order_reads_as_much_late_in_a_busy_day_as_early(spark, busy_days, tmp_path, table):
+    costs = {}
+    for slots in (4, 49):
+        live = busy_days[table, slots].result()
+        with logged_work(spark, tmp_path / str(slots)) as costs[slots]:
+            live.apply(busy_day(spark, LIVE_TABLES[table][1] or "tap_log", [slots], 40), 1)
+        assert not live.table.changes(1).isEmpty()
+    assert 0 < costs[49].rows_read() <= 1.5 * costs[4].rows_read()
+    assert 0 < costs[49].written <= 1.1 * costs[4].written
+
+
+def test_a_few_cards_read_only_their_own_pages_even_when_they_are_late(spark, tmp_path):
+    live = LiveTrips(spark, str(tmp_path / "live"))
+    live.apply(busy_day(spark, "card_taps", [1], 50_000), 0)
+    for version, slot in ((1, 2), (2, 0)):
+        with logged_work(spark, tmp_path / str(slot)) as work:
+            live.apply(busy_day(spark, "card_taps", [slot], 5), version)
+        assert live.table.changes(version).count() == 5 and work.rows_read() < 10_000
+
+
 def test_a_streams_checkpoint_holds_the_sessions_partition_count(spark, town, tmp_path):
     with using_settings(spark, {"spark.sql.shuffle.partitions": "5"}):
         jobs()["stream_taxi_latest"](spark, town, str(tmp_path))

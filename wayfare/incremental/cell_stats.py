@@ -7,7 +7,7 @@ cells and buckets in which a segment changed are summed up again.
 """
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ from wayfare.operators.taxi.segments import (
 )
 from wayfare.session import run_together
 from wayfare.sources.layout import Layout
-from wayfare.sources.upsert_table import UpsertTable, distinct_days
+from wayfare.sources.upsert_table import UpsertTable
 from wayfare.storage import materialize
 
 _TAXI_DAY = ["taxi_id", "day"]
@@ -53,6 +53,8 @@ class CellStatsStore:
             [*SPOT, *_TAXI_DAY, "delivery", "segment_id"],
             by_time,
         )
+        # Sums need a bucket's segments and late pings need a taxi's, so they are kept in both orders.
+        self._taxi_segments = replace(self._segments, path=f"{folder}/taxi_segments", layout=by_taxi)
         self.stats = UpsertTable(spark, f"{folder}/cell_stats", CELL_STATS_SCHEMA, SPOT, by_time)
 
     def backfill(self, feed: LateFeed, late_pings: DataFrame) -> None:
@@ -90,22 +92,18 @@ class CellStatsStore:
         late = taxis.where("is_late")
         reopened = late.selectExpr("taxi_id", "explode(filter(days, day -> day >= since)) AS day")
         eves = late.selectExpr("taxi_id", "array_max(filter(days, day -> day < since)) AS day").dropna()
-        days, eve_states, earlier = run_together(
+        eve_states, earlier, outdated = run_together(
             self._spark,
-            partial(distinct_days, reopened),
             partial(self._states.read, version, matching=eves),
             partial(earlier_pings, reopened),
+            partial(self._taxi_segments.read, version, matching=reopened),
         )
         tracks = eve_states.union(taxis.where("NOT is_late").select("state.*"))
         for pings in (having_keys(earlier, reopened, stored=True), new_pings):
             tracks = tracks.unionByName(pings, allowMissingColumns=True).select(*tracks.columns)
         segments, states = segments_and_states(tracks, DELIVERY_ORDER, self._rules, costly=True)
-
-        # A segment that closes just after midnight belongs to a bucket of the day before.
-        bucket_days = {*days, *(day - timedelta(days=1) for day in days if day > date.min)}
-        outdated = self._segments.read(version, matching=reopened, near=bucket_days)
         calendars = taxis.selectExpr("taxi_id", "array_union(days, new_days) AS days")
-        self._store(version, self._segments.difference(outdated, segments), states, calendars)
+        self._store(version, materialize(self._segments.difference(outdated, segments)), states, calendars)
 
         spots = materialize(self._segments.changes(version).select(*SPOT).distinct())
         summed = cell_stats(self._segments.read(matching=spots))
@@ -113,6 +111,10 @@ class CellStatsStore:
 
     def _store(self, version: int, segments: DataFrame, states: DataFrame, calendars: DataFrame) -> None:
         latest = states.groupBy("taxi_id").agg(*named(state="max_by(struct(*), day)"))
-        calendars = calendars.join(latest, "taxi_id")
-        changes = ((self._segments, segments), (self._states, states), (self._calendars.table, calendars))
+        changes = (
+            (self._segments, segments),
+            (self._taxi_segments, segments),
+            (self._states, states),
+            (self._calendars.table, calendars.join(latest, "taxi_id")),
+        )
         run_together(self._spark, *(partial(table.commit, version, rows) for table, rows in changes))

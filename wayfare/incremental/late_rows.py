@@ -58,7 +58,7 @@ class LateFeed:
         return AppendLog(self.loaded.sparkSession, self.path, schema_text(self.loaded), self.key)
 
     def rows(self, before: int, near: DataFrame | None = None) -> DataFrame:
-        """The rows of all earlier deliveries with their `delivery` and `day`, or at least those of some keys and days."""
+        """The rows of all earlier deliveries, or at least of some keys and days, with their `delivery` and `day`."""
         loaded = self.loaded if near is None else self.loaded.where(_during(distinct_days(near)))
         late = self._log.read(before, near).withColumnRenamed("version", "delivery")
         return loaded.selectExpr("*", "0L AS delivery", "date(ts) AS day").unionByName(late)

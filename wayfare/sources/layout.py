@@ -16,7 +16,8 @@ from wayfare.storage import replacing
 
 _PART_BITS = 20
 _PLACES_PER_SECOND = 2**_PART_BITS // 86_400
-_PAGE_ROWS = 256
+# A wanted row costs its whole page. Tables without a time are read by single keys in every batch.
+_PAGE_ROWS, _KEYED_PAGE_ROWS = 256, 64
 # Wanted places reach the driver as one range per so many bits, so the number of parts bounds them.
 _SLOT_BITS = 12
 # A filter has at most so many ranges; beyond that the nearest are joined, which only reads more.
@@ -81,8 +82,8 @@ class Layout:
         slots = self.placed(rows).groupBy(*named(slot=f"shiftright(place, {_SLOT_BITS})"))
         return Places(sorted(row[1:] for row in slots.agg(*named(low="min(place)", high="max(place)")).collect()))
 
-
-def write_placed(rows: DataFrame, path: str, partition_by: str) -> None:
-    """Replace a folder with rows that have a `place`, partitioned by a column that follows their part."""
-    ordered = rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, "place")
-    replacing(ordered, partition_by).option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
+    def write(self, placed: DataFrame, path: str, partition_by: str = "part") -> None:
+        """Replace a folder with placed rows, partitioned by their part or a column that follows it."""
+        ordered = placed.hint("rebalance", partition_by).sortWithinPartitions(partition_by, "place")
+        page_rows = _PAGE_ROWS if self.time else _KEYED_PAGE_ROWS
+        replacing(ordered, partition_by).option("parquet.page.row.count.limit", page_rows).parquet(path)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wayfare.functions.columns import derive
 from wayfare.operators.lookup import having_keys
 from wayfare.operators.totals import add_up
-from wayfare.sources.layout import Layout, write_placed
+from wayfare.sources.layout import Layout
 from wayfare.storage import (
     column_names,
     empty_table,
@@ -58,6 +58,10 @@ class AppendLog:
     schema: str
     key: Sequence[str]
 
+    @property
+    def _layout(self) -> Layout:
+        return Layout("day", self.key)
+
     def folder(self, version: int) -> str:
         """Where the rows of one version lie."""
         return f"{self.path}/version={version}"
@@ -65,7 +69,7 @@ class AppendLog:
     def write(self, version: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one version, in place of any from an earlier attempt, and return them."""
         dated = rows.selectExpr(*column_names(self.schema), "date(ts) AS day")
-        write_placed(Layout("day", self.key).placed(dated).drop("part"), self.folder(version), "day")
+        self._layout.write(self._layout.placed(dated).drop("part"), self.folder(version), "day")
         for day in list_names(self.spark, self.folder(version)):
             if not exists(self.spark, f"{self.path}/_versions/{day}/{version}"):
                 write_marker(self.spark, f"{self.path}/_versions/{day}", str(version))
@@ -76,7 +80,7 @@ class AppendLog:
         schema = f"{self.schema}, version bigint, day date"
         if near is None:
             return read_table_if_any(self.spark, self.path, schema).where(f"version < {before}")
-        places = Layout("day", self.key).places_of(near)
+        places = self._layout.places_of(near)
         folders = [
             folder
             for day in (_EPOCH + timedelta(days=part) for part in places.parts)
@@ -144,23 +148,18 @@ class UpsertTable:
         return read_marker(self.spark, f"{self.path}/commits", str(version))["note"]
 
     def read(
-        self,
-        before: int | None = None,
-        matching: DataFrame | None = None,
-        near: DataFrame | Collection[date] | None = None,
+        self, before: int | None = None, matching: DataFrame | None = None, near: DataFrame | None = None
     ) -> DataFrame:
         """The current rows, or the rows as they were before a version.
 
         `matching`, a stored table of distinct values of some key columns or of `part`, picks rows
         before the changes are laid over them, so that the other rows are never shuffled. Only their
-        places are read. If it lacks the columns of the layout, `near` has these, or lists whole days.
+        places are read. If it lacks the columns of the layout, `near` has these.
         """
-        parts, condition, near = self._parts(before), "true", matching if near is None else near
-        if parts and isinstance(near, DataFrame):
-            places = self._layout.places_of(near)
+        parts, condition = self._parts(before), "true"
+        if parts and matching is not None:
+            places = self._layout.places_of(matching if near is None else near)
             parts, condition = {part: parts[part] for part in places.parts & parts.keys()}, places.condition
-        elif near is not None:
-            parts = {part: layers for part, layers in parts.items() if _EPOCH + timedelta(days=part) in near}
         if not parts:
             return empty_table(self.spark, self.schema)
         return self._overlaid(parts, condition, matching).where("NOT removed").selectExpr(*self.columns)
@@ -224,7 +223,7 @@ class UpsertTable:
     def _write(self, kind: str, version: int, rows: DataFrame) -> dict[int, _Layer]:
         folder = f"{self.path}/{kind}/version={version}"
         rows = rows.selectExpr(*self.columns, "removed" if "removed" in rows.columns else "false AS removed")
-        write_placed(self._layout.placed(rows), folder, "part")
+        self._layout.write(self._layout.placed(rows), folder)
         return {
             int(name.removeprefix("part=")): _Layer(kind, version, stored_bytes(self.spark, f"{folder}/{name}"))
             for name in list_names(self.spark, folder)
