@@ -79,6 +79,7 @@ def test_a_pseudonym_keeps_the_format_passes_the_same_checks_and_depends_on_the_
         ("{} 2027", "2223 0031 2200 3222"),
         ("{} BANK", "BE68 5390 0754 7034"),
         ("{} 250 EUR", "BE68 5390 0754 7034"),
+        ("{}x12", "202-555-0143"),
         ("AB12 {}", "4111 1111 1111 1111"),
         ("order 3456 {}", "4111 1111 1111 1111"),
         ("card_{}_old", "4111111111111111"),
@@ -93,9 +94,10 @@ def test_what_stands_beside_a_value_neither_hides_it_nor_changes_its_pseudonym(c
     assert pseudonym(changed, BACKWARDS) == context.format(value)
 
 
-@pytest.mark.parametrize("mailbox", ["иван", "éé", "用户"])
-def test_a_mailbox_in_any_script_changes(mailbox):
-    assert not pseudonym(f"{mailbox}@example.com").startswith(mailbox)
+@pytest.mark.parametrize("mailbox", ["иван", "éé", "用户", "e\u0301va", "रामन"])
+def test_a_mailbox_in_any_script_changes_as_a_whole(mailbox):
+    changed, spans = replace_values(f"{mailbox}@example.com", FORWARDS)
+    assert not changed.startswith(mailbox) and spans == [("email", 0, len(changed))]
 
 
 @pytest.mark.parametrize(

@@ -19,6 +19,7 @@ _HEX_LETTERS = "abcdef"
 _SECRET_PIECE = 128
 # A letter beyond ASCII stays among its like in a block of so many code points.
 _ALPHABET_BLOCK = 128
+_known_alphabets = {one: alphabet for alphabet in (digits, ascii_lowercase) for one in alphabet}
 
 # The digits of a whole international number, for the calling codes whose numbers have a fixed or greatest length.
 _PHONE_LENGTHS = {
@@ -56,7 +57,9 @@ _GROUPED_IBAN = "|".join(
 
 # Thai, Lao, Chinese, Japanese and Korean words may touch an address, so a name is all of these scripts or of none.
 _UNSPACED = "\u0e00-\u0eff\u2e80-\ud7af"
-_LETTER, _UNSPACED_WORD = rf"(?u:[^\W_{_UNSPACED}])", rf"(?:(?=[{_UNSPACED}])(?u:\w)){{1,63}}+"
+_UNSPACED_WORD = rf"(?:(?=[{_UNSPACED}])(?u:\w)){{1,63}}+"
+# Combining accents and the vowel signs of the Indic scripts belong to their letter.
+_LETTER = rf"(?u:[^\W_{_UNSPACED}]|(?!\w)[\u0300-\u036f\u0900-\u0963\u0966-\u0dff])"
 _MAILBOX = rf"(?:{_LETTER}|_)(?:{_LETTER}|[_%+'-]|\.(?!\.)){{0,63}}+|{_UNSPACED_WORD}"
 _LABEL, _TOP_LABEL = rf"(?:{_LETTER}|-){{1,63}}+|{_UNSPACED_WORD}", rf"(?:(?!\d){_LETTER}){{2,24}}|{_UNSPACED_WORD}"
 _LONGEST_DOMAIN = 253
@@ -75,9 +78,12 @@ SHAPES = {
         r"(?!20\d\d(?: \d{4}){4})"
         r"[2-6](?:\d{12,18}|\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{4,5}|-\d{6}-\d{4,5}))"
     ),
-    "secret": rf"(?:{_BEFORE_SECRET})(?P<value>[\w+/-]{{16,}}+(?:\.[\w-]{{16,}}+)*+)",
+    "secret": rf"(?:{_BEFORE_SECRET})(?P<value>[\w+/-]{{16,4096}}+(?:\.[\w-]{{16,4096}}+){{0,4}}+)",
     "ssn": r"\d{3}-\d{2}-\d{4}",
-    "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}",
+    "phone": (
+        r"(?P<value>(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4})"
+        r"(?:x\d{1,5})?"
+    ),
     "ipv4": r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)",
     "date": r"\d{4}-\d{2}-\d{2}(?:T\d{2})?|\d{4}/\d{2}/\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4}",
     "foreign_phone": r"\+[2-9](?:[ -]?\d){7,14}",
@@ -138,10 +144,11 @@ def _alphabet(folded: str) -> str:
     def traits(one: str) -> tuple[str, bool, bool]:
         return category(one), _folded(one) == one, one.upper() != one and _folded(one.upper()) == one
 
-    if folded.isascii():
-        return digits if folded.isdigit() else ascii_lowercase
-    first, wanted = ord(folded) - ord(folded) % _ALPHABET_BLOCK, traits(folded)
-    return "".join(one for one in map(chr, range(first, first + _ALPHABET_BLOCK)) if traits(one) == wanted)
+    if folded not in _known_alphabets:
+        first, wanted = ord(folded) - ord(folded) % _ALPHABET_BLOCK, traits(folded)
+        alphabet = "".join(one for one in map(chr, range(first, first + _ALPHABET_BLOCK)) if traits(one) == wanted)
+        _known_alphabets.update(dict.fromkeys(alphabet, alphabet))
+    return _known_alphabets[folded]
 
 
 def _alphanumerics(

@@ -61,7 +61,7 @@ def _valid_from(text: str, start: int, kind: str) -> Iterator[Span]:
     limit = len(text)
     while found := _PATTERNS[kind].match(text, start, limit):
         first, end = found.span(found.lastgroup or 0)
-        if not _IN_WORD.match(text, end) and REPLACERS[kind](text[first:end], _Identity(b"")):
+        if not _IN_WORD.match(text, found.end()) and REPLACERS[kind](text[first:end], _Identity(b"")):
             yield kind, first, end - first
         # Only numbers run on into what follows them.
         limit = start if kind in _MARKS else end - 1
