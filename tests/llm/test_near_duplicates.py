@@ -143,6 +143,19 @@ def test_a_crowd_that_shares_a_passage_meets_across_blocks_only_by_its_rare_shin
     assert crowds and all(first >= 60 and size == 2 for first, size in crowds)
 
 
+def test_a_group_that_is_split_over_blocks_keeps_its_link_to_another(spark):
+    """In each chain of three the first two are one group, and only the middle one is linked to the third."""
+    chain = [(2, 1, 0), (1, 1, 10), (9, 0, 20)]
+    rows = [
+        (1000, 10 * own + node, 100, 10 * own + group, list(range(200 * own + shift, 200 * own + shift + 100)))
+        for own in range(30)
+        for node, group, shift in chain
+    ]
+    schema = "leader bigint, node bigint, n_shingles bigint, group bigint, deviation array<bigint>"
+    pairs = strays.witness_pairs(spark.createDataFrame(rows, schema), 75, block_shingles=4500).collect()
+    assert {tuple(sorted(row.pair)) for row in pairs} >= {(10 * own + 1, 10 * own + 9) for own in range(30)}
+
+
 def template_crowd(count):
     """Pages that fill four random places of one template with one of three values."""
     draw, texts = random.Random(0), {}

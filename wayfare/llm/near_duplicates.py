@@ -6,6 +6,7 @@
 3. The lists that one document leads are united into its neighbourhood. Any two documents that
    overlap in a list lie in one neighbourhood, so their pair is never written out.
 4. Inside each neighbourhood, union sketches filter the pairs and full sets verify them (`neighbourhoods`).
+   A large one is cut into tiles, between which only the texts of proven links move (`strays`).
 5. The links found are closed into connected components.
 """
 

@@ -6,7 +6,6 @@ meet again, so a huge group of near copies costs linear time. For the others, `s
 pairs that join their groups, and only these texts are fetched once more, to be verified in tiles.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 

@@ -160,4 +160,6 @@ def witness_pairs(members: DataFrame, percent: int, block_shingles: int = BLOCK_
         return _witnesses(compared)
     compared = materialize(compared.where("blocks > 1 OR size(partners) > 0"))
     meetings = _meetings(compared.where("blocks > 1").select(*_MEMBER), percent, block_shingles)
-    return _witnesses(compared.union(_compare_blocks(meetings, ["leader", "crowd", "band", "block"], percent)))
+    # The later groups rest on the earlier witnesses, so none of those may give way to a later one.
+    across = _compare_blocks(meetings, ["leader", "crowd", "band", "block"], percent)
+    return _witnesses(compared).union(_witnesses(across))
