@@ -121,7 +121,7 @@ def outcomes(spark):
 @pytest.mark.parametrize("shape", SHAPES)
 def test_recall_holds_over_several_shards(outcomes, shape):
     shards, found = outcomes[shape].result()
-    assert shards >= 4 and recall_by_brute_force(found, range(900), scattered(*shape), range(0, 900, 3)) >= 0.9
+    assert shards == 4 and recall_by_brute_force(found, range(900), scattered(*shape), range(0, 900, 3)) >= 0.9
 
 
 def test_later_rounds_and_split_buckets_lose_neither_nearer_rows_nor_ties(outcomes):

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.functions.columns import derive, named
+from wayfare.llm.positions import with_positions
 from wayfare.operators.lookup import look_up
 from wayfare.session import shuffle_partitions
 from wayfare.storage import materialize, read_marker, read_table, require, scratch_folder, write_marker
@@ -91,7 +92,7 @@ def build_manifest(
     by_superblock = leaves.drop("doc_id").groupBy("tree", "superblock")
     tops = materialize(by_superblock.applyInPandas(top_node, "tree string, position bigint, node string"))
     source_runs, subroots = _reduce(tops)
-    subroots = _with_positions(subroots.selectExpr(f"{_TOP_TREE} AS tree", "tree AS source", "node"), ["source"])
+    subroots = with_positions(subroots.selectExpr(f"{_TOP_TREE} AS tree", "tree AS source", "node"), "tree", ["source"])
     top_runs, roots = _reduce(subroots)
     store("runs", source_runs.unionByName(top_runs))
     sources = subroots.selectExpr("source AS tree", "position AS tree_position")
@@ -112,24 +113,10 @@ def _leaves(docs: DataFrame, fields: Sequence[str], *more: Column) -> DataFrame:
 
 
 def _placed_leaves(docs: DataFrame, fields: Sequence[str], superblock_leaves: int) -> DataFrame:
-    # The last key only lets a flood of equal rows be cut; such rows are interchangeable.
-    leaves = materialize(_leaves(docs, fields, *named(tree=_TREE_OF_SOURCE, copy="monotonically_increasing_id()")))
-    placed = _with_positions(leaves, ["doc_id", "leaf", "copy"])
+    placed = with_positions(_leaves(docs, fields, *named(tree=_TREE_OF_SOURCE)), "tree", ["doc_id", "leaf"])
     return placed.selectExpr("tree", f"position div {superblock_leaves} AS superblock", "position", "doc_id", "leaf")
 
 
-def _with_positions(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Stored rows with their `position` in their `tree`, from 0. Tasks get equal ranges of rows, not trees."""
-    in_ranges = rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
-    counted = materialize(derive(in_ranges, range="spark_partition_id()", counter="monotonically_increasing_id()"))
-    shifts = (
-        counted.groupBy("tree", "range")
-        .agg(*named(size="count(*)", first="min(counter)"))
-        .selectExpr("tree", "range", "sum(size) OVER (PARTITION BY tree ORDER BY range) - size - first AS shift")
-    )
-    return look_up(counted, shifts, ["tree", "range"]).selectExpr(*rows.columns, "counter + shift AS position")
-
-
 def _reduce(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """For rows of `tree`, `position` and `node`: the runs of all levels, and the one `node` that ends each tree."""
     levels = []

@@ -28,6 +28,7 @@ from wayfare.llm.hamming import CODE_BITS, Substrings
 from wayfare.llm.reranking import FOUND, Shard
 from wayfare.llm.vector_index import BUCKET, SHARD, VectorIndex, usable_vectors, with_codes
 from wayfare.operators.lookup import having_keys, look_up
+from wayfare.operators.sizing import broadcast_if_few
 from wayfare.session import shuffle_partitions
 from wayfare.storage import empty_table, materialize
 
@@ -75,7 +76,8 @@ def search(
             derive, radius=f"least(radius, {reach})", beyond_reach=f"nvl(radius, {CODE_BITS}) > {reach}"
         )
         routes = materialize(route(asking))
-        visits = asking.join(routes, [name for name in routes.columns if name in asking.columns])
+        shared = [name for name in routes.columns if name in asking.columns]
+        visits = asking.join(broadcast_if_few(routes, routes.count()), shared)
         visits = materialize(visits.select(*visited.columns).join(visited, visited.columns, "left_anti"))
         if not visits.isEmpty():
             found = _visit(index, rows, asking, visits, neighbours, confidence)

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from wayfare.functions.columns import derive, named
 from wayfare.llm.batches import per_worker
 from wayfare.llm.hamming import CODE_BITS, BinaryCoder, Substrings, learn_coder, unit_rows, unlearned_coder
+from wayfare.llm.positions import with_positions
 from wayfare.operators.lookup import look_up
 from wayfare.operators.ordered import in_order, row_number
 from wayfare.storage import materialize
 
 # The numbers in one shard, which bound a task's memory.
-SHARD_FLOATS = 2**20
+SHARD_FLOATS = 2**19
 # A bucket with more codes than this is split into parts.
 BUCKET_CODES = 2**12
 
@@ -115,16 +116,8 @@ def build_index(
     usable = usable_vectors(vectors)
     count = usable.count()
     coders, substrings = _learn_coders(usable, count, sample_rows), Substrings(count)
-    # The last key only lets a flood of equal rows be cut.
-    order = ["length", "code", "copy_no", "vec_id", "arrival"]
-    coded = derive(with_codes(_with_copy_numbers(usable), coders), arrival="monotonically_increasing_id()")
-    rows = materialize(
-        materialize(coded)
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .transform(derive, shard=f"monotonically_increasing_id() div greatest({shard_floats} div length, 1)")
-        .drop("arrival")
-    )
+    placed = with_positions(with_codes(_with_copy_numbers(usable), coders), "length", ["code", "copy_no", "vec_id"])
+    rows = derive(placed, shard=f"position div greatest({shard_floats} div length, 1)").drop("position")
     masks = ", ".join(f"{mask}L" for mask in substrings.masks.view(np.int64))
     entries = (
         rows.groupBy(*SHARD, "code")
