@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, at, frame, parsed_taps, rows_of, run_sql
+from tests.support import assert_same_rows, at, frame, parsed_taps, rows_of, run_sql, side_by_side
 from tests.town import arrow_table, write_tables
 from wayfare.plans.bus.products import bus_links_daily_increment
 from wayfare.plans.city import products
@@ -16,10 +16,11 @@ from wayfare.plans.metro.trips import trips_late_tap_upsert
 from wayfare.plans.taxi.products import cell_stats_late_backfill
 from wayfare.sources import upsert_table
 from wayfare.sources.layout import Layout
-from wayfare.sources.tables import SCHEMAS
+from wayfare.sources.side_files import SideFiles
+from wayfare.sources.tables import SCHEMAS, load_table
 from wayfare.sources.upsert_table import UpsertTable
-from wayfare.storage import list_names, shared_folder
-from wayfare.streaming.follow import follow
+from wayfare.storage import list_names, materialize, shared_folder
+from wayfare.streaming.follow import LIVE_TABLES, follow
 from wayfare.streaming.metro import stream_gate_counts, stream_station_load, stream_tap_file_ingest
 from wayfare.streaming.taxi import stream_cell_stats, stream_taxi_latest, stream_taxi_sessions
 
@@ -213,6 +214,36 @@ def test_a_stream_that_dies_after_updating_its_history_but_not_its_table_resumes
     assert_same_rows(job(spark, town, str(tmp_path)), run_sql(f"FROM {statement}", town))
 
 
+RESUMING = {
+    "trips": "metro_trips",
+    "transfers": "stream_bus_metro_transfers",
+    "bus_links": "stream_bus_links",
+    "cell_stats": "taxi_cell_stats",
+}
+
+
+@pytest.fixture(scope="module")
+def resumed(spark, town, tmp_path_factory):
+    """Live tables that got the feed in three batches in order of time, and then the few rows that were held back."""
+    folder = tmp_path_factory.mktemp("resumed")
+
+    def feed_in_order(table):
+        job, feed, needs_side_files = LIVE_TABLES[table]
+        live = job(spark, f"{folder}/{table}", *[SideFiles(spark, town)] * needs_side_files)
+        batch = "IF(pmod(hash(seq), 200) = 0, 3, ntile(3) OVER (ORDER BY ts, seq) - 1) AS batch"
+        rows = materialize(load_table(spark, town, feed).selectExpr("*", batch))
+        for version in range(4):
+            live.apply(rows.where(f"batch = {version}").drop("batch"), version)
+        return live.table.read().toArrow()
+
+    return side_by_side(feed_in_order, RESUMING)
+
+
+@pytest.mark.parametrize("table", RESUMING)
+def test_rows_in_order_go_on_from_the_last_state_and_can_still_be_corrected(resumed, town, table):
+    assert_same_rows(resumed[table].result(), run_sql(f"FROM {RESUMING[table]}", town))
+
+
 def test_streamed_card_lines_are_stored_once_each(spark, town):
     distinct = "SELECT min(seq) AS first_seq, * EXCLUDE (seq, status) FROM late WHERE status = 'ok' GROUP BY ALL"
     assert_same_rows(stream_tap_file_ingest(spark, town), run_sql(distinct, town, late=parsed_taps(town)))
