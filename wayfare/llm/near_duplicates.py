@@ -4,7 +4,8 @@
 2. Each retained value has an inverted list. Linked documents share many values, so a document is
    listed only under its rarest few, which keeps common passages from bringing strangers together.
 3. The lists that one document leads are united into its neighbourhood. Any two documents that
-   overlap in a list lie in one neighbourhood, so their pair is never written out.
+   overlap in a list lie in one neighbourhood, so their pair is never written out. A neighbourhood
+   that lies inside a larger one is dropped.
 4. Inside each neighbourhood, union sketches filter the pairs and full sets verify them (`neighbourhoods`).
    A large one is cut into tiles, between which only the texts of proven links move (`strays`).
 5. The links found are closed into connected components.
@@ -85,6 +86,14 @@ def _neighbourhoods(lists: DataFrame) -> DataFrame:
     return lists.join(leaders, "value").select("leader", "node", "n_shingles").distinct()
 
 
+def _without_nested(members: DataFrame) -> DataFrame:
+    """Leave out of stored neighbourhoods those whose members all have the same other one as their largest."""
+    sizes = materialize(members.groupBy("leader").count())
+    homes = members.join(sizes, "leader").groupBy("node").agg(*named(home="max_by(leader, struct(count, leader))"))
+    hosts = members.join(homes, "node").groupBy("leader").agg(*named(first="min(home)", last="max(home)"))
+    return members.join(materialize(hosts.where("first = last AND first != leader")), "leader", "left_anti")
+
+
 def _links(docs: DataFrame, sketches: DataFrame, similarity: Similarity, **sizes: int) -> DataFrame:
     """Stored links (`src`, `dst`) between ids that connect all near duplicates. All other working tables are freed."""
     folder = scratch_folder(docs.sparkSession)
@@ -95,6 +104,7 @@ def _links(docs: DataFrame, sketches: DataFrame, similarity: Similarity, **sizes
         marked = look_up(comparable, copied, ["set_digest"], "left", stored=True)
         speakers = marked.where("speaker IS NULL OR speaker = node")
         members = materialize(_neighbourhoods(materialize(_inverted_lists(speakers))))
+        members = materialize(_without_nested(members))
         wanted = materialize(sketches.select(*_ROW, "node", "n_shingles").join(members, "node", "left_semi"))
         texts = look_up(_identified(docs), wanted, _ROW, stored=True).select("node", "n_shingles", "text")
         links = link_neighbourhoods(members, materialize(texts.distinct()), similarity, **sizes)

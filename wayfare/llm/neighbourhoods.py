@@ -44,10 +44,10 @@ def _compare_tiles(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _tiles_of_pairs(pairs: DataFrame, texts: DataFrame, tile_documents: int) -> DataFrame:
-    """The two texts of each pair in one tile, which has no leader."""
-    ends = materialize(pairs.selectExpr("pair", "explode(pair) AS node").join(texts.drop("text"), "node"))
+    """The texts of each star of pairs in one tile, which has no leader."""
+    ends = materialize(pairs.selectExpr("star", "explode(pair) AS node").join(texts.drop("text"), "node"))
     tiles = ends.selectExpr(f"nvl(ceil(sum({_WEIGHT}) / {tile_documents}), 1)").first()[0]
-    dealt = ends.selectExpr("node", f"pmod(xxhash64(pair), {tiles}) AS tile").distinct()
+    dealt = ends.selectExpr("node", f"pmod(star, {tiles}) AS tile").distinct()
     return derive(dealt.join(texts, "node"), leader="-1L", tiles="1")
 
 

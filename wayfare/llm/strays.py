@@ -21,6 +21,7 @@ from wayfare.storage import materialize
 # A block holds about so many deviating shingles, and each member counts as at least 64.
 BLOCK_SHINGLES = 2**19
 _WEIGHT = "greatest(size(deviation), 64)"
+_PAIRS_PER_STAR = 16
 
 _MEMBER = ["leader", "node", "n_shingles", "group", "deviation"]
 _COMPARED = (
@@ -139,16 +140,18 @@ def _meetings(members: DataFrame, percent: int, block_shingles: int) -> DataFram
 
 
 def _witnesses(compared: DataFrame) -> DataFrame:
-    found = compared.selectExpr("node", "old_group", "explode(partners) AS partner")
+    found = compared.selectExpr("node", "old_group", "posexplode(partners) AS (place, partner)")
     joined = named(low="least(old_group, partner.group)", high="greatest(old_group, partner.group)")
-    return found.groupBy(*joined).agg(*named(pair="min(array(node, partner.node))")).select("pair")
+    witness = f"struct(array(node, partner.node) AS pair, xxhash64(node, place div {_PAIRS_PER_STAR}) AS star)"
+    return found.groupBy(*joined).agg(*named(witness=f"min({witness})")).select("witness.*")
 
 
 def witness_pairs(members: DataFrame, percent: int, block_shingles: int = BLOCK_SHINGLES) -> DataFrame | None:
     """Enough linked `pair`s of nodes to join all groups that are linked under one leader; None without any stray.
 
     `members` is a stored table of `leader`, `node`, `n_shingles`, `deviation` and `group`, which is
-    the leader for all that are known to be connected with it. The others are the strays.
+    the leader for all that are known to be connected with it. The others are the strays. A few
+    pairs that have a node in common share a `star`.
     """
     sizes = named(blocks=f"ceil(sum({_WEIGHT}) / {block_shingles})", has_strays="bool_or(group != leader)")
     unsettled = materialize(members.groupBy("leader").agg(*sizes).where("has_strays"))
