@@ -159,6 +159,35 @@ def test_a_card_is_found_after_any_number_and_is_not_lost_to_a_telephone_number(
     assert find_values("+49 30 1234 4111 1111 1111 1111") == [("foreign_phone", 0, 11), ("card", 12, 19)]
 
 
+@pytest.mark.parametrize(
+    "context, numbers",
+    [
+        ("order {number} {card}", range(2000, 7000)),
+        ("Invoice no. {number} {card} was paid", range(2000, 7000)),
+        ("{number} {card}", [*range(2800, 3500), *range(3600, 4000), *range(5600, 6000)]),
+        ("card {card} {number}", range(1000, 10_000)),
+    ],
+)
+@pytest.mark.parametrize("card", ["4111 1111 1111 1111", "5555 5555 5555 4444"])
+def test_a_card_keeps_its_pseudonym_beside_a_number_that_makes_a_second_valid_reading(context, numbers, card):
+    def readings(number):
+        groups = re.findall(r"\d{4}", context.format(number=number, card=card))
+        return sum(passes_luhn("".join(groups[first : first + 4])) for first in (0, 1))
+
+    ambiguous = [number for number in numbers if readings(number) == 2]
+    assert len(ambiguous) > 100
+    for number in ambiguous:
+        expected = context.format(number=number, card=pseudonym(card))
+        assert pseudonym(context.format(number=number, card=card)) == expected
+
+
+@pytest.mark.parametrize("count", [2, 3, 2000])
+def test_cards_in_a_row_are_never_lost_to_a_reading_that_straddles_them(count):
+    # Any four of these groups are a valid card.
+    card = "4242 4242 4242 4242"
+    assert pseudonym("order " + " ".join([card] * count)) == "order " + " ".join([pseudonym(card)] * count)
+
+
 def test_pseudonyms_are_valid_by_independent_checks():
     assert passes_luhn(pseudonym("4111111111111111"))
     iban = pseudonym("GB82WEST12345698765432")

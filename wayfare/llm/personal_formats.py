@@ -55,6 +55,19 @@ _GROUPED_IBAN = "|".join(
     for length, countries in _IBAN_LENGTHS.items()
 )
 
+# The first digits and the lengths of the numbers that the large card networks issue.
+_CARD_NETWORKS = {
+    "Visa": r"4\d{12}(?:\d{3}){0,2}",
+    "Mastercard, Mir": r"(?:5[1-5]|2[2-7])\d{14}",
+    "American Express": r"3[47]\d{13}",
+    "Diners Club": r"3[0689]\d{12}",
+    "Discover, UnionPay, RuPay, JCB": r"(?:6[0245]|35)\d{14,17}",
+}
+_ISSUED_CARD = re.compile("|".join(_CARD_NETWORKS.values()))
+# Words after which a number is seldom the start of a card.
+_BEFORE_OTHER_NUMBER = re.compile(r"(?i)\b(?:order|invoice|item|ticket|room|ref(?:erence)?)(?: no| number)?[ :#.]+\Z")
+_LONGEST_LABEL = 24
+
 # Thai, Lao, Chinese, Japanese and Korean words may touch an address, so a name is all of these scripts or of none.
 _UNSPACED = "\u0e00-\u0eff\u2e80-\ud7af"
 _UNSPACED_WORD = rf"(?:(?=[{_UNSPACED}])(?u:\w)){{1,63}}+"
@@ -118,6 +131,12 @@ def _card(value: str, permutation: Permutation) -> str | None:
     return _with_digits(value, [*account, _luhn_digit(network + "".join(account))])
 
 
+def card_evidence(text: str, start: int, length: int) -> int:
+    """How much speaks for a Luhn-valid number being a card: above all its network, then the words before it."""
+    is_issued = bool(_ISSUED_CARD.fullmatch(_digits_of(text[start : start + length])))
+    return 2 * is_issued + (not _BEFORE_OTHER_NUMBER.search(text, max(start - _LONGEST_LABEL, 0), start))
+
+
 def _iban_check(country: str, account: str) -> str:
     number = "".join(str(int(character, 36)) for character in f"{account}{country}00".replace(" ", ""))
     return f"{98 - int(number) % 97:02}"

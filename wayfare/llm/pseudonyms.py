@@ -10,6 +10,7 @@ The scanner starts afresh at every word, also inside a candidate, so no look-ali
 """
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wayfare.llm.batches import text_spans
 from wayfare.llm.feistel import Permutation
-from wayfare.llm.personal_formats import HINT, REPLACERS, SHAPES
+from wayfare.llm.personal_formats import HINT, REPLACERS, SHAPES, card_evidence
 
 # The kind, start and length of a value.
 Span = tuple[str, int, int]
@@ -67,11 +68,33 @@ def _valid_from(text: str, start: int, kind: str) -> Iterator[Span]:
         limit = start if kind in _MARKS else end - 1
 
 
+def _misread_cards(text: str, valid: list[Span]) -> set[Span]:
+    """The valid cards that lose to others which overlap them.
+
+    In a long run of digit groups, any four pass the Luhn test one time in ten. Weighted interval
+    scheduling picks the readings that cover the most text, then have the most evidence, then end first.
+    """
+    cards = sorted((span for span in valid if span[0] == "card"), key=lambda span: span[1] + span[2])
+    ends, best = [start + length for _, start, length in cards], [(0, 0)]
+    for _, start, length in cards:
+        covered, evidence = best[bisect_right(ends, start)]
+        best.append(max(best[-1], (covered + length, evidence + card_evidence(text, start, length))))
+    losers, left = set(cards), len(cards)
+    while left:
+        if best[left] == best[left - 1]:
+            left -= 1
+        else:
+            losers.remove(winner := cards[left - 1])
+            left = bisect_right(ends, winner[1])
+    return losers
+
+
 def find_values(text: str) -> list[Span]:
     """The values in a text, in order. Every valid one is among them or overlaps one that takes precedence.
 
-    Precedence goes by kind, then to the leftmost, then to the longest; but a value that lies wholly
-    inside another kind's, like a date in a telephone number, gives way to it.
+    Precedence goes by kind, among cards to the likelier reading, then to the leftmost, then to the
+    longest; but a value that lies wholly inside another kind's, like a date in a telephone number,
+    gives way to it.
     """
     numbers = [kind for kind in SHAPES if kind not in _MARKS]
     searches = [(_ANY_NUMBER, numbers), *((_PATTERNS[kind], [kind]) for kind in _MARKS if _MARKS[kind].search(text))]
@@ -82,8 +105,9 @@ def find_values(text: str) -> list[Span]:
         for kind in kinds
         for span in _valid_from(text, start, kind)
     ]
-    precedence, owners = list(SHAPES).index, {}
-    for kind, start, length in sorted(valid, key=lambda span: (precedence(span[0]), span[1], -span[2])):
+    precedence, misread, owners = list(SHAPES).index, _misread_cards(text, valid), {}
+    valid.sort(key=lambda span: (precedence(span[0]), span in misread, span[1], -span[2]))
+    for kind, start, length in valid:
         places = range(start, start + length)
         rivals = {owners[place] for place in places if place in owners}
         if all(first >= start and first + size <= start + length and size < length for _, first, size in rivals):
