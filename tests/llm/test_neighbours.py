@@ -9,7 +9,7 @@ from tests.event_log import logged_work
 from tests.support import rows_of, side_by_side
 from wayfare.llm.hamming import MultiIndex, learn_coder
 from wayfare.llm.jobs import nearest_embeddings
-from wayfare.llm.neighbours import measure_recall, search
+from wayfare.llm.neighbours import measure_recall, meetings, search
 from wayfare.llm.vector_index import build_index
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -76,6 +76,12 @@ def with_ties():
     return vectors
 
 
+def a_third_copies():
+    vectors = np.random.default_rng(1).standard_normal((600, 16))
+    vectors[::3] = vectors[0]
+    return vectors
+
+
 SHAPES = [(8, 0), (64, 2), (200, 0)]
 UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")]]
 ODD_VECTORS = [
@@ -99,6 +105,11 @@ def outcomes(spark):
         assert index.rows.select("shard").distinct().count() == 70 and not index.crowded.isEmpty()
         return rows_of(found, "query_id", "rank", "vec_id")
 
+    def crowded():
+        table = table_of(spark, a_third_copies())
+        found = search(build_index(table, shard_floats=200 * 16), table, confidence=1, max_probes=20, task_queries=10)
+        return rows_of(found, "query_id", "rank", "vec_id")
+
     def odd():
         table = spark.createDataFrame(ODD_VECTORS, VECTORS).selectExpr("*", "'clash' AS shard", "'clash' AS code")
         index, queries = build_index(table), table.where("vec_id NOT IN (3, 4, 5, 51)")
@@ -110,6 +121,7 @@ def outcomes(spark):
 
     jobs = {
         "odd": (odd,),
+        "crowded": (crowded,),
         "exact": (in_tiny_shards, 1, 20),
         "probed": (in_tiny_shards, 0.97, 512),
         **{shape: (in_shards, *shape) for shape in SHAPES},
@@ -134,6 +146,24 @@ def test_later_rounds_and_split_buckets_lose_neither_nearer_rows_nor_ties(outcom
     assert len(found & {row[::2] for row in expected}) >= 0.9 * len(expected)
 
 
+def test_queries_that_are_divided_among_copies_of_a_shard_find_the_same_as_brute_force(outcomes):
+    cosines = (units(a_third_copies())[:, None] * units(a_third_copies())).sum(axis=2)
+    np.fill_diagonal(cosines, -2)
+    nearest = np.ndenumerate(np.argsort(-cosines, kind="stable")[:, :5])
+    assert outcomes["crowded"].result() == [(query, place + 1, vec_id) for (query, place), vec_id in nearest]
+
+
+def test_only_a_shard_with_more_than_a_tasks_share_of_the_queries_is_copied(spark):
+    vector = ["1 AS length", "id AS vec_id", "array(1D) AS embedding", "0L AS code"]
+    rows = spark.range(1000).selectExpr(*vector, "id % 100 AS shard")
+    asking = spark.range(24_000).selectExpr(*vector, "id AS query_no", "0D AS floor")
+    visits = asking.selectExpr("query_no", "length", "IF(query_no % 3 = 0, 0, query_no % 50) AS shard")
+    sizes = meetings(rows, asking, visits, task_queries=100).groupBy("shard", "part").pivot("is_query", [0, 1]).count()
+    shards, _, hosts, queries = zip(*rows_of(sizes))
+    assert shards == (0, 0, *range(50)) and set(hosts) == {10}
+    assert sum(queries) == 24_000 and max(queries) <= 24_000 / 8
+
+
 def test_odd_vectors_take_no_part_every_length_does_and_ties_go_to_the_smaller_id(outcomes):
     rows, recall = outcomes["odd"].result()
     assert recall == 1 and rows == [

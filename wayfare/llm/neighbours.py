@@ -9,7 +9,8 @@ and the candidates are reranked on their floats there (`reranking`). A search ha
 3. A query whose radius is still wider than its probes reach meets the remaining shards. That is
    the exact way for vectors without near neighbours.
 
-In each round a shard moves at most once, and its queries stream past it.
+In each round a shard moves once, and its queries stream past it. One that draws more than a task's
+share of them, like that of a much-copied vector, is copied to several tasks, which divide its queries.
 """
 
 import json
@@ -27,13 +28,15 @@ from wayfare.llm.batches import runs_of
 from wayfare.llm.hamming import CODE_BITS, Substrings
 from wayfare.llm.reranking import FOUND, Shard
 from wayfare.llm.vector_index import BUCKET, SHARD, VectorIndex, usable_vectors, with_codes
-from wayfare.operators.lookup import having_keys, look_up
+from wayfare.operators.lookup import look_up
 from wayfare.operators.sizing import broadcast_if_few
 from wayfare.session import shuffle_partitions
 from wayfare.storage import empty_table, materialize
 
 # The buckets that one query may open across the cluster. A wider radius no longer spares many shards.
 MAX_PROBES = 512
+# The fewest queries for which a shard is copied to one more task.
+TASK_QUERIES = 4096
 
 _PROBES = "array<struct<step: int, table: int, mask: bigint, flip: bigint>>"
 # Queries that agree in these probe once.
@@ -41,7 +44,12 @@ _QUESTION = ["length", "code", "radius"]
 
 
 def search(
-    index: VectorIndex, queries: DataFrame, neighbours: int = 5, confidence: float = 0.97, max_probes: int = MAX_PROBES
+    index: VectorIndex,
+    queries: DataFrame,
+    neighbours: int = 5,
+    confidence: float = 0.97,
+    max_probes: int = MAX_PROBES,
+    task_queries: int = TASK_QUERIES,
 ) -> DataFrame:
     """For each query (`vec_id`, `embedding`), the nearest rows with another id: `query_id`, `rank`, `vec_id`, `score`.
 
@@ -80,7 +88,7 @@ def search(
         visits = asking.join(broadcast_if_few(routes, routes.count()), shared)
         visits = materialize(visits.select(*visited.columns).join(visited, visited.columns, "left_anti"))
         if not visits.isEmpty():
-            found = _visit(index, rows, asking, visits, neighbours, confidence)
+            found = _answered(index, meetings(rows, asking, visits, task_queries), neighbours, confidence)
             best = materialize(_ranked(found.unionByName(best.drop("rank")), neighbours))
             visited = visited.union(visits)
     return _ranked(derive(best, query_no="0L"), neighbours).select("query_id", "rank", "vec_id", "score")
@@ -117,28 +125,39 @@ def _shards_in_reach(asking: DataFrame, tables: DataFrame, crowded: DataFrame, p
     )
 
 
-def _visit(
-    index: VectorIndex, rows: DataFrame, asking: DataFrame, visits: DataFrame, neighbours: int, confidence: float
-) -> DataFrame:
-    """What each query finds in each shard that the stored `visits` send it to."""
-    coders = index.coders
+def meetings(rows: DataFrame, asking: DataFrame, visits: DataFrame, task_queries: int = TASK_QUERIES) -> DataFrame:
+    """Under each `part` of a shard, all its rows and some of the queries that the stored `visits` send there.
+
+    A part has about `task_queries` queries, or a partition's share of all visits if that is more.
+    So all shards together are copied at most once more per partition, however many queries there are.
+    """
+    share = max(visits.count() // shuffle_partitions(rows.sparkSession) + 1, task_queries)
+    parts = materialize(visits.groupBy(*SHARD).agg(*named(parts=f"ceil(count(*) / {share})")))
+    hosts, dealt = (look_up(side, parts, SHARD, stored=True) for side in (rows, visits))
+    vector = [*SHARD, "vec_id", "embedding", "code"]
+    hosts = hosts.selectExpr(*vector, "0 AS is_query", "explode(sequence(0, parts - 1)) AS part")
+    visitors = asking.join(dealt, ["query_no", "length"]).selectExpr(
+        *vector, "1 AS is_query", "pmod(xxhash64(query_no), parts) AS part", "query_no", "floor"
+    )
+    return hosts.unionByName(visitors, allowMissingColumns=True)
+
+
+def _answered(index: VectorIndex, met: DataFrame, neighbours: int, confidence: float) -> DataFrame:
+    """What each query finds in each shard of its `meetings`."""
+    coders, meeting = index.coders, [*SHARD, "part"]
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (length, _, is_query), runs in groupby(runs_of(batches, [*SHARD, "is_query"]), itemgetter(0)):
+        for (length, *_, is_query), runs in groupby(runs_of(batches, [*meeting, "is_query"]), itemgetter(0)):
             parts = map(itemgetter(1), runs)
             if not is_query:
                 shard = Shard(pa.Table.from_batches(parts), coders()[length], neighbours, confidence)
             else:
                 yield from (found for part in parts for found in shard.answer(part))
 
-    vector = [*SHARD, "vec_id", "embedding", "code"]
-    hosts = having_keys(rows, visits.select(*SHARD).distinct()).selectExpr(*vector, "0 AS is_query")
-    visitors = asking.join(visits, ["query_no", "length"]).selectExpr(*vector, "1 AS is_query", "query_no", "floor")
     # A shard's work is out of proportion to its bytes, so these partitions must not be coalesced.
     return (
-        hosts.unionByName(visitors, allowMissingColumns=True)
-        .repartition(shuffle_partitions(rows.sparkSession), *SHARD)
-        .sortWithinPartitions(*SHARD, "is_query")
+        met.repartition(shuffle_partitions(met.sparkSession), *meeting)
+        .sortWithinPartitions(*meeting, "is_query")
         .mapInArrow(answer, FOUND)
     )
 
