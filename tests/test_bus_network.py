@@ -5,9 +5,11 @@ from itertools import pairwise, permutations
 
 import pytest
 
+from tests.event_log import logged_work
 from tests.support import assert_same_rows, at, frame, rows_of, run_sql
 from wayfare.models.stop_order import count_moves, heaviest_path, learn_stop_order
 from wayfare.operators.bus.reach import hourly_reach
+from wayfare.operators.graph.earliest_arrivals import earliest_arrivals
 from wayfare.plans.bus.products import bus_route_recovery, read_route_stops
 from wayfare.sources.side_files import route_lines
 
@@ -106,3 +108,26 @@ def test_a_long_way_round_that_arrives_earlier_opens_further_links(spark):
     detour = [(a, b, "08:00", 0) for a, b in pairwise("A123456789B")]
     found = reach(spark, ("A", "B", "08:00", 900), ("B", "C", "08:01", 50), *detour)
     assert (at("08:00"), "A", 11, 10.0) in found
+
+
+def test_the_pairs_of_stops_within_reach_are_neither_stored_nor_shuffled(spark, tmp_path):
+    line = [(str(stop), str(stop + 1), f"08:00:{stop:02d}", 1) for stop in range(40)]
+    with logged_work(spark, tmp_path / "log") as work:
+        found = reach(spark, *line)
+    assert sum(row[2] for row in found) == 820 and work.shuffled + work.written < 5 * len(line)
+
+
+@pytest.mark.parametrize("block_sources", [3, 100])
+def test_earliest_arrivals_equal_trying_every_connection_until_nothing_improves(spark, block_sources):
+    draw = random.Random(1)
+    timetable = [
+        (draw.randrange(2), *draw.choices("abcdefghijklmnopqrst", k=2), departs, departs + draw.choice([0, 0, 1, 5]))
+        for departs in draw.choices(range(8), k=150)
+    ]
+    best = {(period, src, src): 0 for period, src, *_ in timetable}
+    for period, source, _ in list(best):
+        for own, src, dst, departs, arrives in timetable * 20:
+            if own == period and best.get((period, source, src), 99) <= departs:
+                best[period, source, dst] = min(best.get((period, source, dst), 99), arrives)
+    connections = frame(spark, "period bigint, src string, dst string, departs bigint, arrives bigint", timetable)
+    assert rows_of(earliest_arrivals(connections, block_sources)) == sorted((*end, time) for end, time in best.items())

@@ -1,60 +1,108 @@
 """Earliest arrivals in graphs whose edges can only be taken at given times.
 
 Connections are a `period`, which names one of many separate graphs, `src`, `dst`, and the whole
-numbers `departs` and `arrives`, counted from the start of that period. All searches of all periods
-advance together, by joining their open ends to the timetable, so no task holds a graph or a search.
+numbers `departs` and `arrives`, counted from the start of that period. The sources of a period are
+dealt into blocks, and Spark streams its connections past each block in order of departure (the
+connection scan of Dibbelt et al.). A task keeps one bit per node and source of its block, and the
+connections under way. Every arrival is final when it is found, so none is stored or shuffled.
 """
 
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush
+from itertools import batched, chain, groupby
+from math import inf
+from operator import itemgetter
+from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wayfare.functions.columns import derive, named
-from wayfare.storage import Iterate, materialize
+from wayfare.operators.lookup import look_up
+from wayfare.session import ship_with_tasks, shuffle_partitions
+from wayfare.storage import materialize
 
-# So many edges are followed between two writes of the searches' state. It does not affect the result.
-_HOPS_PER_WRITE = 4
+ship_with_tasks(__name__)
 
-_SEARCH_END = ("period", "source", "node")
+# About so many searches share one scan. It does not affect the result.
+BLOCK_SOURCES = 4096
+_ARRIVALS_PER_BATCH = 512
 
 
-def _timetable(connections: DataFrame) -> DataFrame:
-    """One row per period and edge, with its `rides` by time of arrival; at most one ride per time of departure."""
-    return (
-        connections.groupBy("period", "src", "dst", "departs")
-        .agg(*named(arrives="min(arrives)"))
-        .groupBy("period", *named(node="src"), "dst")
-        .agg(*named(rides="sort_array(collect_list(struct(arrives, departs)))"))
-    )
+def _scan(connections: Iterable[tuple], sources: dict[Any, int]) -> Iterator[tuple[Any, int, int]]:
+    """Each node and time at which some sources first get there, with their bits. Numbers the `sources` as they come."""
+    reached, under_way = defaultdict(int), []
+    for now, leaving in chain(groupby(connections, itemgetter(2)), [(inf, ())]):
+        instant, lasting = defaultdict(list), []
+        for _, _, _, arrives, src, dst, is_source in leaving:
+            if is_source and src not in sources:
+                sources[src] = len(sources)
+                heappush(under_way, (0, src, 1 << sources[src]))
+            if arrives == now:
+                instant[src].append(dst)
+                heappush(under_way, (now, dst, reached[src]))
+            else:
+                lasting.append((arrives, src, dst))
+        while under_way and under_way[0][0] <= now:
+            arrival, node, riders = heappop(under_way)
+            if new := riders & ~reached[node]:
+                reached[node] |= new
+                yield node, arrival, new
+                for dst in instant.get(node, ()):
+                    heappush(under_way, (now, dst, new))
+        for arrives, src, dst in lasting:
+            if riders := reached[src] & ~reached[dst]:
+                heappush(under_way, (arrives, dst, riders))
 
 
-def _one_edge_further(ends: DataFrame, timetable: DataFrame) -> DataFrame:
-    first_to_arrive = "get(filter(rides, ride -> ride.departs >= arrival), 0).arrives"
-    return (
-        ends.join(timetable, ["period", "node"])
-        .groupBy("period", "source", *named(node="dst"))
-        .agg(*named(arrival=f"min({first_to_arrive})"))
-        .where("arrival IS NOT NULL")
+def _set_bits(numbers: Iterable[int], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every set bit of some numbers of `width` bytes, the index of its number and its place there."""
+    octets = np.frombuffer(b"".join(number.to_bytes(width, "little") for number in numbers), np.uint8)
+    filled = np.flatnonzero(octets != 0)
+    bits = np.flatnonzero(np.unpackbits(octets[filled], bitorder="little"))
+    return np.divmod(8 * filled[bits >> 3] + (bits & 7), 8 * width)
+
+
+def _scan_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if (head := next(batches, None)) is None:
+        return
+    period_type, node_type = head["period"].type, head["src"].type
+    rows = chain.from_iterable(
+        zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns), strict=True)
+        for batch in chain([head], batches)
     )
+    for (period, _), connections in groupby(rows, itemgetter(0, 1)):
+        sources, names = {}, []
+        for found in batched(_scan(connections, sources), _ARRIVALS_PER_BATCH):
+            names = names if len(names) == len(sources) else pa.array(list(sources), node_type)
+            nodes, arrivals, riders = zip(*found, strict=True)
+            row, source = _set_bits(riders, len(sources) // 8 + 1)
+            yield pa.record_batch(
+                {
+                    "period": pa.repeat(pa.scalar(period, period_type), len(row)),
+                    "source": names.take(source),
+                    "node": pa.array(nodes, node_type).take(row),
+                    "arrival": np.array(arrivals, np.int64)[row],
+                }
+            )
 
 
-def earliest_arrivals(connections: DataFrame) -> DataFrame:
+def earliest_arrivals(connections: DataFrame, block_sources: int = BLOCK_SOURCES) -> DataFrame:
     """Per `period` and `source` that a connection leaves, every `node` reached and its earliest `arrival`.
 
-    The source itself is reached at 0. A connection can be taken from the moment its start is
-    reached, and may take no time. An end stays open only while it beats all that was known, so cycles end.
+    The source itself is reached at 0. A connection, which has no nulls, can be taken from the moment
+    its start is reached, and may take no time.
     """
-    timetable, iterate = materialize(_timetable(connections)), Iterate()
-    best = timetable.selectExpr("period", "node AS source", "node", "0L AS arrival", "true AS is_open").distinct()
-    while not best.where("is_open").isEmpty():
-        ends, found = best.where("is_open"), [derive(best, is_open="false")]
-        for hop in range(1, _HOPS_PER_WRITE + 1):
-            ends = _one_edge_further(ends, timetable)
-            found.append(derive(ends, is_open=str(hop == _HOPS_PER_WRITE)))
-        best = iterate.store(
-            reduce(DataFrame.unionByName, found)
-            .groupBy(*_SEARCH_END)
-            .agg(*named(rank="min(2 * arrival + int(is_open))"))
-            .selectExpr(*_SEARCH_END, "rank div 2 AS arrival", "rank % 2 = 1 AS is_open")
-        )
-    return best.drop("is_open")
+    timetable = materialize(connections.select("period", "departs", "arrives", "src", "dst"))
+    blocks = timetable.groupBy("period").agg(*named(blocks=f"count(DISTINCT src) div {block_sources} + 1"))
+    types = dict(timetable.dtypes)
+    schema = f"period {types['period']}, source {types['src']}, node {types['src']}, arrival bigint"
+    return (
+        derive(look_up(timetable, blocks, ["period"]), block="explode(sequence(0, blocks - 1))")
+        .selectExpr("period", "block", "departs", "arrives", "src", "dst", "pmod(hash(src), blocks) = block AS starts")
+        .repartition(shuffle_partitions(connections.sparkSession), "period", "block")
+        .sortWithinPartitions("period", "block", "departs")
+        .mapInArrow(_scan_blocks, schema)
+    )
