@@ -2,10 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.operators.bus.links import order_links
+from wayfare.operators.ordered import cluster_by_key
+from wayfare.operators.stored_order import cluster_stored
 from wayfare.plans.bus.data import BusData
 from wayfare.plans.city.products import build_products, read_product
 from wayfare.plans.metro.data import MetroData
@@ -24,12 +27,13 @@ LAYOUTS = {
     "taxi_cell_stats": keyed_text.CELL_STATS,
 }
 ARCHIVED_PRODUCTS = ("metro_trips", "trip_timelines", "taxi_trajectories", "taxi_segments", "taxi_cell_stats")
+_STORED_BY_KEY_AND_TIME = ("metro_trips", "trip_timelines", "taxi_trajectories", "taxi_segments")
 
 
-def _exported(spark: SparkSession, products: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+def _exported(spark: SparkSession, products: Mapping[str, DataFrame], out_dir: str, **options: Any) -> DataFrame:
     def export(product: str) -> DataFrame:
         folder = f"{out_dir}/{product}_text"
-        keyed_text.write_keyed_text(products[product], folder, LAYOUTS[product])
+        keyed_text.write_keyed_text(products[product], folder, LAYOUTS[product], **options)
         return keyed_text.read_text(spark, folder).selectExpr(f"'{product}' AS product", "text AS text_line")
 
     return reduce(DataFrame.unionByName, run_together(spark, *(partial(export, product) for product in products)))
@@ -47,9 +51,22 @@ def keyed_text_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def product_text_archive(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, products: Sequence[str] = ARCHIVED_PRODUCTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    products: Sequence[str] = ARCHIVED_PRODUCTS,
+    compression: str = "gzip",
 ) -> DataFrame:
-    """Archive stored products as text, first building those that `out_dir` lacks; returns the lines."""
+    """Archive stored products as text, first building those that `out_dir` lacks; returns the lines.
+
+    The text is several times as large as the tables, so its files are compressed unless `compression` is `none`.
+    """
     out_dir = output_folder(spark, out_dir)
     build_products(spark, data_dir, out_dir, products)
-    return _exported(spark, {product: read_product(spark, out_dir, product) for product in products}, out_dir)
+
+    def arranged(product: str) -> tuple[str, DataFrame]:
+        cluster = cluster_stored if product in _STORED_BY_KEY_AND_TIME else cluster_by_key
+        return product, cluster(read_product(spark, out_dir, product), LAYOUTS[product].order)
+
+    tables = dict(run_together(spark, *(partial(arranged, product) for product in products)))
+    return _exported(spark, tables, out_dir, ordered=False, compression=compression)

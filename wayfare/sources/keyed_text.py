@@ -62,10 +62,12 @@ CELL_STATS = Layout(
 )
 
 
-def write_keyed_text(frame: DataFrame, path: str, layout: Layout, *, ordered: bool = True) -> None:
+def write_keyed_text(
+    frame: DataFrame, path: str, layout: Layout, *, ordered: bool = True, compression: str | None = None
+) -> None:
     """Replace `path` with one line per row. Text that only another job reads need not be `ordered`."""
     arranged = cluster_by_key(frame, layout.order) if ordered else frame
-    arranged.selectExpr(layout.line()).write.mode("overwrite").text(path)
+    arranged.selectExpr(layout.line()).write.mode("overwrite").text(path, compression=compression)
 
 
 def holds_table(spark: SparkSession, path: str) -> bool:
