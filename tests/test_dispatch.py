@@ -6,11 +6,13 @@ from datetime import timedelta
 from itertools import pairwise, permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import at, frame, run_sql, side_by_side
+from wayfare.operators.taxi import fleet
 from wayfare.operators.taxi.fleet import augment, chain_duties
 from wayfare.operators.taxi.rebalancing import transport
 from wayfare.plans.taxi.reports import taxi_minimum_fleet, taxi_rebalancing_plan
@@ -67,6 +69,23 @@ def test_augmenting_any_matching_makes_it_maximum(choices):
     assert len(set(matched.values())) == len(matched) == most_pairs(allowed)
 
 
+def test_followers_are_exact_although_few_pairs_are_measured_on_the_globe(monkeypatch):
+    names = [field.split()[0] for field in RIDES.split(", ")]
+    rides = pa.table(list(map(list, zip(*crowded_rides()))), names).sort_by("pickup_ts")
+    expected = [sum(1 << int(right) for right in np.flatnonzero(row)) for row in can_follow(rides)]
+
+    def ends(name):
+        lon, lat = (np.radians(rides[f"{name}_{axis}"].to_numpy()) for axis in ("lon", "lat"))
+        place = 6371 * np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+        seconds = rides[f"{name}_ts"].to_numpy().astype("datetime64[s]").astype(int)
+        return pa.StructArray.from_arrays([seconds, *place], ["second", *"xyz"])
+
+    measured, arcsin = [], np.arcsin
+    monkeypatch.setattr(np, "arcsin", lambda values: measured.append(values.size) or arcsin(values))
+    assert fleet._followers(ends("dropoff"), ends("pickup"), fleet.Reach()) == expected
+    assert sum(measured) < len(rides) < sum(bits.bit_count() for bits in expected)
+
+
 @pytest.mark.parametrize("case", ["city", "split periods", "no rides"])
 def test_duties_are_valid_chains_and_nearly_as_few_as_possible(outcomes, case):
     rides, rows = outcomes[case].result()

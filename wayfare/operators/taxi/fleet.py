@@ -9,8 +9,9 @@ augmenting paths. The next round shifts and stretches the curve, until rounds sa
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import cycle
+from operator import or_
 from random import Random
 
 import numpy as np
@@ -34,6 +35,7 @@ _STRETCHES = (1, 1 / 8, 8)
 # The curve has steps of a kilometre, and repeats itself beyond the size of the earth.
 _CURVE_BITS = 14
 _LEAST_SAVING = 0.003
+_DROPOFFS_AT_ONCE = 64
 _END = "struct<ride_id: bigint, second: bigint, x: double, y: double, z: double>"
 
 
@@ -45,19 +47,40 @@ class Reach:
     speed_kmh: float = 20
 
 
+def _within_drive(froms: np.ndarray, ends: np.ndarray, tos: np.ndarray, starts: np.ndarray, reach: Reach) -> np.ndarray:
+    """`[i, j]` says whether pickup j can follow drop-off i.
+
+    One matrix product gives each pair's squared chord less its squared drive. Only the pairs for
+    which rounding or the curve of the earth could change the sign are measured along the great circle.
+    """
+    speed, signs = reach.speed_kmh / 3600, np.array([1, 1, 1, -1])
+    left = np.column_stack([froms - froms[0], speed * (ends - ends[0])])
+    right = np.column_stack([tos - froms[0], speed * (starts - ends[0])])
+    doubt = (speed * reach.gap_seconds) ** 4 / EARTH_RADIUS_KM**2 + 1e-9 + 1e-13 * (np.max(left**2) + np.max(right**2))
+    left = np.column_stack([-2 * signs * left, left**2 @ signs, np.ones(len(left))])
+    excess = left @ np.vstack([right.T, np.ones(len(right)), right**2 @ signs])
+    allowed = (excess <= doubt) & (starts > ends[:, None]) & (starts <= ends[:, None] + reach.gap_seconds)
+    one, other = np.divmod(np.flatnonzero(allowed & (excess >= -doubt)), len(starts))
+    half_chords = np.linalg.norm(tos[other] - froms[one], axis=1) / (2 * EARTH_RADIUS_KM)
+    km = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(half_chords, 1))
+    allowed[one, other] = 3600 * km <= reach.speed_kmh * (starts[other] - ends[one])
+    return allowed
+
+
 def _followers(dropoffs: pa.StructArray, pickups: pa.StructArray, reach: Reach) -> list[int]:
     """For each drop-off, one bit per pickup that can follow it. The pickups are in order of time."""
     (ends, froms), (starts, tos) = (
         (side.field("second").to_numpy(), np.column_stack([side.field(axis) for axis in "xyz"]))
         for side in (dropoffs, pickups)
     )
-    followers = []
-    for end, place in zip(ends, froms, strict=True):
-        low, high = np.searchsorted(starts, [end, end + reach.gap_seconds], "right").tolist()
-        half_chords = np.linalg.norm(tos[low:high] - place, axis=1) / (2 * EARTH_RADIUS_KM)
-        km = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(half_chords, 1))
-        in_time = 3600 * km <= reach.speed_kmh * (starts[low:high] - end)
-        followers.append(int.from_bytes(np.packbits(in_time, bitorder="little").tobytes(), "little") << low)
+    followers, by_time = [0] * len(ends), np.argsort(ends)
+    for offset in range(0, len(ends), _DROPOFFS_AT_ONCE):
+        some = by_time[offset : offset + _DROPOFFS_AT_ONCE]
+        low, high = np.searchsorted(starts, [ends[some[0]], ends[some[-1]] + reach.gap_seconds], "right").tolist()
+        if low < high:
+            allowed = _within_drive(froms[some], ends[some], tos[low:high], starts[low:high], reach)
+            for left, bits in zip(some.tolist(), np.packbits(allowed, axis=1, bitorder="little"), strict=True):
+                followers[left] = int.from_bytes(bits.tobytes(), "little") << low
     return followers
 
 
@@ -65,24 +88,30 @@ def augment(followers: list[int], matched: dict[int, int]) -> dict[int, int]:
     """A maximum matching that keeps all ends of a given one matched; bit j of `followers[i]` allows i with j."""
     matched, holders = dict(matched), {right: left for left, right in matched.items()}
     # What a failed search has seen can lead to no free end later either.
-    free, hopeful = ~sum(1 << right for right in holders), -1
+    hopeful = reduce(or_, followers, 0)
+    free = hopeful & ~sum(1 << right for right in holders)
     for start in (left for left in range(len(followers)) if left not in matched):
         unseen, displaced_by, queue = hopeful, {start: None}, [start]
-        for left in queue:
-            if found := followers[left] & free:
-                right = (found & -found).bit_length() - 1
-                free ^= 1 << right
-                while left is not None:
-                    holders[right], matched[left], right = left, right, matched.get(left)
-                    left = displaced_by[left]
+        waiting, left, found = iter(queue), start, 0
+        while not followers[left] & free:
+            while not found and (displacer := next(waiting, None)) is not None:
+                found = followers[displacer] & unseen
+                unseen ^= found
+            if not found:
+                hopeful = unseen
                 break
-            found, unseen = followers[left] & unseen, unseen & ~followers[left]
-            while found:
-                queue.append(holders[found.bit_length() - 1])
-                displaced_by[queue[-1]] = left
-                found ^= 1 << found.bit_length() - 1
+            right = found.bit_length() - 1
+            found ^= 1 << right
+            left = holders[right]
+            displaced_by[left] = displacer
+            queue.append(left)
         else:
-            hopeful = unseen
+            found = followers[left] & free
+            right = (found & -found).bit_length() - 1
+            free ^= 1 << right
+            while left is not None:
+                holders[right], matched[left], right = left, right, matched.get(left)
+                left = displaced_by[left]
     return matched
 
 
@@ -117,10 +146,13 @@ def _along_curve(slots: DataFrame, seconds_per_step: float, random: Random) -> D
         axis: f"floor(nvl(pickup, dropoff).{axis} / {scale}D + {random.uniform(0, 2**_CURVE_BITS)}D)"
         for axis, scale in scales.items()
     }
-    bits = (f"(shiftright({axis}, bit) & 1) * {2**place}" for place, axis in enumerate(scales))
+    spread = (
+        " | ".join(f"shiftleft({axis} & {2**bit}, {3 * bit + place})" for bit in range(_CURVE_BITS))
+        for place, axis in enumerate(scales)
+    )
     order = {
         "lap": f"shiftright(second, {_CURVE_BITS})",
-        "point": f"aggregate(sequence({_CURVE_BITS - 1}, 0), 0L, (high, bit) -> 16 * high + {' + '.join(bits)})",
+        "point": " | ".join(f"({bits})" for bits in spread),
         "draw": f"xxhash64({random.getrandbits(31)}, dropoff, pickup)",
     }
     return derive(derive(slots, **steps), **order).orderBy(*order).select(*slots.columns)
