@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.event_log import logged_work
 from tests.support import assert_same_rows, at, frame, rows_of, run_sql
 from tests.town import write_tables
 from wayfare.models.usual_routes import learn_routes
@@ -129,6 +130,20 @@ def test_a_widening_search_is_exact_in_crowds_at_the_pole_and_across_the_date_li
     )
 
 
+def test_searching_a_crowd_moves_no_ping_again(spark, tmp_path):
+    draw, work = random.Random(3), {}
+    pings = [
+        (f"t{n % 60}", at("08:00") + timedelta(seconds=n // 20), int(n // 60 != 5), draw.gauss(121, 0.001), 31.0)
+        for n in range(1200)
+    ]
+    taxi = TaxiData(spark, data := ping_folder(tmp_path, pings))
+    for crowd in (10, 10_000):
+        with logged_work(spark, tmp_path / str(crowd)) as work[crowd]:
+            found = nearest_vacant(taxi.rides, taxi.pings, crowd=crowd).toArrow()
+        assert_same_rows(found, run_sql("FROM nearest_vacant_taxi", data))
+    assert (work[10].shuffled, work[10].written) == (work[10_000].shuffled, work[10_000].written)
+
+
 def test_two_usual_routes_are_learned_and_a_detour_is_flagged(spark, tmp_path):
     corners = {"east": [(0, 0), (6, 0), (6, 6)], "north": [(0, 0), (0, 6), (6, 6)], "rare": [(0, 0), (0, -6)]}
     corners |= {"detour": [(0, 0), (-6, -6), (-6, -9), (6, 6)], "jump": [(0, 0), (900, 0), (6, 6)]}

@@ -1,31 +1,33 @@
 """The nearest vacant taxi to every pickup: an exact nearest-neighbour join in space and time.
 
-Pings are binned into cubes and periods, and a pickup looks only into the bins that its search
-touches. A pickup that would meet a crowded bin first searches a smaller radius, among the pings of
-the bins around it only. If it finds a taxi it is done, since nothing outside can be nearer.
+Pings are binned into periods and cubes much wider than a search, and a pickup visits only the bins
+that its search touches. So a ping is shuffled once and a pickup a few times, however many taxis
+there are; the finer grids that crowds need are laid inside each task (`tile_search`).
 
-In a dense bin the pings of its busiest id lie apart, so that an id shared by many terminals is not
-compared with itself, and all are dealt over several tasks.
+In a bin too dense for one task the pings of its busiest id lie apart, so that an id shared by many
+terminals is not compared with itself, and all are dealt over several tasks.
 """
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wayfare.functions.clock import epoch_seconds
 from wayfare.functions.columns import aliased, derive, named
 from wayfare.functions.geo import globe_position, great_circle_km
 from wayfare.operators.lookup import having_keys, look_up
+from wayfare.operators.sizing import tasks_for_rows
+from wayfare.operators.taxi.tile_search import SLACK_KM, nearest_pings
 from wayfare.storage import materialize
 
 _START = ("taxi_id", "ts", "lon", "lat")
 _AXES = ("x", "y", "z")
 _BIN = ["period", *(f"cube_{axis}" for axis in _AXES)]
+_POINT = "id bigint, taxi_id string, period bigint, second bigint, lon double, lat double, bucket int".split(", ")
 
-_PINGS_PER_SALT = 4096
-_RADIUS_GROWTH = 4
-_SMALLEST_RADIUS_KM = 0.0001
-# Covers rounding in the straight-line distance, which only preselects pairs.
-_SLACK_KM = 1e-9
+# About so many pings are searched at once: one part of a dense bin, or many other bins together.
+_PINGS_PER_SALT = 65_536
+_RADII_PER_CUBE = 8
 
 
 def _located(points: DataFrame) -> DataFrame:
@@ -33,13 +35,13 @@ def _located(points: DataFrame) -> DataFrame:
 
 
 def _binned(pings: DataFrame, radius_km: float, max_age: int) -> DataFrame:
-    cubes = {f"cube_{axis}": f"floor({axis} / {2 * radius_km}D)" for axis in _AXES}
+    cubes = {f"cube_{axis}": f"floor({axis} / {_RADII_PER_CUBE * radius_km}D)" for axis in _AXES}
     return _located(pings).selectExpr("*", *aliased(period=f"floor(second / {max_age + 1})", **cubes))
 
 
 def _searched_bins(searches: DataFrame, radius_km: float, max_age: int) -> DataFrame:
-    """Each search once per bin that it touches: about two along each axis and in time."""
-    reach, side = radius_km + _SLACK_KM, 2 * radius_km
+    """Each search once per bin that it touches: one or two along each axis, and about two in time."""
+    reach, side = radius_km + SLACK_KM, _RADII_PER_CUBE * radius_km
     spans = {f"cube_{axis}": (f"({axis} - {reach}D) / {side}D", f"({axis} + {reach}D) / {side}D") for axis in _AXES}
     spans["period"] = (f"(second - {max_age}) / {max_age + 1}", f"second / {max_age + 1}")
     visits = _located(searches)
@@ -48,21 +50,20 @@ def _searched_bins(searches: DataFrame, radius_km: float, max_age: int) -> DataF
     return visits
 
 
-def _dense_bins(binned: DataFrame, crowd: int) -> DataFrame:
-    """The bins with more than `crowd` `pings`, with their `busiest` id and the pings of all `others`."""
+def _with_busiest(binned: DataFrame) -> DataFrame:
+    """Each bin with its number of `pings`, its `busiest` id and the pings of all `others`."""
     return (
         binned.groupBy(*_BIN, "taxi_id")
         .agg(*named(own="count(*)"))
         .groupBy(*_BIN)
         .agg(*named(pings="sum(own)", others="sum(own) - max(own)", busiest="max_by(taxi_id, own)"))
-        .where(f"pings > {crowd}")
     )
 
 
 def _possible_winners(vacant: DataFrame) -> DataFrame:
     """Of pings at one place and second, only the last can win, or the last of another taxi than that."""
     return (
-        vacant.groupBy("lon", "lat", "ts", "taxi_id")
+        vacant.groupBy(*_BIN, "second", "lon", "lat", "ts", "taxi_id")
         .agg(*named(seq="max(seq)"))
         .transform(derive, place="row_number() OVER (PARTITION BY lon, lat, ts ORDER BY seq DESC)")
         .where("place <= 2")
@@ -70,38 +71,16 @@ def _possible_winners(vacant: DataFrame) -> DataFrame:
     )
 
 
-def _closest(visits: DataFrame, binned: DataFrame, keys: list[str], radius_km: float, max_age: int) -> DataFrame:
-    of_pickup = {f"pickup_{name}": name for name in ("taxi_id", "second", "lon", "lat", *_AXES)}
-    squared_chord = " + ".join(f"({axis} - pickup_{axis}) * ({axis} - pickup_{axis})" for axis in _AXES)
-    return (
-        visits.selectExpr("ride_id", *keys, *aliased(**of_pickup))
-        .join(binned, keys)
-        .where(f"pickup_second - second BETWEEN 0 AND {max_age}")
-        .where(f"{squared_chord} <= {(radius_km + _SLACK_KM) ** 2}D AND taxi_id != pickup_taxi_id")
-        .transform(derive, km=great_circle_km("pickup_lon", "pickup_lat", "lon", "lat"))
-        .groupBy("ride_id")
-        .agg(*named(best="min(struct(km, pickup_second - second AS age, ~seq AS earliness, taxi_id))"))
-        .where(f"best.km <= {radius_km}D")
-        .selectExpr("ride_id", "best.taxi_id AS nearest_taxi_id", "best.km AS nearest_km", "best.age AS age_seconds")
-    )
-
-
-def _nearest_within(searches: DataFrame, vacant: DataFrame, radius_km: float, max_age: int, crowd: int) -> DataFrame:
-    """The answer to each of the stored searches that has one of the stored vacant pings within the radius."""
-    visits, binned = _searched_bins(searches, radius_km, max_age), _binned(vacant, radius_km, max_age)
-    dense = materialize(_dense_bins(binned, crowd))
+def _in_parts(visits: DataFrame, binned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The visits once per `part` of their bin that can answer them, and the pings with theirs; most bins have one."""
+    dense = materialize(binned.groupBy(*_BIN).count().where(f"count > {_PINGS_PER_SALT}"))
     if dense.isEmpty():
-        return _closest(visits, binned, _BIN, radius_km, max_age)
+        return derive(visits, part="0L"), derive(binned, part="0L")
 
+    sparse = look_up(binned, dense, _BIN, "left", stored=True).where("count IS NULL")
+    rivals = materialize(_possible_winners(having_keys(binned, dense.select(*_BIN), stored=True)))
+    binned, dense = rivals.union(sparse.select(*rivals.columns)), materialize(_with_busiest(rivals))
     visits = look_up(visits, dense, _BIN, "left", stored=True)
-    meets_crowd = f"IF(taxi_id = busiest, others, pings) > {crowd}"
-    crowded = materialize(visits.where(meets_crowd).select(*searches.columns).distinct())
-    nearer = None
-    if radius_km > _SMALLEST_RADIUS_KM and not crowded.isEmpty():
-        nearby = having_keys(binned, _searched_bins(crowded, radius_km, max_age).select(*_BIN).distinct())
-        rivals = materialize(_possible_winners(nearby))
-        nearer = materialize(_nearest_within(crowded, rivals, radius_km / _RADIUS_GROWTH, max_age, crowd))
-        visits = visits.join(nearer, "ride_id", "left_anti")
 
     # A bin's other pings go to its first parts and those of its busiest id to the parts after them.
     parts = {
@@ -114,8 +93,37 @@ def _nearest_within(searches: DataFrame, vacant: DataFrame, radius_km: float, ma
     binned = derive(look_up(binned, dense, _BIN, "left", stored=True), **parts).transform(
         derive, part="IF(taxi_id = busiest, other_parts + pmod(hash(seq), busiest_parts), pmod(hash(seq), other_parts))"
     )
-    found = _closest(visits, binned, [*_BIN, "part"], radius_km, max_age)
-    return found if nearer is None else found.unionByName(nearer)
+    return visits, binned
+
+
+def _bucketed(points: DataFrame, id_column: str, buckets: int, tasks: int) -> GroupedData:
+    points = derive(points, id=id_column, bucket=f"pmod(xxhash64({', '.join(_BIN)}, bigint(part)), {buckets})")
+    narrow = points.selectExpr(*(f"CAST({name} AS {data_type})" for name, data_type in map(str.split, _POINT)))
+    return narrow.repartition(tasks, "bucket").groupBy("bucket")
+
+
+def _nearest_within(searches: DataFrame, vacant: DataFrame, radius_km: float, max_age: int, crowd: int) -> DataFrame:
+    """The answer to each of the stored searches that has one of the stored vacant pings within the radius."""
+
+    def search(visitors: pa.Table, pings: pa.Table) -> pa.Table:
+        return nearest_pings(visitors, pings, radius_km, max_age, crowd)
+
+    rows = vacant.count() + searches.count()
+    buckets = rows // _PINGS_PER_SALT + 1
+    tasks = max(tasks_for_rows(rows), min(buckets, vacant.sparkSession.sparkContext.defaultParallelism))
+    searches, vacant = (side.dropna(subset=_START) for side in (searches, vacant))
+    visits, binned = _in_parts(_searched_bins(searches, radius_km, max_age), _binned(vacant, radius_km, max_age))
+    rank = "struct(km, search_second - ping_second AS age, ~ping_id AS earliness, ping_taxi_id AS taxi_id)"
+    return (
+        _bucketed(visits, "ride_id", buckets, tasks)
+        .cogroup(_bucketed(binned, "seq", buckets, tasks))
+        .applyInArrow(search, ", ".join(f"{side}_{field}" for side in ("search", "ping") for field in _POINT))
+        .transform(derive, km=great_circle_km("search_lon", "search_lat", "ping_lon", "ping_lat"))
+        .groupBy(*named(ride_id="search_id"))
+        .agg(*named(best=f"min({rank})"))
+        .where(f"best.km <= {radius_km}D")
+        .selectExpr("ride_id", "best.taxi_id AS nearest_taxi_id", "best.km AS nearest_km", "best.age AS age_seconds")
+    )
 
 
 def nearest_vacant(
@@ -123,7 +131,7 @@ def nearest_vacant(
 ) -> DataFrame:
     """For each ride, the closest vacant ping of another taxi shortly before its pickup, or nulls.
 
-    Of equally close pings the latest wins. `crowd`, the most pings in a bin that a search compares
+    Of equally close pings the latest wins. `crowd`, the most pings that a search compares
     without trying nearer first, decides only the plan, never what is found.
     """
     starts = materialize(
