@@ -217,23 +217,37 @@ def collect_timelines(boardings: DataFrame, timed_paths: TimedPaths) -> DataFram
     )
 
 
-def explode_timelines(timelines: DataFrame) -> Checked:
-    """Unpack timelines into one typed row per point, and the points that cannot be read."""
-    points = timelines.selectExpr(
+def _split_points(timelines: DataFrame) -> DataFrame:
+    return timelines.selectExpr(
         "trip_id", "card_id", f"posexplode_outer(split(timeline, '{_BETWEEN_POINTS}')) AS (place, point)"
     ).selectExpr("trip_id", "place + 1 AS point_no", "card_id", "point")
+
+
+def _read_points(points: DataFrame) -> Checked:
     readable, rejects = check(
         derive(points, bucket_ts=parse_ts("replace(substring(point, 1, 19), ',', ' ')")),
         bad_fields=differs_from("point", "[^,]{10},[^,]{8},[0-9]{4},[^,]+,[0-3]"),
         bad_time="bucket_ts IS NULL",
     )
     presence = readable.selectExpr(
-        "trip_id",
-        "point_no",
-        "card_id",
+        *points.drop("point").columns,
         "bucket_ts",
         "substring(point, 21, 4) AS station_id",
         "substring(point, 26, length(point) - 27) AS station_key",
         "int(substring(point, -1)) AS rider_state",
     )
     return Checked(presence, rejects.drop("bucket_ts"))
+
+
+def explode_timelines(timelines: DataFrame, *, pooled: bool = False) -> Checked:
+    """Unpack timelines into one typed row per point, and the points that cannot be read.
+
+    If `pooled`, equal points become one row with their number of `riders` and are parsed once; stations
+    and time limit how many there are. Rejects still name their trips, at the cost of a second pass if there are any.
+    """
+    points = _split_points(timelines)
+    single = _read_points(points)
+    if not pooled:
+        return single
+    presence, unreadable = _read_points(materialize(points.groupBy("point").agg(*named(riders="count(*)"))))
+    return Checked(presence, single.rejects.where("false") if unreadable.isEmpty() else single.rejects)

@@ -111,8 +111,8 @@ def publish_load(trips: DataFrame, network: MetroNetwork, out_dir: str) -> DataF
 
 def publish_load_of_timelines(timelines: DataFrame, out_dir: str) -> DataFrame:
     """Store and export the station load of saved timelines."""
-    presence, rejects = explode_timelines(timelines)
-    return _publish_load(count_load(presence), rejects, out_dir)
+    presence, rejects = explode_timelines(timelines, pooled=True)
+    return _publish_load(count_load(presence, "riders"), rejects, out_dir)
 
 
 def _publish_load(load: DataFrame, rejects: DataFrame, out_dir: str) -> DataFrame:
