@@ -14,6 +14,7 @@ class Work:
     written: int = 0
     shuffled: int = 0
     shuffled_bytes: int = 0
+    most_dealt_to_a_task: int = 0
 
     def rows_read(self, name=""):
         return sum(rows for location, rows in self.read.items() if name in location)
@@ -50,6 +51,8 @@ def logged_work(spark, folder):
     for task in (event for event in events if "Task Metrics" in event):
         work.shuffled += task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
         work.shuffled_bytes += task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        dealt = task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+        work.most_dealt_to_a_task = max(work.most_dealt_to_a_task, dealt)
         work.written += task["Task Metrics"]["Output Metrics"]["Records Written"]
         for counter in task["Task Info"]["Accumulables"]:
             if counter["ID"] in locations:

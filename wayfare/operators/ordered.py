@@ -12,6 +12,9 @@ The sample only chooses where to cut, so results are exact. Cuts use the whole o
 included, so they also split a key whose rows all have one time. All rows are shuffled and sorted
 once. With a hot key the input is read three times: for the sample, for the hot rows from which the
 carried values come, and for the result.
+
+The sample also says how many tasks the rows need. Spark would size them by compressed bytes, which
+are a small part of what the sorts, windows and aggregates of a task hold.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,7 +25,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions.columns import aliased, derive, named
-from wayfare.operators.sizing import HOT_SLICES, broadcast_if_few, may_hold_hot_key, slice_rows, task_count
+from wayfare.operators.sizing import (
+    HOT_SLICES,
+    broadcast_if_few,
+    may_hold_hot_key,
+    slice_rows,
+    task_count,
+    tasks_for_rows,
+)
 from wayfare.session import shuffle_partitions
 from wayfare.storage import materialize
 
@@ -120,6 +130,7 @@ class Ordered:
     hot_slices: int = 0
     left_out: DataFrame | None = None
     by_range: bool = False
+    tasks: int | None = None
 
     @property
     def rows(self) -> DataFrame:
@@ -155,8 +166,7 @@ class Ordered:
         """Add one column per window function, each evaluated over the key's whole order."""
         partition = [*self.keys, _SLICE, _HOT] if self.hot_slices else self.keys
         window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(self.order)}"
-        dealt = self.frame.repartitionByRange(*partition) if self.by_range else self.frame
-        local = replace(self, frame=dealt, by_range=False).derive(
+        local = replace(self, frame=self._dealt(partition), by_range=False, tasks=None).derive(
             **{name: f"{scan.function.format(scan.value)} OVER ({window} {scan.frame})" for name, scan in scans.items()}
         )
         if not self.hot_slices:
@@ -169,6 +179,12 @@ class Ordered:
         completed = derive(local.frame.join(carries, [*self.keys, _SLICE], "left"), **merged)
         return replace(local, frame=completed.selectExpr(*local.frame.columns))
 
+    def _dealt(self, partition: Sequence[str]) -> DataFrame:
+        """The rows as the first scan wants them spread; without a number of `tasks`, Spark chooses it."""
+        if self.by_range:
+            return self.frame.repartitionByRange(*([self.tasks] if self.tasks else []), *partition)
+        return self.frame.repartition(self.tasks, *partition) if self.tasks else self.frame
+
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
         """One row per slice of a hot key: its two ends, and what the other slices hand to it."""
         position = _position(self.order)
@@ -219,7 +235,9 @@ def in_order(
         return rows.where(leave_out).select(*frame.columns) if leave_out else None
 
     whole = Ordered(taking_part(frame), keys, order, left_out=left_out(frame))
-    cuts = _find_cuts(whole.frame, keys, order) if is_large else None
+    cuts, size = _find_cuts(whole.frame, keys, order) if is_large else (None, 0)
+    if (tasks := tasks_for_rows(size)) > frame.sparkSession.sparkContext.defaultParallelism:
+        whole = replace(whole, tasks=tasks)
     if cuts is None:
         return whole
     slices, most_cuts = cuts.selectExpr("sum(size(_cuts) + 1)", "max(size(_cuts))").first()
@@ -235,11 +253,11 @@ def in_order(
     hot = taking_part(apart).selectExpr("*", f"true AS {_HOT}")
     uncut = [*frame.columns, f"0 AS {_SLICE}", f"false AS {_HOT}"]
     others = taking_part(with_cuts).where("_cuts IS NULL").selectExpr(*uncut)
-    return Ordered(others.unionByName(hot), keys, order, slices, left_out(apart))
+    return Ordered(others.unionByName(hot), keys, order, slices, left_out(apart), tasks=whole.tasks)
 
 
-def _find_cuts(frame: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> DataFrame | None:
-    """The sorted positions `_cuts` at which each hot key is cut, or None if no key is hot.
+def _find_cuts(frame: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> tuple[DataFrame | None, int]:
+    """The sorted positions `_cuts` at which each hot key is cut, or None if none is, and the rows' rough number.
 
     The sample is thinned to a few rows per slice before it is ranked, so the number of slices,
     not of rows, bounds both that window and the result.
@@ -253,16 +271,18 @@ def _find_cuts(frame: DataFrame, keys: tuple[str, ...], order: tuple[str, ...])
         slices = min(_SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession), _MAX_SLICES)
         step = min(smallest, _SAMPLES_PER_SLICE)
         thinning = ceil((sampled or 1) / (step * slices))
+        size = (sampled or 0) * stride
         if (largest or 0) < HOT_SLICES * step * thinning:
-            return None
+            return None, size
         per_key = Window.partitionBy(*keys)
-        return materialize(
+        cuts = materialize(
             sample.where(f"pmod({draw}, {stride * thinning}) = 0")
             .withColumns({"_rank": F.row_number().over(per_key.orderBy(*order)), "_size": F.count("*").over(per_key)})
             .where(f"_size >= {HOT_SLICES * step} AND _rank % {step} = 0")
             .groupBy(*keys)
             .agg(*named(_cuts=f"sort_array(collect_list({_position(order)}))"))
         )
+        return cuts, size
     finally:
         sample.unpersist()
 
