@@ -9,6 +9,7 @@ from wayfare.operators.lookup import having_keys
 from wayfare.operators.ordered import TIME_ORDER
 from wayfare.operators.taxi.pings import validate_pings
 from wayfare.operators.taxi.segments import segments_and_states
+from wayfare.operators.taxi.simplify import simplify_tracks
 from wayfare.storage import materialize
 
 PINGS = 30_000
@@ -49,3 +50,11 @@ def test_rows_that_match_none_of_many_keys_are_not_shuffled(pings, tmp_path, mon
     with logged_work(pings.sparkSession, tmp_path / "log") as work:
         found = rows_of(having_keys(pings, keys, stored=True), "seq")
     assert found == [(seq,) for seq in range(0, PINGS, 29)] and work.shuffled < PINGS / 5
+
+
+def test_the_tasks_that_thin_tracks_do_not_grow_with_the_feed(pings, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", PINGS // 12)
+    with logged_work(pings.sparkSession, tmp_path / "log") as work:
+        kept = rows_of(simplify_tracks(pings), "seq")
+    assert kept == [(seq,) for seq in (*range(1000), *range(PINGS - 1000, PINGS))]
+    assert 0 < work.most_dealt_to_a_task < 1.5 * sizing.TASK_ROWS

@@ -32,6 +32,7 @@ METRES_PER_DEGREE_LON, METRES_PER_DEGREE_LAT = 96_000, 111_000
 # The most pings that are thinned as one chunk, which bounds the memory and work per ping.
 CHUNK_PINGS = 2048
 
+_SLICES_PER_TASK = 2
 _ROUNDING_METRES = 1e-6
 _COLUMNS = ["seq", "taxi_id", "shift_id", "ts", "lon", "lat", "free_flag"]
 _SCHEMA = "seq bigint, taxi_id string, shift_id bigint, ts timestamp_ntz, lon double, lat double, free_flag int"
@@ -174,7 +175,8 @@ def simplify_tracks(usable_pings: DataFrame, tolerance_metres: float = 50) -> Da
     pings = tracks.rows_by_slice.where("slice_no IS NULL").select(*needed)
     if tracks.hot_slices:
         sliced = tracks.rows_by_slice.where("slice_no IS NOT NULL").select(*needed)
-        pings = pings.union(sliced.repartition("taxi_id", F.expr(f"point_no div {CHUNK_PINGS}")))
+        tasks = tracks.hot_slices // _SLICES_PER_TASK + 1
+        pings = pings.union(sliced.repartition(tasks, "taxi_id", F.expr(f"point_no div {CHUNK_PINGS}")))
     tolerance = tolerance_metres - _ROUNDING_METRES
     in_time = pings.sortWithinPartitions("taxi_id", "ts", "seq")
     chunked = materialize(in_time.mapInArrow(partial(_thin_batches, tolerance=tolerance), _CHUNKED_SCHEMA))
