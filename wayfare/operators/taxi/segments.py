@@ -201,16 +201,17 @@ def segments_and_states(
     ping = [*order, "free_flag", "speed", *CELL]
     remembered = [*ping, "first_speed", "idle_count", "own_speed", "own_samples", "closes"]
     track = in_order(usable_pings, ["taxi_id"], order, costly=costly, many_scans=True)
-    ends_day = "date(next_ts) IS DISTINCT FROM day"
     so_far = "OVER (PARTITION BY taxi_id, segment_no ORDER BY day)"
     pieces = materialize(
         _number_segments(_flagged(track, rules), rules)
+        # As the filter of each aggregate, this date would be worked out a dozen times per ping.
+        .derive(ends_day="date(next_ts) IS DISTINCT FROM day")
         .rows.groupBy("taxi_id", "segment_no", "day")
         .agg(
             *named(
                 **_SEGMENT_MEASURES,
                 **_values_where("closes", **{name: name for name in tiebreakers}),
-                **_values_where(ends_day, **{f"last_{name}": name for name in remembered}),
+                **_values_where("ends_day", **{f"last_{name}": name for name in remembered}),
             )
         )
         .transform(derive, speed_sum=f"nvl(sum(speed_sum) {so_far}, 0)", samples=f"nvl(sum(samples) {so_far}, 0)")
